@@ -5,17 +5,22 @@ to dozens of columns at once, and building that many expressions from ``Column``
 longer than running a small import.
 """
 
-from flockroll.schemas import MARITAL_FLAGS, ROSTER_FIELDS
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+from flockroll.schemas import ROSTER_FIELDS
 
-_SPACE = r"[\s\h\v]"
-_YEAR = r"((?!0000)\d{4})"
+MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 # The date styles that exports use: 7 Mar 2011, 2011-3-7 and 3/7/2011.
-_NAMED_DATE = rf"\A{_SPACE}*(\d\d?){_SPACE}+([A-Za-z]{{3}}){_SPACE}+{_YEAR}{_SPACE}*\z"
-_ISO_DATE = rf"\A{_SPACE}*({_YEAR}-\d\d?-\d\d?){_SPACE}*\z"
-_MONTH_FIRST_DATE = rf"\A{_SPACE}*(\d\d?)/(\d\d?)/{_YEAR}{_SPACE}*\z"
+NAMED_DATE = r"\A\d\d? [A-Za-z]{3} (?!0000)\d{4}\z"
+ISO_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
+MONTH_FIRST_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+
+
+def _tidy(cell: str) -> str:
+    """A cell in lower case, without outer white space and with single spaces inside."""
+    return rf"translate(trim(regexp_replace({cell}, r'[\s\h\v]+', ' ')), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def parse_text(cell: str) -> str:
@@ -25,54 +30,54 @@ def parse_text(cell: str) -> str:
 
 def parse_flag(cell: str) -> str:
     """Yes or no, ignoring case and surrounding white space; anything else is null."""
-    return rf"""CASE
-        WHEN {cell} = 'Yes' THEN true
-        WHEN {cell} = 'No' THEN false
-        WHEN {cell} = '' THEN NULL
-        WHEN {cell} RLIKE r'(?i)\A{_SPACE}*yes{_SPACE}*\z' THEN true
-        WHEN {cell} RLIKE r'(?i)\A{_SPACE}*no{_SPACE}*\z' THEN false
+    return f"""CASE coalesce({cell}, '')
+        WHEN 'No' THEN false
+        WHEN 'Yes' THEN true
+        WHEN '' THEN NULL
+        ELSE try_element_at(map('yes', true, 'no', false), {_tidy(cell)})
     END"""
 
 
-def parse_date(cell: str) -> str:
-    """A date in one of the three export styles; other forms and impossible dates are null."""
-
-    def part(group: int) -> str:
-        return f"regexp_extract({cell}, r'{_NAMED_DATE}', {group})"
-
-    month = f"find_in_set(lower({part(2)}), '{','.join(MONTHS)}')"
+def _plain_date(text: str, months: str) -> str:
+    year, month = f"substr({text}, -4)", f"string(find_in_set(substr({text}, -8, 3), '{months}'))"
     return f"""try_cast(CASE
-        WHEN {cell} = '' THEN NULL
-        WHEN {cell} RLIKE r'{_NAMED_DATE}' THEN concat({part(3)}, '-', string({month}), '-', {part(1)})
-        WHEN {cell} RLIKE r'{_ISO_DATE}' THEN regexp_extract({cell}, r'{_ISO_DATE}', 1)
-        WHEN {cell} RLIKE r'{_MONTH_FIRST_DATE}' THEN regexp_replace({cell}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')
+        WHEN {text} RLIKE r'{NAMED_DATE}' THEN concat({year}, '-', {month}, '-', substr({text}, 1, 2))
+        WHEN {text} RLIKE r'{ISO_DATE}' THEN {text}
+        WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN concat({year}, '-', replace(substring_index({text}, '/', 2), '/', '-'))
     END AS date)"""
 
 
-PARSERS = {"string": parse_text, "boolean": parse_flag, "date": parse_date}
+def parse_date(cell: str) -> str:
+    """A date in one of the three export styles; other forms and impossible dates are null.
+
+    Tidying costs more than parsing, so it is tried only on the few cells that fail as they are.
+    """
+    tidied = f"transform(array({_tidy(cell)}), tidied -> {_plain_date('tidied', MONTHS.lower())})[0]"
+    return f"IF({cell} != '', coalesce({_plain_date(cell, MONTHS)}, {tidied}), NULL)"
+
 
+PARSERS = {"boolean": parse_flag, "date": parse_date}
 
-def marital_status() -> str:
-    """The status named by the first marital flag cell that says yes."""
-    branches = " ".join(f"WHEN {parse_flag(cell)} THEN '{status}'" for cell, status in MARITAL_FLAGS.items())
-    return f"CASE {branches} END"
 
+def parse_all(kind: str, cells: list[str]) -> str:
+    """Parse cells of one kind into a list.
 
-def roster_values() -> str:
-    """The typed roster fields as one list of texts, with empty text as null."""
-    return f"array({', '.join(parse_text(f'string({field})') for field in ROSTER_FIELDS)})"
+    With one copy of the parser per cell, a row's generated code would grow past the size that the
+    JVM compiles, and run at half the speed.
+    """
+    return f"transform(array({', '.join(cells)}), cell -> {PARSERS[kind]('cell')})"
 
 
-def _digest(fields: list[str]) -> str:
-    texts = ", ".join(f"coalesce(string({field}), '')" for field in fields)
-    return f"md5(concat_ws('|', {texts}))"
+def as_texts(values: Iterable[str]) -> str:
+    """Typed values as one list of texts: booleans as true or false, dates as yyyy-MM-dd."""
+    return f"array({', '.join(f'string({value})' for value in values)})"
 
 
-def fingerprint() -> str:
-    """MD5 over the roster fields and ``household_name``: it changes when upstream changes a person."""
-    return _digest([*ROSTER_FIELDS, "household_name"])
+def fingerprint(values: Iterable[str] = (*ROSTER_FIELDS, "household_name")) -> str:
+    """MD5 over the roster fields and the household's name: it changes when upstream changes a person."""
+    return f"md5(array_join({as_texts(values)}, '|', ''))"
 
 
-def field_digest() -> str:
-    """The fingerprint without the household's name, so that it outlives a household rename."""
-    return _digest(list(ROSTER_FIELDS))
+def field_digest(values: Iterable[str] = tuple(ROSTER_FIELDS)) -> str:
+    """A short hash of the fingerprint's text without the household's name, which outlives a household rename."""
+    return f"xxhash64(array_join({as_texts(values)}, '|', ''))"

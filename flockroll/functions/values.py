@@ -1,6 +1,7 @@
 """Small general expressions on text, lookup tables, ids and lists."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,10 +34,18 @@ def contains_text(text: ColumnOrName, needle: str) -> Column:
     return F.contains(F.lower(text), F.lit(needle.lower()))
 
 
-def translate(value: ColumnOrName, table: Mapping) -> Column:
+def _literal(value: str | int) -> str:
+    return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_list(values: Iterable[str | int]) -> str:
+    """Constants as a SQL list in parentheses, to follow ``IN``, ``array`` or ``map``."""
+    return f"({', '.join(map(_literal, values))})"
+
+
+def translate(value: ColumnOrName, table: Mapping[str, str | int]) -> Column:
     """Look a value up in a small constant table; null if it is not listed."""
-    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-    return F.try_element_at(entries, column(value))
+    return F.try_element_at(F.expr(f"map{sql_list(chain(*table.items()))}"), column(value))
 
 
 def position_in(value: ColumnOrName, vocabulary: Sequence[str]) -> Column:

@@ -11,7 +11,7 @@ Python applies it, on pieces whose size Spark bounds:
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from itertools import product
 from math import floor
 
 import numpy as np
@@ -29,6 +29,8 @@ STREET_ZOOM = 14
 
 # Drawing order: households before Friends, then by name.
 TURN = ("is_friend", "name", "pin_id")
+POINT = ("unit_id", *TURN, "x", "y")
+SQUARED_DISTANCE = "(x - anchor_x) * (x - anchor_x) + (y - anchor_y) * (y - anchor_y)"
 
 # A cell is so small that all its pins are within the radius of each other, and it holds one anchor at most.
 CELLS_PER_RADIUS = 1.5
@@ -131,7 +133,7 @@ def _sweep_tile(radius: float, tile: pa.Table) -> pa.Table:
             clouded.update((cell_x + i, cell_y + j) for i in around for j in around)
         if is_own and (is_free or is_last_sent):
             verdicts[turn] = is_anchor
-    judged = tile.select(["unit_id", *TURN, "x", "y"]).take(pa.array(list(verdicts), pa.int64()))
+    judged = tile.select(list(POINT)).take(pa.array(list(verdicts), pa.int64()))
     return judged.append_column("is_anchor", pa.array(list(verdicts.values()), pa.bool_()))
 
 
@@ -157,22 +159,20 @@ def _tiles(points: DataFrame, radius: float) -> DataFrame:
 
 
 def _join_anchors(points: DataFrame, anchors: DataFrame, radius: float, how: str) -> DataFrame:
-    """Join pins to each ``anchor`` within the radius. Anchors keep their distance, so a pin meets only a few."""
-    squares = {f"square_{axis}": F.floor(F.col(axis) / radius) for axis in "xy"}
-    reaching = anchors.select(F.col("unit_id").alias("anchor_unit"), F.struct(*TURN, "x", "y").alias("anchor"), "x", "y")
-    for name, square in squares.items():
-        reaching = reaching.withColumn(f"anchor_{name}", F.explode(F.sequence(square - 1, square + 1)))
-    same_square = F.expr("unit_id = anchor_unit AND square_x = anchor_square_x AND square_y = anchor_square_y")
-    in_range = F.expr(_SQUARED_DISTANCE) <= radius * radius
-    return points.withColumns(squares).join(reaching.drop("x", "y"), same_square & in_range, how)
-
-
-_SQUARED_DISTANCE = "(x - anchor.x) * (x - anchor.x) + (y - anchor.y) * (y - anchor.y)"
+    """Join pins to each anchor within the radius. Anchors keep their distance, so a pin meets only a few."""
+    around = ", ".join(map(str, product((-1, 0, 1), repeat=2)))
+    reaching = anchors.selectExpr(
+        *(f"{name} AS anchor_{name}" for name in POINT), f"inline(array({around})) AS (shift_x, shift_y)"
+    )
+    width = f"{radius!r}D"
+    nearby = " AND ".join(f"floor({axis} / {width}) = floor(anchor_{axis} / {width}) + shift_{axis}" for axis in "xy")
+    in_range = f"unit_id = anchor_unit_id AND {nearby} AND {SQUARED_DISTANCE} <= {width} * {width}"
+    return points.join(reaching, F.expr(in_range), how)
 
 
 def _assign_by_tiles(points: DataFrame, radius: float) -> DataFrame:
     """Add ``anchor_id`` to the pins of units of any size."""
-    bare = points.select("unit_id", *TURN, "x", "y")
+    bare = points.select(*POINT)
     schema = StructType(list(bare.schema)).add("is_anchor", BooleanType())
     unsettled, found = bare, []
     while True:
@@ -183,12 +183,12 @@ def _assign_by_tiles(points: DataFrame, radius: float) -> DataFrame:
         if not counts["doubts"]:
             break
         unsettled = stage(_join_anchors(unsettled, found[-1], radius, "left_anti").select(*bare.columns))
-    anchor_turn = ", ".join(f"anchor.{name}" for name in TURN)
+    anchor_turn = ", ".join(f"anchor_{name}" for name in TURN)
     nearest = (
         _join_anchors(bare, union_all(found), radius, "inner")
         .where(f"struct({anchor_turn}) <= struct({', '.join(TURN)})")
         .groupBy("pin_id")
-        .agg(F.expr(f"min(struct({_SQUARED_DISTANCE}, {anchor_turn})).pin_id AS anchor_id"))
+        .agg(F.expr(f"min(struct({_SQUARED_DISTANCE}, {anchor_turn})).anchor_pin_id AS anchor_id"))
     )
     return stage(points.join(nearest, "pin_id"))
 
@@ -205,7 +205,7 @@ def _split_by_unit_size(points: DataFrame) -> tuple[DataFrame, DataFrame | None]
 
 def radius_clusters(pins: DataFrame, zoom: int = STREET_ZOOM, pixels: float = CLUSTER_PIXELS) -> DataFrame:
     """Each drawable pin with the ``anchor_id`` and ``cluster_size`` of its cluster at one zoom."""
-    moderate, large = _split_by_unit_size(project_pins(pins, zoom).select("unit_id", *TURN, "x", "y"))
+    moderate, large = _split_by_unit_size(project_pins(pins, zoom).select(*POINT))
     result = _sweep_units(moderate, [pixels]).selectExpr(
         "pin_id", "unit_id", "anchor_ids[0] AS anchor_id", "cluster_size"
     )
@@ -216,6 +216,18 @@ def radius_clusters(pins: DataFrame, zoom: int = STREET_ZOOM, pixels: float = CL
     return result.unionByName(assigned.join(sizes, "anchor_id").select(*result.columns))
 
 
+def _contributions(nodes: DataFrame, zoom: int, ancestors: str) -> DataFrame:
+    """Count each node of ``zoom + 1`` towards itself and its ``ancestors``, of which the last is only named as parent."""
+    listed = nodes.selectExpr("*", f"{ancestors} AS ancestors")
+    return listed.selectExpr("*", "posexplode(ancestors) AS (step, parent_anchor_id)").selectExpr(
+        "unit_id",
+        f"{zoom + 1} - step AS zoom",
+        "coalesce(get(ancestors, step - 1), pin_id) AS anchor_id",
+        "parent_anchor_id",
+        *SUMMARY,
+    )
+
+
 def cluster_tree(pins: DataFrame, max_zoom: int = MAX_ZOOM, pixels: float = CLUSTER_PIXELS) -> DataFrame:
     """Each unit's nested clusters from zoom 0 to ``max_zoom``, with parent, count, centre and bounds.
 
@@ -233,20 +245,19 @@ def cluster_tree(pins: DataFrame, max_zoom: int = MAX_ZOOM, pixels: float = CLUS
         *(f"longitude AS {name}" for name in ("longitude_sum", "west", "east")),
     )
     summaries = [combine(name).alias(name) for name, combine in SUMMARY.items()]
-    chains = []
+    parts = []
     for zoom in range(max_zoom, -1, -1):
-        chain = partial(_as_chain, zoom)
         moderate, large = _split_by_unit_size(nodes)
         swept = _sweep_units(moderate, [pixels / 2**level for level in range(zoom, -1, -1)])
-        chains.append(chain(swept, "concat(anchor_ids, array(NULL))"))
+        parts.append(_contributions(swept, zoom, "concat(anchor_ids, array(NULL))"))
         if large is None:
             break
         assigned = _assign_by_tiles(large, pixels / 2**zoom)
-        chains.append(chain(assigned, "array(anchor_id)" if zoom else "array(anchor_id, NULL)"))
+        parts.append(_contributions(assigned, zoom, "array(anchor_id)" if zoom else "array(anchor_id, NULL)"))
         merged = assigned.groupBy(F.col("anchor_id").alias("pin_id")).agg(*summaries)
         nodes = stage(assigned.drop("anchor_id", *SUMMARY).join(merged, "pin_id"))
     return (
-        union_all(chains)
+        union_all(parts)
         .where(F.col("zoom") <= max_zoom)
         .groupBy("unit_id", "zoom", "anchor_id", "parent_anchor_id")
         .agg(*summaries)
@@ -265,16 +276,3 @@ def cluster_tree(pins: DataFrame, max_zoom: int = MAX_ZOOM, pixels: float = CLUS
             "east",
         )
     )
-
-
-def _as_chain(zoom: int, nodes: DataFrame, ancestors: str) -> DataFrame:
-    """Count each node of ``zoom + 1`` towards itself and its ``ancestors``, the last of which is only named."""
-    return nodes.selectExpr("*", f"{ancestors} AS ancestors").selectExpr(
-        "*", "posexplode(ancestors) AS (step, parent_anchor_id)"
-    ).selectExpr(
-        "unit_id",
-        f"{zoom + 1} - step AS zoom",
-        "coalesce(get(ancestors, step - 1), pin_id) AS anchor_id",
-        "parent_anchor_id",
-        *SUMMARY,
-    )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flockroll.functions import cells
 from flockroll.functions.values import ordered_list
-from flockroll.operators.skew import is_small
-from flockroll.schemas import CELL_TYPES, ROSTER_FIELDS
+from flockroll.operators.skew import estimated_bytes, first_per_key, is_small
+from flockroll.schemas import CELL_TYPES, MARITAL_FLAGS, ROSTER_FIELDS
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS, GENDERS
 
@@ -20,6 +20,11 @@ ROW = [*PULL, "row_no"]
 HAS_NAME = "full_name != ''"
 HOUSEHOLD_NAME = f"coalesce({cells.parse_text('household_name')}, full_name)"
 
+CELLS_BY_TYPE = {kind: [name for name in CELL_TYPES if CELL_TYPES[name] == kind] for kind in cells.PARSERS}
+
+# A Parquet row group of this size or more is common, and only one task can read it.
+ROW_GROUP_BYTES = 32 << 20
+
 
 def all_pulls(exports: DataFrame) -> DataFrame:
     """One row per pull, also for pulls without any record."""
@@ -51,19 +56,43 @@ def pull_calendar(exports: DataFrame) -> DataFrame:
 
 def parse_cells(rows: DataFrame, *carried: str) -> DataFrame:
     """Type the cells of the rows that have a name, add the fingerprint, and keep the ``carried`` columns."""
-    fields = {name: cells.PARSERS[kind](name) for name, kind in ROSTER_FIELDS.items()}
-    fields |= {"marital_status": cells.marital_status(), "household_name": HOUSEHOLD_NAME}
-    parsed = (f"{value} AS {name}" for name, value in fields.items())
-    typed = rows.where(HAS_NAME).selectExpr(*carried, "full_name", *parsed)
-    return typed.selectExpr("*", f"{cells.fingerprint()} AS fingerprint")
+    texts = [name for name in ROSTER_FIELDS if CELL_TYPES.get(name) == "string"]
+    parsed = rows.where(HAS_NAME).selectExpr(
+        *carried,
+        "full_name",
+        f"{HOUSEHOLD_NAME} AS household_name",
+        *(f"{cells.parse_text(name)} AS {name}" for name in texts),
+        *(f"{cells.parse_all(kind, names)} AS {kind}s" for kind, names in CELLS_BY_TYPE.items()),
+    )
+    values = {name: f"{kind}s[{place}]" for kind, names in CELLS_BY_TYPE.items() for place, name in enumerate(names)}
+    marital = " ".join(f"WHEN {values[flag]} THEN '{status}'" for flag, status in MARITAL_FLAGS.items())
+    values["marital_status"] = f"CASE {marital} END"
+    fields = {name: values.get(name, name) for name in (*ROSTER_FIELDS, "household_name")}
+    # The fingerprint reads the lists, not the output columns. If it read those, the optimizer would
+    # track it through every later renaming of them, at a cost exponential in their number.
+    return parsed.selectExpr(
+        *carried,
+        "full_name",
+        *(value if value == name else f"{value} AS {name}" for name, value in fields.items()),
+        f"{cells.fingerprint(fields.values())} AS fingerprint",
+    )
 
 
-def normalize_roster(exports: DataFrame, *carried: str) -> DataFrame:
-    """The records of the given export rows, with any ``carried`` columns.
+def first_records(exports: DataFrame, keys: list[str]) -> DataFrame:
+    """The record with the lowest ``row_no`` for each value of ``keys``.
 
-    Rows delivered twice are dropped last, so that a caller who needs a few columns shuffles only those.
+    A large archive is parsed before the shuffle, which then moves only the columns that the caller
+    needs. A small one is parsed after it, since its few row groups would leave most cores idle.
     """
-    return parse_cells(exports, *ROW, *carried).dropDuplicates(ROW)
+    cores = exports.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(exports) < cores * ROW_GROUP_BYTES:
+        return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW)
+    return first_per_key(parse_cells(exports, *ROW), keys, ["row_no"])
+
+
+def normalize_roster(exports: DataFrame) -> DataFrame:
+    """The records of the given export rows. A row that was delivered twice counts once."""
+    return first_records(exports, ROW)
 
 
 def latest_records(exports: DataFrame) -> DataFrame:
@@ -97,21 +126,24 @@ def households_from_roster(records: DataFrame) -> DataFrame:
 def export_findings(exports: DataFrame) -> DataFrame:
     """One row per export row that an import would drop, and per cell that it would blank or refuse."""
 
-    def finding(cell: str, problem: str, condition: str = "true") -> str:
-        return f"IF({condition}, named_struct('column_name', '{cell}', 'cell', {cell}, 'problem', {problem}), NULL)"
+    def finding(name: str, cell: str, problem: str) -> str:
+        return f"named_struct('column_name', {name}, 'cell', {cell}, 'problem', {problem})"
+
+    def in_cells(names: list[str], problem: str, is_bad: str) -> str:
+        found = finding(f"array({', '.join(map(repr, names))})[place]", "cell", repr(problem))
+        checked = f"transform(array({', '.join(names)}), (cell, place) -> IF(cell != '' AND {is_bad}, {found}, NULL))"
+        return f"array_compact({checked})"
 
-    problems = {"date": "'bad_date'", "boolean": "'bad_flag'"}
-    in_cells = [
-        finding(cell, problems[kind], f"{cell} != '' AND {cells.PARSERS[kind](cell)} IS NULL")
-        for cell, kind in CELL_TYPES.items()
-        if kind in problems
+    in_named_row = [
+        in_cells(CELLS_BY_TYPE["date"], "bad_date", f"{cells.parse_date('cell')} IS NULL"),
+        in_cells(CELLS_BY_TYPE["boolean"], "bad_flag", f"{cells.parse_flag('cell')} IS NULL"),
+        in_cells(["gender"], "bad_gender", f"cell NOT IN {GENDERS}"),
     ]
-    in_cells.append(finding("gender", "'bad_gender'", f"gender NOT IN {('', *GENDERS)}"))
-    in_row = finding("full_name", f"IF(concat_ws('', {', '.join(CELL_TYPES)}) = '', 'blank_row', 'no_name')")
-    findings = f"IF({HAS_NAME}, array({', '.join(in_cells)}), array({in_row}))"
+    is_blank = f"concat_ws('', {', '.join(CELL_TYPES)}) = ''"
+    nameless = finding("'full_name'", "full_name", f"IF({is_blank}, 'blank_row', 'no_name')")
     return (
-        exports.selectExpr(*ROW, f"explode({findings}) AS finding")
-        .where("finding IS NOT NULL")
-        .select(*ROW, "finding.*")
+        exports.selectExpr(*ROW, f"IF({HAS_NAME}, concat({', '.join(in_named_row)}), array({nameless})) AS findings")
+        .selectExpr(*ROW, "inline_outer(findings)")
+        .where("problem IS NOT NULL")
         .distinct()
     )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.dates import utc_day
-from flockroll.operators.exports import HAS_NAME, HOUSEHOLD_NAME, PULL, ROW, parse_cells, pull_calendar
-from flockroll.operators.skew import first_per_key
+from flockroll.operators.exports import HAS_NAME, HOUSEHOLD_NAME, PULL, first_records, pull_calendar
 from flockroll.schemas import ROSTER_FIELDS
 
 PERSON = ["unit_id", "full_name"]
@@ -19,7 +18,7 @@ SKETCH_LG_ENTRIES = 14
 
 def _listings(exports: DataFrame) -> DataFrame:
     """One record per person and pull, the first in the sheet, with what that person's previous listing held."""
-    listings = first_per_key(parse_cells(exports, *ROW), [*PERSON, "pull_ts"], ["row_no"])
+    listings = first_records(exports, [*PERSON, "pull_ts"])
     in_time = Window.partitionBy(*PERSON).orderBy("pull_ts")
     return listings.withColumns(
         {
@@ -63,7 +62,7 @@ def record_history(exports: DataFrame) -> DataFrame:
 
     The windows hold one row per pull of one person, however often a pull repeats the name.
     """
-    listings = first_per_key(parse_cells(exports, *ROW), [*PERSON, "pull_ts"], ["row_no"])
+    listings = first_records(exports, [*PERSON, "pull_ts"])
     in_time = Window.partitionBy(*PERSON).orderBy("pull_ts")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = listings.join(pull_calendar(exports), PULL).withColumns(

@@ -10,9 +10,8 @@ The ``records`` given to these operators hold at most one pull per unit.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.people import is_non_terminal, match_key, seen_by
-from flockroll.functions.values import is_true, ordered_list, stable_id
-from flockroll.operators.exports import households_from_roster
+from flockroll.functions.people import match_key, seen_by
+from flockroll.functions.values import ordered_list, sql_list, stable_id
 from flockroll.operators.matching import NAME_KEY, roster_members, with_household_name
 from flockroll.operators.skew import first_per_key, spread_join
 from flockroll.schemas import TABLES
@@ -21,8 +20,8 @@ from flockroll.vocabulary import ADDRESS_FIELDS, MOVEOUT_FLAG, UNKNOWN_HOUSEHOLD
 # The share of an incoming household that must come from one stored household to make it a rename.
 RENAME_SHARE = 0.5
 
+HOME = ["unit_id", "household_name"]
 INCOMING = ["unit_id", "incoming_name"]
-STORED = ["household_id", "stored_name"]
 
 
 def residents(members: DataFrame, households: DataFrame) -> DataFrame:
@@ -32,23 +31,20 @@ def residents(members: DataFrame, households: DataFrame) -> DataFrame:
 
 
 def _incoming_names(records: DataFrame) -> DataFrame:
-    grouped = records.groupBy("unit_id", F.col("household_name").alias("incoming_name"), "full_name")
-    return grouped.agg(F.count("*").alias("listed"))
+    return records.groupBy(*HOME, "full_name").count().toDF(*INCOMING, "full_name", "listed")
 
 
-def _stored_names(people: DataFrame) -> DataFrame:
-    housed = people.where("household_name IS NOT NULL").selectExpr(
-        "unit_id", "match_full_name AS full_name", "household_id", "household_name AS stored_name"
-    )
-    return housed.groupBy(*NAME_KEY, *STORED).agg(F.count("*").alias("held"))
+def _stored_names(people: DataFrame, *carried: str) -> DataFrame:
+    grouped = people.where("household_name IS NOT NULL").groupBy("unit_id", "match_full_name", *carried, "household_name")
+    return grouped.count().toDF(*NAME_KEY, *carried, "stored_name", "held")
 
 
-def _incoming_sizes(incoming: DataFrame) -> DataFrame:
-    return incoming.groupBy(*INCOMING).agg(F.sum("listed").alias("incoming_size"))
+def _incoming_sizes(records: DataFrame) -> DataFrame:
+    return records.groupBy(*HOME).count().toDF(*INCOMING, "incoming_size")
 
 
-def _sum_overlap(shared_names: DataFrame) -> DataFrame:
-    return shared_names.groupBy(*INCOMING, *STORED).agg(F.expr("sum(listed * held) AS overlap_count"))
+def _sum_overlap(shared_names: DataFrame, *carried: str) -> DataFrame:
+    return shared_names.groupBy(*INCOMING, *carried, "stored_name").agg(F.expr("sum(listed * held) AS overlap_count"))
 
 
 def measure_overlap(
@@ -58,13 +54,13 @@ def measure_overlap(
 
     Namesakes are counted on each side first and the counts multiplied, so they are never paired.
     """
-    incoming = _incoming_names(records)
+    shared_names = spread_join(_incoming_names(records), _stored_names(people, "household_id"), NAME_KEY, small)
     on_file = households.selectExpr("unit_id", "household_name AS incoming_name", "true AS on_file").distinct()
-    share = F.col("overlap_count") / F.col("incoming_size")
     return (
-        _sum_overlap(spread_join(incoming, _stored_names(people), NAME_KEY, small))
-        .join(_incoming_sizes(incoming).join(on_file, INCOMING, "left"), INCOMING)
-        .withColumns({"overlap_share": share, "is_candidate": (share >= threshold) & F.isnull("on_file")})
+        _sum_overlap(shared_names, "household_id")
+        .join(_incoming_sizes(records).join(on_file, INCOMING, "left"), INCOMING)
+        .selectExpr("*", "overlap_count / incoming_size AS overlap_share")
+        .selectExpr("*", f"overlap_share >= {float(threshold)}D AND on_file IS NULL AS is_candidate")
         .drop("on_file")
     )
 
@@ -76,17 +72,15 @@ def _leading_overlaps(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     best is the one holding that name most often, whichever household asks. So that name proposes
     one candidate instead of all its holders, and is then counted for every candidate by lookup.
     """
-    holders = stored.groupBy(*NAME_KEY).agg(
-        F.count("*").alias("holders"), F.expr("min(struct(-held, stored_name, household_id)) AS top")
-    )
+    holders = stored.groupBy(*NAME_KEY).agg(F.expr("count(*) AS holders"), F.expr("min((-held, stored_name)) AS top"))
     commonest = first_per_key(incoming.join(holders, NAME_KEY), INCOMING, [F.desc("holders"), "full_name"])
     by_other_names = incoming.join(commonest, [*INCOMING, "full_name"], "left_anti").join(stored, NAME_KEY)
-    proposed = commonest.selectExpr(*INCOMING, "top.household_id", "top.stored_name", "0 AS listed", "0 AS held")
+    proposed = commonest.selectExpr(*INCOMING, "top.stored_name", "0 AS listed", "0 AS held")
     return (
         _sum_overlap(by_other_names.drop("full_name").unionByName(proposed))
         .join(commonest.select(*INCOMING, "full_name", "listed"), INCOMING)
-        .join(stored, [*NAME_KEY, *STORED], "left")
-        .selectExpr(*INCOMING, *STORED, "overlap_count + listed * coalesce(held, 0) AS overlap_count")
+        .join(stored, [*NAME_KEY, "stored_name"], "left")
+        .selectExpr(*INCOMING, "stored_name", "overlap_count + listed * coalesce(held, 0) AS overlap_count")
     )
 
 
@@ -98,46 +92,44 @@ def decide_renames(
     guard_splits: bool = False,
     common_names: bool = False,
 ) -> DataFrame:
-    """Pair new household names with the stored households that they replace, one to one.
+    """Pair each ``new_name`` with the ``old_name`` of the stored household that it replaces, one to one.
 
     Each new name claims the household it overlaps most, and each household accepts its strongest
     claim. One person leaving a family overlaps it fully, which also counts as a rename unless
     ``guard_splits`` rules out households whose old name is still listed. ``common_names`` chooses
     a longer plan, with the same result, that stays linear when many people share one name.
     """
-    unknown = records.join(households, ["unit_id", "household_name"], "left_anti")
-    incoming, stored = _incoming_names(unknown), _stored_names(people)
+    unknown = records.join(households, HOME, "left_anti")
     if guard_splits:
-        still_listed = records.selectExpr("unit_id", "household_name AS stored_name").distinct()
-        stored = stored.join(still_listed, ["unit_id", "stored_name"], "left_anti")
-    overlaps = _leading_overlaps(incoming, stored) if common_names else _sum_overlap(incoming.join(stored, NAME_KEY))
+        people = people.join(records.select(*HOME).distinct(), HOME, "left_anti")
+    if common_names:
+        overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people))
+    else:
+        incoming = unknown.selectExpr(*NAME_KEY, "household_name AS incoming_name", "1L AS listed")
+        stored = people.selectExpr("unit_id", "match_full_name AS full_name", "household_name AS stored_name", "1 AS held")
+        overlaps = _sum_overlap(incoming.join(stored.where("stored_name IS NOT NULL"), NAME_KEY))
     claims = (
-        first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), "stored_name", "household_id"])
-        .join(_incoming_sizes(incoming), INCOMING)
-        .where(F.col("overlap_count") / F.col("incoming_size") >= threshold)
-    )
-    return first_per_key(claims, ["household_id"], [F.desc("overlap_count"), "incoming_name"]).selectExpr(
-        "household_id",
-        "unit_id",
-        "stored_name AS old_name",
-        "incoming_name AS new_name",
-        "overlap_count",
-        "incoming_size",
+        first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), "stored_name"])
+        .join(_incoming_sizes(unknown), INCOMING)
+        .where(f"overlap_count / incoming_size >= {float(threshold)}D")
+        .selectExpr("unit_id", "stored_name AS old_name", "incoming_name AS new_name", "overlap_count", "incoming_size")
     )
+    return first_per_key(claims, ["unit_id", "old_name"], [F.desc("overlap_count"), "new_name"])
 
 
-def mark_splits(renames: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``looks_like_split``: whether the export still lists a household under the old name."""
+def describe_renames(renames: DataFrame, records: DataFrame, households: DataFrame) -> DataFrame:
+    """Add the ``household_id``, and ``looks_like_split``: whether the export still lists the old name."""
+    ids = households.selectExpr("unit_id", "household_name AS old_name", "id AS household_id")
     listed = records.selectExpr("unit_id", "household_name AS old_name", "true AS listed").distinct()
-    marked = renames.join(listed, ["unit_id", "old_name"], "left")
-    return marked.select(*renames.columns, is_true("listed").alias("looks_like_split"))
+    marked = renames.join(ids, ["unit_id", "old_name"]).join(listed, ["unit_id", "old_name"], "left")
+    return marked.selectExpr("household_id", *renames.columns, "listed IS NOT NULL AS looks_like_split")
 
 
 def apply_renames(households: DataFrame, renames: DataFrame) -> DataFrame:
     """Give households their new names. ``old_name`` is set on those that changed."""
-    new_names = renames.selectExpr("household_id AS id", "old_name", "new_name")
-    renamed = households.select(*TABLES["households"]).join(new_names, "id", "left")
-    return renamed.withColumn("household_name", F.coalesce("new_name", "household_name")).drop("new_name")
+    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "old_name", "new_name")
+    renamed = households.selectExpr(*TABLES["households"]).join(new_names, HOME, "left")
+    return renamed.withColumn("household_name", F.expr("coalesce(new_name, household_name)")).drop("new_name")
 
 
 def upsert_households(households: DataFrame, records: DataFrame, renames: DataFrame) -> DataFrame:
@@ -146,11 +138,11 @@ def upsert_households(households: DataFrame, records: DataFrame, renames: DataFr
     Upstream owns the address, so its nulls overwrite too. Statuses and coordinates stay. Beside the
     table's columns come ``stored_id``, ``old_name`` and ``merge_action``.
     """
-    listed = households_from_roster(records).select(
-        "unit_id", "household_name", "pull_ts", F.struct(*ADDRESS_FIELDS).alias("listed")
+    listed = first_per_key(records, HOME, ["row_no"]).selectExpr(
+        *HOME, "pull_ts", f"struct({', '.join(ADDRESS_FIELDS)}) AS listed"
     )
     fresh_id = stable_id("household", "unit_id", F.unix_micros("pull_ts"), "household_name")
-    merged = apply_renames(households, renames).join(listed, ["unit_id", "household_name"], "full")
+    merged = apply_renames(households, renames).join(listed, HOME, "full")
     return merged.withColumn("fresh_id", fresh_id).selectExpr(
         "coalesce(id, fresh_id) AS id",
         "unit_id",
@@ -172,46 +164,46 @@ def upsert_households(households: DataFrame, records: DataFrame, renames: DataFr
     )
 
 
-def household_presence(people: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Per household: the non-Friends in ``people`` whom its unit's pull should list, and those it did."""
+def household_presence(people: DataFrame) -> DataFrame:
+    """Per household: the people whom the pull at ``checked_at`` should have listed, and those it did."""
     return (
-        people.where(is_non_terminal())
-        .join(pulls.select("unit_id", "pull_ts"), "unit_id")
-        .groupBy("unit_id", F.col("household_id").alias("id"))
-        .agg(F.count("*").alias("eligible"), F.count_if(seen_by("pull_ts")).alias("present"))
+        people.where("is_expected AND checked_at IS NOT NULL AND household_name IS NOT NULL")
+        .groupBy(*HOME)
+        .agg(
+            F.expr("count(*) AS eligible"),
+            F.count_if(seen_by("checked_at")).alias("present"),
+            F.expr("max(checked_at) AS checked_at"),
+        )
     )
 
 
-def flag_moveouts(
-    households: DataFrame, people: DataFrame, pulls: DataFrame, restored_status: str = "Active"
-) -> DataFrame:
+def flag_moveouts(households: DataFrame, presence: DataFrame, restored_status: str = "Active") -> DataFrame:
     """Flag households whose expected people all vanished, and restore flagged ones where someone is back.
 
     Flagging saves the status so that restoring can bring it back; ``restored_status`` stands in if
-    none was saved. Adds the unit's ``pull_ts``, ``eligible``, ``present`` and ``flag_action``.
+    none was saved. Adds ``eligible``, ``present`` and ``flag_action``.
     """
-    status, prior, action = F.col("activity_status"), F.col("prior_activity_status"), F.col("flag_action")
-    flagged, restored = action == "flagged", action == "restored"
     decision = f"""CASE
-        WHEN eligible > 0 AND present = 0 AND activity_status IS DISTINCT FROM '{MOVEOUT_FLAG}' THEN 'flagged'
+        WHEN present = 0 AND activity_status IS DISTINCT FROM '{MOVEOUT_FLAG}' THEN 'flagged'
         WHEN present > 0 AND activity_status = '{MOVEOUT_FLAG}' THEN 'restored'
         ELSE 'none'
-    END"""
-    return (
-        households.join(pulls.select("unit_id", "pull_ts"), "unit_id", "left")
-        .join(household_presence(people, pulls), ["unit_id", "id"], "left")
-        .fillna(0, ["eligible", "present"])
-        .withColumn("flag_action", F.expr(decision))
-        .withColumns(
-            {
-                "activity_status": F.when(flagged, MOVEOUT_FLAG)
-                .when(restored, F.coalesce(prior, F.lit(restored_status)))
-                .otherwise(status),
-                "prior_activity_status": F.when(flagged, F.coalesce(prior, status)).when(~restored, prior),
-                "updated_at": F.expr("IF(flag_action = 'none', updated_at, pull_ts)"),
-            }
-        )
-    )
+    END AS flag_action"""
+    values = {
+        "activity_status": f"""CASE flag_action
+            WHEN 'flagged' THEN '{MOVEOUT_FLAG}'
+            WHEN 'restored' THEN coalesce(prior_activity_status, {sql_list([restored_status])})
+            ELSE activity_status
+        END""",
+        "prior_activity_status": """CASE flag_action
+            WHEN 'flagged' THEN coalesce(prior_activity_status, activity_status)
+            WHEN 'none' THEN prior_activity_status
+        END""",
+        "updated_at": "IF(flag_action = 'none', updated_at, checked_at)",
+        "eligible": "coalesce(eligible, 0)",
+        "present": "coalesce(present, 0)",
+    }
+    decided = households.join(presence, HOME, "left").selectExpr("*", decision)
+    return decided.withColumns({name: F.expr(value) for name, value in values.items()}).drop("checked_at")
 
 
 def report_household_changes(flagged: DataFrame, pulls: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ household name together.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
 from flockroll.functions.people import is_friend, match_key
-from flockroll.functions.values import is_true
+from flockroll.functions.values import blank_to_null, is_true, same_text, sql_list
 from flockroll.operators.exports import PULL, ROW
 from flockroll.operators.skew import first_per_key, join_null_safe
 from flockroll.operators.tables import look_up
@@ -84,10 +84,14 @@ def mark_ambiguous(diff: DataFrame) -> DataFrame:
     return diff.join(contested, claim, "left").selectExpr(*diff.columns, "count IS NOT NULL AS ambiguous")
 
 
+def decision_order() -> list[Column]:
+    """Which of a pull's records for one member counts: changed before renamed, then the first in the sheet."""
+    return [F.expr("CASE action WHEN 'changed' THEN 1 WHEN 'renamed' THEN 2 ELSE 3 END"), F.col("row_no")]
+
+
 def deciding_records(diff: DataFrame) -> DataFrame:
-    """The one record per member that an import acts on: changed before renamed, then the first in the sheet."""
-    urgency = F.expr("CASE action WHEN 'changed' THEN 1 WHEN 'renamed' THEN 2 ELSE 3 END")
-    return first_per_key(diff.where("member_id IS NOT NULL"), ["member_id"], [urgency, "row_no"])
+    """The one record per matched member that an import of one pull per unit acts on."""
+    return first_per_key(diff.where("member_id IS NOT NULL"), ["member_id"], decision_order())
 
 
 def summarize_diff(diff: DataFrame, row_counts: DataFrame) -> DataFrame:
@@ -146,22 +150,22 @@ def unmatched_members(members: DataFrame, diff: DataFrame) -> DataFrame:
 
 def overwritten_values(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
     """One row per stored roster value that importing ``records`` replaces, with old and new as text."""
-    packed = records.selectExpr(
-        *ROW, "full_name", "preferred_name", "household_name", "fingerprint", f"{cells.roster_values()} AS new_value"
-    )
+    values = cells.as_texts(ROSTER_FIELDS)
+    packed = records.selectExpr(*ROW, "full_name", *FALLBACK_KEY[1:], "fingerprint", f"{values} AS new_value")
     diff = match_records(packed, snapshot_members(members, households))
-    stored = members.selectExpr("id AS member_id", f"{cells.roster_values()} AS old_value")
-    names = ", ".join(f"'{name}'" for name in ROSTER_FIELDS)
+    stored = members.selectExpr("id AS member_id", f"{values} AS old_value")
+    side_by_side = f"arrays_zip(array{sql_list(ROSTER_FIELDS)}, old_value, new_value)"
     return (
         deciding_records(diff.where("action != 'unchanged'"))
         .join(stored, "member_id")
-        .selectExpr(
-            "member_id",
-            "unit_id",
-            "row_no",
-            "action",
-            f"inline(arrays_zip(array({names}), old_value, new_value)) AS (field_name, old_value, new_value)",
-        )
-        .where("old_value IS DISTINCT FROM new_value")
+        .selectExpr("member_id", "unit_id", "row_no", "action", f"inline({side_by_side}) AS (field_name, old, new)")
+        .where(~same_text("old", "new"))
+        .withColumns({"old_value": blank_to_null("old"), "new_value": blank_to_null("new")})
         .select("member_id", "field_name", "unit_id", "row_no", "action", "old_value", "new_value")
     )
+
+
+def overwriting_records(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
+    """The records that importing one pull per unit would write: one per updated member, and every new one."""
+    diff = match_records(records, snapshot_members(members, households)).where("action != 'unchanged'")
+    return first_per_key(diff, ["unit_id", "member_id", F.expr("IF(action = 'new', row_no, NULL)")], decision_order())

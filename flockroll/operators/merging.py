@@ -8,39 +8,43 @@ match keys and points to the record that last overwrote each member. The members
 once, at the end, however many waves there were.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
-from flockroll.functions.people import contact_value, is_expected, match_key, seen_by
-from flockroll.functions.values import position_in, same_text, stable_id
-from flockroll.operators.exports import ROW
-from flockroll.operators.households import decide_renames, flag_moveouts, upsert_households
-from flockroll.operators.matching import deciding_records, match_records, roster_members, with_household_name
-from flockroll.operators.skew import largest_group, number_within_unit
+from flockroll.functions.people import contact_value, is_expected, is_non_terminal, match_key, seen_by
+from flockroll.functions.values import position_in, same_text, sql_list, stable_id
+from flockroll.operators.exports import PULL, ROW
+from flockroll.operators.households import HOME, decide_renames, flag_moveouts, household_presence, upsert_households
+from flockroll.operators.matching import (
+    deciding_records,
+    decision_order,
+    match_records,
+    roster_members,
+    with_household_name,
+)
+from flockroll.operators.skew import first_per_key, largest_group, number_within_unit
 from flockroll.operators.tables import as_rows_of, look_up, union_all
-from flockroll.schemas import ROSTER_FIELDS, TABLES
+from flockroll.schemas import TABLES
 from flockroll.sources.scratch import side_by_side, stage
-from flockroll.vocabulary import ADDRESS_FIELDS, CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
+from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
 
 # Among namesakes the member inserted last wins, then the greatest id, so generated ids decide nothing.
 PRECEDENCE = ("origin_ts", "origin_row", "id")
 
 # Above this many namesakes in a unit, rename detection stops pairing all their households.
-MAX_PAIRED_NAMESAKES = 200
+MAX_PAIRED_NAMESAKES = 100
 
 _CONTACTS = f"array({', '.join(CONTACT_FIELDS)}) AS contacts"
-_COMPARABLE = "concat_ws('|', digest, household_name) AS fingerprint"
+_COMPARABLE = "xxhash64(digest, household_name) AS fingerprint"
 
 
 @dataclass(frozen=True)
 class Wave:
-    """The state after one pull per unit has been merged."""
+    """The state after one pull per unit has been merged, and the ``diff`` that led to it."""
 
-    pulls: DataFrame
     diff: DataFrame
     people: DataFrame
     households: DataFrame
@@ -54,66 +58,59 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
         "household_id",
         match_key().alias("match_full_name"),
         "preferred_name",
-        "lcr_status",
+        is_non_terminal().alias("is_expected"),
         "lcr_last_seen_at",
         F.expr(f"{cells.field_digest()} AS digest"),
-        F.expr(_CONTACTS),
         F.expr("CAST(NULL AS timestamp) AS source_ts"),
         F.expr("CAST(NULL AS bigint) AS source_row"),
     )
-    return look_up(with_household_name(people, households), arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
+    housed = with_household_name(people, households).drop("household_id")
+    return look_up(housed, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
 
 
 def with_digest(records: DataFrame) -> DataFrame:
     """Records with the field digest that the index compares, in place of the fingerprint."""
-    return records.drop("fingerprint").selectExpr("*", f"{cells.field_digest()} AS digest")
-
-
-def matching_columns(records: DataFrame) -> DataFrame:
-    """The part of digested records that merging needs when members are not rewritten."""
-    return records.select(*ROW, "full_name", "preferred_name", "household_name", "digest", *CONTACT_FIELDS)
+    return records.selectExpr("* EXCEPT (fingerprint)", f"{cells.field_digest()} AS digest")
 
 
-def has_common_names(members: DataFrame, *incoming: DataFrame) -> bool:
-    """Whether some name is, or could become, too common in its unit to pair all who bear it."""
-    stored = members.select("unit_id", match_key().alias("full_name"))
-    names = union_all([stored, *(records.select("unit_id", "full_name") for records in incoming)])
-    return largest_group(names, ["unit_id", "full_name"]) > MAX_PAIRED_NAMESAKES
+def has_common_names(members: DataFrame, exports: DataFrame) -> bool:
+    """Whether a name is too common, among a unit's members or in a pull, to pair all who bear it."""
+    stored = members.select("unit_id", F.expr("CAST(NULL AS timestamp) AS pull_ts"), match_key().alias("full_name"))
+    names = union_all([stored, exports.select(*stored.columns)]).where("full_name != ''")
+    return largest_group(names, stored.columns) > MAX_PAIRED_NAMESAKES
 
 
 def _match(records: DataFrame, people: DataFrame) -> DataFrame:
     """The diff against the index, in which a new record already has the id that its member will get."""
-    keys = records.selectExpr(*ROW, "full_name", "preferred_name", "household_name", "digest", _CONTACTS, _COMPARABLE)
+    keys = records.selectExpr(*ROW, "full_name", "preferred_name", "household_name", "digest", _COMPARABLE)
     diff = match_records(keys, people.selectExpr("*", _COMPARABLE), PRECEDENCE).drop("fingerprint")
     fresh_id = stable_id("member", "unit_id", F.unix_micros("pull_ts"), "row_no")
     return diff.withColumn("member_id", F.coalesce("member_id", fresh_id))
 
 
-def _advance_people(people: DataFrame, diff: DataFrame, households: DataFrame) -> DataFrame:
+def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pulls: DataFrame) -> DataFrame:
     """The index after a diff: everyone matched is seen, and changed, renamed and new people follow their record."""
-    homes = households.groupBy("unit_id", "household_name").agg(F.max("id").alias("household_id"))
-    decided = deciding_records(diff.join(homes, ["unit_id", "household_name"]))
-    renamed = households.where("old_name IS NOT NULL")
-    current = look_up(people, renamed, "household_id", same_unit=True, new_name="household_name")
+    decided = deciding_records(diff).selectExpr("member_id AS id", "struct(*) AS record")
+    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "new_name")
+    current = people.drop("checked_at").join(pulls.select(*PULL), "unit_id", "left").join(new_names, HOME, "left")
     from_record = {
         "unit_id": "unit_id",
-        "household_id": "household_id",
         "match_full_name": "full_name",
         "preferred_name": "preferred_name",
         "digest": "digest",
-        "contacts": "contacts",
         "source_ts": "pull_ts",
         "source_row": "row_no",
     }
     overwrites, inserts = "record.action != 'unchanged'", "record.action = 'new'"
-    return current.join(decided.selectExpr("member_id AS id", "struct(*) AS record"), "id", "full").selectExpr(
+    return current.join(decided, "id", "full").selectExpr(
         "id",
         *(f"IF({overwrites}, record.{source}, {name}) AS {name}" for name, source in from_record.items()),
         f"IF({overwrites}, record.household_name, coalesce(new_name, household_name)) AS household_name",
-        f"IF({inserts}, '{NEW_MEMBER_STATUS}', lcr_status) AS lcr_status",
+        f"IF({inserts}, true, is_expected) AS is_expected",
         f"IF({inserts}, record.pull_ts, origin_ts) AS origin_ts",
         f"IF({inserts}, record.row_no, origin_row) AS origin_row",
         "coalesce(record.pull_ts, lcr_last_seen_at) AS lcr_last_seen_at",
+        "coalesce(record.pull_ts, pull_ts) AS checked_at",
     )
 
 
@@ -121,74 +118,76 @@ def merge_wave(
     people: DataFrame, households: DataFrame, pulls: DataFrame, records: DataFrame, **rename_options: bool
 ) -> Wave:
     """Merge one pull per unit. People are matched against the household names from before its renames."""
-
-    def merge_households() -> DataFrame:
-        listed = records.select(*ROW, "full_name", "household_name", *ADDRESS_FIELDS)
-        renames = decide_renames(listed, people, households, **rename_options)
-        return stage(upsert_households(households, listed, renames))
-
-    merged, diff = side_by_side(people.sparkSession, merge_households, lambda: stage(_match(records, people)))
-    advanced = stage(_advance_people(people, diff, merged))
-    return Wave(pulls, diff, advanced, flag_moveouts(merged, advanced, pulls))
+    spark = people.sparkSession
+    renames, diff = side_by_side(
+        spark,
+        lambda: stage(decide_renames(records, people, households, **rename_options)),
+        lambda: stage(_match(records, people)),
+    )
+    merged, advanced = side_by_side(
+        spark,
+        lambda: stage(upsert_households(households, records, renames)),
+        lambda: stage(_advance_people(people, diff, renames, pulls)),
+    )
+    return Wave(diff, advanced, flag_moveouts(merged, household_presence(advanced)))
 
 
 def mark_present(members: DataFrame, people: DataFrame) -> DataFrame:
     """The members that no record overwrote. Only the time they were last seen may have moved."""
-    marked = look_up(members, people, "id", seen_at="lcr_last_seen_at", source_row="source_row")
+    marked = members.join(people.selectExpr("id", "lcr_last_seen_at AS seen_at", "source_row"), "id", "left")
     kept = marked.where("source_row IS NULL").withColumn("lcr_last_seen_at", F.coalesce("seen_at", "lcr_last_seen_at"))
-    return kept.select(*TABLES["members"])
+    return kept.selectExpr(*TABLES["members"])
 
 
-def write_records(members: DataFrame, people: DataFrame, records: DataFrame) -> DataFrame:
+def write_records(members: DataFrame, people: DataFrame, records: DataFrame, households: DataFrame) -> DataFrame:
     """The updated and inserted members: upstream's columns from the record, the app's from the stored row."""
     pointers = people.where("source_row IS NOT NULL").selectExpr(
-        "id", "unit_id", "household_id", "lcr_status", "lcr_last_seen_at", "source_ts AS pull_ts", "source_row AS row_no"
-    )
-    app_owned = members.selectExpr("id", "true AS stored", "is_non_member", "latitude", "longitude", "notes")
-    written = pointers.join(app_owned, "id", "left").join(records.select(*ROW, "full_name", *ROSTER_FIELDS), ROW)
-    named = written.withColumns(
-        {
-            "original_full_name": F.col("full_name"),
-            "full_name": F.coalesce("preferred_name", "full_name"),
-            "is_non_member": F.expr("IF(stored, is_non_member, false)"),
-            "updated_at": F.col("pull_ts"),
-        }
+        "id", *HOME, "lcr_last_seen_at", "source_ts AS pull_ts", "source_row AS row_no"
     )
-    return as_rows_of("members", named)
+    homes = first_per_key(households, HOME, ["id"]).selectExpr(*HOME, "id AS household_id")
+    app_owned = members.selectExpr("id", "true AS stored", "lcr_status", "is_non_member", "latitude", "longitude", "notes")
+    values = {
+        "original_full_name": "full_name",
+        "full_name": "coalesce(preferred_name, full_name)",
+        "lcr_status": f"IF(stored, lcr_status, '{NEW_MEMBER_STATUS}')",
+        "is_non_member": "IF(stored, is_non_member, false)",
+        "updated_at": "pull_ts",
+    }
+    written = pointers.join(homes, HOME).join(app_owned, "id", "left").join(records.drop("household_name"), ROW)
+    return as_rows_of("members", written.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
-def rewrite_members(members: DataFrame, people: DataFrame, records: DataFrame) -> DataFrame:
-    """The whole members table as the index describes it. No row is deleted and no status changes."""
-    return mark_present(members, people).unionByName(write_records(members, people, records))
+def rewrite_members(members: DataFrame, wave: Wave, records: DataFrame) -> DataFrame:
+    """The whole members table after a wave. No row is deleted and no stored status changes."""
+    return mark_present(members, wave.people).union(write_records(members, wave.people, records, wave.households))
 
 
 def close_contact_changes(
-    changes: DataFrame, members: DataFrame, waves: Sequence[Wave], require_seen: bool = False
+    changes: DataFrame, members: DataFrame, matched: DataFrame, first_pulls: DataFrame, require_seen: bool = False
 ) -> DataFrame:
     """Close each pending contact change at the first pull after which its member holds the new value.
 
-    A member whom the pull does not list keeps the value that the app wrote, which also closes the
-    change. ``require_seen`` leaves those open. Adds ``closed_now``.
+    ``matched`` has the labelled records of any number of pulls. Until one of them overwrites a
+    member, the stored value holds. So a member whom upstream does not list keeps what the app wrote,
+    which closes the change too, unless ``require_seen``. Adds ``closed_now``.
     """
-    friends = roster_members(members, friends=True).selectExpr("id", "unit_id", "lcr_last_seen_at", _CONTACTS)
-    states = [(friends, waves[0].pulls), *((wave.people.select(friends.columns), wave.pulls) for wave in waves)]
-    values = union_all(people.join(pulls.select("unit_id", "pull_ts"), "unit_id") for people, pulls in states)
-    if require_seen:
-        values = values.where("lcr_last_seen_at = pull_ts")
-    closed = (
-        changes.where(~F.col("synced_to_lcr") & F.col("field_name").isin(*CONTACT_FIELDS))
-        .join(values.withColumnRenamed("id", "member_id"), ["unit_id", "member_id"])
-        .where(same_text(contact_value("contacts"), "new_value"))
-        .groupBy("id")
-        .agg(F.min("pull_ts").alias("closed_at"))
+    values = matched.where("action != 'new'").selectExpr(*ROW, "member_id", "action", _CONTACTS)
+    if not require_seen:
+        stored = members.selectExpr("unit_id", "id AS member_id", _CONTACTS)
+        values = values.where("action != 'unchanged'").unionByName(stored, allowMissingColumns=True)
+    candidates = (
+        changes.where(f"NOT synced_to_lcr AND field_name IN {sql_list(CONTACT_FIELDS)}")
+        .join(first_pulls.selectExpr("unit_id", "pull_ts AS first_pull_ts"), "unit_id")
+        .join(values, ["unit_id", "member_id"])
+        .withColumn("reflected", same_text(contact_value("contacts"), "new_value"))
+        .selectExpr("id", "coalesce(pull_ts, first_pull_ts) AS pull_ts", "action", "row_no", "reflected")
     )
+    held = first_per_key(candidates, ["id", "pull_ts"], decision_order())
+    closed = held.where("reflected").groupBy("id").agg(F.expr("min(pull_ts) AS closed_at"))
     stamps = {"synced_to_lcr": "true", "synced_at": "closed_at", "synced_by": f"'{IMPORT_ACTOR}'"}
     stamped = {name: F.expr(f"IF(closed_at IS NULL, {name}, {value})") for name, value in stamps.items()}
-    return (
-        changes.join(closed, "id", "left")
-        .withColumns(stamped | {"closed_now": F.col("closed_at").isNotNull()})
-        .drop("closed_at")
-    )
+    marked = changes.join(closed, "id", "left").withColumns(stamped)
+    return marked.selectExpr("* EXCEPT (closed_at)", "closed_at IS NOT NULL AS closed_now")
 
 
 def list_missing_members(members: DataFrame, pulls: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:

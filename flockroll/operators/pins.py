@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,12 +125,11 @@ def points_near(origins: DataFrame, points: DataFrame, metres: float) -> DataFra
     placed = points.select(
         F.struct("*").alias("point"), *(F.floor(axis / (2 * reach)).alias(name) for name, axis in zip(cube, position))
     )
-    searching = origins.select(
-        F.struct("*").alias("origin"),
-        *(F.floor((axis - reach) / (2 * reach)).alias(name) for name, axis in zip(cube, position)),
+    corners = f"inline(array({', '.join(map(str, product((0, 1), repeat=3)))})) AS ({', '.join(cube)})"
+    searching = origins.selectExpr("*", corners).select(
+        F.struct(*origins.columns).alias("origin"),
+        *((F.floor((axis - reach) / (2 * reach)) + F.col(name)).alias(name) for name, axis in zip(cube, position)),
     )
-    for name in cube:
-        searching = searching.withColumn(name, F.expr(f"explode(array({name}, {name} + 1))"))
     distance = haversine_m("origin.latitude", "origin.longitude", "point.latitude", "point.longitude")
     return (
         spread_join(placed, searching, cube, is_small(origins) and is_small(points))

@@ -28,10 +28,14 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate: the size of the files for a table, and far more than the truth after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the file sizes alone show that all of ``rows`` would fit one task."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= max_group_rows(rows.sparkSession) * MIN_BYTES_PER_ROW
+    return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * MIN_BYTES_PER_ROW
 
 
 def largest_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> int:

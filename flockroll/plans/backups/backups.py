@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.tables import union_all
 from flockroll.schemas import STORED_TABLES
+from flockroll.sources.folders import Folder
 from flockroll.sources.json_dumps import read_json_dump
 from flockroll.sources.mirror import copy_files, file_manifest, mirror_plan
 from flockroll.sources.scratch import new_folder, side_by_side
@@ -71,6 +72,8 @@ def mirror_folder(spark: SparkSession, data_dir: str, mirror_dir: str, output_di
     That list is published as ``mirror_log``, and the totals per action as ``mirror_totals``. A file
     that cannot be read or copied is recorded as failed, and the next run tries it again.
     """
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"There is no folder to mirror at {data_dir}")
     manifests = side_by_side(spark, *(partial(file_manifest, spark, root) for root in (data_dir, mirror_dir)))
     log = copy_files(mirror_plan(*manifests), data_dir, mirror_dir)
     totals = log.groupBy("action").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))

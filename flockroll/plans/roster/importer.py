@@ -1,11 +1,12 @@
 """Importing pulls into a warehouse, version by version."""
 
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.operators.exports import PULL, count_rows, normalize_roster, rows_of
+from flockroll.operators.exports import PULL, ROW, count_rows, normalize_roster, rows_of
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
     Wave,
@@ -43,29 +44,41 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
     return describe_members(*warehouse.read_all("members", "households", "arrival_log"))
 
 
-def _publish(warehouse: Warehouse, waves: Sequence[Wave], records: DataFrame, require_seen: bool) -> None:
+def _publish(
+    warehouse: Warehouse, waves: Sequence[Wave], pulls: DataFrame, rows: DataFrame, records: DataFrame, require_seen: bool
+) -> None:
     """Publish the tables as the waves leave them, together with the logs and the reports for the clerk."""
     members, changes = warehouse.read_all("members", "member_contact_changes")
-    pulls, diff = union_all(wave.pulls for wave in waves), union_all(wave.diff for wave in waves)
-    tables = {
-        "members": rewrite_members(members, waves[-1].people, records),
-        "households": waves[-1].households,
-        "member_contact_changes": close_contact_changes(changes, members, waves, require_seen),
-    }
-    logs = {
-        "pull_log": summarize_diff(diff, pulls).withColumn("outcome", F.lit("applied")),
-        "arrival_log": diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
-    }
+    diff = union_all(wave.diff for wave in waves)
     draft = warehouse.draft()
-    written = draft.write(*({name: as_rows_of(name, rows) for name, rows in part.items()} for part in (tables, logs)))
 
-    newest = pulls.groupBy("unit_id").agg(F.max("pull_ts").alias("pull_ts"))
-    draft.write(
-        {
-            "import_missing_members": list_missing_members(written["members"], newest),
-            "import_null_birth_dates": count_nulls(written["members"], newest, ["birth_date"]),
+    def per_unit(pick: str) -> DataFrame:
+        return pulls if len(waves) == 1 else pulls.groupBy("unit_id").agg(F.expr(f"{pick}(pull_ts) AS pull_ts"))
+
+    def write_members() -> None:
+        written, newest = draft.replace("members", rewrite_members(members, waves[-1], records)), per_unit("max")
+        side_by_side(
+            warehouse.spark,
+            lambda: draft.replace("import_missing_members", list_missing_members(written, newest)),
+            lambda: draft.replace("import_null_birth_dates", count_nulls(written, newest, ["birth_date"])),
+        )
+
+    def write_changes() -> None:
+        matched = diff.select(*ROW, "member_id", "action").join(records, ROW)
+        closed = close_contact_changes(changes, members, matched, per_unit("min"), require_seen)
+        draft.replace("member_contact_changes", closed.drop("closed_now"))
+
+    def write_logs() -> None:
+        logs = {
+            "pull_log": summarize_diff(diff, count_rows(rows_of(rows, pulls))).selectExpr("*", "'applied' AS outcome"),
+            "arrival_log": diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
         }
-    )
+        draft.write(append={name: as_rows_of(name, entries) for name, entries in logs.items()})
+
+    def write_households() -> None:
+        draft.replace("households", as_rows_of("households", waves[-1].households))
+
+    side_by_side(warehouse.spark, write_members, write_changes, write_logs, write_households)
     warehouse.commit(draft)
 
 
@@ -81,31 +94,23 @@ def import_pulls(
 
     The exports are parsed once. Every version holds whole pulls only, and logs them in ``pull_log``.
     """
-    spark = warehouse.spark
-    in_time = F.row_number().over(Window.partitionBy("unit_id").orderBy("pull_ts"))
-    schedule, measured = stage_and_measure(
-        count_rows(rows_of(exports, pulls)).withColumn("wave", in_time), waves=F.expr("coalesce(max(wave), 0)")
-    )
-    numbers = range(1, measured["waves"] + 1)
-    if not numbers:
+    numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
+    schedule, measured = stage_and_measure(numbered, last_wave=F.max("wave"))
+    if not measured["last_wave"]:
         return
-    scheduled = exports.join(schedule.select(*PULL, "wave"), PULL)
-
-    def stage_index() -> DataFrame:
-        members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
-        concerned = members.join(schedule.where("wave = 1"), "unit_id", "left_semi")
-        return stage(index_members(concerned, households, arrivals))
-
-    records, people = side_by_side(
-        spark, lambda: stage(with_digest(normalize_roster(scheduled, "wave")), partition_by="wave"), stage_index
+    members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
+    rows, concerned = rows_of(exports, schedule), members.join(schedule.where("wave = 1"), "unit_id", "left_semi")
+    records, people, common_names = side_by_side(
+        warehouse.spark,
+        lambda: stage(with_digest(normalize_roster(rows)).join(schedule, PULL), partition_by="wave"),
+        lambda: stage(index_members(concerned, households, arrivals)),
+        lambda: has_common_names(members, rows),
     )
-    options = {"guard_splits": guard_splits, "common_names": has_common_names(warehouse.read("members"), records)}
-    households, unpublished = warehouse.read("households"), []
-    for number in numbers:
-        in_wave = f"wave = {number}"
-        wave = merge_wave(people, households, schedule.where(in_wave), records.where(in_wave), **options)
-        people, households = wave.people, wave.households
-        unpublished.append(wave)
-        if len(unpublished) == waves_per_version or number == numbers[-1]:
-            _publish(warehouse, unpublished, records, require_seen)
-            unpublished = []
+    options = {"guard_splits": guard_splits, "common_names": common_names}
+    for numbers in batched(range(1, measured["last_wave"] + 1), waves_per_version):
+        waves = []
+        for in_wave in (f"wave = {number}" for number in numbers):
+            waves.append(merge_wave(people, households, schedule.where(in_wave), records.where(in_wave), **options))
+            people, households = waves[-1].people, waves[-1].households
+        covered = schedule.where(f"wave BETWEEN {numbers[0]} AND {numbers[-1]}")
+        _publish(warehouse, waves, covered, rows, records, require_seen)

@@ -2,23 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators.exports import ROW, all_pulls, latest_pulls, latest_records, normalize_roster, rows_of
-from flockroll.operators.households import decide_renames, report_household_changes, residents, upsert_households
-from flockroll.operators.merging import (
-    Wave,
-    close_contact_changes,
-    has_common_names,
-    index_members,
-    matching_columns,
-    merge_wave,
-    rewrite_members,
-    with_digest,
-)
+from flockroll.operators.exports import ROW, all_pulls, latest_pulls, normalize_roster, rows_of
+from flockroll.operators.households import report_household_changes, upsert_households
+from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
+from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave, with_digest
 from flockroll.operators.quality import null_rise
 from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
+from flockroll.plans.roster.previews import ROSTER_TABLES, latest_renames
 from flockroll.schemas import ROSTER_FIELDS
 from flockroll.sources.scratch import side_by_side, stage
-from flockroll.sources.warehouse import Warehouse
+from flockroll.sources.warehouse import Warehouse, read_tables
 from flockroll.vocabulary import ADDRESS_FIELDS
 
 HOUSEHOLD_STATE = ("activity_status", "prior_activity_status", "updated_at")
@@ -58,71 +51,69 @@ def roster_backfill(
     return imported_members(warehouse)
 
 
-def _merge_latest(warehouse: Warehouse, all_fields: bool = False) -> tuple[Wave, DataFrame]:
-    """Merge each unit's latest pull without publishing. Returns the merged state and the records."""
-    exports, members, households, arrivals = warehouse.read_all("roster_exports", "members", "households", "arrival_log")
-    pulls = latest_pulls(exports)
-    digested = with_digest(normalize_roster(rows_of(exports, pulls)))
-    records, people, common_names = side_by_side(
-        warehouse.spark,
-        lambda: stage(digested if all_fields else matching_columns(digested)),
-        lambda: stage(index_members(members, households, arrivals)),
-        lambda: has_common_names(members),
-    )
-    return merge_wave(people, households, pulls, records, common_names=common_names), records
-
-
 def household_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish households with the latest pull's renames, addresses and new households, before any flagging."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports, members, households = warehouse.read_all("roster_exports", "members", "households")
-    records, common_names = side_by_side(
-        spark,
-        lambda: stage(latest_records(exports).select(*ROW, "full_name", "household_name", *ADDRESS_FIELDS)),
-        lambda: has_common_names(members),
-    )
-    renames = decide_renames(records, residents(members, households), households, common_names=common_names)
+    exports, members, households = warehouse.read_all(*ROSTER_TABLES)
+    records, renames = latest_renames(exports, members, households)
     merged = warehouse.publish({"households": upsert_households(households, records, renames)})["households"]
     return merged.selectExpr(
         "unit_id", "household_name", "id", "stored_id", "merge_action AS action", *ADDRESS_FIELDS, *HOUSEHOLD_STATE
     )
 
 
+def _flag_by_latest_pulls(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Households as importing each unit's latest pull would leave them, and those pulls."""
+    exports, members, households, arrivals = warehouse.read_all(*ROSTER_TABLES, "arrival_log")
+    pulls = latest_pulls(exports)
+    rows = rows_of(exports, pulls)
+    needed = [*ROW, "full_name", "preferred_name", "household_name", "digest", *ADDRESS_FIELDS]
+    records, people, common_names = side_by_side(
+        warehouse.spark,
+        lambda: stage(with_digest(normalize_roster(rows)).select(*needed)),
+        lambda: stage(index_members(members, households, arrivals)),
+        lambda: has_common_names(members, rows),
+    )
+    return merge_wave(people, households, pulls, records, common_names=common_names).households, pulls
+
+
 def moveout_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish households merged, flagged and restored by the latest pull, and return the verdict on each."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    wave, _ = _merge_latest(warehouse)
-    judged = warehouse.publish({"households": wave.households})["households"].where("pull_ts IS NOT NULL")
+    households, pulls = _flag_by_latest_pulls(warehouse)
+    judged = warehouse.publish({"households": households})["households"].join(pulls, "unit_id", "left_semi")
     return judged.selectExpr(
         "unit_id", "household_name", "stored_id", "eligible", "present", "flag_action AS action", *HOUSEHOLD_STATE
     )
 
 
+def import_change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish as JSON, for each unit, the households that its latest pull renames, flags and restores."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    draft = warehouse.draft()
+    report = draft.replace("import_change_report", report_household_changes(*_flag_by_latest_pulls(warehouse)), "json")
+    warehouse.commit(draft)
+    return report
+
+
 def contact_changes_autoclear(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, require_seen: bool = False
 ) -> DataFrame:
     """Publish contact changes with those closed that the member's record reflects after the latest pull."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    wave, _ = _merge_latest(warehouse)
-    closed = close_contact_changes(*warehouse.read_all("member_contact_changes", "members"), [wave], require_seen)
+    exports, members, households, changes = warehouse.read_all(*ROSTER_TABLES, "member_contact_changes")
+    pulls = latest_pulls(exports)
+    matched = match_records(normalize_roster(rows_of(exports, pulls)), snapshot_members(members, households))
+    closed = close_contact_changes(changes, members, matched, pulls, require_seen)
     return warehouse.publish({"member_contact_changes": closed})["member_contact_changes"].select(
         "id", "unit_id", "member_id", "field_name", "closed_now", "synced_to_lcr", "synced_at", "synced_by"
     )
 
 
-def import_change_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish as JSON, for each unit, the households that its latest pull renames, flags and restores."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    wave, _ = _merge_latest(warehouse)
-    draft = warehouse.draft()
-    report = draft.replace("import_change_report", report_household_changes(wave.households, wave.pulls), "json")
-    warehouse.commit(draft)
-    return report
-
-
 def null_spike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts per unit and roster field before and after the latest pull, to catch a broken export."""
-    warehouse = Warehouse(spark, data_dir)
-    members = warehouse.read("members")
-    wave, records = _merge_latest(warehouse, all_fields=True)
-    return null_rise(members, rewrite_members(members, wave.people, records), wave.pulls, list(ROSTER_FIELDS))
+    exports, members, households = read_tables(spark, data_dir, *ROSTER_TABLES)
+    pulls = latest_pulls(exports)
+    written = stage(overwriting_records(normalize_roster(rows_of(exports, pulls)), members, households))
+    kept = members.join(written.selectExpr("member_id AS id"), "id", "left_anti")
+    return null_rise(members, kept.unionByName(written, allowMissingColumns=True), pulls, list(ROSTER_FIELDS))

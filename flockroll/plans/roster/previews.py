@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.operators.exports import (
+    ROW,
     count_rows,
     households_from_roster,
     latest_pulls,
@@ -11,7 +12,7 @@ from flockroll.operators.exports import (
     normalize_roster,
     rows_of,
 )
-from flockroll.operators.households import decide_renames, mark_splits, measure_overlap, residents
+from flockroll.operators.households import decide_renames, describe_renames, measure_overlap, residents
 from flockroll.operators.matching import (
     list_new_arrivals,
     mark_ambiguous,
@@ -24,8 +25,9 @@ from flockroll.operators.matching import (
 from flockroll.operators.merging import has_common_names, list_missing_members
 from flockroll.operators.skew import is_small
 from flockroll.operators.tables import union_all
-from flockroll.sources.scratch import stage
+from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Tables, Warehouse, read_tables
+from flockroll.vocabulary import ADDRESS_FIELDS
 
 ROSTER_TABLES = ("roster_exports", "members", "households")
 
@@ -113,15 +115,22 @@ def household_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_overlap(latest_records(exports), residents(members, households), households, small=is_small(members))
 
 
+def latest_renames(
+    exports: DataFrame, members: DataFrame, households: DataFrame, guard_splits: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The names and addresses in each unit's latest pull, and the household renames that they imply."""
+    rows = rows_of(exports, latest_pulls(exports))
+    records, common_names = side_by_side(
+        exports.sparkSession,
+        lambda: stage(normalize_roster(rows).select(*ROW, "full_name", "household_name", *ADDRESS_FIELDS)),
+        lambda: has_common_names(members, rows),
+    )
+    people = residents(members, households)
+    return records, decide_renames(records, people, households, guard_splits=guard_splits, common_names=common_names)
+
+
 def household_renames(spark: SparkSession, data_dir: str, guard_splits: bool = False) -> DataFrame:
     """The stored households that the latest pull lists under a new name."""
     exports, members, households = read_tables(spark, data_dir, *ROSTER_TABLES)
-    records = stage(latest_records(exports).select("unit_id", "full_name", "household_name"))
-    renames = decide_renames(
-        records,
-        residents(members, households),
-        households,
-        guard_splits=guard_splits,
-        common_names=has_common_names(members),
-    )
-    return mark_splits(renames, records)
+    records, renames = latest_renames(exports, members, households, guard_splits)
+    return describe_renames(renames, records, households)

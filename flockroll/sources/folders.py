@@ -17,9 +17,13 @@ class Folder:
         """The full address, which names the same folder on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 

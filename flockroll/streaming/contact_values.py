@@ -52,6 +52,6 @@ def stream_contact_edits(
         merged = upsert(warehouse, "current_contacts", current, ["member_id", "field_name"])
         warehouse.publish({"current_contacts": merged})
 
-    edits = last_edits(read_stream(spark, data_dir, "app_requests", files_per_batch))
+    edits = last_edits(read_stream(spark, "app_requests", data_dir, files_per_batch))
     drain(edits, warehouse, "contact_edits", publish, "update")
     return warehouse.read("current_contacts")

@@ -77,6 +77,6 @@ def stream_presence(
     Pulls must arrive whole and, per unit, in time order.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    names = read_stream(spark, data_dir, "roster_exports", files_per_batch).select(*PULL, "full_name")
+    names = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL, "full_name")
     drain(names, warehouse, "presence", partial(check_batch, warehouse))
     return warehouse.read("presence_events")

@@ -41,6 +41,6 @@ def stream_roster_sync(
     A pull must not be spread over several batches. ``pull_log`` records each as applied or skipped.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = read_stream(spark, data_dir, "roster_exports", files_per_batch)
+    exports = read_stream(spark, "roster_exports", data_dir, files_per_batch)
     drain(exports, warehouse, "roster_sync", partial(sync_batch, warehouse))
     return imported_members(warehouse)

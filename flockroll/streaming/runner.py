@@ -8,7 +8,7 @@ from flockroll.schemas import TABLES, ddl
 from flockroll.sources.warehouse import Warehouse, empty_table
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, table: str, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of ``<data_dir>/<table>.parquet`` as a stream with the table's schema, oldest file first."""
     reader = spark.readStream.schema(ddl(TABLES[table]))
     if files_per_batch:

@@ -41,6 +41,6 @@ def stream_visit_recency(
         totals = upsert(warehouse, "visit_totals", stage(changed), ["id"])
         warehouse.publish({"visit_totals": totals, "visit_recency": household_recency(households, totals, as_of)})
 
-    running_totals = last_visits(read_stream(spark, data_dir, "visits", files_per_batch))
+    running_totals = last_visits(read_stream(spark, "visits", data_dir, files_per_batch))
     drain(running_totals, warehouse, "visit_recency", publish, "update")
     return household_recency(households, warehouse.read("visit_totals"), as_of)

@@ -27,7 +27,7 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(rows: list[dict]) -> list[dict]:
-    return sorted(rows, key=lambda row: [str(value) for value in row.values() if not isinstance(value, float)])
+    return sorted(rows, key=lambda row: [str(row[name]) for name in sorted(row) if not isinstance(row[name], float)])
 
 
 def _same_value(left, right) -> bool:
