@@ -40,10 +40,11 @@ def parse_flag(cell: str) -> str:
 
 def _plain_date(text: str, months: str) -> str:
     year, month = f"substr({text}, -4)", f"string(find_in_set(substr({text}, -8, 3), '{months}'))"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
     return f"""try_cast(CASE
         WHEN {text} RLIKE r'{NAMED_DATE}' THEN concat({year}, '-', {month}, '-', substr({text}, 1, 2))
         WHEN {text} RLIKE r'{ISO_DATE}' THEN {text}
-        WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN concat({year}, '-', replace(substring_index({text}, '/', 2), '/', '-'))
+        WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN concat({year}, '-', {month_and_day})
     END AS date)"""
 
 

@@ -65,8 +65,8 @@ def judge_new_friends(requests: DataFrame, users: DataFrame, households: DataFra
 
 def new_friends(judged: DataFrame) -> DataFrame:
     """The member rows of added Friends. They have no status, since upstream does not know them."""
-    values = {"id": stable_id("friend", "request_id"), "is_non_member": F.lit(True), "updated_at": F.col("requested_at")}
-    return as_rows_of("members", judged.where("outcome = 'added'").withColumns(values))
+    added = judged.where("outcome = 'added'").selectExpr("*", "true AS is_non_member", "requested_at AS updated_at")
+    return as_rows_of("members", added.withColumn("id", stable_id("friend", "request_id")))
 
 
 def judge_promotions(requests: DataFrame, users: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:

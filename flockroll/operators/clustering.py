@@ -188,7 +188,7 @@ def _assign_by_tiles(points: DataFrame, radius: float) -> DataFrame:
         _join_anchors(bare, union_all(found), radius, "inner")
         .where(f"struct({anchor_turn}) <= struct({', '.join(TURN)})")
         .groupBy("pin_id")
-        .agg(F.expr(f"min(struct({_SQUARED_DISTANCE}, {anchor_turn})).anchor_pin_id AS anchor_id"))
+        .agg(F.expr(f"min(struct({SQUARED_DISTANCE}, {anchor_turn})).anchor_pin_id AS anchor_id"))
     )
     return stage(points.join(nearest, "pin_id"))
 
@@ -217,7 +217,7 @@ def radius_clusters(pins: DataFrame, zoom: int = STREET_ZOOM, pixels: float = CL
 
 
 def _contributions(nodes: DataFrame, zoom: int, ancestors: str) -> DataFrame:
-    """Count each node of ``zoom + 1`` towards itself and its ``ancestors``, of which the last is only named as parent."""
+    """Count each node of ``zoom + 1`` towards itself and its ``ancestors``; the last is only named as parent."""
     listed = nodes.selectExpr("*", f"{ancestors} AS ancestors")
     return listed.selectExpr("*", "posexplode(ancestors) AS (step, parent_anchor_id)").selectExpr(
         "unit_id",

@@ -91,7 +91,8 @@ def list_directory(members: DataFrame) -> DataFrame:
         status_label().alias("status_label"),
         is_friend().alias("is_friend"),
     )
-    return number_within_unit(entries, ["full_name", "id"], members).select("id", "unit_id", "seq", *entries.columns[2:])
+    numbered = number_within_unit(entries, ["full_name", "id"], members)
+    return numbered.select("id", "unit_id", "seq", *entries.columns[2:])
 
 
 def _nest(parents: DataFrame, *children: DataFrame) -> DataFrame:

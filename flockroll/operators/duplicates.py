@@ -1,6 +1,7 @@
 """People who are on file twice: finding likely pairs, and merging those that a clerk confirmed."""
 
-from itertools import combinations
+from collections.abc import Iterable
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,12 @@ from flockroll.functions.values import ordered_list
 from flockroll.operators.chains import chain_ends
 from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import last_wins, require, with_target
-from flockroll.operators.skew import first_per_key, is_small, spread_join
+from flockroll.operators.skew import first_per_key, max_group_rows, spread_join
 from flockroll.operators.tables import look_up, union_all, update_rows
-from flockroll.sources.scratch import stage
+from flockroll.sources.scratch import stage, stage_and_measure
 
 MAX_NAME_DISTANCE = 2
-NAME_PIECES = 5
+NAME_PIECES = 4
 
 BIRTHDAY = ["unit_id", "birth_date"]
 
@@ -29,33 +30,31 @@ MEMBER_LINKS = {
 }
 
 
-def _remainders(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what is left of each name after cutting out any two of its pieces.
+def _cuts(growths: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Every choice of two pieces, with how much each has grown. For neighbours only the sum matters."""
+    pieces = combinations(range(NAME_PIECES), 2)
+    return sorted({(i, j, a, b) if j > i + 1 else (i, j, a + b, 0) for (i, j), (a, b) in product(pieces, growths)})
+
+
+def _remainders(names: DataFrame, growths: Iterable[tuple[int, int]]) -> DataFrame:
+    """Hash each name's block with what is left of the name after cutting out any two of its pieces.
 
     Two edits touch at most two pieces of the shorter name, so two near names have the same
     remainder for some cut. The longer name is cut where the shorter one's pieces would lie, for
     each way in ``growths`` that the edits could have lengthened or shortened those two.
     """
-    cuts = ", ".join(
-        f"({first}, {second}, {grow_first}, {grow_second})"
-        for first, second in combinations(range(NAME_PIECES), 2)
-        for grow_first, grow_second in growths
-    )
-
-    def edge(piece: str) -> str:
-        return f"int(({piece}) * size div {NAME_PIECES})"
-
+    start_i, end_i, start_j, end_j = (f"int({at} * size div {NAME_PIECES})" for at in ("i", "(i + 1)", "j", "(j + 1)"))
+    block = ", ".join(name for name in names.columns if name != "name")
     return (
-        names.selectExpr("*", f"inline(array({cuts})) AS (i, j, grow_i, grow_j)")
+        names.selectExpr("*", f"inline(array({', '.join(map(str, _cuts(growths)))})) AS (i, j, grow_i, grow_j)")
         .selectExpr("*", "length(name) - grow_i - grow_j AS size")
-        .where(f"size >= 0 AND {edge('i + 1')} + grow_i >= {edge('i')} AND {edge('j + 1')} + grow_j >= {edge('j')}")
         .selectExpr(
             *names.columns,
             f"""xxhash64(
-                size, i, j,
-                substr(name, 1, {edge("i")}),
-                substr(name, 1 + {edge("i + 1")} + grow_i, {edge("j")} - {edge("i + 1")}),
-                substr(name, 1 + {edge("j + 1")} + grow_i + grow_j)
+                {block}, size, i, j,
+                substr(name, 1, {start_i}),
+                substr(name, 1 + {end_i} + grow_i, {start_j} - {end_i}),
+                substr(name, 1 + {end_j} + grow_i + grow_j)
             ) AS remainder""",
         )
     )
@@ -64,14 +63,14 @@ def _remainders(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
 def near_names(names: DataFrame, block: list[str], small: bool = False) -> DataFrame:
     """Pairs (``name``, ``other_name``) of a block that are at most two edits apart, equal names included.
 
-    ``names`` has one row per block and name. Only names that share three fifths of their text meet.
+    ``names`` has one row per block and name. Only names that share half their text are compared.
     """
     steps = range(-1, MAX_NAME_DISTANCE + 1)
     growths = [(a, b) for a in steps for b in steps if a + b >= 0 and abs(a) + abs(b) <= MAX_NAME_DISTANCE]
-    longer = _remainders(names, growths).withColumnRenamed("name", "other_name")
+    longer = _remainders(names, growths).selectExpr("remainder", "name AS other_name")
     different = (
-        spread_join(longer, _remainders(names, [(0, 0)]), [*block, "remainder"], small)
-        .where(f"levenshtein(name, other_name, {MAX_NAME_DISTANCE}) > 0")
+        spread_join(longer, _remainders(names, [(0, 0)]), ["remainder"], small)
+        .where(f"name != other_name AND levenshtein(name, other_name, {MAX_NAME_DISTANCE}) > 0")
         .selectExpr(*block, "least(name, other_name) AS name", "greatest(name, other_name) AS other_name")
         .distinct()
     )
@@ -85,12 +84,13 @@ def find_duplicate_candidates(members: DataFrame) -> DataFrame:
     """
     dated = roster_members(members).where("birth_date IS NOT NULL")
     shared_days = dated.groupBy(*BIRTHDAY).count().where("count > 1")
-    people = stage(
-        dated.join(shared_days, BIRTHDAY, "left_semi")
-        .select(*BIRTHDAY, "id", "household_id", F.lower(match_key()).alias("name"))
-        .selectExpr("*", "nullif(get(split(name, ', ', 2), 1), '') AS given")
+    people, largest = stage_and_measure(
+        dated.join(shared_days, BIRTHDAY)
+        .select(*BIRTHDAY, "count", "id", "household_id", F.lower(match_key()).alias("name"))
+        .selectExpr("*", "nullif(get(split(name, ', ', 2), 1), '') AS given"),
+        block=F.expr("coalesce(max(count), 0)"),
     )
-    small = is_small(people)
+    small = largest["block"] ** 2 <= max_group_rows(members.sparkSession)
     left = people.selectExpr(*BIRTHDAY, "name", "given", "struct(id, household_id, name, given) AS a")
     right = people.selectExpr(*BIRTHDAY, "name AS other_name", "given", "struct(id, household_id, name, given) AS b")
 

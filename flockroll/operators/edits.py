@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.people import contact_value, is_friend
-from flockroll.functions.values import blank_to_null, stable_id
+from flockroll.functions.values import blank_to_null, sql_list, stable_id
 from flockroll.operators.requests import REQUEST_ORDER, last_wins, latest, require, with_target
 from flockroll.operators.skew import has_hot_group, with_previous
 from flockroll.operators.tables import as_rows_of, union_all, update_rows
@@ -85,27 +85,33 @@ def apply_contact_edits(members: DataFrame, judged: DataFrame) -> DataFrame:
     return _write_fields("members", members, judged.where("outcome = 'applied'"), list(CONTACT_FIELDS))
 
 
+def _editable_rows(target: str, rows: DataFrame) -> DataFrame:
+    """A table's rows in one shape for all tables, with the ``stored`` text of each editable field."""
+    values = ", ".join(f"'{name}', string({name})" for name in EDITABLE_FIELDS[target])
+    return rows.withColumn("of_friend", is_friend() if target == "members" else F.lit(False)).selectExpr(
+        f"'{target}' AS target_table", "unit_id", "id AS target_id", "of_friend", f"map({values}) AS stored"
+    )
+
+
+def _value_is_allowed() -> Column:
+    """Whether the addressed field may take a request's value; null if that field is not editable."""
+    cases = " ".join(
+        f"WHEN target_table = '{target}' AND field_name = '{name}' "
+        + (f"THEN (new_value IN {sql_list(vocabulary)}) IS TRUE" if vocabulary else "THEN true")
+        for target, fields in EDITABLE_FIELDS.items()
+        for name, vocabulary in fields.items()
+    )
+    return F.expr(f"CASE {cases} END")
+
+
 def judge_field_edits(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Accept the last edit per row and field whose value is allowed. Adds ``old_value`` and ``written_value``."""
-    editable, allowed, targets = F.lit(False), F.lit(False), []
-    for target, fields in EDITABLE_FIELDS.items():
-        values = ", ".join(f"'{name}', string({name})" for name in fields)
-        targets.append(
-            tables[stored_table(target)]
-            .withColumn("of_friend", is_friend() if target == "members" else F.lit(False))
-            .selectExpr(f"'{target}' AS target_table", "unit_id", "id AS target_id", "of_friend", f"map({values}) AS stored")
-        )
-        for name, vocabulary in fields.items():
-            addressed = F.expr(f"target_table = '{target}' AND field_name = '{name}'")
-            editable |= addressed
-            allowed |= addressed & F.col("new_value").isin(*vocabulary) if vocabulary else addressed
-
-    targeted = requests.join(union_all(targets), ["target_table", "unit_id", "target_id"], "left")
+    targets = union_all(_editable_rows(target, tables[stored_table(target)]) for target in EDITABLE_FIELDS)
     checked = require(
-        targeted,
-        bad_field=editable,
+        requests.join(targets, ["target_id", "target_table", "unit_id"], "left"),
+        bad_field=_value_is_allowed().isNotNull(),
         no_target=F.col("of_friend").isNotNull(),
-        bad_value=allowed & F.expr("NOT (of_friend AND field_name = 'lcr_status')"),
+        bad_value=_value_is_allowed() & F.expr("NOT (of_friend AND field_name = 'lcr_status')"),
     )
     narrowed = checked.withColumn("stored", F.try_element_at("stored", "field_name"))
     return (

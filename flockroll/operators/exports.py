@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
-from flockroll.functions.values import ordered_list
+from flockroll.functions.values import ordered_list, sql_list
 from flockroll.operators.skew import estimated_bytes, first_per_key, is_small
 from flockroll.schemas import CELL_TYPES, MARITAL_FLAGS, ROSTER_FIELDS
 from flockroll.sources.scratch import stage
@@ -130,14 +130,14 @@ def export_findings(exports: DataFrame) -> DataFrame:
         return f"named_struct('column_name', {name}, 'cell', {cell}, 'problem', {problem})"
 
     def in_cells(names: list[str], problem: str, is_bad: str) -> str:
-        found = finding(f"array({', '.join(map(repr, names))})[place]", "cell", repr(problem))
+        found = finding(f"array{sql_list(names)}[place]", "cell", repr(problem))
         checked = f"transform(array({', '.join(names)}), (cell, place) -> IF(cell != '' AND {is_bad}, {found}, NULL))"
         return f"array_compact({checked})"
 
     in_named_row = [
         in_cells(CELLS_BY_TYPE["date"], "bad_date", f"{cells.parse_date('cell')} IS NULL"),
         in_cells(CELLS_BY_TYPE["boolean"], "bad_flag", f"{cells.parse_flag('cell')} IS NULL"),
-        in_cells(["gender"], "bad_gender", f"cell NOT IN {GENDERS}"),
+        in_cells(["gender"], "bad_gender", f"cell NOT IN {sql_list(GENDERS)}"),
     ]
     is_blank = f"concat_ws('', {', '.join(CELL_TYPES)}) = ''"
     nameless = finding("'full_name'", "full_name", f"IF({is_blank}, 'blank_row', 'no_name')")

@@ -20,8 +20,8 @@ from flockroll.vocabulary import ADDRESS_FIELDS, MOVEOUT_FLAG, UNKNOWN_HOUSEHOLD
 # The share of an incoming household that must come from one stored household to make it a rename.
 RENAME_SHARE = 0.5
 
-HOME = ["unit_id", "household_name"]
-INCOMING = ["unit_id", "incoming_name"]
+HOME = ["household_name", "unit_id"]
+INCOMING = ["incoming_name", "unit_id"]
 
 
 def residents(members: DataFrame, households: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def _incoming_names(records: DataFrame) -> DataFrame:
 
 
 def _stored_names(people: DataFrame, *carried: str) -> DataFrame:
-    grouped = people.where("household_name IS NOT NULL").groupBy("unit_id", "match_full_name", *carried, "household_name")
-    return grouped.count().toDF(*NAME_KEY, *carried, "stored_name", "held")
+    housed = people.where("household_name IS NOT NULL")
+    counts = housed.groupBy("match_full_name", "unit_id", *carried, "household_name").count()
+    return counts.toDF(*NAME_KEY, *carried, "stored_name", "held")
 
 
 def _incoming_sizes(records: DataFrame) -> DataFrame:
@@ -59,9 +60,16 @@ def measure_overlap(
     return (
         _sum_overlap(shared_names, "household_id")
         .join(_incoming_sizes(records).join(on_file, INCOMING, "left"), INCOMING)
-        .selectExpr("*", "overlap_count / incoming_size AS overlap_share")
-        .selectExpr("*", f"overlap_share >= {float(threshold)}D AND on_file IS NULL AS is_candidate")
-        .drop("on_file")
+        .selectExpr(
+            "unit_id",
+            "incoming_name",
+            "household_id",
+            "stored_name",
+            "overlap_count",
+            "incoming_size",
+            "overlap_count / incoming_size AS overlap_share",
+            f"overlap_count / incoming_size >= {float(threshold)}D AND on_file IS NULL AS is_candidate",
+        )
     )
 
 
@@ -106,8 +114,10 @@ def decide_renames(
         overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people))
     else:
         incoming = unknown.selectExpr(*NAME_KEY, "household_name AS incoming_name", "1L AS listed")
-        stored = people.selectExpr("unit_id", "match_full_name AS full_name", "household_name AS stored_name", "1 AS held")
-        overlaps = _sum_overlap(incoming.join(stored.where("stored_name IS NOT NULL"), NAME_KEY))
+        stored = people.where("household_name IS NOT NULL").selectExpr(
+            "unit_id", "match_full_name AS full_name", "household_name AS stored_name", "1L AS held"
+        )
+        overlaps = _sum_overlap(incoming.join(stored, NAME_KEY))
     claims = (
         first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), "stored_name"])
         .join(_incoming_sizes(unknown), INCOMING)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import is_true, or_empty, ordered_list, position_in, translate
+from flockroll.functions.values import is_true, or_empty, ordered_list, position_in, sql_list, translate
 from flockroll.operators.calling_lists import queued, with_calling, with_calling_and_member
 from flockroll.operators.policies import per_viewer_rank, task_reach, user_rank, visit_reach
 from flockroll.operators.skew import has_hot_group, is_small, number_rows, spread_join, top_per_key
@@ -32,10 +32,11 @@ def _leaders(users: DataFrame) -> DataFrame:
 
 
 def _interviews(assignments: DataFrame) -> DataFrame:
+    roles = f"array{sql_list(BISHOPRIC_ROLES)}"
     return queued(assignments, ["Approved"]).selectExpr(
         "*",
         "interview_assigned_to AS assignee",
-        f"IF(interview_assigned_group = '{INTERVIEW_GROUP}', array{BISHOPRIC_ROLES}, array()) AS shared_roles",
+        f"IF(interview_assigned_group = '{INTERVIEW_GROUP}', {roles}, array()) AS shared_roles",
     )
 
 
@@ -43,7 +44,7 @@ def _open_tasks(tasks: DataFrame, as_of: date) -> DataFrame:
     return tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES)).withColumns(
         {
             "assignee": F.col("assigned_to"),
-            "shared_roles": F.expr(f"IF(assign_to_bishopric, array{OFFICE_ROLES}, array())"),
+            "shared_roles": F.expr(f"IF(assign_to_bishopric, array{sql_list(OFFICE_ROLES)}, array())"),
             "reach": task_reach(),
             "overdue": is_true(F.col("due_date") < as_of),
         }

@@ -14,12 +14,13 @@ from flockroll.functions import cells
 from flockroll.functions.people import is_friend, match_key
 from flockroll.functions.values import blank_to_null, is_true, same_text, sql_list
 from flockroll.operators.exports import PULL, ROW
-from flockroll.operators.skew import first_per_key, join_null_safe
+from flockroll.operators.skew import first_per_key
 from flockroll.operators.tables import look_up
 from flockroll.schemas import ROSTER_FIELDS
 
-NAME_KEY = ["unit_id", "full_name"]
-FALLBACK_KEY = ["unit_id", "preferred_name", "household_name"]
+# Names go first in keys: sorting is fastest when the first column tells rows apart, which a huge unit's id does not.
+NAME_KEY = ["full_name", "unit_id"]
+FALLBACK_KEY = ["household_name", "preferred_key", "unit_id"]
 
 ACTIONS = ("unchanged", "changed", "renamed", "new")
 
@@ -46,9 +47,14 @@ def snapshot_members(members: DataFrame, households: DataFrame) -> DataFrame:
     )
 
 
+def _with_preferred_key(rows: DataFrame) -> DataFrame:
+    """Add the preferred name in a form that is never null, and still tells null from empty text."""
+    return rows.selectExpr("*", "coalesce('=' || preferred_name, '') AS preferred_key")
+
+
 def match_exact(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
     """Pass 1: add ``exact_id`` and ``stored_fingerprint``. Of namesakes the greatest ``precedence`` wins."""
-    best = first_per_key(snapshot, ["unit_id", "match_full_name"], [F.desc(name) for name in precedence])
+    best = first_per_key(snapshot, ["match_full_name", "unit_id"], [F.desc(name) for name in precedence])
     keyed = best.selectExpr(
         "unit_id", "match_full_name AS full_name", "id AS exact_id", "fingerprint AS stored_fingerprint"
     )
@@ -57,8 +63,9 @@ def match_exact(records: DataFrame, snapshot: DataFrame, precedence: Sequence[st
 
 def match_fallback(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
     """Pass 2: add ``fallback_id``. Two missing preferred names count as equal."""
-    best = first_per_key(snapshot, FALLBACK_KEY, [F.desc(name) for name in precedence])
-    return join_null_safe(records, best.selectExpr(*FALLBACK_KEY, "id AS fallback_id"), FALLBACK_KEY, "left")
+    housed = _with_preferred_key(snapshot.where("household_name IS NOT NULL"))
+    best = first_per_key(housed, FALLBACK_KEY, [F.desc(name) for name in precedence])
+    return _with_preferred_key(records).join(best.selectExpr(*FALLBACK_KEY, "id AS fallback_id"), FALLBACK_KEY, "left")
 
 
 def match_records(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
@@ -113,8 +120,9 @@ def summarize_diff(diff: DataFrame, row_counts: DataFrame) -> DataFrame:
 def unmatched_records(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The records that neither pass matches. Needs no fingerprints."""
     names = snapshot.selectExpr("unit_id", "match_full_name AS full_name").distinct()
-    misses = records.join(names, NAME_KEY, "left_anti")
-    return join_null_safe(misses, snapshot.select(*FALLBACK_KEY).distinct(), FALLBACK_KEY, "left_anti")
+    fallbacks = _with_preferred_key(snapshot).select(*FALLBACK_KEY).distinct()
+    misses = _with_preferred_key(records).join(names, NAME_KEY, "left_anti").join(fallbacks, FALLBACK_KEY, "left_anti")
+    return misses.selectExpr(*records.columns)
 
 
 def list_new_arrivals(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
@@ -151,7 +159,8 @@ def unmatched_members(members: DataFrame, diff: DataFrame) -> DataFrame:
 def overwritten_values(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
     """One row per stored roster value that importing ``records`` replaces, with old and new as text."""
     values = cells.as_texts(ROSTER_FIELDS)
-    packed = records.selectExpr(*ROW, "full_name", *FALLBACK_KEY[1:], "fingerprint", f"{values} AS new_value")
+    keys = [*ROW, "full_name", "preferred_name", "household_name", "fingerprint"]
+    packed = records.selectExpr(*keys, f"{values} AS new_value")
     diff = match_records(packed, snapshot_members(members, households))
     stored = members.selectExpr("id AS member_id", f"{values} AS old_value")
     side_by_side = f"arrays_zip(array{sql_list(ROSTER_FIELDS)}, old_value, new_value)"

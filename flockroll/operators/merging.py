@@ -34,6 +34,9 @@ from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES,
 # Among namesakes the member inserted last wins, then the greatest id, so generated ids decide nothing.
 PRECEDENCE = ("origin_ts", "origin_row", "id")
 
+# The member columns that an import never overwrites.
+APP_OWNED = ("lcr_status", "is_non_member", "latitude", "longitude", "notes")
+
 # Above this many namesakes in a unit, rename detection stops pairing all their households.
 MAX_PAIRED_NAMESAKES = 100
 
@@ -145,7 +148,7 @@ def write_records(members: DataFrame, people: DataFrame, records: DataFrame, hou
         "id", *HOME, "lcr_last_seen_at", "source_ts AS pull_ts", "source_row AS row_no"
     )
     homes = first_per_key(households, HOME, ["id"]).selectExpr(*HOME, "id AS household_id")
-    app_owned = members.selectExpr("id", "true AS stored", "lcr_status", "is_non_member", "latitude", "longitude", "notes")
+    app_owned = members.selectExpr("id", "true AS stored", *APP_OWNED)
     values = {
         "original_full_name": "full_name",
         "full_name": "coalesce(preferred_name, full_name)",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.dates import AGING_DAYS, days_since
 from flockroll.functions.people import is_expected, is_non_terminal, shown_household_status
-from flockroll.functions.values import is_true, or_empty, ordered_list, stable_id, translate
+from flockroll.functions.values import is_true, or_empty, ordered_list, sql_list, stable_id, translate
 from flockroll.operators.skew import number_within_unit, top_per_key
 from flockroll.operators.tables import as_rows_of, look_up
 from flockroll.vocabulary import NO_OUTREACH_STATUSES, OPEN_TASK_STATUSES
@@ -85,13 +85,14 @@ def estimate_visit_gaps(visits: DataFrame, households: DataFrame, as_of: date) -
     Visits are first reduced to distinct days, so the calendar bounds each household's window.
     """
     days = visits.where(F.col("visit_date") <= as_of).selectExpr("household_id AS id", "visit_date").distinct()
+    quantiles = F.percentile_approx("gap", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     day_before = F.lag("visit_date").over(Window.partitionBy("id").orderBy("visit_date"))
     return (
         days.join(households.select("id", shown_household_status().alias("status")), "id")
         .select("status", F.datediff("visit_date", day_before).alias("gap"))
         .where("gap IS NOT NULL")
         .groupBy("status")
-        .agg(F.count("*").alias("gap_count"), F.percentile_approx("gap", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
+        .agg(F.count("*").alias("gap_count"), quantiles.alias("q"))
         .selectExpr("status", "gap_count", "q[0] AS p50_days", "q[1] AS p90_days", "q[2] AS p99_days")
     )
 
@@ -113,9 +114,10 @@ def measure_coverage(households: DataFrame, links: DataFrame, members: DataFrame
             F.count_if(is_non_terminal()).alias("available_count"),
         )
     )
+    kinds = sql_list(MINISTERING_TYPES)
     return (
         households.selectExpr(
-            "id AS household_id", f"explode(array{MINISTERING_TYPES}) AS assignment_type", "unit_id", "household_name"
+            "id AS household_id", f"explode(array{kinds}) AS assignment_type", "unit_id", "household_name"
         )
         .join(teams, ["household_id", "assignment_type"], "left")
         .withColumn("minister_names", or_empty("minister_names"))

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import stable_id, translate
+from flockroll.functions.values import sql_list, stable_id, translate
 from flockroll.operators.requests import first_wins, require, with_actor
 from flockroll.operators.tables import union_all
 from flockroll.vocabulary import LEADERSHIP_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
@@ -17,7 +17,7 @@ from flockroll.vocabulary import LEADERSHIP_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
 SIGNED_IN = "signed_in"
 WITH_PROFILE = "actor_role IS NOT NULL"
 OWNER = f"{WITH_PROFILE} AND target_id = actor_id"
-LEADERSHIP = f"actor_role IN {LEADERSHIP_ROLES}"
+LEADERSHIP = f"actor_role IN {sql_list(LEADERSHIP_ROLES)}"
 BISHOP = "actor_role = 'bishop'"
 
 # The audience of each verb on each table. What is not listed is denied.

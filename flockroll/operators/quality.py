@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.people import is_friend, match_key, migrate_status, synced_names
-from flockroll.functions.values import ColumnOrName, column
+from flockroll.functions.values import ColumnOrName, column, sql_list
 from flockroll.operators.matching import roster_members
 from flockroll.operators.tables import union_all
 from flockroll.vocabulary import (
@@ -45,7 +45,7 @@ class ForeignKey:
 
 def domain(table: str, name: str, vocabulary: Sequence[str]) -> Check:
     """A check that a column holds only the words of a vocabulary."""
-    return Check(table, name, "domain", f"{name} IN ({', '.join(map(repr, vocabulary))})")
+    return Check(table, name, "domain", f"{name} IN {sql_list(vocabulary)}")
 
 
 CHECKS = (
@@ -143,12 +143,12 @@ def unsafe_match_keys(members: DataFrame, records: DataFrame) -> DataFrame:
 
 def count_nulls(members: DataFrame, units: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per listed unit and field: its non-Friend ``members``, and the ``nulls`` among their values."""
-    filled = ", ".join(f"count({field})" for field in fields)
-    counts = roster_members(members).groupBy("unit_id").agg(F.count("*").alias("n"), F.expr(f"array({filled}) AS filled"))
+    filled = F.expr(f"array({', '.join(f'count({field})' for field in fields)}) AS filled")
+    counts = roster_members(members).groupBy("unit_id").agg(F.count("*").alias("n"), filled)
     return (
         units.select("unit_id")
         .join(counts, "unit_id", "left")
-        .selectExpr("*", f"posexplode(array({', '.join(map(repr, fields))})) AS (place, field_name)")
+        .selectExpr("*", f"posexplode(array{sql_list(fields)}) AS (place, field_name)")
         .selectExpr("unit_id", "field_name", "coalesce(n, 0) AS members", "coalesce(n - filled[place], 0) AS nulls")
     )
 
@@ -205,8 +205,14 @@ def trace_migration(households: DataFrame, members: DataFrame) -> DataFrame:
 
     def trace(entity: str, migrated: DataFrame, status: str, prior: str, vocabulary: Sequence[str]) -> DataFrame:
         return migrated.selectExpr(
-            f"'{entity}' AS entity", "id", "unit_id", "old_status", f"{status} AS new_status", f"{prior} AS new_prior_status"
-        ).withColumn("is_valid", F.coalesce(F.col("new_status").isin(*vocabulary), F.lit(True)))
+            f"'{entity}' AS entity",
+            "id",
+            "unit_id",
+            "old_status",
+            f"{status} AS new_status",
+            f"{prior} AS new_prior_status",
+            f"({status} IN {sql_list(vocabulary)}) IS NOT FALSE AS is_valid",
+        )
 
     new_households = migrate_households(households.withColumn("old_status", F.col("activity_status")))
     new_members = migrate_members(members.withColumn("old_status", F.col("lcr_status")))

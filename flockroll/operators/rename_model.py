@@ -49,18 +49,20 @@ MIN_SCORE = 0.5
 
 
 def _profile(name: str) -> str:
-    given_names = f"nullif(get(split({name}, ', ', 2), 1), '') AS given_names"
-    values = ", ".join(f"nullif(string({trait}), '') AS {trait}" for trait in (*TRAITS, "address"))
-    return f"struct({values}, {given_names})"
+    """A person's values, each as a short hash since they are only tested for equality; null where not set."""
+    values = {trait: f"string({trait})" for trait in (*TRAITS, "address")}
+    values["given_names"] = f"get(split({name}, ', ', 2), 1)"
+    hashes = ", ".join(f"IF({value} != '', xxhash64({value}), NULL) AS {field}" for field, value in values.items())
+    return f"struct({hashes})"
 
 
 def _keyed(rows: DataFrame, profile: str, keys: tuple) -> DataFrame:
-    """One row per row and key whose fields are all set, with the key's hash."""
+    """One row per row and key whose fields are all set, with a hash of the unit and those fields."""
     hashes = []
     for number, fields in enumerate(keys):
         values = [f"{profile}.{field}" for field in fields]
         complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        hashes.append(f"IF({complete}, xxhash64({number}, {', '.join(values)}), NULL)")
+        hashes.append(f"IF({complete}, xxhash64(unit_id, {number}, {', '.join(values)}), NULL)")
     return rows.selectExpr("*", f"explode(array({', '.join(hashes)})) AS key").where("key IS NOT NULL")
 
 
@@ -82,10 +84,10 @@ def profile_members(members: DataFrame) -> DataFrame:
 
 def profile_records(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
     """The ``incoming`` profile of every record, with what matching made of it."""
-    diff = match_records(records, snapshot_members(members, households))
-    return diff.selectExpr(
-        "unit_id", "row_no", "full_name", "member_id", "match_pass", f"{_profile('full_name')} AS incoming"
-    )
+    keys = ["unit_id", "row_no", "full_name", "preferred_name", "household_name", "fingerprint"]
+    profiled = records.selectExpr(*keys, f"{_profile('full_name')} AS incoming")
+    diff = match_records(profiled, snapshot_members(members, households))
+    return diff.select("unit_id", "row_no", "full_name", "member_id", "match_pass", "incoming")
 
 
 def fit_rename_model(matched: DataFrame, profiles: DataFrame) -> PipelineModel:
@@ -94,12 +96,13 @@ def fit_rename_model(matched: DataFrame, profiles: DataFrame) -> PipelineModel:
     Pairs with the same pattern of agreement become one weighted example, so the fit's size does
     not grow with the data.
     """
-    exact = matched.where("match_pass = 1")
-    groups = _keyed(profiles, "stored", LOOK_ALIKE_KEYS).groupBy("unit_id", "key")
+    exact = matched.where("match_pass = 1").withColumn("member_id", F.xxhash64("member_id"))
+    profiles = profiles.withColumn("candidate_id", F.xxhash64("candidate_id"))
+    groups = _keyed(profiles, "stored", LOOK_ALIKE_KEYS).groupBy("key")
     ends = groups.agg(F.min("candidate_id").alias("first_id"), F.max("candidate_id").alias("last_id"))
     look_alikes = (
         _keyed(exact, "incoming", LOOK_ALIKE_KEYS)
-        .join(ends, ["unit_id", "key"])
+        .join(ends, "key")
         .selectExpr("incoming", "member_id", "IF(first_id = member_id, last_id, first_id) AS candidate_id")
         .where("candidate_id != member_id")
     )
@@ -119,11 +122,11 @@ def suggest_members(
     claimed = matched.where("member_id IS NOT NULL").selectExpr("member_id AS candidate_id").distinct()
     singled_out = (
         _keyed(profiles.join(claimed, "candidate_id", "left_anti"), "stored", IDENTIFYING_KEYS)
-        .groupBy("unit_id", "key")
+        .groupBy("key")
         .agg(F.count("*").alias("fits"), F.min("candidate_id").alias("candidate_id"))
         .where("fits = 1")
     )
-    pairs = _keyed(new, "incoming", IDENTIFYING_KEYS).join(singled_out, ["unit_id", "key"])
+    pairs = _keyed(new, "incoming", IDENTIFYING_KEYS).join(singled_out, "key")
     compared = _compare(pairs, profiles, "unit_id", "row_no", "candidate_id").where("other_birth_date = 0")
     likely = with_score(compared, model).where(F.col("score") >= min_score)
     per_record = first_per_key(likely, ["unit_id", "row_no"], [F.desc("score"), "candidate_id"])

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import position_in
+from flockroll.functions.values import position_in, sql_list
 from flockroll.operators.skew import largest_group, max_group_rows, number_rows
 
 BLOCK_SIZE = 512
@@ -77,6 +77,6 @@ def replay_moves(
     judged = _states_before(steps, longest, F.expr(_array(range(len(slots)))), block_size)
     return judged.selectExpr(
         *(f"item.{name}" for name in commands.columns),
-        f"coalesce(get({_array(map(repr, states))}, state), item.{start}) AS state_before",
+        f"coalesce(get(array{sql_list(states)}, state), item.{start}) AS state_before",
         f"{_array(map(_array, legal))}[item._wanted][state] AS is_legal",
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.dates import days_since
 from flockroll.operators.logistic import fit_logistic, with_score
-from flockroll.operators.matching import roster_members
 from flockroll.operators.outreach import last_visits
 
 # Signs of taking part, as conditions on a member. Each gives the share of a household that shows it.
@@ -55,8 +54,7 @@ def household_features(households: DataFrame, members: DataFrame, visits: DataFr
     )
     shares = [f"share_{sign}" for sign in SIGNS]
     people = (
-        roster_members(members)
-        .withColumn("age_days", days_since("birth_date", as_of))
+        members.withColumn("age_days", days_since("birth_date", as_of))
         .groupBy(F.col("household_id").alias("id"))
         .agg(
             F.log1p(F.count("*")).alias("size"),

@@ -25,7 +25,7 @@ def look_up(
     """
     scope = ["unit_id"] if same_unit else []
     values = [column(value).alias(name) for name, value in wanted.items()]
-    return rows.join(table.select(*scope, F.col("id").alias(key), *values), [*scope, key], "left")
+    return rows.join(table.select(*scope, F.col("id").alias(key), *values), [key, *scope], "left")
 
 
 def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.payloads import json_object
+from flockroll.functions.values import sql_list
 from flockroll.operators.requests import actor_is, first_wins, latest, require, with_actor, with_target
 from flockroll.operators.skew import is_small, number_within_unit, spread_join
 from flockroll.operators.tables import look_up
@@ -12,8 +13,8 @@ from flockroll.vocabulary import ASSIGNABLE_ROLES, OFFICE_ROLES, SENIOR_ROLES
 # Who holds each capability, as a condition on the user's row.
 CAPABILITIES = {
     "interview": "can_interview AND role IS NOT NULL",
-    "manage_friends": f"role IN {OFFICE_ROLES}",
-    "see_map": f"role IN {SENIOR_ROLES}",
+    "manage_friends": f"role IN {sql_list(OFFICE_ROLES)}",
+    "see_map": f"role IN {sql_list(SENIOR_ROLES)}",
 }
 
 

@@ -2,7 +2,8 @@
 SELECT
     u.id AS user_id, t.id AS task_id, task_org,
     row_number() OVER (
-        PARTITION BY u.id, task_org ORDER BY list_position(['Urgent', 'High', 'Medium', 'Low'], priority), due_date, t.id
+        PARTITION BY u.id, task_org
+        ORDER BY list_position(['Urgent', 'High', 'Medium', 'Low'], priority), due_date, t.id
     )::INT AS seq,
     task_title, priority, due_date, (due_date < '2026-07-01') IS TRUE AS overdue,
     if(assigned_to = u.id, 'person', 'group') AS assigned_as

@@ -18,7 +18,8 @@ WITH RECURSIVE states AS (
             s.*, new_value, requested_at,
             new_value = 'Proposed' AND status IN ('Approved', 'Extended', 'Accepted') AS soft,
             new_value = 'Discussing'
-                AND status IN ('Proposed', 'Approved', 'Extended', 'Accepted', 'On Hold', 'Withdrawn', 'Declined') AS hard
+                AND status IN ('Proposed', 'Approved', 'Extended', 'Accepted', 'On Hold', 'Withdrawn', 'Declined')
+                AS hard
         FROM states s JOIN assignment_requests r ON r.target_id = s.id AND r.step = handled + 1
         WHERE request_type = 'revert_calling'
     )

@@ -10,7 +10,9 @@ SELECT
     released_by, requested_at AS updated_at
 FROM accepted
 UNION ALL
-SELECT a.id, request_id, a.calling_id, a.member_id, 'Released', a.set_apart_date, day, requested_at, actor_id, requested_at
+SELECT
+    a.id, request_id, a.calling_id, a.member_id, 'Released', a.set_apart_date, day, requested_at,
+    actor_id, requested_at
 FROM accepted r
 JOIN calling_assignments a
     ON a.unit_id = r.unit_id AND a.calling_id = r.calling_id AND a.member_id = r.releasing_member_id

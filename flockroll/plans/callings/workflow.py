@@ -83,7 +83,8 @@ def open_replacements(spark: SparkSession, data_dir: str, output_dir: str | None
     assignments, members = warehouse.read_all(ASSIGNMENTS, "members")
     requests = new_requests(warehouse, "open_replacement")
     batch = RequestBatch(warehouse, changes.judge_replacements(requests, assignments))
-    return batch.publish(append={ASSIGNMENTS: changes.replacement_assignments(batch.judged, members)})[ASSIGNMENTS].select(
+    written = batch.publish(append={ASSIGNMENTS: changes.replacement_assignments(batch.judged, members)})
+    return written[ASSIGNMENTS].select(
         "id",
         "request_id",
         "unit_id",

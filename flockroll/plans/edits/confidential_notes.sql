@@ -2,7 +2,8 @@
 SELECT
     request_id, r.target_table, target_id AS member_id,
     CASE
-        WHEN NOT allowed OR r.verb <> 'insert' OR r.target_table NOT IN ('bishop_notes', 'leadership_notes') THEN 'denied'
+        WHEN NOT allowed OR r.verb <> 'insert' THEN 'denied'
+        WHEN r.target_table NOT IN ('bishop_notes', 'leadership_notes') THEN 'denied'
         WHEN m.id IS NULL THEN 'no_target'
         WHEN coalesce(new_value, '') = '' THEN 'bad_value'
         ELSE 'added'

@@ -16,8 +16,8 @@ def add_friends(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     tables = warehouse.read_all("app_users", "households", "gazetteer")
     batch = RequestBatch(warehouse, additions.judge_new_friends(new_requests(warehouse, "add_friend"), *tables))
     batch.publish(append={"members": additions.new_friends(batch.judged)})
-    names = ("full_name", "original_full_name")
-    return batch.judged.select("request_id", "outcome", "household_id", *names, *CONTACT_FIELDS, "latitude", "longitude")
+    friend = ("household_id", "full_name", "original_full_name", *CONTACT_FIELDS, "latitude", "longitude")
+    return batch.judged.select("request_id", "outcome", *friend)
 
 
 def promote_friends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ WITH checked AS (
     WHERE request_type = 'promote_friend'
 ),
 once AS (
-    SELECT * REPLACE (coalesce(flaw, if(turn > min(turn) OVER (PARTITION BY target_id, flaw), 'repeated', NULL)) AS flaw)
+    SELECT
+        * REPLACE (coalesce(flaw, if(turn > min(turn) OVER (PARTITION BY target_id, flaw), 'repeated', NULL)) AS flaw)
     FROM checked
 ),
 judged AS (

@@ -43,7 +43,11 @@ def renamed_person_model(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports, members, households = warehouse.read_all("roster_exports", "members", "households")
-    matched, profiles = stage(profile_records(latest_records(exports), members, households)), profile_members(members)
+    matched, profiles = side_by_side(
+        spark,
+        lambda: stage(profile_records(latest_records(exports), members, households)),
+        lambda: stage(profile_members(members)),
+    )
     model = fit_rename_model(matched, profiles)
     draft = warehouse.draft()
     suggestions, _ = side_by_side(

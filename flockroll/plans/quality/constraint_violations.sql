@@ -2,7 +2,8 @@
 WITH cells (table_name, row_id, column_name, bad_value) AS (
     FROM (UNPIVOT (SELECT 'households', id, activity_status FROM households) ON activity_status)
     UNION ALL FROM (
-        UNPIVOT (SELECT 'members', id, lcr_status, gender, household_id FROM members) ON lcr_status, gender, household_id
+        UNPIVOT (SELECT 'members', id, lcr_status, gender, household_id FROM members)
+        ON lcr_status, gender, household_id
     )
     UNION ALL FROM (
         UNPIVOT (

@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT
         a.id, a.unit_id,
-        CASE status WHEN 'Accepted' THEN 'sustainings' WHEN 'Sustained' THEN 'set_aparts' ELSE 'releases' END AS section,
+        CASE status WHEN 'Accepted' THEN 'sustainings' WHEN 'Sustained' THEN 'set_aparts' ELSE 'releases' END
+            AS section,
         status, m.full_name AS member_name, calling_name, organization,
         CASE status
             WHEN 'Accepted' THEN accepted_date

@@ -9,7 +9,8 @@ hits AS (
     SELECT 2, * FROM members
     WHERE lcr_status IN ('active_ready_to_serve', 'less_active') AND contains(lower(individual_email), '@post.')
     UNION ALL
-    SELECT 3, * FROM members WHERE id IN (SELECT member_id FROM serving WHERE organization IN ('Primary', 'Young Women'))
+    SELECT 3, * FROM members
+    WHERE id IN (SELECT member_id FROM serving WHERE organization IN ('Primary', 'Young Women'))
     UNION ALL
     SELECT 4, * FROM members
     WHERE contains(lower(full_name), 'el') AND lcr_status IN ('active', 'active_serving', 'unknown')

@@ -1,7 +1,8 @@
 -- uses: members_after_import
 SELECT
     c.id, c.unit_id, c.member_id, c.field_name,
-    (p.pull_ts IS NOT NULL AND m.id IS NOT NULL AND NOT c.synced_to_lcr AND coalesce(c.new_value, '') = CASE c.field_name
+    (p.pull_ts IS NOT NULL AND m.id IS NOT NULL AND NOT c.synced_to_lcr
+    AND coalesce(c.new_value, '') = CASE c.field_name
         WHEN 'individual_phone' THEN coalesce(m.individual_phone, '')
         WHEN 'individual_email' THEN coalesce(m.individual_email, '')
         WHEN 'address' THEN coalesce(m.address, '')

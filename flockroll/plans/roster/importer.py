@@ -45,7 +45,12 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
 
 
 def _publish(
-    warehouse: Warehouse, waves: Sequence[Wave], pulls: DataFrame, rows: DataFrame, records: DataFrame, require_seen: bool
+    warehouse: Warehouse,
+    waves: Sequence[Wave],
+    pulls: DataFrame,
+    rows: DataFrame,
+    records: DataFrame,
+    require_seen: bool,
 ) -> None:
     """Publish the tables as the waves leave them, together with the logs and the reports for the clerk."""
     members, changes = warehouse.read_all("members", "member_contact_changes")

@@ -48,7 +48,7 @@ def read_csv_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
         "file", "place", f"array({', '.join(positions)}) AS cells"
     )
     extents = lines.groupBy("file").agg(F.min("place").alias("place"), (F.count("*") - 1).alias("row_count"))
-    backwards = F.reverse(F.transform("cells", lambda cell: F.regexp_replace(cell, r"^[\s\h﻿]+|[\s\h]+$", "")))
+    backwards = F.reverse(F.transform("cells", lambda cell: F.regexp_replace(cell, r"^[\s\h\x{FEFF}]+|[\s\h]+$", "")))
     from_end = F.transform(F.lit(list(CELL_HEADERS.values())), lambda header: F.array_position(backwards, header))
     layouts = stage(
         lines.join(extents, ["file", "place"]).select(

@@ -65,7 +65,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self._output_dir = output_dir
-        source = _newest_manifest(spark, data_dir) or _plain_folder(data_dir)
+        source = _newest_manifest(spark, data_dir) or _plain_folder(Folder(spark, data_dir).uri())
         current = _newest_manifest(spark, output_dir) or source
         self.version = current["version"]
         self._tables = current["tables"] | {name: source["tables"][name] for name in INPUT_TABLES}
@@ -73,7 +73,7 @@ class Warehouse:
     @cached_property
     def root(self) -> str:
         """The folder that versions are published to."""
-        return self._output_dir or new_folder(self.spark)
+        return Folder(self.spark, self._output_dir).uri() if self._output_dir else new_folder(self.spark)
 
     def has(self, name: str) -> bool:
         """Whether the table is an input or has been published."""
@@ -134,7 +134,11 @@ class Draft:
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Write a table's whole next content, and return it as read back."""
+        """Write a table's whole next content, and return it as read back.
+
+        Columns beyond a table's fixed schema, such as the request behind a row, stay in its files
+        for auditing. They are returned here, but later readers of the table do not see them.
+        """
         path = self.reserve(name, file_format)
         options = JSON_OPTIONS if file_format == "json" else {}
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)

@@ -5,11 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.schemas import TABLES, ddl
+from flockroll.sources.folders import Folder
 from flockroll.sources.warehouse import Warehouse, empty_table
 
 
 def read_stream(spark: SparkSession, table: str, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of ``<data_dir>/<table>.parquet`` as a stream with the table's schema, oldest file first."""
+    if not Folder(spark, f"{data_dir}/{table}.parquet").exists():
+        raise FileNotFoundError(f"There is no {table}.parquet to follow in {data_dir}")
     reader = spark.readStream.schema(ddl(TABLES[table]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -28,6 +28,7 @@ SEEN_TIMES = (None, NOON - WEEK, NOON - timedelta(hours=1), NOON, PULL_TIMES[-1]
 ROLES = (None, "visitor", "bishop", "bishop", "org_president", *words.ROLE_RANKS)
 CALLINGS = ("Primary President", "Primary Lesson Leader", "Relief Society President", " Organist", "", None)
 ORGANIZATIONS = ("Primary", "Primary", "Relief Society", "Young Women", None)
+INTERVIEWERS = (None, "", "none", "bishopric", "Bishopric")
 BROKEN_JSON = (None, "", "[]", "null", '"text"', '{"full_name": "A"', '{"full_name": "A"} x', "{'full_name': 'A'}")
 PLACES = ((10.0, 20.0), (10.0, 20.0), (-33.0, 179.997), (89.995, 5.0), (0.0, 0.0), (120.0, 10.0))
 
@@ -215,7 +216,7 @@ class _Generator:
             "move_calling": (None, *words.ASSIGNMENT_STATUSES, *words.CALLING_FLOW[1:6]),
             "revert_calling": (None, "Active", "Proposed", "Proposed", "Discussing"),
             "propose_candidate": (self.link("members", unit),),
-            "set_interviewer": (None, "", "none", "bishopric", "Bishopric", self.new_id().upper(), self.new_id() + "\n"),
+            "set_interviewer": (*INTERVIEWERS, self.new_id().upper(), self.new_id() + "\n"),
             "set_apart": ("release", "release", "keep", None),
             "archive_calling": ("archive", "archive", "unarchive", "Archive", None),
             "open_replacement": TEXTS,

@@ -50,7 +50,8 @@ class PlainImport:
 
     def described(self) -> list[dict]:
         homes = {(home["unit_id"], home["id"]): home for home in self.households}
-        kept = "unit_id origin full_name original_full_name lcr_status is_non_member lcr_last_seen_at updated_at".split()
+        kept = ["unit_id", "origin", "full_name", "original_full_name", "lcr_status", "is_non_member"]
+        kept += ["lcr_last_seen_at", "updated_at"]
         lines = []
         for member in self.members:
             home = homes.get((member["unit_id"], member["household_id"]), {})
@@ -91,7 +92,7 @@ class PlainImport:
         def best(fitting) -> dict | None:
             return max(fitting, key=lambda member: (member["inserted"], member["id"]), default=None)
 
-        if member := best(member for member in people if _match_key(member) == record["full_name"]):
+        if member := best(member for member in people if match_key(member) == record["full_name"]):
             return "unchanged" if fingerprint(member, home_name(member)) == record["fingerprint"] else "changed", member
         wanted = record["preferred_name"], record["household_name"]
         member = best(member for member in people if (member["preferred_name"], home_name(member)) == wanted)
@@ -102,7 +103,7 @@ class PlainImport:
         claims = defaultdict(list)
         for name in {row["household_name"] for row in records} - {home["household_name"] for home in homes.values()}:
             listed = [record["full_name"] for record in records if record["household_name"] == name]
-            shared = Counter(m["household_id"] for full_name in listed for m in people if _match_key(m) == full_name)
+            shared = Counter(m["household_id"] for full_name in listed for m in people if match_key(m) == full_name)
             options = [(-n, homes[id]["household_name"], id) for id, n in shared.items() if id in homes]
             if options and -2 * min(options)[0] >= len(listed):
                 claims[min(options)[2]].append((min(options)[0], name))
@@ -152,11 +153,12 @@ class PlainImport:
         someone_present = any(seen and seen >= now - timedelta(hours=1) for seen in sightings)
         status, prior = home["activity_status"], home["prior_activity_status"]
         if status == MOVEOUT_FLAG and someone_present:
-            home.update(activity_status="Active" if prior is None else prior, prior_activity_status=None, updated_at=now)
+            restored = "Active" if prior is None else prior
+            home.update(activity_status=restored, prior_activity_status=None, updated_at=now)
         elif status != MOVEOUT_FLAG and sightings and not someone_present:
             saved = status if prior is None else prior
             home.update(activity_status=MOVEOUT_FLAG, prior_activity_status=saved, updated_at=now)
 
 
-def _match_key(member: dict) -> str:
+def match_key(member: dict) -> str:
     return member["full_name"] if member["original_full_name"] is None else member["original_full_name"]

@@ -85,7 +85,8 @@ def test_the_mirror_copies_what_differs_goes_past_failures_and_deletes_nothing(s
     totals = {row["action"]: row["files"] for row in published(spark, output_dir, "mirror_totals")}
     assert totals == {"skip": 1, "updated": 1, "created": 2, "failed": 1}
     mirrored = {str(path.relative_to(mirror)): path.read_bytes() for path in Path(mirror).rglob("*") if path.is_file()}
-    assert mirrored == {path: files[path] for path in files if path != "blocked/file"} | {"retired": b"5", "blocked": b""}
+    copied = {path: content for path, content in files.items() if actions[path] != "failed"}
+    assert mirrored == copied | {"retired": b"5", "blocked": b""}
     assert Path(mirror, "same").stat().st_mtime_ns == untouched.st_mtime_ns
 
     again = keyed(mirror_folder(spark, source, mirror), "path", "action")

@@ -30,7 +30,8 @@ def anchors_in_turn(pins: list[dict], zoom: int) -> dict[str, str]:
     anchors, anchor_of = defaultdict(list), {}
     for pin in pins:
         place, earlier = position(pin, zoom), anchors[pin["unit_id"]]
-        distance, _, nearest = min(((math.dist(place, at), n, id) for n, (at, id) in enumerate(earlier)), default=(99, 0, ""))
+        options = [(math.dist(place, at), turn, pin_id) for turn, (at, pin_id) in enumerate(earlier)]
+        distance, _, nearest = min(options, default=(math.inf, 0, ""))
         anchor_of[pin["pin_id"]] = nearest if distance <= 40 else pin["pin_id"]
         if distance > 40:
             earlier.append((place, pin["pin_id"]))
@@ -41,8 +42,10 @@ def expected_clusters(data_dir: str) -> list[dict]:
     pins = drawable_pins(data_dir)
     anchor_of = anchors_in_turn(pins, 14)
     sizes = Counter(anchor_of.values())
-    assigned = ({name: pin[name] for name in ("pin_id", "unit_id")} | {"anchor_id": anchor_of[pin["pin_id"]]} for pin in pins)
-    return [row | {"cluster_size": sizes[row["anchor_id"]]} for row in assigned]
+    return [
+        {"pin_id": pin["pin_id"], "unit_id": pin["unit_id"], "anchor_id": anchor, "cluster_size": sizes[anchor]}
+        for pin, anchor in zip(pins, anchor_of.values())
+    ]
 
 
 def expected_tree(data_dir: str, max_zoom: int) -> list[dict]:
@@ -59,7 +62,8 @@ def expected_tree(data_dir: str, max_zoom: int) -> list[dict]:
             lats, lons = ([pin[axis] for pin in pins] for axis in ("latitude", "longitude"))
             names = {"unit_id": pins[0]["unit_id"], "zoom": zoom, "cluster_id": f"{zoom}/{anchor}", "anchor_id": anchor}
             centre = {"parent_id": None, "pin_count": len(pins), "latitude": fmean(lats), "longitude": fmean(lons)}
-            level.append(names | centre | {"south": min(lats), "north": max(lats), "west": min(lons), "east": max(lons)})
+            bounds = {"south": min(lats), "north": max(lats), "west": min(lons), "east": max(lons)}
+            level.append(names | centre | bounds)
         rows += level
     return rows
 
@@ -101,5 +105,6 @@ def test_geocoding_fills_only_missing_coordinates(spark, tables, output_dir):
     address = {"address": "1 Made-Up Ave.", "city": "Sampleton", "state": "ZZ", "zip": "00000"}
     located, half, unknown = households_at([(1.0, 1.0), (2.0, None), (3.0, None)])
     entry = address | {"entry_id": 1, "address": "1  MADE-UP ave", "latitude": 9.0, "longitude": 9.0}
-    geocode_addresses(spark, tables(households=[located | address, half | address, unknown], gazetteer=[entry]), output_dir)
+    data_dir = tables(households=[located | address, half | address, unknown], gazetteer=[entry])
+    geocode_addresses(spark, data_dir, output_dir)
     assert keyed(read_table(spark, output_dir, "households"), "id", "latitude") == {"0": 1.0, "1": 9.0, "2": 3.0}

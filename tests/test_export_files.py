@@ -11,7 +11,8 @@ from flockroll.plans.roster.exports import ingest_csv_exports, ingest_workbooks
 from flockroll.sources.warehouse import Warehouse
 from tests.builders import NOON, keyed, rows_of
 
-AWKWARD = ['a,"b"', '"', '""', '"x', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r", " padded ", " ", "007", "NULL", "#x", "𠮷é"]
+AWKWARD = ['a,"b"', '"', '""', '"x', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
+AWKWARD += [" padded ", " ", "007", "NULL", "#x", "𠮷é"]
 MICROS = int(NOON.timestamp()) * 1_000_000
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 

@@ -30,15 +30,15 @@ def check(spark):
 
 
 def test_flags_are_yes_or_no_and_nothing_else(check):
-    readable = {"Yes": True, " NO\t": False, " yEs\n": True, "No": False}
+    readable = {"Yes": True, " NO\t": False, "\u00a0yEs\n": True, "No": False}
     check(F.expr(cells.parse_flag("value")), readable | dict.fromkeys(["y", "1", "true", "n o", "", " ", None]))
 
 
 def test_dates_come_in_three_styles(check):
     readable = ["7 Mar 2011", "07 mar 2011", "7  MAR\t2011\n", "2011-3-7", " 2011-03-07 ", "3/7/2011", "03/07/2011\t"]
     impossible = ["31 Feb 2011", "29 Feb 2011", "2011-13-1", "13/1/2011", "0 Mar 2011", "7 Mrz 2011", "0000-01-01"]
-    other_forms = ["17 March 2011", "3/7/11", "2011-03-07 00:00:00", "2011-03", "2011", "Mar 2011", "7Mar2011", "", None]
-    cases = dict.fromkeys(readable, date(2011, 3, 7)) | dict.fromkeys(impossible + other_forms)
+    other_forms = ["17 March 2011", "3/7/11", "2011-03-07 00:00:00", "2011-03", "2011", "Mar 2011", "7Mar2011"]
+    cases = dict.fromkeys(readable, date(2011, 3, 7)) | dict.fromkeys([*impossible, *other_forms, "", None])
     check(F.expr(cells.parse_date("value")), cases | {"29 Feb 2012": date(2012, 2, 29), "1/1/1500": date(1500, 1, 1)})
 
 

@@ -18,11 +18,8 @@ from tests.comparing import assert_same_rows
 @pytest.fixture
 def skewed(spark):
     random = Random(1)
-    rows = [
-        {"id": number, "key": random.choice(["hot", "hot", "hot", None, "a", "b"]), "value": random.choice([None, 1, 2])}
-        for number in range(400)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    keys, values = random.choices(["hot", None, "a", "b"], [3, 1, 1, 1], k=400), random.choices([None, 1, 2], k=400)
+    return spark.createDataFrame(pa.table({"id": range(400), "key": keys, "value": values}))
 
 
 def test_numbering_by_ranges_equals_a_window(skewed, hot_groups):
@@ -51,7 +48,9 @@ def test_moves_replayed_in_blocks_equal_moves_replayed_in_turn(spark, block_size
     starts = {"busy": "Discussing", "quiet": "Approved", "misspelt": "approved"}
     wanted = [None, "Nonsense", "Proposed", "Approved", "Extended", "Accepted", "On Hold", "Released"]
     keys = random.choices(list(starts), [20, 2, 1], k=300)
-    commands = [{"id": n, "key": key, "start": starts[key], "wanted": random.choice(wanted)} for n, key in enumerate(keys)]
+    commands = [
+        {"id": n, "key": key, "start": starts[key], "wanted": random.choice(wanted)} for n, key in enumerate(keys)
+    ]
 
     expected, states = [], dict(starts)
     for command in commands:

@@ -9,6 +9,7 @@ from flockroll.plans.quality.repairs import status_migration
 from tests.builders import load_rows, published, rows_of
 from tests.comparing import assert_same_rows
 from tests.messy import messy_tables
+from tests.plain_import import match_key
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -21,12 +22,12 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def candidates_by_all_pairs(members: list[dict]) -> list[dict]:
-    people = sorted((row for row in members if row["birth_date"] and not row["is_non_member"]), key=lambda row: row["id"])
+    people = [row for row in members if row["birth_date"] and not row["is_non_member"]]
     found = []
-    for a, b in combinations(people, 2):
+    for a, b in combinations(sorted(people, key=lambda row: row["id"]), 2):
         if (a["unit_id"], a["birth_date"]) != (b["unit_id"], b["birth_date"]):
             continue
-        names = [row["full_name" if row["original_full_name"] is None else "original_full_name"].lower() for row in (a, b)]
+        names = [match_key(row).lower() for row in (a, b)]
         given = [name.partition(", ")[2] for name in names]
         pair = {"id_a": a["id"], "id_b": b["id"], "unit_id": a["unit_id"], "birth_date": a["birth_date"]}
         pair |= {"same_given": given[0] == given[1] != "", "name_distance": edit_distance(*names)}
@@ -56,12 +57,13 @@ def test_duplicate_candidates_with_groups_too_large_for_one_task(spark, sample_d
 
 
 def test_migration_folds_statuses_keeps_totals_and_is_idempotent(spark, tables, output_dir):
-    before = Counter({"Active - Serving": 4, "Active": 3, "Active - Hold": 2, "Not Active - Unknown": 5, "Odd": 1, None: 1})
-    households = [{"id": str(n), "household_name": str(n), "activity_status": s} for n, s in enumerate(before.elements())]
+    unchanged = {"Odd": 1, None: 1}
+    before = Counter({"Active - Serving": 4, "Active": 3, "Active - Hold": 2, "Not Active - Unknown": 5} | unchanged)
+    households = [{"id": str(number), "activity_status": status} for number, status in enumerate(before.elements())]
     data_dir = tables(households=households)
     status_migration(spark, data_dir, output_dir)
     counts = published(spark, output_dir, "migration_counts")
     assert +Counter({row["status"]: row["rows_before"] for row in counts}) == before
-    assert +Counter({row["status"]: row["rows_after"] for row in counts}) == {"Active": 9, "Unknown": 5, "Odd": 1, None: 1}
+    assert +Counter({row["status"]: row["rows_after"] for row in counts}) == {"Active": 9, "Unknown": 5} | unchanged
     assert [row["new_status"] for row in published(spark, output_dir, "migration_leftovers")] == ["Odd"]
     assert all(row["old_status"] == row["new_status"] for row in rows_of(status_migration(spark, data_dir, output_dir)))

@@ -71,7 +71,7 @@ def test_field_edits_do_not_cascade_and_stamp_synced_changes(spark, tables, outp
     assert stored("households", "activity_status") == {"home": "Moved Out"}
     assert stored("members", "lcr_status") == {"pat": "active"}
     change = stored("member_contact_changes")["c"]
-    assert (change["synced_to_lcr"], change["synced_by"], change["synced_at"]) == (True, "clerk", edits[1]["requested_at"])
+    assert change["synced_to_lcr"] and (change["synced_by"], change["synced_at"]) == ("clerk", edits[1]["requested_at"])
 
 
 def test_an_added_friend_can_be_promoted_by_a_later_job(spark, tables, output_dir, stored):
@@ -93,9 +93,10 @@ def test_an_added_friend_can_be_promoted_by_a_later_job(spark, tables, output_di
 def test_visits_tasks_callings_and_notes_are_appended(spark, tables, output_dir, stored):
     values = {"visit_type": "Email", "visit_date": "2026-06-01", "attendee_ids": ["pat", "nobody", "pat"]}
     record = {"actor_id": "bishop", "payload": json.dumps(values | {"task_title": "Call", "calling_name": "Usher"})}
-    additions = requests("add_record", "", *(record | {"target_table": name} for name in ("visits", "tasks", "callings")))
-    note = requests("add_note", "bishop_notes", record | {"verb": "insert", "target_id": "pat", "new_value": "x"}, first_id=9)
-    data_dir = tables(app_users=USERS, members=[PAT], tasks=[{"id": "old"}], app_requests=additions + note)
+    records = [record | {"target_table": name} for name in ("visits", "tasks", "callings")]
+    note = record | {"verb": "insert", "target_id": "pat", "new_value": "x"}
+    additions = requests("add_record", "", *records) + requests("add_note", "bishop_notes", note, first_id=9)
+    data_dir = tables(app_users=USERS, members=[PAT], tasks=[{"id": "old"}], app_requests=additions)
     for job in (log_visits, add_tasks_and_callings, confidential_notes):
         job(spark, data_dir, output_dir)
     assert list(stored("visits", "attendee_ids").values()) == [["pat"]]
@@ -129,7 +130,7 @@ def test_merging_moves_history_to_the_end_of_the_chain(spark, tables, output_dir
     seen = {"a": NOON, "b": None, "c": NOON - WEEK, "x": None, "y": None}
     links = ({"target_id": source, "new_value": kept} for source, kept in ("ab", "bc", "xy", "yx", "cc"))
     data_dir = tables(
-        members=[{"id": id, "full_name": id.upper(), "lcr_last_seen_at": at, "lcr_status": id} for id, at in seen.items()],
+        members=[{"id": m, "full_name": m.upper(), "lcr_last_seen_at": at, "lcr_status": m} for m, at in seen.items()],
         visits=[{"id": "v", "member_id": "a", "attendee_ids": ["x", "b", None]}],
         calling_assignments=[{"id": "k", "status": "Active", "releasing_member_id": "b"}],
         ministering_assignments=[{"id": "m", "minister_member_id": "a"}],
