@@ -6,11 +6,11 @@ longer than running a small import.
 """
 
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
 
 from flockroll.schemas import ROSTER_FIELDS
 
-MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+WHITE_SPACE = r"[\s\h\v]"
 
 # The date styles that exports use: 7 Mar 2011, 2011-3-7 and 3/7/2011.
 NAMED_DATE = r"\A\d\d? [A-Za-z]{3} (?!0000)\d{4}\z"
@@ -18,11 +18,6 @@ ISO_DATE = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
 MONTH_FIRST_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 
-def _tidy(cell: str) -> str:
-    """A cell in lower case, without outer white space and with single spaces inside."""
-    return rf"translate(trim(regexp_replace({cell}, r'[\s\h\v]+', ' ')), '{ascii_uppercase}', '{ascii_lowercase}')"
-
-
 def parse_text(cell: str) -> str:
     """An empty cell is null; any other text stays as it is."""
     return f"nullif({cell}, '')"
@@ -30,19 +25,19 @@ def parse_text(cell: str) -> str:
 
 def parse_flag(cell: str) -> str:
     """Yes or no, ignoring case and surrounding white space; anything else is null."""
-    return f"""CASE coalesce({cell}, '')
-        WHEN 'No' THEN false
-        WHEN 'Yes' THEN true
-        WHEN '' THEN NULL
-        ELSE try_element_at(map('yes', true, 'no', false), {_tidy(cell)})
+    return rf"""CASE
+        WHEN {cell} = 'No' THEN false
+        WHEN {cell} = 'Yes' THEN true
+        WHEN {cell} IS NULL OR {cell} = '' THEN NULL
+        WHEN {cell} RLIKE r'(?i)\A{WHITE_SPACE}*no{WHITE_SPACE}*\z' THEN false
+        WHEN {cell} RLIKE r'(?i)\A{WHITE_SPACE}*yes{WHITE_SPACE}*\z' THEN true
     END"""
 
 
-def _plain_date(text: str, months: str) -> str:
-    year, month = f"substr({text}, -4)", f"string(find_in_set(substr({text}, -8, 3), '{months}'))"
-    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+def _plain_date(text: str, month_number: str) -> str:
+    year, month_and_day = f"substr({text}, -4)", f"replace(substring_index({text}, '/', 2), '/', '-')"
     return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{NAMED_DATE}' THEN concat({year}, '-', {month}, '-', substr({text}, 1, 2))
+        WHEN {text} RLIKE r'{NAMED_DATE}' THEN concat({year}, '-', string({month_number}), '-', substr({text}, 1, 2))
         WHEN {text} RLIKE r'{ISO_DATE}' THEN {text}
         WHEN {text} RLIKE r'{MONTH_FIRST_DATE}' THEN concat({year}, '-', {month_and_day})
     END AS date)"""
@@ -51,10 +46,13 @@ def _plain_date(text: str, months: str) -> str:
 def parse_date(cell: str) -> str:
     """A date in one of the three export styles; other forms and impossible dates are null.
 
-    Tidying costs more than parsing, so it is tried only on the few cells that fail as they are.
+    Coping with odd spacing and case costs more than parsing, so it is tried only on cells that fail as they are.
     """
-    tidied = f"transform(array({_tidy(cell)}), tidied -> {_plain_date('tidied', MONTHS.lower())})[0]"
-    return f"IF({cell} != '', coalesce({_plain_date(cell, MONTHS)}, {tidied}), NULL)"
+    as_written = _plain_date(cell, f"find_in_set(substr({cell}, -8, 3), '{','.join(MONTHS)}')")
+    any_case = " ".join(f"WHEN tidy RLIKE '(?i){month}' THEN {number}" for number, month in enumerate(MONTHS, 1))
+    tidy = f"trim(regexp_replace({cell}, r'{WHITE_SPACE}+', ' '))"
+    tidied = f"transform(array({tidy}), tidy -> {_plain_date('tidy', f'CASE {any_case} END')})[0]"
+    return f"IF({cell} != '', coalesce({as_written}, {tidied}), NULL)"
 
 
 PARSERS = {"boolean": parse_flag, "date": parse_date}

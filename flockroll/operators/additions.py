@@ -12,6 +12,7 @@ from flockroll.functions.values import blank_to_null, or_empty, ordered_list, st
 from flockroll.operators.geocoding import locate
 from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import actor_is, first_wins, require, with_actor, with_target
+from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of, update_rows
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import (
@@ -77,7 +78,7 @@ def judge_promotions(requests: DataFrame, users: DataFrame, members: DataFrame,
     on_file = households.selectExpr("unit_id", "household_name", "true AS on_file").distinct()
     named = targeted.withColumn("household_name", F.coalesce(blank_to_null("new_value"), "friend_name"))
     checked = require(named, denied=actor_is(*OFFICE_ROLES), not_eligible="has_target")
-    once = stage(first_wins(checked, ["target_id"], None).join(on_file, ["unit_id", "household_name"], "left"))
+    once = stage(skew_join(first_wins(checked, ["target_id"], None), on_file, ["household_name", "unit_id"], "left"))
     free = require(once, name_taken=F.isnull("on_file"))
     judged = first_wins(free, ["unit_id", "household_name"], "created", loser="name_taken")
     status = f"'{UNKNOWN_HOUSEHOLD_STATUS}'"

@@ -21,7 +21,7 @@ from flockroll.operators.requests import (
 from flockroll.operators.skew import first_per_key
 from flockroll.operators.state_machine import replay_moves
 from flockroll.operators.tables import as_rows_of, look_up, update_rows
-from flockroll.vocabulary import CALLING_FLOW, SENIOR_ROLES
+from flockroll.vocabulary import CALLING_FLOW, SENIOR_ROLES, STEP_DATES
 
 UNDECIDED = ("Proposed", "Approved", "Extended", "Accepted")
 
@@ -41,16 +41,6 @@ REVERTS = (
     *((status, "Discussing") for status in (*UNDECIDED, "On Hold", "Withdrawn", "Declined")),
 )
 
-# The column that records the day on which a status was entered.
-STEP_DATES = {
-    "Approved": "approved_date",
-    "Extended": "extended_date",
-    "Accepted": "accepted_date",
-    "Sustained": "sustained_date",
-    "Set Apart": "set_apart_date",
-    "Released": "released_date",
-}
-
 # What ties an assignment to one candidate, and goes when it returns to discussion.
 CANDIDATE_COLUMNS = (
     "member_id",

@@ -1,4 +1,4 @@
-"""Reports on callings: the queue of those in progress, and who holds which."""
+"""Reports on callings: the queue of those in progress, their timelines, and who holds which."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from flockroll.functions.callings import interviewer_display, interviewer_select
 from flockroll.functions.values import or_empty, ordered_list, position_in
 from flockroll.operators.skew import number_within_unit
 from flockroll.operators.tables import look_up
-from flockroll.vocabulary import QUEUE_STATUSES
+from flockroll.vocabulary import QUEUE_STATUSES, STEP_DATES
 
 # Statuses in which the queue shows the interview.
 INTERVIEW_STATUSES = ("Approved", "Extended", "Accepted", "Sustained")
@@ -58,6 +58,29 @@ def list_queue(
     return number_within_unit(lines, order, assignments).select("id", "unit_id", "seq", *lines.columns[2:])
 
 
+def list_timeline(assignments: DataFrame, callings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each assignment's dated steps in workflow order, with the days since the one before.
+
+    A negative number of days points to a mistyped date.
+    """
+    steps = ", ".join(f"named_struct('step', '{step}', 'step_date', {day})" for step, day in STEP_DATES.items())
+    dated = assignments.where(f"coalesce({', '.join(STEP_DATES.values())}) IS NOT NULL")
+    return (
+        with_calling_and_member(dated, callings, members)
+        .selectExpr("*", f"filter(array({steps}), entry -> entry.step_date IS NOT NULL) AS steps")
+        .selectExpr("*", "posexplode(steps) AS (place, entry)")
+        .selectExpr(
+            "id AS assignment_id",
+            "unit_id",
+            "calling_name",
+            "member_name",
+            "place + 1 AS seq",
+            "entry.*",
+            "datediff(entry.step_date, get(steps, place - 1).step_date) AS days_since_previous",
+        )
+    )
+
+
 def _catalog_per_unit(units: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hand every unit the catalog. Units are dealt into lots and the catalog is copied once per lot."""
     lots = units.sparkSession.sparkContext.defaultParallelism

@@ -10,7 +10,7 @@ from flockroll.functions.people import is_expected, seen_by
 from flockroll.functions.values import or_empty, ordered_list, translate
 from flockroll.operators.calling_lists import with_calling_and_member
 from flockroll.operators.matching import roster_members
-from flockroll.operators.skew import number_rows, number_within_unit
+from flockroll.operators.skew import number_rows, number_within_unit, skew_join
 from flockroll.operators.tables import look_up, union_all
 from flockroll.vocabulary import MOVEOUT_FLAG, NEW_MEMBER_STATUS
 
@@ -63,7 +63,7 @@ def triage_missing(members: DataFrame, households: DataFrame) -> DataFrame:
         .groupBy("unit_id")
         .agg(F.max("lcr_last_seen_at").alias("last_import"))
     )
-    missed = members.where(is_expected()).join(imports, "unit_id").where(~seen_by("last_import"))
+    missed = skew_join(members.where(is_expected()), imports, ["unit_id"]).where(~seen_by("last_import"))
     listed = (
         look_up(missed, households, "household_id", household_name="household_name", household_status="activity_status")
         .where(~F.col("household_status").eqNullSafe(MOVEOUT_FLAG))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from flockroll.operators.pins import CLUSTER_PIXELS, MAX_ZOOM, project_pins
-from flockroll.operators.skew import is_small, max_group_rows, top_per_key
+from flockroll.operators.skew import is_small, max_group_rows, skew_join, top_per_key
 from flockroll.operators.tables import union_all
 from flockroll.sources.scratch import stage, stage_and_measure
 
@@ -200,7 +200,8 @@ def _split_by_unit_size(points: DataFrame) -> tuple[DataFrame, DataFrame | None]
     large = stage(points.groupBy("unit_id").count().where(F.col("count") > max_group_rows(points.sparkSession)))
     if large.isEmpty():
         return points, None
-    return points.join(large, "unit_id", "left_anti"), stage(points.join(large, "unit_id", "left_semi"))
+    moderate, oversized = (skew_join(points, large, ["unit_id"], how) for how in ("left_anti", "left_semi"))
+    return moderate, stage(oversized)
 
 
 def radius_clusters(pins: DataFrame, zoom: int = STREET_ZOOM, pixels: float = CLUSTER_PIXELS) -> DataFrame:
@@ -213,7 +214,7 @@ def radius_clusters(pins: DataFrame, zoom: int = STREET_ZOOM, pixels: float = CL
         return result
     assigned = _assign_by_tiles(large, pixels)
     sizes = assigned.groupBy("anchor_id").agg(F.count("*").alias("cluster_size"))
-    return result.unionByName(assigned.join(sizes, "anchor_id").select(*result.columns))
+    return result.unionByName(skew_join(assigned, sizes, ["anchor_id"]).select(*result.columns))
 
 
 def _contributions(nodes: DataFrame, zoom: int, ancestors: str) -> DataFrame:

@@ -11,7 +11,7 @@ from flockroll.functions.values import ordered_list
 from flockroll.operators.chains import chain_ends
 from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import last_wins, require, with_target
-from flockroll.operators.skew import first_per_key, max_group_rows, spread_join
+from flockroll.operators.skew import first_per_key, max_group_rows, skew_join, spread_join
 from flockroll.operators.tables import look_up, union_all, update_rows
 from flockroll.sources.scratch import stage, stage_and_measure
 
@@ -85,7 +85,7 @@ def find_duplicate_candidates(members: DataFrame) -> DataFrame:
     dated = roster_members(members).where("birth_date IS NOT NULL")
     shared_days = dated.groupBy(*BIRTHDAY).count().where("count > 1")
     people, largest = stage_and_measure(
-        dated.join(shared_days, BIRTHDAY)
+        skew_join(dated, shared_days, BIRTHDAY)
         .select(*BIRTHDAY, "count", "id", "household_id", F.lower(match_key()).alias("name"))
         .selectExpr("*", "nullif(get(split(name, ', ', 2), 1), '') AS given"),
         block=F.expr("coalesce(max(count), 0)"),

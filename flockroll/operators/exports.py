@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions import cells
 from flockroll.functions.values import ordered_list, sql_list
-from flockroll.operators.skew import estimated_bytes, first_per_key, is_small
+from flockroll.operators.skew import estimated_bytes, first_per_key, is_small, skew_join
 from flockroll.schemas import CELL_TYPES, MARITAL_FLAGS, ROSTER_FIELDS
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS, GENDERS
@@ -43,7 +43,7 @@ def latest_pulls(exports: DataFrame) -> DataFrame:
 
 def rows_of(exports: DataFrame, pulls: DataFrame) -> DataFrame:
     """The export rows that belong to the given pulls."""
-    return exports.join(pulls, PULL, "left_semi")
+    return skew_join(exports, pulls, PULL, "left_semi")
 
 
 def pull_calendar(exports: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockroll.functions.geo import haversine_m, is_drawable
 from flockroll.operators.matching import roster_members
+from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import update_rows
 from flockroll.vocabulary import ADDRESS_FIELDS
 
@@ -28,7 +30,8 @@ def locate(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
             F.min_by("longitude", "entry_id").alias("longitude"),
         )
     )
-    return rows.withColumn("address_key", address_key()).join(points, "address_key", "left").drop("address_key")
+    keyed = rows.withColumn("address_key", address_key())
+    return skew_join(keyed, points, ["address_key"], "left").drop("address_key")
 
 
 def locate_missing(households: DataFrame, members: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -42,6 +45,19 @@ def locate_missing(households: DataFrame, members: DataFrame, gazetteer: DataFra
     return locate(wanted, gazetteer).drop(*ADDRESS_FIELDS)
 
 
+def find_stale_pins(households: DataFrame, gazetteer: DataFrame, metres: float) -> DataFrame:
+    """The households whose pin cannot be drawn or lies more than ``metres`` from their address, with its point."""
+    pinned = households.where("latitude IS NOT NULL AND longitude IS NOT NULL").withColumn("drawable", is_drawable())
+    located = locate(pinned.withColumnsRenamed({"latitude": "old_latitude", "longitude": "old_longitude"}), gazetteer)
+    coordinates = ["old_latitude", "old_longitude", "latitude", "longitude"]
+    distance = F.when(F.col("drawable"), haversine_m(*coordinates))
+    return (
+        located.where(is_drawable())
+        .select("id", "unit_id", "entry_id", *coordinates, distance.alias("moved_m"))
+        .where(F.isnull("moved_m") | (F.col("moved_m") > metres))
+    )
+
+
 def fill_coordinates(rows: DataFrame, located: DataFrame, entity: str) -> DataFrame:
     """Write the coordinates found for one kind of entity into its table."""
     found = located.where((F.col("entity") == entity) & F.col("entry_id").isNotNull())

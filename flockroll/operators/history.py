@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.dates import utc_day
 from flockroll.operators.exports import HAS_NAME, HOUSEHOLD_NAME, PULL, first_records, pull_calendar
+from flockroll.operators.skew import skew_join
 from flockroll.schemas import ROSTER_FIELDS
 
 PERSON = ["unit_id", "full_name"]
@@ -65,7 +66,7 @@ def record_history(exports: DataFrame) -> DataFrame:
     listings = first_records(exports, [*PERSON, "pull_ts"])
     in_time = Window.partitionBy(*PERSON).orderBy("pull_ts")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = listings.join(pull_calendar(exports), PULL).withColumns(
+    numbered = skew_join(listings, pull_calendar(exports), PULL).withColumns(
         {
             "listing_no": F.row_number().over(in_time),
             "listings": F.count("*").over(whole),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from flockroll.functions.people import match_key, seen_by
 from flockroll.functions.values import ordered_list, sql_list, stable_id
 from flockroll.operators.matching import NAME_KEY, roster_members, with_household_name
-from flockroll.operators.skew import first_per_key, spread_join
+from flockroll.operators.skew import first_per_key, skew_join, spread_join
 from flockroll.schemas import TABLES
+from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS, MOVEOUT_FLAG, UNKNOWN_HOUSEHOLD_STATUS
 
 # The share of an incoming household that must come from one stored household to make it a rename.
@@ -59,7 +60,7 @@ def measure_overlap(
     on_file = households.selectExpr("unit_id", "household_name AS incoming_name", "true AS on_file").distinct()
     return (
         _sum_overlap(shared_names, "household_id")
-        .join(_incoming_sizes(records).join(on_file, INCOMING, "left"), INCOMING)
+        .transform(skew_join, _incoming_sizes(records).join(on_file, INCOMING, "left"), INCOMING)
         .selectExpr(
             "unit_id",
             "incoming_name",
@@ -80,13 +81,14 @@ def _leading_overlaps(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     best is the one holding that name most often, whichever household asks. So that name proposes
     one candidate instead of all its holders, and is then counted for every candidate by lookup.
     """
+    incoming, stored = stage(incoming), stage(stored)
     holders = stored.groupBy(*NAME_KEY).agg(F.expr("count(*) AS holders"), F.expr("min((-held, stored_name)) AS top"))
-    commonest = first_per_key(incoming.join(holders, NAME_KEY), INCOMING, [F.desc("holders"), "full_name"])
-    by_other_names = incoming.join(commonest, [*INCOMING, "full_name"], "left_anti").join(stored, NAME_KEY)
+    commonest = stage(first_per_key(skew_join(incoming, holders, NAME_KEY), INCOMING, [F.desc("holders"), "full_name"]))
+    by_other_names = spread_join(incoming.join(commonest, [*INCOMING, "full_name"], "left_anti"), stored, NAME_KEY)
     proposed = commonest.selectExpr(*INCOMING, "top.stored_name", "0 AS listed", "0 AS held")
     return (
         _sum_overlap(by_other_names.drop("full_name").unionByName(proposed))
-        .join(commonest.select(*INCOMING, "full_name", "listed"), INCOMING)
+        .transform(skew_join, commonest.select(*INCOMING, "full_name", "listed"), INCOMING)
         .join(stored, [*NAME_KEY, "stored_name"], "left")
         .selectExpr(*INCOMING, "stored_name", "overlap_count + listed * coalesce(held, 0) AS overlap_count")
     )
@@ -107,9 +109,9 @@ def decide_renames(
     ``guard_splits`` rules out households whose old name is still listed. ``common_names`` chooses
     a longer plan, with the same result, that stays linear when many people share one name.
     """
-    unknown = records.join(households, HOME, "left_anti")
+    unknown = skew_join(records, households, HOME, "left_anti")
     if guard_splits:
-        people = people.join(records.select(*HOME).distinct(), HOME, "left_anti")
+        people = skew_join(people, records.select(*HOME).distinct(), HOME, "left_anti")
     if common_names:
         overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people))
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flockroll.functions.values import is_true, or_empty, ordered_list, position_in, sql_list, translate
 from flockroll.operators.calling_lists import queued, with_calling, with_calling_and_member
 from flockroll.operators.policies import per_viewer_rank, task_reach, user_rank, visit_reach
-from flockroll.operators.skew import has_hot_group, is_small, number_rows, spread_join, top_per_key
+from flockroll.operators.skew import has_hot_group, is_small, number_rows, skew_join, spread_join, top_per_key
 from flockroll.vocabulary import (
     BISHOPRIC_ROLES,
     INTERVIEW_GROUP,
@@ -126,8 +126,8 @@ def build_home_pages(
 
     return (
         leaders.join(own, "user_id", "left")
-        .join(shared, ["unit_id", "role"], "left")
-        .join(recent, ["unit_id", "rank"], "left")
+        .transform(skew_join, shared, ["unit_id", "role"], "left")
+        .transform(skew_join, recent, ["unit_id", "rank"], "left")
         .select(
             "user_id",
             "unit_id",
@@ -166,7 +166,7 @@ def size_queues(users: DataFrame, assignments: DataFrame, callings: DataFrame) -
     )
     return (
         users.where("role IS NOT NULL")
-        .join(per_status, "unit_id")
+        .transform(skew_join, per_status, ["unit_id"])
         .selectExpr("*", "coalesce(IF(role = 'org_president', try_element_at(hidden, org), 0), 0) AS hidden_count")
         .selectExpr("id AS user_id", "status", "unit_id", "total - hidden_count AS visible_count", "hidden_count")
     )

@@ -14,7 +14,7 @@ from flockroll.functions import cells
 from flockroll.functions.people import is_friend, match_key
 from flockroll.functions.values import blank_to_null, is_true, same_text, sql_list
 from flockroll.operators.exports import PULL, ROW
-from flockroll.operators.skew import first_per_key
+from flockroll.operators.skew import first_per_key, skew_join
 from flockroll.operators.tables import look_up
 from flockroll.schemas import ROSTER_FIELDS
 
@@ -58,14 +58,15 @@ def match_exact(records: DataFrame, snapshot: DataFrame, precedence: Sequence[st
     keyed = best.selectExpr(
         "unit_id", "match_full_name AS full_name", "id AS exact_id", "fingerprint AS stored_fingerprint"
     )
-    return records.join(keyed, NAME_KEY, "left")
+    return skew_join(records, keyed, NAME_KEY, "left")
 
 
 def match_fallback(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
     """Pass 2: add ``fallback_id``. Two missing preferred names count as equal."""
     housed = _with_preferred_key(snapshot.where("household_name IS NOT NULL"))
     best = first_per_key(housed, FALLBACK_KEY, [F.desc(name) for name in precedence])
-    return _with_preferred_key(records).join(best.selectExpr(*FALLBACK_KEY, "id AS fallback_id"), FALLBACK_KEY, "left")
+    keyed = best.selectExpr(*FALLBACK_KEY, "id AS fallback_id")
+    return skew_join(_with_preferred_key(records), keyed, FALLBACK_KEY, "left")
 
 
 def match_records(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
@@ -88,7 +89,7 @@ def mark_ambiguous(diff: DataFrame) -> DataFrame:
     """Add ``ambiguous``: whether another record of the same pull matched the same member."""
     claim = [*PULL, "member_id"]
     contested = diff.where("member_id IS NOT NULL").groupBy(*claim).count().where("count > 1")
-    return diff.join(contested, claim, "left").selectExpr(*diff.columns, "count IS NOT NULL AS ambiguous")
+    return skew_join(diff, contested, claim, "left").selectExpr(*diff.columns, "count IS NOT NULL AS ambiguous")
 
 
 def decision_order() -> list[Column]:
@@ -121,8 +122,8 @@ def unmatched_records(records: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The records that neither pass matches. Needs no fingerprints."""
     names = snapshot.selectExpr("unit_id", "match_full_name AS full_name").distinct()
     fallbacks = _with_preferred_key(snapshot).select(*FALLBACK_KEY).distinct()
-    misses = _with_preferred_key(records).join(names, NAME_KEY, "left_anti").join(fallbacks, FALLBACK_KEY, "left_anti")
-    return misses.selectExpr(*records.columns)
+    misses = skew_join(_with_preferred_key(records), names, NAME_KEY, "left_anti")
+    return skew_join(misses, fallbacks, FALLBACK_KEY, "left_anti").drop("preferred_key")
 
 
 def list_new_arrivals(records: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def list_new_arrivals(records: DataFrame, members: DataFrame, households: DataFr
     )
     return (
         unmatched_records(records, snapshot_members(members, households))
-        .join(on_file, ["unit_id", "household_name"], "left")
-        .join(friends, NAME_KEY, "left")
+        .transform(skew_join, on_file, ["household_name", "unit_id"], "left")
+        .transform(skew_join, friends, NAME_KEY, "left")
         .select(
             *ROW,
             "full_name",

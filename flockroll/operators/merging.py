@@ -25,7 +25,7 @@ from flockroll.operators.matching import (
     roster_members,
     with_household_name,
 )
-from flockroll.operators.skew import first_per_key, largest_group, number_within_unit
+from flockroll.operators.skew import first_per_key, largest_group, number_within_unit, skew_join
 from flockroll.operators.tables import as_rows_of, look_up, union_all
 from flockroll.schemas import TABLES
 from flockroll.sources.scratch import side_by_side, stage
@@ -95,7 +95,8 @@ def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pull
     """The index after a diff: everyone matched is seen, and changed, renamed and new people follow their record."""
     decided = deciding_records(diff).selectExpr("member_id AS id", "struct(*) AS record")
     new_names = renames.selectExpr("unit_id", "old_name AS household_name", "new_name")
-    current = people.drop("checked_at").join(pulls.select(*PULL), "unit_id", "left").join(new_names, HOME, "left")
+    checked = skew_join(people.drop("checked_at"), pulls.select(*PULL), ["unit_id"], "left")
+    current = skew_join(checked, new_names, HOME, "left")
     from_record = {
         "unit_id": "unit_id",
         "match_full_name": "full_name",
@@ -156,7 +157,7 @@ def write_records(members: DataFrame, people: DataFrame, records: DataFrame, hou
         "is_non_member": "IF(stored, is_non_member, false)",
         "updated_at": "pull_ts",
     }
-    written = pointers.join(homes, HOME).join(app_owned, "id", "left").join(records.drop("household_name"), ROW)
+    written = skew_join(pointers, homes, HOME).join(app_owned, "id", "left").join(records.drop("household_name"), ROW)
     return as_rows_of("members", written.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
@@ -174,14 +175,16 @@ def close_contact_changes(
     member, the stored value holds. So a member whom upstream does not list keeps what the app wrote,
     which closes the change too, unless ``require_seen``. Adds ``closed_now``.
     """
-    values = matched.where("action != 'new'").selectExpr(*ROW, "member_id", "action", _CONTACTS)
+    telling = matched.where("action != 'new'" if require_seen else "action IN ('changed', 'renamed')")
+    packed = telling.selectExpr(*ROW, "member_id", "action", _CONTACTS)
+    values = first_per_key(packed, ["member_id", "pull_ts"], decision_order())
     if not require_seen:
         stored = members.selectExpr("unit_id", "id AS member_id", _CONTACTS)
-        values = values.where("action != 'unchanged'").unionByName(stored, allowMissingColumns=True)
+        values = values.unionByName(stored, allowMissingColumns=True)
     candidates = (
         changes.where(f"NOT synced_to_lcr AND field_name IN {sql_list(CONTACT_FIELDS)}")
-        .join(first_pulls.selectExpr("unit_id", "pull_ts AS first_pull_ts"), "unit_id")
-        .join(values, ["unit_id", "member_id"])
+        .transform(skew_join, first_pulls.selectExpr("unit_id", "pull_ts AS first_pull_ts"), ["unit_id"])
+        .transform(skew_join, values, ["member_id", "unit_id"])
         .withColumn("reflected", same_text(contact_value("contacts"), "new_value"))
         .selectExpr("id", "coalesce(pull_ts, first_pull_ts) AS pull_ts", "action", "row_no", "reflected")
     )
@@ -197,7 +200,7 @@ def list_missing_members(members: DataFrame, pulls: DataFrame, drawn_from: DataF
     """The members whom their unit's pull should have listed but who were not seen, in the order a clerk reads them."""
     missing = (
         members.where(is_expected())
-        .join(pulls.select("unit_id", "pull_ts"), "unit_id")
+        .transform(skew_join, pulls.select(*PULL), ["unit_id"])
         .where(~seen_by("pull_ts"))
         .select("id", "unit_id", "full_name", "household_id", "lcr_status", "lcr_last_seen_at")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import sql_list, stable_id, translate
-from flockroll.operators.requests import first_wins, require, with_actor
+from flockroll.operators.requests import first_wins, require, with_actor, with_target
+from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import union_all
 from flockroll.vocabulary import LEADERSHIP_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
 
@@ -89,7 +90,7 @@ def count_readable_rows(users: DataFrame, tables: Mapping[str, DataFrame], reque
     )
     return (
         users.selectExpr("unit_id", "id AS actor_id", "id AS target_id", "role AS actor_role", "true AS signed_in")
-        .join(sizes, "unit_id", "left")
+        .transform(skew_join, sizes, ["unit_id"], "left")
         .withColumns({"profiles": F.lit(1), "callings": tables["callings"].agg(F.count("*")).scalar()})
         .selectExpr("*", f"stack({len(ROW_POLICIES)}, {readable}) AS (table_name, visible_rows)")
         .selectExpr("actor_id AS user_id", "table_name", "actor_role AS role", "visible_rows")
@@ -119,9 +120,8 @@ def per_viewer_rank(rows: DataFrame, reach: Column) -> DataFrame:
 
 def judge_notes(requests: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
     """Accept confidential notes on a member of the unit from those whom the notes' table admits."""
-    subjects = members.selectExpr("unit_id", "id AS target_id", "true AS has_target")
     return require(
-        with_actor(requests, users).join(subjects, ["unit_id", "target_id"], "left"),
+        with_target(with_actor(requests, users), members),
         "added",
         denied=write_allowed() & F.col("target_table").isin(*NOTE_TABLES) & (F.col("verb") == "insert"),
         no_target="has_target",

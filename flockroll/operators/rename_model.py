@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flockroll.functions.people import match_key
 from flockroll.operators.logistic import fit_logistic, with_score
 from flockroll.operators.matching import match_records, roster_members, snapshot_members
-from flockroll.operators.skew import first_per_key
+from flockroll.operators.skew import first_per_key, skew_join
 from flockroll.sources.scratch import stage
 
 # The fields that are compared. Full names are left out: they agree in every exact match by definition.
@@ -102,7 +102,7 @@ def fit_rename_model(matched: DataFrame, profiles: DataFrame) -> PipelineModel:
     ends = groups.agg(F.min("candidate_id").alias("first_id"), F.max("candidate_id").alias("last_id"))
     look_alikes = (
         _keyed(exact, "incoming", LOOK_ALIKE_KEYS)
-        .join(ends, "key")
+        .transform(skew_join, ends, ["key"])
         .selectExpr("incoming", "member_id", "IF(first_id = member_id, last_id, first_id) AS candidate_id")
         .where("candidate_id != member_id")
     )
@@ -126,7 +126,7 @@ def suggest_members(
         .agg(F.count("*").alias("fits"), F.min("candidate_id").alias("candidate_id"))
         .where("fits = 1")
     )
-    pairs = _keyed(new, "incoming", IDENTIFYING_KEYS).join(singled_out, "key")
+    pairs = skew_join(_keyed(new, "incoming", IDENTIFYING_KEYS), singled_out, ["key"])
     compared = _compare(pairs, profiles, "unit_id", "row_no", "candidate_id").where("other_birth_date = 0")
     likely = with_score(compared, model).where(F.col("score") >= min_score)
     per_record = first_per_key(likely, ["unit_id", "row_no"], [F.desc("score"), "candidate_id"])

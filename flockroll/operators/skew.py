@@ -1,14 +1,12 @@
 """Ranking and pairing within groups when one group may be far too large for one task.
 
-Aggregates and top-k filters are reduced before their shuffle, and Spark splits a skewed lookup
-join by itself. What is left are windows over whole groups and joins that multiply rows. The
-operators here check the largest group first: they use the plain form when it is safe, and
-otherwise one that spreads a group over many tasks. Both give the same rows.
+Aggregates and top-k filters are reduced before their shuffle, and Spark can split a skewed lookup
+join that is written with ``skew_join``. What is left are windows over whole groups and joins that
+multiply rows. Their operators here check the largest group first: they use the plain form when it
+is safe, and otherwise one that spreads a group over many tasks. Both give the same rows.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from flockroll.sources.scratch import stage
 MAX_GROUP_ROWS_SETTING = "spark.flockroll.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-# Every stored row carries a random id, which no compression shrinks below this.
+# Every stored row carries a random id, which no compression shrinks much below this.
 MIN_BYTES_PER_ROW = 16
 
 
@@ -61,11 +59,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which null equals null. The key columns of the result are the left side's."""
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, comparison: str) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = reduce(and_, (F.equal_null(key, alias) for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    condition = " AND ".join(comparison.format(left=key, right=alias) for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join in which null equals null."""
+    return _join_on(left, right, keys, how, "{left} <=> {right}")
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join for ``rows`` of which a large share may have one key.
+
+    Spark splits such a key over many tasks only if both sides come straight from a shuffle and no
+    later step counts on the join's partitioning. A grouped side or a following window silently
+    rules that out. Joining on an expression that equals the key keeps the partitioning private.
+    """
+    return _join_on(rows, lookup, keys, how, "greatest({left}, {left}) = greatest({right}, {right})")
 
 
 def number_rows(
@@ -137,12 +149,11 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: b
     right_counts = right.groupBy(*keys).agg(F.count("*").alias("_right"))
     needed = F.ceil(F.col("_left") / max_group_rows(spark) * F.col("_right"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    hot_keys = (
+    hot_keys = stage(
         left_counts.join(right_counts, keys)
         .select(*keys, F.least(needed, F.col("_left"), F.lit(4 * tasks)).alias("_slices"))
         .where("_slices > 1")
     )
-    hot_keys = stage(hot_keys)
     if hot_keys.isEmpty():
         return left.join(right, keys)
     slices = F.coalesce("_slices", F.lit(1))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName, column
+from flockroll.operators.skew import skew_join
 from flockroll.schemas import TABLES
 
 
@@ -25,7 +26,7 @@ def look_up(
     """
     scope = ["unit_id"] if same_unit else []
     values = [column(value).alias(name) for name, value in wanted.items()]
-    return rows.join(table.select(*scope, F.col("id").alias(key), *values), [key, *scope], "left")
+    return skew_join(rows, table.select(*scope, F.col("id").alias(key), *values), [key, *scope], "left")
 
 
 def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:

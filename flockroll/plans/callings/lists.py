@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators.calling_lists import list_holders, list_queue
+from flockroll.operators.calling_lists import list_holders, list_queue, list_timeline
 from flockroll.sources.warehouse import read_tables
 
 
@@ -12,6 +12,11 @@ def calling_queue(spark: SparkSession, data_dir: str, show_archived: bool = Fals
     return list_queue(*tables, show_archived=show_archived)
 
 
+def calling_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline on each assignment's page: its dated steps, and how long each took."""
+    return list_timeline(*read_tables(spark, data_dir, "calling_assignments", "callings", "members"))
+
+
 def calling_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's callings with their current holders and vacancies."""
     return list_holders(*read_tables(spark, data_dir, "callings", "calling_assignments", "members"))

@@ -6,6 +6,7 @@ from flockroll.functions.callings import interviewer_selection
 from flockroll.operators import calling_changes as changes
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.warehouse import Warehouse
+from flockroll.vocabulary import STEP_DATES
 
 ASSIGNMENTS = "calling_assignments"
 RELEASE = ("released_date", "released_at", "released_by")
@@ -23,7 +24,7 @@ def calling_workflow(spark: SparkSession, data_dir: str, output_dir: str | None
         "unit_id",
         "status",
         "approved_by",
-        *changes.STEP_DATES.values(),
+        *STEP_DATES.values(),
         "released_at",
         "released_by",
         "updated_at",

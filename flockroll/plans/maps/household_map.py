@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.functions.geo import is_drawable
 from flockroll.operators.clustering import STREET_ZOOM, cluster_tree, radius_clusters
-from flockroll.operators.geocoding import fill_coordinates, locate_missing
+from flockroll.operators.geocoding import fill_coordinates, find_stale_pins, locate_missing
 from flockroll.operators.pins import (
     all_pins,
     frame_pins,
@@ -16,11 +16,15 @@ from flockroll.operators.pins import (
     map_pins,
     points_near,
 )
+from flockroll.operators.tables import update_rows
 from flockroll.sources.warehouse import Warehouse, clustered_by_unit, read_tables
 from flockroll.vocabulary import REPORT_DATE
 
 WALKING_DISTANCE_M = 1000.0
 
+# A pin closer than this to its address point may have been placed by hand, and stays.
+STALE_PIN_M = 100.0
+
 
 def _read_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_pins(*read_tables(spark, data_dir, "households", "members"))
@@ -42,6 +46,19 @@ def geocode_addresses(spark: SparkSession, data_dir: str, output_dir: str | None
     return located
 
 
+def stale_pin_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, metres: float = STALE_PIN_M
+) -> DataFrame:
+    """Move the pins that an edited or imported address has left behind. Returns the households that moved."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    households, gazetteer = warehouse.read_all("households", "gazetteer")
+    draft = warehouse.draft()
+    moved = draft.replace("moved_pins", find_stale_pins(households, gazetteer, metres))
+    draft.replace("households", update_rows(households, moved.select("id", "latitude", "longitude")))
+    warehouse.commit(draft)
+    return moved
+
+
 def household_map(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:

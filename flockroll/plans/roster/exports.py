@@ -1,11 +1,11 @@
 """Jobs that read and examine roster exports, without looking at the stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flockroll.operators.exports import export_findings, households_from_roster, normalize_roster, parse_cells
 from flockroll.operators.history import compare_pulls, estimate_reach, record_history
-from flockroll.sources.csv_exports import identify_pulls, read_csv_exports
+from flockroll.sources.csv_exports import read_csv_exports
+from flockroll.sources.export_files import identify_pulls, number_in_path
 from flockroll.sources.warehouse import Warehouse, read_table
 from flockroll.sources.workbooks import read_workbooks
 
@@ -39,11 +39,8 @@ def ingest_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str | None = None
 ) -> DataFrame:
     """Load one sheet of each ``<unit_id>.xlsx`` in a folder into the typed table ``workbook_records``."""
-    unit_id = F.coalesce(
-        F.regexp_extract("file", WORKBOOK_NAME, 1).try_cast("bigint"),
-        F.raise_error(F.concat(F.lit("The file name is no unit id: "), "file")),
-    )
-    records = parse_cells(read_workbooks(spark, data_dir, sheet).withColumn("unit_id", unit_id), "unit_id", "sheet_row")
+    rows = read_workbooks(spark, data_dir, sheet).withColumn("unit_id", number_in_path(WORKBOOK_NAME))
+    records = parse_cells(rows, "unit_id", "sheet_row")
     return Warehouse(spark, data_dir, output_dir).publish({"workbook_records": records})["workbook_records"]
 
 

@@ -20,6 +20,7 @@ from flockroll.operators.merging import (
     with_digest,
 )
 from flockroll.operators.quality import count_nulls
+from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of, union_all
 from flockroll.sources.scratch import side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
@@ -104,10 +105,11 @@ def import_pulls(
     if not measured["last_wave"]:
         return
     members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
-    rows, concerned = rows_of(exports, schedule), members.join(schedule.where("wave = 1"), "unit_id", "left_semi")
+    rows = rows_of(exports, schedule)
+    concerned = skew_join(members, schedule.where("wave = 1"), ["unit_id"], "left_semi")
     records, people, common_names = side_by_side(
         warehouse.spark,
-        lambda: stage(with_digest(normalize_roster(rows)).join(schedule, PULL), partition_by="wave"),
+        lambda: stage(skew_join(with_digest(normalize_roster(rows)), schedule, PULL), partition_by="wave"),
         lambda: stage(index_members(concerned, households, arrivals)),
         lambda: has_common_names(members, rows),
     )

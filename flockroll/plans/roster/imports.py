@@ -7,9 +7,11 @@ from flockroll.operators.households import report_household_changes, upsert_hous
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
 from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave, with_digest
 from flockroll.operators.quality import null_rise
+from flockroll.operators.skew import skew_join
 from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
 from flockroll.plans.roster.previews import ROSTER_TABLES, latest_renames
 from flockroll.schemas import ROSTER_FIELDS
+from flockroll.sources.export_files import read_export_files
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Warehouse, read_tables
 from flockroll.vocabulary import ADDRESS_FIELDS
@@ -51,6 +53,19 @@ def roster_backfill(
     return imported_members(warehouse)
 
 
+def import_export_files(
+    spark: SparkSession, data_dir: str, export_dir: str, output_dir: str | None = None, sheet: str | None = None
+) -> DataFrame:
+    """Import each unit's latest pull straight from the CSV and XLSX files that clerks drop into ``export_dir``.
+
+    Files are named ``<unit_id>_<pull time in epoch microseconds>``. The rest is as in ``roster_import``.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    exports = stage(read_export_files(spark, export_dir, sheet))
+    import_pulls(warehouse, exports, not_yet_imported(warehouse, latest_pulls(exports)))
+    return imported_members(warehouse)
+
+
 def household_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish households with the latest pull's renames, addresses and new households, before any flagging."""
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -81,7 +96,7 @@ def moveout_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish households merged, flagged and restored by the latest pull, and return the verdict on each."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     households, pulls = _flag_by_latest_pulls(warehouse)
-    judged = warehouse.publish({"households": households})["households"].join(pulls, "unit_id", "left_semi")
+    judged = skew_join(warehouse.publish({"households": households})["households"], pulls, ["unit_id"], "left_semi")
     return judged.selectExpr(
         "unit_id", "household_name", "stored_id", "eligible", "present", "flag_action AS action", *HOUSEHOLD_STATE
     )

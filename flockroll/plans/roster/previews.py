@@ -76,7 +76,7 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
     draft = warehouse.draft()
     saved = draft.write(
         {
-            "planned_households": households_from_roster(diff),
+            "planned_households": households_from_roster(diff).drop("member_full_names"),
             "planned_changes": diff.where("action = 'changed'"),
             "planned_renames": diff.where("action = 'renamed'"),
             "planned_inserts": diff.where("action = 'new'"),

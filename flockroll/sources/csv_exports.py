@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from flockroll.schemas import CELL_HEADERS
 from flockroll.sources.scratch import stage
 
-# A file's path ends in <unit_id>/<pull time in epoch microseconds>.csv, or joins the two with "_".
-PULL_PATH = r"(-?\d+)[/_](-?\d+)\.csv$"
-
 _FILE = "_metadata.file_path AS file"
 _PLACE = "monotonically_increasing_id() AS place"
 
@@ -61,12 +58,3 @@ def read_csv_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     )
     rows = lines.join(layouts, "file").where("place > header_place")
     return rows.selectExpr("file", "place - header_place AS seq", *picked), layouts.select("file", "row_count")
-
-
-def identify_pulls(rows: DataFrame, pattern: str = PULL_PATH) -> DataFrame:
-    """Replace ``file`` by the ``unit_id`` and ``pull_ts`` in its path. A path without them is an error."""
-    unnamed = F.raise_error(F.concat(F.lit("The path names no unit and pull time: "), "file"))
-    unit, micros = (
-        F.coalesce(F.regexp_extract("file", pattern, group).try_cast("bigint"), unnamed) for group in (1, 2)
-    )
-    return rows.select(unit.alias("unit_id"), F.timestamp_micros(micros).alias("pull_ts"), "*").drop("file")

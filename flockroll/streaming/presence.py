@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import HAS_NAME, PULL
 from flockroll.operators.history import PERSON
+from flockroll.operators.skew import skew_join
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
 from flockroll.streaming.runner import drain, read_stream
@@ -40,7 +41,7 @@ def follow_people(
         listings.selectExpr(*PERSON, "pull_ts", "false AS reported")
     )
     return (
-        sightings.join(_deadlines(pulls, grace), PULL)
+        skew_join(sightings, _deadlines(pulls, grace), PULL)
         .withColumn("next_seen", F.lead("pull_ts").over(Window.partitionBy(*PERSON).orderBy("pull_ts")))
         .withColumn("went_missing", F.expr("coalesce(overdue_at < next_seen, overdue_at IS NOT NULL)"))
         .where("went_missing OR next_seen IS NULL")
@@ -58,8 +59,8 @@ def check_batch(warehouse: Warehouse, exports: DataFrame) -> None:
     """Publish the events and the state after a batch. Pulls no newer than the unit's last check are ignored."""
     state, checked = warehouse.read_all("presence_state", "presence_checks")
     last_checks = checked.groupBy("unit_id").agg(F.max("pull_ts").alias("last_check"))
-    unchecked = exports.distinct().join(last_checks, "unit_id", "left").where("(pull_ts <= last_check) IS NOT TRUE")
-    rows = stage(unchecked.drop("last_check"))
+    arrived = skew_join(exports.distinct(), last_checks, ["unit_id"], "left")
+    rows = stage(arrived.where("(pull_ts <= last_check) IS NOT TRUE").drop("last_check"))
     pulls = rows.select(*PULL).distinct()
     followed = stage(follow_people(state, rows.where(HAS_NAME), checked.unionByName(pulls)))
     next_state = followed.where("next_seen IS NULL").selectExpr(*PERSON, "last_seen_at", "went_missing AS is_missing")

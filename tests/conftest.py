@@ -51,15 +51,30 @@ def output_dir(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def hot_groups(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def hot_groups(settings: Callable[[dict[str, str]], None]) -> None:
     """Treat a handful of rows as too many for one task, and nothing as small enough to broadcast."""
-    settings = {MAX_GROUP_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings(
+        {
+            MAX_GROUP_ROWS_SETTING: "3",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.calling_changes import MOVES
 from flockroll.operators.chains import chain_ends
-from flockroll.operators.skew import number_rows, spread_join, with_previous
+from flockroll.operators.skew import first_per_key, number_rows, skew_join, spread_join, with_previous
 from flockroll.operators.state_machine import replay_moves
 from tests.builders import keyed, rows_of
 from tests.comparing import assert_same_rows
@@ -42,6 +42,17 @@ def test_a_spread_join_loses_and_repeats_no_pair(skewed, hot_groups):
     assert spread.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_spark_splits_a_skew_join_between_an_aggregate_and_a_window(spark, hot_groups, settings, capsys):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    joined = first_per_key(skew_join(rows, rows.groupBy("key").count(), ["key"]), ["key", "id"], ["id"])
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings({f"spark.sql.adaptive.{limit}": "1k" for limit in limits})
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    assert len(joined.collect()) == 19_999
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("block_size", [5, 512])
 def test_moves_replayed_in_blocks_equal_moves_replayed_in_turn(spark, block_size):
     random = Random(2)
