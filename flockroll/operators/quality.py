@@ -173,13 +173,17 @@ def count_people(households: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _statuses(households: DataFrame, members: DataFrame) -> DataFrame:
+    return households.selectExpr("'household' AS entity", "unit_id", "activity_status AS status").unionByName(
+        members.selectExpr("'member' AS entity", "unit_id", "lcr_status AS status")
+    )
+
+
 def count_statuses(households: DataFrame, members: DataFrame) -> DataFrame:
     """Households and non-Friend members by status, largest first, per unit and (with null unit) overall."""
-    statuses = households.selectExpr("'household' AS entity", "unit_id", "activity_status AS status").unionByName(
-        roster_members(members).selectExpr("'member' AS entity", "unit_id", "lcr_status AS status")
-    )
     counts = (
-        statuses.groupBy("entity", "unit_id", "status")
+        _statuses(households, roster_members(members))
+        .groupBy("entity", "unit_id", "status")
         .count()
         .selectExpr("entity", "explode(array(unit_id, NULL)) AS unit_id", "status", "count")
         .groupBy("entity", "unit_id", "status")
@@ -221,10 +225,13 @@ def trace_migration(households: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def count_migration(trace: DataFrame) -> DataFrame:
-    """Rows per entity and status before and after a migration."""
+def count_migration(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per entity and status in the households and members from before and after a migration."""
     return (
-        trace.selectExpr("entity", "stack(2, old_status, true, new_status, false) AS (status, is_before)")
+        union_all(
+            _statuses(tables["households"], tables["members"]).withColumn("is_before", F.lit(tables is before))
+            for tables in (before, after)
+        )
         .groupBy("entity", "status")
         .agg(F.expr("count_if(is_before) AS rows_before"), F.expr("count_if(NOT is_before) AS rows_after"))
     )

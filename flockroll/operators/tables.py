@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def in_units(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows whose ``unit_id`` occurs in ``units``."""
+    return skew_join(rows, units, ["unit_id"], "left_semi")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, *, same_unit: bool = False, **wanted: ColumnOrName
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that publish repaired tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockroll.operators.duplicates import (
     MEMBER_LINKS,
@@ -22,16 +23,21 @@ def status_migration(spark: SparkSession, data_dir: str, output_dir: str | None
     still hold no current status.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    households, members = warehouse.read_all("households", "members")
-    trace = trace_migration(households, members)
-    warehouse.publish(
+    stored = warehouse.read_by_name("households", "members")
+    trace = trace_migration(**stored)
+    draft = warehouse.draft()
+    migrated = draft.write(
         {
-            "households": migrate_households(households),
-            "members": migrate_members(members),
-            "migration_counts": count_migration(trace),
+            "households": migrate_households(stored["households"]),
+            "members": migrate_members(stored["members"]),
             "migration_leftovers": trace.where("NOT is_valid"),
         }
     )
+    counts = draft.replace("migration_counts", count_migration(stored, migrated))
+    lost = counts.groupBy("entity").agg(F.expr("sum(rows_before - rows_after) AS lost")).where("lost != 0").first()
+    if lost:
+        raise RuntimeError(f"The migration changed the number of rows: {lost.asDict()}")
+    warehouse.commit(draft)
     return trace
 
 

@@ -1,6 +1,8 @@
 """Importing pulls into a warehouse, version by version."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -21,9 +23,9 @@ from flockroll.operators.merging import (
 )
 from flockroll.operators.quality import count_nulls
 from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import as_rows_of, union_all
+from flockroll.operators.tables import as_rows_of, in_units, union_all
 from flockroll.sources.scratch import side_by_side, stage, stage_and_measure
-from flockroll.sources.warehouse import Warehouse
+from flockroll.sources.warehouse import Draft, Warehouse
 
 # Each version rewrites the members table, and a stop loses the waves since the last one.
 WAVES_PER_VERSION = 8
@@ -45,47 +47,64 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
     return describe_members(*warehouse.read_all("members", "households", "arrival_log"))
 
 
-def _publish(
-    warehouse: Warehouse,
-    waves: Sequence[Wave],
-    pulls: DataFrame,
-    rows: DataFrame,
-    records: DataFrame,
-    require_seen: bool,
-) -> None:
-    """Publish the tables as the waves leave them, together with the logs and the reports for the clerk."""
-    members, changes = warehouse.read_all("members", "member_contact_changes")
-    diff = union_all(wave.diff for wave in waves)
-    draft = warehouse.draft()
-
-    def per_unit(pick: str) -> DataFrame:
-        return pulls if len(waves) == 1 else pulls.groupBy("unit_id").agg(F.expr(f"{pick}(pull_ts) AS pull_ts"))
-
-    def write_members() -> None:
-        written, newest = draft.replace("members", rewrite_members(members, waves[-1], records)), per_unit("max")
-        side_by_side(
-            warehouse.spark,
-            lambda: draft.replace("import_missing_members", list_missing_members(written, newest)),
-            lambda: draft.replace("import_null_birth_dates", count_nulls(written, newest, ["birth_date"])),
+@dataclass(frozen=True)
+class _MergedPulls:
+    """Pulls that ``waves`` have merged, with their raw ``rows`` and parsed ``records``, ready to be published."""
+
+    warehouse: Warehouse
+    pulls: DataFrame
+    rows: DataFrame
+    records: DataFrame
+    waves: Sequence[Wave]
+    require_seen: bool
+
+    def publish(self) -> None:
+        """Publish the three tables as one version, together with the logs and the reports for the clerk."""
+        draft = self.warehouse.draft()
+        writes = (self._write_members, self._write_households, self._write_changes, self._write_logs)
+        side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
+        self.warehouse.commit(draft)
+
+    def _diff(self) -> DataFrame:
+        return union_all(wave.diff for wave in self.waves)
+
+    def _pull_per_unit(self, pick: str) -> DataFrame:
+        if len(self.waves) == 1:
+            return self.pulls
+        return self.pulls.groupBy("unit_id").agg(F.expr(f"{pick}(pull_ts) AS pull_ts"))
+
+    def _write_members(self, draft: Draft) -> None:
+        rewritten = rewrite_members(self.warehouse.read("members"), self.waves[-1], self.records)
+        members, newest = draft.replace("members", rewritten), self._pull_per_unit("max")
+        draft.write(
+            {
+                "import_missing_members": list_missing_members(members, newest),
+                "import_null_birth_dates": count_nulls(members, newest, ["birth_date"]),
+            }
         )
 
-    def write_changes() -> None:
-        matched = diff.select(*ROW, "member_id", "action").join(records, ROW)
-        closed = close_contact_changes(changes, members, matched, per_unit("min"), require_seen)
+    def _write_households(self, draft: Draft) -> None:
+        elsewhere = skew_join(self.warehouse.read("households"), self.pulls, ["unit_id"], "left_anti")
+        draft.replace("households", as_rows_of("households", self.waves[-1].households).unionByName(elsewhere))
+
+    def _write_changes(self, draft: Draft) -> None:
+        changes, members = self.warehouse.read_all("member_contact_changes", "members")
+        matched = self._diff().select(*ROW, "member_id", "action").join(self.records, ROW)
+        closed = close_contact_changes(changes, members, matched, self._pull_per_unit("min"), self.require_seen)
         draft.replace("member_contact_changes", closed.drop("closed_now"))
 
-    def write_logs() -> None:
+    def _write_logs(self, draft: Draft) -> None:
+        counts = summarize_diff(self._diff(), count_rows(self.rows))
         logs = {
-            "pull_log": summarize_diff(diff, count_rows(rows_of(rows, pulls))).selectExpr("*", "'applied' AS outcome"),
-            "arrival_log": diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
+            "pull_log": counts.withColumn("outcome", F.lit("applied")),
+            "arrival_log": self._diff().where("action = 'new'").withColumnRenamed("member_id", "id"),
         }
         draft.write(append={name: as_rows_of(name, entries) for name, entries in logs.items()})
 
-    def write_households() -> None:
-        draft.replace("households", as_rows_of("households", waves[-1].households))
 
-    side_by_side(warehouse.spark, write_members, write_changes, write_logs, write_households)
-    warehouse.commit(draft)
+def _stage_index(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
+    members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
+    return stage(index_members(in_units(members, pulls), households, arrivals))
 
 
 def import_pulls(
@@ -99,25 +118,31 @@ def import_pulls(
     """Import the given pulls of ``exports``, each unit's in time order. Without pulls nothing is published.
 
     The exports are parsed once. Every version holds whole pulls only, and logs them in ``pull_log``.
+    Its waves start from the published tables, and only with the units that still have pulls to come.
     """
     numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
-    schedule, measured = stage_and_measure(numbered, last_wave=F.max("wave"))
+    pulls, measured = stage_and_measure(numbered, last_wave=F.max("wave"))
     if not measured["last_wave"]:
         return
-    members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
-    rows = rows_of(exports, schedule)
-    concerned = skew_join(members, schedule.where("wave = 1"), ["unit_id"], "left_semi")
+    rows = rows_of(exports, pulls)
     records, people, common_names = side_by_side(
         warehouse.spark,
-        lambda: stage(skew_join(with_digest(normalize_roster(rows)), schedule, PULL), partition_by="wave"),
-        lambda: stage(index_members(concerned, households, arrivals)),
-        lambda: has_common_names(members, rows),
+        lambda: stage(skew_join(with_digest(normalize_roster(rows)), pulls, PULL), partition_by="wave"),
+        lambda: _stage_index(warehouse, pulls.where("wave = 1")),
+        lambda: has_common_names(warehouse.read("members"), rows),
     )
-    options = {"guard_splits": guard_splits, "common_names": common_names}
+    merge = partial(merge_wave, guard_splits=guard_splits, common_names=common_names)
+
     for numbers in batched(range(1, measured["last_wave"] + 1), waves_per_version):
-        waves = []
+        opening = pulls.where(f"wave = {numbers[0]}")
+        if numbers[0] > 1:
+            people = _stage_index(warehouse, opening)
+        households, waves = in_units(warehouse.read("households"), opening), []
         for in_wave in (f"wave = {number}" for number in numbers):
-            waves.append(merge_wave(people, households, schedule.where(in_wave), records.where(in_wave), **options))
+            waves.append(merge(people, households, pulls.where(in_wave), records.where(in_wave)))
             people, households = waves[-1].people, waves[-1].households
-        covered = schedule.where(f"wave BETWEEN {numbers[0]} AND {numbers[-1]}")
-        _publish(warehouse, waves, covered, rows, records, require_seen)
+        in_version = f"wave BETWEEN {numbers[0]} AND {numbers[-1]}"
+        merged = pulls.where(in_version)
+        _MergedPulls(
+            warehouse, merged, rows_of(exports, merged), records.where(in_version), waves, require_seen
+        ).publish()

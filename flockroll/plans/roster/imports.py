@@ -7,7 +7,7 @@ from flockroll.operators.households import report_household_changes, upsert_hous
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
 from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave, with_digest
 from flockroll.operators.quality import null_rise
-from flockroll.operators.skew import skew_join
+from flockroll.operators.tables import in_units
 from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
 from flockroll.plans.roster.previews import ROSTER_TABLES, latest_renames
 from flockroll.schemas import ROSTER_FIELDS
@@ -96,7 +96,7 @@ def moveout_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish households merged, flagged and restored by the latest pull, and return the verdict on each."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     households, pulls = _flag_by_latest_pulls(warehouse)
-    judged = skew_join(warehouse.publish({"households": households})["households"], pulls, ["unit_id"], "left_semi")
+    judged = in_units(warehouse.publish({"households": households})["households"], pulls)
     return judged.selectExpr(
         "unit_id", "household_name", "stored_id", "eligible", "present", "flag_action AS action", *HOUSEHOLD_STATE
     )

@@ -37,7 +37,9 @@ def _same_value(left, right) -> bool:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
-    """Both hold the same rows equally often. Floats may differ by rounding."""
+    """Both hold the same rows equally often, in the columns that are expected. Floats may differ by rounding."""
+    if expected:
+        actual = [{name: row[name] for name in expected[0]} for row in actual]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {name: (got[name], value) for name, value in wanted.items() if not _same_value(got[name], value)}
         assert not differences, f"(got, expected) {differences} in {wanted}"
