@@ -1,12 +1,14 @@
 """Run one job from the command line: ``python -m flockroll JOB DATA_DIR [options]``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from flockroll.jobs import all_jobs
 from flockroll.session import build_session
+from flockroll.sources.scratch import scratch_space
 
 # How a job's parameter is read from the command line, by its annotation.
 OPTION_KINDS = {
@@ -49,11 +51,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save")
-    result = job(build_session(), **arguments)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flockroll").setLevel(logging.INFO)
+    spark = build_session()
+    with scratch_space(spark):
+        result = job(spark, **arguments)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

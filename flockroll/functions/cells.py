@@ -72,11 +72,16 @@ def as_texts(values: Iterable[str]) -> str:
     return f"array({', '.join(f'string({value})' for value in values)})"
 
 
-def fingerprint(values: Iterable[str] = (*ROSTER_FIELDS, "household_name")) -> str:
-    """MD5 over the roster fields and the household's name: it changes when upstream changes a person."""
-    return f"md5(array_join({as_texts(values)}, '|', ''))"
+def field_text(values: Iterable[str] = tuple(ROSTER_FIELDS)) -> str:
+    """The roster fields as the one text that is hashed. A shuffle moves it much faster than 43 columns."""
+    return f"array_join({as_texts(values)}, '|', '')"
 
 
-def field_digest(values: Iterable[str] = tuple(ROSTER_FIELDS)) -> str:
-    """A short hash of the fingerprint's text without the household's name, which outlives a household rename."""
-    return f"xxhash64(array_join({as_texts(values)}, '|', ''))"
+def fingerprint(fields: str = "field_text") -> str:
+    """MD5 over the text of the ``fields`` and the household's name: it changes when upstream changes a person."""
+    return f"md5({fields} || '|' || coalesce(household_name, ''))"
+
+
+def field_digest(fields: str = "field_text") -> str:
+    """A short hash of the text of the ``fields`` alone, which outlives a household rename."""
+    return f"xxhash64({fields})"

@@ -13,6 +13,7 @@ from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import last_wins, require, with_target
 from flockroll.operators.skew import first_per_key, max_group_rows, skew_join, spread_join
 from flockroll.operators.tables import look_up, union_all, update_rows
+from flockroll.session import task_count
 from flockroll.sources.scratch import stage, stage_and_measure
 
 MAX_NAME_DISTANCE = 2
@@ -67,6 +68,7 @@ def near_names(names: DataFrame, block: list[str], small: bool = False) -> DataF
     """
     steps = range(-1, MAX_NAME_DISTANCE + 1)
     growths = [(a, b) for a in steps for b in steps if a + b >= 0 and abs(a) + abs(b) <= MAX_NAME_DISTANCE]
+    names = names.repartition(task_count(names.sparkSession), *names.columns)
     longer = _remainders(names, growths).selectExpr("remainder", "name AS other_name")
     different = (
         spread_join(longer, _remainders(names, [(0, 0)]), ["remainder"], small)

@@ -17,6 +17,9 @@ from flockroll.vocabulary import ADDRESS_FIELDS, GENDERS
 PULL = ["unit_id", "pull_ts"]
 ROW = [*PULL, "row_no"]
 
+# The same columns in the order that sorts fastest: the one that tells neighbouring rows apart comes first.
+ROW_KEY = ["row_no", *PULL]
+
 HAS_NAME = "full_name != ''"
 HOUSEHOLD_NAME = f"coalesce({cells.parse_text('household_name')}, full_name)"
 
@@ -41,9 +44,14 @@ def latest_pulls(exports: DataFrame) -> DataFrame:
     return latest if is_small(exports) else stage(latest)
 
 
-def rows_of(exports: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The export rows that belong to the given pulls."""
-    return skew_join(exports, pulls, PULL, "left_semi")
+def rows_of(exports: DataFrame, pulls: DataFrame, *carried: str) -> DataFrame:
+    """The export rows that belong to the given pulls, with the pulls' ``carried`` columns.
+
+    In a large archive, the scan skips the files and row groups that end before the oldest of the pulls.
+    """
+    if not is_small(exports):
+        exports = exports.where(F.col("pull_ts") >= pulls.agg(F.min("pull_ts")).scalar())
+    return skew_join(exports, pulls.select(*PULL, *carried), PULL, "inner" if carried else "left_semi")
 
 
 def pull_calendar(exports: DataFrame) -> DataFrame:
@@ -54,8 +62,11 @@ def pull_calendar(exports: DataFrame) -> DataFrame:
     )
 
 
-def parse_cells(rows: DataFrame, *carried: str) -> DataFrame:
-    """Type the cells of the rows that have a name, add the fingerprint, and keep the ``carried`` columns."""
+def parse_cells(rows: DataFrame, *carried: str, digest: bool = False) -> DataFrame:
+    """Type the cells of the rows that have a name, and keep the ``carried`` columns.
+
+    Adds the ``fingerprint``, or in its place the ``digest`` that imports compare.
+    """
     texts = [name for name in ROSTER_FIELDS if CELL_TYPES.get(name) == "string"]
     parsed = rows.where(HAS_NAME).selectExpr(
         *carried,
@@ -67,18 +78,20 @@ def parse_cells(rows: DataFrame, *carried: str) -> DataFrame:
     values = {name: f"{kind}s[{place}]" for kind, names in CELLS_BY_TYPE.items() for place, name in enumerate(names)}
     marital = " ".join(f"WHEN {values[flag]} THEN '{status}'" for flag, status in MARITAL_FLAGS.items())
     values["marital_status"] = f"CASE {marital} END"
-    fields = {name: values.get(name, name) for name in (*ROSTER_FIELDS, "household_name")}
-    # The fingerprint reads the lists, not the output columns. If it read those, the optimizer would
-    # track it through every later renaming of them, at a cost exponential in their number.
+    fields = {name: values.get(name, name) for name in ROSTER_FIELDS}
+    # The hash reads the lists, not the output columns. If it read those, the optimizer would track
+    # it through every later renaming of them, at a cost exponential in their number.
+    text = cells.field_text(fields.values())
     return parsed.selectExpr(
         *carried,
         "full_name",
         *(value if value == name else f"{value} AS {name}" for name, value in fields.items()),
-        f"{cells.fingerprint(fields.values())} AS fingerprint",
+        "household_name",
+        f"{cells.field_digest(text)} AS digest" if digest else f"{cells.fingerprint(text)} AS fingerprint",
     )
 
 
-def first_records(exports: DataFrame, keys: list[str]) -> DataFrame:
+def first_records(exports: DataFrame, keys: list[str], *carried: str, digest: bool = False) -> DataFrame:
     """The record with the lowest ``row_no`` for each value of ``keys``.
 
     A large archive is parsed before the shuffle, which then moves only the columns that the caller
@@ -86,13 +99,13 @@ def first_records(exports: DataFrame, keys: list[str]) -> DataFrame:
     """
     cores = exports.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(exports) < cores * ROW_GROUP_BYTES:
-        return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW)
-    return first_per_key(parse_cells(exports, *ROW), keys, ["row_no"])
+        return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW, *carried, digest=digest)
+    return first_per_key(parse_cells(exports, *ROW, *carried, digest=digest), keys, ["row_no"])
 
 
-def normalize_roster(exports: DataFrame) -> DataFrame:
+def normalize_roster(exports: DataFrame, *carried: str, digest: bool = False) -> DataFrame:
     """The records of the given export rows. A row that was delivered twice counts once."""
-    return first_records(exports, ROW)
+    return first_records(exports, ROW_KEY, *carried, digest=digest)
 
 
 def latest_records(exports: DataFrame) -> DataFrame:
@@ -100,14 +113,11 @@ def latest_records(exports: DataFrame) -> DataFrame:
     return normalize_roster(rows_of(exports, latest_pulls(exports)))
 
 
-def count_rows(exports: DataFrame) -> DataFrame:
-    """Per pull: its distinct rows, and how many of them an import drops for lack of a name."""
-    return (
-        exports.selectExpr(*ROW, f"({HAS_NAME}) IS NOT TRUE AS nameless")
-        .distinct()
-        .groupBy(*PULL)
-        .agg(F.count("*").alias("rows_read"), F.count_if("nameless").alias("rows_dropped"))
-    )
+def count_dropped_rows(exports: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Each of the pulls with ``rows_dropped``: the distinct rows that an import drops for lack of a name."""
+    nameless = rows_of(exports, pulls).where("full_name IS NULL OR full_name = ''")
+    counts = nameless.groupBy(*PULL).agg(F.count_distinct("row_no").alias("rows_dropped"))
+    return pulls.select(*PULL).join(counts, PULL, "left").fillna(0, ["rows_dropped"])
 
 
 def households_from_roster(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.dates import utc_day
 from flockroll.operators.exports import HAS_NAME, HOUSEHOLD_NAME, PULL, first_records, pull_calendar
+from flockroll.operators.matching import NAME_KEY
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import ROSTER_FIELDS
 
@@ -19,8 +20,8 @@ SKETCH_LG_ENTRIES = 14
 
 def _listings(exports: DataFrame) -> DataFrame:
     """One record per person and pull, the first in the sheet, with what that person's previous listing held."""
-    listings = first_records(exports, [*PERSON, "pull_ts"])
-    in_time = Window.partitionBy(*PERSON).orderBy("pull_ts")
+    listings = first_records(exports, [*NAME_KEY, "pull_ts"])
+    in_time = Window.partitionBy(*NAME_KEY).orderBy("pull_ts")
     return listings.withColumns(
         {
             "last_listed": F.lag("pull_ts").over(in_time),
@@ -63,8 +64,8 @@ def record_history(exports: DataFrame) -> DataFrame:
 
     The windows hold one row per pull of one person, however often a pull repeats the name.
     """
-    listings = first_records(exports, [*PERSON, "pull_ts"])
-    in_time = Window.partitionBy(*PERSON).orderBy("pull_ts")
+    listings = first_records(exports, [*NAME_KEY, "pull_ts"])
+    in_time = Window.partitionBy(*NAME_KEY).orderBy("pull_ts")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbered = skew_join(listings, pull_calendar(exports), PULL).withColumns(
         {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flockroll.functions import cells
 from flockroll.functions.people import is_friend, match_key
 from flockroll.functions.values import blank_to_null, is_true, same_text, sql_list
-from flockroll.operators.exports import PULL, ROW
+from flockroll.operators.exports import PULL, ROW, count_dropped_rows
 from flockroll.operators.skew import first_per_key, skew_join
 from flockroll.operators.tables import look_up
 from flockroll.schemas import ROSTER_FIELDS
@@ -37,13 +37,16 @@ def with_household_name(members: DataFrame, households: DataFrame) -> DataFrame:
 
 def snapshot_members(members: DataFrame, households: DataFrame) -> DataFrame:
     """What matching needs of each non-Friend member: the keys of both passes, and a fingerprint."""
-    return with_household_name(roster_members(members), households).select(
+    packed = roster_members(members).select(
         "id",
         "unit_id",
+        "household_id",
         match_key().alias("match_full_name"),
         "preferred_name",
-        "household_name",
-        F.expr(cells.fingerprint()).alias("fingerprint"),
+        F.expr(cells.field_text()).alias("field_text"),
+    )
+    return with_household_name(packed, households).selectExpr(
+        "id", "unit_id", "match_full_name", "preferred_name", "household_name", f"{cells.fingerprint()} AS fingerprint"
     )
 
 
@@ -102,8 +105,8 @@ def deciding_records(diff: DataFrame) -> DataFrame:
     return first_per_key(diff.where("member_id IS NOT NULL"), ["member_id"], decision_order())
 
 
-def summarize_diff(diff: DataFrame, row_counts: DataFrame) -> DataFrame:
-    """Extend per-pull row counts with the records per action and the distinct members they touch."""
+def summarize_diff(diff: DataFrame, exports: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Per pull: its rows read and dropped, its records per action, and the distinct members they touch."""
     per_member = diff.groupBy(*PULL, "member_id").agg(
         *(F.expr(f"count_if(action = '{action}') AS {action}") for action in ACTIONS)
     )
@@ -115,7 +118,8 @@ def summarize_diff(diff: DataFrame, row_counts: DataFrame) -> DataFrame:
         "present_members": "count_if(new = 0)",
     }
     per_pull = per_member.groupBy(*PULL).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
-    return row_counts.join(per_pull, PULL, "left").fillna(0, list(totals))
+    counts = count_dropped_rows(exports, pulls).join(per_pull, PULL, "left").fillna(0, list(totals))
+    return counts.selectExpr(*PULL, "rows_dropped + records AS rows_read", "rows_dropped", *totals)
 
 
 def unmatched_records(records: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flockroll.functions import cells
 from flockroll.functions.people import contact_value, is_expected, is_non_terminal, match_key, seen_by
 from flockroll.functions.values import position_in, same_text, sql_list, stable_id
-from flockroll.operators.exports import PULL, ROW
+from flockroll.operators.exports import HAS_NAME, PULL, ROW, ROW_KEY
 from flockroll.operators.households import HOME, decide_renames, flag_moveouts, household_presence, upsert_households
 from flockroll.operators.matching import (
     deciding_records,
@@ -26,7 +26,7 @@ from flockroll.operators.matching import (
     with_household_name,
 )
 from flockroll.operators.skew import first_per_key, largest_group, number_within_unit, skew_join
-from flockroll.operators.tables import as_rows_of, look_up, union_all
+from flockroll.operators.tables import as_rows_of, look_up
 from flockroll.schemas import TABLES
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
@@ -63,7 +63,7 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
         "preferred_name",
         is_non_terminal().alias("is_expected"),
         "lcr_last_seen_at",
-        F.expr(f"{cells.field_digest()} AS digest"),
+        F.expr(f"{cells.field_digest(cells.field_text())} AS digest"),
         F.expr("CAST(NULL AS timestamp) AS source_ts"),
         F.expr("CAST(NULL AS bigint) AS source_row"),
     )
@@ -71,16 +71,15 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
     return look_up(housed, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
 
 
-def with_digest(records: DataFrame) -> DataFrame:
-    """Records with the field digest that the index compares, in place of the fingerprint."""
-    return records.selectExpr("* EXCEPT (fingerprint)", f"{cells.field_digest()} AS digest")
+def has_common_names(members: DataFrame, arriving: DataFrame | None = None) -> bool:
+    """Whether a name is too common among a unit's members to pair all who bear it.
 
-
-def has_common_names(members: DataFrame, exports: DataFrame) -> bool:
-    """Whether a name is too common, among a unit's members or in a pull, to pair all who bear it."""
-    stored = members.select("unit_id", F.expr("CAST(NULL AS timestamp) AS pull_ts"), match_key().alias("full_name"))
-    names = union_all([stored, exports.select(*stored.columns)]).where("full_name != ''")
-    return largest_group(names, stored.columns) > MAX_PAIRED_NAMESAKES
+    ``arriving`` has the export rows that may become members before the last pull is merged.
+    """
+    names = members.select("unit_id", F.expr("CAST(NULL AS timestamp) AS pull_ts"), match_key().alias("full_name"))
+    if arriving is not None:
+        names = names.unionByName(arriving.select(*names.columns))
+    return largest_group(names.where(HAS_NAME), names.columns) > MAX_PAIRED_NAMESAKES
 
 
 def _match(records: DataFrame, people: DataFrame) -> DataFrame:
@@ -157,7 +156,8 @@ def write_records(members: DataFrame, people: DataFrame, records: DataFrame, hou
         "is_non_member": "IF(stored, is_non_member, false)",
         "updated_at": "pull_ts",
     }
-    written = skew_join(pointers, homes, HOME).join(app_owned, "id", "left").join(records.drop("household_name"), ROW)
+    placed = skew_join(pointers, homes, HOME).join(app_owned, "id", "left")
+    written = placed.join(records.drop("household_name"), ROW_KEY)
     return as_rows_of("members", written.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
@@ -211,7 +211,7 @@ def list_missing_members(members: DataFrame, pulls: DataFrame, drawn_from: DataF
 def describe_members(members: DataFrame, households: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One line per member of an imported state: where the row came from, its household and its fingerprint."""
     housed = look_up(
-        members,
+        members.selectExpr("*", f"{cells.field_text()} AS field_text"),
         households,
         "household_id",
         same_unit=True,

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName
+from flockroll.session import task_count
 from flockroll.sources.scratch import stage
 
 MAX_GROUP_ROWS_SETTING = "spark.flockroll.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-# Every stored row carries a random id, which no compression shrinks much below this.
+# Rows carry a random id or a person's details, which no compression shrinks much below this.
 MIN_BYTES_PER_ROW = 16
 
 
@@ -27,8 +28,10 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate: the size of the files for a table, and far more than the truth after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size of the files that ``rows`` are computed from. No job runs, and no file is listed again."""
+    # PySpark has no public call for a plan's statistics.
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -139,23 +142,23 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: b
 
     Spark sizes join tasks by their input, which says little about a many-to-many join. Here a key
     with too many result rows has its left rows dealt into slices and its right rows copied to each
-    slice. ``small`` skips the check for tables that are known to be small.
+    slice. ``small`` skips the check where the right side is known to hold few rows per key.
     """
     keys = list(keys)
     if small:
-        return left.join(right, keys)
+        return skew_join(left, right, keys)
     spark = left.sparkSession
     left_counts = left.groupBy(*keys).agg(F.count("*").alias("_left"))
     right_counts = right.groupBy(*keys).agg(F.count("*").alias("_right"))
     needed = F.ceil(F.col("_left") / max_group_rows(spark) * F.col("_right"))
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = task_count(spark)
     hot_keys = stage(
         left_counts.join(right_counts, keys)
         .select(*keys, F.least(needed, F.col("_left"), F.lit(4 * tasks)).alias("_slices"))
         .where("_slices > 1")
     )
     if hot_keys.isEmpty():
-        return left.join(right, keys)
+        return skew_join(left, right, keys)
     slices = F.coalesce("_slices", F.lit(1))
     dealt = left.join(hot_keys, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*left.columns), slices))
     copied = right.join(hot_keys, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

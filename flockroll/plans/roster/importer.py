@@ -1,5 +1,6 @@
 """Importing pulls into a warehouse, version by version."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.operators.exports import PULL, ROW, count_rows, normalize_roster, rows_of
+from flockroll.operators.exports import PULL, ROW_KEY, normalize_roster, rows_of
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
     Wave,
@@ -19,14 +20,15 @@ from flockroll.operators.merging import (
     list_missing_members,
     merge_wave,
     rewrite_members,
-    with_digest,
 )
 from flockroll.operators.quality import count_nulls
 from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of, in_units, union_all
-from flockroll.sources.scratch import side_by_side, stage, stage_and_measure
+from flockroll.sources.scratch import scratch_space, side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Draft, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Each version rewrites the members table, and a stop loses the waves since the last one.
 WAVES_PER_VERSION = 8
 
@@ -49,11 +51,11 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class _MergedPulls:
-    """Pulls that ``waves`` have merged, with their raw ``rows`` and parsed ``records``, ready to be published."""
+    """Pulls that ``waves`` have merged, with the raw ``exports`` and parsed ``records``, ready to be published."""
 
     warehouse: Warehouse
     pulls: DataFrame
-    rows: DataFrame
+    exports: DataFrame
     records: DataFrame
     waves: Sequence[Wave]
     require_seen: bool
@@ -89,12 +91,12 @@ class _MergedPulls:
 
     def _write_changes(self, draft: Draft) -> None:
         changes, members = self.warehouse.read_all("member_contact_changes", "members")
-        matched = self._diff().select(*ROW, "member_id", "action").join(self.records, ROW)
+        matched = self._diff().select(*ROW_KEY, "member_id", "action").join(self.records, ROW_KEY)
         closed = close_contact_changes(changes, members, matched, self._pull_per_unit("min"), self.require_seen)
         draft.replace("member_contact_changes", closed.drop("closed_now"))
 
     def _write_logs(self, draft: Draft) -> None:
-        counts = summarize_diff(self._diff(), count_rows(self.rows))
+        counts = summarize_diff(self._diff(), self.exports, self.pulls)
         logs = {
             "pull_log": counts.withColumn("outcome", F.lit("applied")),
             "arrival_log": self._diff().where("action = 'new'").withColumnRenamed("member_id", "id"),
@@ -120,29 +122,33 @@ def import_pulls(
     The exports are parsed once. Every version holds whole pulls only, and logs them in ``pull_log``.
     Its waves start from the published tables, and only with the units that still have pulls to come.
     """
-    numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
-    pulls, measured = stage_and_measure(numbered, last_wave=F.max("wave"))
-    if not measured["last_wave"]:
-        return
-    rows = rows_of(exports, pulls)
-    records, people, common_names = side_by_side(
-        warehouse.spark,
-        lambda: stage(skew_join(with_digest(normalize_roster(rows)), pulls, PULL), partition_by="wave"),
-        lambda: _stage_index(warehouse, pulls.where("wave = 1")),
-        lambda: has_common_names(warehouse.read("members"), rows),
-    )
-    merge = partial(merge_wave, guard_splits=guard_splits, common_names=common_names)
-
-    for numbers in batched(range(1, measured["last_wave"] + 1), waves_per_version):
-        opening = pulls.where(f"wave = {numbers[0]}")
-        if numbers[0] > 1:
-            people = _stage_index(warehouse, opening)
-        households, waves = in_units(warehouse.read("households"), opening), []
-        for in_wave in (f"wave = {number}" for number in numbers):
-            waves.append(merge(people, households, pulls.where(in_wave), records.where(in_wave)))
-            people, households = waves[-1].people, waves[-1].households
-        in_version = f"wave BETWEEN {numbers[0]} AND {numbers[-1]}"
-        merged = pulls.where(in_version)
-        _MergedPulls(
-            warehouse, merged, rows_of(exports, merged), records.where(in_version), waves, require_seen
-        ).publish()
+    with scratch_space(warehouse.spark):
+        numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
+        pulls, measured = stage_and_measure(numbered, pulls=F.count("*"), last_wave=F.max("wave"))
+        last_wave = measured["last_wave"] or 0
+        logger.info("%d pulls to import, in %d waves", measured["pulls"], last_wave)
+        if not last_wave:
+            return
+        rows, is_backlog = rows_of(exports, pulls, "wave"), last_wave > 1
+        arriving = rows.where(f"wave < {last_wave}") if is_backlog else None
+        records, people, common_names = side_by_side(
+            warehouse.spark,
+            lambda: stage(normalize_roster(rows, "wave", digest=True), partition_by="wave" if is_backlog else None),
+            lambda: _stage_index(warehouse, pulls.where("wave = 1")),
+            lambda: has_common_names(warehouse.read("members"), arriving),
+        )
+        merge = partial(merge_wave, guard_splits=guard_splits, common_names=common_names)
+
+        for numbers in batched(range(1, last_wave + 1), waves_per_version):
+            with scratch_space(warehouse.spark):
+                opening = pulls.where(f"wave = {numbers[0]}")
+                if numbers[0] > 1:
+                    people = _stage_index(warehouse, opening)
+                households, waves = in_units(warehouse.read("households"), opening), []
+                for in_wave in (f"wave = {number}" for number in numbers):
+                    waves.append(merge(people, households, pulls.where(in_wave), records.where(in_wave)))
+                    people, households = waves[-1].people, waves[-1].households
+                covered = f"wave BETWEEN {numbers[0]} AND {numbers[-1]}"
+                _MergedPulls(
+                    warehouse, pulls.where(covered), exports, records.where(covered), waves, require_seen
+                ).publish()

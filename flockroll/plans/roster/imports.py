@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockroll.operators.exports import ROW, all_pulls, latest_pulls, normalize_roster, rows_of
 from flockroll.operators.households import report_household_changes, upsert_households
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
-from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave, with_digest
+from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave
 from flockroll.operators.quality import null_rise
 from flockroll.operators.tables import in_units
 from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
@@ -85,9 +85,9 @@ def _flag_by_latest_pulls(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     needed = [*ROW, "full_name", "preferred_name", "household_name", "digest", *ADDRESS_FIELDS]
     records, people, common_names = side_by_side(
         warehouse.spark,
-        lambda: stage(with_digest(normalize_roster(rows)).select(*needed)),
+        lambda: stage(normalize_roster(rows, digest=True).select(*needed)),
         lambda: stage(index_members(members, households, arrivals)),
-        lambda: has_common_names(members, rows),
+        lambda: has_common_names(members),
     )
     return merge_wave(people, households, pulls, records, common_names=common_names).households, pulls
 

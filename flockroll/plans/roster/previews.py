@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import (
     ROW,
-    count_rows,
     households_from_roster,
     latest_pulls,
     latest_records,
@@ -23,7 +22,6 @@ from flockroll.operators.matching import (
     unmatched_members,
 )
 from flockroll.operators.merging import has_common_names, list_missing_members
-from flockroll.operators.skew import is_small
 from flockroll.operators.tables import union_all
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Tables, Warehouse, read_tables
@@ -71,8 +69,8 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Dry run of the import: publish the pending changes by kind, and return their counts per unit."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports, members, households = warehouse.read_all(*ROSTER_TABLES)
-    rows = rows_of(exports, latest_pulls(exports))
-    diff = stage(match_records(normalize_roster(rows), snapshot_members(members, households)))
+    pulls = latest_pulls(exports)
+    diff = stage(match_records(normalize_roster(rows_of(exports, pulls)), snapshot_members(members, households)))
     draft = warehouse.draft()
     saved = draft.write(
         {
@@ -81,7 +79,7 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
             "planned_renames": diff.where("action = 'renamed'"),
             "planned_inserts": diff.where("action = 'new'"),
             "planned_presence": diff.where("action != 'new'").select("unit_id", "pull_ts", "member_id").distinct(),
-            "planned_counts": summarize_diff(diff, count_rows(rows)),
+            "planned_counts": summarize_diff(diff, exports, pulls),
         }
     )
     _check_saved_counts(saved)
@@ -112,18 +110,18 @@ def missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each household of the latest pull overlaps each stored one, with the rename candidates marked."""
     exports, members, households = read_tables(spark, data_dir, *ROSTER_TABLES)
-    return measure_overlap(latest_records(exports), residents(members, households), households, small=is_small(members))
+    records = stage(latest_records(exports).select("unit_id", "full_name", "household_name"))
+    return measure_overlap(records, residents(members, households), households, small=not has_common_names(members))
 
 
 def latest_renames(
     exports: DataFrame, members: DataFrame, households: DataFrame, guard_splits: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The names and addresses in each unit's latest pull, and the household renames that they imply."""
-    rows = rows_of(exports, latest_pulls(exports))
     records, common_names = side_by_side(
         exports.sparkSession,
-        lambda: stage(normalize_roster(rows).select(*ROW, "full_name", "household_name", *ADDRESS_FIELDS)),
-        lambda: has_common_names(members, rows),
+        lambda: stage(latest_records(exports).select(*ROW, "full_name", "household_name", *ADDRESS_FIELDS)),
+        lambda: has_common_names(members),
     )
     people = residents(members, households)
     return records, decide_renames(records, people, households, guard_splits=guard_splits, common_names=common_names)

@@ -18,3 +18,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Return the running session or start one. Leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName("flockroll").config(map=RECOMMENDED_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks should share work that costs far more than the size of its input suggests."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

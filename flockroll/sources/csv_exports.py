@@ -1,34 +1,102 @@
 """Roster exports as CSV files whose columns differ in order and number.
 
-Spark's reader applies one layout to all files. So the files are read by position, header line
-included, and each row then picks its cells through the layout of its own file.
+Spark's CSV reader applies one layout to all files, and gives a file to a single task as soon as
+cells may hold line breaks. So the files are read as text, in blocks, and the lines are put together
+into records. Each record then picks its cells through the layout of its own file.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flockroll.functions.values import ordered_list
 from flockroll.schemas import CELL_HEADERS
-from flockroll.sources.scratch import stage
+from flockroll.sources.scratch import stage, stage_and_measure
 
-_FILE = "_metadata.file_path AS file"
-_PLACE = "monotonically_increasing_id() AS place"
+BLOCK = ["file", "block"]
+CSV_OPTIONS = {"escape": '"'}
 
+# A record as RFC 4180 has it: a cell is either quoted as a whole or holds no quote.
+_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\z"
 
-def _csv_files(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 
+def _occurrences(character: str, text: str) -> str:
+    return f"octet_length({text}) - octet_length(replace({text}, '{character}'))"
 
-def _most_columns(spark: SparkSession, folder: str) -> int:
-    """An upper bound on the columns of any file, from the commas in the first lines."""
-    first_lines = (
-        _csv_files(spark)
-        .text(folder)
-        .where("_metadata.file_block_start = 0 AND value != ''")
-        .selectExpr(_FILE, _PLACE, "octet_length(value) - octet_length(replace(value, ',')) AS commas")
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files, with running counts within the block of the file that each was read in.
+
+    A line ends a record if the file has had an even number of quotes up to its end. A block does not
+    know how many came before it, so ``ends`` counts the records for both cases, even and odd.
+    """
+    so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = (F.expr(f"count_if(parity = {parity} AND NOT is_blank)").over(so_far) for parity in (0, 1))
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
+            r"value IN ('', '\r') AS is_blank",
+            _occurrences('"', "value") + " AS quotes",
+        )
+        .withColumn("parity", (F.sum("quotes").over(so_far) % 2).cast("int"))
+        .withColumn("ends", F.array(*ends))
+    )
+
+
+def _chain_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: the parity of the quotes before it, the ``records`` that end in it, and the ``records_before``."""
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.groupBy(*BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), F.expr("array(max(ends[0]), max(ends[1])) AS ends"))
+        .withColumn("parity_before", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"))
+        .withColumn("records", F.expr("ends[parity_before]"))
+        .withColumn("records_before", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+        .drop("quotes", "ends")
+    )
+
+
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``text`` of each record, with its place ``seq`` in the file. The header is record 0.
+
+    A stray quote would glue rows together, so it fails the job instead.
+    """
+    checked = rf"""CASE
+        WHEN NOT contains(text, '\n') OR text RLIKE r'{WELL_FORMED}' THEN text
+        ELSE raise_error('A quote is out of place in row ' || seq || ' of ' || file)
+    END AS text"""
+    return (
+        lines.join(blocks, BLOCK)
+        .withColumn("ends_record", F.expr("parity = parity_before"))
+        .where("NOT (ends_record AND is_blank)")
+        .withColumn("line", F.expr(r"IF(ends_record AND endswith(line, '\r'), left(line, length(line) - 1), line)"))
+        .groupBy(F.expr("records_before + ends[parity_before] - int(ends_record) AS seq"), "file")
+        .agg(F.array_join(ordered_list("line", "block", "place"), "\n").alias("text"))
+        .selectExpr("file", "seq", checked)
+    )
+
+
+def _with_cells(records: DataFrame, width: int) -> DataFrame:
+    """Replace each record's text by the list of its ``width`` cells. An empty cell is null."""
+    positions = [f"_c{position}" for position in range(width)]
+    parsed = F.from_csv("text", ", ".join(f"{name} string" for name in positions), CSV_OPTIONS)
+    cells = ", ".join(f"parsed.{name}" for name in positions)
+    return records.withColumn("parsed", parsed).selectExpr("* EXCEPT (text, parsed)", f"array({cells}) AS cells")
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Per file: the position of each export cell, or null if it has no column."""
+    last = (f"max(position) FILTER (WHERE header = '{header}')" for header in CELL_HEADERS.values())
+    return (
+        headers.selectExpr("file", "posexplode(cells) AS (position, header)")
+        .withColumn("header", F.regexp_replace("header", r"^[\s\h]+|[\s\h]+$", ""))
         .groupBy("file")
-        .agg(F.min_by("commas", "place").alias("commas"))
+        .agg(F.expr(f"array({', '.join(last)}) AS positions"))
     )
-    return (first_lines.agg(F.max("commas")).first()[0] or 0) + 1
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -37,24 +105,14 @@ def read_csv_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     A row has its ``file``, its place ``seq`` in it from 1, and one column per export cell. Columns
     are found by trimmed header, the last of equal headers wins, and an absent column is null.
     """
-    positions = [f"_c{position}" for position in range(_most_columns(spark, folder))]
-    by_position = _csv_files(spark).csv(
-        folder, ", ".join(f"{name} string" for name in positions), multiLine=True, escape='"'
-    )
-    lines = stage(by_position.selectExpr(_FILE, _PLACE, *positions)).selectExpr(
-        "file", "place", f"array({', '.join(positions)}) AS cells"
-    )
-    extents = lines.groupBy("file").agg(F.min("place").alias("place"), (F.count("*") - 1).alias("row_count"))
-    backwards = F.reverse(F.transform("cells", lambda cell: F.regexp_replace(cell, r"^[\s\h\x{FEFF}]+|[\s\h]+$", "")))
-    from_end = F.transform(F.lit(list(CELL_HEADERS.values())), lambda header: F.array_position(backwards, header))
-    layouts = stage(
-        lines.join(extents, ["file", "place"]).select(
-            "file", "row_count", F.col("place").alias("header_place"), from_end.alias("from_end")
-        )
-    )
-    picked = (
-        f"nullif(get(cells, int({len(positions)} - from_end[{index}])), '') AS {name}"
-        for index, name in enumerate(CELL_HEADERS)
-    )
-    rows = lines.join(layouts, "file").where("place > header_place")
-    return rows.selectExpr("file", "place - header_place AS seq", *picked), layouts.select("file", "row_count")
+    # How files are cut into blocks depends on the executors at hand, so the cut is made once and kept.
+    lines = stage(_read_lines(spark, folder))
+    blocks = stage(_chain_blocks(lines))
+    records = _join_lines(lines, blocks)
+    headers, most = stage_and_measure(records.where("seq = 0"), commas=F.max(F.expr(_occurrences(",", "text"))))
+    width = (most["commas"] or 0) + 1
+
+    layouts = _layouts(_with_cells(headers, width))
+    picked = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(CELL_HEADERS))
+    rows = _with_cells(records.where("seq > 0").join(layouts, "file"), width).selectExpr("file", "seq", *picked)
+    return rows, blocks.groupBy("file").agg(F.expr("greatest(sum(records) - 1, 0) AS row_count"))

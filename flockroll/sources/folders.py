@@ -1,5 +1,7 @@
 """Small control files, through the same Hadoop file systems that Spark reads its data from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,3 +47,13 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a fresh name, and remove it with its content when the block ends."""
+        made = self._new_path(self._path, uuid4().hex)
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)

@@ -23,17 +23,18 @@ def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_
     """Dump a table with an ``id`` column to a new folder, in files of about ``rows_per_file`` rows."""
     file_count = max(1, ceil(rows.count() / rows_per_file))
     lines = rows.select(
-        F.pmod(F.xxhash64("id"), F.lit(file_count)).alias("id"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("line")
+        F.expr(f"int(pmod(xxhash64(id), {file_count})) AS file"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("line")
     )
-    every_file = rows.sparkSession.range(file_count).selectExpr("id", "string(NULL) AS line")
+    # Every task must get a document to write: one that has none may leave a file of zero bytes, which is not JSON.
+    every_file = rows.sparkSession.range(file_count).selectExpr("int(id) AS file", "string(NULL) AS line")
     opening, closing = (f'{{"{ENVELOPE_KEY}": [\n', "\n]}") if wrapped else ("[\n", "\n]")
     documents = (
         lines.union(every_file)
-        .repartition(file_count, "id")
-        .groupBy("id")
+        .repartitionById(file_count, "file")
+        .groupBy("file")
         .agg(F.concat(F.lit(opening), F.array_join(F.collect_list("line"), ",\n"), F.lit(closing)).alias("text"))
     )
-    documents.select("text").write.option("maxRecordsPerFile", 1).text(path)
+    documents.select("text").write.text(path)
 
 
 def read_json_dump(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -5,13 +5,19 @@ read by column and has a true size, which Spark uses to choose join strategies.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from flockroll.sources.folders import Folder
+
+_open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -30,9 +36,24 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/flockroll/{uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged in this block when it ends. Published tables stay.
+
+    A DataFrame that was built inside must be written or collected inside too.
+    """
+    with Folder(spark, f"{shared_folder(spark)}/flockroll").temporary_subfolder() as folder:
+        outer = _open_space.set(folder)
+        try:
+            yield
+        finally:
+            _open_space.reset(outer)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, for several readers or for the next step of a loop."""
-    path = new_folder(rows.sparkSession)
+    space = _open_space.get()
+    path = f"{space}/{uuid4().hex}" if space else new_folder(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -49,5 +70,5 @@ def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

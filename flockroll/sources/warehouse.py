@@ -12,6 +12,7 @@ One job at a time may publish to a folder.
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from functools import cached_property, partial
 from uuid import uuid4
@@ -23,6 +24,8 @@ from flockroll.schemas import INPUT_TABLES, LOG_TABLES, STORED_TABLES, TABLES, C
 from flockroll.sources.folders import Folder
 from flockroll.sources.scratch import new_folder, side_by_side
 
+logger = logging.getLogger(__name__)
+
 Tables = dict[str, DataFrame]
 
 # Keeps nulls visible and timestamps exact in JSON files.
@@ -109,6 +112,7 @@ class Warehouse:
         manifest = json.dumps({"version": number, "tables": tables}, indent=1)
         Folder(self.spark, f"{self.root}/_versions").create_text(f"{number:08d}.json", manifest)
         self.version, self._tables = number, tables
+        logger.info("Published version %d in %s: %s", number, self.root, ", ".join(sorted(draft.tables)))
 
     def publish(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
         """Write and commit a version in one go, and return what was written as read back."""

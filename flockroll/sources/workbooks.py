@@ -1,158 +1,212 @@
 """Roster exports as XLSX workbooks.
 
-Spark has no reader for the format, so tasks open the workbooks that Spark deals to them. A task
-unpacks only the wanted sheet and hands its cells back as text, a batch of rows at a time. Parsing
-the text is left to the same expressions as for every other export.
+Spark has no reader for the format, and a zipped sheet can only be unpacked from its start. So one
+task per workbook unpacks the wanted sheet and cuts its XML into pieces of whole rows, which is
+quick. Spark then spreads the pieces, so that a large sheet's cells are decoded by many tasks. They
+come back as text, and parsing that is left to the same expressions as for every other export.
 """
 
 import posixpath
 import re
 from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import partial
-from itertools import islice
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import cache, partial
+from typing import IO
+from xml.etree.ElementTree import Element, fromstring
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from flockroll.schemas import CELL_HEADERS, ddl
+from flockroll.schemas import CELL_HEADERS
+from flockroll.session import task_count
 from flockroll.sources.task_files import open_location
 
-SHEET_COLUMNS = {"file": "string", "sheet_row": "bigint", **dict.fromkeys(CELL_HEADERS, "string")}
-BATCH_ROWS = 4096
+PIECE_BYTES = 256 << 10
+
+# A piece of a sheet, with all that is needed to decode it: the shared texts that it uses, the
+# styles that mark dates, and the column of each export cell.
+PIECE_SCHEMA = pa.schema(
+    {
+        "file": pa.string(),
+        "row_numbers": pa.list_(pa.int64()),
+        "xml": pa.binary(),
+        "texts": pa.map_(pa.int64(), pa.string()),
+        "date_styles": pa.list_(pa.string()),
+        "from_1904": pa.bool_(),
+        "columns": pa.list_(pa.int64()),
+        "header_row": pa.int64(),
+    }
+)
+ROW_SCHEMA = pa.schema({"file": pa.string(), "sheet_row": pa.int64(), **dict.fromkeys(CELL_HEADERS, pa.string())})
 
 # The built-in number formats that show a date (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
-
-
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[Element]:
-    """The elements called ``name`` in an XML part, each forgotten once it has been looked at."""
-    with archive.open(part) as stream:
-        open_elements = []
-        for event, element in iterparse(stream, ("start", "end")):
-            if event == "start":
-                open_elements.append(element)
-                continue
-            open_elements.pop()
-            if element.tag.endswith("}" + name):
-                yield element
-                open_elements[-1].clear()
+_ROW_NUMBER = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
+_SHARED_TEXT = re.compile(rb"""t=["']s["'][^>]*>\s*<(?:\w+:)?v>\s*(\d+)""")
+
+
+def _cut(stream: IO[bytes], path: list[str], piece_bytes: int) -> Iterator[bytes]:
+    """Cut an XML document into small ones that share out its repeated elements, the last of ``path``."""
+    *parents, item = (name.encode() for name in path)
+    text = b""
+    while not (first := re.search(rb"<((?:\w+:)?)%b[\s/>]" % item, text)):
+        if not (more := stream.read(piece_bytes)):
+            return
+        text += more
+    head, text, prefix = text[: first.start()], text[first.start() :], first[1]
+    tail = b"".join(b"</%b%b>" % (prefix, name) for name in reversed(parents))
+    while more := stream.read(piece_bytes):
+        items, last_end, rest = text.rpartition(b"</%b%b>" % (prefix, item))
+        if last_end:
+            yield head + items + last_end + tail
+        text = rest + more
+    yield head + text
 
 
 def _text(item: Element) -> str:
     """The text of a string item, joined over its formatted runs and without phonetic hints."""
-    runs = [item[0]] if len(item) == 1 and not len(item[0]) else item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+    if len(item) == 1 and not len(item[0]):
+        text = item[0].text or ""
+    else:
+        text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(cell_name: str) -> int:
-    number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-class _Workbook:
-    """What is needed to read a sheet's cells: where the sheets are, the shared texts and the date styles."""
-
-    def __init__(self, archive: ZipFile):
-        self._archive = archive
-        self._book = fromstring(archive.read("xl/workbook.xml"))
-        parts = set(archive.namelist())
-        has_texts = "xl/sharedStrings.xml" in parts
-        self._texts = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")] if has_texts else []
-        self._date_styles = self._find_date_styles() if "xl/styles.xml" in parts else set()
-        settings = self._book.find("{*}workbookPr")
-        self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-
-    def _find_date_styles(self) -> set[str]:
-        styles = fromstring(self._archive.read("xl/styles.xml"))
-        formats = DATE_FORMAT_IDS | {
-            int(custom.get("numFmtId"))
-            for custom in styles.findall("{*}numFmts/{*}numFmt")
-            if re.search("[dy]", _FORMAT_LITERAL.sub("", custom.get("formatCode")), re.IGNORECASE)
-        }
-        used = styles.findall("{*}cellXfs/{*}xf")
-        return {str(number) for number, style in enumerate(used) if int(style.get("numFmtId", 0)) in formats}
-
-    def _sheet_part(self, name: str | None) -> str:
-        sheets = self._book.findall("{*}sheets/{*}sheet")
-        view = self._book.find("{*}bookViews/{*}workbookView")
-        active = sheets[0 if view is None else int(view.get("activeTab", 0))]
-        chosen = active if name is None else {sheet.get("name"): sheet for sheet in sheets}[name]
-        link_id = next(value for key, value in chosen.items() if key.endswith("}id"))
-        links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
-        target = next(link.get("Target") for link in links if link.get("Id") == link_id)
-        return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-
-    def _day(self, serial: int) -> date:
-        """The 1900 system counts a 29 February 1900 that never was, as its day 60."""
-        start = date(1904, 1, 1) if self._from_1904 else date(1899, 12, 31 if serial < 60 else 30)
-        return start + timedelta(serial)
-
-    def _value(self, cell: Element) -> str | None:
-        """A cell's stored value as the text that a CSV export would hold."""
-        stored = next((child for child in cell if child.tag.endswith(("}v", "}is"))), None)
-        kind = cell.get("t", "n")
-        if stored is None or kind == "e":
-            return None
-        if kind == "inlineStr":
-            return _text(stored)
-        if not stored.text or kind == "str":
-            return stored.text
-        if kind == "s":
-            return self._texts[int(stored.text)]
-        if kind == "d":
-            return stored.text.partition("T")[0]
-        if kind == "b":
-            return str(stored.text == "1")
-        number = float(stored.text)
-        if cell.get("s") in self._date_styles:
-            return self._day(int(number)).isoformat()
-        return str(int(number)) if number.is_integer() else repr(number)
-
-    def rows(self, sheet: str | None) -> Iterator[tuple[int, dict[int, str | None]]]:
-        """Each row's number with its values by column number. Rows and cells may leave out their address."""
-        row_number = 0
-        for row in _elements(self._archive, self._sheet_part(sheet), "row"):
-            row_number, column, values = int(row.get("r", row_number + 1)), 0, {}
-            for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
-                values[column] = self._value(cell)
-            yield row_number, values
-
-
-def _export_rows(uri: str, sheet: str | None) -> Iterator[tuple]:
-    files, path = open_location(uri)
-    try:
-        with files.open_input_file(path) as stream, ZipFile(stream) as archive:
-            rows = _Workbook(archive).rows(sheet)
-            _, headers = next(rows, (0, {}))
-            by_header = {(header or "").strip(): column for column, header in headers.items()}
-            columns = [by_header.get(header) for header in CELL_HEADERS.values()]
-            for number, values in rows:
-                yield uri, number, *map(values.get, columns)
-    except (BadZipFile, LookupError, SyntaxError) as error:
-        raise ValueError(f"Cannot read sheet {sheet or '(active)'} of {uri}: {error!r}") from error
-
-
-def _read_batches(sheet: str | None, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema((name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in SHEET_COLUMNS.items())
-    rows = (row for listing in listings for uri in listing["path"].to_pylist() for row in _export_rows(uri, sheet))
-    while batch := list(islice(rows, BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*batch)), schema=schema)
-
-
-def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None) -> DataFrame:
+@cache
+def _column_number(letters: str) -> int:
+    return _column_number(letters[:-1]) * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+
+
+def _day(serial: int, from_1904: bool) -> date:
+    """The 1900 system counts a 29 February 1900 that never was, as its day 60."""
+    start = date(1904, 1, 1) if from_1904 else date(1899, 12, 31 if serial < 60 else 30)
+    return start + timedelta(serial)
+
+
+def _value(cell: Element, namespace: str, piece: dict) -> str | None:
+    """A cell's stored value as the text that a CSV export would hold."""
+    kind = cell.get("t", "n")
+    stored = cell.find(namespace + ("is" if kind == "inlineStr" else "v"))
+    if stored is None or kind == "e":
+        return None
+    if kind == "inlineStr":
+        return _text(stored)
+    if not stored.text or kind == "str":
+        return stored.text
+    if kind == "s":
+        return piece["texts"][int(stored.text)]
+    if kind == "d":
+        return stored.text.partition("T")[0]
+    if kind == "b":
+        return str(stored.text == "1")
+    number = float(stored.text)
+    if cell.get("s") in piece["date_styles"]:
+        return _day(int(number), piece["from_1904"]).isoformat()
+    return str(int(number)) if number.is_integer() else repr(number)
+
+
+def _rows(piece: dict) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """Each row's number with its values by column number. A cell without an address follows the one before."""
+    sheet = fromstring(piece["xml"])
+    namespace = sheet.tag.removesuffix("worksheet")
+    for number, row in zip(piece["row_numbers"], sheet.iter(f"{namespace}row")):
+        column, values = 0, {}
+        for cell in row:
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            values[column] = _value(cell, namespace, piece)
+        yield number, values
+
+
+def _shared_texts(archive: ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    with archive.open("xl/sharedStrings.xml") as stream:
+        parts = map(fromstring, _cut(stream, ["sst", "si"], PIECE_BYTES))
+        return [_text(item) for part in parts for item in part.findall("{*}si")]
+
+
+def _date_styles(archive: ZipFile) -> list[str]:
+    if "xl/styles.xml" not in archive.namelist():
+        return []
+    styles = fromstring(archive.read("xl/styles.xml"))
+    formats = DATE_FORMAT_IDS | {
+        int(custom.get("numFmtId"))
+        for custom in styles.findall("{*}numFmts/{*}numFmt")
+        if re.search("[dy]", _FORMAT_LITERAL.sub("", custom.get("formatCode")), re.IGNORECASE)
+    }
+    used = styles.findall("{*}cellXfs/{*}xf")
+    return [str(number) for number, style in enumerate(used) if int(style.get("numFmtId", 0)) in formats]
+
+
+def _sheet_part(archive: ZipFile, book: Element, name: str | None) -> str:
+    sheets = book.findall("{*}sheets/{*}sheet")
+    view = book.find("{*}bookViews/{*}workbookView")
+    active = sheets[0 if view is None else int(view.get("activeTab", 0))]
+    chosen = active if name is None else {sheet.get("name"): sheet for sheet in sheets}[name]
+    link_id = next(value for key, value in chosen.items() if key.endswith("}id"))
+    links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    target = next(link.get("Target") for link in links if link.get("Id") == link_id)
+    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+
+
+def _pieces(archive: ZipFile, sheet: str | None, piece_bytes: int) -> Iterator[dict]:
+    """The pieces of one sheet. Only its header row is decoded here."""
+    book, texts = fromstring(archive.read("xl/workbook.xml")), _shared_texts(archive)
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
+    common, number = {"date_styles": _date_styles(archive), "from_1904": from_1904}, 0
+    with archive.open(_sheet_part(archive, book, sheet)) as stream:
+        for xml in _cut(stream, ["worksheet", "sheetData", "row"], piece_bytes):
+            numbers = [number := int(given or number + 1) for given in _ROW_NUMBER.findall(xml)]
+            used = {index: texts[index] for index in map(int, set(_SHARED_TEXT.findall(xml)))}
+            piece = {"row_numbers": numbers, "xml": xml, "texts": used}
+            if "columns" not in common:
+                common["header_row"], headers = next(_rows(common | piece))
+                by_header = {(header or "").strip(): column for column, header in headers.items()}
+                common["columns"] = [by_header.get(header) for header in CELL_HEADERS.values()]
+            yield common | piece
+
+
+def _unpack(sheet: str | None, piece_bytes: int, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for listing in listings for uri in listing["path"].to_pylist()):
+        files, path = open_location(uri)
+        try:
+            with files.open_input_file(path) as stream, ZipFile(stream) as archive:
+                for piece in _pieces(archive, sheet, piece_bytes):
+                    yield pa.RecordBatch.from_pylist([piece | {"file": uri}], PIECE_SCHEMA)
+        except (BadZipFile, LookupError, SyntaxError) as error:
+            raise ValueError(f"Cannot read sheet {sheet or '(active)'} of {uri}: {error!r}") from error
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        try:
+            rows = [
+                (piece["file"], number, *map(values.get, piece["columns"]))
+                for number, values in _rows(piece | {"texts": dict(piece["texts"])})
+                if number != piece["header_row"]
+            ]
+        except (LookupError, OverflowError, SyntaxError, ValueError) as error:
+            raise ValueError(f"Cannot read the cells of {piece['file']}: {error!r}") from error
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=ROW_SCHEMA)
+
+
+def read_workbooks(
+    spark: SparkSession, folder: str, sheet: str | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """The named sheet, by default the active one, of every workbook under a folder.
 
     A row has its ``file``, its ``sheet_row`` and one text column per export cell, found by trimmed header.
     """
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx").select("path")
-    return listing.mapInArrow(partial(_read_batches, sheet), ddl(SHEET_COLUMNS))
+    return (
+        spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+        .select("path")
+        .mapInArrow(partial(_unpack, sheet, piece_bytes), from_arrow_schema(PIECE_SCHEMA))
+        .repartition(task_count(spark), "file", "row_numbers")
+        .mapInArrow(_decode, from_arrow_schema(ROW_SCHEMA))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import HAS_NAME, PULL
 from flockroll.operators.history import PERSON
+from flockroll.operators.matching import NAME_KEY
 from flockroll.operators.skew import skew_join
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def follow_people(
     )
     return (
         skew_join(sightings, _deadlines(pulls, grace), PULL)
-        .withColumn("next_seen", F.lead("pull_ts").over(Window.partitionBy(*PERSON).orderBy("pull_ts")))
+        .withColumn("next_seen", F.lead("pull_ts").over(Window.partitionBy(*NAME_KEY).orderBy("pull_ts")))
         .withColumn("went_missing", F.expr("coalesce(overdue_at < next_seen, overdue_at IS NOT NULL)"))
         .where("went_missing OR next_seen IS NULL")
         .withColumnRenamed("pull_ts", "last_seen_at")

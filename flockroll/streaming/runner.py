@@ -1,13 +1,17 @@
 """Reading a table as a stream, and running a stream over what has arrived."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.schemas import TABLES, ddl
 from flockroll.sources.folders import Folder
+from flockroll.sources.scratch import scratch_space
 from flockroll.sources.warehouse import Warehouse, empty_table
 
+logger = logging.getLogger(__name__)
+
 
 def read_stream(spark: SparkSession, table: str, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of ``<data_dir>/<table>.parquet`` as a stream with the table's schema, oldest file first."""
@@ -26,9 +30,15 @@ def drain(
     """Call ``handle`` with each batch that is available, resuming where the stream called ``name`` left off."""
     # A batch belongs to the stream's private session. The union hands it to the caller's, which plans adaptively.
     anchor = empty_table(warehouse.spark, dict(stream.dtypes))
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        logger.info("Stream %s takes in batch %d", name, number)
+        with scratch_space(warehouse.spark):
+            handle(anchor.union(batch))
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, _: handle(anchor.union(batch)))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
         .start()

@@ -44,6 +44,12 @@ def test_dumps_of_both_forms_restore_exactly(spark, messy_dir, tmp_path, output_
     assert published(spark, output_dir, "tasks") == []
 
 
+def test_every_file_of_a_dump_is_json_even_if_no_row_falls_into_it(spark, messy_dir, tmp_path):
+    write_json_dump(read_table(spark, messy_dir, "callings").limit(8), f"{tmp_path}/few", rows_per_file=1)
+    documents = [json.loads(path.read_text()) for path in tmp_path.rglob("part-*")]
+    assert (len(documents), sum(map(len, documents))) == (8, 8) and [] in documents
+
+
 # Deliberately damaged dumps, made up for the test.
 @pytest.mark.parametrize(
     ("content", "message"),

@@ -3,12 +3,15 @@
 import csv
 from datetime import date
 from pathlib import Path
+from random import Random
 from zipfile import ZipFile
 
 import pytest
 
 from flockroll.plans.roster.exports import ingest_csv_exports, ingest_workbooks
+from flockroll.sources.csv_exports import read_csv_exports
 from flockroll.sources.warehouse import Warehouse
+from flockroll.sources.workbooks import read_workbooks
 from tests.builders import NOON, keyed, rows_of
 
 AWKWARD = ['a,"b"', '"', '""', '"x', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
@@ -24,7 +27,9 @@ def write_csv(folder: Path, unit: int, rows: list[list], line_end: str = "\n", e
         csv.writer(stream, lineterminator=line_end).writerows(rows)
 
 
-def test_csv_cells_survive_and_each_file_has_its_own_layout(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["128m", "41"])
+def test_csv_cells_survive_and_each_file_has_its_own_layout(spark, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.openCostInBytes": block_bytes, "spark.sql.files.minPartitionNum": "48"})
     folder = tmp_path / "csv exports"
     write_csv(folder, 1, [["Full Name", "Birthplace"], *([text, text] for text in AWKWARD), ["", ""], ["last"]])
     unknown = [f"Extra {number}" for number in range(70)]
@@ -43,6 +48,24 @@ def test_csv_cells_survive_and_each_file_has_its_own_layout(spark, tmp_path):
     ]
 
 
+def test_a_csv_file_is_shared_by_tasks_even_where_a_cell_spans_several_of_them(spark, tmp_path, settings):
+    random = Random(7)
+    texts = ["".join(random.choices(['"', "\n", "\r\n", ",", "a"], k=random.choice([1, 3, 900]))) for _ in range(60)]
+    write_csv(tmp_path, 1, [["Full Name", "Gender"], *([text, "F"] for text in texts)], "\r\n")
+    settings({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "48"})
+    assert spark.read.text(str(tmp_path / "1")).rdd.getNumPartitions() >= 48
+
+    rows, files = read_csv_exports(spark, str(tmp_path))
+    assert keyed(rows, "seq", "full_name") == dict(enumerate(texts, 1))
+    assert list(keyed(files, "file", "row_count").values()) == [len(texts)]
+
+
+def test_a_stray_quote_fails_instead_of_gluing_rows_together(spark, tmp_path):
+    (tmp_path / "1_1.csv").write_text('Full Name\nPat\n\nLee 5" tall\nKim 6" tall\n')
+    with pytest.raises(Exception, match="quote is out of place in row 2 of .*1_1.csv"):
+        ingest_csv_exports(spark, str(tmp_path))
+
+
 def test_a_csv_file_that_was_cut_short_is_not_published(spark, tmp_path, output_dir):
     write_csv(tmp_path / "in", 1, [["Full Name"], ["Test, Pat"]])
     sent = spark.sql(f"SELECT 1L AS unit_id, timestamp_micros({MICROS}) AS pull_ts, 2L AS row_count")
@@ -95,6 +118,14 @@ def test_a_cells_type_does_not_change_its_value(spark, tmp_path):
     assert keyed(shown.where("unit_id = 8"), "sheet_row", "birth_date") == {2: date(2015, 3, 8), 7: day}
 
 
+def test_a_sheet_is_decoded_in_pieces_by_several_tasks(spark, tmp_path):
+    write_workbook(tmp_path / "7.xlsx")
+    whole, in_pieces = read_workbooks(spark, str(tmp_path)), read_workbooks(spark, str(tmp_path), piece_bytes=16)
+    assert keyed(in_pieces, "sheet_row") == keyed(whole, "sheet_row")
+    assert keyed(read_workbooks(spark, str(tmp_path), "Old", 16), "sheet_row", "full_name") == {2: "Old, Al"}
+    assert in_pieces.rdd.getNumPartitions() > 1
+
+
 def test_a_sheet_can_be_chosen_by_name(spark, tmp_path):
     write_workbook(tmp_path / "7.xlsx")
     assert keyed(ingest_workbooks(spark, str(tmp_path), sheet="Old"), "sheet_row", "full_name") == {2: "Old, Al"}
