@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from flockroll.operators.pins import CLUSTER_PIXELS, MAX_ZOOM, project_pins
-from flockroll.operators.skew import is_small, max_group_rows, skew_join, top_per_key
+from flockroll.operators.sizes import is_small, max_group_rows
+from flockroll.operators.skew import skew_join, top_per_key
 from flockroll.operators.tables import union_all
 from flockroll.sources.scratch import stage, stage_and_measure
 

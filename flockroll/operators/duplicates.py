@@ -11,7 +11,8 @@ from flockroll.functions.values import ordered_list
 from flockroll.operators.chains import chain_ends
 from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import last_wins, require, with_target
-from flockroll.operators.skew import first_per_key, max_group_rows, skew_join, spread_join
+from flockroll.operators.sizes import max_group_rows
+from flockroll.operators.skew import first_per_key, skew_join, spread_join
 from flockroll.operators.tables import look_up, union_all, update_rows
 from flockroll.session import task_count
 from flockroll.sources.scratch import stage, stage_and_measure
@@ -28,6 +29,8 @@ MEMBER_LINKS = {
     "calling_assignments": ("member_id", "releasing_member_id"),
     "member_contact_changes": ("member_id",),
     "ministering_assignments": ("minister_member_id",),
+    "leadership_notes": ("member_id",),
+    "bishop_notes": ("member_id",),
 }
 
 
@@ -157,9 +160,9 @@ def repoint_attendees(visits: DataFrame, absorbed: DataFrame) -> DataFrame:
 
 
 def repoint_history(tables: dict[str, DataFrame], absorbed: DataFrame) -> dict[str, DataFrame]:
-    """Every table that points to members, with the absorbed ones replaced by their survivors."""
+    """Tables that point to members, with the absorbed ones replaced by their survivors."""
     sources = tables | {"visits": repoint_attendees(tables["visits"], absorbed)}
-    return {name: repoint(sources[name], absorbed, *links) for name, links in MEMBER_LINKS.items()}
+    return {name: repoint(rows, absorbed, *MEMBER_LINKS[name]) for name, rows in sources.items()}
 
 
 def summarize_merge(members: DataFrame, tables: dict[str, DataFrame], absorbed: DataFrame) -> DataFrame:

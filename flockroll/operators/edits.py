@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from flockroll.functions.people import contact_value, is_friend
 from flockroll.functions.values import blank_to_null, sql_list, stable_id
 from flockroll.operators.requests import REQUEST_ORDER, last_wins, latest, require, with_target
-from flockroll.operators.skew import has_hot_group, with_previous
+from flockroll.operators.sizes import has_hot_group
+from flockroll.operators.skew import with_previous
 from flockroll.operators.tables import as_rows_of, union_all, update_rows
 from flockroll.schemas import TABLES
 from flockroll.vocabulary import (

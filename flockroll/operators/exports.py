@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flockroll.functions import cells
 from flockroll.functions.values import ordered_list, sql_list
-from flockroll.operators.skew import estimated_bytes, first_per_key, is_small, skew_join
+from flockroll.operators.sizes import is_small, is_spread
+from flockroll.operators.skew import first_per_key, skew_join
 from flockroll.schemas import CELL_TYPES, MARITAL_FLAGS, ROSTER_FIELDS
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS, GENDERS
@@ -25,9 +26,6 @@ HOUSEHOLD_NAME = f"coalesce({cells.parse_text('household_name')}, full_name)"
 
 CELLS_BY_TYPE = {kind: [name for name in CELL_TYPES if CELL_TYPES[name] == kind] for kind in cells.PARSERS}
 
-# A Parquet row group of this size or more is common, and only one task can read it.
-ROW_GROUP_BYTES = 32 << 20
-
 
 def all_pulls(exports: DataFrame) -> DataFrame:
     """One row per pull, also for pulls without any record."""
@@ -97,10 +95,9 @@ def first_records(exports: DataFrame, keys: list[str], *carried: str, digest: bo
     A large archive is parsed before the shuffle, which then moves only the columns that the caller
     needs. A small one is parsed after it, since its few row groups would leave most cores idle.
     """
-    cores = exports.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(exports) < cores * ROW_GROUP_BYTES:
-        return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW, *carried, digest=digest)
-    return first_per_key(parse_cells(exports, *ROW, *carried, digest=digest), keys, ["row_no"])
+    if is_spread(exports):
+        return first_per_key(parse_cells(exports, *ROW, *carried, digest=digest), keys, ["row_no"])
+    return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW, *carried, digest=digest)
 
 
 def normalize_roster(exports: DataFrame, *carried: str, digest: bool = False) -> DataFrame:

@@ -8,12 +8,10 @@ from flockroll.operators.exports import HAS_NAME, HOUSEHOLD_NAME, PULL, first_re
 from flockroll.operators.matching import NAME_KEY
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import ROSTER_FIELDS
+from flockroll.vocabulary import COMPLETE_PERCENT
 
 PERSON = ["unit_id", "full_name"]
 
-# A pull with fewer than this many people per hundred of the previous pull's was probably cut short.
-COMPLETE_PERCENT = 80
-
 # 2**14 sketch entries give a standard error of 0.8%, and exact counts below that many values.
 SKETCH_LG_ENTRIES = 14
 

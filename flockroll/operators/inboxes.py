@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from flockroll.functions.values import is_true, or_empty, ordered_list, position_in, sql_list, translate
 from flockroll.operators.calling_lists import queued, with_calling, with_calling_and_member
 from flockroll.operators.policies import per_viewer_rank, task_reach, user_rank, visit_reach
-from flockroll.operators.skew import has_hot_group, is_small, number_rows, skew_join, spread_join, top_per_key
+from flockroll.operators.sizes import has_hot_group, is_small
+from flockroll.operators.skew import number_rows, skew_join, spread_join, top_per_key
 from flockroll.vocabulary import (
     BISHOPRIC_ROLES,
     INTERVIEW_GROUP,

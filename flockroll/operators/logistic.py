@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 MAX_ITERATIONS = 20
@@ -22,7 +22,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], regularization: f
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         "id AS label", f"{PRIOR_WEIGHT}D AS weight", *(f"0D AS {name}" for name in features)
     )
-    regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=MAX_ITERATIONS, tol=1e-4)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=regularization, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression])
     return pipeline.fit(examples.selectExpr(*prior.columns).unionByName(prior))
 

@@ -25,7 +25,8 @@ from flockroll.operators.matching import (
     roster_members,
     with_household_name,
 )
-from flockroll.operators.skew import first_per_key, largest_group, number_within_unit, skew_join
+from flockroll.operators.sizes import largest_group
+from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
 from flockroll.operators.tables import as_rows_of, look_up
 from flockroll.schemas import TABLES
 from flockroll.sources.scratch import side_by_side, stage

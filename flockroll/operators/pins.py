@@ -12,7 +12,8 @@ from flockroll.functions.geo import haversine_m, is_drawable, pixel_x, pixel_y,
 from flockroll.functions.people import shown_household_status
 from flockroll.operators.matching import roster_members
 from flockroll.operators.outreach import with_last_visit
-from flockroll.operators.skew import is_small, spread_join
+from flockroll.operators.sizes import is_small
+from flockroll.operators.skew import spread_join
 from flockroll.vocabulary import ADDRESS_FIELDS
 
 MAX_ZOOM = 19

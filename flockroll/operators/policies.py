@@ -12,6 +12,7 @@ from flockroll.functions.values import sql_list, stable_id, translate
 from flockroll.operators.requests import first_wins, require, with_actor, with_target
 from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import union_all
+from flockroll.schemas import NOTE_TABLES
 from flockroll.vocabulary import LEADERSHIP_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
 
 # Audiences, as conditions on the acting user.
@@ -36,7 +37,6 @@ ROW_POLICIES = {
     "bishop_notes": dict.fromkeys(("select", "insert", "update", "delete"), BISHOP),
 }
 
-NOTE_TABLES = ("leadership_notes", "bishop_notes")
 UNIT_TABLES = tuple(table for table in ROW_POLICIES if table not in ("callings", "profiles", *NOTE_TABLES))
 DELETABLE_TABLES = tuple(table for table in UNIT_TABLES if "delete" in ROW_POLICIES[table])
 

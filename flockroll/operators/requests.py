@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName, is_true
+from flockroll.operators.sizes import for_rereading
 from flockroll.operators.tables import look_up
 
 REQUEST_ORDER = ("requested_at", "request_id")
@@ -57,6 +58,7 @@ def require(requests: DataFrame, passed: str | None = None, **conditions: Column
 
 
 def _one_per_key(requests: DataFrame, keys: Sequence[str], pick: str, loser: str, passed: str | None) -> DataFrame:
+    requests = for_rereading(requests)
     winners = (
         requests.where("outcome IS NULL")
         .groupBy(*keys)

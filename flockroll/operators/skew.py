@@ -8,46 +8,14 @@ is safe, and otherwise one that spreads a group over many tasks. Both give the s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName
+from flockroll.operators.sizes import has_hot_group, max_group_rows
 from flockroll.session import task_count
 from flockroll.sources.scratch import stage
 
-MAX_GROUP_ROWS_SETTING = "spark.flockroll.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
-# Rows carry a random id or a person's details, which no compression shrinks much below this.
-MIN_BYTES_PER_ROW = 16
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one group a single task may take."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are computed from. No job runs, and no file is listed again."""
-    # PySpark has no public call for a plan's statistics.
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the file sizes alone show that all of ``rows`` would fit one task."""
-    return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * MIN_BYTES_PER_ROW
-
-
-def largest_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> int:
-    """The row count of the largest group; 0 without rows."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
-    """Whether some group is too large for one task."""
-    return not is_small(rows) and largest_group(rows, keys) > max_group_rows(rows.sparkSession)
-
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], limit: int, name: str = "seq"

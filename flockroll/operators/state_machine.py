@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import position_in, sql_list
-from flockroll.operators.skew import largest_group, max_group_rows, number_rows
+from flockroll.operators.sizes import for_rereading, largest_group, max_group_rows
+from flockroll.operators.skew import number_rows
 
 BLOCK_SIZE = 512
 
@@ -64,6 +65,7 @@ def replay_moves(
     legal = [[(source, target) in moves for source in slots] for target in slots]
     effects = [[target if ok else source for source, ok in enumerate(row)] for target, row in enumerate(legal)]
 
+    commands = for_rereading(commands)
     longest = largest_group(commands, [key])
     hot = longest > max_group_rows(commands.sparkSession)
     coded = commands.withColumns({"_start": position_in(start, states), "_wanted": position_in(wanted, states)})

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from flockroll.functions.payloads import json_object
 from flockroll.functions.values import sql_list
 from flockroll.operators.requests import actor_is, first_wins, latest, require, with_actor, with_target
-from flockroll.operators.skew import is_small, number_within_unit, spread_join
+from flockroll.operators.sizes import is_small
+from flockroll.operators.skew import number_within_unit, spread_join
 from flockroll.operators.tables import look_up
 from flockroll.vocabulary import ASSIGNABLE_ROLES, OFFICE_ROLES, SENIOR_ROLES
 

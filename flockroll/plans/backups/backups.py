@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.operators.tables import union_all
-from flockroll.schemas import STORED_TABLES
+from flockroll.schemas import LOG_TABLES, NOTE_TABLES, STORED_TABLES
 from flockroll.sources.folders import Folder
 from flockroll.sources.json_dumps import read_json_dump
 from flockroll.sources.mirror import copy_files, file_manifest, mirror_plan
@@ -40,9 +40,11 @@ def database_backup(
     """Copy all stored tables to the snapshot ``<output_dir>/<as_of>``, and return its verified row counts.
 
     A snapshot can be given to any job as its data folder. It appears only once the counts read back
-    agree with the sources, and backing up a date again replaces that date's snapshot alone.
+    agree with the sources, and backing up a date again replaces that date's snapshot alone. Notes
+    and logs that jobs have published are copied too, so that work resumed from it is not done twice.
     """
-    sources = Warehouse(spark, data_dir).read_by_name(*STORED_TABLES)
+    warehouse = Warehouse(spark, data_dir)
+    sources = warehouse.read_by_name(*filter(warehouse.has, STORED_TABLES | NOTE_TABLES | LOG_TABLES))
     folder = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}"
     snapshot = Warehouse(spark, folder, folder)
     draft = snapshot.draft()

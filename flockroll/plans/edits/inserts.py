@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flockroll.operators import additions, policies
 from flockroll.operators.outreach import derive_follow_up_tasks
 from flockroll.plans.request_batch import RequestBatch, new_requests
+from flockroll.schemas import NOTE_TABLES
 from flockroll.sources.warehouse import Warehouse
 from flockroll.vocabulary import ADDRESS_FIELDS, CONTACT_FIELDS
 
@@ -70,7 +71,7 @@ def confidential_notes(spark: SparkSession, data_dir: str, output_dir: str | Non
     warehouse = Warehouse(spark, data_dir, output_dir)
     users, members = warehouse.read_all("app_users", "members")
     batch = RequestBatch(warehouse, policies.judge_notes(new_requests(warehouse, "add_note"), users, members))
-    batch.publish(append={table: policies.new_notes(batch.judged, table) for table in policies.NOTE_TABLES})
+    batch.publish(append={table: policies.new_notes(batch.judged, table) for table in NOTE_TABLES})
     return batch.judged.selectExpr("request_id", "target_table", "target_id AS member_id", "outcome")
 
 

@@ -47,6 +47,6 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str
     members = warehouse.read("members")
     batch = RequestBatch(warehouse, judge_merges(new_requests(warehouse, "merge_member"), members))
     absorbed = absorptions(batch.judged)
-    history = repoint_history(warehouse.read_by_name(*MEMBER_LINKS), absorbed)
+    history = repoint_history(warehouse.read_by_name(*filter(warehouse.has, MEMBER_LINKS)), absorbed)
     written = batch.publish({"members": absorb_members(members, absorbed)} | history)
     return summarize_merge(written["members"], written, absorbed)

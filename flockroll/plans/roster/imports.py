@@ -7,12 +7,13 @@ from flockroll.operators.households import report_household_changes, upsert_hous
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
 from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave
 from flockroll.operators.quality import null_rise
+from flockroll.operators.screening import screen_pulls
 from flockroll.operators.tables import in_units
 from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
 from flockroll.plans.roster.previews import ROSTER_TABLES, latest_renames
 from flockroll.schemas import ROSTER_FIELDS
-from flockroll.sources.export_files import read_export_files
-from flockroll.sources.scratch import side_by_side, stage
+from flockroll.sources.export_files import list_export_files, read_export_files
+from flockroll.sources.scratch import scratch_space, side_by_side, stage
 from flockroll.sources.warehouse import Warehouse, read_tables
 from flockroll.vocabulary import ADDRESS_FIELDS
 
@@ -25,16 +26,24 @@ def roster_import(
     output_dir: str | None = None,
     guard_splits: bool = False,
     require_seen: bool = False,
+    only_sound: bool = False,
 ) -> DataFrame:
     """Import each unit's latest pull, and return one line per member of the resulting version.
 
     Members, households and contact changes are published together, with the counts in ``pull_log``,
     the inserted people in ``arrival_log``, and the reports ``import_missing_members`` and
     ``import_null_birth_dates``. A pull that has been imported before is left alone.
+
+    Three options make the import more careful. With ``guard_splits``, a household that is still
+    listed is never taken for renamed. With ``require_seen``, only a member's record in the pull
+    closes their contact changes. With ``only_sound``, pulls that fail ``pull_screening`` are passed over.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = warehouse.read("roster_exports")
-    pulls = not_yet_imported(warehouse, latest_pulls(exports))
+    exports = eligible = warehouse.read("roster_exports")
+    if only_sound:
+        outstanding = not_yet_imported(warehouse, all_pulls(exports))
+        eligible = screen_pulls(exports, outstanding, warehouse.read("members")).where("verdict = 'sound'")
+    pulls = not_yet_imported(warehouse, latest_pulls(eligible))
     import_pulls(warehouse, exports, pulls, guard_splits=guard_splits, require_seen=require_seen)
     return imported_members(warehouse)
 
@@ -58,11 +67,15 @@ def import_export_files(
 ) -> DataFrame:
     """Import each unit's latest pull straight from the CSV and XLSX files that clerks drop into ``export_dir``.
 
-    Files are named ``<unit_id>_<pull time in epoch microseconds>``. The rest is as in ``roster_import``.
+    Files are named ``<unit_id>_<pull time in epoch microseconds>``. Only the files of pulls that are to
+    be imported get parsed, so old ones may stay in the folder. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = stage(read_export_files(spark, export_dir, sheet))
-    import_pulls(warehouse, exports, not_yet_imported(warehouse, latest_pulls(exports)))
+    with scratch_space(spark):
+        delivered = stage(list_export_files(spark, export_dir))
+        pulls = not_yet_imported(warehouse, latest_pulls(delivered))
+        exports = stage(read_export_files(spark, export_dir, stage(rows_of(delivered, pulls)), sheet))
+        import_pulls(warehouse, exports, all_pulls(exports))
     return imported_members(warehouse)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import (
     ROW,
+    all_pulls,
     households_from_roster,
     latest_pulls,
     latest_records,
@@ -22,6 +23,7 @@ from flockroll.operators.matching import (
     unmatched_members,
 )
 from flockroll.operators.merging import has_common_names, list_missing_members
+from flockroll.operators.screening import screen_pulls
 from flockroll.operators.tables import union_all
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Tables, Warehouse, read_tables
@@ -87,6 +89,12 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
     return saved["planned_counts"]
 
 
+def pull_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pull is sound, or looks cut short or stripped of birth dates beside the stored members."""
+    exports, members = read_tables(spark, data_dir, "roster_exports", "members")
+    return screen_pulls(exports, all_pulls(exports), members)
+
+
 def new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people whom importing each unit's latest pull would insert."""
     exports, members, households = read_tables(spark, data_dir, *ROSTER_TABLES)

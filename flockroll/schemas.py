@@ -134,6 +134,12 @@ STORED_TABLES: dict[str, Columns] = {
     ),
 }
 
+# Confidential notes on members, one table per audience. These start out empty.
+NOTE_TABLES: dict[str, Columns] = dict.fromkeys(
+    ("leadership_notes", "bishop_notes"),
+    _columns("id, unit_id bigint, member_id, note, created_by, created_at timestamp"),
+)
+
 # What arrives from outside.
 INPUT_TABLES: dict[str, Columns] = {
     "roster_exports": {
@@ -170,4 +176,4 @@ LOG_TABLES: dict[str, Columns] = {
     ),
 }
 
-TABLES = STORED_TABLES | INPUT_TABLES | LOG_TABLES
+TABLES = STORED_TABLES | NOTE_TABLES | INPUT_TABLES | LOG_TABLES

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flockroll.functions.values import ordered_list
 from flockroll.schemas import CELL_HEADERS
 from flockroll.sources.scratch import stage, stage_and_measure
+from flockroll.sources.task_files import among_files
 
 BLOCK = ["file", "block"]
 CSV_OPTIONS = {"escape": '"'}
@@ -24,8 +25,8 @@ def _occurrences(character: str, text: str) -> str:
     return f"octet_length({text}) - octet_length(replace({text}, '{character}'))"
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files, with running counts within the block of the file that each was read in.
+def _read_lines(spark: SparkSession, folder: str, files: DataFrame | None) -> DataFrame:
+    """The lines of the files, with running counts within the block of the file that each was read in.
 
     A line ends a record if the file has had an even number of quotes up to its end. A block does not
     know how many came before it, so ``ends`` counts the records for both cases, even and odd.
@@ -39,9 +40,9 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
             "value AS line",
-            r"value IN ('', '\r') AS is_blank",
-            _occurrences('"', "value") + " AS quotes",
         )
+        .transform(among_files, files)
+        .selectExpr("*", r"line IN ('', '\r') AS is_blank", _occurrences('"', "line") + " AS quotes")
         .withColumn("parity", (F.sum("quotes").over(so_far) % 2).cast("int"))
         .withColumn("ends", F.array(*ends))
     )
@@ -99,14 +100,14 @@ def _layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder of exports as text. Returns the rows, and each ``file`` with its ``row_count``.
+def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a folder's exports, or some of its ``files``. Returns the rows, and each ``file`` with its ``row_count``.
 
     A row has its ``file``, its place ``seq`` in it from 1, and one column per export cell. Columns
     are found by trimmed header, the last of equal headers wins, and an absent column is null.
     """
     # How files are cut into blocks depends on the executors at hand, so the cut is made once and kept.
-    lines = stage(_read_lines(spark, folder))
+    lines = stage(_read_lines(spark, folder, files))
     blocks = stage(_chain_blocks(lines))
     records = _join_lines(lines, blocks)
     headers, most = stage_and_measure(records.where("seq = 0"), commas=F.max(F.expr(_occurrences(",", "text"))))

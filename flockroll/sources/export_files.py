@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.sources.csv_exports import read_csv_exports
+from flockroll.sources.task_files import list_files
 from flockroll.sources.workbooks import read_workbooks
 
 # A pull's path ends in <unit_id>/<pull time in epoch microseconds>.<format>, or joins the two with "_".
@@ -11,19 +12,29 @@ PULL_PATH = r"(-?\d+)[/_](-?\d+)\.\w+$"
 
 
 def number_in_path(pattern: str, group: int = 1) -> Column:
-    """The number that a pattern finds in the column ``file``. A path without one fails the job."""
+    """The number that a pattern finds in the last two parts of the path ``file``. A path without one fails the job."""
     complaint = F.concat(F.lit(f"A path does not match {pattern}: "), "file")
-    return F.coalesce(F.regexp_extract("file", pattern, group).try_cast("bigint"), F.raise_error(complaint))
+    found = F.regexp_extract(F.substring_index("file", "/", -2), pattern, group)
+    return F.coalesce(found.try_cast("bigint"), F.raise_error(complaint))
 
 
-def identify_pulls(rows: DataFrame, pattern: str = PULL_PATH) -> DataFrame:
+def _pull_in_path() -> list[Column]:
+    unit_id, micros = number_in_path(PULL_PATH, 1), number_in_path(PULL_PATH, 2)
+    return [unit_id.alias("unit_id"), F.timestamp_micros(micros).alias("pull_ts")]
+
+
+def identify_pulls(rows: DataFrame) -> DataFrame:
     """Replace ``file`` by the ``unit_id`` and ``pull_ts`` in its path."""
-    unit_id, pull_ts = number_in_path(pattern, 1), F.timestamp_micros(number_in_path(pattern, 2))
-    return rows.select(unit_id.alias("unit_id"), pull_ts.alias("pull_ts"), "*").drop("file")
+    return rows.select(*_pull_in_path(), "*").drop("file")
+
+
+def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each CSV and XLSX ``file`` under a folder with its ``unit_id`` and ``pull_ts``. None is opened."""
+    return list_files(spark, folder, "*.{csv,xlsx}").select(*_pull_in_path(), "file")
 
 
-def read_export_files(spark: SparkSession, folder: str, sheet: str | None = None) -> DataFrame:
-    """The rows of all CSV and XLSX files under a folder. ``row_no`` counts the header as row 1."""
-    from_csv = read_csv_exports(spark, folder)[0].selectExpr("* EXCEPT (seq)", "seq + 1 AS row_no")
-    from_workbooks = read_workbooks(spark, folder, sheet).withColumnRenamed("sheet_row", "row_no")
+def read_export_files(spark: SparkSession, folder: str, files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """The rows of some of the folder's listed ``files``. ``row_no`` counts the header as row 1."""
+    from_csv = read_csv_exports(spark, folder, files)[0].selectExpr("* EXCEPT (seq)", "seq + 1 AS row_no")
+    from_workbooks = read_workbooks(spark, folder, sheet, files).withColumnRenamed("sheet_row", "row_no")
     return identify_pulls(from_csv.unionByName(from_workbooks))

@@ -3,11 +3,23 @@
 from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for the object stores that Arrow knows under another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files under a folder whose name fits a glob: the ``path`` to open, and the ``file`` as scans name it."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return listing.selectExpr("path", "_metadata.file_path AS file")
+
+
+def among_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The rows whose ``file`` is one of ``files``; all rows if there is no such list."""
+    return rows if files is None else rows.join(files, "file", "left_semi")
+
+
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a full Hadoop address such as ``hdfs://host/data``."""
     scheme, _, rest = uri.partition(":")

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flockroll.schemas import INPUT_TABLES, LOG_TABLES, STORED_TABLES, TABLES, Columns, ddl
+from flockroll.schemas import INPUT_TABLES, LOG_TABLES, NOTE_TABLES, STORED_TABLES, TABLES, Columns, ddl
 from flockroll.sources.folders import Folder
 from flockroll.sources.scratch import new_folder, side_by_side
 
@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 Tables = dict[str, DataFrame]
 
+MAX_FOLDERS_PER_TABLE = 100
+
 # Keeps nulls visible and timestamps exact in JSON files.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -90,8 +92,8 @@ class Warehouse:
         """A table's current rows, read with its fixed schema."""
         if self.has(name):
             return _open(self.spark, name, self._tables[name])
-        if name in LOG_TABLES:
-            return empty_table(self.spark, LOG_TABLES[name])
+        if name in LOG_TABLES | NOTE_TABLES:
+            return empty_table(self.spark, TABLES[name])
         raise KeyError(f"No table {name!r} has been published; there are {sorted(self._tables)}")
 
     def read_all(self, *names: str) -> list[DataFrame]:
@@ -140,8 +142,8 @@ class Draft:
     ) -> DataFrame:
         """Write a table's whole next content, and return it as read back.
 
-        Columns beyond a table's fixed schema, such as the request behind a row, stay in its files
-        for auditing. They are returned here, but later readers of the table do not see them.
+        Columns beyond a table's fixed schema, such as the request behind a row, are returned here
+        for the job's own report. Later readers of the table do not see them.
         """
         path = self.reserve(name, file_format)
         options = JSON_OPTIONS if file_format == "json" else {}
@@ -151,9 +153,17 @@ class Draft:
         return self._warehouse.spark.read.load(path, file_format, rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without rewriting the rest, and return the added rows as read back."""
+        """Add rows to a table, and return them as read back.
+
+        Each append adds a folder. Now and then the earlier rows are gathered into one, so that
+        opening the table does not get slower with every run.
+        """
+        earlier = self._warehouse.paths(name)
+        if len(earlier) >= MAX_FOLDERS_PER_TABLE:
+            earlier = [f"{self._folder}/{name}-earlier"]
+            self._warehouse.read(name).write.parquet(earlier[0])
         added = self.replace(name, rows)
-        self.tables[name]["paths"] = self._warehouse.paths(name) + self.tables[name]["paths"]
+        self.tables[name]["paths"] = earlier + self.tables[name]["paths"]
         return added
 
     def write(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:

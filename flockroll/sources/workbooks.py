@@ -10,7 +10,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from datetime import date, timedelta
-from functools import cache, partial
+from functools import partial
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring
 from zipfile import BadZipFile, ZipFile
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flockroll.schemas import CELL_HEADERS
 from flockroll.session import task_count
-from flockroll.sources.task_files import open_location
+from flockroll.sources.task_files import among_files, list_files, open_location
 
 PIECE_BYTES = 256 << 10
 
@@ -77,9 +77,11 @@ def _text(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-@cache
-def _column_number(letters: str) -> int:
-    return _column_number(letters[:-1]) * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+def _column_number(cell_name: str) -> int:
+    number = 0
+    for letter in cell_name.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _day(serial: int, from_1904: bool) -> date:
@@ -117,7 +119,7 @@ def _rows(piece: dict) -> Iterator[tuple[int, dict[int, str | None]]]:
     for number, row in zip(piece["row_numbers"], sheet.iter(f"{namespace}row")):
         column, values = 0, {}
         for cell in row:
-            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            column = _column_number(cell.get("r", "")) or column + 1
             values[column] = _value(cell, namespace, piece)
         yield number, values
 
@@ -197,15 +199,20 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_workbooks(
-    spark: SparkSession, folder: str, sheet: str | None = None, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    folder: str,
+    sheet: str | None = None,
+    files: DataFrame | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """The named sheet, by default the active one, of every workbook under a folder.
+    """The named sheet, by default the active one, of the workbooks under a folder or of some of its ``files``.
 
     A row has its ``file``, its ``sheet_row`` and one text column per export cell, found by trimmed header.
     """
     return (
-        spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+        among_files(list_files(spark, folder, "*.xlsx"), files)
         .select("path")
+        .repartition(task_count(spark), "path")
         .mapInArrow(partial(_unpack, sheet, piece_bytes), from_arrow_schema(PIECE_SCHEMA))
         .repartition(task_count(spark), "file", "row_numbers")
         .mapInArrow(_decode, from_arrow_schema(ROW_SCHEMA))

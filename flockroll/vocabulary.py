@@ -8,6 +8,9 @@ REPORT_DATE = date(2026, 7, 1)
 # How long before a pull a sighting may lie and still count as "seen in that pull".
 PRESENCE_GRACE = timedelta(hours=1)
 
+# A pull that has fewer than this many people per hundred expected was probably cut short.
+COMPLETE_PERCENT = 80
+
 # Member statuses in report order, with their display labels.
 MEMBER_STATUS_LABELS = {
     "active": "Active",

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from flockroll.operators.skew import MAX_GROUP_ROWS_SETTING
+from flockroll.operators.sizes import MAX_GROUP_ROWS_SETTING
 from flockroll.session import build_session
 from flockroll.sources.warehouse import Draft, Warehouse
 from tests.builders import write_tables

@@ -122,7 +122,8 @@ def test_a_sheet_is_decoded_in_pieces_by_several_tasks(spark, tmp_path):
     write_workbook(tmp_path / "7.xlsx")
     whole, in_pieces = read_workbooks(spark, str(tmp_path)), read_workbooks(spark, str(tmp_path), piece_bytes=16)
     assert keyed(in_pieces, "sheet_row") == keyed(whole, "sheet_row")
-    assert keyed(read_workbooks(spark, str(tmp_path), "Old", 16), "sheet_row", "full_name") == {2: "Old, Al"}
+    unnumbered = read_workbooks(spark, str(tmp_path), "Old", piece_bytes=16)
+    assert keyed(unnumbered, "sheet_row", "full_name") == {2: "Old, Al"}
     assert in_pieces.rdd.getNumPartitions() > 1
 
 

@@ -14,7 +14,7 @@ from flockroll.plans.roster.imports import (
     roster_backfill,
     roster_import,
 )
-from flockroll.plans.roster.previews import household_renames, roster_import_plan
+from flockroll.plans.roster.previews import household_renames, pull_screening, roster_import_plan
 from flockroll.schemas import TABLES
 from flockroll.sources.warehouse import Warehouse, read_table, read_tables
 from flockroll.vocabulary import MOVEOUT_FLAG
@@ -181,6 +181,20 @@ def test_the_change_report_spells_out_null_lists(spark, tables, output_dir):
     assert (report["renamed_count"], report["renamed_to"]) == (0, None)
 
 
+def test_a_careful_import_passes_over_broken_pulls(spark, tables, output_dir):
+    people = [{"full_name": f"Test, {letter}", "birth_date": "7 Mar 2011"} for letter in "ABCDE"]
+    known = {"birth_date": date(2011, 3, 7), "lcr_status": "active"}
+    undated = [person | {"birth_date": "7 March 2011"} for person in people]
+    exports = pull(NOON, *people[:4]) + pull(NOON + WEEK, *people[:3]) * 2 + pull(NOON + 2 * WEEK, *undated)
+    data_dir = tables(roster_exports=exports, members=[row | known | {"id": row["full_name"]} for row in people])
+    verdicts = keyed(pull_screening(spark, data_dir), "pull_ts", "verdict")
+    assert verdicts == {NOON: "sound", NOON + WEEK: "cut_short", NOON + 2 * WEEK: "birth_dates_lost"}
+
+    roster_import(spark, data_dir, output_dir, only_sound=True)
+    assert [row["pull_ts"] for row in published(spark, output_dir, "pull_log")] == [NOON]
+    assert {row["birth_date"] for row in published(spark, output_dir, "members")} == {known["birth_date"]}
+
+
 def test_a_backfill_that_stops_and_resumes_equals_a_plain_import(spark, messy_dir, output_dir, stop_at_version):
     with stop_at_version(2):
         roster_backfill(spark, messy_dir, output_dir, waves_per_version=1)

@@ -33,9 +33,10 @@ def test_with_groups_too_large_for_one_task(spark, messy_dir, hot_groups, name):
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
 
 
-@pytest.mark.parametrize("name", ["roster_normalize", "roster_churn"])
-def test_parsing_before_the_shuffle(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr("flockroll.operators.exports.ROW_GROUP_BYTES", 0)
+@pytest.mark.parametrize("name", ["roster_normalize", "roster_churn", "roster_import", "field_edits"])
+def test_with_the_plans_for_large_tables(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("flockroll.operators.sizes.ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr("flockroll.operators.sizes.MIN_BYTES_PER_ROW", 0)
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
 
 

@@ -1,13 +1,21 @@
 """Publishing versions, scratch space, scans and the command line."""
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark import cloudpickle
 
 from flockroll.__main__ import build_parser, main
+from flockroll.operators import clustering
+from flockroll.operators.exports import latest_records
 from flockroll.plans.roster.exports import export_households
-from flockroll.sources.scratch import shared_folder, stage
+from flockroll.sources import mirror, workbooks
+from flockroll.sources.scratch import scratch_space, shared_folder, side_by_side, stage
 from flockroll.sources.warehouse import Warehouse, read_table
 from tests.builders import frame, keyed
 
@@ -35,6 +43,26 @@ def test_the_second_of_two_writers_is_refused(spark, tables, output_dir):
         second.publish()
 
 
+def test_appended_folders_are_gathered_without_losing_a_row(spark, tables, output_dir, monkeypatch):
+    monkeypatch.setattr("flockroll.sources.warehouse.MAX_FOLDERS_PER_TABLE", 2)
+    warehouse = Warehouse(spark, tables(tasks=[{"id": "a"}]), output_dir)
+    for task in "bcd":
+        warehouse.publish(append={"tasks": frame(spark, "tasks", [{"id": task}])})
+    assert len(warehouse.paths("tasks")) == 2
+    assert set(keyed(read_table(spark, output_dir, "tasks"), "id")) == set("abcd")
+
+
+def test_a_scratch_space_removes_its_own_tables_and_nothing_else(spark, tables):
+    earlier = stage(spark.range(2))
+    with scratch_space(spark):
+        inside = side_by_side(spark, *[lambda: stage(spark.range(3))] * 2)
+        kept = Warehouse(spark, tables()).publish({"numbers": inside[0]})["numbers"]
+        files = [Path(urlparse(file).path) for table in inside for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert (earlier.count(), kept.count()) == (2, 3)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
 
@@ -51,6 +79,17 @@ def test_a_job_reads_only_the_export_cells_it_needs(spark, sample_dir, capsys):
     assert "household_name" in scanned and "birth_date" not in scanned
 
 
+def test_the_scan_of_a_large_archive_is_bounded_by_the_oldest_wanted_pull(spark, messy_dir, hot_groups, capsys):
+    latest_records(read_table(spark, messy_dir, "roster_exports")).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pull_ts", capsys.readouterr().out)
+
+
+def test_task_functions_load_on_an_executor_without_the_package(tmp_path):
+    shipped = [workbooks._unpack, workbooks._decode, mirror._copy, clustering._sweep_unit, clustering._sweep_tile]
+    program = "import pickle, sys; sys.modules['flockroll'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
+
+
 def test_the_command_line_passes_typed_options_and_saves_the_result(spark, sample_dir, tmp_path):
     main(["visits_report", sample_dir, "--start", "2026-06-01", "--end", "2026-06-30", "--save", str(tmp_path / "out")])
     assert {row.visit_date.month for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {6}
