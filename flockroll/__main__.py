@@ -1,15 +1,23 @@
 """Run one job from the command line: ``python -m flockroll JOB DATA_DIR [options]``."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, BooleanOptionalAction
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from flockroll.jobs import all_jobs
+from flockroll.operators.directory import Search
 from flockroll.session import build_session
 from flockroll.sources.scratch import scratch_space
 
+
+def searches_from_json(text: str) -> dict[int, Search]:
+    """Searches given as a JSON list, such as ``[{"contains": {"city": "ton"}}]``, numbered from 1."""
+    return {number: Search(**filters) for number, filters in enumerate(json.loads(text), 1)}
+
+
 # How a job's parameter is read from the command line, by its annotation.
 OPTION_KINDS = {
     bool: {"action": BooleanOptionalAction},
@@ -19,7 +27,9 @@ OPTION_KINDS = {
     str: {},
     str | None: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
+    Mapping[int, Search]: {"type": searches_from_json, "metavar": "JSON"},
 }
 
 
@@ -31,11 +41,12 @@ def _add_parameters(parser: ArgumentParser, job: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(name, **kind)
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **kind)
+            default = datetime.now(UTC).date() if name == "as_of" else parameter.default
+            parser.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
 
 
 def build_parser() -> ArgumentParser:
-    """One subcommand per job, with the job's parameters as its options."""
+    """One subcommand per job, with the job's parameters as its options. ``--as-of`` defaults to today."""
     parser = ArgumentParser(prog="flockroll", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():

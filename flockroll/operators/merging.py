@@ -72,15 +72,15 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
     return look_up(housed, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
 
 
-def has_common_names(members: DataFrame, arriving: DataFrame | None = None) -> bool:
-    """Whether a name is too common among a unit's members to pair all who bear it.
+def has_common_names(members: DataFrame) -> bool:
+    """Whether a name is too common among a unit's members to pair all who bear it."""
+    names = members.select("unit_id", match_key().alias("full_name")).where(HAS_NAME)
+    return largest_group(names, names.columns) > MAX_PAIRED_NAMESAKES
 
-    ``arriving`` has the export rows that may become members before the last pull is merged.
-    """
-    names = members.select("unit_id", F.expr("CAST(NULL AS timestamp) AS pull_ts"), match_key().alias("full_name"))
-    if arriving is not None:
-        names = names.unionByName(arriving.select(*names.columns))
-    return largest_group(names.where(HAS_NAME), names.columns) > MAX_PAIRED_NAMESAKES
+
+def brings_common_names(records: DataFrame) -> bool:
+    """Whether importing one of the records' pulls could make a name that common."""
+    return largest_group(records, ["full_name", *PULL]) > MAX_PAIRED_NAMESAKES
 
 
 def _match(records: DataFrame, people: DataFrame) -> DataFrame:

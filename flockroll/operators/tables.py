@@ -21,6 +21,11 @@ def in_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     return skew_join(rows, units, ["unit_id"], "left_semi")
 
 
+def outside_units(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows whose ``unit_id`` does not occur in ``units``."""
+    return skew_join(rows, units, ["unit_id"], "left_anti")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, *, same_unit: bool = False, **wanted: ColumnOrName
 ) -> DataFrame:
@@ -53,3 +58,10 @@ def as_rows_of(table: str, rows: DataFrame, *extra: str) -> DataFrame:
     given = set(rows.columns)
     shaped = (f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in TABLES[table].items())
     return rows.selectExpr(*shaped, *extra)
+
+
+def require_none(offenders: DataFrame, problem: str) -> None:
+    """Fail the job if there is any offending row, and show one."""
+    example = offenders.first()
+    if example is not None:
+        raise ValueError(f"{problem}: {example.asDict()}")

@@ -66,5 +66,5 @@ def role_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = N
         partial(extract, "visits", policies.visit_reach(), "visit_title"),
         partial(extract, "tasks", policies.task_reach(), "task_title"),
     )
-    warehouse.commit(draft)
+    draft.commit()
     return union_all(extracts)

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockroll.operators.tables import union_all
+from flockroll.operators.tables import require_none, union_all
 from flockroll.schemas import LOG_TABLES, NOTE_TABLES, STORED_TABLES
 from flockroll.sources.folders import Folder
-from flockroll.sources.json_dumps import read_json_dump
+from flockroll.sources.json_dumps import read_json_dump, write_json_dump
 from flockroll.sources.mirror import copy_files, file_manifest, mirror_plan
 from flockroll.sources.scratch import new_folder, side_by_side
-from flockroll.sources.warehouse import Tables, Warehouse
+from flockroll.sources.warehouse import Draft, Tables, Warehouse
 from flockroll.vocabulary import REPORT_DATE
 
 
@@ -34,6 +34,14 @@ def _count_both(sources: Tables, copies: Tables) -> DataFrame:
     return counts.fillna("Total", ["table_name"])
 
 
+def _publish_counts(draft: Draft, counted: DataFrame) -> DataFrame:
+    """Mark a copy as complete by publishing its ``row_counts``, unless they differ from the source's."""
+    counts = draft.replace("row_counts", counted, "json")
+    require_none(counts.where("row_count != source_rows"), "The copy differs from its source")
+    draft.commit()
+    return counts.drop("source_rows")
+
+
 def database_backup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -46,15 +54,25 @@ def database_backup(
     warehouse = Warehouse(spark, data_dir)
     sources = warehouse.read_by_name(*filter(warehouse.has, STORED_TABLES | NOTE_TABLES | LOG_TABLES))
     folder = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}"
-    snapshot = Warehouse(spark, folder, folder)
-    draft = snapshot.draft()
+    draft = Warehouse(spark, folder, folder).draft()
     counted = _count_both(sources, draft.write(sources)).select(F.lit(as_of).alias("snapshot_date"), "*")
-    counts = draft.replace("row_counts", counted, "json")
-    mismatch = counts.where("row_count != source_rows").first()
-    if mismatch:
-        raise RuntimeError(f"The snapshot differs from its source: {mismatch.asDict()}")
-    snapshot.commit(draft)
-    return counts.drop("source_rows")
+    return _publish_counts(draft, counted)
+
+
+def dump_tables(spark: SparkSession, data_dir: str, dump_dir: str | None = None) -> DataFrame:
+    """Write all stored tables as JSON dumps to the new folder ``dump_dir``, and return their verified row counts.
+
+    Unlike a snapshot, a dump can be read without Spark. ``restore_dumps`` turns it back into tables.
+    """
+    sources = Warehouse(spark, data_dir).read_by_name(*STORED_TABLES)
+    folder = dump_dir or new_folder(spark)
+
+    def dump(name: str) -> DataFrame:
+        write_json_dump(sources[name], f"{folder}/{name}")
+        return read_json_dump(spark, f"{folder}/{name}", {"id": "string"})
+
+    copies = dict(zip(sources, side_by_side(spark, *(partial(dump, name) for name in sources))))
+    return _publish_counts(Warehouse(spark, folder, folder).draft(), _count_both(sources, copies))
 
 
 def restore_dumps(

@@ -42,7 +42,7 @@ def geocode_addresses(spark: SparkSession, data_dir: str, output_dir: str | None
             "members": fill_coordinates(members, located, "friend"),
         }
     )
-    warehouse.commit(draft)
+    draft.commit()
     return located
 
 
@@ -55,7 +55,7 @@ def stale_pin_repair(
     draft = warehouse.draft()
     moved = draft.replace("moved_pins", find_stale_pins(households, gazetteer, metres))
     draft.replace("households", update_rows(households, moved.select("id", "latitude", "longitude")))
-    warehouse.commit(draft)
+    draft.commit()
     return moved
 
 

@@ -32,7 +32,7 @@ def household_status_model(
         lambda: draft.write({"status_scores": scored, "status_model_quality": held_out_quality(scored)}),
         lambda: model.save(draft.reserve("status_model", MODEL_FORMAT)),
     )
-    warehouse.commit(draft)
+    draft.commit()
     return written["status_scores"].drop("baseline")
 
 
@@ -55,5 +55,5 @@ def renamed_person_model(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: draft.replace("rename_suggestions", suggest_members(matched, profiles, model)),
         lambda: model.save(draft.reserve("rename_model", MODEL_FORMAT)),
     )
-    warehouse.commit(draft)
+    draft.commit()
     return suggestions

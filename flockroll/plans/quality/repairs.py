@@ -12,6 +12,7 @@ from flockroll.operators.duplicates import (
     summarize_merge,
 )
 from flockroll.operators.quality import count_migration, migrate_households, migrate_members, trace_migration
+from flockroll.operators.tables import require_none
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.warehouse import Warehouse
 
@@ -34,10 +35,9 @@ def status_migration(spark: SparkSession, data_dir: str, output_dir: str | None
         }
     )
     counts = draft.replace("migration_counts", count_migration(stored, migrated))
-    lost = counts.groupBy("entity").agg(F.expr("sum(rows_before - rows_after) AS lost")).where("lost != 0").first()
-    if lost:
-        raise RuntimeError(f"The migration changed the number of rows: {lost.asDict()}")
-    warehouse.commit(draft)
+    totals = counts.groupBy("entity").agg(F.expr("sum(rows_before - rows_after) AS lost"))
+    require_none(totals.where("lost != 0"), "The migration changed the number of rows")
+    draft.commit()
     return trace
 
 

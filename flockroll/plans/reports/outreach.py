@@ -14,13 +14,14 @@ from flockroll.operators.outreach import (
 from flockroll.sources.warehouse import read_table, read_tables
 from flockroll.vocabulary import REPORT_DATE
 
-# The year that ends the day before the report date.
-REPORT_START = REPORT_DATE.replace(year=REPORT_DATE.year - 1)
-REPORT_END = REPORT_DATE - timedelta(days=1)
+VISITS_REPORT_DAYS = 365
 
 
-def visits_report(spark: SparkSession, data_dir: str, start: date = REPORT_START, end: date = REPORT_END) -> DataFrame:
-    """The visits of a date range with their household and attendees."""
+def visits_report(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The visits of a date range, by default the year before ``as_of``, with their household and attendees."""
+    start, end = start or as_of - timedelta(VISITS_REPORT_DAYS), end or as_of - timedelta(1)
     return report_visits(*read_tables(spark, data_dir, "visits", "members", "households"), start, end)
 
 

@@ -24,7 +24,6 @@ class RequestBatch:
     """
 
     def __init__(self, warehouse: Warehouse, judged: DataFrame):
-        self._warehouse = warehouse
         self._draft = warehouse.draft()
         self.judged = self._draft.append("request_log", judged)
 
@@ -32,5 +31,5 @@ class RequestBatch:
         """Publish the effects, the log and the rejected requests with their reasons. Returns what was written."""
         rejected = {"rejected_requests": as_rows_of("rejected_requests", rejections(self.judged))}
         written = self._draft.write(replace, (append or {}) | rejected)
-        self._warehouse.commit(self._draft)
+        self._draft.commit()
         return written

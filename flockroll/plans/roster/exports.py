@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.operators.exports import export_findings, households_from_roster, normalize_roster, parse_cells
 from flockroll.operators.history import compare_pulls, estimate_reach, record_history
+from flockroll.operators.tables import require_none
 from flockroll.sources.csv_exports import read_csv_exports
 from flockroll.sources.export_files import identify_pulls, number_in_path
 from flockroll.sources.warehouse import Warehouse, read_table
@@ -21,17 +22,14 @@ def ingest_csv_exports(
     Nothing is published unless every file's rows are all in the written table. ``expected_rows``
     may give the sender's own ``row_count`` per ``unit_id`` and ``pull_ts`` to check against too.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
     rows, files = read_csv_exports(spark, data_dir)
-    draft = warehouse.draft()
+    draft = Warehouse(spark, data_dir, output_dir).draft()
     written = draft.replace("raw_exports", identify_pulls(rows))
 
     expected = identify_pulls(files) if expected_rows is None else identify_pulls(files).unionByName(expected_rows)
     counted = expected.join(written.groupBy("unit_id", "pull_ts").count(), ["unit_id", "pull_ts"], "left")
-    mismatch = counted.where("row_count != coalesce(count, 0)").first()
-    if mismatch:
-        raise ValueError(f"A pull does not have the expected number of rows: {mismatch.asDict()}")
-    warehouse.commit(draft)
+    require_none(counted.where("row_count != coalesce(count, 0)"), "A pull does not have the expected number of rows")
+    draft.commit()
     return written
 
 

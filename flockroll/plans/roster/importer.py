@@ -1,18 +1,19 @@
 """Importing pulls into a warehouse, version by version."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.operators.exports import PULL, ROW_KEY, normalize_roster, rows_of
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
     Wave,
+    brings_common_names,
     close_contact_changes,
     describe_members,
     has_common_names,
@@ -22,8 +23,7 @@ from flockroll.operators.merging import (
     rewrite_members,
 )
 from flockroll.operators.quality import count_nulls
-from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import as_rows_of, in_units, union_all
+from flockroll.operators.tables import as_rows_of, in_units, outside_units, union_all
 from flockroll.sources.scratch import scratch_space, side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Draft, Warehouse
 
@@ -50,13 +50,25 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _MergedPulls:
-    """Pulls that ``waves`` have merged, with the raw ``exports`` and parsed ``records``, ready to be published."""
+class _Backlog:
+    """The ``pulls`` to import, each with its ``wave``, and their ``records`` as parsed from ``exports``."""
 
-    warehouse: Warehouse
-    pulls: DataFrame
     exports: DataFrame
+    pulls: DataFrame
     records: DataFrame
+
+    def part(self, *waves: int) -> "_Backlog":
+        """What belongs to the given waves."""
+        is_wanted = F.col("wave").isin(*waves)
+        return _Backlog(self.exports, self.pulls.where(is_wanted), self.records.where(is_wanted))
+
+
+@dataclass(frozen=True)
+class _MergedBacklog:
+    """A ``backlog`` that ``waves`` have merged, ready to be published."""
+
+    warehouse: Warehouse
+    backlog: _Backlog
     waves: Sequence[Wave]
     require_seen: bool
 
@@ -65,19 +77,19 @@ class _MergedPulls:
         draft = self.warehouse.draft()
         writes = (self._write_members, self._write_households, self._write_changes, self._write_logs)
         side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
-        self.warehouse.commit(draft)
+        draft.commit()
 
     def _diff(self) -> DataFrame:
         return union_all(wave.diff for wave in self.waves)
 
-    def _pull_per_unit(self, pick: str) -> DataFrame:
+    def _pull_per_unit(self, pick: Callable[[str], Column]) -> DataFrame:
         if len(self.waves) == 1:
-            return self.pulls
-        return self.pulls.groupBy("unit_id").agg(F.expr(f"{pick}(pull_ts) AS pull_ts"))
+            return self.backlog.pulls
+        return self.backlog.pulls.groupBy("unit_id").agg(pick("pull_ts").alias("pull_ts"))
 
     def _write_members(self, draft: Draft) -> None:
-        rewritten = rewrite_members(self.warehouse.read("members"), self.waves[-1], self.records)
-        members, newest = draft.replace("members", rewritten), self._pull_per_unit("max")
+        rewritten = rewrite_members(self.warehouse.read("members"), self.waves[-1], self.backlog.records)
+        members, newest = draft.replace("members", rewritten), self._pull_per_unit(F.max)
         draft.write(
             {
                 "import_missing_members": list_missing_members(members, newest),
@@ -86,17 +98,17 @@ class _MergedPulls:
         )
 
     def _write_households(self, draft: Draft) -> None:
-        elsewhere = skew_join(self.warehouse.read("households"), self.pulls, ["unit_id"], "left_anti")
+        elsewhere = outside_units(self.warehouse.read("households"), self.backlog.pulls)
         draft.replace("households", as_rows_of("households", self.waves[-1].households).unionByName(elsewhere))
 
     def _write_changes(self, draft: Draft) -> None:
         changes, members = self.warehouse.read_all("member_contact_changes", "members")
-        matched = self._diff().select(*ROW_KEY, "member_id", "action").join(self.records, ROW_KEY)
-        closed = close_contact_changes(changes, members, matched, self._pull_per_unit("min"), self.require_seen)
+        matched = self._diff().select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
+        closed = close_contact_changes(changes, members, matched, self._pull_per_unit(F.min), self.require_seen)
         draft.replace("member_contact_changes", closed.drop("closed_now"))
 
     def _write_logs(self, draft: Draft) -> None:
-        counts = summarize_diff(self._diff(), self.exports, self.pulls)
+        counts = summarize_diff(self._diff(), self.backlog.exports, self.backlog.pulls)
         logs = {
             "pull_log": counts.withColumn("outcome", F.lit("applied")),
             "arrival_log": self._diff().where("action = 'new'").withColumnRenamed("member_id", "id"),
@@ -109,13 +121,40 @@ def _stage_index(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     return stage(index_members(in_units(members, pulls), households, arrivals))
 
 
+def _prepare(
+    warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, last_wave: int
+) -> tuple[_Backlog, DataFrame, bool]:
+    """The parsed backlog, the index of the people whom its first wave meets, and whether a name is very common."""
+    members, has_several_waves = warehouse.read("members"), last_wave > 1
+    parsed = normalize_roster(rows_of(exports, pulls, "wave"), "wave", digest=True)
+    records, people, common_names = side_by_side(
+        warehouse.spark,
+        lambda: stage(parsed, partition_by="wave" if has_several_waves else None),
+        lambda: _stage_index(warehouse, pulls.where("wave = 1")),
+        lambda: has_common_names(members),
+    )
+    if has_several_waves and not common_names:
+        common_names = brings_common_names(records.where(F.col("wave") < last_wave))
+    return _Backlog(exports, pulls, records), people, common_names
+
+
+def _merge_in_turn(
+    people: DataFrame, households: DataFrame, parts: Iterable[_Backlog], **rename_options: bool
+) -> list[Wave]:
+    waves = []
+    for part in parts:
+        waves.append(merge_wave(people, households, part.pulls, part.records, **rename_options))
+        people, households = waves[-1].people, waves[-1].households
+    return waves
+
+
 def import_pulls(
     warehouse: Warehouse,
     exports: DataFrame,
     pulls: DataFrame,
-    waves_per_version: int = WAVES_PER_VERSION,
     guard_splits: bool = False,
     require_seen: bool = False,
+    waves_per_version: int = WAVES_PER_VERSION,
 ) -> None:
     """Import the given pulls of ``exports``, each unit's in time order. Without pulls nothing is published.
 
@@ -124,31 +163,15 @@ def import_pulls(
     """
     with scratch_space(warehouse.spark):
         numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
-        pulls, measured = stage_and_measure(numbered, pulls=F.count("*"), last_wave=F.max("wave"))
-        last_wave = measured["last_wave"] or 0
-        logger.info("%d pulls to import, in %d waves", measured["pulls"], last_wave)
-        if not last_wave:
+        pulls, found = stage_and_measure(numbered, pulls=F.count("*"), waves=F.expr("coalesce(max(wave), 0)"))
+        logger.info("Importing %(pulls)d pulls in %(waves)d waves", found)
+        if not found["pulls"]:
             return
-        rows, is_backlog = rows_of(exports, pulls, "wave"), last_wave > 1
-        arriving = rows.where(f"wave < {last_wave}") if is_backlog else None
-        records, people, common_names = side_by_side(
-            warehouse.spark,
-            lambda: stage(normalize_roster(rows, "wave", digest=True), partition_by="wave" if is_backlog else None),
-            lambda: _stage_index(warehouse, pulls.where("wave = 1")),
-            lambda: has_common_names(warehouse.read("members"), arriving),
-        )
-        merge = partial(merge_wave, guard_splits=guard_splits, common_names=common_names)
-
-        for numbers in batched(range(1, last_wave + 1), waves_per_version):
+        backlog, first_people, common_names = _prepare(warehouse, exports, pulls, found["waves"])
+        for numbers in batched(range(1, found["waves"] + 1), waves_per_version):
             with scratch_space(warehouse.spark):
-                opening = pulls.where(f"wave = {numbers[0]}")
-                if numbers[0] > 1:
-                    people = _stage_index(warehouse, opening)
-                households, waves = in_units(warehouse.read("households"), opening), []
-                for in_wave in (f"wave = {number}" for number in numbers):
-                    waves.append(merge(people, households, pulls.where(in_wave), records.where(in_wave)))
-                    people, households = waves[-1].people, waves[-1].households
-                covered = f"wave BETWEEN {numbers[0]} AND {numbers[-1]}"
-                _MergedPulls(
-                    warehouse, pulls.where(covered), exports, records.where(covered), waves, require_seen
-                ).publish()
+                parts = [backlog.part(number) for number in numbers]
+                people = first_people if numbers[0] == 1 else _stage_index(warehouse, parts[0].pulls)
+                households = in_units(warehouse.read("households"), parts[0].pulls)
+                waves = _merge_in_turn(people, households, parts, guard_splits=guard_splits, common_names=common_names)
+                _MergedBacklog(warehouse, backlog.part(*numbers), waves, require_seen).publish()

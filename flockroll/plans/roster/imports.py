@@ -44,26 +44,38 @@ def roster_import(
         outstanding = not_yet_imported(warehouse, all_pulls(exports))
         eligible = screen_pulls(exports, outstanding, warehouse.read("members")).where("verdict = 'sound'")
     pulls = not_yet_imported(warehouse, latest_pulls(eligible))
-    import_pulls(warehouse, exports, pulls, guard_splits=guard_splits, require_seen=require_seen)
+    import_pulls(warehouse, exports, pulls, guard_splits, require_seen)
     return imported_members(warehouse)
 
 
 def roster_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves_per_version: int = WAVES_PER_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    guard_splits: bool = False,
+    require_seen: bool = False,
+    waves_per_version: int = WAVES_PER_VERSION,
 ) -> DataFrame:
     """Import every pull that is still outstanding, each against the result of its unit's previous one.
 
     A version is published after every ``waves_per_version`` pulls per unit. A run that was stopped
-    goes on from the last version.
+    goes on from the last version. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports = warehouse.read("roster_exports")
-    import_pulls(warehouse, exports, not_yet_imported(warehouse, all_pulls(exports)), waves_per_version)
+    pulls = not_yet_imported(warehouse, all_pulls(exports))
+    import_pulls(warehouse, exports, pulls, guard_splits, require_seen, waves_per_version)
     return imported_members(warehouse)
 
 
 def import_export_files(
-    spark: SparkSession, data_dir: str, export_dir: str, output_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str,
+    output_dir: str | None = None,
+    sheet: str | None = None,
+    guard_splits: bool = False,
+    require_seen: bool = False,
 ) -> DataFrame:
     """Import each unit's latest pull straight from the CSV and XLSX files that clerks drop into ``export_dir``.
 
@@ -75,7 +87,7 @@ def import_export_files(
         delivered = stage(list_export_files(spark, export_dir))
         pulls = not_yet_imported(warehouse, latest_pulls(delivered))
         exports = stage(read_export_files(spark, export_dir, stage(rows_of(delivered, pulls)), sheet))
-        import_pulls(warehouse, exports, all_pulls(exports))
+        import_pulls(warehouse, exports, all_pulls(exports), guard_splits, require_seen)
     return imported_members(warehouse)
 
 
@@ -120,7 +132,7 @@ def import_change_report(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse = Warehouse(spark, data_dir, output_dir)
     draft = warehouse.draft()
     report = draft.replace("import_change_report", report_household_changes(*_flag_by_latest_pulls(warehouse)), "json")
-    warehouse.commit(draft)
+    draft.commit()
     return report
 
 

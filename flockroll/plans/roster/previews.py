@@ -24,7 +24,7 @@ from flockroll.operators.matching import (
 )
 from flockroll.operators.merging import has_common_names, list_missing_members
 from flockroll.operators.screening import screen_pulls
-from flockroll.operators.tables import union_all
+from flockroll.operators.tables import require_none, union_all
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Tables, Warehouse, read_tables
 from flockroll.vocabulary import ADDRESS_FIELDS
@@ -45,7 +45,7 @@ def member_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, data_dir, output_dir)
     draft = warehouse.draft()
     snapshot = draft.replace("member_snapshot", snapshot_members(*warehouse.read_all("members", "households")), "json")
-    warehouse.commit(draft)
+    draft.commit()
     return snapshot
 
 
@@ -62,9 +62,7 @@ def _check_saved_counts(saved: Tables) -> None:
     promised = ", ".join(f"'{kind}', -{count}" for kind, count in SAVED_COUNTS.items())
     counts = saved["planned_counts"].selectExpr("unit_id", f"stack({len(SAVED_COUNTS)}, {promised})")
     totals = rows.union(counts).groupBy("unit_id", "kind").agg(F.sum("surplus").alias("surplus"))
-    mismatch = totals.where("surplus != 0").first()
-    if mismatch:
-        raise RuntimeError(f"The saved change set differs from its counts: {mismatch.asDict()}")
+    require_none(totals.where("surplus != 0"), "The saved change set differs from its counts")
 
 
 def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +83,7 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
         }
     )
     _check_saved_counts(saved)
-    warehouse.commit(draft)
+    draft.commit()
     return saved["planned_counts"]
 
 

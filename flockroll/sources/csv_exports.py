@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ordered_list
+from flockroll.operators.skew import skew_join
 from flockroll.schemas import CELL_HEADERS
 from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.task_files import among_files
@@ -115,5 +116,6 @@ def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None =
 
     layouts = _layouts(_with_cells(headers, width))
     picked = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(CELL_HEADERS))
-    rows = _with_cells(records.where("seq > 0").join(layouts, "file"), width).selectExpr("file", "seq", *picked)
+    laid_out = skew_join(records.where("seq > 0"), layouts, ["file"], "left")
+    rows = _with_cells(laid_out, width).selectExpr("file", "seq", *picked)
     return rows, blocks.groupBy("file").agg(F.expr("greatest(sum(records) - 1, 0) AS row_count"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.schemas import Columns, ddl
+from flockroll.session import task_count
 from flockroll.sources.warehouse import JSON_OPTIONS
 
 ENVELOPE_KEY = "snapshot"
@@ -22,6 +23,7 @@ ROWS_PER_FILE = 10_000
 def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Dump a table with an ``id`` column to a new folder, in files of about ``rows_per_file`` rows."""
     file_count = max(1, ceil(rows.count() / rows_per_file))
+    tasks = min(file_count, task_count(rows.sparkSession))
     lines = rows.select(
         F.expr(f"int(pmod(xxhash64(id), {file_count})) AS file"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("line")
     )
@@ -30,11 +32,12 @@ def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_
     opening, closing = (f'{{"{ENVELOPE_KEY}": [\n', "\n]}") if wrapped else ("[\n", "\n]")
     documents = (
         lines.union(every_file)
-        .repartitionById(file_count, "file")
-        .groupBy("file")
+        .withColumn("task", F.col("file") % tasks)
+        .repartitionById(tasks, "task")
+        .groupBy("task", "file")
         .agg(F.concat(F.lit(opening), F.array_join(F.collect_list("line"), ",\n"), F.lit(closing)).alias("text"))
     )
-    documents.select("text").write.text(path)
+    documents.select("text").write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_dump(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

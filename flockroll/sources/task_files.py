@@ -1,10 +1,12 @@
-"""File access from inside tasks, for the formats and copies that Spark has no reader or writer for."""
+"""Dealing files to tasks and opening them there, for the formats and copies that Spark has no reader or writer for."""
 
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from flockroll.operators.skew import skew_join
+
 # Hadoop's names for the object stores that Arrow knows under another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -17,7 +19,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def among_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     """The rows whose ``file`` is one of ``files``; all rows if there is no such list."""
-    return rows if files is None else rows.join(files, "file", "left_semi")
+    return rows if files is None else skew_join(rows, files, ["file"], "left_semi")
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:

@@ -14,7 +14,7 @@ One job at a time may publish to a folder.
 import json
 import logging
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,16 +69,22 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
+        self._data_dir = Folder(spark, data_dir).uri()
         self._output_dir = output_dir
-        source = _newest_manifest(spark, data_dir) or _plain_folder(Folder(spark, data_dir).uri())
-        current = _newest_manifest(spark, output_dir) or source
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest version, which another job may have published."""
+        source = _newest_manifest(self.spark, self._data_dir) or _plain_folder(self._data_dir)
+        current = _newest_manifest(self.spark, self._output_dir) or source
         self.version = current["version"]
         self._tables = current["tables"] | {name: source["tables"][name] for name in INPUT_TABLES}
 
-    @cached_property
+    @property
     def root(self) -> str:
-        """The folder that versions are published to."""
-        return Folder(self.spark, self._output_dir).uri() if self._output_dir else new_folder(self.spark)
+        """The folder that versions are published to. A job that only reads never needs one."""
+        self._output_dir = self._output_dir or new_folder(self.spark)
+        return Folder(self.spark, self._output_dir).uri()
 
     def has(self, name: str) -> bool:
         """Whether the table is an input or has been published."""
@@ -109,7 +115,7 @@ class Warehouse:
         return Draft(self, f"{self.root}/{self.version + 1:08d}-{uuid4().hex[:12]}")
 
     def commit(self, draft: "Draft") -> None:
-        """Make everything written to the draft visible at once."""
+        """Add the manifest that makes a draft the next version. It fails if another job got there first."""
         number, tables = self.version + 1, self._tables | draft.tables
         manifest = json.dumps({"version": number, "tables": tables}, indent=1)
         Folder(self.spark, f"{self.root}/_versions").create_text(f"{number:08d}.json", manifest)
@@ -172,6 +178,10 @@ class Draft:
         writes |= {name: partial(self.append, name, rows) for name, rows in (append or {}).items()}
         return dict(zip(writes, side_by_side(self._warehouse.spark, *writes.values())))
 
+    def commit(self) -> None:
+        """Make everything that was written visible at once."""
+        self._warehouse.commit(self)
+
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read tables from a plain data folder, or from the newest version in an output folder."""

@@ -1,5 +1,6 @@
 """Jobs that follow a table as files arrive in it.
 
-Each works through what has arrived and returns; run it again to take in more. Progress is kept in
-``output_dir``, and every batch is published in a way that makes replaying it harmless.
+Each works through what has arrived and returns; run it again to take in more, or give it
+``poll_seconds`` to keep it running. Progress is kept in ``output_dir``, and every batch is published
+in a way that makes replaying it harmless.
 """

@@ -8,7 +8,7 @@ from flockroll.functions.values import blank_to_null, same_text
 from flockroll.operators.requests import latest
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import drain, read_stream, upsert
+from flockroll.streaming.runner import follow, read_stream, upsert
 from flockroll.vocabulary import CONTACT_FIELDS
 
 
@@ -38,20 +38,23 @@ def compare_with_stored(edits: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def stream_contact_edits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Take in new contact edits, upserting ``current_contacts`` after each batch. Returns that table.
 
     A copy of a request may come at any time, so the ids of all edits stay in the stream's state.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    members = warehouse.read("members")
 
     def publish(changed: DataFrame) -> None:
-        current = compare_with_stored(stage(changed), members)
+        current = compare_with_stored(stage(changed), warehouse.read("members"))
         merged = upsert(warehouse, "current_contacts", current, ["member_id", "field_name"])
         warehouse.publish({"current_contacts": merged})
 
     edits = last_edits(read_stream(spark, "app_requests", data_dir, files_per_batch))
-    drain(edits, warehouse, "contact_edits", publish, "update")
+    follow(edits, warehouse, "contact_edits", publish, "update", poll_seconds)
     return warehouse.read("current_contacts")

@@ -15,9 +15,10 @@ from flockroll.operators.exports import HAS_NAME, PULL
 from flockroll.operators.history import PERSON
 from flockroll.operators.matching import NAME_KEY
 from flockroll.operators.skew import skew_join
+from flockroll.operators.tables import in_units, outside_units
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import drain, read_stream
+from flockroll.streaming.runner import follow, read_stream
 from flockroll.vocabulary import PRESENCE_GRACE
 
 
@@ -63,16 +64,21 @@ def check_batch(warehouse: Warehouse, exports: DataFrame) -> None:
     arrived = skew_join(exports.distinct(), last_checks, ["unit_id"], "left")
     rows = stage(arrived.where("(pull_ts <= last_check) IS NOT TRUE").drop("last_check"))
     pulls = rows.select(*PULL).distinct()
-    followed = stage(follow_people(state, rows.where(HAS_NAME), checked.unionByName(pulls)))
+    all_checks = in_units(checked, pulls).unionByName(pulls)
+    followed = stage(follow_people(in_units(state, pulls), rows.where(HAS_NAME), all_checks))
     next_state = followed.where("next_seen IS NULL").selectExpr(*PERSON, "last_seen_at", "went_missing AS is_missing")
     warehouse.publish(
-        replace={"presence_state": next_state},
+        replace={"presence_state": next_state.unionByName(outside_units(state, pulls))},
         append={"presence_events": presence_events(followed), "presence_checks": pulls},
     )
 
 
 def stream_presence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Check each arriving pull for people who went missing or came back. Returns all events so far.
 
@@ -80,5 +86,5 @@ def stream_presence(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     names = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL, "full_name")
-    drain(names, warehouse, "presence", partial(check_batch, warehouse))
+    follow(names, warehouse, "presence", partial(check_batch, warehouse), poll_seconds=poll_seconds)
     return warehouse.read("presence_events")

@@ -10,7 +10,7 @@ from flockroll.operators.tables import as_rows_of
 from flockroll.plans.roster.importer import import_pulls, imported_members, with_last_applied
 from flockroll.sources.scratch import stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import drain, read_stream
+from flockroll.streaming.runner import follow, read_stream
 
 
 def judge_arrivals(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
@@ -24,23 +24,31 @@ def judge_arrivals(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     )
 
 
-def sync_batch(warehouse: Warehouse, exports: DataFrame) -> None:
+def sync_batch(warehouse: Warehouse, exports: DataFrame, **import_options: bool) -> None:
     """Import a batch of whole pulls, and log the overtaken ones as skipped."""
     pulls, counts = stage_and_measure(judge_arrivals(warehouse, exports), overtaken=F.count_if("overtaken"))
-    import_pulls(warehouse, exports, pulls.where("NOT overtaken"))
+    import_pulls(warehouse, exports, pulls.where("NOT overtaken"), **import_options)
     if counts["overtaken"]:
         skipped = pulls.where("overtaken").withColumn("outcome", F.lit("skipped"))
         warehouse.publish(append={"pull_log": as_rows_of("pull_log", skipped)})
 
 
 def stream_roster_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    guard_splits: bool = False,
+    require_seen: bool = False,
 ) -> DataFrame:
     """Import each arriving pull once, unless a newer one got there first. Returns one line per member.
 
     A pull must not be spread over several batches. ``pull_log`` records each as applied or skipped.
+    The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports = read_stream(spark, "roster_exports", data_dir, files_per_batch)
-    drain(exports, warehouse, "roster_sync", partial(sync_batch, warehouse))
+    sync = partial(sync_batch, warehouse, guard_splits=guard_splits, require_seen=require_seen)
+    follow(exports, warehouse, "roster_sync", sync, poll_seconds=poll_seconds)
     return imported_members(warehouse)

@@ -1,4 +1,4 @@
-"""Reading a table as a stream, and running a stream over what has arrived."""
+"""Reading a table as a stream, and running a stream batch by batch."""
 
 import logging
 from collections.abc import Callable
@@ -24,23 +24,33 @@ def read_stream(spark: SparkSession, table: str, data_dir: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None], mode: str = "append"
+def follow(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame], None],
+    mode: str = "append",
+    poll_seconds: int | None = None,
 ) -> None:
-    """Call ``handle`` with each batch that is available, resuming where the stream called ``name`` left off."""
+    """Call ``handle`` with each batch, resuming where the stream called ``name`` left off.
+
+    Returns once all that has arrived is handled or, with ``poll_seconds``, when the stream is stopped.
+    """
     # A batch belongs to the stream's private session. The union hands it to the caller's, which plans adaptively.
     anchor = empty_table(warehouse.spark, dict(stream.dtypes))
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         logger.info("Stream %s takes in batch %d", name, number)
+        warehouse.refresh()
         with scratch_space(warehouse.spark):
             handle(anchor.union(batch))
 
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:

@@ -8,7 +8,7 @@ from flockroll.functions.dates import recency_band
 from flockroll.operators.outreach import last_visits
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import drain, read_stream, upsert
+from flockroll.streaming.runner import follow, read_stream, upsert
 from flockroll.vocabulary import REPORT_DATE
 
 
@@ -28,6 +28,7 @@ def stream_visit_recency(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """Take in newly logged visits, publishing ``visit_recency`` after each batch. Returns it as of now.
@@ -35,12 +36,14 @@ def stream_visit_recency(
     Visits are often logged weeks late, so there is no watermark. The state is one row per household.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    households = warehouse.read("households")
+
+    def recency(totals: DataFrame) -> DataFrame:
+        return household_recency(warehouse.read("households"), totals, as_of)
 
     def publish(changed: DataFrame) -> None:
         totals = upsert(warehouse, "visit_totals", stage(changed), ["id"])
-        warehouse.publish({"visit_totals": totals, "visit_recency": household_recency(households, totals, as_of)})
+        warehouse.publish({"visit_totals": totals, "visit_recency": recency(totals)})
 
     running_totals = last_visits(read_stream(spark, "visits", data_dir, files_per_batch))
-    drain(running_totals, warehouse, "visit_recency", publish, "update")
-    return household_recency(households, warehouse.read("visit_totals"), as_of)
+    follow(running_totals, warehouse, "visit_recency", publish, "update", poll_seconds)
+    return recency(warehouse.read("visit_totals"))

@@ -35,14 +35,15 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def deliver(data_dir: str | Path, name: str, rows: list[dict]) -> None:
-    """Add a file to a table's folder, with a later modification time than the files already there."""
+    """Add a whole file to a table's folder, with a later modification time than the files already there."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     times = [path.stat().st_mtime for path in folder.iterdir()]
-    path = folder / f"{len(times):04d}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
+    hidden = folder / ".arriving"
+    pq.write_table(arrow_table(name, rows), hidden)
     if times:
-        os.utime(path, (max(times) + 1, max(times) + 1))
+        os.utime(hidden, (max(times) + 1, max(times) + 1))
+    hidden.rename(folder / f"{len(times):04d}.parquet")
 
 
 def write_tables(data_dir: Path, **rows: list[dict]) -> str:

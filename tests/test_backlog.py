@@ -31,11 +31,11 @@ def test_every_request_is_handled_once_although_the_run_stops(spark, messy_dir,
 
 def test_notes_follow_a_merge_and_work_resumed_from_a_backup_is_not_redone(spark, tables, output_dir, tmp_path):
     note = {"verb": "insert", "actor_id": "bishop", "target_id": "twin", "new_value": "Moved here in May"}
-    merge = {"target_id": "twin", "new_value": "pat"}
+    merge = requests("merge_member", "members", {"target_id": "twin", "new_value": "pat"}, first_id=2)
     data_dir = tables(
         members=[{"id": name, "full_name": "Test, Pat"} for name in ("pat", "twin")],
         app_users=[{"id": "bishop", "role": "bishop"}],
-        app_requests=requests("add_note", "bishop_notes", note) + requests("merge_member", "members", merge, first_id=2),
+        app_requests=requests("add_note", "bishop_notes", note) + merge,
     )
     apply_all_requests(spark, data_dir, output_dir)
     database_backup(spark, output_dir, f"{tmp_path}/backups")

@@ -7,8 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from flockroll.plans.backups.backups import database_backup, mirror_folder, restore_dumps
-from flockroll.schemas import TABLES
+from flockroll.plans.backups.backups import database_backup, dump_tables, mirror_folder, restore_dumps
+from flockroll.schemas import STORED_TABLES, TABLES
 from flockroll.sources.json_dumps import read_json_dump, write_json_dump
 from flockroll.sources.mirror import mirror_plan
 from flockroll.sources.warehouse import Warehouse, read_table
@@ -44,6 +44,13 @@ def test_dumps_of_both_forms_restore_exactly(spark, messy_dir, tmp_path, output_
     assert published(spark, output_dir, "tasks") == []
 
 
+def test_a_dumped_database_restores_exactly(spark, messy_dir, tmp_path, output_dir):
+    dump_tables(spark, messy_dir, f"{tmp_path}/dumps")
+    restore_dumps(spark, f"{tmp_path}/dumps", output_dir)
+    for name in STORED_TABLES:
+        assert_same_rows(published(spark, output_dir, name), load_rows(messy_dir, name))
+
+
 def test_every_file_of_a_dump_is_json_even_if_no_row_falls_into_it(spark, messy_dir, tmp_path):
     write_json_dump(read_table(spark, messy_dir, "callings").limit(8), f"{tmp_path}/few", rows_per_file=1)
     documents = [json.loads(path.read_text()) for path in tmp_path.rglob("part-*")]

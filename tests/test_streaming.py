@@ -1,13 +1,16 @@
 """Streams must end where their batch definition does, however the input is cut up and wherever they stop."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from time import monotonic, sleep
 
 from flockroll.plans.sql import load_sql
+from flockroll.sources.warehouse import Warehouse
 from flockroll.streaming.contact_values import stream_contact_edits
 from flockroll.streaming.presence import stream_presence
 from flockroll.streaming.roster_sync import stream_roster_sync
 from flockroll.streaming.visit_recency import stream_visit_recency
-from tests.builders import NOON, WEEK, deliver, published, pull, rows_of
+from tests.builders import NOON, WEEK, deliver, frame, keyed, published, pull, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.messy import messy_tables
 from tests.plain_import import PlainImport
@@ -71,3 +74,26 @@ def test_late_and_repeated_contact_edits(spark, tables, output_dir, stop_at_vers
         stream_contact_edits(spark, data_dir, output_dir)
     deliver(data_dir, "app_requests", rows["app_requests"][900:])
     assert_matches_sql(stream_contact_edits(spark, data_dir, output_dir), load_sql("stream_contact_edits"), data_dir)
+
+
+def test_a_running_stream_builds_on_what_other_jobs_publish_between_its_batches(spark, tables, output_dir):
+    homes = [{"id": name, "household_name": name} for name in ("old", "new")]
+    data_dir = tables(households=homes[:1], visits=[{"id": "first", "household_id": "old"}])
+
+    def wait_for(version: int) -> Warehouse:
+        deadline = monotonic() + 120
+        while (warehouse := Warehouse(spark, data_dir, output_dir)).version < version:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+        return warehouse
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_visit_recency, spark, data_dir, output_dir, poll_seconds=1)
+        try:
+            wait_for(1).publish({"households": frame(spark, "households", homes)})
+            deliver(data_dir, "visits", [{"id": "second", "household_id": "new"}])
+            recency = wait_for(3).read("visit_recency")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert keyed(recency, "household_id", "visit_count") == {"old": 1, "new": 1}

@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 
 from flockroll.__main__ import build_parser, main
 from flockroll.operators import clustering
+from flockroll.operators.directory import Search
 from flockroll.operators.exports import latest_records
 from flockroll.plans.roster.exports import export_households
 from flockroll.sources import mirror, workbooks
@@ -94,3 +96,10 @@ def test_the_command_line_passes_typed_options_and_saves_the_result(spark, sampl
     main(["visits_report", sample_dir, "--start", "2026-06-01", "--end", "2026-06-30", "--save", str(tmp_path / "out")])
     assert {row.visit_date.month for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {6}
     assert "roster_import" in build_parser().format_help()
+
+
+def test_the_command_line_reads_searches_and_reports_on_today():
+    parser, today = build_parser(), datetime.now(UTC).date()
+    options = parser.parse_args(["household_search", "data", "--searches", '[{"contains": {"city": "ton"}}]'])
+    assert options.searches == {1: Search(contains={"city": "ton"})}
+    assert (today - parser.parse_args(["task_inbox", "data"]).as_of).days in (0, 1)
