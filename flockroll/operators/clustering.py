@@ -24,6 +24,7 @@ from flockroll.operators.pins import CLUSTER_PIXELS, MAX_ZOOM, project_pins
 from flockroll.operators.sizes import is_small, max_group_rows
 from flockroll.operators.skew import skew_join, top_per_key
 from flockroll.operators.tables import union_all
+from flockroll.session import task_count
 from flockroll.sources.scratch import stage, stage_and_measure
 
 STREET_ZOOM = 14
@@ -31,6 +32,7 @@ STREET_ZOOM = 14
 # Drawing order: households before Friends, then by name.
 TURN = ("is_friend", "name", "pin_id")
 POINT = ("unit_id", *TURN, "x", "y")
+TILE = ("unit_id", "tile_x", "tile_y")
 SQUARED_DISTANCE = "(x - anchor_x) * (x - anchor_x) + (y - anchor_y) * (y - anchor_y)"
 
 # A cell is so small that all its pins are within the radius of each other, and it holds one anchor at most.
@@ -177,7 +179,7 @@ def _assign_by_tiles(points: DataFrame, radius: float) -> DataFrame:
     schema = StructType(list(bare.schema)).add("is_anchor", BooleanType())
     unsettled, found = bare, []
     while True:
-        tiles = _tiles(unsettled, radius).groupBy("unit_id", "tile_x", "tile_y")
+        tiles = _tiles(unsettled, radius).repartition(task_count(points.sparkSession), *TILE).groupBy(*TILE)
         swept = tiles.applyInArrow(lambda tile: _sweep_tile(radius, tile), schema)
         verdicts, counts = stage_and_measure(swept, doubts=F.count_if(~F.col("is_anchor")))
         found.append(verdicts.where("is_anchor"))

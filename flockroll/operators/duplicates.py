@@ -71,7 +71,7 @@ def near_names(names: DataFrame, block: list[str], small: bool = False) -> DataF
     """
     steps = range(-1, MAX_NAME_DISTANCE + 1)
     growths = [(a, b) for a in steps for b in steps if a + b >= 0 and abs(a) + abs(b) <= MAX_NAME_DISTANCE]
-    names = names.repartition(task_count(names.sparkSession), *names.columns)
+    names = names.repartition(task_count(names.sparkSession))
     longer = _remainders(names, growths).selectExpr("remainder", "name AS other_name")
     different = (
         spread_join(longer, _remainders(names, [(0, 0)]), ["remainder"], small)
@@ -101,9 +101,9 @@ def find_duplicate_candidates(members: DataFrame) -> DataFrame:
 
     by_given = spread_join(left, right, [*BIRTHDAY, "given"], small).where("a.id < b.id")
     near = near_names(people.select(*BIRTHDAY, "name").distinct(), BIRTHDAY, small)
-    by_distance = spread_join(
-        left.drop("given").join(near, [*BIRTHDAY, "name"]), right.drop("given"), [*BIRTHDAY, "other_name"], small
-    ).where("(a.given = b.given) IS NOT TRUE AND (a.id < b.id OR a.name != b.name)")
+    seekers = left.drop("given").join(near if small else stage(near), [*BIRTHDAY, "name"])
+    near_pairs = spread_join(seekers, right.drop("given"), [*BIRTHDAY, "other_name"], small)
+    by_distance = near_pairs.where("(a.given = b.given) IS NOT TRUE AND (a.id < b.id OR a.name != b.name)")
     return union_all(pairs.select(*BIRTHDAY, "a", "b") for pairs in (by_given, by_distance)).selectExpr(
         "least(a.id, b.id) AS id_a",
         "greatest(a.id, b.id) AS id_b",

@@ -44,13 +44,8 @@ def is_large(rows: DataFrame) -> bool:
 
 
 def is_spread(rows: DataFrame) -> bool:
-    """Whether ``rows`` come in enough partitions for most cores. They are counted only if the size does not tell."""
-    if is_large(rows):
-        return True
-    if is_small(rows):
-        return False
-    filled_partitions = rows.select(F.spark_partition_id()).distinct().count()
-    return 2 * filled_partitions > rows.sparkSession.sparkContext.defaultParallelism
+    """Whether the scan behind ``rows`` is sure to give every core a part."""
+    return is_large(rows) or len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
 
 
 def for_rereading(rows: DataFrame) -> DataFrame:

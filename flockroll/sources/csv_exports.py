@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from flockroll.functions.values import ordered_list
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import CELL_HEADERS
-from flockroll.sources.scratch import stage, stage_and_measure
+from flockroll.sources.scratch import stage
 from flockroll.sources.task_files import among_files
 
 BLOCK = ["file", "block"]
-CSV_OPTIONS = {"escape": '"'}
 
 # A record as RFC 4180 has it: a cell is either quoted as a whole or holds no quote.
-_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
-WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_STRICT_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+WELL_FORMED = rf"\A{_STRICT_CELL}(?:,{_STRICT_CELL})*+\z"
+
+# A cell with its comma. Group 2 is its text, within the quotes if it has any.
+NEXT_CELL = r'\G("?)((?<=")(?:[^"]++|"")*+|(?<!")[^,]*+)\1,'
 
 
 def _occurrences(character: str, text: str) -> str:
@@ -65,29 +67,37 @@ def _chain_blocks(lines: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The ``text`` of each record, with its place ``seq`` in the file. The header is record 0.
 
-    A stray quote would glue rows together, so it fails the job instead.
+    Only the few records of several lines are shuffled. A stray quote would glue rows together, so it
+    fails the job instead.
     """
-    checked = rf"""CASE
-        WHEN NOT contains(text, '\n') OR text RLIKE r'{WELL_FORMED}' THEN text
-        ELSE raise_error('A quote is out of place in row ' || seq || ' of ' || file)
-    END AS text"""
-    return (
+    numbered = (
         lines.join(blocks, BLOCK)
         .withColumn("ends_record", F.expr("parity = parity_before"))
         .where("NOT (ends_record AND is_blank)")
-        .withColumn("line", F.expr(r"IF(ends_record AND endswith(line, '\r'), left(line, length(line) - 1), line)"))
-        .groupBy(F.expr("records_before + ends[parity_before] - int(ends_record) AS seq"), "file")
-        .agg(F.array_join(ordered_list("line", "block", "place"), "\n").alias("text"))
-        .selectExpr("file", "seq", checked)
+        .selectExpr(
+            *BLOCK,
+            "place",
+            "records_before + ends[parity_before] - int(ends_record) AS seq",
+            r"IF(ends_record AND endswith(line, '\r'), left(line, length(line) - 1), line) AS text",
+            "ends_record AND quotes % 2 = 0 AS is_whole",
+        )
+    )
+    complaint = "raise_error('A quote is out of place in row ' || seq || ' of ' || file)"
+    joined = (
+        numbered.where("NOT is_whole")
+        .groupBy("seq", "file")
+        .agg(F.array_join(ordered_list("text", "block", "place"), "\n").alias("text"))
+        .selectExpr("file", "seq", f"IF(text RLIKE r'{WELL_FORMED}', text, {complaint}) AS text")
     )
+    return numbered.where("is_whole").select(*joined.columns).unionByName(joined)
 
 
-def _with_cells(records: DataFrame, width: int) -> DataFrame:
-    """Replace each record's text by the list of its ``width`` cells. An empty cell is null."""
-    positions = [f"_c{position}" for position in range(width)]
-    parsed = F.from_csv("text", ", ".join(f"{name} string" for name in positions), CSV_OPTIONS)
-    cells = ", ".join(f"parsed.{name}" for name in positions)
-    return records.withColumn("parsed", parsed).selectExpr("* EXCEPT (text, parsed)", f"array({cells}) AS cells")
+def _split_cells(records: DataFrame) -> DataFrame:
+    """Add the list of each record's ``cells``, in which quotes are still doubled.
+
+    ``from_csv`` would need the number of columns in advance, and it loses NUL and what follows U+FFFF.
+    """
+    return records.withColumn("cells", F.regexp_extract_all(F.expr("text || ','"), F.lit(NEXT_CELL), 2))
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
@@ -111,11 +121,11 @@ def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None =
     lines = stage(_read_lines(spark, folder, files))
     blocks = stage(_chain_blocks(lines))
     records = _join_lines(lines, blocks)
-    headers, most = stage_and_measure(records.where("seq = 0"), commas=F.max(F.expr(_occurrences(",", "text"))))
-    width = (most["commas"] or 0) + 1
-
-    layouts = _layouts(_with_cells(headers, width))
-    picked = (f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(CELL_HEADERS))
+    layouts = stage(_layouts(_split_cells(records.where("seq = 0"))))
+    picked = (
+        f"""nullif(replace(get(cells, positions[{index}]), '""', '"'), '') AS {name}"""
+        for index, name in enumerate(CELL_HEADERS)
+    )
     laid_out = skew_join(records.where("seq > 0"), layouts, ["file"], "left")
-    rows = _with_cells(laid_out, width).selectExpr("file", "seq", *picked)
+    rows = _split_cells(laid_out).selectExpr("file", "seq", *picked)
     return rows, blocks.groupBy("file").agg(F.expr("greatest(sum(records) - 1, 0) AS row_count"))

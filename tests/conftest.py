@@ -16,7 +16,12 @@ from tests.messy import messy_tables
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session far from UTC, to show that no result depends on the time zone."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Auckland"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

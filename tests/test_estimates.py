@@ -1,8 +1,9 @@
 """Sketches against exact counts, and models against held-out or known answers."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
+from random import Random
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -14,7 +15,7 @@ from flockroll.plans.roster.exports import approx_roster_reach
 from flockroll.plans.sql import load_sql
 from flockroll.sources.warehouse import Warehouse
 from flockroll.vocabulary import REPORT_DATE
-from tests.builders import keyed, load_rows, published, rows_of
+from tests.builders import NOON, keyed, load_rows, published, pull, rows_of
 from tests.comparing import run_sql
 
 
@@ -45,15 +46,17 @@ def test_reach_is_close_for_large_archives_and_blind_to_repeats(spark):
     assert keyed(estimate_reach(exports.union(exports).repartition(5)), "week_start") == once
 
 
-def test_gap_quantiles_are_within_a_percent_of_their_rank(spark, sample_dir):
+@pytest.mark.parametrize("folder", ["messy_dir", "sample_dir"])
+def test_gap_quantiles_are_within_a_percent_of_their_rank(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
     days, gaps = defaultdict(set), defaultdict(list)
-    for visit in load_rows(sample_dir, "visits"):
+    for visit in load_rows(data_dir, "visits"):
         if visit["visit_date"] and visit["visit_date"] <= REPORT_DATE:
             days[visit["household_id"]].add(visit["visit_date"])
-    for home in load_rows(sample_dir, "households"):
+    for home in load_rows(data_dir, "households"):
         for earlier, later in pairwise(sorted(days[home["id"]])):
             gaps[home["activity_status"] or "Unknown"].append((later - earlier).days)
-    estimates = keyed(approx_visit_gaps(spark, sample_dir), "status")
+    estimates = keyed(approx_visit_gaps(spark, data_dir), "status")
     assert {status: row["gap_count"] for status, row in estimates.items()} == {s: len(g) for s, g in gaps.items()}
     for status, values in gaps.items():
         for percent in (50, 90, 99):
@@ -85,6 +88,31 @@ def test_the_status_model_beats_the_share_of_callings(spark, data_root, output_d
     assert len(PipelineModel.load(*Warehouse(spark, output_dir).paths("status_model")).stages) == 2
 
 
+def test_the_status_model_finds_a_planted_sign_among_odd_rows(spark, tables):
+    random, households, members = Random(8), [], []
+    for number in range(400):
+        status = random.choice(["Active", "Active", "Less Active", "Not Active", "Unknown", "", None])
+        households.append({"id": f"{number:x}", "household_name": str(number), "activity_status": status})
+        for place in range(random.choice([0, 1, 2, 2, 3])):
+            shows_sign = random.random() < (0.9 if status == "Active" else 0.1)
+            recommend = "Active" if shows_sign else random.choice(["Expired", "", None])
+            noise = {"callings": random.choice([None, "", "Organist"]), "gender": random.choice(["M", "f", None])}
+            links = {"id": f"{number}/{place}", "household_id": f"{number:x}"}
+            members.append(links | noise | {"temple_recommend_status": recommend})
+    visits = [{"id": "undated", "household_id": "1"}, {"id": "future", "household_id": "2", "visit_date": date.max}]
+
+    scored = rows_of(household_status_model(spark, tables(households=households, members=members, visits=visits)))
+    assert sorted(row["id"] for row in scored) == sorted(home["id"] for home in households if home["activity_status"])
+    assert roc_auc([(row["label"], row["score"]) for row in scored if row["split"] == "test"]) > 0.85
+
+
+@pytest.mark.parametrize("statuses", [[], ["Unknown"], ["Active", "Active", "Unknown"]])
+def test_the_status_model_needs_no_examples_of_both_labels(spark, tables, statuses):
+    households = [{"id": letter, "activity_status": status} for letter, status in zip("abc", statuses)]
+    scores = keyed(household_status_model(spark, tables(households=households)), "id", "score")
+    assert len(scores) == len(statuses) and all(0 < score < 1 for score in scores.values())
+
+
 def test_held_out_labels_and_member_statuses_do_not_affect_scores(spark, messy_dir, tables):
     flipped = {"Active": "Not Active", "Not Active": "Active", "Less Active": "Active"}
     households = load_rows(messy_dir, "households")
@@ -97,6 +125,30 @@ def test_held_out_labels_and_member_statuses_do_not_affect_scores(spark, messy_d
     assert after == pytest.approx(before)
 
 
+def test_planted_renames_are_found_and_newborn_siblings_are_not_taken_for_them(spark, tables):
+    members, sheet, expected = [], [], {}
+    # Made-up people in families of four. Every tenth marries, and their family has a new child.
+    for number in range(120):
+        days = {"birth_date": date(1980, 1, 1) + timedelta(number), "move_in_date": date(1990 + number // 4, 1, 1)}
+        texts = {"gender": "MF"[number % 2], "address": f"{number // 4} Elm St", "birthplace": ["", None][number % 2]}
+        members.append({"id": str(number), "full_name": f"Test, {number}"} | days | texts)
+        row = {"full_name": f"Test, {number}"} | {name: day.isoformat() for name, day in days.items()} | texts
+        if number % 10:
+            sheet.append(row)
+        else:
+            married, newborn = f"Wed, {number}", f"Test, Baby {number}"
+            sheet += [row | {"full_name": married}, row | {"full_name": newborn, "birth_date": "1 May 2026"}]
+            expected |= {married: str(number), newborn: None}
+    exports = pull(NOON, *sheet, {"full_name": "No details"}, {}) * 2
+    suggestions = renamed_person_model(spark, tables(members=members, roster_exports=exports))
+    assert keyed(suggestions, "full_name", "member_id") == expected | {"No details": None}
+
+
+def test_nobody_is_suggested_without_members_to_learn_from(spark, tables):
+    suggestions = renamed_person_model(spark, tables(roster_exports=pull(NOON, {"full_name": "New, Nat"})))
+    assert keyed(suggestions, "full_name", "member_id") == {"New, Nat": None}
+
+
 def test_renamed_people_are_found_and_true_newcomers_left_alone(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     suggested = {(row["unit_id"], row["row_no"]): row for row in rows_of(renamed_person_model(spark, data_dir))}

@@ -15,7 +15,7 @@ from flockroll.sources.workbooks import read_workbooks
 from tests.builders import NOON, keyed, rows_of
 
 AWKWARD = ['a,"b"', '"', '""', '"x', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
-AWKWARD += [" padded ", " ", "007", "NULL", "#x", "𠮷é"]
+AWKWARD += [" padded ", " ", "007", "NULL", "#x", "𠮷é", "a\0b", "a\uffffb"]
 MICROS = int(NOON.timestamp()) * 1_000_000
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
