@@ -1 +1,10 @@
-"""Functions from DataFrames to DataFrames. They know nothing of folders or versions."""
+"""Functions from DataFrames to DataFrames. None knows where a table lies, and none publishes one.
+
+* Importing, in the order of its steps: ``exports``, ``screening``, ``matching``, ``households``, ``merging``.
+* App requests: ``requests`` has what ``additions``, ``edits``, ``calling_changes`` and ``users`` share.
+* Reports: ``directory``, ``clerk``, ``outreach``, ``calling_lists``, ``inboxes``, ``policies``, ``history``.
+* Audits and repairs: ``constraints``, ``quality``, ``statuses``, ``duplicates``.
+* The map: ``geocoding``, ``pins``, ``clustering``.
+* Hints for clerks: ``status_model`` and ``rename_model``, both built on ``logistic``.
+* Building blocks: ``tables``, ``sizes``, ``skew``, ``chains``, ``state_machine``.
+"""

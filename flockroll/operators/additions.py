@@ -1,4 +1,4 @@
-"""Requests that create rows: Friends and their households, visits, tasks and catalog entries.
+"""Requests that create rows: Friends and their households, visits, tasks, catalog entries and notes.
 
 A new row's id is derived from its request's, so handling a request again yields the same row.
 """
@@ -11,9 +11,11 @@ from flockroll.functions.payloads import json_list, json_object
 from flockroll.functions.values import blank_to_null, or_empty, ordered_list, stable_id
 from flockroll.operators.geocoding import locate
 from flockroll.operators.matching import roster_members
+from flockroll.operators.policies import write_allowed
 from flockroll.operators.requests import actor_is, first_wins, require, with_actor, with_target
 from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of, update_rows
+from flockroll.schemas import NOTE_TABLES
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import (
     ADDRESS_FIELDS,
@@ -176,3 +178,26 @@ def new_tasks(judged: DataFrame) -> DataFrame:
 def new_callings(judged: DataFrame) -> DataFrame:
     """The catalog rows of accepted requests."""
     return _new_records(judged, "callings", is_active="true", is_leadership="false")
+
+
+def judge_notes(requests: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
+    """Accept confidential notes on a member of the unit from those whom the notes' table admits."""
+    return require(
+        with_target(with_actor(requests, users), members),
+        "added",
+        denied=write_allowed() & F.col("target_table").isin(*NOTE_TABLES) & (F.col("verb") == "insert"),
+        no_target="has_target",
+        bad_value=F.col("new_value") != "",
+    )
+
+
+def new_notes(judged: DataFrame, table: str) -> DataFrame:
+    """The rows that accepted requests add to one of the note tables."""
+    return judged.where(f"outcome = 'added' AND target_table = '{table}'").select(
+        stable_id("note", "request_id").alias("id"),
+        "unit_id",
+        F.col("target_id").alias("member_id"),
+        F.col("new_value").alias("note"),
+        F.col("actor_id").alias("created_by"),
+        F.col("requested_at").alias("created_at"),
+    )

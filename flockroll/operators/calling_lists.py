@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.callings import interviewer_display, interviewer_selection
 from flockroll.functions.values import or_empty, ordered_list, position_in
-from flockroll.operators.skew import number_within_unit
+from flockroll.operators.skew import number_within_unit, skew_join
 from flockroll.operators.tables import look_up
 from flockroll.vocabulary import QUEUE_STATUSES, STEP_DATES
 
@@ -90,15 +90,16 @@ def _catalog_per_unit(units: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def list_holders(callings: DataFrame, assignments: DataFrame, members: DataFrame) -> DataFrame:
     """Each unit's copy of the active catalog, with the current holders and the places left."""
+    catalog = callings.where("is_active").selectExpr("id AS calling_id", "calling_name", "organization", "max_holders")
     holders = (
-        assignments.where("status = 'Active' AND calling_id IS NOT NULL")
+        assignments.where("status = 'Active'")
+        .transform(skew_join, catalog, ["calling_id"], "left_semi")
         .select("unit_id", "calling_id", "member_id")
         .distinct()
         .join(members.selectExpr("id AS member_id", "full_name"), "member_id")
         .groupBy("unit_id", "calling_id")
         .agg(ordered_list("full_name").alias("holder_names"), F.count("*").alias("holder_count"))
     )
-    catalog = callings.where("is_active").selectExpr("id AS calling_id", "calling_name", "organization", "max_holders")
     return (
         _catalog_per_unit(assignments.select("unit_id").distinct(), catalog)
         .join(holders, ["unit_id", "calling_id"], "left")

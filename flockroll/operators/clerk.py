@@ -40,7 +40,7 @@ def list_flagged_households(households: DataFrame, members: DataFrame) -> DataFr
     people = (
         members.where(is_expected())
         .selectExpr("household_id AS id", "full_name", "lcr_last_seen_at")
-        .join(flagged, "id", "left_semi")
+        .transform(skew_join, flagged, ["id"], "left_semi")
         .groupBy("id")
         .agg(
             ordered_list("full_name").alias("member_names"),

@@ -13,7 +13,7 @@ from flockroll.functions.people import is_friend, status_label
 from flockroll.functions.values import contains_text, is_true, or_empty, ordered_list
 from flockroll.operators.outreach import ministers
 from flockroll.operators.skew import number_within_unit
-from flockroll.operators.tables import look_up
+from flockroll.operators.tables import listable, look_up
 
 CLOSED_ASSIGNMENT_STATUSES = ("Released", "Declined", "Withdrawn")
 
@@ -101,13 +101,13 @@ def _nest(parents: DataFrame, *children: DataFrame) -> DataFrame:
     return nested.withColumns({name: or_empty(name) for lists in children for name in lists.columns if name != "id"})
 
 
-def _task_lists(tasks: DataFrame, owner: str) -> DataFrame:
-    owned = tasks.where(f"{owner} IS NOT NULL").groupBy(owner)
+def _task_lists(tasks: DataFrame, owner: str, owners: DataFrame) -> DataFrame:
+    owned = listable(tasks, owner, owners).groupBy(owner)
     return owned.agg(ordered_list(F.struct(*TASK_CARD), oldest_first("due_date"))).toDF("id", "tasks")
 
 
-def _visit_lists(visits: DataFrame, owner: str) -> DataFrame:
-    owned = visits.where(f"{owner} IS NOT NULL").groupBy(owner)
+def _visit_lists(visits: DataFrame, owner: str, owners: DataFrame) -> DataFrame:
+    owned = listable(visits, owner, owners).groupBy(owner)
     return owned.agg(ordered_list(F.struct(*VISIT_CARD), newest_first("visit_date"))).toDF("id", "visits")
 
 
@@ -124,7 +124,7 @@ def member_documents(
     card = F.struct(*ASSIGNMENT_CARD)
     is_current = F.isnull("archived_at") & ~F.col("status").isin(*CLOSED_ASSIGNMENT_STATUSES)
     callings = (
-        assignments.where("member_id IS NOT NULL")
+        listable(assignments, "member_id", members)
         .groupBy("member_id")
         .agg(
             ordered_list(card, where=is_current),
@@ -140,7 +140,8 @@ def member_documents(
         .withColumn("update_pending", is_true("update_pending"))
     )
     attended = visits.selectExpr(*VISIT_CARD, f"explode({involved}) AS person_id")
-    return _nest(headers, _task_lists(tasks, "member_id"), _visit_lists(attended, "person_id"), callings)
+    history = [_task_lists(tasks, "member_id", members), _visit_lists(attended, "person_id", members)]
+    return _nest(headers, *history, callings)
 
 
 def household_documents(
@@ -149,16 +150,17 @@ def household_documents(
     """One document per household, with its members, Friends, ministers, tasks and visits."""
     card = F.struct(*PERSON_CARD)
     people = (
-        members.where("household_id IS NOT NULL")
+        listable(members, "household_id", households)
         .groupBy("household_id")
         .agg(ordered_list(card, "full_name", where=~is_friend()), ordered_list(card, "full_name", where=is_friend()))
         .toDF("id", "members", "friends")
     )
     carers = (
-        ministers(links, members)
+        ministers(listable(links, "household_id", households), members)
         .groupBy("household_id")
         .agg(ordered_list(F.struct("id", "full_name")))
         .toDF("id", "ministers")
     )
     headers = households.select("id", "unit_id", "household_name", "activity_status")
-    return _nest(headers, people, carers, _task_lists(tasks, "household_id"), _visit_lists(visits, "household_id"))
+    history = [_task_lists(tasks, "household_id", households), _visit_lists(visits, "household_id", households)]
+    return _nest(headers, people, carers, *history)

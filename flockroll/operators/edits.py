@@ -1,11 +1,12 @@
-"""Requests that change one field of a stored row."""
+"""Requests that change one field of a stored row, or remove the row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.people import contact_value, is_friend
 from flockroll.functions.values import blank_to_null, sql_list, stable_id
-from flockroll.operators.requests import REQUEST_ORDER, last_wins, latest, require, with_target
+from flockroll.operators.policies import DELETABLE_TABLES, write_allowed
+from flockroll.operators.requests import REQUEST_ORDER, first_wins, last_wins, latest, require, with_actor, with_target
 from flockroll.operators.sizes import has_hot_group
 from flockroll.operators.skew import with_previous
 from flockroll.operators.tables import as_rows_of, union_all, update_rows
@@ -139,3 +140,26 @@ def apply_field_edits(tables: dict[str, DataFrame], judged: DataFrame) -> dict[s
         name, accepted = stored_table(target), judged.where(f"outcome = 'applied' AND target_table = '{target}'")
         edited[name] = _write_fields(name, tables[name], accepted, list(fields), stamps.get(name))
     return edited
+
+
+def judge_removals(requests: DataFrame, users: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Accept the first request to delete a row, on the tables whose policies allow deleting."""
+    rows = union_all(
+        tables[name].selectExpr(f"'{name}' AS target_table", "unit_id", "id AS target_id", "true AS has_target")
+        for name in DELETABLE_TABLES
+    )
+    checked = require(
+        with_actor(requests, users).join(rows, ["target_table", "unit_id", "target_id"], "left"),
+        denied=write_allowed() & (F.col("verb") == "delete"),
+        no_target="has_target",
+    )
+    return first_wins(checked, ["target_table", "target_id"], "deleted")
+
+
+def apply_removals(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
+    """The deletable tables without the deleted rows."""
+    deleted = judged.where("outcome = 'deleted'").selectExpr("target_table", "target_id AS id")
+    return {
+        name: tables[name].join(deleted.where(F.col("target_table") == name), "id", "left_anti")
+        for name in DELETABLE_TABLES
+    }

@@ -109,20 +109,21 @@ def decide_renames(
     ``guard_splits`` rules out households whose old name is still listed. ``common_names`` chooses
     a longer plan, with the same result, that stays linear when many people share one name.
     """
-    unknown = skew_join(records, households, HOME, "left_anti")
+    on_file = households.selectExpr("unit_id", "household_name AS incoming_name")
+    sizes = _incoming_sizes(records).join(on_file, INCOMING, "left_anti")
+    unknown = skew_join(records, sizes.withColumnRenamed("incoming_name", "household_name"), HOME)
     if guard_splits:
         people = skew_join(people, records.select(*HOME).distinct(), HOME, "left_anti")
     if common_names:
-        overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people))
+        overlaps = skew_join(_leading_overlaps(_incoming_names(unknown), _stored_names(people)), sizes, INCOMING)
     else:
-        incoming = unknown.selectExpr(*NAME_KEY, "household_name AS incoming_name", "1L AS listed")
+        incoming = unknown.selectExpr(*NAME_KEY, "household_name AS incoming_name", "incoming_size", "1L AS listed")
         stored = people.where("household_name IS NOT NULL").selectExpr(
             "unit_id", "match_full_name AS full_name", "household_name AS stored_name", "1L AS held"
         )
-        overlaps = _sum_overlap(incoming.join(stored, NAME_KEY))
+        overlaps = _sum_overlap(incoming.join(stored, NAME_KEY), "incoming_size")
     claims = (
         first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), "stored_name"])
-        .join(_incoming_sizes(unknown), INCOMING)
         .where(f"overlap_count / incoming_size >= {float(threshold)}D")
         .selectExpr("unit_id", "stored_name AS old_name", "incoming_name AS new_name", "overlap_count", "incoming_size")
     )

@@ -10,7 +10,7 @@ from flockroll.functions.dates import AGING_DAYS, days_since
 from flockroll.functions.people import is_expected, is_non_terminal, shown_household_status
 from flockroll.functions.values import is_true, or_empty, ordered_list, sql_list, stable_id, translate
 from flockroll.operators.skew import number_within_unit, top_per_key
-from flockroll.operators.tables import as_rows_of, look_up
+from flockroll.operators.tables import as_rows_of, listable, look_up
 from flockroll.vocabulary import NO_OUTREACH_STATUSES, OPEN_TASK_STATUSES
 
 MINISTERING_TYPES = ("brothers", "sisters")
@@ -105,8 +105,9 @@ def ministers(links: DataFrame, members: DataFrame, *also_by: str) -> DataFrame:
 
 def measure_coverage(households: DataFrame, links: DataFrame, members: DataFrame) -> DataFrame:
     """Per household and kind of ministering: its ministers, and how many of them are still around."""
+    typed = links.where(F.col("assignment_type").isin(*MINISTERING_TYPES))
     teams = (
-        ministers(links.where(F.col("assignment_type").isin(*MINISTERING_TYPES)), members, "assignment_type")
+        ministers(listable(typed, "household_id", households), members, "assignment_type")
         .groupBy("household_id", "assignment_type")
         .agg(
             ordered_list("full_name").alias("minister_names"),

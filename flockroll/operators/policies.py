@@ -8,8 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import sql_list, stable_id, translate
-from flockroll.operators.requests import first_wins, require, with_actor, with_target
+from flockroll.functions.values import sql_list, translate
+from flockroll.operators.requests import with_actor
 from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import union_all
 from flockroll.schemas import NOTE_TABLES
@@ -116,49 +116,3 @@ def visit_reach() -> Column:
 def per_viewer_rank(rows: DataFrame, reach: Column) -> DataFrame:
     """One copy of each row for every ``viewer_rank`` that may see it."""
     return rows.withColumn("viewer_rank", F.explode(F.sequence(F.lit(1), reach)))
-
-
-def judge_notes(requests: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
-    """Accept confidential notes on a member of the unit from those whom the notes' table admits."""
-    return require(
-        with_target(with_actor(requests, users), members),
-        "added",
-        denied=write_allowed() & F.col("target_table").isin(*NOTE_TABLES) & (F.col("verb") == "insert"),
-        no_target="has_target",
-        bad_value=F.col("new_value") != "",
-    )
-
-
-def new_notes(judged: DataFrame, table: str) -> DataFrame:
-    """The rows that accepted requests add to one of the note tables."""
-    return judged.where(f"outcome = 'added' AND target_table = '{table}'").select(
-        stable_id("note", "request_id").alias("id"),
-        "unit_id",
-        F.col("target_id").alias("member_id"),
-        F.col("new_value").alias("note"),
-        F.col("actor_id").alias("created_by"),
-        F.col("requested_at").alias("created_at"),
-    )
-
-
-def judge_removals(requests: DataFrame, users: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Accept the first request to delete a row, on the tables whose policies allow deleting."""
-    rows = union_all(
-        tables[name].selectExpr(f"'{name}' AS target_table", "unit_id", "id AS target_id", "true AS has_target")
-        for name in DELETABLE_TABLES
-    )
-    checked = require(
-        with_actor(requests, users).join(rows, ["target_table", "unit_id", "target_id"], "left"),
-        denied=write_allowed() & (F.col("verb") == "delete"),
-        no_target="has_target",
-    )
-    return first_wins(checked, ["target_table", "target_id"], "deleted")
-
-
-def apply_removals(tables: Mapping[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
-    """The deletable tables without the deleted rows."""
-    deleted = judged.where("outcome = 'deleted'").selectExpr("target_table", "target_id AS id")
-    return {
-        name: tables[name].join(deleted.where(F.col("target_table") == name), "id", "left_anti")
-        for name in DELETABLE_TABLES
-    }

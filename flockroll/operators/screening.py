@@ -9,25 +9,21 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.cells import parse_date
 from flockroll.functions.people import is_expected
-from flockroll.operators.exports import HAS_NAME, PULL, ROW_KEY, rows_of
+from flockroll.operators.exports import HAS_NAME, PULL, ROW_KEY
 from flockroll.vocabulary import COMPLETE_PERCENT
 
 
-def screen_pulls(
-    exports: DataFrame, pulls: DataFrame, members: DataFrame, complete_percent: int = COMPLETE_PERCENT
-) -> DataFrame:
+def screen_pulls(exports: DataFrame, members: DataFrame, complete_percent: int = COMPLETE_PERCENT) -> DataFrame:
     """Each pull with its counts, those of the members whom it should list, and a ``verdict``.
 
     The verdict is ``cut_short`` if the pull has too few records, ``birth_dates_lost`` if too small
     a share of them has a birth date, and otherwise ``sound``.
     """
     listed = (
-        rows_of(exports, pulls)
-        .where(HAS_NAME)
-        .selectExpr(*ROW_KEY, f"{parse_date('birth_date')} IS NOT NULL AS is_dated")
+        exports.selectExpr(*ROW_KEY, f"{HAS_NAME} AS has_name", f"{parse_date('birth_date')} IS NOT NULL AS is_dated")
         .distinct()
         .groupBy(*PULL)
-        .agg(F.count("*").alias("records"), F.count_if("is_dated").alias("birth_dates"))
+        .agg(F.expr("count_if(has_name) AS records"), F.expr("count_if(has_name AND is_dated) AS birth_dates"))
     )
     stored = (
         members.where(is_expected())
@@ -40,5 +36,4 @@ def screen_pulls(
             THEN 'birth_dates_lost'
         ELSE 'sound'
     END AS verdict"""
-    counts = pulls.select(*PULL).join(listed, PULL, "left").join(stored, "unit_id", "left")
-    return counts.fillna(0).selectExpr("*", verdict)
+    return listed.join(stored, "unit_id", "left").fillna(0).selectExpr("*", verdict)

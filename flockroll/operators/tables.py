@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName, column
+from flockroll.operators.sizes import has_hot_group
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import TABLES
 
@@ -26,6 +27,18 @@ def outside_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     return skew_join(rows, units, ["unit_id"], "left_anti")
 
 
+def listable(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The children worth grouping by their parent's id in ``key``, to be listed on the parent's row.
+
+    A placeholder id may stand on a large share of them. Where a group is that large, those that
+    name no parent are dropped first, so that no task gathers a list that nobody will see.
+    """
+    linked = children.where(f"{key} IS NOT NULL")
+    if not has_hot_group(linked, [key]):
+        return linked
+    return skew_join(linked, parents.selectExpr(f"id AS {key}"), [key], "left_semi")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, *, same_unit: bool = False, **wanted: ColumnOrName
 ) -> DataFrame:

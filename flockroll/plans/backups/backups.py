@@ -17,29 +17,25 @@ from flockroll.sources.warehouse import Draft, Tables, Warehouse
 from flockroll.vocabulary import REPORT_DATE
 
 
-def _count_both(sources: Tables, copies: Tables) -> DataFrame:
-    """Per table and in total: the ``source_rows``, and the ``row_count`` of the copy."""
-    spark = next(iter(sources.values())).sparkSession
-    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(sources))), F.lit(None))
-    rows = union_all(
-        table.selectExpr(f"'{name}' AS table_name", f"{is_copy} AS is_copy")
-        for is_copy, tables in ((False, sources), (True, copies))
-        for name, table in tables.items()
-    )
-    counts = (
-        rows.union(every_table)
-        .rollup("table_name")
-        .agg(F.expr("count_if(NOT is_copy) AS source_rows"), F.expr("count_if(is_copy) AS row_count"))
-    )
+def _count_rows(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The ``row_count`` of each table, empty ones included, and in total."""
+    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    rows = union_all(table.selectExpr(f"'{name}' AS table_name", "1 AS row_count") for name, table in tables.items())
+    counts = rows.union(every_table).rollup("table_name").agg(F.sum("row_count").alias("row_count"))
     return counts.fillna("Total", ["table_name"])
 
 
-def _publish_counts(draft: Draft, counted: DataFrame) -> DataFrame:
-    """Mark a copy as complete by publishing its ``row_counts``, unless they differ from the source's."""
-    counts = draft.replace("row_counts", counted, "json")
-    require_none(counts.where("row_count != source_rows"), "The copy differs from its source")
+def _check_counts(copied: DataFrame, expected: DataFrame) -> None:
+    both = copied.join(expected.selectExpr("table_name", "row_count AS expected_rows"), "table_name")
+    require_none(both.where("row_count != expected_rows"), "A table does not have the expected number of rows")
+
+
+def _publish_counts(draft: Draft, copied: DataFrame, sources: Tables) -> DataFrame:
+    """Mark a copy as complete by publishing its ``row_counts``, unless they differ from those of the sources."""
+    counts = draft.replace("row_counts", copied, "json")
+    _check_counts(counts, _count_rows(copied.sparkSession, sources))
     draft.commit()
-    return counts.drop("source_rows")
+    return counts
 
 
 def database_backup(
@@ -55,8 +51,8 @@ def database_backup(
     sources = warehouse.read_by_name(*filter(warehouse.has, STORED_TABLES | NOTE_TABLES | LOG_TABLES))
     folder = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}"
     draft = Warehouse(spark, folder, folder).draft()
-    counted = _count_both(sources, draft.write(sources)).select(F.lit(as_of).alias("snapshot_date"), "*")
-    return _publish_counts(draft, counted)
+    copied = _count_rows(spark, draft.write(sources)).select(F.lit(as_of).alias("snapshot_date"), "*")
+    return _publish_counts(draft, copied, sources)
 
 
 def dump_tables(spark: SparkSession, data_dir: str, dump_dir: str | None = None) -> DataFrame:
@@ -72,18 +68,25 @@ def dump_tables(spark: SparkSession, data_dir: str, dump_dir: str | None = None)
         return read_json_dump(spark, f"{folder}/{name}", {"id": "string"})
 
     copies = dict(zip(sources, side_by_side(spark, *(partial(dump, name) for name in sources))))
-    return _publish_counts(Warehouse(spark, folder, folder).draft(), _count_both(sources, copies))
+    return _publish_counts(Warehouse(spark, folder, folder).draft(), _count_rows(spark, copies), sources)
 
 
 def restore_dumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = tuple(STORED_TABLES)
 ) -> DataFrame:
-    """Restore tables from the JSON dumps in ``<data_dir>/<table>``, all of them or none. Returns the first."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+    """Restore tables from the JSON dumps in ``<data_dir>/<table>``, all of them or none. Returns the first.
+
+    Where ``dump_tables`` has left its row counts, they are checked, so that a lost file does not go unnoticed.
+    """
     dumps = side_by_side(
         spark, *(partial(read_json_dump, spark, f"{data_dir}/{name}", STORED_TABLES[name]) for name in tables)
     )
-    return warehouse.publish(dict(zip(tables, dumps)))[tables[0]]
+    dumped, draft = Warehouse(spark, data_dir), Warehouse(spark, data_dir, output_dir).draft()
+    restored = draft.write(dict(zip(tables, dumps)))
+    if dumped.has("row_counts"):
+        _check_counts(_count_rows(spark, restored), dumped.read("row_counts").where("table_name != 'Total'"))
+    draft.commit()
+    return restored[tables[0]]
 
 
 def mirror_folder(spark: SparkSession, data_dir: str, mirror_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockroll.operators import additions, policies
+from flockroll.operators import additions
 from flockroll.operators.outreach import derive_follow_up_tasks
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.schemas import NOTE_TABLES
@@ -70,8 +70,8 @@ def confidential_notes(spark: SparkSession, data_dir: str, output_dir: str | Non
     """File the bishop's and the leadership's notes on members in their own tables. Returns each request's outcome."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     users, members = warehouse.read_all("app_users", "members")
-    batch = RequestBatch(warehouse, policies.judge_notes(new_requests(warehouse, "add_note"), users, members))
-    batch.publish(append={table: policies.new_notes(batch.judged, table) for table in NOTE_TABLES})
+    batch = RequestBatch(warehouse, additions.judge_notes(new_requests(warehouse, "add_note"), users, members))
+    batch.publish(append={table: additions.new_notes(batch.judged, table) for table in NOTE_TABLES})
     return batch.judged.selectExpr("request_id", "target_table", "target_id AS member_id", "outcome")
 
 

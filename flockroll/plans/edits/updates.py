@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators import edits, policies
+from flockroll.operators import edits
+from flockroll.operators.policies import DELETABLE_TABLES
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ def field_edits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def row_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the rows that users asked to remove, where the row policies let them. Returns each request's outcome."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    tables, users = warehouse.read_by_name(*policies.DELETABLE_TABLES), warehouse.read("app_users")
-    batch = RequestBatch(warehouse, policies.judge_removals(new_requests(warehouse, "remove_row"), users, tables))
-    batch.publish(policies.apply_removals(tables, batch.judged))
+    tables, users = warehouse.read_by_name(*DELETABLE_TABLES), warehouse.read("app_users")
+    batch = RequestBatch(warehouse, edits.judge_removals(new_requests(warehouse, "remove_row"), users, tables))
+    batch.publish(edits.apply_removals(tables, batch.judged))
     return batch.judged.select("request_id", "target_table", "target_id", "outcome")

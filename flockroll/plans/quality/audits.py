@@ -2,16 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockroll.operators.constraints import dangling_keys, failed_checks
 from flockroll.operators.duplicates import find_duplicate_candidates
 from flockroll.operators.exports import latest_records
-from flockroll.operators.quality import (
-    count_people,
-    count_statuses,
-    dangling_keys,
-    failed_checks,
-    preview_name_sync,
-    unsafe_match_keys,
-)
+from flockroll.operators.quality import count_people, preview_name_sync, unsafe_match_keys
+from flockroll.operators.statuses import count_statuses
 from flockroll.schemas import STORED_TABLES
 from flockroll.sources.warehouse import Warehouse, read_table, read_tables
 

@@ -11,7 +11,7 @@ from flockroll.operators.duplicates import (
     repoint_history,
     summarize_merge,
 )
-from flockroll.operators.quality import count_migration, migrate_households, migrate_members, trace_migration
+from flockroll.operators.statuses import count_migration, migrate_households, migrate_members, trace_migration
 from flockroll.operators.tables import require_none
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.warehouse import Warehouse

@@ -87,19 +87,24 @@ class _MergedBacklog:
             return self.backlog.pulls
         return self.backlog.pulls.groupBy("unit_id").agg(pick("pull_ts").alias("pull_ts"))
 
+    def _with_other_units(self, table: str, rows: DataFrame) -> DataFrame:
+        """The new rows of the imported units, and the table's present rows of all others."""
+        if not self.warehouse.has(table):
+            return rows
+        return rows.unionByName(outside_units(self.warehouse.read(table), self.backlog.pulls))
+
     def _write_members(self, draft: Draft) -> None:
         rewritten = rewrite_members(self.warehouse.read("members"), self.waves[-1], self.backlog.records)
         members, newest = draft.replace("members", rewritten), self._pull_per_unit(F.max)
-        draft.write(
-            {
-                "import_missing_members": list_missing_members(members, newest),
-                "import_null_birth_dates": count_nulls(members, newest, ["birth_date"]),
-            }
-        )
+        reports = {
+            "import_missing_members": list_missing_members(members, newest),
+            "import_null_birth_dates": count_nulls(members, newest, ["birth_date"]),
+        }
+        draft.write({name: self._with_other_units(name, rows) for name, rows in reports.items()})
 
     def _write_households(self, draft: Draft) -> None:
-        elsewhere = outside_units(self.warehouse.read("households"), self.backlog.pulls)
-        draft.replace("households", as_rows_of("households", self.waves[-1].households).unionByName(elsewhere))
+        merged = as_rows_of("households", self.waves[-1].households)
+        draft.replace("households", self._with_other_units("households", merged))
 
     def _write_changes(self, draft: Draft) -> None:
         changes, members = self.warehouse.read_all("member_contact_changes", "members")

@@ -41,8 +41,8 @@ def roster_import(
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports = eligible = warehouse.read("roster_exports")
     if only_sound:
-        outstanding = not_yet_imported(warehouse, all_pulls(exports))
-        eligible = screen_pulls(exports, outstanding, warehouse.read("members")).where("verdict = 'sound'")
+        outstanding = rows_of(exports, not_yet_imported(warehouse, all_pulls(exports)))
+        eligible = screen_pulls(outstanding, warehouse.read("members")).where("verdict = 'sound'")
     pulls = not_yet_imported(warehouse, latest_pulls(eligible))
     import_pulls(warehouse, exports, pulls, guard_splits, require_seen)
     return imported_members(warehouse)

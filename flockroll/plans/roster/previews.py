@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import (
     ROW,
-    all_pulls,
     households_from_roster,
     latest_pulls,
     latest_records,
@@ -89,8 +88,7 @@ def roster_import_plan(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def pull_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull is sound, or looks cut short or stripped of birth dates beside the stored members."""
-    exports, members = read_tables(spark, data_dir, "roster_exports", "members")
-    return screen_pulls(exports, all_pulls(exports), members)
+    return screen_pulls(*read_tables(spark, data_dir, "roster_exports", "members"))
 
 
 def new_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

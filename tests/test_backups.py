@@ -44,12 +44,17 @@ def test_dumps_of_both_forms_restore_exactly(spark, messy_dir, tmp_path, output_
     assert published(spark, output_dir, "tasks") == []
 
 
-def test_a_dumped_database_restores_exactly(spark, messy_dir, tmp_path, output_dir):
+def test_a_dumped_database_restores_exactly_or_not_at_all(spark, messy_dir, tmp_path, output_dir):
     dump_tables(spark, messy_dir, f"{tmp_path}/dumps")
     restore_dumps(spark, f"{tmp_path}/dumps", output_dir)
     for name in STORED_TABLES:
         assert_same_rows(published(spark, output_dir, name), load_rows(messy_dir, name))
 
+    (tmp_path / "dumps/tasks/stray.json").write_text('[{"id": "stray"}]')
+    with pytest.raises(ValueError, match="expected number of rows.*tasks"):
+        restore_dumps(spark, f"{tmp_path}/dumps", output_dir, ["tasks"])
+    assert "stray" not in keyed(read_table(spark, output_dir, "tasks"), "id")
+
 
 def test_every_file_of_a_dump_is_json_even_if_no_row_falls_into_it(spark, messy_dir, tmp_path):
     write_json_dump(read_table(spark, messy_dir, "callings").limit(8), f"{tmp_path}/few", rows_per_file=1)

@@ -18,7 +18,7 @@ from flockroll.plans.roster.previews import household_renames, pull_screening, r
 from flockroll.schemas import TABLES
 from flockroll.sources.warehouse import Warehouse, read_table, read_tables
 from flockroll.vocabulary import MOVEOUT_FLAG
-from tests.builders import NOON, WEEK, keyed, published, pull, rows_of, write_tables
+from tests.builders import NOON, WEEK, deliver, keyed, published, pull, rows_of, write_tables
 from tests.comparing import assert_same_rows
 from tests.plain_import import PlainImport
 
@@ -209,3 +209,13 @@ def test_a_backfill_that_stops_and_resumes_equals_a_plain_import(spark, messy_di
         assert_same_rows(written, [{name: row[name] for name in columns} for row in rows])
     logged = [(row["unit_id"], row["pull_ts"]) for row in published(spark, output_dir, "pull_log")]
     assert sorted(logged) == sorted(expected.arrivals)
+    assert sorted(row["unit_id"] for row in published(spark, output_dir, "import_null_birth_dates")) == [1, 2, 4]
+
+
+def test_a_units_report_stays_while_other_units_are_imported(spark, tables, output_dir):
+    absent = [{"id": str(unit), "unit_id": unit, "full_name": "Gone, Gil", "lcr_status": "active"} for unit in (1, 2)]
+    data_dir = tables(members=absent, roster_exports=pull(NOON, {}))
+    roster_import(spark, data_dir, output_dir)
+    deliver(data_dir, "roster_exports", pull(NOON, {}, unit_id=2))
+    roster_import(spark, data_dir, output_dir)
+    assert sorted(row["id"] for row in published(spark, output_dir, "import_missing_members")) == ["1", "2"]

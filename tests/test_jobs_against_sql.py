@@ -27,9 +27,22 @@ def test_on_sample_data(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["member_directory", "task_inbox", "contact_edits", "calling_workflow", "household_overlap", "nearby_pins"]
+    "name",
+    [
+        "member_directory",
+        "member_detail",
+        "household_detail",
+        "ministering_coverage",
+        "task_inbox",
+        "contact_edits",
+        "calling_workflow",
+        "household_overlap",
+        "household_renames",
+        "nearby_pins",
+    ],
 )
-def test_with_groups_too_large_for_one_task(spark, messy_dir, hot_groups, name):
+def test_with_groups_too_large_for_one_task(spark, messy_dir, hot_groups, monkeypatch, name):
+    monkeypatch.setattr("flockroll.operators.merging.MAX_PAIRED_NAMESAKES", 1)
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
 
 
