@@ -103,8 +103,9 @@ def _split_cells(records: DataFrame) -> DataFrame:
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per file: the position of each export cell, or null if it has no column."""
     last = (f"max(position) FILTER (WHERE header = '{header}')" for header in CELL_HEADERS.values())
+    # From a plain explode Spark infers a filter on the cells, and pushes it down to every line of every file.
     return (
-        headers.selectExpr("file", "posexplode(cells) AS (position, header)")
+        headers.selectExpr("file", "posexplode_outer(cells) AS (position, header)")
         .withColumn("header", F.regexp_replace("header", r"^[\s\h]+|[\s\h]+$", ""))
         .groupBy("file")
         .agg(F.expr(f"array({', '.join(last)}) AS positions"))
