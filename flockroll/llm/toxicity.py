@@ -135,8 +135,11 @@ def _choose_features(examples: DataFrame, sizes: range, most: int, min_evidence:
 def fit_logistic(
     rows: np.ndarray, numbers: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize log loss plus an L2 penalty, by Newton steps of conjugate gradients."""
-    size = len(ratios) + 1
+    """The weights and bias that minimize log loss plus an L2 penalty, by Newton steps of conjugate gradients.
+
+    Both labels weigh the same in total, so scores do not depend on how rare toxic examples were.
+    """
+    size, importance = len(ratios) + 1, len(labels) / 2 / np.bincount(labels)[labels]
     rows, numbers = np.append(rows, np.arange(len(labels))), np.append(numbers, np.full(len(labels), size - 1))
     # The bias is one more feature. Its slight penalty keeps it finite when all labels are alike.
     scales, penalties = np.append(ratios, 1), np.append(np.full(size - 1, penalty), 0.01)
@@ -148,17 +151,17 @@ def fit_logistic(
         return scales * np.bincount(numbers, values[rows], size)
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * margins(weights)).sum() + penalties @ weights**2 / 2
+        return importance @ np.logaddexp(0, (1 - 2 * labels) * margins(weights)) + penalties @ weights**2 / 2
 
     weights = np.zeros(size)
     for _ in range(50):
         scores = _sigmoid(margins(weights))
-        residual = per_feature(labels - scores) - penalties * weights
+        residual = per_feature(importance * (labels - scores)) - penalties * weights
         if np.abs(residual).max() < 1e-3:
             break
         step, direction, enough = np.zeros(size), residual, 1e-3 * (residual @ residual)
         for _ in range(100):
-            curved = per_feature(scores * (1 - scores) * margins(direction)) + penalties * direction
+            curved = per_feature(importance * scores * (1 - scores) * margins(direction)) + penalties * direction
             before = residual @ residual
             length = before / (direction @ curved)
             step, residual = step + length * direction, residual - length * curved
@@ -187,8 +190,8 @@ def train_toxicity_model(
     max_examples: int = 20_000,
     max_features: int = 4096,
     ngram_sizes: range = range(3, 8),
-    min_evidence: float = 15.0,
-    penalty: float = 10.0,
+    min_evidence: float = 8.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
