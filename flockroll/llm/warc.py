@@ -10,9 +10,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from io import BufferedReader
 from itertools import chain
-from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -38,6 +36,7 @@ TRAINING_BYTES = 2 << 20
 # Training needs several samples, so the records of a tiny file are offered repeatedly.
 MIN_SAMPLES = 16
 BATCH_BYTES = 8 << 20
+READ_BYTES = 16 << 10
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -191,26 +190,36 @@ def write_archives(
     return files
 
 
-def _decompressed(file: pa.NativeFile) -> BinaryIO:
-    """The content of a ``.warc.zst`` file, whose dictionary may be plain, compressed or absent."""
-    magic, size = struct.unpack(FRAME_HEADER, file.read(struct.calcsize(FRAME_HEADER)))
-    dictionary = None
+def _frames(file: pa.NativeFile, uri: str) -> Iterator[bytes]:
+    """The content of each frame of a ``.warc.zst`` file, whose dictionary may be plain, compressed or absent."""
+    ahead, dictionary = file.read(struct.calcsize(FRAME_HEADER)), None
+    magic, size = struct.unpack(FRAME_HEADER, ahead)
     if magic == DICTIONARY_MAGIC:
-        stored = file.read(size)
+        ahead, stored = b"", file.read(size)
         is_compressed = stored.startswith(zstandard.FRAME_HEADER)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(stored) if is_compressed else stored)
-    else:
-        file.seek(0)
-    return BufferedReader(zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True))
-
-
-def _parse(stream: BinaryIO, uri: str) -> Iterator[dict]:
-    """The response and revisit records of an archive."""
-    while version := stream.readline():
-        lines = (line.decode().partition(":") for line in iter(lambda: stream.readline().rstrip(b"\r\n"), b""))
-        fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(len(BLANK_LINE)) != BLANK_LINE:
+    decompressor = zstandard.ZstdDecompressor(dictionary)
+    while ahead := ahead or file.read(READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(ahead)]
+        while not frame.eof:
+            if not (ahead := file.read(READ_BYTES)):
+                raise ValueError(f"{uri} is cut short")
+            parts.append(frame.decompress(ahead))
+        ahead = frame.unused_data
+        yield b"".join(parts)
+
+
+def _parse(frames: Iterator[bytes], uri: str) -> Iterator[dict]:
+    """The response and revisit records of an archive. A record may go on over several frames."""
+    for frame in filter(None, frames):
+        header, _, block = frame.partition(BLANK_LINE)
+        version, *lines = header.decode().split("\r\n")
+        fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        size = int(fields.get("content-length", 0))
+        while len(block) < size + len(BLANK_LINE) and (more := next(frames, None)) is not None:
+            block += more
+        if not version.startswith("WARC/") or block[size:] != BLANK_LINE:
             raise ValueError(f"{uri} has a broken record")
         if fields["warc-type"] in ("response", "revisit"):
             yield {
@@ -220,7 +229,7 @@ def _parse(stream: BinaryIO, uri: str) -> Iterator[dict]:
                 "url": fields.get("warc-target-uri"),
                 "refers_to": fields.get("warc-refers-to"),
                 "declared_digest": fields.get("warc-payload-digest"),
-                "payload": block.partition(BLANK_LINE)[2] if fields["warc-type"] == "response" else None,
+                "payload": block[:size].partition(BLANK_LINE)[2] if fields["warc-type"] == "response" else None,
             }
 
 
@@ -228,8 +237,8 @@ def _read_files(batches: Batches) -> Batches:
     waiting, size = [], 0
     for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
         files, path = open_location(uri)
-        with files.open_input_file(path) as file:
-            for record in _parse(_decompressed(file), uri):
+        with files.open_input_stream(path, compression=None, buffer_size=BATCH_BYTES) as file:
+            for record in _parse(_frames(file, uri), uri):
                 waiting.append(record)
                 size += 1024 + len(record["payload"] or b"")
                 if size >= BATCH_BYTES:
