@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,9 @@ from flockroll.sources.warehouse import Draft, Warehouse
 from tests.builders import write_tables
 from tests.messy import messy_tables
 
+SECONDS_BETWEEN_LOSSES = 2
+MOST_LOSSES = 10
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -30,6 +34,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -102,3 +108,22 @@ def stop_at_version() -> Callable:
             yield
 
     return stopping
+
+
+@pytest.fixture
+def failing_machine(spark) -> Iterator[None]:
+    """Keeps telling the scheduler that the machine which holds all shuffle output is gone."""
+    context, finished = spark._jsc.sc(), Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def keep_failing() -> None:
+        for _ in range(MOST_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+
+    thread = Thread(target=keep_failing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,36 +1,11 @@
 """Losing an executor loses its shuffle output. Spark computes that again, and the result must not change."""
 
-from collections.abc import Iterator
-from threading import Event, Thread
-
 import pytest
 
 from flockroll.jobs import all_jobs
 from flockroll.plans.sql import load_sql
 from tests.comparing import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 2
-MOST_LOSSES = 10
-
-
-@pytest.fixture
-def failing_machine(spark) -> Iterator[None]:
-    """Keeps telling the scheduler that the machine which holds all shuffle output is gone."""
-    context, finished = spark._jsc.sc(), Event()
-    host = context.env().blockManager().blockManagerId().host()
-
-    def keep_failing() -> None:
-        for _ in range(MOST_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            context.dagScheduler().workerRemoved("worker", host, "lost by the test")
-
-    thread = Thread(target=keep_failing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
 
 @pytest.mark.parametrize("name", ["roster_import", "contact_edits"])
 def test_a_job_survives_with_the_same_result(spark, messy_dir, hot_groups, failing_machine, name):
