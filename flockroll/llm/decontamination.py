@@ -105,9 +105,11 @@ def _hits(window_words: int, block: pa.RecordBatch, items: pa.RecordBatch, shard
     pairs = distinct(texts << 32 | occurring)
     edges = np.searchsorted(pairs >> 32, np.arange(len(block) + 1))
     counts, found = np.zeros(len(block), np.int64), [np.zeros(0, np.int64)]
+    has_id = items["item_id"].is_valid().to_numpy(zero_copy_only=False)
     for text in np.flatnonzero(np.diff(edges)):
         own = pairs[edges[text] : edges[text + 1]] & (2**32 - 1)
-        found.append(distinct(window_items[ranges(firsts[own], sharers[own])]))
+        own_items = distinct(window_items[ranges(firsts[own], sharers[own])])
+        found.append(own_items[has_id[own_items]])
         counts[text] = len(found[-1])
     item_ids = items["item_id"].take(np.concatenate(found))
     return {
