@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from flockroll.llm.decontamination import remove_contaminated
 from flockroll.llm.line_dedup import remove_repeated_lines
-from flockroll.llm.queries import judge_toxicity, pack_documents
+from flockroll.llm.queries import TOXIC_FROM, pack_documents, toxicity_model
 from flockroll.llm.simhash import near_duplicate_groups
 from flockroll.llm.tables import read_corpus_table, settle, without_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity classifier on the labelled documents, and drop all that it rejects."""
-    verdicts = judge_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return without_documents(docs, verdicts.where("predicted = 1"))
+    return toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")).remove_toxic(docs, TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import begins_run, common_prefixes, distinct, offsets_of, owners, ranges
 from flockroll.llm.sequences import SPANS, Words, word_rule
-from flockroll.llm.tables import as_bytes, map_blocks, on_all_cores, texts_of, without_documents
+from flockroll.llm.tables import as_bytes, map_blocks, on_all_cores, one_row_per_id, per_text, texts_of
 
 SHARD_BYTES = 4 << 20
 PART_BYTES = 4 << 20
@@ -189,6 +189,17 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PAR
     return found.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The documents, with all their columns, in which ``find_contamination`` hits no word."""
-    return without_documents(docs, find_contamination(docs, benchmark, window_words).where("n_hit > 0"))
+def _has_window(window_words: int, part: Broadcast, texts: pa.Array) -> np.ndarray:
+    shard = Shard(texts, part.value["text"])
+    low, high, _ = np.unique(shard.occurring_windows(window_words)[1], axis=0).T
+    return np.bincount(shard.locate(shard.order[ranges(low, high - low)])[0], minlength=len(texts)) > 0
+
+
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """The documents, with all their columns, in which ``find_contamination`` would hit no word."""
+    docs = one_row_per_id(docs)
+    for part in _parts(benchmark, part_bytes):
+        docs = docs.where(~per_text(partial(_has_window, window_words, part), "boolean", SHARD_BYTES))
+    return docs

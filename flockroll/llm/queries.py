@@ -18,7 +18,7 @@ from flockroll.llm.substring_dedup import remove_repeated_passages
 from flockroll.llm.suffix_array_dedup import remove_seen_bytes
 from flockroll.llm.tables import read_corpus_table, settle
 from flockroll.llm.top_k import quantize, top_inner_products
-from flockroll.llm.toxicity import train_toxicity_model
+from flockroll.llm.toxicity import ToxicityModel, train_toxicity_model
 from flockroll.llm.warc import read_archives, write_archives
 from flockroll.operators.skew import skew_join
 from flockroll.sources.scratch import new_folder
@@ -74,9 +74,14 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen the labels of a held-out third of the documents, by which it can be judged."""
+    return train_toxicity_model(docs, labels.where(~_is_held_out()))
+
+
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score all documents with a model that has not seen the labels of a held-out third of them."""
-    scores = train_toxicity_model(docs, labels.where(~_is_held_out())).score(docs)
+    """Score all documents with ``toxicity_model``."""
+    scores = toxicity_model(docs, labels).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

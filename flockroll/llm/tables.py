@@ -73,6 +73,17 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
+def per_text(function: Callable[[pa.Array], np.ndarray], kind: str, block_bytes: int = BLOCK_BYTES) -> Column:
+    """The value that a function of a block of texts gives each row's ``text``. Filtering by it shuffles nothing."""
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = blocks([pa.record_batch({"text": texts})], block_bytes)
+        return pa.array(np.concatenate([function(block["text"]) for block in parts]))
+
+    return run(as_bytes("text"))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that it took to make them.
 
@@ -88,8 +99,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the ``rejected``."""
-    docs, ids = one_row_per_id(docs), settle(rejected.select("doc_id"))
+    """The documents, with all their columns, whose ``doc_id`` is not among the ``rejected``, however many."""
+    docs, ids = one_row_per_id(docs), settle(rejected.select("doc_id")).hint("merge")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 

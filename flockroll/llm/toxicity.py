@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import begins_run, distinct, offsets_of, owners
 from flockroll.llm.sequences import SPACE, WHITE_SPACE, word_rule
-from flockroll.llm.tables import map_blocks, on_all_cores, settle, texts_of
+from flockroll.llm.tables import map_blocks, on_all_cores, one_row_per_id, per_text, settle, texts_of
 
 # Words end at white space and at sentence punctuation. Signs that may stand in for letters, such as $, stay.
 WORDS = word_rule(WHITE_SPACE + b'.,;:!?"()[]{}<>')
@@ -76,19 +76,20 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def _scores(self, texts: pa.Array) -> np.ndarray:
+        rows, numbers = self.features.in_texts(texts)
+        return _sigmoid(self.bias + np.bincount(rows, (self.weights * self.features.ratios)[numbers], len(texts)))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id`` and its ``score`` from 0 to 1: how likely the whole text is to be toxic.
 
         A text without any of the model's n-grams, such as a null or empty one, is scored by the bias alone.
         """
-        effects = self.weights * self.features.ratios
-
-        def run(block: pa.RecordBatch) -> dict:
-            rows, numbers = self.features.in_texts(block["text"])
-            margins = self.bias + np.bincount(rows, effects[numbers], len(block))
-            return {"doc_id": block["doc_id"], "score": _sigmoid(margins)}
+        return on_all_cores(texts_of(docs)).select("doc_id", per_text(self._scores, "double").alias("score"))
 
-        return map_blocks(on_all_cores(texts_of(docs)), run, "doc_id bigint, score double")
+    def remove_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The documents, with all their columns, that score below ``threshold``."""
+        return on_all_cores(one_row_per_id(docs)).where(per_text(self._scores, "double") < threshold)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -178,8 +179,10 @@ def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """At most ``most`` labelled texts, chosen by a hash of their ids."""
     texts = texts_of(docs)
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).where("toxic IN (0, 1)")
-    labels = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = settle(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    labels = settle(labels.join(texts.select("doc_id"), "doc_id", "left_semi"))
+    # The exact cut is made by one task, so it is offered only about twice as many as it keeps.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = settle(labels.where(lot * labels.count() <= 2 * most + 100).orderBy(lot, "doc_id").limit(most))
     cores = docs.sparkSession.sparkContext.defaultParallelism
     return settle(texts.join(F.broadcast(chosen), "doc_id").repartition(cores, "doc_id"))
 

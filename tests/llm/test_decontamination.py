@@ -48,8 +48,10 @@ def test_equals_looking_up_every_window(spark, vocabulary, part_bytes):
     texts = repetitive_texts(1, vocabulary=vocabulary) | {7: prose(Random(7), 60_000)}
     quoted = [text[-200:].replace(" ", ", ").replace("ka", "KA") for text in list(texts.values())[:20] + [texts[7]]]
     items = [*enumerate(quoted), (3, quoted[3]), (3, "one"), (50, quoted[0]), (None, "ha ha"), (51, None), (52, "?!")]
-    found = find_contamination(documents(spark, texts), frame(spark, "benchmark", items), part_bytes=part_bytes)
-    assert keyed(found.drop("spans"), "doc_id") == plain_hits(texts, items)
+    tables, expected = (documents(spark, texts), frame(spark, "benchmark", items)), plain_hits(texts, items)
+    assert keyed(find_contamination(*tables, part_bytes=part_bytes).drop("spans"), "doc_id") == expected
+    clean = {doc_id: text for doc_id, text in texts.items() if not expected[doc_id]["n_hit"]}
+    assert keyed(remove_contaminated(*tables, part_bytes=part_bytes), "doc_id", "text") == clean
 
 
 def test_longest_matches_are_located_and_only_long_ones_remove_a_document(spark):
