@@ -110,13 +110,23 @@ def _place() -> Column:
     return F.struct("doc_id", "line_no")
 
 
+def _of_lines(expression: str) -> str:
+    """A SQL expression on the ``lines`` of ``text``, which is split only once and only where it is needed."""
+    return f"transform(array(split(text, '\\n')), lines -> {expression})[0]"
+
+
+def _per_document(places: DataFrame, name: str) -> DataFrame:
+    """The sorted line numbers of each ``doc_id``. Such a list grows with the corpus, so it is never broadcast."""
+    return settle(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(name))).hint("merge")
+
+
 def _lines_with_a_chance(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The text of the different lines that share a segment with another. No other line's variant could match."""
     keys = firsts.select("first.*", F.explode("segments").alias("segment"))
     shared = keys.groupBy("segment").count().where("count > 1").select("segment")
-    wanted = skew_join(keys, shared, ["segment"], "left_semi").groupBy("doc_id")
-    found = docs.join(settle(wanted.agg(F.collect_set("line_no").alias("wanted"))), "doc_id")
-    pairs = "transform(wanted, n -> named_struct('line_no', n, 'line', lines[n]))"
+    wanted = skew_join(keys, shared.hint("merge"), ["segment"], "left_semi")
+    found = docs.join(_per_document(wanted, "wanted"), "doc_id")
+    pairs = _of_lines("transform(wanted, n -> named_struct('line_no', n, 'line', lines[n]))")
     return settle(found.selectExpr("doc_id", f"inline({pairs})"))
 
 
@@ -143,7 +153,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Per ``doc_id`` the numbers of its ``repeated`` lines, for the documents that have any."""
-    lines = on_all_cores(docs).select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+    lines = on_all_cores(docs).select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("chars", F.char_length("line"))
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest")
     segments = F.when(F.col("chars") >= min_chars, _segment_keys(max_edits)).alias("segments")
@@ -155,7 +165,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     repeats = copies.where(_place() > F.col("first")).select("doc_id", "line_no")
     if max_edits:
         repeats = repeats.union(_near_repeats(_lines_with_a_chance(docs, firsts), max_edits))
-    return settle(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("repeated")))
+    return _per_document(repeats, "repeated")
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
@@ -171,15 +181,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int =
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    split = F.split(F.col("text").cast("string"), "\n").alias("lines")
     rest = F.struct("*").dropFields("text").alias("rest")
-    docs = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), split, rest)
-    repeats = _repeated_lines(docs.select("doc_id", "lines"), max_edits, min_chars)
-    kept = "transform(array_except(sequence(0, size(lines) - 1), repeated), n -> lines[n])"
+    docs = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), rest)
+    repeats = _repeated_lines(docs.select("doc_id", "text"), max_edits, min_chars)
+    kept = _of_lines("transform(array_except(sequence(0, size(lines) - 1), repeated), n -> lines[n])")
     return docs.join(repeats, "doc_id", "left").selectExpr(
         "doc_id",
-        f"array_join(IF(repeated IS NULL, lines, {kept}), '\\n') AS text",
-        "bigint(IF(lines = array(''), 0, coalesce(array_size(lines), 0))) AS n_lines",
+        f"IF(repeated IS NULL, text, array_join({kept}, '\\n')) AS text",
+        "IF(text != '', octet_length(text) - octet_length(replace(text, '\\n')) + 1L, 0L) AS n_lines",
         "coalesce(repeated, array()) AS removed_lines",
         "rest",
     )
