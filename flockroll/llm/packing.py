@@ -26,7 +26,7 @@ from flockroll.llm.tables import Batches, as_bytes, blocks, one_row_per_id, shar
 from flockroll.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 
 PIECE_NUMBERS = ("doc_id", "start", "doc_tokens", "loss_tokens", "sequence_id", "offset", "length", "ids_crc32")
-TOKENIZED_BYTES = 4 << 20
+TOKENIZED_BYTES = 8 << 20
 PIECES_PER_BATCH = 1024
 
 
@@ -132,7 +132,7 @@ def pack_examples(
     prompt_column: str | None = None,
     max_gap: int | None = None,
     pool_size: int = 1024,
-    drops_white_space: bool = False,
+    word_by_word: bool = False,
 ) -> DataFrame:
     """Tokenize ``examples`` (``doc_id``, ``text``) and place every token in exactly one sequence.
 
@@ -140,8 +140,8 @@ def pack_examples(
     ``end_id``. All but the prompt bear loss. Null counts as empty, so every example has at least its end id.
     An example is cut if it exceeds a limit by itself. Otherwise it stays whole, unless ``max_gap`` is given:
     then one is cut to fill a sequence that would be left with more padding than that. Equal scores go to
-    the first place in the pool. Say ``drops_white_space`` of a tokenizer that splits at white space and
-    keeps none of it, and each different word is tokenized only once.
+    the first place in the pool. ``word_by_word`` is several times faster, and gives the same ids for
+    the tokenizers that ``WordEncoder`` describes.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the example's ``doc_tokens``, its
     ``offset`` in the sequence ``sequence_id``, and its ``ids``, of which the last ``loss_tokens`` bear loss.
@@ -150,7 +150,7 @@ def pack_examples(
     prompt = F.col(prompt_column) if prompt_column else F.lit("")
     rows = one_row_per_id(examples.select("doc_id", "text", prompt.alias("prompt")))
     rows = rows.select(F.col("doc_id").cast("bigint"), as_bytes("prompt"), as_bytes("text"))
-    kind = WordEncoder if drops_white_space else Encoder
+    kind = WordEncoder if word_by_word else Encoder
     encoder = share(examples.sparkSession, kind(read_vocabulary(tokenizer_file)))
 
     def pack(batches: Batches) -> Batches:

@@ -55,7 +55,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack documents for pre-training, where all tokens bear loss and a document may be cut to fill a sequence."""
     limits = Limits(tokens=2048, segments=256, loss_tokens=2048)
-    pieces = pack_examples(docs, "word_bpe_49k.json", end_id=1, limits=limits, max_gap=16, drops_white_space=True)
+    pieces = pack_examples(docs, "word_bpe_49k.json", end_id=1, limits=limits, max_gap=16, word_by_word=True)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 

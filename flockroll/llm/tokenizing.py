@@ -2,6 +2,7 @@
 
 import os
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flockroll.llm.arrays import batches_of, offsets_of
-from flockroll.llm.sequences import Words
+from flockroll.llm.arrays import batches_of, bytes_of, offsets_of, strings_of
+from flockroll.llm.sequences import SPACE, Words
 
 TOKEN_LISTS = pa.list_(pa.int32())
 # The tokenizer needs some hundred bytes per token while it works.
 BYTES_PER_CALL = 1 << 16
+WORD_BYTES_PER_CALL = 1 << 11
 MAX_REMEMBERED_WORDS = 2_000_000
 
 
@@ -45,14 +47,38 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a full stop or comma, so that there are fewer different words."""
+    data, offsets = bytes_of(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    marks = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
+    return strings_of(np.insert(data, marks, SPACE), offsets + np.searchsorted(marks, offsets))
+
+
 class WordEncoder(Encoder):
-    """For tokenizers that split at white space and drop it: the same ids, with each word encoded only once."""
+    """The same ids with each word encoded only once, for tokenizers that work word by word.
+
+    These drop white space, and split both there and between a letter and a full stop or comma.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         # The words that each block brought, with their ids. The first blocks bring the common words.
         self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words per call, which takes half the time, and tell their tokens apart by where they start."""
+        data, offsets = bytes_of(words)
+        ids, sizes = [], [np.zeros(0, np.int64)]
+        for first, last in batches_of(np.diff(offsets), WORD_BYTES_PER_CALL):
+            text = data[offsets[first] : offsets[last]].tobytes().decode(errors="replace")
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            word_ends = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == SPACE)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            sizes.append(np.bincount(np.searchsorted(word_ends, token_starts), minlength=last - first))
+            ids += encoding.ids
+        return pa.ListArray.from_arrays(offsets_of(np.concatenate(sizes)).astype(np.int32), np.int32(ids))
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of some different words."""
         known = pa.chunked_array([known for known, _ in self._remembered], words.type)
@@ -60,14 +86,14 @@ class WordEncoder(Encoder):
         found = pa.chunked_array([ids for _, ids in self._remembered], TOKEN_LISTS).filter(asked >= 0)
         asked = asked[asked >= 0]
         new = np.flatnonzero(np.bincount(asked, minlength=len(words)) == 0)
-        self._remembered.append((words.take(new), super().encode(words.take(new))))
+        self._remembered.append((words.take(new), self._encode_words(words.take(new))))
         ids = pa.concat_arrays([*found.chunks, self._remembered[-1][1]])
         if len(known) > MAX_REMEMBERED_WORDS:
             del self._remembered[len(self._remembered) // 2 :]
         return ids.take(np.argsort(np.concatenate([asked, new])))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        sequence = Words(texts)
+        sequence = Words(_detach_punctuation(texts))
         if not sequence.bounds[-1]:
             return pa.array([[]] * len(texts), TOKEN_LISTS)
         words = sequence.strings().dictionary_encode()
