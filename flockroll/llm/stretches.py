@@ -40,6 +40,7 @@ COPIES_SENT = 4
 COUNTERS_PER_GROUP = 256
 # A prefix is lengthened when it would take more than this share of a group.
 CROWDED_SHARE = 1 / 4
+NOTABLE_MULTIPLE = 4
 
 # A stretch holds the ``windows`` that begin at ``start`` in its document, and ``anchor`` is an offset in it.
 # An echo has no text. Its ``anchor`` is the start of its original in the same document, or ELSEWHERE.
@@ -188,7 +189,9 @@ def _loads(batches: Batches, plan: Partitioning) -> Batches:
 def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarray]:
     """The bytes of all stretches, and the crowded counters of the plan's deepest level.
 
-    A crowded counter holds a fixed share of a group, so at most a few numbers per group are collected.
+    A load reports only the counters that are well above its average. What goes unreported adds up to a few
+    average counters, which is a small part of a group. A crowded counter holds a fixed share of a group,
+    so at most a few numbers per group are collected.
     """
     everything = -1
 
@@ -197,7 +200,9 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarr
             sizes, deepest = _text_sizes(load) + 8 * len(NUMBERS), load["level"].to_numpy() == len(plan.crowded)
             counters = np.append(load["key"].to_numpy()[deepest] % plan.counters, everything)
             counts = pa.table({"counter": counters, "bytes": np.append(sizes[deepest], sizes.sum())})
-            yield from counts.group_by("counter", use_threads=False).aggregate([("bytes", "sum")]).to_batches()
+            counts = counts.group_by("counter", use_threads=False).aggregate([("bytes", "sum")])
+            notable = NOTABLE_MULTIPLE * sizes.sum() / plan.counters
+            yield from counts.filter(pc.greater(counts["bytes_sum"], int(notable))).to_batches()
 
     counts = texts.mapInArrow(count, "counter bigint, bytes_sum bigint").groupBy("counter")
     wanted = (F.col("counter") == everything) | (F.col("bytes") > plan.group_bytes * CROWDED_SHARE)
