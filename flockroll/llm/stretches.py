@@ -150,22 +150,32 @@ def _text_sizes(stretches: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(stretches["text"]).to_numpy()
 
 
+def _often_alike(texts: pa.Array) -> np.ndarray:
+    """The texts that may have many copies, judged cheaply by their size and a few of their bytes."""
+    data, offsets = bytes_of(texts)
+    present = np.flatnonzero(np.diff(offsets))
+    starts, sizes = offsets[present], np.diff(offsets)[present]
+    sketches = sizes.astype(np.uint32)
+    for eighths in range(8):
+        sketches = _hash_pairs(sketches, data[starts + (sizes * eighths >> 3)])
+    sketches >>= 12
+    return present[np.bincount(sketches)[sketches] > COPIES_SENT]
+
+
 def _thin(stretches: pa.RecordBatch) -> pa.RecordBatch:
     """Turn all but the first few of equal stretches into echoes, which are spread evenly over the groups."""
     doc_ids, starts, _, anchors = numbers_of(stretches)
-    codes = codes_of(stretches["text"])
-    common = np.flatnonzero((np.bincount(codes)[codes] > COPIES_SENT) & (_text_sizes(stretches) > 0))
-    if not len(common):
-        return stretches
-    common = common[np.lexsort((starts[common], doc_ids[common], codes[common]))]
-    places = np.arange(len(common))
-    firsts = np.maximum.accumulate(places * begins_run(codes[common]))
+    common = _often_alike(stretches["text"])
+    codes = codes_of(stretches["text"].take(common))
+    order = np.lexsort((starts[common], doc_ids[common], codes))
+    common, places = common[order], np.arange(len(common))
+    firsts = np.maximum.accumulate(places * begins_run(codes[order]))
     surplus = places - firsts >= COPIES_SENT
     echoes, originals = common[surplus], common[firsts[surplus]]
 
     columns = dict(zip(stretches.column_names, stretches.columns)) | {"anchor": anchors.copy()}
     columns["anchor"][echoes] = np.where(doc_ids[originals] == doc_ids[echoes], starts[originals], ELSEWHERE)
-    columns["text"] = pc.if_else(np.bincount(echoes, minlength=len(codes)) > 0, b"", stretches["text"])
+    columns["text"] = pc.if_else(np.bincount(echoes, minlength=len(stretches)) > 0, b"", stretches["text"])
     if "key" in columns:
         columns["key"] = stretches["key"].to_numpy().copy()
         columns["key"][echoes] = scramble((doc_ids[echoes] * 2**20 + starts[echoes]).astype(np.uint64)) >> 1

@@ -11,15 +11,15 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from flockroll.llm.arrays import bytes_of, codes_of, common_prefixes, offsets_of, ranges, substrings
+from flockroll.llm.arrays import begins_run, bytes_of, codes_of, common_prefixes, offsets_of, ranges, substrings
 from flockroll.llm.sequences import Sequence
 from flockroll.llm.stretches import GROUP_BYTES, Level, Partitioning, numbers_of, remove_repeats, window_runs
 from flockroll.llm.tables import texts_of
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 
 def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
@@ -29,6 +29,27 @@ def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
     return np.repeat(verdicts, np.diff(run_ends, prepend=-1, append=len(data) - 1))
 
 
+def _sort_directly(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Sort suffixes a few bytes at a time, going on with those that are still tied.
+
+    A sort key is one number: the run of ties, the next bytes, and the suffix's place. The data is followed
+    by zeros, and the shorter of two suffixes that then look alike comes first because it starts out first.
+    """
+    ahead = sliding_window_view(np.append(data, np.zeros(depth + 8, np.uint8)), 8).view(">u8")[:, 0]
+    order, slots, runs, done = suffixes[::-1].copy(), np.arange(len(suffixes)), np.zeros(len(suffixes), np.uint64), 0
+    while len(slots) and done < depth:
+        place_bits = len(slots).bit_length()
+        byte_bits = (64 - place_bits - int(runs[-1]).bit_length()) // 8 * 8
+        tied = order[slots]
+        keys = (runs << byte_bits | ahead[tied + done] >> (64 - byte_bits)) << place_bits
+        keys = np.sort(keys | np.arange(len(slots), dtype=np.uint64))
+        order[slots] = tied[keys.view(np.int64) & (2**place_bits - 1)]
+        begins = begins_run(keys >> place_bits)
+        still_tied = np.flatnonzero(~(begins & np.roll(begins, -1)))
+        slots, runs, done = slots[still_tied], np.cumsum(begins[still_tied], dtype=np.uint64), done + byte_bits // 8
+    return order
+
+
 def two_stage_sort(data: np.ndarray, depth: int) -> np.ndarray:
     """The suffix array of some bytes. Suffixes that agree on ``depth`` bytes may come in any order.
 
@@ -42,8 +63,7 @@ def two_stage_sort(data: np.ndarray, depth: int) -> np.ndarray:
     smaller = _smaller_than_successor(data)
     buckets = offsets_of(np.bincount(data, minlength=256))
 
-    direct = np.flatnonzero(smaller)
-    direct = direct[pc.sort_indices(substrings(data, direct, np.minimum(direct + depth, len(data)))).to_numpy()]
+    direct = _sort_directly(data, np.flatnonzero(smaller), depth)
     direct_counts = np.bincount(data[direct], minlength=256)
     order[ranges(buckets[1:] - direct_counts, direct_counts)] = direct
 
