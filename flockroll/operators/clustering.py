@@ -6,7 +6,7 @@ Python applies it, on pieces whose size Spark bounds:
 
 * A unit of checked, moderate size is one piece.
 * A larger unit is cut into overlapping tiles. Each sweep settles what its tile can know for sure,
-  and the pins left in doubt go into another pass. The result is the same.
+  and the pins left in doubt go into another pass, until they fit one piece. The result is the same.
 """
 
 from collections import defaultdict
@@ -83,21 +83,32 @@ def _in_turn(piece: pa.Table) -> pa.Table:
     return piece.sort_by([(name, "ascending") for name in TURN]).combine_chunks()
 
 
+def _has_company(xs: np.ndarray, ys: np.ndarray, radius: float) -> np.ndarray:
+    """Whether each pin has another in its square of the grid or in one next to it. The rest are anchors at once."""
+    squares = (np.floor(xs / radius).astype(np.int64) << 32) + np.floor(ys / radius).astype(np.int64)
+    filed = np.sort(squares)
+    columns = (squares + (shift << 32) for shift in (-1, 0, 1))
+    around = sum(filed.searchsorted(middle + 1, "right") - filed.searchsorted(middle - 1) for middle in columns)
+    return around > 1
+
+
 def _sweep_unit(radii: Sequence[float], unit: pa.Table) -> pa.Table:
     """Cluster a whole unit at each radius, the anchors of one being the pins of the next.
 
     Adds ``anchor_ids``, each pin's anchor per radius, and ``cluster_size`` at the last radius.
     """
     unit = _in_turn(unit)
-    xs, ys = unit["x"].to_pylist(), unit["y"].to_pylist()
+    xs, ys = unit["x"].to_numpy(), unit["y"].to_numpy()
     leader = np.arange(len(xs))
     levels = []
     for radius in radii:
         anchors, joins = _Anchors(radius), np.arange(len(xs))
-        for turn in np.unique(leader).tolist():
-            nearest = anchors.nearest(xs[turn], ys[turn])
+        turns = np.flatnonzero(leader == joins)
+        turns = turns[_has_company(xs[turns], ys[turns], radius)]
+        for turn, x, y in zip(turns.tolist(), xs[turns].tolist(), ys[turns].tolist()):
+            nearest = anchors.nearest(x, y)
             if nearest is None:
-                anchors.add(turn, xs[turn], ys[turn])
+                anchors.add(turn, x, y)
             else:
                 joins[turn] = nearest
         leader = joins[leader]
@@ -182,10 +193,14 @@ def _assign_by_tiles(points: DataFrame, radius: float) -> DataFrame:
         tiles = _tiles(unsettled, radius).repartition(task_count(points.sparkSession), *TILE).groupBy(*TILE)
         swept = tiles.applyInArrow(lambda tile: _sweep_tile(radius, tile), schema)
         verdicts, counts = stage_and_measure(swept, doubts=F.count_if(~F.col("is_anchor")))
-        found.append(verdicts.where("is_anchor"))
+        found.append(verdicts.where("is_anchor").select(*POINT))
         if not counts["doubts"]:
             break
-        unsettled = stage(_join_anchors(unsettled, found[-1], radius, "left_anti").select(*bare.columns))
+        uncovered = stage(_join_anchors(unsettled, found[-1], radius, "left_anti").select(*bare.columns))
+        few, unsettled = _split_by_unit_size(uncovered)
+        found.append(stage(_sweep_units(few, [radius]).where("anchor_ids[0] = pin_id").select(*POINT)))
+        if unsettled is None:
+            break
     anchor_turn = ", ".join(f"anchor_{name}" for name in TURN)
     nearest = (
         _join_anchors(bare, union_all(found), radius, "inner")

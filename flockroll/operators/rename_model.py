@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.people import match_key
+from flockroll.functions.values import ordered_list
 from flockroll.operators.logistic import fit_logistic, with_score
 from flockroll.operators.matching import match_records, roster_members, snapshot_members
-from flockroll.operators.skew import first_per_key, skew_join
+from flockroll.operators.skew import first_per_key, skew_join, top_per_key
 from flockroll.sources.scratch import stage
 
 # The fields that are compared. Full names are left out: they agree in every exact match by definition.
@@ -90,21 +91,22 @@ def profile_records(records: DataFrame, members: DataFrame, households: DataFram
     return diff.select("unit_id", "row_no", "full_name", "member_id", "match_pass", "incoming")
 
 
-def fit_rename_model(matched: DataFrame, profiles: DataFrame) -> PipelineModel:
-    """Learn from every exact match and up to three look-alikes of it.
+def fit_rename_model(matched: DataFrame, profiles: DataFrame, look_alikes_per_key: int = 1) -> PipelineModel:
+    """Learn from every exact match, and from up to ``look_alikes_per_key`` look-alikes by each of three keys.
 
+    Look-alikes are drawn from each key's members by a hash of key and member.
     Pairs with the same pattern of agreement become one weighted example, so the fit's size does
     not grow with the data.
     """
     exact = matched.where("match_pass = 1").withColumn("member_id", F.xxhash64("member_id"))
     profiles = profiles.withColumn("candidate_id", F.xxhash64("candidate_id"))
-    groups = _keyed(profiles, "stored", LOOK_ALIKE_KEYS).groupBy("key")
-    ends = groups.agg(F.min("candidate_id").alias("first_id"), F.max("candidate_id").alias("last_id"))
+    members = _keyed(profiles, "stored", LOOK_ALIKE_KEYS).select("key", "candidate_id")
+    drawn = top_per_key(members, ["key"], [F.xxhash64("key", "candidate_id")], look_alikes_per_key + 1)
+    others = f"slice(array_remove(drawn, member_id), 1, {int(look_alikes_per_key)})"
     look_alikes = (
         _keyed(exact, "incoming", LOOK_ALIKE_KEYS)
-        .transform(skew_join, ends, ["key"])
-        .selectExpr("incoming", "member_id", "IF(first_id = member_id, last_id, first_id) AS candidate_id")
-        .where("candidate_id != member_id")
+        .transform(skew_join, drawn.groupBy("key").agg(ordered_list("candidate_id", "seq").alias("drawn")), ["key"])
+        .selectExpr("incoming", "member_id", f"explode({others}) AS candidate_id")
     )
     pairs = exact.selectExpr("incoming", "member_id", "member_id AS candidate_id").union(look_alikes)
     patterns = _compare(pairs, profiles, "int(candidate_id = member_id) AS label").groupBy("label", *FEATURES)

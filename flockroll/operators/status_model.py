@@ -33,8 +33,8 @@ SIGNS = {
 }
 FEATURES = [*(f"{kind}_{sign}" for sign in SIGNS for kind in ("share", "any")), "size", "visits", "visit_freshness"]
 
-# Scores are compared at this many decimals, which bounds the rows that the AUC has to rank.
-AUC_DECIMALS = 5
+# Scores are ranked within this many ranges, and only the ranges' totals go through one task.
+SCORE_RANGES = 100_000
 
 
 def household_features(households: DataFrame, members: DataFrame, visits: DataFrame, as_of: date) -> DataFrame:
@@ -91,12 +91,15 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     counts = (
         scored.where("split = 'test'")
         .selectExpr("label", "stack(2, 'model', score, 'baseline', baseline) AS (ranking, value)")
-        .groupBy("ranking", F.round("value", AUC_DECIMALS).alias("value"))
+        .groupBy("ranking", F.floor(F.col("value") * SCORE_RANGES).alias("range"), "value")
         .agg(F.expr("count_if(label = 1) AS active"), F.expr("count_if(label = 0) AS inactive"))
     )
-    inactive_up_to = F.sum("inactive").over(Window.partitionBy("ranking").orderBy("value"))
+    in_lower_ranges = F.sum("total").over(Window.partitionBy("ranking").orderBy("range")) - F.col("total")
+    offsets = counts.groupBy("ranking", "range").agg(F.sum("inactive").alias("total"))
+    inactive_up_to = F.sum("inactive").over(Window.partitionBy("ranking", "range").orderBy("value"))
     return (
-        counts.withColumn("outranked", inactive_up_to - F.col("inactive") / 2)
+        counts.join(offsets.select("ranking", "range", in_lower_ranges.alias("lower")), ["ranking", "range"])
+        .withColumn("outranked", F.col("lower") + inactive_up_to - F.col("inactive") / 2)
         .groupBy("ranking")
         .agg(
             F.sum("active").alias("active_rows"),

@@ -36,10 +36,13 @@ def household_status_model(
     return written["status_scores"].drop("baseline")
 
 
-def renamed_person_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def renamed_person_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, look_alikes_per_key: int = 1
+) -> DataFrame:
     """Suggest for each apparent newcomer of the latest pull the stored member who they probably are.
 
-    Publishes the fitted ``rename_model`` and its ``rename_suggestions``.
+    Publishes the fitted ``rename_model`` and its ``rename_suggestions``. The model learns what tells people
+    apart from ``look_alikes_per_key`` other members each of the same address, birthday and gender.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports, members, households = warehouse.read_all("roster_exports", "members", "households")
@@ -48,7 +51,7 @@ def renamed_person_model(spark: SparkSession, data_dir: str, output_dir: str | N
         lambda: stage(profile_records(latest_records(exports), members, households)),
         lambda: stage(profile_members(members)),
     )
-    model = fit_rename_model(matched, profiles)
+    model = fit_rename_model(matched, profiles, look_alikes_per_key)
     draft = warehouse.draft()
     suggestions, _ = side_by_side(
         spark,

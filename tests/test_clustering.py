@@ -4,11 +4,14 @@ import math
 from collections import Counter, defaultdict
 from random import Random
 from statistics import fmean
+from unittest.mock import Mock
 
 import pytest
 
+from flockroll.operators import clustering
 from flockroll.operators.clustering import cluster_tree
 from flockroll.operators.pins import all_pins
+from flockroll.operators.sizes import MAX_GROUP_ROWS_SETTING
 from flockroll.plans.maps.household_map import geocode_addresses, map_cluster_tree, map_radius_clusters
 from flockroll.plans.sql import load_sql
 from flockroll.sources.warehouse import read_table, read_tables
@@ -91,6 +94,15 @@ def test_tiles_cope_with_crowds_and_with_a_street_drawn_from_end_to_end(spark, t
     assert_same_rows(rows_of(map_radius_clusters(spark, data_dir)), expected_clusters(data_dir))
 
 
+def test_a_long_street_is_finished_in_one_sweep_once_its_open_pins_fit_a_task(spark, tables, settings, monkeypatch):
+    settings({MAX_GROUP_ROWS_SETTING: "1490"})
+    monkeypatch.setattr("flockroll.operators.sizes.MIN_BYTES_PER_ROW", 0)
+    monkeypatch.setattr(clustering, "_tiles", passes := Mock(wraps=clustering._tiles))
+    data_dir = tables(households=households_at([(40.0, 10 + 0.002 * step) for step in range(1500)]))
+    assert_same_rows(rows_of(map_radius_clusters(spark, data_dir)), expected_clusters(data_dir))
+    assert passes.call_count == 1
+
+
 @pytest.mark.parametrize("spread", [4, 80])
 def test_a_tree_begun_by_tiles(spark, tables, hot_groups, spread):
     random = Random(6)
