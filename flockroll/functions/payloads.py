@@ -22,6 +22,11 @@ def json_object(text: ColumnOrName, *fields: str) -> Column:
     return F.when(in_array == 1, F.try_element_at(in_object, F.lit("body")))
 
 
+def json_flags(text: ColumnOrName, *fields: str) -> Column:
+    """The named fields of a JSON object as a struct, each null unless it is JSON's own true or false."""
+    return F.from_json(text, ", ".join(f"{field} boolean" for field in fields), STRICT_JSON)
+
+
 def json_list(text: ColumnOrName, element: str = "string") -> Column:
     """A JSON array as a typed list, ready for ``explode`` or, with struct elements, ``inline``."""
     return F.from_json(text, f"array<{element}>", STRICT_JSON)

@@ -3,30 +3,38 @@
 A new row's id is derived from its request's, so handling a request again yields the same row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.dates import strict_iso_date
 from flockroll.functions.payloads import json_list, json_object
-from flockroll.functions.values import blank_to_null, or_empty, ordered_list, stable_id
+from flockroll.functions.values import blank_to_null, or_empty, ordered_list, stable_id, translate
 from flockroll.operators.geocoding import locate
 from flockroll.operators.matching import roster_members
-from flockroll.operators.policies import write_allowed
+from flockroll.operators.policies import LOWEST_RANK, write_allowed
 from flockroll.operators.requests import actor_is, first_wins, require, with_actor, with_target
 from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import as_rows_of, update_rows
+from flockroll.operators.tables import as_rows_of, look_up, update_rows
 from flockroll.schemas import NOTE_TABLES
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import (
     ADDRESS_FIELDS,
     CONTACT_FIELDS,
     OFFICE_ROLES,
+    SENSITIVITY_RANKS,
     TASK_PRIORITIES,
     UNKNOWN_HOUSEHOLD_STATUS,
     VISIT_TYPES,
 )
 
 DEFAULT_PRIORITY = "Medium"
+DEFAULT_SENSITIVITY = "ward_council"
+
+# What the payload of a new visit, and of a new task or calling, may hold.
+_PEOPLE = ("member_id", "assigned_to")
+_FOLLOW_UP = ("follow_up_required", "follow_up_description", *_PEOPLE)
+VISIT_FIELDS = ("visit_title", "visit_type", "visit_date", "summary", "attendee_ids", "sensitivity", *_FOLLOW_UP)
+TASK_FIELDS = ("task_title", "priority", "due_date", "assign_to_bishopric", "task_org", "permission_level", *_PEOPLE)
 
 _HOUSEHOLD_FITS = "target_id IS NULL OR has_target"
 
@@ -38,6 +46,15 @@ def _with_payload(requests: DataFrame, *fields: str) -> DataFrame:
     return parsed.selectExpr("*", "parsed IS NOT NULL AS has_payload", *values).drop("parsed")
 
 
+def _row_id(kind: str) -> Column:
+    """The two request logs count independently, so the rows that forms create are told apart by their source."""
+    return stable_id(kind, F.expr("nullif(source, 'app_requests')"), "request_id")
+
+
+def _flag(name: str) -> Column:
+    return F.expr(f"CASE {name} WHEN 'true' THEN true WHEN 'false' THEN false END")
+
+
 def _only_if(judged: DataFrame, condition: str, **values: str) -> DataFrame:
     """Set columns to the given SQL values where ``condition`` holds, and to null elsewhere."""
     return judged.withColumns({name: F.expr(f"IF({condition}, {value}, NULL)") for name, value in values.items()})
@@ -102,19 +119,49 @@ def attach_promoted_friends(members: DataFrame, judged: DataFrame) -> DataFrame:
     return update_rows(members, _promoted(judged).selectExpr("target_id AS id", "household_id"))
 
 
-def judge_new_visits(requests: DataFrame, users: DataFrame, households: DataFrame) -> DataFrame:
-    """Let any signed-in user log a visit with a known type and a real date."""
-    parsed = _with_payload(requests, "visit_title", "visit_type", "visit_date", "summary", "attendee_ids").withColumns(
-        {"visit_date": strict_iso_date("visit_date"), "attendee_ids": json_list("attendee_ids")}
+def _with_people(requests: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
+    """Look up a form's ``member_id`` and ``assigned_to`` in its unit. ``people_known`` is false if one becomes null."""
+    found = look_up(requests, members, "member_id", same_unit=True, known_member="id", member_name="full_name")
+    found = look_up(found, users, "assigned_to", same_unit=True, known_user="id", assigned_to_name="full_name")
+    values = {
+        "people_known": F.expr("member_id <=> known_member AND assigned_to <=> known_user"),
+        "member_id": F.col("known_member"),
+        "assigned_to": F.col("known_user"),
+    }
+    return found.withColumns(values).drop("known_member", "known_user")
+
+
+def judge_new_visits(
+    requests: DataFrame, users: DataFrame, households: DataFrame, members: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Let any signed-in user log a visit with a known type and a real date.
+
+    A visit's sensitivity sets who may see it. An unknown member, assignee or sensitivity refuses the request
+    if ``strict``. Otherwise unknown people are left out, and an unknown sensitivity counts as the strictest.
+    """
+    parsed = _with_payload(requests, *VISIT_FIELDS).withColumns(
+        {
+            "visit_date": strict_iso_date("visit_date"),
+            "attendee_ids": json_list("attendee_ids"),
+            "follow_up_required": _flag("follow_up_required"),
+            "sensitivity": F.coalesce("sensitivity", F.lit(DEFAULT_SENSITIVITY)),
+        }
     )
-    return require(
-        with_target(with_actor(parsed, users), households),
+    level = translate("sensitivity", SENSITIVITY_RANKS)
+    details_fit = F.col("people_known") & level.isNotNull() if strict else F.lit(True)
+    judged = require(
+        _with_people(with_target(with_actor(parsed, users), households), users, members),
         "added",
         denied="signed_in",
         bad_payload="has_payload",
         no_target=F.expr(_HOUSEHOLD_FITS),
-        bad_value=F.col("visit_type").isin(*VISIT_TYPES) & F.col("visit_date").isNotNull(),
+        bad_value=F.col("visit_type").isin(*VISIT_TYPES) & F.col("visit_date").isNotNull() & details_fit,
     )
+    privacy = {
+        "sensitivity": F.when(level.isNull(), "bishop_only").otherwise(F.col("sensitivity")),
+        "permission_level": F.coalesce(level, F.lit(1)),
+    }
+    return judged.withColumns(privacy)
 
 
 def new_visits(judged: DataFrame, members: DataFrame) -> DataFrame:
@@ -127,35 +174,48 @@ def new_visits(judged: DataFrame, members: DataFrame) -> DataFrame:
         .agg(ordered_list("id", "seat").alias("known_ids"))
     )
     values = {
-        "id": stable_id("visit", "request_id"),
+        "id": _row_id("visit"),
         "household_id": F.col("target_id"),
         "recorded_by": F.col("actor_id"),
         "recorded_by_name": F.col("actor_name"),
         "created_at": F.col("requested_at"),
         "updated_at": F.col("requested_at"),
         "attendee_ids": or_empty("known_ids"),
+        "member_names": F.col("member_name"),
+        "private_to_bishop": F.col("sensitivity") == "bishop_only",
     }
     return as_rows_of("visits", accepted.join(attendees, "request_id", "left").withColumns(values), "request_id")
 
 
-def judge_new_tasks_and_callings(requests: DataFrame, users: DataFrame, households: DataFrame) -> DataFrame:
-    """Let signed-in users add tasks, and users with a profile add callings to the catalog."""
-    parsed = _with_payload(requests, "task_title", "calling_name", "priority", "due_date", "organization").withColumns(
+def judge_new_tasks_and_callings(
+    requests: DataFrame, users: DataFrame, households: DataFrame, members: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Let signed-in users add tasks, and users with a profile add callings to the catalog.
+
+    A task is open to all ranks unless it has a permission level. An unknown member, assignee or level refuses
+    the request if ``strict``. Otherwise unknown people are left out, and an unknown level counts as the strictest.
+    """
+    levels = {str(level): level for level in range(1, LOWEST_RANK + 1)}
+    parsed = _with_payload(requests, *TASK_FIELDS, "calling_name", "organization").withColumns(
         {
             "title": F.expr("IF(target_table = 'tasks', task_title, calling_name)"),
             "priority": F.coalesce("priority", F.lit(DEFAULT_PRIORITY)),
             "due_day": strict_iso_date("due_date"),
+            "assign_to_bishopric": _flag("assign_to_bishopric"),
+            "permission_level": translate(F.coalesce("permission_level", F.lit(str(LOWEST_RANK))), levels),
         }
     )
+    details_fit = F.expr("people_known AND permission_level IS NOT NULL") if strict else F.lit(True)
     judged = require(
-        with_target(with_actor(parsed, users), households),
+        _with_people(with_target(with_actor(parsed, users), households), users, members),
         "added",
         denied=F.expr("IF(target_table = 'tasks', signed_in, actor_role IS NOT NULL)"),
         bad_payload="has_payload",
         no_target=F.expr(f"target_table != 'tasks' OR {_HOUSEHOLD_FITS}"),
         bad_value=F.col("priority").isin(*TASK_PRIORITIES)
-        & F.expr("title IS NOT NULL AND (due_date IS NULL OR due_day IS NOT NULL)"),
-    )
+        & F.expr("title IS NOT NULL AND (due_date IS NULL OR due_day IS NOT NULL)")
+        & details_fit,
+    ).fillna(1, ["permission_level"])
     added = "outcome = 'added'"
     common = _only_if(judged, added, title="title", priority="priority")
     task = {"household_id": "target_id", "status": "'Not Started'", "due_date": "due_day"}
@@ -167,11 +227,11 @@ def _new_records(judged: DataFrame, table: str, **values: str) -> DataFrame:
     stamps = {"created_at": "requested_at", "updated_at": "requested_at"}
     columns = {name: F.expr(value) for name, value in (values | stamps).items()}
     added = judged.where(f"outcome = 'added' AND target_table = '{table}'")
-    return as_rows_of(table, added.withColumns(columns | {"id": stable_id(table, "request_id")}))
+    return as_rows_of(table, added.withColumn("id", _row_id(table)).drop("source").withColumns(columns), "request_id")
 
 
 def new_tasks(judged: DataFrame) -> DataFrame:
-    """The task rows of accepted requests."""
+    """The task rows of accepted requests. Keeps ``request_id``."""
     return _new_records(judged, "tasks", created_by="actor_id", created_by_name="actor_name")
 
 

@@ -1,5 +1,6 @@
 """The calling workflow: requests that move an assignment from discussion to release."""
 
+from collections import defaultdict
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,12 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.callings import carry_notes, parse_interviewer
 from flockroll.functions.dates import utc_day
-from flockroll.functions.values import stable_id
+from flockroll.functions.values import sql_list, stable_id
 from flockroll.operators.requests import (
     REQUEST_ORDER,
     actor_is,
     first_wins,
     last_wins,
-    latest,
     require,
     with_actor,
     with_target,
@@ -21,6 +21,7 @@ from flockroll.operators.requests import (
 from flockroll.operators.skew import first_per_key
 from flockroll.operators.state_machine import replay_moves
 from flockroll.operators.tables import as_rows_of, look_up, update_rows
+from flockroll.schemas import TABLES
 from flockroll.vocabulary import CALLING_FLOW, SENIOR_ROLES, STEP_DATES
 
 UNDECIDED = ("Proposed", "Approved", "Extended", "Accepted")
@@ -41,21 +42,64 @@ REVERTS = (
     *((status, "Discussing") for status in (*UNDECIDED, "On Hold", "Withdrawn", "Declined")),
 )
 
+INTERVIEWER = ("interview_assigned_to", "interview_assigned_group")
+
 # What ties an assignment to one candidate, and goes when it returns to discussion.
-CANDIDATE_COLUMNS = (
-    "member_id",
-    "household_id",
-    "proposed_notes",
-    "interview_assigned_to",
-    "interview_assigned_group",
-    "interview_date",
-)
+CANDIDATE_COLUMNS = ("member_id", "household_id", "proposed_notes", *INTERVIEWER, "interview_date")
 
 ARCHIVABLE_STATUSES = ("Withdrawn", "Declined", "Discussing")
 
-
-def _applied(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome = 'applied'").withColumnRenamed("target_id", "id")
+# The step that a request to set someone apart makes on the assignment of their predecessor.
+RELEASE = "release"
+POST = ["unit_id", "calling_id", "predecessor_id"]
+
+
+def _writes() -> list[tuple[tuple[str, ...], str, dict[str, Column | None]]]:
+    """What accepted steps write: their request types, a further condition, and the value of each column."""
+    moment, actor, day = F.col("requested_at"), F.col("actor_id"), utc_day("requested_at")
+    forward, back = ("move_calling", "set_apart", RELEASE), ("revert_calling",)
+    archives, interviewer = F.col("new_value") == "archive", parse_interviewer("new_value")
+    archive_mark = {"archived_at": F.when(archives, moment), "archived_by": F.when(archives, actor)}
+    return [
+        ((*forward, *back, "propose_candidate"), "true", {"status": F.col("new_status"), "updated_at": moment}),
+        *((forward, f"new_status = '{status}'", {name: day}) for status, name in STEP_DATES.items()),
+        (forward, "new_status = 'Approved'", {"approved_by": actor}),
+        (forward, "new_status = 'Released'", {"released_by": actor, "released_at": moment}),
+        (back, "true", {"approved_by": None, "approved_date": None}),
+        (back, "new_status = 'Discussing' OR state_before IN ('Extended', 'Accepted')", {"extended_date": None}),
+        (back, "new_status = 'Discussing' OR state_before = 'Accepted'", {"accepted_date": None}),
+        (back, "new_status = 'Discussing'", dict.fromkeys(CANDIDATE_COLUMNS)),
+        (("propose_candidate",), "true", {name: F.col(name) for name in ("member_id", "household_id")}),
+        (("set_interviewer",), "true", {name: interviewer[name] for name in INTERVIEWER}),
+        (("archive_calling",), "true", archive_mark),
+    ]
+
+
+def apply_steps(assignments: DataFrame, judged: DataFrame, *request_types: str) -> DataFrame:
+    """Write the accepted requests of the given types to their assignments, as if one by one.
+
+    Each column takes the value of the last request that writes it. Only the general notes depend on what
+    came before: the first proposal carries the proposal notes into them, unless a revert has cleared those.
+    """
+    new_status = f"""CASE request_type
+        WHEN 'propose_candidate' THEN 'Proposed' WHEN 'set_apart' THEN 'Set Apart' WHEN '{RELEASE}' THEN 'Released'
+        ELSE new_value
+    END AS new_status"""
+    steps, writers = judged.where("outcome = 'applied'").selectExpr("*", new_status), defaultdict(list)
+    for types, condition, columns in _writes():
+        for name, value in columns.items() if set(types) & set(request_types) else ():
+            written = F.struct(*REQUEST_ORDER, F.lit(value).cast(TABLES["calling_assignments"][name]).alias("value"))
+            writers[name].append(F.when(F.expr(f"request_type IN {sql_list(types)} AND ({condition})"), written))
+    last_writes = [F.max(F.coalesce(*cases)).alias(name) for name, cases in writers.items()]
+    values = {name: F.expr(f"IF(change.{name} IS NULL, {name}, change.{name}.value)") for name in writers}
+    if "propose_candidate" in request_types:
+        decides = "request_type = 'propose_candidate' OR request_type = 'revert_calling' AND new_value = 'Discussing'"
+        first = F.expr(f"min(struct({', '.join(REQUEST_ORDER)}, request_type)) FILTER (WHERE {decides})")
+        proposed_at = F.when(first["request_type"] == "propose_candidate", first["requested_at"])
+        last_writes.append(proposed_at.alias("proposed"))
+        carried = carry_notes("notes", "proposed_notes", utc_day("change.proposed"))
+        values["notes"] = F.when(F.isnull("change.proposed"), F.col("notes")).otherwise(carried)
+    return update_rows(assignments, steps.groupBy(F.col("target_id").alias("id")).agg(*last_writes), values)
 
 
 def judge_moves(requests: DataFrame, assignments: DataFrame, moves: tuple = MOVES) -> DataFrame:
@@ -69,49 +113,6 @@ def judge_moves(requests: DataFrame, assignments: DataFrame, moves: tuple = MOVE
     return require(replayed, "applied", no_target="has_target", illegal_move="is_legal")
 
 
-def apply_moves(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """Give assignments their final status, and stamp each step with the last move that entered it."""
-    entries = [latest("actor_id", where=f"new_value = '{status}'").alias(day) for status, day in STEP_DATES.items()]
-    changes = _applied(judged).groupBy("id").agg(latest("new_value").alias("last"), *entries)
-
-    def on_entering(status: str, name: str, value: Column) -> Column:
-        return F.when(F.isnull(f"change.{STEP_DATES[status]}"), F.col(name)).otherwise(value)
-
-    days = {day: F.coalesce(utc_day(f"change.{day}.requested_at"), day) for day in STEP_DATES.values()}
-    stamps = {
-        "status": F.col("change.last.new_value"),
-        "updated_at": F.col("change.last.requested_at"),
-        "approved_by": on_entering("Approved", "approved_by", F.col("change.approved_date.actor_id")),
-        "released_by": on_entering("Released", "released_by", F.col("change.released_date.actor_id")),
-        "released_at": on_entering("Released", "released_at", F.col("change.released_date.requested_at")),
-    }
-    return update_rows(assignments, changes, days | stamps)
-
-
-def apply_reverts(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """Send assignments back, clearing the steps that are undone. General notes always stay."""
-    changes = (
-        _applied(judged)
-        .groupBy("id")
-        .agg(
-            latest("new_value").alias("last"),
-            F.expr("any(new_value = 'Discussing') AS drops_candidate"),
-            F.expr("any(new_value = 'Discussing' OR state_before IN ('Extended', 'Accepted')) AS drops_extension"),
-            F.expr("any(new_value = 'Discussing' OR state_before = 'Accepted') AS drops_acceptance"),
-        )
-    )
-    cleared_when = {
-        "approved_by": "true",
-        "approved_date": "true",
-        "extended_date": "change.drops_extension",
-        "accepted_date": "change.drops_acceptance",
-        **dict.fromkeys(CANDIDATE_COLUMNS, "change.drops_candidate"),
-    }
-    cleared = {name: F.expr(f"IF({condition}, NULL, {name})") for name, condition in cleared_when.items()}
-    moved = {"status": F.col("change.last.new_value"), "updated_at": F.col("change.last.requested_at")}
-    return update_rows(assignments, changes, cleared | moved)
-
-
 def count_verdicts(judged: DataFrame) -> DataFrame:
     """Per targeted assignment ``id``: how many of its requests were ``applied``, and how many ``rejected``."""
     return (
@@ -137,18 +138,6 @@ def judge_proposals(requests: DataFrame, assignments: DataFrame, members: DataFr
     return first_wins(checked, ["target_id"], "applied")
 
 
-def apply_proposals(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """Turn discussions into proposals, carrying the proposal notes into the general notes."""
-    values = {
-        "status": F.lit("Proposed"),
-        "member_id": F.col("change.member_id"),
-        "household_id": F.col("change.household_id"),
-        "notes": carry_notes("notes", "proposed_notes", utc_day("change.requested_at")),
-        "updated_at": F.col("change.requested_at"),
-    }
-    return update_rows(assignments, _applied(judged).select("id", "member_id", "household_id", "requested_at"), values)
-
-
 def judge_set_aparts(requests: DataFrame, assignments: DataFrame) -> DataFrame:
     """Accept the first request to set apart someone who has been sustained."""
     targeted = with_target(
@@ -160,33 +149,12 @@ def judge_set_aparts(requests: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def set_apart_steps(assignments: DataFrame, judged: DataFrame) -> DataFrame:
     """The assignments that accepted requests change: their targets, and the predecessors they release."""
-    accepted = _applied(judged)
-    post = ["unit_id", "calling_id", "predecessor_id"]
-    releasing = first_per_key(accepted.where("new_value = 'release'"), post, REQUEST_ORDER).drop("id")
+    accepted = judged.where("outcome = 'applied'")
+    releasing = first_per_key(accepted.where("new_value = 'release'"), POST, REQUEST_ORDER).drop("target_id")
     holders = assignments.where("status = 'Active'").selectExpr(
-        "id", "unit_id", "calling_id", "member_id AS predecessor_id"
+        "id AS target_id", "unit_id", "calling_id", "member_id AS predecessor_id"
     )
-    step = ["id", "request_id", "requested_at", "actor_id"]
-    released = holders.join(releasing, post).selectExpr(*step, "'Released' AS new_status")
-    return accepted.selectExpr(*step, "'Set Apart' AS new_status").unionByName(released)
-
-
-def apply_set_aparts(assignments: DataFrame, steps: DataFrame) -> DataFrame:
-    """Write the steps of ``set_apart_steps`` with their dates."""
-    moment = F.col("change.requested_at")
-
-    def if_now(status: str, name: str, value: Column) -> Column:
-        return F.when(F.col("change.new_status") == status, value).otherwise(F.col(name))
-
-    values = {
-        "status": F.col("change.new_status"),
-        "updated_at": moment,
-        "set_apart_date": if_now("Set Apart", "set_apart_date", utc_day(moment)),
-        "released_date": if_now("Released", "released_date", utc_day(moment)),
-        "released_at": if_now("Released", "released_at", moment),
-        "released_by": if_now("Released", "released_by", F.col("change.actor_id")),
-    }
-    return update_rows(assignments, steps, values)
+    return accepted.unionByName(holders.join(releasing, POST).withColumn("request_type", F.lit(RELEASE)))
 
 
 def judge_replacements(requests: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -241,18 +209,8 @@ def judge_archiving(requests: DataFrame, assignments: DataFrame, users: DataFram
     )
 
 
-def apply_archiving(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """Set or clear the archive mark. The status stays."""
-    return update_rows(assignments, _applied(judged).select("id", "archived_at", "archived_by"))
-
-
 def judge_interviewers(requests: DataFrame, assignments: DataFrame) -> DataFrame:
     """Accept each assignment's last well-formed choice of interviewer."""
     parsed = with_target(requests, assignments).withColumn("interviewer", parse_interviewer("new_value"))
     checked = require(parsed, no_target="has_target", bad_value=F.col("interviewer").isNotNull())
     return last_wins(checked, ["target_id"])
-
-
-def apply_interviewers(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """Write both interviewer columns, so that choosing one kind of interviewer clears the other."""
-    return update_rows(assignments, _applied(judged).select("id", "interviewer.*"))

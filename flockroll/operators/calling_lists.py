@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.callings import interviewer_display, interviewer_selection
 from flockroll.functions.values import or_empty, ordered_list, position_in
-from flockroll.operators.skew import number_within_unit, skew_join
+from flockroll.operators.sizes import max_group_rows
+from flockroll.operators.skew import number_within_unit, skew_join, spread_join
 from flockroll.operators.tables import look_up
 from flockroll.vocabulary import QUEUE_STATUSES, STEP_DATES
 
@@ -31,7 +32,7 @@ def with_calling_and_member(assignments: DataFrame, callings: DataFrame, members
     return look_up(with_calling(assignments, callings), members, "member_id", member_name="full_name")
 
 
-def list_queue(
+def queue_lines(
     assignments: DataFrame,
     callings: DataFrame,
     members: DataFrame,
@@ -39,10 +40,10 @@ def list_queue(
     statuses: Sequence[str] = QUEUE_STATUSES,
     show_archived: bool = False,
 ) -> DataFrame:
-    """Each unit's assignments in progress, in the order of ``statuses``, with candidate and interviewer."""
+    """The assignments in progress, with candidate and interviewer."""
     named = with_calling_and_member(queued(assignments, statuses, show_archived), callings, members)
     in_interview = F.col("status").isin(*INTERVIEW_STATUSES)
-    lines = look_up(named, users, "interview_assigned_to", user_name="full_name").select(
+    return look_up(named, users, "interview_assigned_to", user_name="full_name").select(
         "id",
         "unit_id",
         "status",
@@ -54,8 +55,25 @@ def list_queue(
         F.when(in_interview, interviewer_display("user_name")).alias("interviewer"),
         F.when(in_interview, F.col("interview_date")).alias("interview_date"),
     )
-    order = [position_in("status", statuses), F.asc_nulls_last("calling_name"), "id"]
-    return number_within_unit(lines, order, assignments).select("id", "unit_id", "seq", *lines.columns[2:])
+
+
+def queue_order(statuses: Sequence[str] = QUEUE_STATUSES) -> list[Column]:
+    """The order of a queue's lines."""
+    return [position_in("status", statuses), F.asc_nulls_last("calling_name"), F.col("id")]
+
+
+def list_queue(
+    assignments: DataFrame,
+    callings: DataFrame,
+    members: DataFrame,
+    users: DataFrame,
+    statuses: Sequence[str] = QUEUE_STATUSES,
+    show_archived: bool = False,
+) -> DataFrame:
+    """Each unit's ``queue_lines``, numbered in the order of ``statuses``."""
+    lines = queue_lines(assignments, callings, members, users, statuses, show_archived)
+    numbered = number_within_unit(lines, queue_order(statuses), assignments)
+    return numbered.select("id", "unit_id", "seq", *lines.columns[2:])
 
 
 def list_timeline(assignments: DataFrame, callings: DataFrame, members: DataFrame) -> DataFrame:
@@ -82,10 +100,15 @@ def list_timeline(assignments: DataFrame, callings: DataFrame, members: DataFram
 
 
 def _catalog_per_unit(units: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Hand every unit the catalog. Units are dealt into lots and the catalog is copied once per lot."""
-    lots = units.sparkSession.sparkContext.defaultParallelism
-    dealt = units.selectExpr("unit_id", f"int(pmod(xxhash64(unit_id), {lots})) AS lot")
-    return dealt.join(catalog.selectExpr("*", f"explode(sequence(0, {lots - 1})) AS lot"), "lot").drop("lot")
+    """Every unit times every calling, which is what a report of vacancies is.
+
+    Units can add to the catalog, so it is measured. One that fits a task is handed to each unit as a list.
+    The product with a larger one is cut into slices like any join on a key that both sides repeat.
+    """
+    if catalog.count() <= max_group_rows(catalog.sparkSession):
+        return units.select("*", F.inline(catalog.agg(F.collect_list(F.struct("*"))).scalar()))
+    one_group = (side.withColumn("everyone", F.lit(True)) for side in (catalog, units))
+    return spread_join(*one_group, ["everyone"]).select(*units.columns, *catalog.columns)
 
 
 def list_holders(callings: DataFrame, assignments: DataFrame, members: DataFrame) -> DataFrame:

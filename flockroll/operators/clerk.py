@@ -131,10 +131,14 @@ def reconcile_callings(members: DataFrame, assignments: DataFrame, callings: Dat
     )
 
 
-def index_report(lists: Mapping[str, DataFrame]) -> DataFrame:
-    """One numbered line per row of the lists named in ``REPORT_LINES``, by unit and section."""
-    lines = union_all(
+def report_lines(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """One line per row of the lists named in ``REPORT_LINES``."""
+    return union_all(
         lists[source].selectExpr("unit_id", f"{section} AS section", f"{item} AS item", f"{name} AS name")
         for source, (section, item, name) in REPORT_LINES.items()
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number a report's lines within their unit and section."""
     return number_rows(lines, ["unit_id", "section"], [F.asc_nulls_last("name"), "item"])

@@ -24,7 +24,7 @@ BIRTHDAY = ["unit_id", "birth_date"]
 
 # The columns that point to a member, by table.
 MEMBER_LINKS = {
-    "visits": ("member_id",),
+    "visits": ("member_id", "attendee_ids"),
     "tasks": ("member_id",),
     "calling_assignments": ("member_id", "releasing_member_id"),
     "member_contact_changes": ("member_id",),
@@ -129,13 +129,23 @@ def absorptions(judged: DataFrame) -> DataFrame:
     return judged.where("outcome = 'applied'").selectExpr("target_id AS id", "survivor_id")
 
 
+def with_survivors(absorbed: DataFrame) -> DataFrame:
+    """The absorptions, and each survivor as absorbed by itself."""
+    return absorbed.unionByName(absorbed.selectExpr("survivor_id AS id", "survivor_id").distinct())
+
+
 def absorb_members(members: DataFrame, absorbed: DataFrame) -> DataFrame:
-    """Drop the absorbed members. Each survivor takes the match key of whichever row upstream listed last."""
-    family = absorbed.unionByName(absorbed.selectExpr("survivor_id AS id", "survivor_id").distinct())
+    """Drop the absorbed members. Each survivor takes the match key of whichever row upstream listed last.
+
+    That key is also displayed, unless the survivor has a preferred name.
+    """
+    family = with_survivors(absorbed)
     sightings = members.select("id", "lcr_last_seen_at", match_key().alias("original_full_name")).join(family, "id")
     freshest = first_per_key(sightings, ["survivor_id"], [F.desc_nulls_last("lcr_last_seen_at"), F.desc("id")])
     refreshed = freshest.selectExpr("survivor_id AS id", "original_full_name", "lcr_last_seen_at")
-    return update_rows(members.join(absorbed, "id", "left_anti"), refreshed)
+    values = {name: F.col(f"change.{name}") for name in ("original_full_name", "lcr_last_seen_at")}
+    display = F.expr("coalesce(nullif(preferred_name, ''), nullif(change.original_full_name, ''), full_name)")
+    return update_rows(members.join(absorbed, "id", "left_anti"), refreshed, values | {"full_name": display})
 
 
 def repoint(rows: DataFrame, absorbed: DataFrame, *links: str) -> DataFrame:
@@ -148,7 +158,7 @@ def repoint(rows: DataFrame, absorbed: DataFrame, *links: str) -> DataFrame:
 
 
 def repoint_attendees(visits: DataFrame, absorbed: DataFrame) -> DataFrame:
-    """Replace absorbed members in attendee lists, which keep their order."""
+    """Replace absorbed members in attendee lists, which keep their order. A survivor is listed once."""
     seats = visits.select("id", F.posexplode("attendee_ids").alias("seat", "attendee_id"))
     moves = (
         seats.join(absorbed.withColumnRenamed("id", "attendee_id"), "attendee_id")
@@ -156,13 +166,28 @@ def repoint_attendees(visits: DataFrame, absorbed: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(ordered_list(F.struct("seat", "survivor_id"))).alias("by_seat"))
     )
     moved = "transform(attendee_ids, (attendee, seat) -> coalesce(try_element_at(change.by_seat, seat), attendee))"
-    return update_rows(visits, moves, {"attendee_ids": F.expr(moved)})
-
-
-def repoint_history(tables: dict[str, DataFrame], absorbed: DataFrame) -> dict[str, DataFrame]:
-    """Tables that point to members, with the absorbed ones replaced by their survivors."""
-    sources = tables | {"visits": repoint_attendees(tables["visits"], absorbed)}
-    return {name: repoint(rows, absorbed, *MEMBER_LINKS[name]) for name, rows in sources.items()}
+    is_repeat = f"array_contains(map_values(change.by_seat), person) AND array_position({moved}, person) <= place"
+    once = F.expr(f"filter({moved}, (person, place) -> ({is_repeat}) IS NOT TRUE)")
+    return update_rows(visits, moves, {"attendee_ids": once})
+
+
+def repoint_ministers(links: DataFrame, absorbed: DataFrame) -> DataFrame:
+    """Hand the ministering links of absorbed members to their survivors, except those that they already have."""
+    family = with_survivors(absorbed)
+    related = skew_join(links, family.withColumnRenamed("id", "minister_member_id"), ["minister_member_id"])
+    related = related.withColumn("is_moved", F.expr("minister_member_id != survivor_id"))
+    kept = first_per_key(related, ["survivor_id", "household_id", "assignment_type"], ["is_moved", "id"])
+    repeats = related.where("is_moved").join(kept.select("id"), "id", "left_anti")
+    return repoint(links.join(repeats.select("id"), "id", "left_anti"), absorbed, "minister_member_id")
+
+
+def repoint_history(rows: DataFrame, table: str, absorbed: DataFrame) -> DataFrame:
+    """The rows of one of the ``MEMBER_LINKS`` tables, with absorbed members replaced by their survivors."""
+    if table == "visits":
+        return repoint(repoint_attendees(rows, absorbed), absorbed, "member_id")
+    if table == "ministering_assignments":
+        return repoint_ministers(rows, absorbed)
+    return repoint(rows, absorbed, *MEMBER_LINKS[table])
 
 
 def summarize_merge(members: DataFrame, tables: dict[str, DataFrame], absorbed: DataFrame) -> DataFrame:

@@ -88,9 +88,13 @@ def apply_contact_edits(members: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def _editable_rows(target: str, rows: DataFrame) -> DataFrame:
-    """A table's rows in one shape for all tables, with the ``stored`` text of each editable field."""
+    """A table's rows in one shape for all tables, with the ``stored`` text of each editable field.
+
+    A login without a role has no profile.
+    """
     values = ", ".join(f"'{name}', string({name})" for name in EDITABLE_FIELDS[target])
-    return rows.withColumn("of_friend", is_friend() if target == "members" else F.lit(False)).selectExpr(
+    existing = rows.where("role IS NOT NULL") if target == "profiles" else rows
+    return existing.withColumn("of_friend", is_friend() if target == "members" else F.lit(False)).selectExpr(
         f"'{target}' AS target_table", "unit_id", "id AS target_id", "of_friend", f"map({values}) AS stored"
     )
 
@@ -127,19 +131,16 @@ def judge_field_edits(requests: DataFrame, tables: dict[str, DataFrame]) -> Data
     )
 
 
-def apply_field_edits(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
-    """The next version of every editable table. An edit touches its own row only: statuses never cascade."""
+def apply_field_edits(rows: DataFrame, judged: DataFrame, target: str) -> DataFrame:
+    """The rows of one editable table with their edits. An edit touches its own row only: statuses never cascade."""
     stamps = {
         "member_contact_changes": {
             "synced_at": F.col("change.synced_to_lcr.requested_at"),
             "synced_by": F.col("change.synced_to_lcr.actor_id"),
         }
     }
-    edited = {}
-    for target, fields in EDITABLE_FIELDS.items():
-        name, accepted = stored_table(target), judged.where(f"outcome = 'applied' AND target_table = '{target}'")
-        edited[name] = _write_fields(name, tables[name], accepted, list(fields), stamps.get(name))
-    return edited
+    accepted = judged.where(f"outcome = 'applied' AND target_table = '{target}'")
+    return _write_fields(stored_table(target), rows, accepted, list(EDITABLE_FIELDS[target]), stamps.get(target))
 
 
 def judge_removals(requests: DataFrame, users: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -156,10 +157,7 @@ def judge_removals(requests: DataFrame, users: DataFrame, tables: dict[str, Data
     return first_wins(checked, ["target_table", "target_id"], "deleted")
 
 
-def apply_removals(tables: dict[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:
-    """The deletable tables without the deleted rows."""
-    deleted = judged.where("outcome = 'deleted'").selectExpr("target_table", "target_id AS id")
-    return {
-        name: tables[name].join(deleted.where(F.col("target_table") == name), "id", "left_anti")
-        for name in DELETABLE_TABLES
-    }
+def apply_removals(rows: DataFrame, judged: DataFrame, target: str) -> DataFrame:
+    """The rows of one table without the deleted ones."""
+    deleted = judged.where(f"outcome = 'deleted' AND target_table = '{target}'")
+    return rows.join(deleted.selectExpr("target_id AS id"), "id", "left_anti")

@@ -42,14 +42,18 @@ def latest_pulls(exports: DataFrame) -> DataFrame:
     return latest if is_small(exports) else stage(latest)
 
 
-def rows_of(exports: DataFrame, pulls: DataFrame, *carried: str) -> DataFrame:
-    """The export rows that belong to the given pulls, with the pulls' ``carried`` columns.
+def not_before(exports: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Let the scan of a large archive skip what ends before the oldest of the pulls. A null time skips nothing."""
+    if is_small(exports):
+        return exports
+    oldest = F.min(F.coalesce("pull_ts", F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")))
+    return exports.where(F.col("pull_ts") >= pulls.agg(oldest).scalar())
 
-    In a large archive, the scan skips the files and row groups that end before the oldest of the pulls.
-    """
-    if not is_small(exports):
-        exports = exports.where(F.col("pull_ts") >= pulls.agg(F.min("pull_ts")).scalar())
-    return skew_join(exports, pulls.select(*PULL, *carried), PULL, "inner" if carried else "left_semi")
+
+def rows_of(exports: DataFrame, pulls: DataFrame, *carried: str) -> DataFrame:
+    """The export rows that belong to the given pulls, with the pulls' ``carried`` columns."""
+    how = "inner" if carried else "left_semi"
+    return skew_join(not_before(exports, pulls), pulls.select(*PULL, *carried), PULL, how)
 
 
 def pull_calendar(exports: DataFrame) -> DataFrame:

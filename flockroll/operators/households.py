@@ -7,13 +7,14 @@ Inserting it instead would strand the old row's status and visit history.
 The ``records`` given to these operators hold at most one pull per unit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.people import match_key, seen_by
 from flockroll.functions.values import ordered_list, sql_list, stable_id
-from flockroll.operators.matching import NAME_KEY, roster_members, with_household_name
+from flockroll.operators.matching import NAME_KEY, roster_members
 from flockroll.operators.skew import first_per_key, skew_join, spread_join
+from flockroll.operators.tables import look_up
 from flockroll.schemas import TABLES
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS, MOVEOUT_FLAG, UNKNOWN_HOUSEHOLD_STATUS
@@ -21,14 +22,32 @@ from flockroll.vocabulary import ADDRESS_FIELDS, MOVEOUT_FLAG, UNKNOWN_HOUSEHOLD
 # The share of an incoming household that must come from one stored household to make it a rename.
 RENAME_SHARE = 0.5
 
+# A name that more households of a unit hold than this is common, and is not paired with all of them.
+MAX_PAIRED_NAMESAKES = 100
+
 HOME = ["household_name", "unit_id"]
 INCOMING = ["incoming_name", "unit_id"]
+STORED = ["stored_name", "twin_id"]
+
+
+def with_twin_ids(households: DataFrame) -> DataFrame:
+    """Tell apart households that share a name, should there be any: all but the first get their id as ``twin_id``."""
+    if "twin_id" in households.columns:
+        return households
+    is_first = F.col("id") == F.min("id").over(Window.partitionBy(*HOME))
+    return households.withColumn("twin_id", F.when(is_first, "").otherwise(F.col("id")))
+
+
+def with_home(people: DataFrame, households: DataFrame) -> DataFrame:
+    """Add the ``household_name`` and ``twin_id`` of each person's household in their own unit."""
+    wanted = {name: name for name in ("household_name", "twin_id")}
+    return look_up(people, with_twin_ids(households), "household_id", same_unit=True, **wanted)
 
 
 def residents(members: DataFrame, households: DataFrame) -> DataFrame:
     """The match key and household of each non-Friend member."""
     keyed = roster_members(members).select("unit_id", match_key().alias("match_full_name"), "household_id")
-    return with_household_name(keyed, households)
+    return with_home(keyed, households)
 
 
 def _incoming_names(records: DataFrame) -> DataFrame:
@@ -74,23 +93,72 @@ def measure_overlap(
     )
 
 
-def _leading_overlaps(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Overlaps that are sure to include each incoming household's best, when some name is very common.
+def _best_of(overlaps: DataFrame) -> DataFrame:
+    return first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), *STORED])
+
 
-    Of the stored households that share only its most common name with an incoming household, the
-    best is the one holding that name most often, whichever household asks. So that name proposes
-    one candidate instead of all its holders, and is then counted for every candidate by lookup.
+def _best_sparing_the_commonest(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each incoming household's best overlap, found without pairing its most common name.
+
+    Of the stored households that share only that name with it, the best is the one holding the name most
+    often, whichever household asks. So the name proposes one candidate instead of all its holders, and is
+    then counted for every candidate by lookup.
     """
-    incoming, stored = stage(incoming), stage(stored)
-    holders = stored.groupBy(*NAME_KEY).agg(F.expr("count(*) AS holders"), F.expr("min((-held, stored_name)) AS top"))
+    top = F.expr(f"min((-held, {', '.join(STORED)})) AS top")
+    holders = stored.groupBy(*NAME_KEY).agg(F.expr("count(*) AS holders"), top)
     commonest = stage(first_per_key(skew_join(incoming, holders, NAME_KEY), INCOMING, [F.desc("holders"), "full_name"]))
     by_other_names = spread_join(incoming.join(commonest, [*INCOMING, "full_name"], "left_anti"), stored, NAME_KEY)
-    proposed = commonest.selectExpr(*INCOMING, "top.stored_name", "0 AS listed", "0 AS held")
-    return (
-        _sum_overlap(by_other_names.drop("full_name").unionByName(proposed))
+    proposed = commonest.selectExpr(*INCOMING, *(f"top.{name}" for name in STORED), "0 AS listed", "0 AS held")
+    return _best_of(
+        _sum_overlap(by_other_names.drop("full_name").unionByName(proposed), "twin_id")
         .transform(skew_join, commonest.select(*INCOMING, "full_name", "listed"), INCOMING)
-        .join(stored, [*NAME_KEY, "stored_name"], "left")
-        .selectExpr(*INCOMING, "stored_name", "overlap_count + listed * coalesce(held, 0) AS overlap_count")
+        .join(stored, [*NAME_KEY, *STORED], "left")
+        .selectExpr(*INCOMING, *STORED, "overlap_count + listed * coalesce(held, 0) AS overlap_count")
+    )
+
+
+def _mixes(names: DataFrame, household: list[str], count: str) -> DataFrame:
+    """Each household with its ``mix``: a digest of which of the given names it has, and how often."""
+    halves = (F.sum(F.xxhash64(F.lit(seed), "full_name", count).cast("decimal(38)")) for seed in (1, 2))
+    return stage(names.groupBy(*household).agg(F.concat_ws(":", *halves).alias("mix")))
+
+
+def _best_by_common_names(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each incoming household's best overlap in some very common names. One household stands for all of its mix."""
+    asking, offering = _mixes(incoming, INCOMING, "listed"), _mixes(stored, ["unit_id", *STORED], "held")
+    askers = first_per_key(asking, ["mix", "unit_id"], ["incoming_name"])
+    offerers = first_per_key(offering, ["mix", "unit_id"], STORED)
+    best = _best_sparing_the_commonest(
+        stage(skew_join(incoming, askers, INCOMING, "left_semi")),
+        stage(skew_join(stored, offerers, ["unit_id", *STORED], "left_semi")),
+    )
+    return skew_join(asking, stage(best.join(askers, INCOMING).drop("incoming_name")), ["mix", "unit_id"]).drop("mix")
+
+
+def _leading_overlaps(incoming: DataFrame, stored: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Overlaps that are sure to include each incoming household's best, when some names are very common.
+
+    Only rare names are paired with all their holders. The common ones together propose one more candidate.
+    They are then counted by lookup, for the candidates that could reach the threshold with them.
+    """
+    incoming, stored = stage(incoming), stage(stored)
+    common = stage(stored.groupBy(*NAME_KEY).count().where(F.col("count") > MAX_PAIRED_NAMESAKES).drop("count"))
+    (incoming_rare, incoming_common), (stored_rare, stored_common) = (
+        [skew_join(side, common, NAME_KEY, how) for how in ("left_anti", "left_semi")] for side in (incoming, stored)
+    )
+    best = stage(_best_by_common_names(incoming_common, stored_common))
+    proposed = best.selectExpr(*INCOMING, *STORED, "0 AS listed", "0 AS held")
+    limits = sizes.join(best.selectExpr(*INCOMING, "overlap_count AS most"), INCOMING, "left")
+    hopeful = (
+        _sum_overlap(skew_join(incoming_rare, stored_rare, NAME_KEY).drop("full_name").unionByName(proposed), "twin_id")
+        .transform(skew_join, limits, INCOMING)
+        .where(f"(overlap_count + coalesce(most, 0)) / incoming_size >= {float(threshold)}D")
+    )
+    return (
+        skew_join(hopeful, incoming_common, INCOMING, "left")
+        .transform(skew_join, stored_common, [*NAME_KEY, *STORED], "left")
+        .groupBy(*INCOMING, *STORED, "incoming_size")
+        .agg(F.expr("max(overlap_count) + coalesce(sum(listed * held), 0) AS overlap_count"))
     )
 
 
@@ -102,12 +170,12 @@ def decide_renames(
     guard_splits: bool = False,
     common_names: bool = False,
 ) -> DataFrame:
-    """Pair each ``new_name`` with the ``old_name`` of the stored household that it replaces, one to one.
+    """Pair each ``new_name`` with the ``old_name`` and ``twin_id`` of the household that it replaces, one to one.
 
     Each new name claims the household it overlaps most, and each household accepts its strongest
     claim. One person leaving a family overlaps it fully, which also counts as a rename unless
     ``guard_splits`` rules out households whose old name is still listed. ``common_names`` chooses
-    a longer plan, with the same result, that stays linear when many people share one name.
+    a longer plan, with the same result, that does not pair up the many holders of common names.
     """
     on_file = households.selectExpr("unit_id", "household_name AS incoming_name")
     sizes = _incoming_sizes(records).join(on_file, INCOMING, "left_anti")
@@ -115,41 +183,44 @@ def decide_renames(
     if guard_splits:
         people = skew_join(people, records.select(*HOME).distinct(), HOME, "left_anti")
     if common_names:
-        overlaps = skew_join(_leading_overlaps(_incoming_names(unknown), _stored_names(people)), sizes, INCOMING)
+        overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people, "twin_id"), sizes, threshold)
     else:
         incoming = unknown.selectExpr(*NAME_KEY, "household_name AS incoming_name", "incoming_size", "1L AS listed")
         stored = people.where("household_name IS NOT NULL").selectExpr(
-            "unit_id", "match_full_name AS full_name", "household_name AS stored_name", "1L AS held"
+            "unit_id", "match_full_name AS full_name", "household_name AS stored_name", "twin_id", "1L AS held"
         )
-        overlaps = _sum_overlap(incoming.join(stored, NAME_KEY), "incoming_size")
+        overlaps = _sum_overlap(incoming.join(stored, NAME_KEY), "incoming_size", "twin_id")
     claims = (
-        first_per_key(overlaps, INCOMING, [F.desc("overlap_count"), "stored_name"])
+        _best_of(overlaps)
         .where(f"overlap_count / incoming_size >= {float(threshold)}D")
-        .selectExpr("unit_id", "stored_name AS old_name", "incoming_name AS new_name", "overlap_count", "incoming_size")
+        .withColumnsRenamed({"stored_name": "old_name", "incoming_name": "new_name"})
+        .select("unit_id", "old_name", "twin_id", "new_name", "overlap_count", "incoming_size")
     )
-    return first_per_key(claims, ["unit_id", "old_name"], [F.desc("overlap_count"), "new_name"])
+    return first_per_key(claims, ["unit_id", "old_name", "twin_id"], [F.desc("overlap_count"), "new_name"])
 
 
 def describe_renames(renames: DataFrame, records: DataFrame, households: DataFrame) -> DataFrame:
     """Add the ``household_id``, and ``looks_like_split``: whether the export still lists the old name."""
-    ids = households.selectExpr("unit_id", "household_name AS old_name", "id AS household_id")
+    ids = with_twin_ids(households).selectExpr("unit_id", "household_name AS old_name", "twin_id", "id AS household_id")
     listed = records.selectExpr("unit_id", "household_name AS old_name", "true AS listed").distinct()
-    marked = renames.join(ids, ["unit_id", "old_name"]).join(listed, ["unit_id", "old_name"], "left")
-    return marked.selectExpr("household_id", *renames.columns, "listed IS NOT NULL AS looks_like_split")
+    marked = renames.join(ids, ["unit_id", "old_name", "twin_id"]).join(listed, ["unit_id", "old_name"], "left")
+    return marked.selectExpr("household_id", *renames.drop("twin_id").columns, "listed IS NOT NULL AS looks_like_split")
 
 
 def apply_renames(households: DataFrame, renames: DataFrame) -> DataFrame:
     """Give households their new names. ``old_name`` is set on those that changed."""
-    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "old_name", "new_name")
-    renamed = households.selectExpr(*TABLES["households"]).join(new_names, HOME, "left")
-    return renamed.withColumn("household_name", F.expr("coalesce(new_name, household_name)")).drop("new_name")
+    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "twin_id", "old_name", "new_name")
+    stored = with_twin_ids(households).selectExpr(*TABLES["households"], "twin_id")
+    values = {"household_name": "coalesce(new_name, household_name)", "twin_id": "IF(new_name IS NULL, twin_id, '')"}
+    renamed = stored.join(new_names, [*HOME, "twin_id"], "left")
+    return renamed.withColumns({name: F.expr(value) for name, value in values.items()}).drop("new_name")
 
 
 def upsert_households(households: DataFrame, records: DataFrame, renames: DataFrame) -> DataFrame:
     """Rename households, then refresh or insert those that the records list.
 
     Upstream owns the address, so its nulls overwrite too. Statuses and coordinates stay. Beside the
-    table's columns come ``stored_id``, ``old_name`` and ``merge_action``.
+    table's columns come ``stored_id``, ``twin_id``, ``old_name`` and ``merge_action``.
     """
     listed = first_per_key(records, HOME, ["row_no"]).selectExpr(
         *HOME, "pull_ts", f"struct({', '.join(ADDRESS_FIELDS)}) AS listed"
@@ -167,6 +238,7 @@ def upsert_households(households: DataFrame, records: DataFrame, renames: DataFr
         "longitude",
         "coalesce(pull_ts, updated_at) AS updated_at",
         "id AS stored_id",
+        "coalesce(twin_id, '') AS twin_id",
         "old_name",
         """CASE
             WHEN id IS NULL THEN 'inserted'

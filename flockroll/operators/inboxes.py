@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import is_true, or_empty, ordered_list, position_in, sql_list, translate
-from flockroll.operators.calling_lists import queued, with_calling, with_calling_and_member
+from flockroll.operators.calling_lists import queue_lines, queue_order, queued, with_calling, with_calling_and_member
 from flockroll.operators.policies import per_viewer_rank, task_reach, user_rank, visit_reach
 from flockroll.operators.sizes import has_hot_group, is_small
 from flockroll.operators.skew import number_rows, skew_join, spread_join, top_per_key
+from flockroll.operators.tables import look_up
 from flockroll.vocabulary import (
     BISHOPRIC_ROLES,
     INTERVIEW_GROUP,
@@ -41,7 +42,7 @@ def _interviews(assignments: DataFrame) -> DataFrame:
     )
 
 
-def _open_tasks(tasks: DataFrame, as_of: date) -> DataFrame:
+def _open_tasks(tasks: DataFrame, as_of: date | None = None) -> DataFrame:
     return tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES)).withColumns(
         {
             "assignee": F.col("assigned_to"),
@@ -81,6 +82,39 @@ def list_tasks(users: DataFrame, tasks: DataFrame, as_of: date) -> DataFrame:
     return numbered.select("user_id", "task_id", "task_org", "seq", *details, "assigned_as")
 
 
+def trace_new_rows(users: DataFrame, visits: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For visits and tasks with their ``request_id``: whether the author sees each, and whose inbox holds it."""
+    inboxes = (
+        _route(_open_tasks(tasks), users, "id", "reach")
+        .where("rank <= reach")
+        .groupBy("id")
+        .agg(ordered_list("user_id").alias("inbox"))
+    )
+
+    def outline(rows: DataFrame, reach: Column, *own: str) -> DataFrame:
+        common = ["request_id", "unit_id", "household_id", "member_id", "assigned_to", "permission_level", "reach"]
+        return rows.withColumn("reach", reach).selectExpr(*common, *own)
+
+    of_visits = "'visits' AS table_name", "visit_title AS title", "recorded_by AS author", "sensitivity"
+    of_tasks = "'tasks' AS table_name", "task_title AS title", "created_by AS author", "inbox"
+    rows = outline(visits, visit_reach(), *of_visits).unionByName(
+        outline(tasks.join(inboxes, "id", "left"), task_reach(), *of_tasks), allowMissingColumns=True
+    )
+    return look_up(rows, users, "author", same_unit=True, rank=user_rank()).selectExpr(
+        "request_id",
+        "table_name",
+        "unit_id",
+        "title",
+        "household_id",
+        "member_id",
+        "assigned_to",
+        "sensitivity",
+        "permission_level",
+        "(rank <= reach) IS TRUE AS author_sees",
+        "coalesce(inbox, array()) AS inbox_user_ids",
+    )
+
+
 def build_home_pages(
     users: DataFrame, assignments: DataFrame, tasks: DataFrame, visits: DataFrame, as_of: date
 ) -> DataFrame:
@@ -147,9 +181,19 @@ def hidden_from_org() -> Column:
     return F.when(F.col("calling_name").isin(*PRESIDENCIES), F.col("organization"))
 
 
-def hide_own_replacement(queue: DataFrame, role: str | None, org: str | None) -> DataFrame:
-    """The queue as one viewer may see it."""
-    return queue.where(~is_true(hidden_from_org() == org)) if role == "org_president" else queue
+def hide_own_replacement(queue: DataFrame, role: Column | str | None, org: Column | str | None) -> DataFrame:
+    """The queue as a viewer with this role and organization may see it. Both may be values or columns."""
+    return queue.where(~is_true((F.lit(role) == "org_president") & (hidden_from_org() == org)))
+
+
+def list_viewer_queues(users: DataFrame, assignments: DataFrame, callings: DataFrame, members: DataFrame) -> DataFrame:
+    """Each leader's copy of their unit's queue. It is numbered after hiding, so that no gap gives a row away."""
+    lines = queue_lines(assignments, callings, members, users).drop("selection")
+    viewers = users.where("role IS NOT NULL").selectExpr("id AS user_id", "unit_id", "role", "org")
+    copies = spread_join(lines, viewers, ["unit_id"], is_small(users))
+    visible = hide_own_replacement(copies, F.col("role"), F.col("org"))
+    numbered = number_rows(visible, ["user_id"], queue_order(), hot=has_hot_group(assignments, ["unit_id"]))
+    return numbered.selectExpr("user_id", "id AS assignment_id", "unit_id", "seq", *lines.columns[2:])
 
 
 def size_queues(users: DataFrame, assignments: DataFrame, callings: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ match keys and points to the record that last overwrote each member. The members
 once, at the end, however many waves there were.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +19,19 @@ from flockroll.functions import cells
 from flockroll.functions.people import contact_value, is_expected, is_non_terminal, match_key, seen_by
 from flockroll.functions.values import position_in, same_text, sql_list, stable_id
 from flockroll.operators.exports import HAS_NAME, PULL, ROW, ROW_KEY
-from flockroll.operators.households import HOME, decide_renames, flag_moveouts, household_presence, upsert_households
-from flockroll.operators.matching import (
-    deciding_records,
-    decision_order,
-    match_records,
-    roster_members,
-    with_household_name,
+from flockroll.operators.households import (
+    HOME,
+    MAX_PAIRED_NAMESAKES,
+    decide_renames,
+    flag_moveouts,
+    household_presence,
+    upsert_households,
+    with_home,
 )
+from flockroll.operators.matching import deciding_records, decision_order, match_records, roster_members
 from flockroll.operators.sizes import largest_group
 from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
-from flockroll.operators.tables import as_rows_of, look_up
+from flockroll.operators.tables import as_rows_of, look_up, union_all
 from flockroll.schemas import TABLES
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
@@ -38,20 +42,36 @@ PRECEDENCE = ("origin_ts", "origin_row", "id")
 # The member columns that an import never overwrites.
 APP_OWNED = ("lcr_status", "is_non_member", "latitude", "longitude", "notes")
 
-# Above this many namesakes in a unit, rename detection stops pairing all their households.
-MAX_PAIRED_NAMESAKES = 100
-
 _CONTACTS = f"array({', '.join(CONTACT_FIELDS)}) AS contacts"
 _COMPARABLE = "xxhash64(digest, household_name) AS fingerprint"
 
 
 @dataclass(frozen=True)
 class Wave:
-    """The state after one pull per unit has been merged, and the ``diff`` that led to it."""
+    """The state of some units after one pull each, and the ``diff`` that led to it."""
 
     diff: DataFrame
     people: DataFrame
-    households: DataFrame
+    unflagged: DataFrame
+
+    @cached_property
+    def households(self) -> DataFrame:
+        """The merged households, flagged and restored."""
+        return flag_moveouts(self.unflagged, household_presence(self.people))
+
+
+def final_state(waves: Sequence[Wave], pulls: DataFrame) -> Wave:
+    """Each unit as the wave with the last of its ``pulls`` left it, and the diffs of all waves."""
+    if len(waves) == 1:
+        return waves[0]
+    last_waves = pulls.groupBy("unit_id").agg(F.count("*").cast("int").alias("wave"))
+
+    def at_the_end(state: Callable[[Wave], DataFrame]) -> DataFrame:
+        numbered = (state(wave).withColumn("wave", F.lit(number)) for number, wave in enumerate(waves, 1))
+        return skew_join(union_all(numbered), last_waves, ["unit_id", "wave"], "left_semi").drop("wave")
+
+    diff = union_all(wave.diff for wave in waves)
+    return Wave(diff, at_the_end(lambda wave: wave.people), at_the_end(lambda wave: wave.unflagged))
 
 
 def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -68,7 +88,7 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
         F.expr("CAST(NULL AS timestamp) AS source_ts"),
         F.expr("CAST(NULL AS bigint) AS source_row"),
     )
-    housed = with_household_name(people, households).drop("household_id")
+    housed = with_home(people, households).drop("household_id")
     return look_up(housed, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
 
 
@@ -92,11 +112,11 @@ def _match(records: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The index after a diff: everyone matched is seen, and changed, renamed and new people follow their record."""
+    """The pulls' units after a diff: all matched are seen, and changed, renamed and new people follow their record."""
     decided = deciding_records(diff).selectExpr("member_id AS id", "struct(*) AS record")
-    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "new_name")
-    checked = skew_join(people.drop("checked_at"), pulls.select(*PULL), ["unit_id"], "left")
-    current = skew_join(checked, new_names, HOME, "left")
+    new_names = renames.selectExpr("unit_id", "old_name AS household_name", "twin_id", "new_name")
+    checked = skew_join(people.drop("checked_at"), pulls.select(*PULL), ["unit_id"])
+    current = skew_join(checked, new_names, [*HOME, "twin_id"], "left")
     from_record = {
         "unit_id": "unit_id",
         "match_full_name": "full_name",
@@ -110,6 +130,7 @@ def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pull
         "id",
         *(f"IF({overwrites}, record.{source}, {name}) AS {name}" for name, source in from_record.items()),
         f"IF({overwrites}, record.household_name, coalesce(new_name, household_name)) AS household_name",
+        f"IF({overwrites} OR new_name IS NOT NULL, '', twin_id) AS twin_id",
         f"IF({inserts}, true, is_expected) AS is_expected",
         f"IF({inserts}, record.pull_ts, origin_ts) AS origin_ts",
         f"IF({inserts}, record.row_no, origin_row) AS origin_row",
@@ -133,7 +154,7 @@ def merge_wave(
         lambda: stage(upsert_households(households, records, renames)),
         lambda: stage(_advance_people(people, diff, renames, pulls)),
     )
-    return Wave(diff, advanced, flag_moveouts(merged, household_presence(advanced)))
+    return Wave(diff, advanced, merged)
 
 
 def mark_present(members: DataFrame, people: DataFrame) -> DataFrame:
@@ -209,6 +230,12 @@ def list_missing_members(members: DataFrame, pulls: DataFrame, drawn_from: DataF
     return number_within_unit(missing, order, members if drawn_from is None else drawn_from)
 
 
+def with_origin(rows: DataFrame, arrivals: DataFrame, member: str = "id") -> DataFrame:
+    """Add the ``origin`` of each row's member: the pull time and row that inserted them, or else their id."""
+    found = look_up(rows, arrivals, member, origin=F.concat_ws(":", F.unix_micros("pull_ts"), "row_no"))
+    return found.withColumn("origin", F.coalesce("origin", member))
+
+
 def describe_members(members: DataFrame, households: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One line per member of an imported state: where the row came from, its household and its fingerprint."""
     housed = look_up(
@@ -219,10 +246,9 @@ def describe_members(members: DataFrame, households: DataFrame, arrivals: DataFr
         household_name="household_name",
         activity_status="activity_status",
     ).selectExpr("*", f"{cells.fingerprint()} AS fingerprint")
-    inserted_by = F.concat_ws(":", F.unix_micros("pull_ts"), "row_no")
-    return look_up(housed, arrivals, "id", inserted_by=inserted_by).selectExpr(
+    return with_origin(housed, arrivals).select(
         "unit_id",
-        "coalesce(inserted_by, id) AS origin",
+        "origin",
         "id",
         "full_name",
         "original_full_name",

@@ -13,7 +13,7 @@ from flockroll.operators.requests import with_actor
 from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import union_all
 from flockroll.schemas import NOTE_TABLES
-from flockroll.vocabulary import LEADERSHIP_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
+from flockroll.vocabulary import LEADERSHIP_ROLES, OFFICE_ROLES, ROLE_RANKS, SENSITIVITY_RANKS
 
 # Audiences, as conditions on the acting user.
 SIGNED_IN = "signed_in"
@@ -38,7 +38,14 @@ ROW_POLICIES = {
 }
 
 UNIT_TABLES = tuple(table for table in ROW_POLICIES if table not in ("callings", "profiles", *NOTE_TABLES))
-DELETABLE_TABLES = tuple(table for table in UNIT_TABLES if "delete" in ROW_POLICIES[table])
+DELETABLE_TABLES = tuple(table for table, verbs in ROW_POLICIES.items() if "delete" in verbs)
+
+# Requests that the app carries out with rights of its own, so that no row policy applies, and who may make them.
+PRIVILEGED_REQUESTS = {
+    "set_role": BISHOP,
+    "delete_user": BISHOP,
+    "merge_member": f"actor_role IN {sql_list(OFFICE_ROLES)}",
+}
 
 LOWEST_RANK = max(ROLE_RANKS.values())
 
@@ -54,6 +61,12 @@ def write_allowed() -> Column:
     return F.expr(f"({grants}) IS TRUE")
 
 
+def request_allowed() -> Column:
+    """Whether an actor may make a request: by ``PRIVILEGED_REQUESTS``, and otherwise by the row policies."""
+    audiences = " ".join(f"WHEN '{kind}' THEN ({audience}) IS TRUE" for kind, audience in PRIVILEGED_REQUESTS.items())
+    return F.coalesce(F.expr(f"CASE request_type {audiences} END"), write_allowed())
+
+
 def audit_writes(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct request with its actor's role and whether it is ``allowed``."""
     distinct = requests.select("request_id", "unit_id", "actor_id", "target_table", "verb", "target_id").distinct()

@@ -2,7 +2,8 @@
 
 A handler *judges* requests: it returns every one of them with an ``outcome``, which says what was
 done or why not. A second function applies the accepted ones to the stored tables. Requests are
-ordered by ``requested_at``, then ``request_id``, whenever they were delivered.
+ordered by ``requested_at``, then ``request_id``, whenever they were delivered. Where two logs are
+read, the name of the log in ``source`` breaks the last ties.
 """
 
 from collections.abc import Sequence
@@ -59,13 +60,14 @@ def require(requests: DataFrame, passed: str | None = None, **conditions: Column
 
 def _one_per_key(requests: DataFrame, keys: Sequence[str], pick: str, loser: str, passed: str | None) -> DataFrame:
     requests = for_rereading(requests)
+    identity = [name for name in ("request_id", "source") if name in requests.columns]
     winners = (
         requests.where("outcome IS NULL")
         .groupBy(*keys)
-        .agg(F.expr(f"{pick}(struct({', '.join(REQUEST_ORDER)})).request_id AS winner_id"))
-        .selectExpr("winner_id AS request_id", "true AS wins")
+        .agg(F.expr(f"{pick}(struct(requested_at, {', '.join(identity)})) AS winner"))
+        .selectExpr(*(f"winner.{name}" for name in identity), "true AS wins")
     )
-    return require(requests.join(winners, "request_id", "left"), passed, **{loser: "wins"}).drop("wins")
+    return require(requests.join(winners, identity, "left"), passed, **{loser: "wins"}).drop("wins")
 
 
 def first_wins(requests: DataFrame, keys: Sequence[str], passed: str | None, loser: str = "repeated") -> DataFrame:

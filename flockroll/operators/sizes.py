@@ -33,6 +33,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def count_files(rows: DataFrame) -> int:
+    """The number of files that ``rows`` are computed from. Their names are not copied into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the file sizes alone show that all of ``rows`` would fit one task."""
     return source_bytes(rows) <= max_group_rows(rows.sparkSession) * MIN_BYTES_PER_ROW
@@ -45,7 +50,7 @@ def is_large(rows: DataFrame) -> bool:
 
 def is_spread(rows: DataFrame) -> bool:
     """Whether the scan behind ``rows`` is sure to give every core a part."""
-    return is_large(rows) or len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
+    return is_large(rows) or count_files(rows) >= rows.sparkSession.sparkContext.defaultParallelism
 
 
 def for_rereading(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ is reduced to one function, and the same is done to the blocks until one is left
 flow back down. No task ever holds more than one block of a key.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from flockroll.operators.skew import number_rows
 
 BLOCK_SIZE = 512
 
+# Per command, the next state by each state in which it is legal. None stands for all states that are not named.
+Transitions = Mapping[str, Mapping[str | None, str | None]]
+
 
 def _array(values: Iterable) -> str:
     return f"array({', '.join(map(str, values))})"
@@ -44,41 +47,57 @@ def _states_before(steps: DataFrame, longest: int, identity: Column, block_size:
     return entered.selectExpr("key", f"inline(arrays_zip(steps.item, slice({trail}, 1, size(steps)))) AS (item, state)")
 
 
-def replay_moves(
+def replay(
     commands: DataFrame,
-    moves: Collection[tuple[str, str]],
+    transitions: Transitions,
     key: str,
     order: Sequence[str],
     start: str,
-    wanted: str,
+    command: str,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Judge each command against the state that its key's earlier commands left.
 
-    ``start`` is the key's state before any command, ``wanted`` the state a command asks for, and
-    ``moves`` lists the legal (from, to) pairs. An illegal command changes nothing.
-
-    Adds ``state_before`` and ``is_legal`` to the commands.
+    ``start`` is the key's state before any command, and ``command`` names one of the ``transitions``.
+    An illegal or unknown command changes nothing. Adds ``state_before`` and ``is_legal``.
     """
-    states = sorted({state for move in moves for state in move})
-    slots = [*states, None]
-    legal = [[(source, target) in moves for source in slots] for target in slots]
-    effects = [[target if ok else source for source, ok in enumerate(row)] for target, row in enumerate(legal)]
+    states = sorted({state for moves in transitions.values() for move in moves.items() for state in move} - {None})
+    slots, tables = [*states, None], [*transitions.values(), {}]
+    legal = [[state in moves for state in slots] for moves in tables]
+    effects = [[slots.index(moves.get(state, state)) for state in slots] for moves in tables]
 
     commands = for_rereading(commands)
     longest = largest_group(commands, [key])
     hot = longest > max_group_rows(commands.sparkSession)
-    coded = commands.withColumns({"_start": position_in(start, states), "_wanted": position_in(wanted, states)})
-    steps = number_rows(coded, [key], order, "_number", hot, "bigint").selectExpr(
+    codes = {"_start": position_in(start, states), "_command": position_in(command, list(transitions))}
+    steps = number_rows(commands.withColumns(codes), [key], order, "_number", hot, "bigint").selectExpr(
         f"{key} AS key",
         "_start AS start",
         "_number - 1 AS position",
-        f"{_array(map(_array, effects))}[_wanted] AS effect",
+        f"{_array(map(_array, effects))}[_command] AS effect",
         "struct(*) AS item",
     )
     judged = _states_before(steps, longest, F.expr(_array(range(len(slots)))), block_size)
     return judged.selectExpr(
         *(f"item.{name}" for name in commands.columns),
         f"coalesce(get(array{sql_list(states)}, state), item.{start}) AS state_before",
-        f"{_array(map(_array, legal))}[item._wanted][state] AS is_legal",
+        f"{_array(map(_array, legal))}[item._command][state] AS is_legal",
     )
+
+
+def transitions_to(moves: Collection[tuple[str, str]], prefix: str = "") -> Transitions:
+    """A command for each state that the (from, to) pairs lead to, named by ``prefix`` and that state."""
+    return {prefix + target: {old: new for old, new in moves if new == target} for _, target in moves}
+
+
+def replay_moves(
+    commands: DataFrame,
+    moves: Collection[tuple[str, str]],
+    key: str,
+    order: Sequence[str],
+    start: str,
+    wanted: str,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """``replay`` for commands that name the ``wanted`` state, given the legal (from, to) pairs."""
+    return replay(commands, transitions_to(moves), key, order, start, wanted, block_size)

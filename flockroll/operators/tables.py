@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import ColumnOrName, column
+from flockroll.functions.values import ColumnOrName, column, or_empty
 from flockroll.operators.sizes import has_hot_group
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import TABLES
@@ -27,6 +27,16 @@ def outside_units(rows: DataFrame, units: DataFrame) -> DataFrame:
     return skew_join(rows, units, ["unit_id"], "left_anti")
 
 
+def replace_units(rows: DataFrame, units: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The new rows, and those of ``rows`` whose ``unit_id`` does not occur in ``units``."""
+    return new_rows.unionByName(outside_units(rows, units))
+
+
+def upsert(rows: DataFrame, new_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The new rows, and those of ``rows`` that share their ``keys`` with none of them."""
+    return new_rows.unionByName(rows.join(new_rows, keys, "left_anti"))
+
+
 def listable(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     """The children worth grouping by their parent's id in ``key``, to be listed on the parent's row.
 
@@ -52,6 +62,13 @@ def look_up(
     return skew_join(rows, table.select(*scope, F.col("id").alias(key), *values), [key, *scope], "left")
 
 
+def referring_to(rows: DataFrame, targets: DataFrame, *links: str) -> DataFrame:
+    """A ``unit_id`` for each reference of a row to an ``id`` of ``targets``. A link column may be a list."""
+    lists = (F.col(link) if kind.startswith("array") else F.array(link) for link, kind in rows.select(*links).dtypes)
+    references = rows.select("unit_id", F.explode(F.concat(*map(or_empty, lists))).alias("id"))
+    return skew_join(references, targets, ["id"], "left_semi")
+
+
 def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
     """Update the rows of ``table`` that have a row in ``changes``, matched by ``id``.
 

@@ -78,9 +78,7 @@ def judge_deletions(requests: DataFrame, users: DataFrame, assignments: DataFram
     return counted.selectExpr("*", "IF(outcome = 'deleted', coalesce(releases, 0), 0) AS releases_cleared")
 
 
-def apply_deletions(users: DataFrame, assignments: DataFrame, judged: DataFrame) -> dict[str, DataFrame]:
-    """Users without the deleted ones, and assignments without their mark as ``released_by``."""
-    deleted = judged.where("outcome = 'deleted'").selectExpr("target_id AS id")
+def clear_releases(assignments: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Assignments without the mark that ``deleted`` users left on them as ``released_by``."""
     marked = look_up(assignments, deleted, "released_by", gone=F.lit(True))
-    cleared = marked.withColumn("released_by", F.expr("IF(gone, NULL, released_by)")).select(*assignments.columns)
-    return {"app_users": users.join(deleted, "id", "left_anti"), "calling_assignments": cleared}
+    return marked.withColumn("released_by", F.expr("IF(gone, NULL, released_by)")).select(*assignments.columns)

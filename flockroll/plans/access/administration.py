@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flockroll.operators import policies, users
-from flockroll.operators.tables import union_all
+from flockroll.operators.tables import referring_to, union_all
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.scratch import side_by_side
 from flockroll.sources.warehouse import Warehouse, read_table, read_tables
@@ -26,8 +26,8 @@ def role_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, output_dir)
     stored = warehouse.read("app_users")
     batch = RequestBatch(warehouse, users.judge_role_changes(new_requests(warehouse, "set_role"), stored))
-    written = batch.publish({"app_users": users.apply_role_changes(stored, batch.judged)})
-    return written["app_users"].select("id", "unit_id", "role", "full_name", "action")
+    batch.publish(batch.update("app_users", users.apply_role_changes))
+    return users.apply_role_changes(stored, batch.judged).select("id", "unit_id", "role", "full_name", "action")
 
 
 def user_deletion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,10 @@ def user_deletion(spark: SparkSession, data_dir: str, output_dir: str | None = N
     warehouse = Warehouse(spark, data_dir, output_dir)
     stored, assignments = warehouse.read_all("app_users", "calling_assignments")
     batch = RequestBatch(warehouse, users.judge_deletions(new_requests(warehouse, "delete_user"), stored, assignments))
-    batch.publish(users.apply_deletions(stored, assignments, batch.judged))
+    deleted = batch.accepted.selectExpr("target_id AS id")
+    marked = warehouse.part("calling_assignments", referring_to(assignments, deleted, "released_by"))
+    cleared = {"calling_assignments": marked.changed(users.clear_releases, deleted)}
+    batch.publish(batch.update("app_users", lambda rows, _: rows.join(deleted, "id", "left_anti")) | cleared)
     return batch.judged.select("request_id", "target_id", "outcome", "releases_cleared")
 
 

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators.inboxes import build_home_pages, list_interviews, list_tasks, size_queues
-from flockroll.sources.warehouse import read_tables
+from flockroll.operators.inboxes import build_home_pages, list_interviews, list_tasks, list_viewer_queues, size_queues
+from flockroll.sources.warehouse import Warehouse, read_tables
 from flockroll.vocabulary import REPORT_DATE
 
 
@@ -14,6 +14,17 @@ def calling_queue_by_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
     return size_queues(*read_tables(spark, data_dir, "app_users", "calling_assignments", "callings"))
 
 
+def viewer_queue_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each leader's calling queue as they may see it, in ``viewer_queues``, and return its rows.
+
+    The table is sorted by ``user_id``, so reading one user's queue skips the files of all others.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    queues = list_viewer_queues(*warehouse.read_all("app_users", "calling_assignments", "callings", "members"))
+    by_user = queues.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq")
+    return warehouse.publish({"viewer_queues": by_user})["viewer_queues"]
+
+
 def pending_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interviews that wait for each leader or their group."""
     return list_interviews(*read_tables(spark, data_dir, "app_users", "calling_assignments", "callings", "members"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.operators.tables import require_none, union_all
-from flockroll.schemas import LOG_TABLES, NOTE_TABLES, STORED_TABLES
+from flockroll.schemas import KEPT_TABLES, STORED_TABLES
 from flockroll.sources.folders import Folder
 from flockroll.sources.json_dumps import read_json_dump, write_json_dump
 from flockroll.sources.mirror import copy_files, file_manifest, mirror_plan
@@ -17,12 +17,19 @@ from flockroll.sources.warehouse import Draft, Tables, Warehouse
 from flockroll.vocabulary import REPORT_DATE
 
 
+def _kept_tables(warehouse: Warehouse) -> Tables:
+    return warehouse.read_by_name(*filter(warehouse.has, KEPT_TABLES))
+
+
+def _with_total(counts: DataFrame) -> DataFrame:
+    return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna("Total", ["table_name"])
+
+
 def _count_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ``row_count`` of each table, empty ones included, and in total."""
     every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
     rows = union_all(table.selectExpr(f"'{name}' AS table_name", "1 AS row_count") for name, table in tables.items())
-    counts = rows.union(every_table).rollup("table_name").agg(F.sum("row_count").alias("row_count"))
-    return counts.fillna("Total", ["table_name"])
+    return _with_total(rows.union(every_table))
 
 
 def _check_counts(copied: DataFrame, expected: DataFrame) -> None:
@@ -45,43 +52,50 @@ def database_backup(
 
     A snapshot can be given to any job as its data folder. It appears only once the counts read back
     agree with the sources, and backing up a date again replaces that date's snapshot alone. Notes
-    and logs that jobs have published are copied too, so that work resumed from it is not done twice.
+    and logs are copied and verified too, so that work resumed from it is not done twice. The counts that are
+    returned are those of the app's main tables; ``row_counts`` in the snapshot has all.
     """
-    warehouse = Warehouse(spark, data_dir)
-    sources = warehouse.read_by_name(*filter(warehouse.has, STORED_TABLES | NOTE_TABLES | LOG_TABLES))
+    sources = _kept_tables(Warehouse(spark, data_dir))
     folder = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}"
     draft = Warehouse(spark, folder, folder).draft()
     copied = _count_rows(spark, draft.write(sources)).select(F.lit(as_of).alias("snapshot_date"), "*")
-    return _publish_counts(draft, copied, sources)
+    main = _publish_counts(draft, copied, sources).where(F.col("table_name").isin(*STORED_TABLES))
+    return _with_total(main).select(F.lit(as_of).alias("snapshot_date"), "*")
 
 
 def dump_tables(spark: SparkSession, data_dir: str, dump_dir: str | None = None) -> DataFrame:
-    """Write all stored tables as JSON dumps to the new folder ``dump_dir``, and return their verified row counts.
+    """Write all stored tables, notes and logs as JSON dumps to the new folder ``dump_dir``, and return their counts.
 
-    Unlike a snapshot, a dump can be read without Spark. ``restore_dumps`` turns it back into tables.
+    The counts are verified. Unlike a snapshot, a dump can be read without Spark. ``restore_dumps`` turns it
+    back into tables.
     """
-    sources = Warehouse(spark, data_dir).read_by_name(*STORED_TABLES)
+    sources = _kept_tables(Warehouse(spark, data_dir))
     folder = dump_dir or new_folder(spark)
 
     def dump(name: str) -> DataFrame:
         write_json_dump(sources[name], f"{folder}/{name}")
-        return read_json_dump(spark, f"{folder}/{name}", {"id": "string"})
+        return read_json_dump(spark, f"{folder}/{name}", dict(list(KEPT_TABLES[name].items())[:1]))
 
     copies = dict(zip(sources, side_by_side(spark, *(partial(dump, name) for name in sources))))
     return _publish_counts(Warehouse(spark, folder, folder).draft(), _count_rows(spark, copies), sources)
 
 
 def restore_dumps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = tuple(STORED_TABLES)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = ()
 ) -> DataFrame:
     """Restore tables from the JSON dumps in ``<data_dir>/<table>``, all of them or none. Returns the first.
 
-    Where ``dump_tables`` has left its row counts, they are checked, so that a lost file does not go unnoticed.
+    By default these are the stored tables, and the notes and logs that were dumped with them. Where
+    ``dump_tables`` has left its row counts, they are checked, so that a lost file does not go unnoticed.
     """
+    dumped, draft = Warehouse(spark, data_dir), Warehouse(spark, data_dir, output_dir).draft()
+    present = {*STORED_TABLES, *Folder(spark, data_dir).names()}
+    if dumped.has("row_counts"):
+        present.update(dumped.read("row_counts").agg(F.collect_set("table_name")).first()[0])
+    tables = tables or [name for name in KEPT_TABLES if name in present]
     dumps = side_by_side(
-        spark, *(partial(read_json_dump, spark, f"{data_dir}/{name}", STORED_TABLES[name]) for name in tables)
+        spark, *(partial(read_json_dump, spark, f"{data_dir}/{name}", KEPT_TABLES[name]) for name in tables)
     )
-    dumped, draft = Warehouse(spark, data_dir), Warehouse(spark, data_dir, output_dir).draft()
     restored = draft.write(dict(zip(tables, dumps)))
     if dumped.has("row_counts"):
         _check_counts(_count_rows(spark, restored), dumped.read("row_counts").where("table_name != 'Total'"))

@@ -4,13 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.functions.callings import interviewer_selection
 from flockroll.operators import calling_changes as changes
-from flockroll.plans.request_batch import RequestBatch, new_requests
+from flockroll.operators.calling_replay import apply_in_turn, judge_in_turn, on_assignments
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, new_requests, unhandled
 from flockroll.sources.warehouse import Warehouse
 from flockroll.vocabulary import STEP_DATES
 
 ASSIGNMENTS = "calling_assignments"
 RELEASE = ("released_date", "released_at", "released_by")
-INTERVIEWER = ("interview_assigned_to", "interview_assigned_group")
+
+
+def _publish_steps(warehouse: Warehouse, batch: RequestBatch, steps: DataFrame, request_type: str) -> DataFrame:
+    """Publish the steps that requests of one type make, and return all assignments."""
+    batch.publish(batch.update(ASSIGNMENTS, lambda rows, _: changes.apply_steps(rows, steps, request_type)))
+    return warehouse.read(ASSIGNMENTS)
+
+
+def calling_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the requests of all types on assignments in one time order. Returns each request's outcome.
+
+    The other jobs here take one type each, and so judge a request without the other types that came before it.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    assignments, members, users = warehouse.read_all(ASSIGNMENTS, "members", "app_users")
+    requests = on_assignments(unhandled(warehouse, APP_LOG, FORM_LOG))
+    judged, releases = judge_in_turn(requests, assignments, members, users)
+    batch = RequestBatch(warehouse, judged)
+    replacements = batch.judged.where("request_type = 'open_replacement'").drop("member_id", "household_id")
+    opened = changes.replacement_assignments(replacements, members).drop("request_id")
+    batch.publish(batch.update(ASSIGNMENTS, lambda rows, log: apply_in_turn(rows, log, releases).unionByName(opened)))
+    return batch.judged.select("source", "request_id", "request_type", "target_id", "outcome")
 
 
 def calling_workflow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +40,7 @@ def calling_workflow(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = Warehouse(spark, data_dir, output_dir)
     assignments = warehouse.read(ASSIGNMENTS)
     batch = RequestBatch(warehouse, changes.judge_moves(new_requests(warehouse, "move_calling"), assignments))
-    moved = batch.publish({ASSIGNMENTS: changes.apply_moves(assignments, batch.judged)})[ASSIGNMENTS]
+    moved = _publish_steps(warehouse, batch, batch.judged, "move_calling")
     state = moved.select(
         "id",
         "unit_id",
@@ -37,7 +59,7 @@ def calling_reverts(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, data_dir, output_dir)
     assignments, requests = warehouse.read(ASSIGNMENTS), new_requests(warehouse, "revert_calling")
     batch = RequestBatch(warehouse, changes.judge_moves(requests, assignments, changes.REVERTS))
-    reverted = batch.publish({ASSIGNMENTS: changes.apply_reverts(assignments, batch.judged)})[ASSIGNMENTS]
+    reverted = _publish_steps(warehouse, batch, batch.judged, "revert_calling")
     return reverted.join(changes.count_verdicts(batch.judged).where("applied > 0"), "id").select(
         "id",
         "status",
@@ -49,7 +71,7 @@ def calling_reverts(spark: SparkSession, data_dir: str, output_dir: str | None =
         "approved_date",
         "extended_date",
         "accepted_date",
-        *INTERVIEWER,
+        *changes.INTERVIEWER,
         "interview_date",
         "updated_at",
         "applied",
@@ -62,7 +84,7 @@ def propose_candidates(spark: SparkSession, data_dir: str, output_dir: str | Non
     assignments, members = warehouse.read_all(ASSIGNMENTS, "members")
     requests = new_requests(warehouse, "propose_candidate")
     batch = RequestBatch(warehouse, changes.judge_proposals(requests, assignments, members))
-    proposed = batch.publish({ASSIGNMENTS: changes.apply_proposals(assignments, batch.judged)})[ASSIGNMENTS]
+    proposed = _publish_steps(warehouse, batch, batch.judged, "propose_candidate")
     causes = batch.judged.where("outcome = 'applied'").selectExpr("target_id AS id", "request_id")
     return causes.join(proposed.select("id", "status", "member_id", "household_id", "notes", "updated_at"), "id")
 
@@ -73,9 +95,9 @@ def set_apart_and_release(spark: SparkSession, data_dir: str, output_dir: str |
     assignments = warehouse.read(ASSIGNMENTS)
     batch = RequestBatch(warehouse, changes.judge_set_aparts(new_requests(warehouse, "set_apart"), assignments))
     steps = changes.set_apart_steps(assignments, batch.judged)
-    changed = batch.publish({ASSIGNMENTS: changes.apply_set_aparts(assignments, steps)})[ASSIGNMENTS]
+    changed = _publish_steps(warehouse, batch, steps, "set_apart")
     state = changed.select("id", "calling_id", "member_id", "status", "set_apart_date", *RELEASE, "updated_at")
-    return steps.select("id", "request_id").join(state, "id")
+    return steps.selectExpr("target_id AS id", "request_id").join(state, "id")
 
 
 def open_replacements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +128,7 @@ def calling_archive(spark: SparkSession, data_dir: str, output_dir: str | None =
     assignments, users = warehouse.read_all(ASSIGNMENTS, "app_users")
     requests = new_requests(warehouse, "archive_calling")
     batch = RequestBatch(warehouse, changes.judge_archiving(requests, assignments, users))
-    batch.publish({ASSIGNMENTS: changes.apply_archiving(assignments, batch.judged)})
+    _publish_steps(warehouse, batch, batch.judged, "archive_calling")
     return batch.judged.select("request_id", "target_id", "outcome", "archived_at", "archived_by")
 
 
@@ -115,6 +137,6 @@ def interviewer_assignment(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     assignments = warehouse.read(ASSIGNMENTS)
     batch = RequestBatch(warehouse, changes.judge_interviewers(new_requests(warehouse, "set_interviewer"), assignments))
-    assigned = batch.publish({ASSIGNMENTS: changes.apply_interviewers(assignments, batch.judged)})[ASSIGNMENTS]
+    assigned = _publish_steps(warehouse, batch, batch.judged, "set_interviewer")
     invalid = changes.count_verdicts(batch.judged).selectExpr("id", "rejected AS invalid_requests")
-    return assigned.select("id", *INTERVIEWER, interviewer_selection().alias("selection")).join(invalid, "id")
+    return assigned.select("id", *changes.INTERVIEWER, interviewer_selection().alias("selection")).join(invalid, "id")

@@ -3,54 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockroll.operators.calling_replay import CHANGE_TYPES
+from flockroll.operators.policies import request_allowed
+from flockroll.operators.requests import with_actor
+from flockroll.operators.tables import as_rows_of
 from flockroll.plans.access import administration
 from flockroll.plans.callings import workflow
 from flockroll.plans.edits import inserts, updates
 from flockroll.plans.quality import repairs
-from flockroll.sources.scratch import scratch_space
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, unhandled
+from flockroll.sources.scratch import scratch_folder, scratch_space, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
 
-# The job for each type of request, in running order. Rows are added before they are edited and
-# edited before they are merged or removed. Roles and logins change last, so as not to affect the rest.
-REQUEST_JOBS = {
-    "add_friend": (inserts.add_friends,),
-    "promote_friend": (inserts.promote_friends,),
-    "add_record": (inserts.log_visits, inserts.add_tasks_and_callings),
-    "add_note": (inserts.confidential_notes,),
-    "edit_contact": (updates.contact_edits,),
-    "edit_field": (updates.field_edits,),
-    "open_replacement": (workflow.open_replacements,),
-    "propose_candidate": (workflow.propose_candidates,),
-    "set_interviewer": (workflow.interviewer_assignment,),
-    "move_calling": (workflow.calling_workflow,),
-    "set_apart": (workflow.set_apart_and_release,),
-    "revert_calling": (workflow.calling_reverts,),
-    "archive_calling": (workflow.calling_archive,),
-    "merge_member": (repairs.merge_duplicate_members,),
-    "remove_row": (updates.row_removals,),
-    "set_role": (administration.role_upserts,),
-    "delete_user": (administration.user_deletion,),
+# The jobs in running order, with the types of request that each handles. Rows are added before they are
+# edited, and edited before they are merged or removed. Roles and logins change last.
+JOBS = {
+    inserts.add_friends: ("add_friend",),
+    inserts.promote_friends: ("promote_friend",),
+    inserts.log_visits: ("add_record",),
+    inserts.add_tasks_and_callings: ("add_record",),
+    inserts.visit_task_intake: ("record_visit", "assign_task"),
+    inserts.confidential_notes: ("add_note",),
+    updates.contact_edits: ("edit_contact",),
+    updates.friend_edits: ("edit_friend",),
+    updates.field_edits: ("edit_field",),
+    workflow.calling_requests: (*CHANGE_TYPES, "open_replacement", "remove_row"),
+    repairs.merge_duplicate_members: ("merge_member",),
+    updates.row_removals: ("remove_row",),
+    administration.role_upserts: ("set_role",),
+    administration.user_deletion: ("delete_user",),
 }
+REQUEST_TYPES = frozenset().union(*JOBS.values())
 
 
-def _with_outcome(warehouse: Warehouse) -> DataFrame:
-    """Each distinct request with its logged ``outcome``, or ``unhandled``."""
-    requests = warehouse.read("app_requests").select("request_id", "request_type").distinct()
-    logged = warehouse.read("request_log").select("request_id", "outcome")
-    return requests.join(logged, "request_id", "left").fillna("unhandled", ["outcome"])
+def _admit(warehouse: Warehouse) -> tuple[str, set[str]]:
+    """Log as denied the waiting requests that their actors may not make.
+
+    Returns a data folder that holds just the others, and their types. A request that arrives from now on
+    is not in it, and so cannot slip past this check.
+    """
+    waiting = unhandled(warehouse, APP_LOG, FORM_LOG).where(F.col("request_type").isin(*REQUEST_TYPES))
+    checked, found = stage_and_measure(
+        with_actor(waiting, warehouse.read("app_users")).withColumn("allowed", request_allowed()),
+        denied=F.count_if(~F.col("allowed")),
+        types=F.collect_set(F.when(F.col("allowed"), F.col("request_type"))),
+    )
+    if found["denied"]:
+        denied = checked.where("NOT allowed").withColumn("outcome", F.lit("denied"))
+        RequestBatch(warehouse, as_rows_of("request_log", denied).distinct()).publish()
+    admitted = {log: checked.where(f"allowed AND source = '{log}'") for log in (APP_LOG, FORM_LOG)}
+    return warehouse.with_inputs(admitted, scratch_folder(warehouse.spark)), set(found["types"])
 
 
 def apply_all_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the outstanding requests of every type, and return how many of each type met which outcome.
+    """Apply the outstanding requests of both logs, and return how many of each type met which outcome.
+
+    A request that the row policies forbid is ``denied``, by the roles from before the run. The exceptions
+    are ``PRIVILEGED_REQUESTS``: bishops set roles and delete users, and the office roles merge members.
 
-    Types take turns, so time order holds only within a type. Each publishes its own version, and a
-    run that was stopped goes on with the types that are left.
+    All requests on calling assignments are applied in one time order. The other types take turns, each in
+    its own time order. Every job publishes a version, and a run that was stopped goes on with what is left.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    is_waiting = (F.col("outcome") == "unhandled") & F.col("request_type").isin(*REQUEST_JOBS)
-    waiting_types = _with_outcome(warehouse).where(is_waiting).agg(F.collect_set("request_type")).first()[0]
-    for job in (job for request_type, jobs in REQUEST_JOBS.items() if request_type in waiting_types for job in jobs):
-        with scratch_space(spark):
-            job(spark, data_dir, warehouse.root)
-    handled = _with_outcome(Warehouse(spark, data_dir, warehouse.root))
-    return handled.groupBy("request_type", "outcome").agg(F.count("*").alias("requests"))
+    with scratch_space(spark):
+        admitted, waiting_types = _admit(warehouse)
+        for job in (job for job, types in JOBS.items() if waiting_types.intersection(types)):
+            with scratch_space(spark):
+                job(spark, admitted, warehouse.root)
+    warehouse.refresh()
+    left = unhandled(warehouse, APP_LOG, FORM_LOG).select("source", "request_id", "request_type").distinct()
+    requests = warehouse.read("request_log").unionByName(left, allowMissingColumns=True)
+    outcomes = requests.fillna("unhandled", ["outcome"])
+    return outcomes.groupBy("request_type", "outcome").agg(F.count("*").alias("requests"))

@@ -19,7 +19,7 @@ WITH stored (field, unit_id, target_id, value, allowed) AS (
     UNION ALL
     SELECT 'member_contact_changes.synced_to_lcr', unit_id, id, synced_to_lcr::VARCHAR, ['true']
     FROM member_contact_changes
-    UNION ALL SELECT 'profiles.full_name', unit_id, id, full_name, NULL FROM app_users
+    UNION ALL SELECT 'profiles.full_name', unit_id, id, full_name, NULL FROM app_users WHERE role IS NOT NULL
 ),
 checked AS (
     SELECT

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.operators import additions
+from flockroll.operators.inboxes import trace_new_rows
 from flockroll.operators.outreach import derive_follow_up_tasks
-from flockroll.plans.request_batch import RequestBatch, new_requests
+from flockroll.plans.request_batch import FORM_LOG, RequestBatch, new_requests
 from flockroll.schemas import NOTE_TABLES
 from flockroll.sources.warehouse import Warehouse
 from flockroll.vocabulary import ADDRESS_FIELDS, CONTACT_FIELDS
@@ -40,7 +41,7 @@ def log_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None
     warehouse = Warehouse(spark, data_dir, output_dir)
     users, households, members = warehouse.read_all("app_users", "households", "members")
     requests = new_requests(warehouse, "add_record", "visits")
-    batch = RequestBatch(warehouse, additions.judge_new_visits(requests, users, households))
+    batch = RequestBatch(warehouse, additions.judge_new_visits(requests, users, households, members))
     return batch.publish(append={"visits": additions.new_visits(batch.judged, members)})["visits"].select(
         "request_id",
         "unit_id",
@@ -58,14 +59,44 @@ def log_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def add_tasks_and_callings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the requested tasks and catalog entries. Returns each request's outcome."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    users, households = warehouse.read_all("app_users", "households")
+    tables = warehouse.read_all("app_users", "households", "members")
     requests = new_requests(warehouse, "add_record", "tasks", "callings")
-    batch = RequestBatch(warehouse, additions.judge_new_tasks_and_callings(requests, users, households))
+    batch = RequestBatch(warehouse, additions.judge_new_tasks_and_callings(requests, *tables))
     batch.publish(append={"tasks": additions.new_tasks(batch.judged), "callings": additions.new_callings(batch.judged)})
     values = ("title", "priority", "household_id", "status", "due_date", "organization")
     return batch.judged.select("request_id", "target_table", "outcome", *values)
 
 
+def visit_task_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn visit and task forms into stored rows and follow-up tasks. Returns each new row with whom it reaches.
+
+    Unlike the short requests of ``log_visits``, a form with an unknown person or privacy level is refused.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    tables = users, _, members = warehouse.read_all("app_users", "households", "members")
+
+    def forms(request_type: str, table: str) -> DataFrame:
+        return new_requests(warehouse, request_type, source=FORM_LOG).withColumn("target_table", F.lit(table))
+
+    visit_forms = additions.judge_new_visits(forms("record_visit", "visits"), *tables, strict=True)
+    task_forms = additions.judge_new_tasks_and_callings(forms("assign_task", "tasks"), *tables, strict=True)
+    batch = RequestBatch(warehouse, visit_forms.unionByName(task_forms, allowMissingColumns=True))
+
+    visits = additions.new_visits(batch.judged.where("target_table = 'visits'"), members)
+    tasks = additions.new_tasks(batch.judged)
+    authorship = visits.selectExpr(
+        "id AS visit_id",
+        "request_id",
+        "created_at",
+        "updated_at",
+        "recorded_by AS created_by",
+        "recorded_by_name AS created_by_name",
+    )
+    follow_ups = derive_follow_up_tasks(visits, tasks).drop(*authorship.columns[1:]).join(authorship, "visit_id")
+    written = batch.publish(append={"visits": visits, "tasks": tasks.unionByName(follow_ups)})
+    return trace_new_rows(users, written["visits"], written["tasks"])
+
+
 def confidential_notes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """File the bishop's and the leadership's notes on members in their own tables. Returns each request's outcome."""
     warehouse = Warehouse(spark, data_dir, output_dir)

@@ -1,21 +1,35 @@
--- uses: write_policy_audit
-WITH checked AS (
+WITH removals AS (
+    SELECT DISTINCT source, request_id, unit_id, requested_at, actor_id, target_table, verb, target_id
+    FROM (
+        SELECT 'app_requests' AS source, * FROM app_requests
+        UNION ALL BY NAME SELECT 'form_requests' AS source, * FROM form_requests
+    )
+    WHERE request_type = 'remove_row'
+),
+stored (target_table, unit_id, target_id) AS (
+    SELECT 'calling_assignments', unit_id, id FROM calling_assignments
+    UNION ALL SELECT 'ministering_assignments', unit_id, id FROM ministering_assignments
+    UNION ALL SELECT 'bishop_notes', unit_id, id FROM bishop_notes
+),
+checked AS (
     SELECT
         r.*,
         CASE
-            WHEN NOT allowed OR r.verb <> 'delete' THEN 'denied'
-            WHEN r.target_table = 'calling_assignments' AND a.id IS NOT NULL THEN NULL
-            WHEN r.target_table = 'ministering_assignments' AND l.id IS NOT NULL THEN NULL
-            ELSE 'no_target'
+            WHEN (
+                verb = 'delete'
+                AND (
+                    target_table IN ('calling_assignments', 'ministering_assignments') AND role IS NOT NULL
+                    OR target_table = 'bishop_notes' AND role = 'bishop'
+                )
+            ) IS NOT TRUE THEN 'denied'
+            WHEN stored.target_id IS NULL THEN 'no_target'
         END AS flaw
-    FROM distinct_requests r
-    JOIN write_policy_audit USING (request_id)
-    LEFT JOIN calling_assignments a ON a.id = r.target_id AND a.unit_id = r.unit_id
-    LEFT JOIN ministering_assignments l ON l.id = r.target_id AND l.unit_id = r.unit_id
-    WHERE request_type = 'remove_row'
+    FROM removals r
+    LEFT JOIN stored USING (target_table, unit_id, target_id)
+    LEFT JOIN app_users u ON u.id = r.actor_id AND u.unit_id = r.unit_id
 )
 SELECT
-    request_id, target_table, target_id,
-    coalesce(flaw, if(turn = min(turn) OVER (PARTITION BY target_table, target_id, flaw), 'deleted', 'repeated'))
-        AS outcome
+    source, request_id, target_table, target_id,
+    coalesce(flaw, if(row_number() OVER in_turn = 1, 'deleted', 'repeated')) AS outcome
 FROM checked
+WINDOW in_turn AS (PARTITION BY target_table, target_id, flaw ORDER BY requested_at, request_id, source)

@@ -1,20 +1,32 @@
 """Jobs that apply the app's requests to change or remove stored rows."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators import edits
+from flockroll.operators import edits, friend_forms
 from flockroll.operators.policies import DELETABLE_TABLES
-from flockroll.plans.request_batch import RequestBatch, new_requests
+from flockroll.operators.requests import requests_of
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, new_requests, unhandled
 from flockroll.sources.warehouse import Warehouse
 
 
+def _publish_per_target(batch: RequestBatch, change: Callable[[DataFrame, DataFrame, str], DataFrame]) -> None:
+    """Change the tables that accepted requests are aimed at, and no others."""
+    changes = {}
+    for target in batch.targets:
+        changes |= batch.update(edits.stored_table(target), partial(change, target=target))
+    batch.publish(changes)
+
+
 def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply contact edits to members. Returns the changes logged for the clerk to type in upstream."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     members = warehouse.read("members")
     batch = RequestBatch(warehouse, edits.judge_contact_edits(new_requests(warehouse, "edit_contact"), members))
     written = batch.publish(
-        replace={"members": edits.apply_contact_edits(members, batch.judged)},
+        replace=batch.update("members", edits.apply_contact_edits),
         append={"member_contact_changes": edits.log_contact_edits(batch.judged)},
     )
     return written["member_contact_changes"].select(
@@ -35,16 +47,33 @@ def field_edits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     warehouse = Warehouse(spark, data_dir, output_dir)
     tables = warehouse.read_by_name(*map(edits.stored_table, edits.EDITABLE_FIELDS))
     batch = RequestBatch(warehouse, edits.judge_field_edits(new_requests(warehouse, "edit_field"), tables))
-    batch.publish(edits.apply_field_edits(tables, batch.judged))
+    _publish_per_target(batch, edits.apply_field_edits)
     return batch.judged.select(
         "request_id", "target_table", "target_id", "field_name", "outcome", "old_value", "written_value"
     )
 
 
+def friend_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the full-form edits of Friends. Returns every Friend, with the number of edits ``applied`` in this run.
+
+    Friends are unknown upstream, so nothing is logged for the clerk to type in.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    users, members, gazetteer = warehouse.read_all("app_users", "members", "gazetteer")
+    requests = new_requests(warehouse, "edit_friend", source=FORM_LOG)
+    batch = RequestBatch(warehouse, friend_forms.judge_friend_edits(requests, users, members))
+    batch.publish(batch.update("members", partial(friend_forms.apply_friend_edits, gazetteer=gazetteer)))
+    return friend_forms.describe_friends(*warehouse.read_all("members", "households"), batch.accepted)
+
+
 def row_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the rows that users asked to remove, where the row policies let them. Returns each request's outcome."""
+    """Delete the rows that users asked to remove in either log, where the row policies let them.
+
+    Returns each request's outcome.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     tables, users = warehouse.read_by_name(*DELETABLE_TABLES), warehouse.read("app_users")
-    batch = RequestBatch(warehouse, edits.judge_removals(new_requests(warehouse, "remove_row"), users, tables))
-    batch.publish(edits.apply_removals(tables, batch.judged))
-    return batch.judged.select("request_id", "target_table", "target_id", "outcome")
+    requests = requests_of(unhandled(warehouse, APP_LOG, FORM_LOG), "remove_row")
+    batch = RequestBatch(warehouse, edits.judge_removals(requests, users, tables))
+    _publish_per_target(batch, edits.apply_removals)
+    return batch.judged.select("source", "request_id", "target_table", "target_id", "outcome")

@@ -10,9 +10,10 @@ from flockroll.operators.duplicates import (
     judge_merges,
     repoint_history,
     summarize_merge,
+    with_survivors,
 )
 from flockroll.operators.statuses import count_migration, migrate_households, migrate_members, trace_migration
-from flockroll.operators.tables import require_none
+from flockroll.operators.tables import referring_to, require_none
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.warehouse import Warehouse
 
@@ -47,6 +48,9 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str
     members = warehouse.read("members")
     batch = RequestBatch(warehouse, judge_merges(new_requests(warehouse, "merge_member"), members))
     absorbed = absorptions(batch.judged)
-    history = repoint_history(warehouse.read_by_name(*filter(warehouse.has, MEMBER_LINKS)), absorbed)
-    written = batch.publish({"members": absorb_members(members, absorbed)} | history)
-    return summarize_merge(written["members"], written, absorbed)
+    changes = dict(batch.update("members", lambda rows, _: absorb_members(rows, absorbed)))
+    for name in filter(warehouse.has, MEMBER_LINKS):
+        concerned = referring_to(warehouse.read(name), with_survivors(absorbed), *MEMBER_LINKS[name])
+        changes[name] = warehouse.part(name, concerned).changed(repoint_history, name, absorbed)
+    batch.publish(changes)
+    return summarize_merge(warehouse.read("members"), warehouse.read_by_name(*MEMBER_LINKS), absorbed)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.operators.clerk import (
-    index_report,
     list_calling_work,
     list_flagged_households,
     list_pending_changes,
+    number_lines,
     reconcile_callings,
+    report_lines,
     triage_missing,
 )
-from flockroll.sources.warehouse import Warehouse, clustered_by_unit, read_tables
+from flockroll.sources.warehouse import Tables, Warehouse, clustered_by_unit, read_tables
 
 
 def flagged_households(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +39,22 @@ def calling_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_callings(*read_tables(spark, data_dir, "members", "calling_assignments", "callings"))
 
 
-def clerk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all of the clerk's lists from one state of the tables, and return their numbered lines."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+def clerk_lists(warehouse: Warehouse) -> Tables:
+    """All of the clerk's lists, from one state of the tables."""
     members, households, changes, assignments, callings = warehouse.read_all(
         "members", "households", "member_contact_changes", "calling_assignments", "callings"
     )
-    lists = {
+    return {
         "flagged_households": list_flagged_households(households, members),
         "missing_triage": triage_missing(members, households),
         "pending_contact_changes": list_pending_changes(changes, members),
         "clerk_worklists": list_calling_work(assignments, callings, members),
         "calling_mismatches": reconcile_callings(members, assignments, callings).where("found_in != 'both'"),
     }
-    return index_report(warehouse.publish({name: clustered_by_unit(rows) for name, rows in lists.items()}))
+
+
+def clerk_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all of the clerk's lists from one state of the tables, and return their numbered lines."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    lists = {name: clustered_by_unit(rows) for name, rows in clerk_lists(warehouse).items()}
+    return number_lines(report_lines(warehouse.publish(lists)))

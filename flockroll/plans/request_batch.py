@@ -1,19 +1,33 @@
 """Handling app requests exactly once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from flockroll.operators.requests import rejections, requests_of
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from flockroll.operators.requests import ACCEPTED_OUTCOMES, rejections, requests_of
 from flockroll.operators.tables import as_rows_of
-from flockroll.sources.warehouse import Tables, Warehouse
+from flockroll.sources.warehouse import Changes, Tables, Warehouse
 
+APP_LOG, FORM_LOG = "app_requests", "form_requests"
 
-def new_requests(warehouse: Warehouse, request_type: str, *target_tables: str) -> DataFrame:
-    """The distinct requests of one type that no published version has handled yet."""
-    requests = requests_of(warehouse.read("app_requests"), request_type, *target_tables)
+
+def unhandled(warehouse: Warehouse, *sources: str) -> DataFrame:
+    """The rows of the given request logs that no published version has handled, each with its ``source``."""
+    first, *others = (warehouse.read(source).withColumn("source", F.lit(source)) for source in sources)
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
     if not warehouse.has("request_log"):
-        return requests
-    handled = warehouse.read("request_log").where(f"request_type = '{request_type}'")
-    return requests.join(handled, "request_id", "left_anti")
+        return first
+    # Entries from before there was a second log have no source. With the type among the keys, a filter on it
+    # reaches the scans of both sides.
+    handled = warehouse.read("request_log").fillna(APP_LOG, ["source"])
+    return first.join(handled, ["request_id", "source", "request_type"], "left_anti")
+
+
+def new_requests(warehouse: Warehouse, request_type: str, *target_tables: str, source: str = APP_LOG) -> DataFrame:
+    """The distinct requests of one type that no published version has handled yet."""
+    return requests_of(unhandled(warehouse, source), request_type, *target_tables)
 
 
 class RequestBatch:
@@ -24,12 +38,30 @@ class RequestBatch:
     """
 
     def __init__(self, warehouse: Warehouse, judged: DataFrame):
-        self._draft = warehouse.draft()
-        self.judged = self._draft.append("request_log", judged)
+        is_accepted, observation = F.col("outcome").isin(*ACCEPTED_OUTCOMES), Observation()
+        observed = judged.observe(observation, F.collect_set(F.when(is_accepted, F.col("target_table"))).alias("names"))
+        self._warehouse, self._draft = warehouse, warehouse.draft()
+        self.judged = self._draft.append("request_log", observed)
+        self.accepted = self.judged.where(is_accepted)
+        # The tables that accepted requests are aimed at.
+        self.targets = set(observation.get["names"])
+
+    def update(self, table: str, change: Callable[[DataFrame, DataFrame], DataFrame]) -> Changes:
+        """``change(rows, judged)`` on the part of a table in the units with accepted requests, if there are any."""
+        if not self.targets:
+            return {}
+        return {table: self._warehouse.part(table, self.accepted).changed(change, self.judged)}
+
+    def publish(self, replace: Changes | None = None, append: Tables | None = None) -> Tables:
+        """Publish the effects, the log and the rejected requests with their reasons. Returns what was written.
 
-    def publish(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
-        """Publish the effects, the log and the rejected requests with their reasons. Returns what was written."""
+        If no request was accepted, there are no effects to write.
+        """
         rejected = {"rejected_requests": as_rows_of("rejected_requests", rejections(self.judged))}
-        written = self._draft.write(replace, (append or {}) | rejected)
+        append = append or {}
+        if self.targets:
+            written = self._draft.write(replace, append | rejected)
+        else:
+            written = self._draft.write(append=rejected) | {name: rows.limit(0) for name, rows in append.items()}
         self._draft.commit()
         return written

@@ -6,13 +6,10 @@ from flockroll.operators.exports import export_findings, households_from_roster,
 from flockroll.operators.history import compare_pulls, estimate_reach, record_history
 from flockroll.operators.tables import require_none
 from flockroll.sources.csv_exports import read_csv_exports
-from flockroll.sources.export_files import identify_pulls, number_in_path
+from flockroll.sources.export_files import WORKBOOK_NAME, identify_pulls, number_in_path
 from flockroll.sources.warehouse import Warehouse, read_table
 from flockroll.sources.workbooks import read_workbooks
 
-# A workbook is named after its unit.
-WORKBOOK_NAME = r"(-?\d+)\.xlsx$"
-
 
 def ingest_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, expected_rows: DataFrame | None = None
@@ -26,7 +23,9 @@ def ingest_csv_exports(
     draft = Warehouse(spark, data_dir, output_dir).draft()
     written = draft.replace("raw_exports", identify_pulls(rows))
 
-    expected = identify_pulls(files) if expected_rows is None else identify_pulls(files).unionByName(expected_rows)
+    expected = identify_pulls(files.select("file", "row_count"))
+    if expected_rows is not None:
+        expected = expected.unionByName(expected_rows)
     counted = expected.join(written.groupBy("unit_id", "pull_ts").count(), ["unit_id", "pull_ts"], "left")
     require_none(counted.where("row_count != coalesce(count, 0)"), "A pull does not have the expected number of rows")
     draft.commit()

@@ -1,21 +1,23 @@
 """Importing pulls into a warehouse, version by version."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.operators.exports import PULL, ROW_KEY, normalize_roster, rows_of
+from flockroll.operators.households import with_twin_ids
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
     Wave,
     brings_common_names,
     close_contact_changes,
     describe_members,
+    final_state,
     has_common_names,
     index_members,
     list_missing_members,
@@ -23,15 +25,18 @@ from flockroll.operators.merging import (
     rewrite_members,
 )
 from flockroll.operators.quality import count_nulls
-from flockroll.operators.tables import as_rows_of, in_units, outside_units, union_all
+from flockroll.operators.screening import screen_pulls
+from flockroll.operators.tables import as_rows_of, in_units, replace_units
 from flockroll.sources.scratch import scratch_space, side_by_side, stage, stage_and_measure
-from flockroll.sources.warehouse import Draft, Warehouse
+from flockroll.sources.warehouse import Draft, Part, Warehouse, in_buckets
 
 logger = logging.getLogger(__name__)
 
-# Each version rewrites the members table, and a stop loses the waves since the last one.
+# Each version rewrites the members of its units, and a stop loses the waves since the last one.
 WAVES_PER_VERSION = 8
 
+IMPORTED_TABLES = ("members", "households", "member_contact_changes")
+
 
 def with_last_applied(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     """Add ``last_applied``: the time of the newest pull that has been imported for each pull's unit."""
@@ -44,6 +49,11 @@ def not_yet_imported(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     return with_last_applied(warehouse, pulls).where("(pull_ts <= last_applied) IS NOT TRUE").drop("last_applied")
 
 
+def sound_pulls(warehouse: Warehouse, exports: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Those of the pulls that pass ``screen_pulls`` against the current members."""
+    return screen_pulls(rows_of(exports, pulls), warehouse.read("members")).where("verdict = 'sound'").select(*PULL)
+
+
 def imported_members(warehouse: Warehouse) -> DataFrame:
     """One line per member of the current version, with their origin, household and fingerprint."""
     return describe_members(*warehouse.read_all("members", "households", "arrival_log"))
@@ -65,9 +75,10 @@ class _Backlog:
 
 @dataclass(frozen=True)
 class _MergedBacklog:
-    """A ``backlog`` that ``waves`` have merged, ready to be published."""
+    """A ``backlog`` that ``waves`` have merged into the ``stored`` parts of the tables, ready to be published."""
 
     warehouse: Warehouse
+    stored: Mapping[str, Part]
     backlog: _Backlog
     waves: Sequence[Wave]
     require_seen: bool
@@ -79,58 +90,59 @@ class _MergedBacklog:
         side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
         draft.commit()
 
-    def _diff(self) -> DataFrame:
-        return union_all(wave.diff for wave in self.waves)
+    @cached_property
+    def _result(self) -> Wave:
+        return final_state(self.waves, self.backlog.pulls)
 
     def _pull_per_unit(self, pick: Callable[[str], Column]) -> DataFrame:
         if len(self.waves) == 1:
             return self.backlog.pulls
         return self.backlog.pulls.groupBy("unit_id").agg(pick("pull_ts").alias("pull_ts"))
 
-    def _with_other_units(self, table: str, rows: DataFrame) -> DataFrame:
-        """The new rows of the imported units, and the table's present rows of all others."""
+    def _report(self, table: str, rows: DataFrame) -> Part:
+        """The new rows of the imported units, among the table's present rows of all others."""
         if not self.warehouse.has(table):
-            return rows
-        return rows.unionByName(outside_units(self.warehouse.read(table), self.backlog.pulls))
+            return in_buckets(rows)
+        return self.warehouse.part(table, self.backlog.pulls).changed(replace_units, self.backlog.pulls, rows)
 
     def _write_members(self, draft: Draft) -> None:
-        rewritten = rewrite_members(self.warehouse.read("members"), self.waves[-1], self.backlog.records)
-        members, newest = draft.replace("members", rewritten), self._pull_per_unit(F.max)
+        rewritten = self.stored["members"].changed(rewrite_members, self._result, self.backlog.records)
+        members, newest = draft.rewrite("members", rewritten), self._pull_per_unit(F.max)
         reports = {
             "import_missing_members": list_missing_members(members, newest),
             "import_null_birth_dates": count_nulls(members, newest, ["birth_date"]),
         }
-        draft.write({name: self._with_other_units(name, rows) for name, rows in reports.items()})
+        draft.write({name: self._report(name, rows) for name, rows in reports.items()})
 
     def _write_households(self, draft: Draft) -> None:
-        merged = as_rows_of("households", self.waves[-1].households)
-        draft.replace("households", self._with_other_units("households", merged))
+        merged = as_rows_of("households", self._result.households)
+        draft.rewrite("households", self.stored["households"].changed(replace_units, self.backlog.pulls, merged))
 
     def _write_changes(self, draft: Draft) -> None:
-        changes, members = self.warehouse.read_all("member_contact_changes", "members")
-        matched = self._diff().select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
-        closed = close_contact_changes(changes, members, matched, self._pull_per_unit(F.min), self.require_seen)
-        draft.replace("member_contact_changes", closed.drop("closed_now"))
+        changes, members = self.stored["member_contact_changes"], self.stored["members"].rows
+        matched = self._result.diff.select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
+        closed = changes.changed(close_contact_changes, members, matched, self._pull_per_unit(F.min), self.require_seen)
+        draft.rewrite("member_contact_changes", closed.changed(lambda rows: rows.drop("closed_now")))
 
     def _write_logs(self, draft: Draft) -> None:
-        counts = summarize_diff(self._diff(), self.backlog.exports, self.backlog.pulls)
+        counts = summarize_diff(self._result.diff, self.backlog.exports, self.backlog.pulls)
         logs = {
             "pull_log": counts.withColumn("outcome", F.lit("applied")),
-            "arrival_log": self._diff().where("action = 'new'").withColumnRenamed("member_id", "id"),
+            "arrival_log": self._result.diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
         }
         draft.write(append={name: as_rows_of(name, entries) for name, entries in logs.items()})
 
 
 def _stage_index(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
-    members, households, arrivals = warehouse.read_all("members", "households", "arrival_log")
-    return stage(index_members(in_units(members, pulls), households, arrivals))
+    members, households = (warehouse.part(name, pulls).rows for name in ("members", "households"))
+    return stage(index_members(in_units(members, pulls), households, warehouse.read("arrival_log")))
 
 
 def _prepare(
     warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, last_wave: int
 ) -> tuple[_Backlog, DataFrame, bool]:
     """The parsed backlog, the index of the people whom its first wave meets, and whether a name is very common."""
-    members, has_several_waves = warehouse.read("members"), last_wave > 1
+    members, has_several_waves = warehouse.part("members", pulls).rows, last_wave > 1
     parsed = normalize_roster(rows_of(exports, pulls, "wave"), "wave", digest=True)
     records, people, common_names = side_by_side(
         warehouse.spark,
@@ -148,6 +160,7 @@ def _merge_in_turn(
 ) -> list[Wave]:
     waves = []
     for part in parts:
+        households = in_units(households, part.pulls)
         waves.append(merge_wave(people, households, part.pulls, part.records, **rename_options))
         people, households = waves[-1].people, waves[-1].households
     return waves
@@ -164,7 +177,7 @@ def import_pulls(
     """Import the given pulls of ``exports``, each unit's in time order. Without pulls nothing is published.
 
     The exports are parsed once. Every version holds whole pulls only, and logs them in ``pull_log``.
-    Its waves start from the published tables, and only with the units that still have pulls to come.
+    Its waves start from the published tables, and each carries only the units that have a pull in it.
     """
     with scratch_space(warehouse.spark):
         numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
@@ -177,6 +190,7 @@ def import_pulls(
             with scratch_space(warehouse.spark):
                 parts = [backlog.part(number) for number in numbers]
                 people = first_people if numbers[0] == 1 else _stage_index(warehouse, parts[0].pulls)
-                households = in_units(warehouse.read("households"), parts[0].pulls)
+                stored = {name: warehouse.part(name, parts[0].pulls) for name in IMPORTED_TABLES}
+                households = with_twin_ids(stored["households"].rows)
                 waves = _merge_in_turn(people, households, parts, guard_splits=guard_splits, common_names=common_names)
-                _MergedBacklog(warehouse, backlog.part(*numbers), waves, require_seen).publish()
+                _MergedBacklog(warehouse, stored, backlog.part(*numbers), waves, require_seen).publish()

@@ -1,25 +1,39 @@
 """Jobs that import pulls: the whole import, and its steps one at a time."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators.exports import ROW, all_pulls, latest_pulls, normalize_roster, rows_of
+from flockroll.operators.exports import PULL, ROW, all_pulls, latest_pulls, normalize_roster, rows_of
 from flockroll.operators.households import report_household_changes, upsert_households
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
 from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave
 from flockroll.operators.quality import null_rise
-from flockroll.operators.screening import screen_pulls
 from flockroll.operators.tables import in_units
-from flockroll.plans.roster.importer import WAVES_PER_VERSION, import_pulls, imported_members, not_yet_imported
+from flockroll.plans.roster.importer import (
+    WAVES_PER_VERSION,
+    import_pulls,
+    imported_members,
+    not_yet_imported,
+    sound_pulls,
+)
 from flockroll.plans.roster.previews import ROSTER_TABLES, latest_renames
 from flockroll.schemas import ROSTER_FIELDS
-from flockroll.sources.export_files import list_export_files, read_export_files
+from flockroll.sources.export_files import list_export_files, read_dated_tabs, read_export_files
 from flockroll.sources.scratch import scratch_space, side_by_side, stage
 from flockroll.sources.warehouse import Warehouse, read_tables
 from flockroll.vocabulary import ADDRESS_FIELDS
 
+logger = logging.getLogger(__name__)
+
 HOUSEHOLD_STATE = ("activity_status", "prior_activity_status", "updated_at")
 
 
+def _outstanding(warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, only_sound: bool) -> DataFrame:
+    pulls = not_yet_imported(warehouse, pulls)
+    return sound_pulls(warehouse, exports, pulls) if only_sound else pulls
+
+
 def roster_import(
     spark: SparkSession,
     data_dir: str,
@@ -39,10 +53,8 @@ def roster_import(
     closes their contact changes. With ``only_sound``, pulls that fail ``pull_screening`` are passed over.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = eligible = warehouse.read("roster_exports")
-    if only_sound:
-        outstanding = rows_of(exports, not_yet_imported(warehouse, all_pulls(exports)))
-        eligible = screen_pulls(outstanding, warehouse.read("members")).where("verdict = 'sound'")
+    exports = warehouse.read("roster_exports")
+    eligible = _outstanding(warehouse, exports, all_pulls(exports), only_sound) if only_sound else exports
     pulls = not_yet_imported(warehouse, latest_pulls(eligible))
     import_pulls(warehouse, exports, pulls, guard_splits, require_seen)
     return imported_members(warehouse)
@@ -55,6 +67,7 @@ def roster_backfill(
     guard_splits: bool = False,
     require_seen: bool = False,
     waves_per_version: int = WAVES_PER_VERSION,
+    only_sound: bool = False,
 ) -> DataFrame:
     """Import every pull that is still outstanding, each against the result of its unit's previous one.
 
@@ -63,11 +76,24 @@ def roster_backfill(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     exports = warehouse.read("roster_exports")
-    pulls = not_yet_imported(warehouse, all_pulls(exports))
+    pulls = _outstanding(warehouse, exports, all_pulls(exports), only_sound)
     import_pulls(warehouse, exports, pulls, guard_splits, require_seen, waves_per_version)
     return imported_members(warehouse)
 
 
+def _import_from_files(
+    warehouse: Warehouse, exports: DataFrame, unusable: DataFrame, only_sound: bool, *options: bool
+) -> None:
+    """Import the pulls read from files, except the ``unusable``, which are published as ``refused_files``."""
+    unusable = stage(unusable)
+    if example := unusable.first():
+        logger.warning("Files without a Full Name column are not imported, such as %s", example["file"])
+    if example or warehouse.has("refused_files"):
+        warehouse.publish({"refused_files": unusable})
+    usable = all_pulls(exports).join(unusable, PULL, "left_anti")
+    import_pulls(warehouse, exports, _outstanding(warehouse, exports, usable, only_sound), *options)
+
+
 def import_export_files(
     spark: SparkSession,
     data_dir: str,
@@ -76,18 +102,40 @@ def import_export_files(
     sheet: str | None = None,
     guard_splits: bool = False,
     require_seen: bool = False,
+    only_sound: bool = False,
 ) -> DataFrame:
     """Import each unit's latest pull straight from the CSV and XLSX files that clerks drop into ``export_dir``.
 
     Files are named ``<unit_id>_<pull time in epoch microseconds>``. Only the files of pulls that are to
-    be imported get parsed, so old ones may stay in the folder. The rest is as in ``roster_import``.
+    be imported get parsed, so old ones may stay in the folder. A file without a Full Name column is listed
+    in ``refused_files`` and leaves its unit as it is, until it is corrected. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with scratch_space(spark):
         delivered = stage(list_export_files(spark, export_dir))
         pulls = not_yet_imported(warehouse, latest_pulls(delivered))
-        exports = stage(read_export_files(spark, export_dir, stage(rows_of(delivered, pulls)), sheet))
-        import_pulls(warehouse, exports, all_pulls(exports), guard_splits, require_seen)
+        exports, unusable = read_export_files(spark, export_dir, stage(rows_of(delivered, pulls)), sheet)
+        _import_from_files(warehouse, stage(exports), unusable, only_sound, guard_splits, require_seen)
+    return imported_members(warehouse)
+
+
+def import_workbook_tabs(
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str,
+    output_dir: str | None = None,
+    guard_splits: bool = False,
+    require_seen: bool = False,
+    only_sound: bool = False,
+) -> DataFrame:
+    """Import every outstanding pull from the ``<unit_id>.xlsx`` workbooks in ``export_dir``, a tab per pull.
+
+    A tab is a pull if its name has a date such as ``2026-06-07`` or ``June 7, 2026``. Tabs without a
+    Full Name column are listed in ``refused_files``. The rest is as in ``roster_backfill``.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    with scratch_space(spark):
+        _import_from_files(warehouse, *read_dated_tabs(spark, export_dir), only_sound, guard_splits, require_seen)
     return imported_members(warehouse)
 
 

@@ -134,7 +134,7 @@ STORED_TABLES: dict[str, Columns] = {
     ),
 }
 
-# Confidential notes on members, one table per audience. These start out empty.
+# Confidential notes on members, one table per audience. A data folder need not have them.
 NOTE_TABLES: dict[str, Columns] = dict.fromkeys(
     ("leadership_notes", "bishop_notes"),
     _columns("id, unit_id bigint, member_id, note, created_by, created_at timestamp"),
@@ -153,8 +153,17 @@ INPUT_TABLES: dict[str, Columns] = {
     "gazetteer": _columns("entry_id bigint, address, city, state, zip, latitude double, longitude double"),
 }
 
-_REQUEST_SUMMARY = """request_id bigint, unit_id bigint, requested_at timestamp, actor_id, request_type, target_table,
-    target_id, field_name, new_value, payload"""
+# A second log of requests, from the app's full forms and delete buttons. A data folder need not have it.
+FORM_TABLES: dict[str, Columns] = {
+    "form_requests": _columns(
+        """request_id bigint, unit_id bigint, requested_at timestamp, received_at timestamp, actor_id, request_type,
+        target_table, verb, target_id, payload"""
+    )
+}
+
+# A request's ``source`` is the log that it came from.
+_REQUEST_SUMMARY = """source, request_id bigint, unit_id bigint, requested_at timestamp, actor_id, request_type,
+    target_table, target_id, field_name, new_value, payload"""
 
 # What the jobs remember between runs, so that they do no work twice. These start out empty.
 LOG_TABLES: dict[str, Columns] = {
@@ -167,13 +176,16 @@ LOG_TABLES: dict[str, Columns] = {
     "request_log": _columns(f"{_REQUEST_SUMMARY}, outcome"),
     "rejected_requests": _columns(f"{_REQUEST_SUMMARY}, reason"),
     "presence_state": _columns("unit_id bigint, full_name, last_seen_at timestamp, is_missing boolean"),
-    "presence_checks": _columns("unit_id bigint, pull_ts timestamp"),
+    "presence_checks": _columns("unit_id bigint, pull_ts timestamp, rows_read bigint"),
     "presence_events": _columns("unit_id bigint, full_name, pull_ts timestamp, event, last_seen_at timestamp"),
     "visit_totals": _columns("id, visit_count bigint, last_visit_date date"),
     "current_contacts": _columns(
-        """member_id, field_name, request_id bigint, requested_at timestamp, current_value, edit_count bigint,
-        differs boolean"""
+        """unit_id bigint, member_id, field_name, request_id bigint, requested_at timestamp, current_value,
+        edit_count bigint, differs boolean"""
     ),
 }
 
-TABLES = STORED_TABLES | NOTE_TABLES | INPUT_TABLES | LOG_TABLES
+# All that a copy must hold for work to go on from it.
+KEPT_TABLES = STORED_TABLES | NOTE_TABLES | LOG_TABLES
+
+TABLES = KEPT_TABLES | INPUT_TABLES | FORM_TABLES

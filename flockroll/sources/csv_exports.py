@@ -12,7 +12,7 @@ from flockroll.functions.values import ordered_list
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import CELL_HEADERS
 from flockroll.sources.scratch import stage
-from flockroll.sources.task_files import among_files
+from flockroll.sources.task_files import among_files, any_case
 
 BLOCK = ["file", "block"]
 
@@ -37,7 +37,7 @@ def _read_lines(spark: SparkSession, folder: str, files: DataFrame | None) -> Da
     so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (F.expr(f"count_if(parity = {parity} AND NOT is_blank)").over(so_far) for parity in (0, 1))
     return (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_case("csv"))
         .selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
@@ -113,8 +113,9 @@ def _layouts(headers: DataFrame) -> DataFrame:
 
 
 def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read a folder's exports, or some of its ``files``. Returns the rows, and each ``file`` with its ``row_count``.
+    """Read a folder's exports, or some of its ``files``. Returns the rows, and a summary of each file.
 
+    The summary has the ``file``, its ``row_count`` and whether it ``has_name_column``.
     A row has its ``file``, its place ``seq`` in it from 1, and one column per export cell. Columns
     are found by trimmed header, the last of equal headers wins, and an absent column is null.
     """
@@ -129,4 +130,6 @@ def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None =
     )
     laid_out = skew_join(records.where("seq > 0"), layouts, ["file"], "left")
     rows = _split_cells(laid_out).selectExpr("file", "seq", *picked)
-    return rows, blocks.groupBy("file").agg(F.expr("greatest(sum(records) - 1, 0) AS row_count"))
+    counts = blocks.groupBy("file").agg(F.expr("greatest(sum(records) - 1, 0) AS row_count"))
+    has_names = f"positions[{list(CELL_HEADERS).index('full_name')}] IS NOT NULL AS has_name_column"
+    return rows, counts.join(layouts, "file", "left").selectExpr("file", "row_count", has_names)

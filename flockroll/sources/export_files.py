@@ -1,15 +1,27 @@
-"""A folder of export files, one per pull, as rows like those of the ``roster_exports`` table."""
+"""A folder of export files, as rows like those of the ``roster_exports`` table."""
+
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockroll.functions.cells import MONTHS
+from flockroll.operators.tables import require_none, union_all
 from flockroll.sources.csv_exports import read_csv_exports
-from flockroll.sources.task_files import list_files
+from flockroll.sources.scratch import stage
+from flockroll.sources.task_files import any_case, list_files
 from flockroll.sources.workbooks import read_workbooks
 
 # A pull's path ends in <unit_id>/<pull time in epoch microseconds>.<format>, or joins the two with "_".
 PULL_PATH = r"(-?\d+)[/_](-?\d+)\.\w+$"
 
+# A workbook that holds several pulls is named after its unit. A pull's tab has in its name the day, year
+# first, and may have the UTC time after it, as in "Roster 2026-06-07 14.30.05". Or it reads like "June 7, 2026".
+WORKBOOK_NAME = r"(?i)(-?\d+)\.xlsx$"
+NUMERIC_TIME = r"(\d{4})-(\d\d?)-(\d\d?)(?:[ T](\d\d)[.-]?(\d\d)(?:[.-]?(\d\d(?:\.\d{1,6})?))?)?"
+SPELT_DAY = rf"(?i:({"|".join(MONTHS)})[a-z]*)\.? (\d\d?),? (\d{{4}})"
+DATED_TAB = re.compile(f"{NUMERIC_TIME}|{SPELT_DAY}")
+
 
 def number_in_path(pattern: str, group: int = 1) -> Column:
     """The number that a pattern finds in the last two parts of the path ``file``. A path without one fails the job."""
@@ -30,11 +42,37 @@ def identify_pulls(rows: DataFrame) -> DataFrame:
 
 def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV and XLSX ``file`` under a folder with its ``unit_id`` and ``pull_ts``. None is opened."""
-    return list_files(spark, folder, "*.{csv,xlsx}").select(*_pull_in_path(), "file")
+    return list_files(spark, folder, any_case("csv", "xlsx")).select(*_pull_in_path(), "file")
+
+
+def read_export_files(
+    spark: SparkSession, folder: str, files: DataFrame, sheet: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of some of the folder's listed ``files``, and the pulls whose file has no column of full names.
+
+    ``row_no`` counts the header as row 1.
+    """
+    from_csv, summaries = read_csv_exports(spark, folder, files)
+    from_workbooks = stage(read_workbooks(spark, folder, sheet, files)).withColumnRenamed("sheet_row", "row_no")
+    from_csv = from_csv.selectExpr("* EXCEPT (seq)", "seq + 1 AS row_no")
+    nameless = (rows.where("NOT has_name_column").select("file") for rows in (summaries, from_workbooks))
+    unusable = union_all(nameless).distinct().select(*_pull_in_path(), "file")
+    return identify_pulls(from_csv.unionByName(from_workbooks.select(*from_csv.columns))), unusable
+
+
+def _time_of_tab() -> Column:
+    parts = [F.concat(F.lit("0"), F.regexp_extract("sheet", NUMERIC_TIME, group)) for group in range(1, 7)]
+    time = F.try_make_timestamp(*(part.cast("int") for part in parts[:5]), parts[5].cast("decimal(8, 6)"), F.lit("UTC"))
+    month, day, year = (F.regexp_extract("sheet", SPELT_DAY, group) for group in range(1, 4))
+    spelt = F.try_to_timestamp(F.concat_ws(" ", F.initcap(month), day, year, F.lit("Z")), F.lit("MMM d yyyy X"))
+    complaint = F.concat(F.lit("A tab has no real date: "), "sheet", F.lit(" in "), "file")
+    return F.coalesce(time, spelt, F.raise_error(complaint))
 
 
-def read_export_files(spark: SparkSession, folder: str, files: DataFrame, sheet: str | None = None) -> DataFrame:
-    """The rows of some of the folder's listed ``files``. ``row_no`` counts the header as row 1."""
-    from_csv = read_csv_exports(spark, folder, files)[0].selectExpr("* EXCEPT (seq)", "seq + 1 AS row_no")
-    from_workbooks = read_workbooks(spark, folder, sheet, files).withColumnRenamed("sheet_row", "row_no")
-    return identify_pulls(from_csv.unionByName(from_workbooks))
+def read_dated_tabs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """As ``read_export_files``, for the dated tabs of the ``<unit_id>.xlsx`` workbooks under a folder."""
+    pull = {"unit_id": number_in_path(WORKBOOK_NAME), "pull_ts": _time_of_tab()}
+    rows = stage(read_workbooks(spark, folder, DATED_TAB).withColumns(pull).withColumnRenamed("sheet_row", "row_no"))
+    tabs = stage(rows.select(*pull, "file", "sheet", "has_name_column").distinct())
+    require_none(tabs.groupBy(*pull).count().where("count > 1"), "Two tabs claim to be the same pull")
+    return rows, tabs.where("NOT has_name_column").select(*pull, "file")

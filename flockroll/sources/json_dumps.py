@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockroll.operators.sizes import count_files
 from flockroll.schemas import Columns, ddl
 from flockroll.session import task_count
 from flockroll.sources.warehouse import JSON_OPTIONS
@@ -17,16 +18,15 @@ from flockroll.sources.warehouse import JSON_OPTIONS
 ENVELOPE_KEY = "snapshot"
 
 # A JSON array cannot be split, so its size bounds the memory that writing and reading it take.
-ROWS_PER_FILE = 10_000
+ROWS_PER_FILE = 50_000
 
 
 def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Dump a table with an ``id`` column to a new folder, in files of about ``rows_per_file`` rows."""
+    """Dump a table to a new folder, in files of about ``rows_per_file`` rows."""
     file_count = max(1, ceil(rows.count() / rows_per_file))
     tasks = min(file_count, task_count(rows.sparkSession))
-    lines = rows.select(
-        F.expr(f"int(pmod(xxhash64(id), {file_count})) AS file"), F.to_json(F.struct("*"), JSON_OPTIONS).alias("line")
-    )
+    lines = rows.select(F.to_json(F.struct("*"), JSON_OPTIONS).alias("line"))
+    lines = lines.selectExpr(f"int(pmod(xxhash64(line), {file_count})) AS file", "line")
     # Every task must get a document to write: one that has none may leave a file of zero bytes, which is not JSON.
     every_file = rows.sparkSession.range(file_count).selectExpr("int(id) AS file", "string(NULL) AS line")
     opening, closing = (f'{{"{ENVELOPE_KEY}": [\n', "\n]}") if wrapped else ("[\n", "\n]")
@@ -51,7 +51,7 @@ def read_json_dump(spark: SparkSession, path: str, columns: Columns) -> DataFram
         listing = reader.load(path, "binaryFile")
     except AnalysisException as error:
         raise FileNotFoundError(f"There is no dump at {path}") from error
-    file_count = len(listing.inputFiles())
+    file_count = count_files(listing)
     if not file_count:
         raise FileNotFoundError(f"There is no dump file in {path}")
     if listing.where("length > 0").count() < file_count:

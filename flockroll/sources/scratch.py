@@ -50,10 +50,15 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _open_space.reset(outer)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that goes with the open scratch space, if there is one."""
+    space = _open_space.get()
+    return f"{space}/{uuid4().hex}" if space else new_folder(spark)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, for several readers or for the next step of a loop."""
-    space = _open_space.get()
-    path = f"{space}/{uuid4().hex}" if space else new_folder(rows.sparkSession)
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

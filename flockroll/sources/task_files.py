@@ -11,6 +11,12 @@ from flockroll.operators.skew import skew_join
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def any_case(*extensions: str) -> str:
+    """A glob for the file names with one of the extensions, in upper or lower case."""
+    spelt = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in extensions)
+    return f"*.{{{','.join(spelt)}}}"
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files under a folder whose name fits a glob: the ``path`` to open, and the ``file`` as scans name it."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -7,20 +7,29 @@ or none, and a job that stops halfway has changed nothing::
     output_dir/
         _versions/00000001.json
         00000001-<attempt>/members/part-....parquet
+        00000001-<attempt>/visits/bucket_of_64=17/part-....parquet
+
+A large table is kept in buckets of units, a folder each. A change to some units rewrites their
+buckets, and the manifest goes on listing the folders of all others.
 
 One job at a time may publish to a folder.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockroll.schemas import INPUT_TABLES, LOG_TABLES, NOTE_TABLES, STORED_TABLES, TABLES, Columns, ddl
+from flockroll.operators.sizes import source_bytes
+from flockroll.schemas import FORM_TABLES, INPUT_TABLES, LOG_TABLES, NOTE_TABLES, STORED_TABLES, TABLES, Columns, ddl
 from flockroll.sources.folders import Folder
 from flockroll.sources.scratch import new_folder, side_by_side
 
@@ -29,6 +38,13 @@ logger = logging.getLogger(__name__)
 Tables = dict[str, DataFrame]
 
 MAX_FOLDERS_PER_TABLE = 100
+MAX_FOLDERS_PER_BUCKET = 8
+MAX_BUCKETS = 1 << 14
+BUCKET_BYTES_SETTING = "spark.flockroll.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
+
+# A bucket's folder says into how many buckets the table was divided, a power of two, and which it is.
+_BUCKET_FOLDER = re.compile(r"bucket_of_(\d+)=(\d+)$")
 
 # Keeps nulls visible and timestamps exact in JSON files.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -48,8 +64,9 @@ def _newest_manifest(spark: SparkSession, root: str | None) -> dict | None:
     return json.loads(folder.read_text(max(names))) if names else None
 
 
-def _plain_folder(data_dir: str) -> dict:
-    names = STORED_TABLES | INPUT_TABLES
+def _plain_folder(spark: SparkSession, data_dir: str) -> dict:
+    optional = (name for name in NOTE_TABLES | FORM_TABLES if Folder(spark, f"{data_dir}/{name}.parquet").exists())
+    names = [*STORED_TABLES, *INPUT_TABLES, *optional]
     tables = {name: {"format": "parquet", "paths": [f"{data_dir}/{name}.parquet"]} for name in names}
     return {"version": 0, "tables": tables}
 
@@ -59,6 +76,40 @@ def _open(spark: SparkSession, name: str, entry: dict) -> DataFrame:
     return spark.read.schema(schema).format(entry["format"]).load(entry["paths"])
 
 
+def _bucket_in(path: str) -> tuple[int, int] | None:
+    found = _BUCKET_FOLDER.search(path)
+    return found and (int(found[1]), int(found[2]))
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+@dataclass(frozen=True)
+class Part:
+    """The ``rows`` in some of a table's folders. The ``others`` stay as they are when it is published."""
+
+    rows: DataFrame
+    key: str = "unit_id"
+    others: Sequence[str] = ()
+    buckets: int = 1
+
+    def changed(self, change: Callable[..., DataFrame], *arguments) -> "Part":
+        """The part with ``change(rows, *arguments)`` as its rows."""
+        rows = change(self.rows, *arguments)
+        # A table that starts out empty is sized by what fills it.
+        return Part(rows, self.key, self.others, self.buckets) if self.buckets else in_buckets(rows, self.key)
+
+
+Changes = Mapping[str, DataFrame | Part]
+
+
+def in_buckets(rows: DataFrame, key: str = "unit_id") -> Part:
+    """A whole table as one part, to be written in as many buckets as the size of its sources calls for."""
+    bucket_bytes = int(rows.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return Part(rows, key, buckets=min(1 << (source_bytes(rows) // bucket_bytes).bit_length(), MAX_BUCKETS))
+
+
 class Warehouse:
     """The tables of ``data_dir`` as the versions published in ``output_dir`` have left them.
 
@@ -75,10 +126,11 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move on to the newest version, which another job may have published."""
-        source = _newest_manifest(self.spark, self._data_dir) or _plain_folder(self._data_dir)
+        source = _newest_manifest(self.spark, self._data_dir) or _plain_folder(self.spark, self._data_dir)
         current = _newest_manifest(self.spark, self._output_dir) or source
         self.version = current["version"]
-        self._tables = current["tables"] | {name: source["tables"][name] for name in INPUT_TABLES}
+        inputs = {name: entry for name, entry in source["tables"].items() if name in INPUT_TABLES | FORM_TABLES}
+        self._tables = current["tables"] | inputs
 
     @property
     def root(self) -> str:
@@ -94,14 +146,34 @@ class Warehouse:
         """The files or folders that make up a table."""
         return list(self._tables[name]["paths"]) if self.has(name) else []
 
+    def written_in(self, name: str) -> int:
+        """The version that last wrote to a table; 0 if none has."""
+        return self._tables.get(name, {}).get("version", 0)
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows, read with its fixed schema."""
         if self.has(name):
             return _open(self.spark, name, self._tables[name])
-        if name in LOG_TABLES | NOTE_TABLES:
+        if name in LOG_TABLES | NOTE_TABLES | FORM_TABLES:
             return empty_table(self.spark, TABLES[name])
         raise KeyError(f"No table {name!r} has been published; there are {sorted(self._tables)}")
 
+    def part(self, name: str, touched: DataFrame, key: str = "unit_id") -> Part:
+        """The folders of a table that may hold a ``key`` that ``touched`` has. Use one key per table.
+
+        A part also takes in the folders that are not in buckets yet, and the buckets that have many folders.
+        """
+        buckets = {path: bucket for path in self.paths(name) if (bucket := _bucket_in(path))}
+        if not buckets:
+            return in_buckets(self.read(name), key) if self.has(name) else Part(self.read(name), key, buckets=0)
+        folders, finest = Counter(buckets.values()), max(buckets.values())[0]
+        numbers = touched.agg(F.collect_set(_bucket_of(key, finest))).first()[0]
+        hit = {(count, number % count) for count in {count for count, _ in folders} for number in numbers}
+        hit |= {bucket for bucket, count in folders.items() if count >= MAX_FOLDERS_PER_BUCKET}
+        opened = [path for path in self.paths(name) if path not in buckets or buckets[path] in hit]
+        part = in_buckets(_open(self.spark, name, self._tables[name] | {"paths": opened}), key)
+        return Part(part.rows, key, [path for path in buckets if buckets[path] not in hit], max(part.buckets, finest))
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several tables, all from the same version."""
         return [self.read(name) for name in names]
@@ -116,19 +188,34 @@ class Warehouse:
 
     def commit(self, draft: "Draft") -> None:
         """Add the manifest that makes a draft the next version. It fails if another job got there first."""
-        number, tables = self.version + 1, self._tables | draft.tables
-        manifest = json.dumps({"version": number, "tables": tables}, indent=1)
+        number = self.version + 1
+        tables = self._tables | {name: entry | {"version": number} for name, entry in draft.tables.items()}
+        lasting = {name: entry["selected_from"] for name, entry in self._tables.items() if "selected_from" in entry}
+        listed = {name: entry for name, entry in (tables | lasting).items() if entry}
+        manifest = json.dumps({"version": number, "tables": listed}, indent=1)
         Folder(self.spark, f"{self.root}/_versions").create_text(f"{number:08d}.json", manifest)
         self.version, self._tables = number, tables
         logger.info("Published version %d in %s: %s", number, self.root, ", ".join(sorted(draft.tables)))
 
-    def publish(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
+    def publish(self, replace: Changes | None = None, append: Tables | None = None) -> Tables:
         """Write and commit a version in one go, and return what was written as read back."""
         draft = self.draft()
         written = draft.write(replace, append)
         self.commit(draft)
         return written
 
+    def with_inputs(self, selections: Tables, folder: str) -> str:
+        """Make ``folder`` a data folder like this one, but with only the given rows of some input tables.
+
+        Versions that jobs publish from it go on naming the whole tables, so it may be removed afterwards.
+        """
+        draft = Warehouse(self.spark, self._data_dir, folder).draft()
+        draft.write(selections)
+        for name in selections:
+            draft.tables[name]["selected_from"] = self._tables.get(name)
+        draft.commit()
+        return folder
+
 
 class Draft:
     """Tables that are written but not yet visible to readers."""
@@ -158,23 +245,39 @@ class Draft:
             self.tables[name]["schema"] = rows.schema.jsonValue()
         return self._warehouse.spark.read.load(path, file_format, rows.schema)
 
+    def rewrite(self, name: str, part: Part) -> DataFrame:
+        """Write the next content of a part of a table, and return that part as read back."""
+        if part.buckets <= 1:
+            return self.replace(name, part.rows)
+        spark, bucket = self._warehouse.spark, f"bucket_of_{part.buckets}"
+        path, rows = self.reserve(name, "parquet"), part.rows.withColumn(bucket, _bucket_of(part.key, part.buckets))
+        # Rebalancing gives a bucket few files, and yet shares one that holds a huge unit among tasks.
+        rows.hint("rebalance", bucket).write.parquet(path, partitionBy=bucket)
+        written = [f"{path}/{folder}" for folder in sorted(Folder(spark, path).names()) if _bucket_in(folder)]
+        self.tables[name] |= {"paths": [*part.others, *written], "schema": part.rows.schema.jsonValue()}
+        return spark.read.load(written, "parquet", part.rows.schema)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back.
 
-        Each append adds a folder. Now and then the earlier rows are gathered into one, so that
+        Each append adds a folder. Now and then the earlier ones are gathered into one, so that
         opening the table does not get slower with every run.
         """
         earlier = self._warehouse.paths(name)
-        if len(earlier) >= MAX_FOLDERS_PER_TABLE:
-            earlier = [f"{self._folder}/{name}-earlier"]
-            self._warehouse.read(name).write.parquet(earlier[0])
+        loose = [path for path in earlier if not _bucket_in(path)]
+        if len(loose) >= MAX_FOLDERS_PER_TABLE:
+            earlier = [*filter(_bucket_in, earlier), f"{self._folder}/{name}-earlier"]
+            _open(self._warehouse.spark, name, {"format": "parquet", "paths": loose}).write.parquet(earlier[-1])
         added = self.replace(name, rows)
         self.tables[name]["paths"] = earlier + self.tables[name]["paths"]
         return added
 
-    def write(self, replace: Tables | None = None, append: Tables | None = None) -> Tables:
-        """Replace and append to several tables at the same time."""
-        writes = {name: partial(self.replace, name, rows) for name, rows in (replace or {}).items()}
+    def write(self, replace: Changes | None = None, append: Tables | None = None) -> Tables:
+        """Replace several tables or parts of them, and append to others, all at the same time."""
+        writes = {
+            name: partial(self.rewrite if isinstance(content, Part) else self.replace, name, content)
+            for name, content in (replace or {}).items()
+        }
         writes |= {name: partial(self.append, name, rows) for name, rows in (append or {}).items()}
         return dict(zip(writes, side_by_side(self._warehouse.spark, *writes.values())))
 

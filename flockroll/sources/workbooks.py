@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flockroll.schemas import CELL_HEADERS
 from flockroll.session import task_count
-from flockroll.sources.task_files import among_files, list_files, open_location
+from flockroll.sources.task_files import among_files, any_case, list_files, open_location
 
 PIECE_BYTES = 256 << 10
 
@@ -30,6 +30,7 @@ PIECE_BYTES = 256 << 10
 PIECE_SCHEMA = pa.schema(
     {
         "file": pa.string(),
+        "sheet": pa.string(),
         "row_numbers": pa.list_(pa.int64()),
         "xml": pa.binary(),
         "texts": pa.map_(pa.int64(), pa.string()),
@@ -39,7 +40,13 @@ PIECE_SCHEMA = pa.schema(
         "header_row": pa.int64(),
     }
 )
-ROW_SCHEMA = pa.schema({"file": pa.string(), "sheet_row": pa.int64(), **dict.fromkeys(CELL_HEADERS, pa.string())})
+ROW_SCHEMA = pa.schema(
+    {"file": pa.string(), "sheet": pa.string(), "has_name_column": pa.bool_(), "sheet_row": pa.int64()}
+    | dict.fromkeys(CELL_HEADERS, pa.string())
+)
+
+# A sheet's name, a pattern for the names of any number of sheets, or None for the active sheet.
+SheetChoice = str | re.Pattern | None
 
 # The built-in number formats that show a date (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
@@ -145,35 +152,41 @@ def _date_styles(archive: ZipFile) -> list[str]:
     return [str(number) for number, style in enumerate(used) if int(style.get("numFmtId", 0)) in formats]
 
 
-def _sheet_part(archive: ZipFile, book: Element, name: str | None) -> str:
-    sheets = book.findall("{*}sheets/{*}sheet")
+def _sheet_parts(archive: ZipFile, book: Element, choice: SheetChoice) -> Iterator[tuple[str, str]]:
+    """The name of each chosen sheet, and its path in the archive."""
+    sheets = {sheet.get("name"): sheet for sheet in book.findall("{*}sheets/{*}sheet")}
     view = book.find("{*}bookViews/{*}workbookView")
-    active = sheets[0 if view is None else int(view.get("activeTab", 0))]
-    chosen = active if name is None else {sheet.get("name"): sheet for sheet in sheets}[name]
-    link_id = next(value for key, value in chosen.items() if key.endswith("}id"))
-    links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    target = next(link.get("Target") for link in links if link.get("Id") == link_id)
-    return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
+    active = list(sheets)[0 if view is None else int(view.get("activeTab", 0))]
+    targets = {link.get("Id"): link.get("Target") for link in fromstring(archive.read("xl/_rels/workbook.xml.rels"))}
+    for name in filter(choice.search, sheets) if isinstance(choice, re.Pattern) else [choice or active]:
+        link_id = next(value for key, value in sheets[name].items() if key.endswith("}id"))
+        yield name, posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
 
 
-def _pieces(archive: ZipFile, sheet: str | None, piece_bytes: int) -> Iterator[dict]:
+def _sheet_pieces(stream: IO[bytes], texts: list[str], common: dict, piece_bytes: int) -> Iterator[dict]:
     """The pieces of one sheet. Only its header row is decoded here."""
+    number = 0
+    for xml in _cut(stream, ["worksheet", "sheetData", "row"], piece_bytes):
+        numbers = [number := int(given or number + 1) for given in _ROW_NUMBER.findall(xml)]
+        used = {index: texts[index] for index in map(int, set(_SHARED_TEXT.findall(xml)))}
+        piece = {"row_numbers": numbers, "xml": xml, "texts": used}
+        if "columns" not in common:
+            common["header_row"], headers = next(_rows(common | piece))
+            by_header = {(header or "").strip(): column for column, header in headers.items()}
+            common["columns"] = [by_header.get(header) for header in CELL_HEADERS.values()]
+        yield common | piece
+
+
+def _pieces(archive: ZipFile, choice: SheetChoice, piece_bytes: int) -> Iterator[dict]:
     book, texts = fromstring(archive.read("xl/workbook.xml")), _shared_texts(archive)
     from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
-    common, number = {"date_styles": _date_styles(archive), "from_1904": from_1904}, 0
-    with archive.open(_sheet_part(archive, book, sheet)) as stream:
-        for xml in _cut(stream, ["worksheet", "sheetData", "row"], piece_bytes):
-            numbers = [number := int(given or number + 1) for given in _ROW_NUMBER.findall(xml)]
-            used = {index: texts[index] for index in map(int, set(_SHARED_TEXT.findall(xml)))}
-            piece = {"row_numbers": numbers, "xml": xml, "texts": used}
-            if "columns" not in common:
-                common["header_row"], headers = next(_rows(common | piece))
-                by_header = {(header or "").strip(): column for column, header in headers.items()}
-                common["columns"] = [by_header.get(header) for header in CELL_HEADERS.values()]
-            yield common | piece
-
-
-def _unpack(sheet: str | None, piece_bytes: int, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    common = {"date_styles": _date_styles(archive), "from_1904": from_1904}
+    for name, path in _sheet_parts(archive, book, choice):
+        with archive.open(path) as stream:
+            yield from _sheet_pieces(stream, texts, common | {"sheet": name}, piece_bytes)
+
+
+def _unpack(sheet: SheetChoice, piece_bytes: int, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for listing in listings for uri in listing["path"].to_pylist()):
         files, path = open_location(uri)
         try:
@@ -186,9 +199,10 @@ def _unpack(sheet: str | None, piece_bytes: int, listings: Iterator[pa.RecordBat
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        has_names = dict(zip(CELL_HEADERS, piece["columns"]))["full_name"] is not None
         try:
             rows = [
-                (piece["file"], number, *map(values.get, piece["columns"]))
+                (piece["file"], piece["sheet"], has_names, number, *map(values.get, piece["columns"]))
                 for number, values in _rows(piece | {"texts": dict(piece["texts"])})
                 if number != piece["header_row"]
             ]
@@ -201,19 +215,20 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_workbooks(
     spark: SparkSession,
     folder: str,
-    sheet: str | None = None,
+    sheet: SheetChoice = None,
     files: DataFrame | None = None,
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """The named sheet, by default the active one, of the workbooks under a folder or of some of its ``files``.
+    """The chosen sheets, by default the active one, of the workbooks under a folder or of some of its ``files``.
 
-    A row has its ``file``, its ``sheet_row`` and one text column per export cell, found by trimmed header.
+    A row has its ``file``, ``sheet`` and ``sheet_row``, whether its sheet ``has_name_column``, and one text
+    column per export cell, found by trimmed header.
     """
     return (
-        among_files(list_files(spark, folder, "*.xlsx"), files)
+        among_files(list_files(spark, folder, any_case("xlsx")), files)
         .select("path")
         .repartition(task_count(spark), "path")
         .mapInArrow(partial(_unpack, sheet, piece_bytes), from_arrow_schema(PIECE_SCHEMA))
-        .repartition(task_count(spark), "file", "row_numbers")
+        .repartition(task_count(spark), "file", "sheet", "row_numbers")
         .mapInArrow(_decode, from_arrow_schema(ROW_SCHEMA))
     )

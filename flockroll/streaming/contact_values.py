@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flockroll.functions.people import contact_value
 from flockroll.functions.values import blank_to_null, same_text
 from flockroll.operators.requests import latest
+from flockroll.operators.tables import upsert
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import follow, read_stream, upsert
+from flockroll.streaming.runner import follow, read_stream
 from flockroll.vocabulary import CONTACT_FIELDS
 
 
@@ -27,6 +28,7 @@ def compare_with_stored(edits: DataFrame, members: DataFrame) -> DataFrame:
     """Keep the edits of a member of their own unit, and tell whether they differ from the stored value."""
     stored = members.select("unit_id", F.col("id").alias("member_id"), F.array(*CONTACT_FIELDS).alias("contacts"))
     return edits.join(stored, ["unit_id", "member_id"]).select(
+        "unit_id",
         "member_id",
         "field_name",
         "last.request_id",
@@ -51,10 +53,11 @@ def stream_contact_edits(
     warehouse = Warehouse(spark, data_dir, output_dir)
 
     def publish(changed: DataFrame) -> None:
-        current = compare_with_stored(stage(changed), warehouse.read("members"))
-        merged = upsert(warehouse, "current_contacts", current, ["member_id", "field_name"])
+        changed = stage(changed)
+        current = compare_with_stored(changed, warehouse.part("members", changed).rows)
+        merged = warehouse.part("current_contacts", changed).changed(upsert, current, ["member_id", "field_name"])
         warehouse.publish({"current_contacts": merged})
 
     edits = last_edits(read_stream(spark, "app_requests", data_dir, files_per_batch))
     follow(edits, warehouse, "contact_edits", publish, "update", poll_seconds)
-    return warehouse.read("current_contacts")
+    return warehouse.read("current_contacts").drop("unit_id")

@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockroll.operators.exports import HAS_NAME, PULL
+from flockroll.operators.exports import HAS_NAME, PULL, rows_of
 from flockroll.operators.history import PERSON
 from flockroll.operators.matching import NAME_KEY
 from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import in_units, outside_units
-from flockroll.sources.scratch import stage
+from flockroll.operators.tables import as_rows_of, in_units, outside_units, replace_units
+from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
+from flockroll.streaming.pulls import unseen_pulls
 from flockroll.streaming.runner import follow, read_stream
 from flockroll.vocabulary import PRESENCE_GRACE
 
@@ -57,20 +58,34 @@ def presence_events(followed: DataFrame) -> DataFrame:
     return followed.where("went_missing").selectExpr(*PERSON, both, "last_seen_at").where("pull_ts IS NOT NULL")
 
 
-def check_batch(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Publish the events and the state after a batch. Pulls no newer than the unit's last check are ignored."""
-    state, checked = warehouse.read_all("presence_state", "presence_checks")
-    last_checks = checked.groupBy("unit_id").agg(F.max("pull_ts").alias("last_check"))
-    arrived = skew_join(exports.distinct(), last_checks, ["unit_id"], "left")
-    rows = stage(arrived.where("(pull_ts <= last_check) IS NOT TRUE").drop("last_check"))
-    pulls = rows.select(*PULL).distinct()
-    all_checks = in_units(checked, pulls).unionByName(pulls)
-    followed = stage(follow_people(in_units(state, pulls), rows.where(HAS_NAME), all_checks))
+def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Publish the events and the state after the whole pulls that a batch tells of.
+
+    News at or before a unit's last check may change all that followed, so such a unit starts over from its
+    first pull. Only then are events replaced instead of appended.
+    """
+    exports, checked = warehouse.read_all("roster_exports", "presence_checks")
+    is_late = F.col("pull_ts") <= F.col("last_logged")
+    unseen = unseen_pulls(exports, batch, checked)
+    unseen, counts = stage_and_measure(unseen, pulls=F.count("*"), late=F.count_if(is_late))
+    if not counts["pulls"]:
+        return
+    state, late = warehouse.part("presence_state", unseen), unseen.where(is_late)
+    all_checks = in_units(checked, unseen).select(*PULL).union(unseen.select(*PULL))
+    known, pulls = in_units(state.rows, unseen), unseen
+    if counts["late"]:
+        all_checks = all_checks.distinct()
+        known, pulls = outside_units(known, late), in_units(all_checks, late).union(unseen.select(*PULL))
+
+    listings = rows_of(exports, pulls).where(HAS_NAME).select(*PULL, "full_name").distinct()
+    followed = stage(follow_people(known, listings, all_checks))
     next_state = followed.where("next_seen IS NULL").selectExpr(*PERSON, "last_seen_at", "went_missing AS is_missing")
-    warehouse.publish(
-        replace={"presence_state": next_state.unionByName(outside_units(state, pulls))},
-        append={"presence_events": presence_events(followed), "presence_checks": pulls},
-    )
+    replace = {"presence_state": state.changed(replace_units, unseen, next_state)}
+    append = {"presence_checks": as_rows_of("presence_checks", unseen), "presence_events": presence_events(followed)}
+    if counts["late"]:
+        events = warehouse.part("presence_events", unseen)
+        replace["presence_events"] = events.changed(replace_units, late, append.pop("presence_events"))
+    warehouse.publish(replace, append)
 
 
 def stream_presence(
@@ -82,9 +97,9 @@ def stream_presence(
 ) -> DataFrame:
     """Check each arriving pull for people who went missing or came back. Returns all events so far.
 
-    Pulls must arrive whole and, per unit, in time order.
+    The events are those of all pulls in time order, however their rows are spread over files and batches.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    names = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL, "full_name")
-    follow(names, warehouse, "presence", partial(check_batch, warehouse), poll_seconds=poll_seconds)
+    arrivals = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
+    follow(arrivals, warehouse, "presence", partial(check_batch, warehouse), poll_seconds=poll_seconds)
     return warehouse.read("presence_events")

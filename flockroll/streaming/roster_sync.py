@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from flockroll.operators.exports import PULL
 from flockroll.operators.tables import as_rows_of
-from flockroll.plans.roster.importer import import_pulls, imported_members, with_last_applied
-from flockroll.sources.scratch import stage_and_measure
+from flockroll.plans.roster.importer import import_pulls, imported_members, sound_pulls, with_last_applied
+from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
+from flockroll.streaming.pulls import unseen_pulls
 from flockroll.streaming.runner import follow, read_stream
 
 
-def judge_arrivals(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
-    """The pulls of a batch that are not in the log yet. One is ``overtaken`` if a newer one arrived before it."""
-    arrivals = exports.groupBy(*PULL).agg(F.max("received_at").alias("arrived_at"))
-    newest_so_far = F.max("pull_ts").over(Window.partitionBy("unit_id").orderBy("arrived_at", "pull_ts"))
-    return (
-        with_last_applied(warehouse, arrivals)
-        .select(*PULL, (F.col("pull_ts") < F.greatest(newest_so_far, "last_applied")).alias("overtaken"))
-        .join(warehouse.read("pull_log"), PULL, "left_anti")
-    )
+def judge_arrivals(warehouse: Warehouse, exports: DataFrame, batch: DataFrame, only_sound: bool) -> DataFrame:
+    """The unseen pulls of a batch's units, each with its ``outcome``.
 
-
-def sync_batch(warehouse: Warehouse, exports: DataFrame, **import_options: bool) -> None:
-    """Import a batch of whole pulls, and log the overtaken ones as skipped."""
-    pulls, counts = stage_and_measure(judge_arrivals(warehouse, exports), overtaken=F.count_if("overtaken"))
-    import_pulls(warehouse, exports, pulls.where("NOT overtaken"), **import_options)
-    if counts["overtaken"]:
-        skipped = pulls.where("overtaken").withColumn("outcome", F.lit("skipped"))
-        warehouse.publish(append={"pull_log": as_rows_of("pull_log", skipped)})
+    One is ``skipped`` if a newer one arrived before it, and with ``only_sound`` is ``held`` if it fails screening.
+    """
+    pulls = unseen_pulls(exports, batch, warehouse.read("pull_log")).withColumn("is_sound", F.lit(True))
+    if only_sound:
+        pulls = stage(pulls)
+        sound = sound_pulls(warehouse, exports, pulls).withColumn("is_sound", F.lit(True))
+        pulls = pulls.drop("is_sound").join(sound, PULL, "left")
+    in_turn = Window.partitionBy("unit_id").orderBy("arrived_at", "pull_ts")
+    newest = F.greatest(F.max(F.when(F.col("is_sound"), F.col("pull_ts"))).over(in_turn), "last_applied")
+    outcome = F.when(F.isnull("is_sound"), "held").when(F.col("pull_ts") < newest, "skipped").otherwise("applied")
+    return with_last_applied(warehouse, pulls).select(*PULL, "rows_read", outcome.alias("outcome"))
+
+
+def sync_batch(warehouse: Warehouse, batch: DataFrame, only_sound: bool = False, **import_options: bool) -> None:
+    """Import the whole pulls that a batch tells of, and log those that are not imported."""
+    exports, is_applied = warehouse.read("roster_exports"), F.col("outcome") == "applied"
+    judged = judge_arrivals(warehouse, exports, batch, only_sound)
+    pulls, counts = stage_and_measure(judged, passed_over=F.count_if(~is_applied))
+    import_pulls(warehouse, exports, pulls.where(is_applied), **import_options)
+    if counts["passed_over"]:
+        warehouse.publish(append={"pull_log": as_rows_of("pull_log", pulls.where(~is_applied))})
 
 
 def stream_roster_sync(
@@ -41,14 +48,16 @@ def stream_roster_sync(
     poll_seconds: int | None = None,
     guard_splits: bool = False,
     require_seen: bool = False,
+    only_sound: bool = False,
 ) -> DataFrame:
     """Import each arriving pull once, unless a newer one got there first. Returns one line per member.
 
-    A pull must not be spread over several batches. ``pull_log`` records each as applied or skipped.
-    The rest is as in ``roster_import``.
+    A pull is read with all its rows, whichever files hold them, and ``pull_log`` records it as applied,
+    skipped or held. If more of its rows turn up later, it is judged and logged again: imported once more,
+    now whole, or skipped if it has been overtaken meanwhile. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = read_stream(spark, "roster_exports", data_dir, files_per_batch)
-    sync = partial(sync_batch, warehouse, guard_splits=guard_splits, require_seen=require_seen)
+    exports = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
+    sync = partial(sync_batch, warehouse, only_sound=only_sound, guard_splits=guard_splits, require_seen=require_seen)
     follow(exports, warehouse, "roster_sync", sync, poll_seconds=poll_seconds)
     return imported_members(warehouse)

@@ -57,8 +57,3 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def upsert(warehouse: Warehouse, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """A table's rows, with those that share their ``keys`` with one of ``rows`` replaced by it."""
-    return warehouse.read(table).join(rows, keys, "left_anti").unionByName(rows)

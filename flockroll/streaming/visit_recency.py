@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.functions.dates import recency_band
 from flockroll.operators.outreach import last_visits
+from flockroll.operators.tables import upsert
 from flockroll.sources.scratch import stage
-from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import follow, read_stream, upsert
+from flockroll.sources.warehouse import Warehouse, in_buckets
+from flockroll.streaming.runner import follow, read_stream
 from flockroll.vocabulary import REPORT_DATE
 
 
@@ -34,16 +35,25 @@ def stream_visit_recency(
     """Take in newly logged visits, publishing ``visit_recency`` after each batch. Returns it as of now.
 
     Visits are often logged weeks late, so there is no watermark. The state is one row per household.
+    A batch rewrites the buckets of the households that it visits. The whole table is made anew only by a
+    run's first batch, as the day may have changed, and when another job has changed the households.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-
-    def recency(totals: DataFrame) -> DataFrame:
-        return household_recency(warehouse.read("households"), totals, as_of)
+    households_shown = None
 
     def publish(changed: DataFrame) -> None:
-        totals = upsert(warehouse, "visit_totals", stage(changed), ["id"])
-        warehouse.publish({"visit_totals": totals, "visit_recency": recency(totals)})
+        nonlocal households_shown
+        changed, households = stage(changed), warehouse.read("households")
+        if households_shown == warehouse.paths("households"):
+            rows = stage(household_recency(households.join(changed, "id", "left_semi"), changed, as_of))
+            recency = warehouse.part("visit_recency", rows, "household_id").changed(upsert, rows, ["household_id"])
+        else:
+            totals = upsert(warehouse.read("visit_totals"), changed, ["id"])
+            recency = in_buckets(household_recency(households, totals, as_of), "household_id")
+        totals = warehouse.part("visit_totals", changed, "id").changed(upsert, changed, ["id"])
+        warehouse.publish({"visit_totals": totals, "visit_recency": recency})
+        households_shown = warehouse.paths("households")
 
     running_totals = last_visits(read_stream(spark, "visits", data_dir, files_per_batch))
     follow(running_totals, warehouse, "visit_recency", publish, "update", poll_seconds)
-    return recency(warehouse.read("visit_totals"))
+    return household_recency(*warehouse.read_all("households", "visit_totals"), as_of)

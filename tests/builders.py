@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.schemas import INPUT_TABLES, STORED_TABLES, TABLES
+from flockroll.schemas import FORM_TABLES, INPUT_TABLES, NOTE_TABLES, STORED_TABLES, TABLES
 from flockroll.sources.warehouse import read_table
 
 ARROW_TYPES = {
@@ -22,6 +22,8 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+GIVEN_TABLES = STORED_TABLES | NOTE_TABLES | INPUT_TABLES | FORM_TABLES
+
 NOON = datetime(2026, 6, 7, 12, tzinfo=UTC)
 WEEK = timedelta(weeks=1)
 
@@ -48,7 +50,7 @@ def deliver(data_dir: str | Path, name: str, rows: list[dict]) -> None:
 
 def write_tables(data_dir: Path, **rows: list[dict]) -> str:
     """Write every table to a data folder; those not given are empty."""
-    for name in STORED_TABLES | INPUT_TABLES:
+    for name in GIVEN_TABLES:
         deliver(data_dir, name, rows.get(name, []))
     return str(data_dir)
 
@@ -90,3 +92,8 @@ def requests(request_type: str, target_table: str, *details: dict, first_id: int
         kind | {"request_id": number, "requested_at": NOON + timedelta(minutes=number), "received_at": NOON} | detail
         for number, detail in enumerate(details, first_id)
     ]
+
+
+def listed(columns: str, *rows: tuple) -> list[dict]:
+    """Rows written as a table: the column names separated by spaces, then a tuple per row, which may stop early."""
+    return [dict(zip(columns.split(), row)) for row in rows]

@@ -7,14 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flockroll.schemas import INPUT_TABLES, STORED_TABLES
+from tests.builders import GIVEN_TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in STORED_TABLES | INPUT_TABLES:
+        for name in GIVEN_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(sql).to_arrow_table()
@@ -53,3 +53,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     return actual.num_rows
+
+
+def expect(result: DataFrame, columns: str, *rows: tuple) -> None:
+    """The result has exactly these rows in the named columns."""
+    assert_same_rows(result.toArrow().to_pylist(), [dict(zip(columns.split(), row, strict=True)) for row in rows])

@@ -273,6 +273,38 @@ class _Generator:
             rows.append(row | self.request_details(request_type, unit))
         return rows + self.random.sample(rows, 200)
 
+    def form(self, request_type: str, unit: int) -> dict:
+        if request_type == "remove_row":
+            table = self.pick("ministering_assignments", "bishop_notes", "leadership_notes")
+            return {"target_table": table, "verb": "delete", "target_id": self.link(table, unit)}
+        if request_type == "edit_friend":
+            values = {name: self.pick(None, "", *NAMES[:3], *NAMES[:3]) for name in ("full_name", "preferred_name")}
+            values |= {"birth_date": self.pick("2011-03-07", "2011-03-07", "2011-3-7", ""), "lcr_status": "active"}
+            values |= {"has_children": self.pick(True, False, None, "", "true"), "gender": self.pick("F", "", "f")}
+            values = {name: value for name, value in (values | self.address()).items() if self.random.random() < 0.2}
+            values |= self.pick({}, {"preferred_name": self.pick(None, "", "Pat", *NAMES[:2])})
+            row = {"target_table": "members", "target_id": self.link("members", unit, is_non_member=True)}
+            return row | {"verb": "update", "payload": self.pick(*[json.dumps(values)] * 9, self.pick(*BROKEN_JSON))}
+        values = {"visit_type": "Email", "visit_date": "2026-06-01"}
+        values |= {name: self.pick(*TEXTS) for name in ("visit_title", "task_title")}
+        values |= {"member_id": self.link("members", unit), "assigned_to": self.link("app_users", unit)}
+        values |= {name: self.pick(*FLAGS) for name in ("follow_up_required", "assign_to_bishopric")}
+        values |= {"sensitivity": self.pick(None, "secret", *words.SENSITIVITY_RANKS)}
+        values |= {"permission_level": self.pick(None, 0, 1, 3, 5)}
+        row = {"target_table": "visits" if request_type == "record_visit" else "tasks", "verb": "insert"}
+        return row | {"target_id": self.link("households", unit), "payload": json.dumps(values)}
+
+    def forms(self) -> list[dict]:
+        rows = []
+        for request_id in range(500):
+            unit = self.pick(*UNITS)
+            request_type = self.pick("edit_friend", "edit_friend", "record_visit", "assign_task", "remove_row")
+            row = {"request_id": request_id, "unit_id": unit, "request_type": request_type}
+            row |= {"requested_at": self.moment(), "received_at": self.moment()}
+            row |= {"actor_id": self.pick(self.link("app_users", unit), self.link("app_users", unit, role="bishop"))}
+            rows.append(row | self.form(request_type, unit))
+        return rows + self.random.sample(rows, 50)
+
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
     """All tables for a few units. Unit 3 has no pull, and unit 4 has nothing but pulls."""
@@ -301,4 +333,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         },
     )
     make.tables["gazetteer"] = [{"entry_id": -number} | make.address() | make.coordinates() for number in range(25)]
-    return make.tables | {"roster_exports": make.exports(), "app_requests": make.requests()}
+    inputs = {"roster_exports": make.exports(), "app_requests": make.requests()}
+    for notes in ("bishop_notes", "leadership_notes"):
+        make.add(notes, 30, lambda unit: {"member_id": make.link("members", unit), "note": make.pick(*TEXTS)})
+    return make.tables | inputs | {"form_requests": make.forms()}

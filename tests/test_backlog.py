@@ -2,8 +2,11 @@
 
 from collections import Counter
 
-from flockroll.plans.backups.backups import database_backup
-from flockroll.plans.edits.backlog import REQUEST_JOBS, apply_all_requests
+from flockroll.operators.policies import PRIVILEGED_REQUESTS
+from flockroll.plans.access.administration import write_policy_audit
+from flockroll.plans.backups.backups import database_backup, dump_tables, restore_dumps
+from flockroll.plans.edits.backlog import REQUEST_TYPES, apply_all_requests
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG
 from flockroll.schemas import STORED_TABLES
 from flockroll.sources.warehouse import Warehouse, read_table
 from flockroll.vocabulary import REPORT_DATE
@@ -15,23 +18,31 @@ def test_every_request_is_handled_once_although_the_run_stops(spark, messy_dir,
         apply_all_requests(spark, messy_dir, output_dir)
     summary = rows_of(apply_all_requests(spark, messy_dir, output_dir))
 
-    types = {row["request_id"]: row["request_type"] for row in load_rows(messy_dir, "app_requests")}
-    outcomes = keyed(read_table(spark, output_dir, "request_log"), "request_id", "outcome")
-    assert set(outcomes) == {request for request, kind in types.items() if kind in REQUEST_JOBS}
-    counts = Counter((kind, outcomes.get(request, "unhandled")) for request, kind in types.items())
+    wishes = {(log, row["request_id"]): row for log in (APP_LOG, FORM_LOG) for row in load_rows(messy_dir, log)}
+    entries = published(spark, output_dir, "request_log")
+    outcomes = {(row["source"], row["request_id"]): row["outcome"] for row in entries}
+    assert len(outcomes) == len(entries)
+    assert set(outcomes) == {request for request, row in wishes.items() if row["request_type"] in REQUEST_TYPES}
+    for request_id, allowed in keyed(write_policy_audit(spark, messy_dir), "request_id", "allowed").items():
+        if not allowed and wishes[APP_LOG, request_id]["request_type"] in REQUEST_TYPES - PRIVILEGED_REQUESTS.keys():
+            assert outcomes[APP_LOG, request_id] == "denied"
+    counts = Counter((row["request_type"], outcomes.get(request, "unhandled")) for request, row in wishes.items())
     assert {(row["request_type"], row["outcome"]): row["requests"] for row in summary} == counts
 
     sizes = {name: len(keyed(read_table(spark, output_dir, name), "id")) for name in STORED_TABLES}
     growth = {name: size - len(load_rows(messy_dir, name)) for name, size in sizes.items()}
     assert growth["members"] == counts["add_friend", "added"] - counts["merge_member", "applied"]
     assert growth["households"] == counts["promote_friend", "created"]
-    assert growth["visits"] + growth["tasks"] + growth["callings"] == counts["add_record", "added"]
+    follow_ups = read_table(spark, output_dir, "tasks").where("source = 'Visit Follow-up'").count()
+    records = sum(counts[kind, "added"] for kind in ("add_record", "record_visit", "assign_task"))
+    assert growth["visits"] + growth["tasks"] + growth["callings"] == records + follow_ups
     assert growth["app_users"] == -counts["delete_user", "deleted"]
 
 
 def test_notes_follow_a_merge_and_work_resumed_from_a_backup_is_not_redone(spark, tables, output_dir, tmp_path):
     note = {"verb": "insert", "actor_id": "bishop", "target_id": "twin", "new_value": "Moved here in May"}
-    merge = requests("merge_member", "members", {"target_id": "twin", "new_value": "pat"}, first_id=2)
+    twins = {"actor_id": "bishop", "target_id": "twin", "new_value": "pat"}
+    merge = requests("merge_member", "members", twins, first_id=2)
     data_dir = tables(
         members=[{"id": name, "full_name": "Test, Pat"} for name in ("pat", "twin")],
         app_users=[{"id": "bishop", "role": "bishop"}],
@@ -45,3 +56,46 @@ def test_notes_follow_a_merge_and_work_resumed_from_a_backup_is_not_redone(spark
     assert outcomes == {"add_note": "added", "merge_member": "applied"}
     assert Warehouse(spark, snapshot).version == 1
     assert [row["member_id"] for row in published(spark, snapshot, "bishop_notes")] == ["pat"]
+
+
+def test_work_resumed_from_a_dump_keeps_the_notes_and_is_not_redone(spark, tables, output_dir, tmp_path):
+    by_bishop = {"verb": "insert", "actor_id": "bishop"}
+    friend = requests("add_friend", "members", by_bishop | {"payload": '{"full_name": "Pal, Kim"}'})
+    note = requests("add_note", "bishop_notes", by_bishop | {"target_id": "pat", "new_value": "New"}, first_id=2)
+    data_dir = tables(
+        members=[{"id": "pat", "full_name": "Test, Pat"}],
+        app_users=[{"id": "bishop", "role": "bishop"}],
+        bishop_notes=[{"id": "old", "note": "Old"}],
+        app_requests=friend + note,
+    )
+    apply_all_requests(spark, data_dir, output_dir)
+    assert read_table(spark, output_dir, "app_requests").count() == 2
+    dump_tables(spark, output_dir, f"{tmp_path}/dump")
+    restore_dumps(spark, f"{tmp_path}/dump", restored := f"{tmp_path}/restored")
+    apply_all_requests(spark, data_dir, restored)
+    assert len(keyed(read_table(spark, restored, "members"), "id")) == 2
+    assert set(keyed(read_table(spark, restored, "bishop_notes"), "note")) == {"Old", "New"}
+
+
+def test_requests_of_different_types_keep_their_order_and_obey_the_policies(spark, tables, output_dir):
+    steps = [
+        ("set_apart", "a", "keep", "clerk"),
+        ("move_calling", "a", "Active", "clerk"),
+        ("revert_calling", "b", "Proposed", "clerk"),
+        ("move_calling", "b", "Approved", "clerk"),
+        ("move_calling", "a", "Released", None),
+    ]
+    details = (dict(zip(("request_type", "target_id", "new_value", "actor_id"), step)) for step in steps)
+    removals = ({"verb": "delete", "actor_id": actor, "target_id": actor} for actor in ("bishop", "clerk"))
+    data_dir = tables(
+        app_users=[{"id": "clerk", "role": "ward_clerk"}, {"id": "bishop", "role": "bishop"}],
+        calling_assignments=[{"id": "a", "status": "Sustained"}, {"id": "b", "status": "Approved"}],
+        bishop_notes=[{"id": "bishop"}, {"id": "clerk"}],
+        app_requests=requests("", "calling_assignments", *details),
+        form_requests=requests("remove_row", "bishop_notes", *removals),
+    )
+    apply_all_requests(spark, data_dir, output_dir)
+    assignments, rejected = Warehouse(spark, output_dir).read_all("calling_assignments", "rejected_requests")
+    assert keyed(assignments, "id", "status") == {"a": "Active", "b": "Approved"}
+    assert keyed(rejected, "request_id", "reason") == {5: "denied", 2: "denied"}
+    assert set(keyed(read_table(spark, output_dir, "bishop_notes"), "id")) == {"clerk"}

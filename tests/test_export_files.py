@@ -1,7 +1,7 @@
 """Reading CSV and XLSX exports. The awkward cell texts are made up to break parsers."""
 
 import csv
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from random import Random
 from zipfile import ZipFile
@@ -9,10 +9,11 @@ from zipfile import ZipFile
 import pytest
 
 from flockroll.plans.roster.exports import ingest_csv_exports, ingest_workbooks
+from flockroll.plans.roster.imports import import_export_files, import_workbook_tabs
 from flockroll.sources.csv_exports import read_csv_exports
 from flockroll.sources.warehouse import Warehouse
 from flockroll.sources.workbooks import read_workbooks
-from tests.builders import NOON, keyed, rows_of
+from tests.builders import NOON, keyed, published, rows_of
 
 AWKWARD = ['a,"b"', '"', '""', '"x', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
 AWKWARD += [" padded ", " ", "007", "NULL", "#x", "𠮷é", "a\0b", "a\uffffb"]
@@ -74,7 +75,7 @@ def test_a_csv_file_that_was_cut_short_is_not_published(spark, tmp_path, output_
     assert Warehouse(spark, output_dir).version == 0
 
 
-def write_workbook(path: Path, settings: str = "") -> None:
+def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old", "New")) -> None:
     def inline(text: str, address: str = "") -> str:
         return f'<c {address} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -89,7 +90,7 @@ def write_workbook(path: Path, settings: str = "") -> None:
     parts = {
         "workbook.xml": f"""<workbook {MAIN} xmlns:r="urn:links">{settings}
             <bookViews><workbookView activeTab="1"/></bookViews>
-            <sheets><sheet name="Old" r:id="b"/><sheet name="New" r:id="a"/></sheets></workbook>""",
+            <sheets><sheet name="{tabs[0]}" r:id="b"/><sheet name="{tabs[1]}" r:id="a"/></sheets></workbook>""",
         "_rels/workbook.xml.rels": '<R><L Id="a" Target="/xl/new.xml"/><L Id="b" Target="old.xml"/></R>',
         "sharedStrings.xml": f"<sst {MAIN}><si><r><t>Test, </t></r><r><t>Pat</t></r><rPh><t>hint</t></rPh></si></sst>",
         "styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="d mmm yyyy"/>
@@ -107,7 +108,7 @@ def test_a_cells_type_does_not_change_its_value(spark, tmp_path):
     folder = tmp_path / "work books"
     folder.mkdir()
     write_workbook(folder / "7.xlsx")
-    write_workbook(folder / "8.xlsx", '<workbookPr date1904="1"/>')
+    write_workbook(folder / "8.XLSX", '<workbookPr date1904="1"/>')
     records = ingest_workbooks(spark, str(folder))
     shown = records.select("sheet_row", "full_name", "birth_date", "zip", "move_in_date", "birthplace")
     day = date(2011, 3, 7)
@@ -132,3 +133,29 @@ def test_a_sheet_can_be_chosen_by_name(spark, tmp_path):
     assert keyed(ingest_workbooks(spark, str(tmp_path), sheet="Old"), "sheet_row", "full_name") == {2: "Old, Al"}
     with pytest.raises(Exception, match="Cannot read sheet Missing of .*7.xlsx"):
         ingest_workbooks(spark, str(tmp_path), sheet="Missing")
+
+
+def test_a_file_without_a_name_column_is_refused_until_it_is_corrected(spark, tables, tmp_path, output_dir):
+    pat = {"id": "pat", "full_name": "Pat", "household_id": "home", "lcr_status": "active"}
+    data_dir = tables(members=[pat], households=[{"id": "home", "household_name": "Pat", "activity_status": "Active"}])
+    (drop := tmp_path / "drop").mkdir()
+    (drop / f"2_{MICROS}.CSV").write_text("Full Name\nLee\n")
+    for separator, seen_at, refused in [(";", None, [1]), (",", NOON, [])]:
+        (drop / f"1_{MICROS}.csv").write_text(f"Full Name{separator}Gender\nPat{separator}F\n")
+        members = keyed(import_export_files(spark, data_dir, str(drop), output_dir), "full_name")
+        assert (members["Pat"]["lcr_last_seen_at"], members["Pat"]["activity_status"]) == (seen_at, "Active")
+        assert [row["unit_id"] for row in published(spark, output_dir, "refused_files")] == refused
+        assert members["Lee"]["unit_id"] == 2
+
+
+def test_every_dated_tab_of_a_workbook_is_imported_in_time_order(spark, tables, tmp_path):
+    (drop := tmp_path / "drop").mkdir()
+    write_workbook(drop / "7.xlsx", tabs=("may 3, 2026", "Roster 2026-06-07 12.00"))
+    write_workbook(drop / "8.xlsx", tabs=("2026-06-07T1200", "Notes"))
+    members = rows_of(import_workbook_tabs(spark, tables(), str(drop)))
+    assert sorted((row["unit_id"], row["full_name"], row["updated_at"], row["activity_status"]) for row in members) == [
+        (7, "Old, Al", datetime(2026, 5, 3, tzinfo=UTC), "Check for Moved Out"),
+        (7, "Test, Lee", NOON, "Unknown"),
+        (7, "Test, Pat", NOON, "Unknown"),
+        (8, "Old, Al", NOON, "Unknown"),
+    ]

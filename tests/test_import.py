@@ -151,7 +151,29 @@ def test_one_person_leaving_renames_the_family_unless_splits_are_guarded(spark,
     assert set(keyed(household_renames(spark, cases_dir, guard_splits=True), "household_id")) == {"renamed"}
 
 
-def test_the_plan_for_common_names_finds_the_same_renames(spark, messy_dir):
+def test_of_two_households_with_one_name_only_the_overlapped_one_is_renamed(spark, tables, output_dir):
+    data_dir = tables(
+        households=[{"id": key, "household_name": "Same"} for key in "ab"],
+        members=[{"id": key, "full_name": key, "household_id": key} for key in "ab"],
+        roster_exports=pull(NOON, {"full_name": "b", "household_name": "New"}),
+    )
+    assert keyed(household_renames(spark, data_dir), "household_id", "new_name") == {"b": "New"}
+    assert keyed(roster_import(spark, data_dir, output_dir), "id", "household_name") == {"a": "Same", "b": "New"}
+    assert keyed(read_table(spark, output_dir, "households"), "id", "household_name") == {"a": "Same", "b": "New"}
+
+
+def test_two_names_that_all_households_share_are_not_paired(spark):
+    count = 50_000
+    people = spark.range(2 * count).selectExpr("1L AS unit_id", "string(id % 2) AS full_name", "id div 2 AS home")
+    records = people.selectExpr("unit_id", "full_name", "'new ' || home AS household_name")
+    stored = people.selectExpr("*", "full_name AS match_full_name", "'old ' || home AS household_name", "'' AS twin_id")
+    [rename] = rows_of(decide_renames(records, stored, stored, common_names=True))
+    assert (rename["old_name"], rename["new_name"], rename["overlap_count"]) == ("old 0", "new 0", 2)
+
+
+@pytest.mark.parametrize("most_paired", [0, 2])
+def test_the_plan_for_common_names_finds_the_same_renames(spark, messy_dir, monkeypatch, most_paired):
+    monkeypatch.setattr("flockroll.operators.households.MAX_PAIRED_NAMESAKES", most_paired)
     exports, stored, homes = read_tables(spark, messy_dir, "roster_exports", "members", "households")
     records = latest_records(exports).selectExpr("unit_id", "full_name", "'new ' || row_no div 5 AS household_name")
     plain, careful = (

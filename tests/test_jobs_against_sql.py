@@ -34,6 +34,8 @@ def test_on_sample_data(spark, sample_dir, name):
         "household_detail",
         "ministering_coverage",
         "task_inbox",
+        "viewer_queue_rows",
+        "calling_holders",
         "contact_edits",
         "calling_workflow",
         "household_overlap",
@@ -43,6 +45,7 @@ def test_on_sample_data(spark, sample_dir, name):
 )
 def test_with_groups_too_large_for_one_task(spark, messy_dir, hot_groups, monkeypatch, name):
     monkeypatch.setattr("flockroll.operators.merging.MAX_PAIRED_NAMESAKES", 1)
+    monkeypatch.setattr("flockroll.operators.households.MAX_PAIRED_NAMESAKES", 1)
     assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(name), messy_dir)
 
 

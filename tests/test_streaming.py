@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from random import Random
 from time import monotonic, sleep
 
 from flockroll.plans.sql import load_sql
@@ -46,6 +47,57 @@ def test_presence_events_survive_batching_and_a_stop(spark, tables, output_dir,
     assert assert_matches_sql(result, load_sql("stream_presence"), data_dir) > 10
 
 
+def scatter(data_dir: str, exports: list[dict], files: int) -> None:
+    """Deliver rows in random order, so that every pull spans several files."""
+    shuffled = Random(1).sample(exports, len(exports))
+    for rows in [shuffled[:1], *(shuffled[number::files] for number in range(files))]:
+        deliver(data_dir, "roster_exports", rows)
+
+
+def test_pulls_scattered_over_files_are_imported_whole(spark, tables, output_dir, stop_at_version):
+    rows = messy_tables(seed=3)
+    data_dir = tables(**rows | {"roster_exports": []})
+    scatter(data_dir, rows["roster_exports"], 3)
+    with stop_at_version(1, after_commit=True):
+        stream_roster_sync(spark, data_dir, output_dir, files_per_batch=1)
+    result, expected = stream_roster_sync(spark, data_dir, output_dir, files_per_batch=1), PlainImport(data_dir)
+    logged = [((row["unit_id"], row["pull_ts"]), row["outcome"]) for row in published(spark, output_dir, "pull_log")]
+    assert sorted(logged) == sorted(expected.sync().items())
+    assert_same_rows(rows_of(result), expected.described())
+
+
+def test_rows_that_come_after_their_pull_are_imported_or_logged(spark, tables, output_dir):
+    people = [{"full_name": name, "household_name": name} for name in "AB"]
+    first, second = pull(NOON, *people), pull(NOON + WEEK, *people)
+    data_dir = tables(
+        members=[{"id": name, "full_name": name, "household_id": name, "lcr_status": "active"} for name in "AB"],
+        households=[{"id": name, "household_name": name, "activity_status": "Active"} for name in "AB"],
+        roster_exports=first[:1] + second[:1],
+    )
+    stream_roster_sync(spark, data_dir, careful := f"{output_dir}-careful", only_sound=True)
+    assert [row["outcome"] for row in published(spark, careful, "pull_log")] == ["held", "held"]
+
+    stream_roster_sync(spark, data_dir, output_dir)
+    deliver(data_dir, "roster_exports", first[1:] + second[1:])
+    result = stream_roster_sync(spark, data_dir, output_dir)
+    assert keyed(result, "id", "activity_status") == {"A": "Active", "B": "Active"}
+    log = sorted((row["pull_ts"], row["rows_read"], row["outcome"]) for row in published(spark, output_dir, "pull_log"))
+    assert [entry[1:] for entry in log] == [(1, "applied"), (2, "skipped"), (1, "applied"), (2, "applied")]
+
+
+def test_presence_counts_scattered_and_late_pulls(spark, tables, output_dir, stop_at_version):
+    exports, data_dir = messy_tables(seed=2)["roster_exports"], tables()
+    second = sorted({row["pull_ts"] for row in exports if row["unit_id"] == 1})[1]
+    late = [row for row in exports if (row["pull_ts"] == second if row["unit_id"] == 1 else row["row_no"] == 2)]
+    scatter(data_dir, [row for row in exports if row not in late], 3)
+    with stop_at_version(1, after_commit=True):
+        stream_presence(spark, data_dir, output_dir, files_per_batch=1)
+    for news in ([], late):
+        deliver(data_dir, "roster_exports", news)
+        result = stream_presence(spark, data_dir, output_dir, files_per_batch=1)
+        assert assert_matches_sql(result, load_sql("stream_presence"), data_dir) > 5
+
+
 def test_a_pull_redone_within_the_hour_raises_nothing(spark, tables):
     person, hour = {"full_name": "Test, Pat"}, timedelta(hours=1)
     exports = pull(NOON, person) + pull(NOON + hour, {}) + pull(NOON + 2 * hour, {}) + pull(NOON + WEEK, person)
