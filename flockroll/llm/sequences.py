@@ -5,8 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from flockroll.llm.arrays import begins_run, bytes_of, hashes_of, offsets_of, owners, strings_of, substrings
+from flockroll.llm.arrays import begins_run, bytes_of, hashes_of, offsets_of, owners, scramble, strings_of, substrings
 
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -91,8 +92,14 @@ class Words(Sequence):
         return self._offsets[positions]
 
     def numbers(self) -> np.ndarray:
-        words = self.strings().dictionary_encode()
-        return hashes_of(words.dictionary)[words.indices.to_numpy()]
+        # Nearly all words are covered by their first and their last eight bytes.
+        eights = sliding_window_view(np.append(self.data, np.zeros(8, np.uint8)), 8).view("<u8")[:, 0]
+        starts, sizes = self._offsets[:-1], np.diff(self._offsets)
+        beyond = (64 - 8 * np.minimum(sizes, 8)).view(np.uint64)
+        numbers = scramble(scramble(eights[starts] << beyond) + (eights[starts + np.maximum(sizes - 8, 0)] << beyond))
+        long = np.flatnonzero(sizes > 16)
+        numbers[long] = hashes_of(self.strings().take(long))
+        return numbers + sizes.view(np.uint64)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Each text's words outside the merged ranges, joined by single spaces."""

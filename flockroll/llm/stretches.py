@@ -30,7 +30,7 @@ from flockroll.llm.sequences import SPANS, Sequence
 from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, settle
 from flockroll.session import task_count
 
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 24 << 20
 
 # Anchors are found in slices of this many windows, which stay in the processor's cache.
 SLICE_WINDOWS = 1 << 16
@@ -55,15 +55,15 @@ Finder = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray, np.nd
 
 
 class Level(NamedTuple):
-    """One way to name a window's group: by the first ``prefix`` symbols of its anchor of ``anchor`` symbols."""
+    """An anchor of so many symbols, and the lengths of its ``prefixes`` that may name a group, shortest first."""
 
     anchor: int
-    prefix: int
+    prefixes: tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How windows of ``width`` symbols are grouped: each by the first of ``levels`` at which it is not crowded."""
+    """How windows of ``width`` symbols are grouped: each by the first prefix in ``levels`` that is not crowded."""
 
     sequence: Callable[[pa.Array], Sequence]
     width: int
@@ -71,7 +71,7 @@ class Partitioning:
     group_bytes: int = GROUP_BYTES
     counters: int = 1
     groups: int = 1
-    # The crowded counters of each level that has any.
+    # The crowded counters of each level that has been counted.
     crowded: tuple[np.ndarray, ...] = ()
 
 
@@ -101,19 +101,23 @@ def _prefix_keys(symbols: np.ndarray, positions: np.ndarray, length: int) -> np.
 
 
 def _runs(symbols: np.ndarray, windows: np.ndarray, plan: Partitioning) -> Iterator[tuple]:
-    """Join windows into runs with one anchor. Yields per level: its number, first windows, sizes, anchors and keys."""
-    for number, (level, crowded) in enumerate(zip_longest(plan.levels, plan.crowded)):
+    """Join windows into runs with one anchor. Yields per level their first windows, sizes, anchors and keys.
+
+    The runs of a level that has not been counted yet also bring the counter of each of their prefixes.
+    """
+    for level, crowded in zip_longest(plan.levels, plan.crowded):
         if not len(windows):
             return
         anchors = _anchors(symbols, level.anchor, plan.width)[windows]
         firsts = np.flatnonzero(begins_run(anchors, windows - np.arange(len(windows))))
         sizes = np.diff(firsts, append=len(windows))
-        keys = _prefix_keys(symbols, anchors[firsts], level.prefix)
-        placed = np.ones(len(keys), bool)
-        if crowded is not None:
-            counters = keys % plan.counters
-            placed = crowded.take(np.searchsorted(crowded, counters), mode="clip") != counters
-        yield number, windows[firsts[placed]], sizes[placed], anchors[firsts[placed]], keys[placed]
+        keys = np.column_stack([_prefix_keys(symbols, anchors[firsts], length) for length in level.prefixes])
+        counters, free = keys % plan.counters + plan.counters * np.arange(keys.shape[1]), np.ones(keys.shape, bool)
+        if crowded is not None and len(crowded) and level != plan.levels[-1]:
+            free = crowded.take(np.searchsorted(crowded, counters), mode="clip") != counters
+        placed, keys = free.any(axis=1), keys[np.arange(len(keys)), free.argmax(axis=1)]
+        to_count = counters if crowded is None else counters[placed, :0]
+        yield windows[firsts[placed]], sizes[placed], anchors[firsts[placed]], keys[placed], to_count
         windows = windows[np.repeat(~placed, sizes)]
 
 
@@ -125,9 +129,9 @@ def _cut(block: pa.RecordBatch, plan: Partitioning) -> Batches:
         begins, ends = (np.clip(edge - origin, 0, SLICE_WINDOWS) for edge in (bounds[:-1], bounds[1:] - plan.width + 1))
         windows = ranges(begins, np.maximum(ends - begins, 0))
         in_slice = symbols[origin : origin + SLICE_WINDOWS + plan.width - 1]
-        for level, firsts, sizes, anchors, keys in _runs(in_slice, windows, plan):
+        for firsts, sizes, anchors, keys, counters in _runs(in_slice, windows, plan):
             starts = origin + firsts
-            documents = owners(bounds, starts)
+            documents, offsets = owners(bounds, starts), np.arange(len(keys) + 1, dtype=np.int32) * counters.shape[1]
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids[documents],
@@ -136,7 +140,7 @@ def _cut(block: pa.RecordBatch, plan: Partitioning) -> Batches:
                     "anchor": anchors - firsts,
                     "text": sequence.excerpts(starts, starts + sizes + plan.width - 1),
                     "key": keys,
-                    "level": np.full(len(keys), level, np.int8),
+                    "counters": pa.ListArray.from_arrays(offsets, counters.ravel()),
                 }
             )
 
@@ -197,7 +201,7 @@ def _loads(batches: Batches, plan: Partitioning) -> Batches:
 
 
 def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarray]:
-    """The bytes of all stretches, and the crowded counters of the plan's deepest level.
+    """The bytes of all stretches, and the crowded counters of the plan's next level.
 
     A load reports only the counters that are well above its average. What goes unreported adds up to a few
     average counters, which is a small part of a group. A crowded counter holds a fixed share of a group,
@@ -207,9 +211,9 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarr
 
     def count(batches: Batches) -> Batches:
         for load in _loads(batches, plan):
-            sizes, deepest = _text_sizes(load) + 8 * len(NUMBERS), load["level"].to_numpy() == len(plan.crowded)
-            counters = np.append(load["key"].to_numpy()[deepest] % plan.counters, everything)
-            counts = pa.table({"counter": counters, "bytes": np.append(sizes[deepest], sizes.sum())})
+            sizes, lists = _text_sizes(load), load["counters"]
+            counted = np.append(sizes[lists.value_parent_indices()], sizes.sum() + 8 * len(NUMBERS) * len(load))
+            counts = pa.table({"counter": np.append(lists.flatten(), everything), "bytes": counted})
             counts = counts.group_by("counter", use_threads=False).aggregate([("bytes", "sum")])
             notable = NOTABLE_MULTIPLE * sizes.sum() / plan.counters
             yield from counts.filter(pc.greater(counts["bytes_sum"], int(notable))).to_batches()
@@ -224,11 +228,12 @@ def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
     """Lengthen prefixes, with one scan of the corpus per level, until none crowds its group."""
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     plan = replace(plan, counters=COUNTERS_PER_GROUP * ceil(corpus_bytes / plan.group_bytes))
-    while True:
+    for level in plan.levels:
         total, crowded = _count_prefixes(texts, plan)
-        if not len(crowded) or len(plan.crowded) + 1 == len(plan.levels):
-            return replace(plan, groups=max(ceil(total / plan.group_bytes), task_count(texts.sparkSession)))
         plan = replace(plan, crowded=(*plan.crowded, crowded))
+        if len(level.prefixes) - 1 not in crowded // plan.counters:
+            break
+    return replace(plan, groups=max(ceil(total / plan.group_bytes), task_count(texts.sparkSession)))
 
 
 def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
@@ -242,7 +247,7 @@ def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
     compress = zstandard.ZstdCompressor(level=2).compress
     return pa.record_batch(
         {
-            "group": destinations[order[firsts]],
+            "group": destinations[order[firsts]].astype(np.int32),
             "numbers": pa.array([compress(numbers[start:end].T.tobytes()) for start, end in parts], pa.binary()),
             "texts": pa.array([compress(data[offsets[start] : offsets[end]]) for start, end in parts], pa.binary()),
         }
@@ -284,8 +289,8 @@ def _mark_repeats(texts: DataFrame, plan: Partitioning, find: Finder) -> DataFra
         for doc_ids, starts, windows in find(stretches) if len(stretches) else ():
             yield pa.record_batch([doc_ids, starts, windows, np.full(len(starts), ELSEWHERE)], names)
 
-    parcels = texts.mapInArrow(send, "group bigint, numbers binary, texts binary")
-    return parcels.groupBy("group").applyInArrow(search, MARKS)
+    parcels = texts.mapInArrow(send, "group int, numbers binary, texts binary")
+    return parcels.repartitionById(task_count(texts.sparkSession), "group").groupBy("group").applyInArrow(search, MARKS)
 
 
 def window_runs(stretches: pa.RecordBatch, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

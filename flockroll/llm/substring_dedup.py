@@ -9,6 +9,7 @@ with. Followed to the left for as long as two of those leaves agree, it is a max
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,7 @@ def _repeated_windows(width: int, anchor_words: int, stretches: pa.RecordBatch)
 def _levels(width: int) -> tuple[Level, ...]:
     """Prefixes that double in length up to a whole window. The anchor grows once they are as long as it."""
     prefixes = [2**power for power in range((width - 1).bit_length())] + [width]
-    return tuple(Level(max(width // 4, prefix), prefix) for prefix in prefixes)
+    return tuple(Level(anchor, tuple(own)) for anchor, own in groupby(prefixes, partial(max, width // 4)))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35, group_bytes: int = GROUP_BYTES) -> DataFrame:

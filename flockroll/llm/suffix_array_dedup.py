@@ -146,6 +146,6 @@ def remove_seen_bytes(docs: DataFrame, min_bytes: int = 50, group_bytes: int = G
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     anchors = sorted({max(1, min_bytes * thirds // 3) for thirds in (1, 2, 3)})
-    plan = Partitioning(Sequence, min_bytes, tuple(Level(size, size) for size in anchors), group_bytes)
+    plan = Partitioning(Sequence, min_bytes, tuple(Level(size, (size,)) for size in anchors), group_bytes)
     cleaned = remove_repeats(texts_of(docs), plan, partial(_repeated_windows, min_bytes, anchors[0]))
     return cleaned.withColumnRenamed("length", "n_bytes")
