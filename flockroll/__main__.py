@@ -45,11 +45,11 @@ def _add_parameters(parser: ArgumentParser, job: Callable) -> None:
             parser.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> ArgumentParser:
     """One subcommand per job, with the job's parameters as its options. ``--as-of`` defaults to today."""
     parser = ArgumentParser(prog="flockroll", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
@@ -58,9 +58,9 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, from the library's catalog or from the given ``jobs``."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save_to = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flockroll").setLevel(logging.INFO)

@@ -4,19 +4,27 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from flockroll import plans, streaming
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of a module that take a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of ``plans`` and ``streaming`` that takes a session and a data folder, by name."""
+    """Every job of ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == module.name and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(module.name))
     return jobs
