@@ -26,6 +26,9 @@ from flockroll.vocabulary import REPORT_DATE
 
 TOXIC_FROM = 0.7
 
+# The columns of a packed piece that training needs beyond its place.
+TOKENS = ("loss_tokens", "ids")
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once every passage of 35 words that occurs twice is removed."""
@@ -56,12 +59,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack documents for pre-training, where all tokens bear loss and a document may be cut to fill a sequence."""
     limits = Limits(tokens=2048, segments=256, loss_tokens=2048)
     pieces = pack_examples(docs, "word_bpe_49k.json", end_id=1, limits=limits, max_gap=16, word_by_word=True)
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *TOKENS)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+    return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop(*TOKENS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_documents_are_packed_whole_with_little_padding(spark, small_dir):
 def test_remembering_words_changes_no_id(monkeypatch):
     monkeypatch.setattr("flockroll.llm.tokenizing.MAX_REMEMBERED_WORDS", 300)
     random, definition = Random(1), read_vocabulary(WORD_BPE)
-    parts = [*"aBΣς'sİ.,1 \n\t\x0b\x1c\x85 ́　😀", "<|endoftext|>", "'ll", "  "]
+    parts = [*"aBΣς'sİ.,1 \n\t\x0b\x1c\x85\u00a0\u0301\u3000😀", "<|endoftext|>", "'ll", "  "]
     plain, by_word = Encoder(definition), WordEncoder(definition)
     for _ in range(8):
         texts = pa.array(["".join(random.choices(parts, k=random.randrange(40))).encode() for _ in range(60)])

@@ -48,7 +48,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, planted):
 def test_the_whole_pipeline_packs_what_is_left_although_executors_are_lost(spark, planted, failing_machine):
     pieces = rows_of(corpus_pipeline.run(spark, planted[0]))
     assert {piece["doc_id"] for piece in pieces} == {*range(20, 100), 101, 102, 105}
-    assert sum(piece["length"] for piece in pieces) == sum(piece["doc_tokens"] for piece in pieces if not piece["start"])
+    tokens = sum(piece["doc_tokens"] for piece in pieces if not piece["start"])
+    assert sum(piece["length"] for piece in pieces) == tokens
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -1,9 +1,9 @@
 """Secret spans against plain regular expressions. Every key and password here is made up for the test."""
 
 import re
-import string
 from hashlib import sha256
 from random import Random
+from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
 
@@ -37,7 +37,8 @@ def known_spans(text: str) -> list[str]:
 
 def test_known_forms_are_found_and_random_strings_added(spark, small_dir, tmp_path):
     random = Random(1)
-    parts = ["PassWord", "token", "api_key", "ſecret", "toKen", "=", " : ", '"', "AKIA", "Z9" * 6, "0f" * 8, "😀", " ", "x"]
+    parts = ["PassWord", "token", "api_key", "ſecret", "toKen", "=", " : ", '"']
+    parts += ["AKIA", "Z9" * 6, "0f" * 8, "😀", " ", "x"]
     texts = ["".join(random.choices(parts, k=60)) for _ in range(300)] + ODD_TEXTS
     texts = dict(enumerate(texts, 1000)) | load(small_dir, "documents", "doc_id", "text")
     texts[-1] = "é " * 200_000 + "q7ZxK2mVp9Lw4RtYb8NcJ3hD " + "k" * 300_000
@@ -50,7 +51,7 @@ def test_known_forms_are_found_and_random_strings_added(spark, small_dir, tmp_pa
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in FORMS)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits])
+@pytest.mark.parametrize("alphabet", [ascii_letters + digits + "+/", ascii_uppercase + digits])
 def test_nearly_all_random_keys_are_exposed(scanner, alphabet):
     random = Random(2)
     keys = ["".join(random.choices(alphabet, k=random.randint(20, 60))) for _ in range(1000)]

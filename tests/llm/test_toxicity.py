@@ -26,7 +26,8 @@ def labelled_texts(count: int) -> tuple[dict, dict]:
 
 def test_held_out_accuracy_on_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows, labels = keyed(queries.toxicity_scores(spark, data_dir), "doc_id"), load(data_dir, "labels", "doc_id", "toxic")
+    rows = keyed(queries.toxicity_scores(spark, data_dir), "doc_id")
+    labels = load(data_dir, "labels", "doc_id", "toxic")
     for doc_id, row in rows.items():
         assert (row["held_out"], row["predicted"]) == (is_held_out(doc_id), int(row["score"] >= 0.7))
     outcomes = [(rows[doc_id]["predicted"], toxic) for doc_id, toxic in labels.items() if is_held_out(doc_id)]

@@ -51,14 +51,16 @@ def frames_of(path: Path) -> tuple[zstandard.ZstdCompressionDict, list[bytes]]:
 
 
 def test_every_record_is_its_own_frame_under_the_leading_dictionary(spark, sample_dir, tmp_path):
-    files = rows_of(write_archives(spark.read.parquet(f"{sample_dir}/pages.parquet"), str(tmp_path), NOON, file_bytes=20_000))
+    table = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    files = rows_of(write_archives(table, str(tmp_path), NOON, file_bytes=20_000))
     paths = sorted(tmp_path.glob("*.warc.zst"))
     assert len(files) == len(paths) > 8 and sum(file["bytes"] for file in files) == sum(p.stat().st_size for p in paths)
     with_dictionary = without = 0
     for path in paths:
         dictionary, frames = frames_of(path)
         for number, packed in enumerate(frames):
-            header, record = zstandard.get_frame_parameters(packed), zstandard.ZstdDecompressor(dictionary).decompress(packed)
+            header = zstandard.get_frame_parameters(packed)
+            record = zstandard.ZstdDecompressor(dictionary).decompress(packed)
             assert header.dict_id == dictionary.dict_id() != 0 and header.has_checksum
             assert record.startswith(b"WARC/1.1\r\nWARC-Type: " + (b"response" if number else b"warcinfo"))
             with_dictionary, without = with_dictionary + len(packed), without + len(zstandard.compress(record, 5))
