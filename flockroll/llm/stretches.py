@@ -237,7 +237,7 @@ def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
 
 
 def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
-    """One compressed row per group, which takes far less space than a shuffled row per stretch."""
+    """One compressed row per group. The fewer groups share a load, the better these compress."""
     destinations = load["key"].to_numpy() % groups
     order = np.argsort(destinations, kind="stable")
     load, firsts = load.select([*NUMBERS, "text"]).take(order), np.flatnonzero(begins_run(destinations[order]))
@@ -249,28 +249,29 @@ def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
         {
             "group": destinations[order[firsts]].astype(np.int32),
             "numbers": pa.array([compress(numbers[start:end].T.tobytes()) for start, end in parts], pa.binary()),
-            "texts": pa.array([compress(data[offsets[start] : offsets[end]]) for start, end in parts], pa.binary()),
+            "text": pa.array([compress(data[offsets[start] : offsets[end]]) for start, end in parts], pa.binary()),
         }
     )
 
 
-def _unpack(numbers: bytes, texts: bytes) -> pa.RecordBatch:
-    by_byte = np.frombuffer(zstandard.decompress(numbers), np.uint8).reshape(8 * (len(NUMBERS) + 1), -1)
+def _unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    decompress = zstandard.ZstdDecompressor().decompress
+    numbers, texts = (map(decompress, parcels[name].to_numpy(zero_copy_only=False)) for name in ("numbers", "text"))
+    by_byte = np.hstack([np.frombuffer(part, np.uint8).reshape(8 * (len(NUMBERS) + 1), -1) for part in numbers])
     *columns, sizes = np.ascontiguousarray(by_byte.T).view(np.int64).T
-    data = np.frombuffer(zstandard.decompress(texts), np.uint8)
+    data = np.frombuffer(b"".join(texts), np.uint8)
     return pa.record_batch(dict(zip(NUMBERS, columns)) | {"text": strings_of(data, offsets_of(sizes))})
 
 
 def _receive(batches: Batches, group_bytes: int) -> pa.RecordBatch:
     """A group's stretches. One that very many tasks have sent is thinned again on the way in."""
     received, room = [], 2 * group_bytes
-    for batch in batches:
-        for numbers, texts in zip(batch["numbers"], batch["texts"]):
-            received.append(_unpack(numbers.as_py(), texts.as_py()))
-            room -= received[-1].nbytes
-            if room < 0:
-                received = [_thin(pa.concat_batches(received))]
-                room = max(group_bytes, received[0].nbytes)
+    for parcels in blocks(batches, group_bytes // 128 + 1):
+        received.append(_unpack(parcels))
+        room -= received[-1].nbytes
+        if room < 0:
+            received = [_thin(pa.concat_batches(received))]
+            room = max(group_bytes, received[0].nbytes)
     return pa.concat_batches(received)
 
 
@@ -289,7 +290,8 @@ def _mark_repeats(texts: DataFrame, plan: Partitioning, find: Finder) -> DataFra
         for doc_ids, starts, windows in find(stretches) if len(stretches) else ():
             yield pa.record_batch([doc_ids, starts, windows, np.full(len(starts), ELSEWHERE)], names)
 
-    parcels = texts.mapInArrow(send, "group int, numbers binary, texts binary")
+    # Which copies become echoes depends on the order of the rows, and a task that is run again must send the same.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, "group int, numbers binary, text binary")
     return parcels.repartitionById(task_count(texts.sparkSession), "group").groupBy("group").applyInArrow(search, MARKS)
 
 
