@@ -31,7 +31,7 @@ RANDOM = "random"
 KEY_CHARACTERS = "[A-Za-z0-9+/_-]"
 
 # Strings that may look random but are no secrets. A name is made of words, each in one case or capitalized,
-# with digits only at the end of its parts.
+# with digits only at the end of its parts. Whether a bare run of letters is a word is left to its tokens.
 _WORD = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[A-Z]{2,}?(?=[A-Z][a-z]{2}))"
 HARMLESS_FORMS = {
     "digest": r"(?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
@@ -39,7 +39,7 @@ HARMLESS_FORMS = {
     "UUID": r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "object id": r"[0-9a-f]{24}",
-    "name, path or number": rf"(?>{_WORD}*+[A-Za-z]?[0-9]*+(?:[-_/+]++|$))++",
+    "name, path or number": rf"(?![a-z]+$|[A-Z]+$)(?>{_WORD}*+[A-Za-z]?[0-9]*+(?:[-_/+]++|$))++",
 }
 HARMLESS = re.compile("|".join(f"(?:{form})" for form in HARMLESS_FORMS.values()))
 

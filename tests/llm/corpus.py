@@ -15,7 +15,8 @@ SCHEMAS = {
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
 }
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünï\u00a0cödé İ ſ K 😀 漢字 \x00 \x85\u2028 end", "a" * 300, "ha " * 120]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "a" * 300, "ha " * 120]
+ODD_TEXTS += ["Ünï\u00a0cödé İ ſ K 😀 漢字 \x00 \x85\u2028 end"]
 
 # Names that the operators use for columns of their own.
 STRAY_COLUMNS = "count digest fingerprint lines line_no prompt repeated rest row score spans toxic vector a.b".split()

@@ -58,6 +58,10 @@ def test_nearly_all_random_keys_are_exposed(scanner, alphabet):
     assert sum(map(scanner.is_random, keys)) >= 970
 
 
+def test_letters_of_one_case_are_judged_by_their_tokens(scanner):
+    assert scanner.is_random("qzxkvjwpfhgdmbnrtylsqj")
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -70,6 +74,7 @@ def test_nearly_all_random_keys_are_exposed(scanner, alphabet):
         "MAX_QZX_RETRY_COUNT_V2",
         "31415926535897932384626433",
         "Donaudampfschifffahrtsgesellschaft",
+        "internationalizations",
         "convert2base64AndThenCompress",
         "-" * 40,
     ],
