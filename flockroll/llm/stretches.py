@@ -13,6 +13,7 @@ to repeat the first, and go on as *echoes* without their text.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise, zip_longest
 from math import ceil
 from typing import NamedTuple
@@ -30,7 +31,7 @@ from flockroll.llm.sequences import SPANS, Sequence
 from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, settle
 from flockroll.session import task_count
 
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 20 << 20
 
 # Anchors are found in slices of this many windows, which stay in the processor's cache.
 SLICE_WINDOWS = 1 << 16
@@ -186,6 +187,13 @@ def _thin(stretches: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _drain(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join batches and empty their list, so that only one copy stays in memory."""
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return joined
+
+
 def _loads(batches: Batches, plan: Partitioning) -> Batches:
     """The thinned stretches of a task's documents, in loads of about a group's size."""
     waiting, size = [], 0
@@ -194,10 +202,10 @@ def _loads(batches: Batches, plan: Partitioning) -> Batches:
             waiting.append(stretches)
             size += stretches.nbytes
             if size >= plan.group_bytes:
-                load, waiting, size = pa.concat_batches(waiting), [], 0
-                yield _thin(load)
+                size = 0
+                yield _thin(_drain(waiting))
     if waiting:
-        yield _thin(pa.concat_batches(waiting))
+        yield _thin(_drain(waiting))
 
 
 def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarray]:
@@ -220,7 +228,7 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarr
 
     counts = texts.mapInArrow(count, "counter bigint, bytes_sum bigint").groupBy("counter")
     wanted = (F.col("counter") == everything) | (F.col("bytes") > plan.group_bytes * CROWDED_SHARE)
-    sizes = dict(counts.agg(F.sum("bytes_sum").alias("bytes")).where(wanted).collect())
+    sizes = dict(settle(counts.agg(F.sum("bytes_sum").alias("bytes")).where(wanted)).collect())
     return sizes.pop(everything, 0), np.array(sorted(sizes), np.int64)
 
 
@@ -270,7 +278,7 @@ def _receive(batches: Batches, group_bytes: int) -> pa.RecordBatch:
         received.append(_unpack(parcels))
         room -= received[-1].nbytes
         if room < 0:
-            received = [_thin(pa.concat_batches(received))]
+            received = [_thin(_drain(received))]
             room = max(group_bytes, received[0].nbytes)
     return pa.concat_batches(received)
 
@@ -280,7 +288,7 @@ def _mark_repeats(texts: DataFrame, plan: Partitioning, find: Finder) -> DataFra
     names = ["doc_id", "start", "windows", "source"]
 
     def send(batches: Batches) -> Batches:
-        return (_pack(load, plan.groups) for load in _loads(batches, plan))
+        return map(partial(_pack, groups=plan.groups), _loads(batches, plan))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _receive(batches, plan.group_bytes)

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,14 @@ from flockroll.sources.scratch import stage
 
 Batches = Iterator[pa.RecordBatch]
 
-BLOCK_BYTES = 2 << 20
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BLOCK_BYTES = 1 << 20
+
+# The settings of an intermediate step. By default Spark keeps shuffle files until its next garbage collection,
+# so that the steps of a job add up on disk, and it holds several copies of 64 MB batches outside its heap.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,17 +92,13 @@ def per_text(function: Callable[[pa.Array], np.ndarray], kind: str, block_bytes:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder, and free the shuffle files that it took to make them.
-
-    Spark would keep those until its next garbage collection, so the steps of a job would add up on disk.
-    """
+    """Write rows to the shared checkpoint folder, and free the shuffle files that it took to make them."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in STEP_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return stage(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def log_count_ratios(toxic: np.ndarray, texts: np.ndarray, all_toxic: int, all_t
 
 def _choose_features(examples: DataFrame, sizes: range, most: int, min_evidence: float) -> Features:
     totals = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    counts = map_blocks(examples, partial(_count_ngrams, sizes), "ngram bigint, toxic bigint, texts bigint", 1 << 20)
+    counts = map_blocks(examples, partial(_count_ngrams, sizes), "ngram bigint, toxic bigint, texts bigint")
     counts = counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     counts = counts.withColumn("evidence", _evidence(F.col("toxic"), F.col("texts"), *totals))
     best = counts.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "ngram").limit(most)
