@@ -23,6 +23,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def in_ranges(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` positions lies in one of some ordered ranges that do not overlap."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
 def owners(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The item that each position lies in."""
     return np.searchsorted(offsets, positions, side="right") - 1

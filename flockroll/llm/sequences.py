@@ -7,7 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from flockroll.llm.arrays import begins_run, bytes_of, hashes_of, offsets_of, owners, scramble, strings_of, substrings
+from flockroll.llm.arrays import (
+    begins_run,
+    bytes_of,
+    hashes_of,
+    in_ranges,
+    offsets_of,
+    owners,
+    scramble,
+    strings_of,
+    substrings,
+)
 
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -66,9 +76,8 @@ class Sequence:
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Each text's bytes outside the merged ranges."""
         starts, ends, bounds = (self.byte_offsets(positions) for positions in (starts, ends, self.bounds))
-        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), bounds[-1:]])
-        kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-        return strings_of(self.data[kept], bounds - offsets_of(ends - starts)[np.searchsorted(starts, bounds)])
+        kept = self.data[~in_ranges(len(self.data), starts, ends)]
+        return strings_of(kept, bounds - offsets_of(ends - starts)[np.searchsorted(starts, bounds)])
 
 
 class Words(Sequence):

@@ -26,7 +26,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.llm.arrays import begins_run, bytes_of, codes_of, offsets_of, owners, ranges, scramble, strings_of
+from flockroll.llm.arrays import (
+    begins_run,
+    bytes_of,
+    codes_of,
+    in_ranges,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    strings_of,
+)
 from flockroll.llm.sequences import SPANS, Sequence
 from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, settle
 from flockroll.session import task_count
@@ -317,13 +327,15 @@ def _marked_ranges(sequence: Sequence, marks: pa.ListArray, width: int) -> tuple
     """The merged ranges of symbols that the marked windows of a block's documents cover."""
     origins = np.repeat(sequence.bounds[:-1], marks.value_lengths().fill_null(0).to_numpy())
     starts, windows, sources = (column.to_numpy() for column in marks.flatten().flatten())
-    repeated, is_echo = np.zeros(sequence.bounds[-1], bool), sources != ELSEWHERE
-    repeated[ranges((origins + starts)[~is_echo], windows[~is_echo])] = True
+    is_echo = sources != ELSEWHERE
+    firsts, ends = sequence.merge((origins + starts)[~is_echo], (origins + starts + windows)[~is_echo])
+    repeated = in_ranges(sequence.bounds[-1], firsts, ends)
     echoes, originals = (ranges((origins + at)[is_echo], windows[is_echo]) for at in (starts, sources))
+    # An original may have become an echo itself on its way.
     while (news := repeated[originals] & ~repeated[echoes]).any():
         repeated[echoes[news]] = True
-    firsts = np.flatnonzero(repeated)
-    return sequence.merge(firsts, firsts + width)
+    echoed = echoes[repeated[echoes]]
+    return sequence.merge(np.append(firsts, echoed), np.append(ends - 1, echoed) + width)
 
 
 def remove_repeats(texts: DataFrame, plan: Partitioning, find: Finder) -> DataFrame:

@@ -21,6 +21,8 @@ from flockroll.llm.tables import map_blocks, on_all_cores, one_row_per_id, per_t
 # Words end at white space and at sentence punctuation. Signs that may stand in for letters, such as $, stay.
 WORDS = word_rule(WHITE_SPACE + b'.,;:!?"()[]{}<>')
 CHARS_PER_STEP = 1 << 16
+# So that a very long text takes only as much memory as its different n-grams.
+STEPS_BETWEEN_MERGES = 100
 # The leading bits of a hash by which most n-grams are seen not to be features.
 FILTER_BITS = 19
 
@@ -101,7 +103,9 @@ def _count_ngrams(sizes: range, block: pa.RecordBatch) -> dict:
     pairs = [np.zeros(0, np.int64)]
     for offsets, hashes, in_word in _ngrams(block["text"], sizes):
         places = np.flatnonzero(in_word)
-        pairs.append(distinct(hashes[places].astype(np.int64) << 31 | owners(offsets, places)))
+        pairs.append(hashes[places].astype(np.int64) << 31 | owners(offsets, places))
+        if len(pairs) > STEPS_BETWEEN_MERGES:
+            pairs = [distinct(np.concatenate(pairs))]
     pairs = distinct(np.concatenate(pairs))
     firsts = np.flatnonzero(begins_run(pairs >> 31))
     toxic = offsets_of(block["toxic"].to_numpy()[pairs & (2**31 - 1)])[np.append(firsts, len(pairs))]

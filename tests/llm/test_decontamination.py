@@ -66,6 +66,13 @@ def test_longest_matches_are_located_and_only_long_ones_remove_a_document(spark)
     assert set(keyed(remove_contaminated(docs, benchmark), "doc_id")) == {2, 3}
 
 
+@pytest.mark.parametrize("text, items", [("some words", []), ("some words", [(1, None)]), (None, [(1, "some")])])
+def test_without_any_words_on_one_side_nothing_is_hit(spark, text, items):
+    tables = documents(spark, {1: text}), frame(spark, "benchmark", items)
+    assert keyed(find_contamination(*tables), "doc_id", "n_hit") == {1: 0}
+    assert (remove_contaminated(*tables).count(), longest_matches(*tables).count()) == (1, 0)
+
+
 def test_report_on_sample_data(spark, small_dir):
     items = list(load(small_dir, "benchmark", "item_id", "text").items())
     expected = plain_hits(load(small_dir, "documents", "doc_id", "text"), items)
