@@ -4,10 +4,14 @@ A *pull* is one export of one unit: all rows with the same ``unit_id`` and ``pul
 is a distinct row of a pull that has a name, with its cells parsed.
 """
 
-from pyspark.sql import DataFrame, Window
+from heapq import nlargest
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
+from flockroll.functions.dates import MICROS_PER_DAY
 from flockroll.functions.values import ordered_list, sql_list
 from flockroll.operators.sizes import is_small, is_spread
 from flockroll.operators.skew import first_per_key, skew_join
@@ -24,6 +28,8 @@ ROW_KEY = ["row_no", *PULL]
 HAS_NAME = "full_name != ''"
 HOUSEHOLD_NAME = f"coalesce({cells.parse_text('household_name')}, full_name)"
 
+MAX_PERIODS = 16
+
 CELLS_BY_TYPE = {kind: [name for name in CELL_TYPES if CELL_TYPES[name] == kind] for kind in cells.PARSERS}
 
 
@@ -50,10 +56,28 @@ def not_before(exports: DataFrame, pulls: DataFrame) -> DataFrame:
     return exports.where(F.col("pull_ts") >= pulls.agg(oldest).scalar())
 
 
+def _periods_of(pulls: DataFrame) -> Column:
+    """A test of ``pull_ts`` against a few periods that hold all the pulls, without the longest gaps."""
+    micros = F.unix_micros("pull_ts")
+    by_week = pulls.groupBy(F.floor(micros / (7 * MICROS_PER_DAY))).agg(F.min(micros), F.max(micros))
+    weeks = sorted(week[1:] for week in by_week.collect())
+    gaps = nlargest(MAX_PERIODS - 1, range(1, len(weeks)), key=lambda at: weeks[at][0] - weeks[at - 1][1])
+    periods = (
+        f"pull_ts >= timestamp_micros({weeks[first][0]}) AND pull_ts <= timestamp_micros({weeks[end - 1][1]})"
+        for first, end in pairwise(sorted({0, *gaps, len(weeks)}))
+    )
+    return F.expr(" OR ".join(periods) or "false")
+
+
 def rows_of(exports: DataFrame, pulls: DataFrame, *carried: str) -> DataFrame:
-    """The export rows that belong to the given pulls, with the pulls' ``carried`` columns."""
-    how = "inner" if carried else "left_semi"
-    return skew_join(not_before(exports, pulls), pulls.select(*PULL, *carried), PULL, how)
+    """The export rows that belong to the given pulls, with the pulls' ``carried`` columns.
+
+    In a large archive the scan skips the files and row groups outside the pulls' periods, so a unit that
+    stopped sending long ago does not bring back all the time since.
+    """
+    if not is_small(exports):
+        exports = exports.where(_periods_of(pulls))
+    return skew_join(exports, pulls.select(*PULL, *carried), PULL, "inner" if carried else "left_semi")
 
 
 def pull_calendar(exports: DataFrame) -> DataFrame:

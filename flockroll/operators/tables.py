@@ -59,7 +59,9 @@ def look_up(
     """
     scope = ["unit_id"] if same_unit else []
     values = [column(value).alias(name) for name, value in wanted.items()]
-    return skew_join(rows, table.select(*scope, F.col("id").alias(key), *values), [key, *scope], "left")
+    lookup = table.select(*scope, F.col("id").alias(key), *values)
+    # A row's own id cannot be hot, and a plain join lets the next step reuse its partitioning.
+    return rows.join(lookup, [key, *scope], "left") if key == "id" else skew_join(rows, lookup, [key, *scope], "left")
 
 
 def referring_to(rows: DataFrame, targets: DataFrame, *links: str) -> DataFrame:

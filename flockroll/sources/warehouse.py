@@ -129,8 +129,9 @@ class Warehouse:
         source = _newest_manifest(self.spark, self._data_dir) or _plain_folder(self.spark, self._data_dir)
         current = _newest_manifest(self.spark, self._output_dir) or source
         self.version = current["version"]
-        inputs = {name: entry for name, entry in source["tables"].items() if name in INPUT_TABLES | FORM_TABLES}
-        self._tables = current["tables"] | inputs
+        inputs = INPUT_TABLES | FORM_TABLES
+        self._tables = {name: entry for name, entry in current["tables"].items() if name not in inputs}
+        self._tables |= {name: entry for name, entry in source["tables"].items() if name in inputs}
 
     @property
     def root(self) -> str:

@@ -13,7 +13,7 @@ from flockroll.sources.warehouse import BUCKET_BYTES_SETTING, Warehouse, in_buck
 from flockroll.streaming.contact_values import stream_contact_edits
 from flockroll.streaming.presence import stream_presence
 from flockroll.streaming.visit_recency import stream_visit_recency
-from tests.builders import NOON, WEEK, deliver, frame, keyed, pull, requests, rows_of
+from tests.builders import NOON, WEEK, deliver, frame, pull, requests, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 UNITS = range(1, 25)

@@ -19,7 +19,7 @@ from flockroll.plans.roster.exports import export_households
 from flockroll.sources import mirror, workbooks
 from flockroll.sources.scratch import scratch_space, shared_folder, side_by_side, stage
 from flockroll.sources.warehouse import Warehouse, read_table
-from tests.builders import frame, keyed
+from tests.builders import NOON, WEEK, frame, keyed, pull
 
 
 def test_readers_see_a_whole_version_or_none_of_it(spark, tables, output_dir):
@@ -86,6 +86,14 @@ def test_the_scan_of_a_large_archive_is_bounded_by_the_oldest_wanted_pull(spark,
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pull_ts", capsys.readouterr().out)
 
 
+def test_a_unit_that_stopped_sending_does_not_widen_the_scan(spark, tables, hot_groups, capsys):
+    exports = pull(NOON - 99 * WEEK, {"full_name": "Old"}, unit_id=2) + pull(NOON, {"full_name": "New"})
+    records = latest_records(read_table(spark, tables(roster_exports=exports), "roster_exports"))
+    records.explain("formatted")
+    assert re.search(r"PushedFilters: .*Or\(And\(GreaterThanOrEqual\(pull_ts", capsys.readouterr().out)
+    assert set(keyed(records, "full_name")) == {"Old", "New"}
+
+
 def test_task_functions_load_on_an_executor_without_the_package(tmp_path):
     shipped = [workbooks._unpack, workbooks._decode, mirror._copy, clustering._sweep_unit, clustering._sweep_tile]
     program = "import pickle, sys; sys.modules['flockroll'] = None; pickle.load(sys.stdin.buffer)"
