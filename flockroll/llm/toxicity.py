@@ -196,7 +196,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 4096,
-    ngram_sizes: range = range(3, 8),
+    ngram_sizes: range = range(3, 11),
     min_evidence: float = 8.0,
     penalty: float = 3.0,
 ) -> ToxicityModel:
