@@ -42,6 +42,9 @@ from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, sett
 from flockroll.session import task_count
 
 GROUP_BYTES = 20 << 20
+MIN_GROUP_BYTES = 1 << 20
+# About how many stretches hold each symbol.
+USUAL_OVERLAP = 4
 
 # Anchors are found in slices of this many windows, which stay in the processor's cache.
 SLICE_WINDOWS = 1 << 16
@@ -51,6 +54,7 @@ COPIES_SENT = 4
 COUNTERS_PER_GROUP = 256
 # A prefix is lengthened when it would take more than this share of a group.
 CROWDED_SHARE = 1 / 4
+# A load reports a counter that has this many times its average.
 NOTABLE_MULTIPLE = 4
 
 # A stretch holds the ``windows`` that begin at ``start`` in its document, and ``anchor`` is an offset in it.
@@ -123,7 +127,8 @@ def _runs(symbols: np.ndarray, windows: np.ndarray, plan: Partitioning) -> Itera
         firsts = np.flatnonzero(begins_run(anchors, windows - np.arange(len(windows))))
         sizes = np.diff(firsts, append=len(windows))
         keys = np.column_stack([_prefix_keys(symbols, anchors[firsts], length) for length in level.prefixes])
-        counters, free = keys % plan.counters + plan.counters * np.arange(keys.shape[1]), np.ones(keys.shape, bool)
+        counters = keys % plan.counters + plan.counters * np.arange(len(level.prefixes))
+        free = np.ones(keys.shape, bool)
         if crowded is not None and len(crowded) and level != plan.levels[-1]:
             free = crowded.take(np.searchsorted(crowded, counters), mode="clip") != counters
         placed, keys = free.any(axis=1), keys[np.arange(len(keys)), free.argmax(axis=1)]
@@ -218,7 +223,7 @@ def _loads(batches: Batches, plan: Partitioning) -> Batches:
         yield _thin(_drain(waiting))
 
 
-def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarray]:
+def _count_prefixes(texts: DataFrame, plan: Partitioning, crowded_bytes: float) -> tuple[int, np.ndarray]:
     """The bytes of all stretches, and the crowded counters of the plan's next level.
 
     A load reports only the counters that are well above its average. What goes unreported adds up to a few
@@ -237,7 +242,7 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarr
             yield from counts.filter(pc.greater(counts["bytes_sum"], int(notable))).to_batches()
 
     counts = texts.mapInArrow(count, "counter bigint, bytes_sum bigint").groupBy("counter")
-    wanted = (F.col("counter") == everything) | (F.col("bytes") > plan.group_bytes * CROWDED_SHARE)
+    wanted = (F.col("counter") == everything) | (F.col("bytes") > crowded_bytes)
     sizes = dict(settle(counts.agg(F.sum("bytes_sum").alias("bytes")).where(wanted)).collect())
     return sizes.pop(everything, 0), np.array(sorted(sizes), np.int64)
 
@@ -245,13 +250,17 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning) -> tuple[int, np.ndarr
 def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
     """Lengthen prefixes, with one scan of the corpus per level, until none crowds its group."""
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    plan = replace(plan, counters=COUNTERS_PER_GROUP * ceil(corpus_bytes / plan.group_bytes))
+    tasks = task_count(texts.sparkSession)
+    # With more tasks than full groups, the groups get smaller so that all tasks have an equal share.
+    room = min(plan.group_bytes, max(MIN_GROUP_BYTES, USUAL_OVERLAP * corpus_bytes / tasks))
+    plan = replace(plan, counters=COUNTERS_PER_GROUP * ceil(corpus_bytes / room))
     for level in plan.levels:
-        total, crowded = _count_prefixes(texts, plan)
+        total, crowded = _count_prefixes(texts, plan, room * CROWDED_SHARE)
         plan = replace(plan, crowded=(*plan.crowded, crowded))
-        if len(level.prefixes) - 1 not in crowded // plan.counters:
+        longest_is_crowded = (crowded // plan.counters == len(level.prefixes) - 1).any()
+        if not longest_is_crowded:
             break
-    return replace(plan, groups=max(ceil(total / plan.group_bytes), task_count(texts.sparkSession)))
+    return replace(plan, groups=max(ceil(total / plan.group_bytes), tasks))
 
 
 def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
