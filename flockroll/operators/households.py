@@ -207,26 +207,27 @@ def describe_renames(renames: DataFrame, records: DataFrame, households: DataFra
     return marked.selectExpr("household_id", *renames.drop("twin_id").columns, "listed IS NOT NULL AS looks_like_split")
 
 
-def apply_renames(households: DataFrame, renames: DataFrame) -> DataFrame:
+def apply_renames(households: DataFrame, renames: DataFrame, *carried: str) -> DataFrame:
     """Give households their new names. ``old_name`` is set on those that changed."""
     new_names = renames.selectExpr("unit_id", "old_name AS household_name", "twin_id", "old_name", "new_name")
-    stored = with_twin_ids(households).selectExpr(*TABLES["households"], "twin_id")
+    stored = with_twin_ids(households).selectExpr(*TABLES["households"], "twin_id", *carried)
     values = {"household_name": "coalesce(new_name, household_name)", "twin_id": "IF(new_name IS NULL, twin_id, '')"}
     renamed = stored.join(new_names, [*HOME, "twin_id"], "left")
     return renamed.withColumns({name: F.expr(value) for name, value in values.items()}).drop("new_name")
 
 
-def upsert_households(households: DataFrame, records: DataFrame, renames: DataFrame) -> DataFrame:
+def upsert_households(households: DataFrame, records: DataFrame, renames: DataFrame, *carried: str) -> DataFrame:
     """Rename households, then refresh or insert those that the records list.
 
     Upstream owns the address, so its nulls overwrite too. Statuses and coordinates stay. Beside the
-    table's columns come ``stored_id``, ``twin_id``, ``old_name`` and ``merge_action``.
+    table's columns come ``stored_id``, ``twin_id``, ``old_name`` and ``merge_action``, and the
+    ``carried`` columns, which a new household takes from its record.
     """
     listed = first_per_key(records, HOME, ["row_no"]).selectExpr(
-        *HOME, "pull_ts", f"struct({', '.join(ADDRESS_FIELDS)}) AS listed"
+        *HOME, "pull_ts", f"struct({', '.join([*ADDRESS_FIELDS, *carried])}) AS listed"
     )
     fresh_id = stable_id("household", "unit_id", F.unix_micros("pull_ts"), "household_name")
-    merged = apply_renames(households, renames).join(listed, HOME, "full")
+    merged = apply_renames(households, renames, *carried).join(listed, HOME, "full")
     return merged.withColumn("fresh_id", fresh_id).selectExpr(
         "coalesce(id, fresh_id) AS id",
         "unit_id",
@@ -237,6 +238,7 @@ def upsert_households(households: DataFrame, records: DataFrame, renames: DataFr
         "latitude",
         "longitude",
         "coalesce(pull_ts, updated_at) AS updated_at",
+        *(f"coalesce({name}, listed.{name}) AS {name}" for name in carried),
         "id AS stored_id",
         "coalesce(twin_id, '') AS twin_id",
         "old_name",

@@ -8,9 +8,7 @@ match keys and points to the record that last overwrote each member. The members
 once, at the end, however many waves there were.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +25,14 @@ from flockroll.operators.households import (
     household_presence,
     upsert_households,
     with_home,
+    with_twin_ids,
 )
 from flockroll.operators.matching import deciding_records, decision_order, match_records, roster_members
 from flockroll.operators.sizes import largest_group
 from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
-from flockroll.operators.tables import as_rows_of, look_up, union_all
+from flockroll.operators.tables import as_rows_of, look_up
 from flockroll.schemas import TABLES
-from flockroll.sources.scratch import side_by_side, stage
+from flockroll.sources.scratch import Series, side_by_side, stage
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
 
 # Among namesakes the member inserted last wins, then the greatest id, so generated ids decide nothing.
@@ -43,43 +42,26 @@ PRECEDENCE = ("origin_ts", "origin_row", "id")
 APP_OWNED = ("lcr_status", "is_non_member", "latitude", "longitude", "notes")
 
 _CONTACTS = f"array({', '.join(CONTACT_FIELDS)}) AS contacts"
+_LATER = "slice(upcoming, 2, size(upcoming))"
 _COMPARABLE = "xxhash64(digest, household_name) AS fingerprint"
 
 
 @dataclass(frozen=True)
-class Wave:
-    """The state of some units after one pull each, and the ``diff`` that led to it."""
+class Merged:
+    """The state of some units after their pulls have been merged, and the ``diff`` of all those pulls."""
 
     diff: DataFrame
     people: DataFrame
-    unflagged: DataFrame
-
-    @cached_property
-    def households(self) -> DataFrame:
-        """The merged households, flagged and restored."""
-        return flag_moveouts(self.unflagged, household_presence(self.people))
-
-
-def final_state(waves: Sequence[Wave], pulls: DataFrame) -> Wave:
-    """Each unit as the wave with the last of its ``pulls`` left it, and the diffs of all waves."""
-    if len(waves) == 1:
-        return waves[0]
-    last_waves = pulls.groupBy("unit_id").agg(F.count("*").cast("int").alias("wave"))
-
-    def at_the_end(state: Callable[[Wave], DataFrame]) -> DataFrame:
-        numbered = (state(wave).withColumn("wave", F.lit(number)) for number, wave in enumerate(waves, 1))
-        return skew_join(union_all(numbered), last_waves, ["unit_id", "wave"], "left_semi").drop("wave")
-
-    diff = union_all(wave.diff for wave in waves)
-    return Wave(diff, at_the_end(lambda wave: wave.people), at_the_end(lambda wave: wave.unflagged))
+    households: DataFrame
 
 
 def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ``people`` index of stored non-Friends. ``arrivals`` tells which of them earlier imports inserted."""
+    """The ``people`` index of non-Friends ``with_schedule``. ``arrivals`` tells whom earlier imports inserted."""
     people = roster_members(members).select(
         "id",
         "unit_id",
         "household_id",
+        "upcoming",
         match_key().alias("match_full_name"),
         "preferred_name",
         is_non_terminal().alias("is_expected"),
@@ -98,25 +80,24 @@ def has_common_names(members: DataFrame) -> bool:
     return largest_group(names, names.columns) > MAX_PAIRED_NAMESAKES
 
 
-def brings_common_names(records: DataFrame) -> bool:
-    """Whether importing one of the records' pulls could make a name that common."""
-    return largest_group(records, ["full_name", *PULL]) > MAX_PAIRED_NAMESAKES
+def brings_common_names(exports: DataFrame) -> bool:
+    """Whether importing one of the pulls of these export rows could make a name that common."""
+    return largest_group(exports.where(HAS_NAME), ["full_name", *PULL]) > MAX_PAIRED_NAMESAKES
 
 
 def _match(records: DataFrame, people: DataFrame) -> DataFrame:
     """The diff against the index, in which a new record already has the id that its member will get."""
-    keys = records.selectExpr(*ROW, "full_name", "preferred_name", "household_name", "digest", _COMPARABLE)
+    keys = records.selectExpr(*ROW, "upcoming", "full_name", "preferred_name", "household_name", "digest", _COMPARABLE)
     diff = match_records(keys, people.selectExpr("*", _COMPARABLE), PRECEDENCE).drop("fingerprint")
     fresh_id = stable_id("member", "unit_id", F.unix_micros("pull_ts"), "row_no")
     return diff.withColumn("member_id", F.coalesce("member_id", fresh_id))
 
 
-def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The pulls' units after a diff: all matched are seen, and changed, renamed and new people follow their record."""
+def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame) -> DataFrame:
+    """The index after a diff: everyone matched is seen, and changed, renamed and new people follow their record."""
     decided = deciding_records(diff).selectExpr("member_id AS id", "struct(*) AS record")
     new_names = renames.selectExpr("unit_id", "old_name AS household_name", "twin_id", "new_name")
-    checked = skew_join(people.drop("checked_at"), pulls.select(*PULL), ["unit_id"])
-    current = skew_join(checked, new_names, [*HOME, "twin_id"], "left")
+    current = skew_join(people, new_names, [*HOME, "twin_id"], "left")
     from_record = {
         "unit_id": "unit_id",
         "match_full_name": "full_name",
@@ -135,26 +116,54 @@ def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, pull
         f"IF({inserts}, record.pull_ts, origin_ts) AS origin_ts",
         f"IF({inserts}, record.row_no, origin_row) AS origin_row",
         "coalesce(record.pull_ts, lcr_last_seen_at) AS lcr_last_seen_at",
-        "coalesce(record.pull_ts, pull_ts) AS checked_at",
+        "coalesce(record.pull_ts, upcoming[0]) AS checked_at",
+        f"coalesce(record.upcoming, {_LATER}) AS upcoming",
     )
 
 
-def merge_wave(
-    people: DataFrame, households: DataFrame, pulls: DataFrame, records: DataFrame, **rename_options: bool
-) -> Wave:
-    """Merge one pull per unit. People are matched against the household names from before its renames."""
-    spark = people.sparkSession
-    renames, diff = side_by_side(
-        spark,
-        lambda: stage(decide_renames(records, people, households, **rename_options)),
-        lambda: stage(_match(records, people)),
-    )
-    merged, advanced = side_by_side(
-        spark,
-        lambda: stage(upsert_households(households, records, renames)),
-        lambda: stage(_advance_people(people, diff, renames, pulls)),
-    )
-    return Wave(diff, advanced, merged)
+def with_schedule(rows: DataFrame, first_pulls: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to each row the times of all ``upcoming`` pulls of its unit, so that no wave has to look them up."""
+    schedules = first_pulls.selectExpr("unit_id", "array_prepend(upcoming, pull_ts) AS upcoming")
+    return skew_join(rows, schedules, ["unit_id"], how)
+
+
+class Waves:
+    """Merges wave after wave into some ``people`` and ``households``, which both come ``with_schedule``.
+
+    A unit takes part until it has no upcoming pull. Its rows then stay where that wave has put them.
+    """
+
+    def __init__(self, people: DataFrame, households: DataFrame, **rename_options: bool):
+        self._spark, self._rename_options = people.sparkSession, rename_options
+        self._people, self._households = people, with_twin_ids(households)
+        self._flags_due = False
+        self._diffs, self._indexes, self._merges = (Series(self._spark) for _ in range(3))
+
+    def merge(self, records: DataFrame) -> None:
+        """Merge one pull per unit. People are matched against the household names from before its renames."""
+        people, households = self._people, self._households
+        renames, diff = side_by_side(
+            self._spark,
+            lambda: stage(decide_renames(records, people, households, **self._rename_options)),
+            lambda: self._diffs.stage(_match(records, people)),
+        )
+
+        def merge_households() -> DataFrame:
+            # The flags of the wave before are set only now, which saves writing the households twice.
+            flagged = flag_moveouts(households, household_presence(people)) if self._flags_due else households
+            moved_on = flagged.withColumn("upcoming", F.expr(_LATER))
+            return self._merges.stage(upsert_households(moved_on, records, renames, "upcoming"))
+
+        merged, advanced = side_by_side(
+            self._spark, merge_households, lambda: self._indexes.stage(_advance_people(people, diff, renames))
+        )
+        self._people, self._households = (rows.where("size(upcoming) > 0") for rows in (advanced, merged))
+        self._flags_due = True
+
+    def result(self) -> Merged:
+        """Every unit as its last wave left it."""
+        people, households = (rows.all().where("get(upcoming, 0) IS NULL") for rows in (self._indexes, self._merges))
+        return Merged(self._diffs.all(), people, flag_moveouts(households, household_presence(people)))
 
 
 def mark_present(members: DataFrame, people: DataFrame) -> DataFrame:
@@ -183,9 +192,9 @@ def write_records(members: DataFrame, people: DataFrame, records: DataFrame, hou
     return as_rows_of("members", written.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
-def rewrite_members(members: DataFrame, wave: Wave, records: DataFrame) -> DataFrame:
-    """The whole members table after a wave. No row is deleted and no stored status changes."""
-    return mark_present(members, wave.people).union(write_records(members, wave.people, records, wave.households))
+def rewrite_members(members: DataFrame, merged: Merged, records: DataFrame) -> DataFrame:
+    """The whole members table after a merge. No row is deleted and no stored status changes."""
+    return mark_present(members, merged.people).union(write_records(members, merged.people, records, merged.households))
 
 
 def close_contact_changes(

@@ -1,32 +1,31 @@
 """Importing pulls into a warehouse, version by version."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.operators.exports import PULL, ROW_KEY, normalize_roster, rows_of
-from flockroll.operators.households import with_twin_ids
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
-    Wave,
+    Merged,
+    Waves,
     brings_common_names,
     close_contact_changes,
     describe_members,
-    final_state,
     has_common_names,
     index_members,
     list_missing_members,
-    merge_wave,
     rewrite_members,
+    with_schedule,
 )
 from flockroll.operators.quality import count_nulls
 from flockroll.operators.screening import screen_pulls
-from flockroll.operators.tables import as_rows_of, in_units, replace_units
+from flockroll.operators.tables import as_rows_of, replace_units
 from flockroll.sources.scratch import scratch_space, side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Draft, Part, Warehouse, in_buckets
 
@@ -75,12 +74,13 @@ class _Backlog:
 
 @dataclass(frozen=True)
 class _MergedBacklog:
-    """A ``backlog`` that ``waves`` have merged into the ``stored`` parts of the tables, ready to be published."""
+    """A ``backlog`` that has been ``merged`` into the ``stored`` parts of the tables, ready to be published."""
 
     warehouse: Warehouse
     stored: Mapping[str, Part]
     backlog: _Backlog
-    waves: Sequence[Wave]
+    merged: Merged
+    is_one_wave: bool
     require_seen: bool
 
     def publish(self) -> None:
@@ -90,12 +90,8 @@ class _MergedBacklog:
         side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
         draft.commit()
 
-    @cached_property
-    def _result(self) -> Wave:
-        return final_state(self.waves, self.backlog.pulls)
-
     def _pull_per_unit(self, pick: Callable[[str], Column]) -> DataFrame:
-        if len(self.waves) == 1:
+        if self.is_one_wave:
             return self.backlog.pulls
         return self.backlog.pulls.groupBy("unit_id").agg(pick("pull_ts").alias("pull_ts"))
 
@@ -106,7 +102,7 @@ class _MergedBacklog:
         return self.warehouse.part(table, self.backlog.pulls).changed(replace_units, self.backlog.pulls, rows)
 
     def _write_members(self, draft: Draft) -> None:
-        rewritten = self.stored["members"].changed(rewrite_members, self._result, self.backlog.records)
+        rewritten = self.stored["members"].changed(rewrite_members, self.merged, self.backlog.records)
         members, newest = draft.rewrite("members", rewritten), self._pull_per_unit(F.max)
         reports = {
             "import_missing_members": list_missing_members(members, newest),
@@ -115,27 +111,27 @@ class _MergedBacklog:
         draft.write({name: self._report(name, rows) for name, rows in reports.items()})
 
     def _write_households(self, draft: Draft) -> None:
-        merged = as_rows_of("households", self._result.households)
-        draft.rewrite("households", self.stored["households"].changed(replace_units, self.backlog.pulls, merged))
+        rows = as_rows_of("households", self.merged.households)
+        draft.rewrite("households", self.stored["households"].changed(replace_units, self.backlog.pulls, rows))
 
     def _write_changes(self, draft: Draft) -> None:
         changes, members = self.stored["member_contact_changes"], self.stored["members"].rows
-        matched = self._result.diff.select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
+        matched = self.merged.diff.select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
         closed = changes.changed(close_contact_changes, members, matched, self._pull_per_unit(F.min), self.require_seen)
         draft.rewrite("member_contact_changes", closed.changed(lambda rows: rows.drop("closed_now")))
 
     def _write_logs(self, draft: Draft) -> None:
-        counts = summarize_diff(self._result.diff, self.backlog.exports, self.backlog.pulls)
+        counts = summarize_diff(self.merged.diff, self.backlog.exports, self.backlog.pulls)
         logs = {
             "pull_log": counts.withColumn("outcome", F.lit("applied")),
-            "arrival_log": self._result.diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
+            "arrival_log": self.merged.diff.where("action = 'new'").withColumnRenamed("member_id", "id"),
         }
         draft.write(append={name: as_rows_of(name, entries) for name, entries in logs.items()})
 
 
 def _stage_index(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     members, households = (warehouse.part(name, pulls).rows for name in ("members", "households"))
-    return stage(index_members(in_units(members, pulls), households, warehouse.read("arrival_log")))
+    return stage(index_members(with_schedule(members, pulls), households, warehouse.read("arrival_log")))
 
 
 def _prepare(
@@ -143,27 +139,24 @@ def _prepare(
 ) -> tuple[_Backlog, DataFrame, bool]:
     """The parsed backlog, the index of the people whom its first wave meets, and whether a name is very common."""
     members, has_several_waves = warehouse.part("members", pulls).rows, last_wave > 1
-    parsed = normalize_roster(rows_of(exports, pulls, "wave"), "wave", digest=True)
-    records, people, common_names = side_by_side(
+    rows = rows_of(exports, pulls, "wave", "upcoming")
+    parsed = normalize_roster(rows, "wave", "upcoming", digest=True)
+    records, people, *common_names = side_by_side(
         warehouse.spark,
         lambda: stage(parsed, partition_by="wave" if has_several_waves else None),
         lambda: _stage_index(warehouse, pulls.where("wave = 1")),
         lambda: has_common_names(members),
+        lambda: has_several_waves and brings_common_names(rows.where(F.col("wave") < last_wave)),
     )
-    if has_several_waves and not common_names:
-        common_names = brings_common_names(records.where(F.col("wave") < last_wave))
-    return _Backlog(exports, pulls, records), people, common_names
+    return _Backlog(exports, pulls, records), people, any(common_names)
 
 
-def _merge_in_turn(
-    people: DataFrame, households: DataFrame, parts: Iterable[_Backlog], **rename_options: bool
-) -> list[Wave]:
-    waves = []
-    for part in parts:
-        households = in_units(households, part.pulls)
-        waves.append(merge_wave(people, households, part.pulls, part.records, **rename_options))
-        people, households = waves[-1].people, waves[-1].households
-    return waves
+def _plan_waves(pulls: DataFrame, waves_per_version: int) -> DataFrame:
+    """Each pull with its ``wave``, and the times of its unit's ``upcoming`` pulls in the same version."""
+    numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
+    version = Window.partitionBy("unit_id", F.expr(f"(wave - 1) div {waves_per_version}"))
+    later = version.orderBy("pull_ts").rowsBetween(1, Window.unboundedFollowing)
+    return numbered.withColumn("upcoming", F.collect_list("pull_ts").over(later))
 
 
 def import_pulls(
@@ -180,7 +173,7 @@ def import_pulls(
     Its waves start from the published tables, and each carries only the units that have a pull in it.
     """
     with scratch_space(warehouse.spark):
-        numbered = pulls.selectExpr(*PULL, "row_number() OVER (PARTITION BY unit_id ORDER BY pull_ts) AS wave")
+        numbered = _plan_waves(pulls, waves_per_version)
         pulls, found = stage_and_measure(numbered, pulls=F.count("*"), waves=F.expr("coalesce(max(wave), 0)"))
         logger.info("Importing %(pulls)d pulls in %(waves)d waves", found)
         if not found["pulls"]:
@@ -188,9 +181,12 @@ def import_pulls(
         backlog, first_people, common_names = _prepare(warehouse, exports, pulls, found["waves"])
         for numbers in batched(range(1, found["waves"] + 1), waves_per_version):
             with scratch_space(warehouse.spark):
-                parts = [backlog.part(number) for number in numbers]
-                people = first_people if numbers[0] == 1 else _stage_index(warehouse, parts[0].pulls)
-                stored = {name: warehouse.part(name, parts[0].pulls) for name in IMPORTED_TABLES}
-                households = with_twin_ids(stored["households"].rows)
-                waves = _merge_in_turn(people, households, parts, guard_splits=guard_splits, common_names=common_names)
-                _MergedBacklog(warehouse, stored, backlog.part(*numbers), waves, require_seen).publish()
+                first_pulls = backlog.part(numbers[0]).pulls
+                people = first_people if numbers[0] == 1 else _stage_index(warehouse, first_pulls)
+                stored = {name: warehouse.part(name, first_pulls) for name in IMPORTED_TABLES}
+                households = with_schedule(stored["households"].rows, first_pulls)
+                waves = Waves(people, households, guard_splits=guard_splits, common_names=common_names)
+                for number in numbers:
+                    waves.merge(backlog.part(number).records)
+                done = backlog.part(*numbers)
+                _MergedBacklog(warehouse, stored, done, waves.result(), len(numbers) == 1, require_seen).publish()

@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockroll.operators.exports import PULL, ROW, all_pulls, latest_pulls, normalize_roster, rows_of
 from flockroll.operators.households import report_household_changes, upsert_households
 from flockroll.operators.matching import match_records, overwriting_records, snapshot_members
-from flockroll.operators.merging import close_contact_changes, has_common_names, index_members, merge_wave
+from flockroll.operators.merging import Waves, close_contact_changes, has_common_names, index_members, with_schedule
 from flockroll.operators.quality import null_rise
 from flockroll.operators.tables import in_units
 from flockroll.plans.roster.importer import (
@@ -153,16 +154,18 @@ def household_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 def _flag_by_latest_pulls(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Households as importing each unit's latest pull would leave them, and those pulls."""
     exports, members, households, arrivals = warehouse.read_all(*ROSTER_TABLES, "arrival_log")
-    pulls = latest_pulls(exports)
-    rows = rows_of(exports, pulls)
-    needed = [*ROW, "full_name", "preferred_name", "household_name", "digest", *ADDRESS_FIELDS]
+    pulls = latest_pulls(exports).withColumn("upcoming", F.array().cast("array<timestamp>"))
+    rows = rows_of(exports, pulls, "upcoming")
+    needed = [*ROW, "upcoming", "full_name", "preferred_name", "household_name", "digest", *ADDRESS_FIELDS]
     records, people, common_names = side_by_side(
         warehouse.spark,
-        lambda: stage(normalize_roster(rows, digest=True).select(*needed)),
-        lambda: stage(index_members(members, households, arrivals)),
+        lambda: stage(normalize_roster(rows, "upcoming", digest=True).select(*needed)),
+        lambda: stage(index_members(with_schedule(members, pulls), households, arrivals)),
         lambda: has_common_names(members),
     )
-    return merge_wave(people, households, pulls, records, common_names=common_names).households, pulls
+    waves = Waves(people, with_schedule(households, pulls, "left"), common_names=common_names)
+    waves.merge(records)
+    return waves.result().households, pulls
 
 
 def moveout_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

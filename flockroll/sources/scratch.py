@@ -63,6 +63,24 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Series:
+    """Tables of one schema that are staged one after the other, and can be read back in a single scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths, self._schema = spark, [], None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Add a table, and return it as read back."""
+        path, self._schema = scratch_folder(self._spark), rows.schema
+        rows.write.parquet(path)
+        self._paths.append(path)
+        return self._spark.read.schema(self._schema).parquet(path)
+
+    def all(self) -> DataFrame:
+        """The rows of all tables so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths)
+
+
 def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Stage rows and take aggregates over them in the same pass."""
     observation = Observation()
