@@ -9,13 +9,17 @@ names. Equal windows always meet, and the group compares real text, so no result
 Two things keep a group within memory. Prefixes are counted over the whole corpus, and lengthened where
 one would crowd its group. And of many equal stretches only the first few travel; the others are known
 to repeat the first, and go on as *echoes* without their text.
+
+Stretches are shuffled in compressed *parcels*, one for each destination of a task's load. Parcels for very
+many groups would be too small to compress. So the groups of a large corpus share *routes*, and the task
+at the end of a route sorts what it gets into its groups, without another shuffle.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise, zip_longest
-from math import ceil
+from itertools import groupby, pairwise, zip_longest
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -56,12 +60,18 @@ COUNTERS_PER_GROUP = 256
 CROWDED_SHARE = 1 / 4
 # A load reports a counter that has this many times its average.
 NOTABLE_MULTIPLE = 4
+# Parcels for this many routes compress well, and a running task sorts only a small share of the shuffle.
+MIN_ROUTES = 256
+# Sharing a route costs a second packing, which pays from this many groups on.
+MIN_GROUPS_PER_ROUTE = 4
 
 # A stretch holds the ``windows`` that begin at ``start`` in its document, and ``anchor`` is an offset in it.
 # An echo has no text. Its ``anchor`` is the start of its original in the same document, or ELSEWHERE.
 NUMBERS = ("doc_id", "start", "windows", "anchor")
 ELSEWHERE = -1
 
+PARCELS = "destination int, numbers binary, text binary"
+
 # Runs of repeated windows. A run with a ``source`` is repeated exactly where the run that starts there is.
 MARKS = "doc_id bigint, start bigint, windows bigint, source bigint"
 
@@ -86,6 +96,8 @@ class Partitioning:
     group_bytes: int = GROUP_BYTES
     counters: int = 1
     groups: int = 1
+    # A divisor of ``groups``. A group's route is the remainder of its number.
+    routes: int = 1
     # The crowded counters of each level that has been counted.
     crowded: tuple[np.ndarray, ...] = ()
 
@@ -209,18 +221,23 @@ def _drain(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return joined
 
 
-def _loads(batches: Batches, plan: Partitioning) -> Batches:
-    """The thinned stretches of a task's documents, in loads of about a group's size."""
+def _gather(batches: Iterable[pa.RecordBatch], load_bytes: int) -> Batches:
+    """Join batches until they have ``load_bytes``."""
     waiting, size = [], 0
-    for block in blocks(batches):
-        for stretches in _cut(block, plan):
-            waiting.append(stretches)
-            size += stretches.nbytes
-            if size >= plan.group_bytes:
-                size = 0
-                yield _thin(_drain(waiting))
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= load_bytes:
+            size = 0
+            yield _drain(waiting)
     if waiting:
-        yield _thin(_drain(waiting))
+        yield _drain(waiting)
+
+
+def _loads(batches: Batches, plan: Partitioning) -> Batches:
+    """The thinned stretches of a task's documents, in loads of about a group's size."""
+    stretches = (part for block in blocks(batches) for part in _cut(block, plan))
+    return map(_thin, _gather(stretches, plan.group_bytes))
 
 
 def _count_prefixes(texts: DataFrame, plan: Partitioning, crowded_bytes: float) -> tuple[int, np.ndarray]:
@@ -260,66 +277,106 @@ def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
         longest_is_crowded = (crowded // plan.counters == len(level.prefixes) - 1).any()
         if not longest_is_crowded:
             break
-    return replace(plan, groups=max(ceil(total / plan.group_bytes), tasks))
+    return _with_routes(plan, max(ceil(total / plan.group_bytes), tasks), tasks)
+
 
+def _with_routes(plan: Partitioning, groups: int, tasks: int) -> Partitioning:
+    """Give the plan at least so many groups. Routes, and groups per route, grow only with the square root."""
+    routes = max(tasks, MIN_ROUTES, isqrt(groups))
+    if groups < MIN_GROUPS_PER_ROUTE * routes:
+        return replace(plan, groups=groups, routes=groups)
+    return replace(plan, groups=routes * ceil(groups / routes), routes=routes)
 
-def _pack(load: pa.RecordBatch, groups: int) -> pa.RecordBatch:
-    """One compressed row per group. The fewer groups share a load, the better these compress."""
-    destinations = load["key"].to_numpy() % groups
-    order = np.argsort(destinations, kind="stable")
+
+def _pack(load: pa.RecordBatch, groups: int, routes: int) -> pa.RecordBatch:
+    """One parcel per route. Where groups share a route, each stretch takes its group's number along."""
+    own_groups = load["key"].to_numpy() % groups
+    destinations = own_groups % routes
+    order = np.argsort(destinations.astype(np.min_scalar_type(routes)), kind="stable")
     load, firsts = load.select([*NUMBERS, "text"]).take(order), np.flatnonzero(begins_run(destinations[order]))
     data, offsets = bytes_of(load["text"])
-    numbers = np.column_stack([*numbers_of(load), np.diff(offsets)]).view(np.uint8)
+    keys = [own_groups[order]] if routes < groups else []
+    numbers = np.column_stack([*numbers_of(load), *keys, np.diff(offsets)]).view(np.uint8)
     parts = list(pairwise([*firsts, len(order)]))
     compress = zstandard.ZstdCompressor(level=2).compress
     return pa.record_batch(
         {
-            "group": destinations[order[firsts]].astype(np.int32),
+            "destination": destinations[order[firsts]].astype(np.int32),
             "numbers": pa.array([compress(numbers[start:end].T.tobytes()) for start, end in parts], pa.binary()),
             "text": pa.array([compress(data[offsets[start] : offsets[end]]) for start, end in parts], pa.binary()),
         }
     )
 
 
-def _unpack(parcels: pa.RecordBatch) -> pa.RecordBatch:
+def _unpack(batches: Batches, group_bytes: int, names: tuple[str, ...] = NUMBERS) -> Batches:
+    """The stretches in parcels, a small part of a group at a time."""
     decompress = zstandard.ZstdDecompressor().decompress
-    numbers, texts = (map(decompress, parcels[name].to_numpy(zero_copy_only=False)) for name in ("numbers", "text"))
-    by_byte = np.hstack([np.frombuffer(part, np.uint8).reshape(8 * (len(NUMBERS) + 1), -1) for part in numbers])
-    *columns, sizes = np.ascontiguousarray(by_byte.T).view(np.int64).T
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    return pa.record_batch(dict(zip(NUMBERS, columns)) | {"text": strings_of(data, offsets_of(sizes))})
+    for parcels in blocks(batches, group_bytes // 128 + 1):
+        numbers, texts = (map(decompress, parcels[name].to_numpy(zero_copy_only=False)) for name in ("numbers", "text"))
+        by_byte = np.hstack([np.frombuffer(part, np.uint8).reshape(8 * (len(names) + 1), -1) for part in numbers])
+        *columns, sizes = np.ascontiguousarray(by_byte.T).view(np.int64).T
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        yield pa.record_batch(dict(zip(names, columns)) | {"text": strings_of(data, offsets_of(sizes))})
+
+
+def _by_destination(batches: Batches) -> Iterator[Batches]:
+    """Divide a stream of sorted parcels into one stream per destination."""
+
+    def runs(parcels: pa.RecordBatch) -> Batches:
+        firsts = np.flatnonzero(begins_run(parcels["destination"].to_numpy()))
+        return (parcels[start:end] for start, end in pairwise([*firsts, len(parcels)]))
+
+    parts = (run for parcels in batches for run in runs(parcels))
+    return (own for _, own in groupby(parts, lambda run: run["destination"][0].as_py()))
 
 
 def _receive(batches: Batches, group_bytes: int) -> pa.RecordBatch:
     """A group's stretches. One that very many tasks have sent is thinned again on the way in."""
     received, room = [], 2 * group_bytes
-    for parcels in blocks(batches, group_bytes // 128 + 1):
-        received.append(_unpack(parcels))
-        room -= received[-1].nbytes
+    for stretches in _unpack(batches, group_bytes):
+        received.append(stretches)
+        room -= stretches.nbytes
         if room < 0:
             received = [_thin(_drain(received))]
             room = max(group_bytes, received[0].nbytes)
     return pa.concat_batches(received)
 
 
+def _deliver(texts: DataFrame, plan: Partitioning) -> DataFrame:
+    """The parcels of all groups, those of one group side by side in one partition."""
+
+    def send(batches: Batches) -> Batches:
+        return map(partial(_pack, groups=plan.groups, routes=plan.routes), _loads(batches, plan))
+
+    def repack(batches: Batches) -> Batches:
+        loads = _gather(_unpack(batches, plan.group_bytes, (*NUMBERS, "key")), plan.group_bytes)
+        return map(partial(_pack, groups=plan.groups, routes=plan.groups), loads)
+
+    # Which copies become echoes depends on the order of the rows, and a task that is run again must send the same.
+    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
+    if plan.routes < plan.groups:
+        arrived = parcels.repartitionById(plan.routes, "destination").mapInArrow(repack, PARCELS)
+    else:
+        arrived = parcels.repartitionById(task_count(texts.sparkSession), "destination")
+    return arrived.sortWithinPartitions("destination")
+
+
 def _mark_repeats(texts: DataFrame, plan: Partitioning, find: Finder) -> DataFrame:
     """Send every stretch to its group, and have ``find`` mark the repeated windows there."""
     names = ["doc_id", "start", "windows", "source"]
 
-    def send(batches: Batches) -> Batches:
-        return map(partial(_pack, groups=plan.groups), _loads(batches, plan))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = _receive(batches, plan.group_bytes)
+    def search_group(parcels: Batches) -> Batches:
+        stretches = _receive(parcels, plan.group_bytes)
         is_echo = _text_sizes(stretches) == 0
         yield pa.record_batch(numbers_of(stretches.filter(is_echo)), names)
         stretches = stretches.filter(~is_echo)
         for doc_ids, starts, windows in find(stretches) if len(stretches) else ():
             yield pa.record_batch([doc_ids, starts, windows, np.full(len(starts), ELSEWHERE)], names)
 
-    # Which copies become echoes depends on the order of the rows, and a task that is run again must send the same.
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, "group int, numbers binary, text binary")
-    return parcels.repartitionById(task_count(texts.sparkSession), "group").groupBy("group").applyInArrow(search, MARKS)
+    def search(batches: Batches) -> Batches:
+        return (marks for parcels in _by_destination(batches) for marks in search_group(parcels))
+
+    return _deliver(texts, plan).mapInArrow(search, MARKS)
 
 
 def window_runs(stretches: pa.RecordBatch, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 from random import Random
@@ -91,6 +92,21 @@ def test_tiny_groups_lengthen_prefixes_and_change_nothing(spark, kind):
     assert keyed(remove(documents(spark, texts), group_bytes=3000), "doc_id") == plain(texts, width)
 
 
+@pytest.mark.parametrize("kind", REMOVERS)
+def test_groups_that_share_routes_change_nothing(spark, kind, monkeypatch):
+    monkeypatch.setattr(stretches, "_with_routes", lambda plan, *_: replace(plan, groups=60, routes=5))
+    remove, plain, width = REMOVERS[kind]
+    texts = repetitive_texts(6)
+    assert keyed(remove(documents(spark, texts), group_bytes=20_000), "doc_id") == plain(texts, width)
+
+
+@given(st.integers(1, 10**8), st.integers(1, 8000))
+def test_no_load_is_divided_into_very_many_parcels(groups, tasks):
+    plan = stretches._with_routes(stretches.Partitioning(Sequence, 50, ()), groups, tasks)
+    assert groups <= plan.groups <= 1.25 * groups and plan.groups % plan.routes == 0
+    assert plan.routes <= 4 * max(tasks, 256, groups**0.5) and plan.groups // plan.routes <= groups**0.5 + 2
+
+
 @pytest.mark.parametrize("kind", REMOVERS)
 def test_very_long_and_periodic_texts(spark, kind):
     remove, plain, width = REMOVERS[kind]
