@@ -9,41 +9,35 @@ come back as text, and parsing that is left to the same expressions as for every
 import posixpath
 import re
 from collections.abc import Iterator
-from datetime import date, timedelta
 from functools import partial
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring
+from xml.sax.saxutils import escape
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flockroll.schemas import CELL_HEADERS
 from flockroll.session import task_count
+from flockroll.sources.sheet_cells import decode_pieces
 from flockroll.sources.task_files import among_files, any_case, list_files, open_location
 
 PIECE_BYTES = 256 << 10
 
-# A piece of a sheet, with all that is needed to decode it: the shared texts that it uses, the
-# styles that mark dates, and the column of each export cell.
+# A piece of a sheet, with all that is needed to decode it.
 PIECE_SCHEMA = pa.schema(
     {
         "file": pa.string(),
         "sheet": pa.string(),
         "row_numbers": pa.list_(pa.int64()),
-        "xml": pa.binary(),
-        "texts": pa.map_(pa.int64(), pa.string()),
+        "xml": pa.string(),
         "date_styles": pa.list_(pa.string()),
         "from_1904": pa.bool_(),
-        "columns": pa.list_(pa.int64()),
+        "header": pa.string(),
         "header_row": pa.int64(),
     }
 )
-ROW_SCHEMA = pa.schema(
-    {"file": pa.string(), "sheet": pa.string(), "has_name_column": pa.bool_(), "sheet_row": pa.int64()}
-    | dict.fromkeys(CELL_HEADERS, pa.string())
-)
 
 # A sheet's name, a pattern for the names of any number of sheets, or None for the active sheet.
 SheetChoice = str | re.Pattern | None
@@ -52,9 +46,8 @@ SheetChoice = str | re.Pattern | None
 DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
-_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _ROW_NUMBER = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
-_SHARED_TEXT = re.compile(rb"""t=["']s["'][^>]*>\s*<(?:\w+:)?v>\s*(\d+)""")
+_SHARED_TEXT = re.compile(rb"""(t=["']s["'][^>]*>\s*<(?:\w+:)?v>)\s*(\d+)\s*""")
 
 
 def _cut(stream: IO[bytes], path: list[str], piece_bytes: int) -> Iterator[bytes]:
@@ -75,63 +68,13 @@ def _cut(stream: IO[bytes], path: list[str], piece_bytes: int) -> Iterator[bytes
     yield head + text
 
 
-def _text(item: Element) -> str:
-    """The text of a string item, joined over its formatted runs and without phonetic hints."""
-    if len(item) == 1 and not len(item[0]):
-        text = item[0].text or ""
-    else:
-        text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+def _text(item: Element) -> bytes:
+    """A shared text as XML content, joined over its formatted runs and without phonetic hints."""
+    runs = item if len(item) == 1 and not len(item[0]) else item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return escape("".join(run.text or "" for run in runs), {"\r": "&#13;"}).encode()
 
 
-def _column_number(cell_name: str) -> int:
-    number = 0
-    for letter in cell_name.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _day(serial: int, from_1904: bool) -> date:
-    """The 1900 system counts a 29 February 1900 that never was, as its day 60."""
-    start = date(1904, 1, 1) if from_1904 else date(1899, 12, 31 if serial < 60 else 30)
-    return start + timedelta(serial)
-
-
-def _value(cell: Element, namespace: str, piece: dict) -> str | None:
-    """A cell's stored value as the text that a CSV export would hold."""
-    kind = cell.get("t", "n")
-    stored = cell.find(namespace + ("is" if kind == "inlineStr" else "v"))
-    if stored is None or kind == "e":
-        return None
-    if kind == "inlineStr":
-        return _text(stored)
-    if not stored.text or kind == "str":
-        return stored.text
-    if kind == "s":
-        return piece["texts"][int(stored.text)]
-    if kind == "d":
-        return stored.text.partition("T")[0]
-    if kind == "b":
-        return str(stored.text == "1")
-    number = float(stored.text)
-    if cell.get("s") in piece["date_styles"]:
-        return _day(int(number), piece["from_1904"]).isoformat()
-    return str(int(number)) if number.is_integer() else repr(number)
-
-
-def _rows(piece: dict) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """Each row's number with its values by column number. A cell without an address follows the one before."""
-    sheet = fromstring(piece["xml"])
-    namespace = sheet.tag.removesuffix("worksheet")
-    for number, row in zip(piece["row_numbers"], sheet.iter(f"{namespace}row")):
-        column, values = 0, {}
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            values[column] = _value(cell, namespace, piece)
-        yield number, values
-
-
-def _shared_texts(archive: ZipFile) -> list[str]:
+def _shared_texts(archive: ZipFile) -> list[bytes]:
     if "xl/sharedStrings.xml" not in archive.namelist():
         return []
     with archive.open("xl/sharedStrings.xml") as stream:
@@ -163,18 +106,18 @@ def _sheet_parts(archive: ZipFile, book: Element, choice: SheetChoice) -> Iterat
         yield name, posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
 
 
-def _sheet_pieces(stream: IO[bytes], texts: list[str], common: dict, piece_bytes: int) -> Iterator[dict]:
-    """The pieces of one sheet. Only its header row is decoded here."""
+def _sheet_pieces(stream: IO[bytes], texts: list[bytes], common: dict, piece_bytes: int) -> Iterator[dict]:
+    """The pieces of one sheet, with their shared texts written into them and their line ends as XML defines them."""
     number = 0
     for xml in _cut(stream, ["worksheet", "sheetData", "row"], piece_bytes):
+        if not xml.rstrip().endswith(b"worksheet>"):
+            raise SyntaxError("the sheet is cut short")
         numbers = [number := int(given or number + 1) for given in _ROW_NUMBER.findall(xml)]
-        used = {index: texts[index] for index in map(int, set(_SHARED_TEXT.findall(xml)))}
-        piece = {"row_numbers": numbers, "xml": xml, "texts": used}
-        if "columns" not in common:
-            common["header_row"], headers = next(_rows(common | piece))
-            by_header = {(header or "").strip(): column for column, header in headers.items()}
-            common["columns"] = [by_header.get(header) for header in CELL_HEADERS.values()]
-        yield common | piece
+        xml = xml.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+        xml = _SHARED_TEXT.sub(lambda found: found[1] + texts[int(found[2])], xml)
+        if "header" not in common:
+            common["header_row"], common["header"] = numbers[0], _ROW_NUMBER.split(xml, 2)[2]
+        yield common | {"row_numbers": numbers, "xml": xml}
 
 
 def _pieces(archive: ZipFile, choice: SheetChoice, piece_bytes: int) -> Iterator[dict]:
@@ -197,21 +140,6 @@ def _unpack(sheet: SheetChoice, piece_bytes: int, listings: Iterator[pa.RecordBa
             raise ValueError(f"Cannot read sheet {sheet or '(active)'} of {uri}: {error!r}") from error
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        has_names = dict(zip(CELL_HEADERS, piece["columns"]))["full_name"] is not None
-        try:
-            rows = [
-                (piece["file"], piece["sheet"], has_names, number, *map(values.get, piece["columns"]))
-                for number, values in _rows(piece | {"texts": dict(piece["texts"])})
-                if number != piece["header_row"]
-            ]
-        except (LookupError, OverflowError, SyntaxError, ValueError) as error:
-            raise ValueError(f"Cannot read the cells of {piece['file']}: {error!r}") from error
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=ROW_SCHEMA)
-
-
 def read_workbooks(
     spark: SparkSession,
     folder: str,
@@ -230,5 +158,5 @@ def read_workbooks(
         .repartition(task_count(spark), "path")
         .mapInArrow(partial(_unpack, sheet, piece_bytes), from_arrow_schema(PIECE_SCHEMA))
         .repartition(task_count(spark), "file", "sheet", "row_numbers")
-        .mapInArrow(_decode, from_arrow_schema(ROW_SCHEMA))
+        .transform(decode_pieces)
     )

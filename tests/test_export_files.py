@@ -75,7 +75,7 @@ def test_a_csv_file_that_was_cut_short_is_not_published(spark, tmp_path, output_
     assert Warehouse(spark, output_dir).version == 0
 
 
-def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old", "New")) -> None:
+def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old", "New"), active: str = "") -> None:
     def inline(text: str, address: str = "") -> str:
         return f'<c {address} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -97,7 +97,7 @@ def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old
             <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>
             <xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
         "old.xml": f"<worksheet {MAIN}><sheetData>{header}<row>{inline('Old, Al')}</row></sheetData></worksheet>",
-        "new.xml": f"<worksheet {MAIN}><sheetData>{header}{newest}</sheetData></worksheet>",
+        "new.xml": active or f"<worksheet {MAIN}><sheetData>{header}{newest}</sheetData></worksheet>",
     }
     with ZipFile(path, "w") as archive:
         for name, content in parts.items():
@@ -119,6 +119,45 @@ def test_a_cells_type_does_not_change_its_value(spark, tmp_path):
     assert keyed(shown.where("unit_id = 8"), "sheet_row", "birth_date") == {2: date(2015, 3, 8), 7: day}
 
 
+def prefixed_sheet(cells: list[str]) -> str:
+    """An indented sheet with a namespace prefix, which has a full name in column AB of each row."""
+    rows = (
+        f'<x:row>\n <x:c r="A{number}" s="1"/>\n <x:c r="AB{number}" {cell}\n </x:c>\n</x:row>'
+        for number, cell in enumerate(['t="str"><x:v>Full Name</x:v>', *cells], 1)
+    )
+    parts = f'<x:cols><x:col min="1"/></x:cols><x:sheetData>{"".join(rows)}<x:row/></x:sheetData><x:rowBreaks/>'
+    return f"<x:worksheet {MAIN.replace('=', ':x=')}>{parts}<x:oddHeader>Page</x:oddHeader></x:worksheet>"
+
+
+def test_every_way_to_spell_a_cell_is_read(spark, tmp_path):
+    runs = "<x:r><x:rPr><x:vertAlign/></x:rPr><x:t>a </x:t></x:r>\n <x:r><x:t/><x:t>b</x:t></x:r>"
+    cells = {
+        f't="inlineStr">\n <x:is>{runs}<x:rPh sb="0"><x:t>hint</x:t></x:rPh></x:is>': "a b",
+        "t='inlineStr'><x:is><x:t xml:space='preserve'> </x:t></x:is>": " ",
+        't="str"><x:f>A1&amp;"x"</x:f><x:v>&lt;&#233;&#x20BB7;&amp;lt;&apos;&quot;></x:v>': "<é𠮷&lt;'\">",
+        't="str"><x:v>a<![CDATA[<b>&amp;]]>\r\n$1\\</x:v>': "a<b>&amp;\n$1\\",
+        't="inlineStr"><x:is><x:t>_xD842__xDFB7_ _x_ x_x0000_</x:t></x:is>': "𠮷 _x_ x\0",
+        f't="str"><x:v>{"long &amp; " * 5000}</x:v>': "long & " * 5000,
+        't="s">\n <x:v> 0 </x:v>': "Test, Pat",
+        't="b"><x:v>1</x:v>': "True",
+        "><x:v>1.23456785E7</x:v>": "12345678.5",
+        "><x:v>0</x:v>": "0",
+        's="1"><x:v>59</x:v>': "1900-02-28",
+        "><x:v/>": None,
+    }
+    write_workbook(tmp_path / "7.xlsx", active=prefixed_sheet(list(cells)))
+    found = keyed(read_workbooks(spark, str(tmp_path), piece_bytes=400), "sheet_row", "full_name")
+    assert found == dict(enumerate([*cells.values(), None], 2))
+
+
+@pytest.mark.parametrize("end, complaint", [(None, "Cannot read the number five in .*7.xlsx"), (-90, "cut short")])
+def test_a_damaged_sheet_fails_the_job(spark, tmp_path, end, complaint):
+    # The damage is made up for the test.
+    write_workbook(tmp_path / "7.xlsx", active=prefixed_sheet(["><x:v>five</x:v>"])[:end])
+    with pytest.raises(Exception, match=complaint):
+        rows_of(read_workbooks(spark, str(tmp_path)))
+
+
 def test_a_sheet_is_decoded_in_pieces_by_several_tasks(spark, tmp_path):
     write_workbook(tmp_path / "7.xlsx")
     whole, in_pieces = read_workbooks(spark, str(tmp_path)), read_workbooks(spark, str(tmp_path), piece_bytes=16)
