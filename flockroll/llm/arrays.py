@@ -49,6 +49,19 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[begins_run(values)]
 
 
+def count_per_row(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count 32-bit values that each belong to one of ``size`` rows: the rows' offsets, their values and the counts."""
+    pairs = np.sort(rows << 32 | values)
+    firsts = np.flatnonzero(begins_run(pairs))
+    offsets = np.searchsorted(pairs[firsts] >> 32, np.arange(size + 1))
+    return offsets, pairs[firsts] & (2**32 - 1), np.diff(firsts, append=len(pairs))
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def batches_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges of about ``limit`` in total size. No item is divided."""
     begins = np.flatnonzero(begins_run(offsets_of(sizes)[:-1] // limit))
@@ -89,6 +102,11 @@ def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A list for each pair of neighbouring offsets."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Copy byte ranges, which may overlap, into an array of strings."""
     if not len(starts):

@@ -31,6 +31,8 @@ def word_rule(separators: bytes, lower_case: bool = False) -> bytes:
 
 
 PLAIN_WORDS = word_rule(WHITE_SPACE)
+# Runs of letters, digits and anything beyond ASCII.
+ALPHANUMERIC_WORDS = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)
 
 
 class Sequence:
@@ -51,6 +53,10 @@ class Sequence:
         """The number of symbols in each text."""
         return np.diff(self.bounds)
 
+    def rows(self) -> np.ndarray:
+        """The text that each symbol belongs to."""
+        return np.repeat(np.arange(len(self.bounds) - 1), self.lengths())
+
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of the given ranges of symbols."""
         return substrings(self.data, self.byte_offsets(starts), self.byte_offsets(ends))

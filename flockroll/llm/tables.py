@@ -1,8 +1,9 @@
 """Reading the corpus tables, and handing their texts to tasks in blocks of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,30 @@ class _WithItsCode:
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class, which executors need not have installed."""
     return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+@contextmanager
+def lent(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share an object until the block ends. What is computed from it must be settled or collected inside."""
+    shared = share(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def measured_parts(rows: DataFrame, keys: Sequence[str], size: Column, part_bytes: int) -> list[DataFrame]:
+    """Divide rows with unique ``keys`` into one or more parts that are small enough to broadcast.
+
+    Each part has been measured: beside its largest row, its ``size`` adds up to at most ``part_bytes``.
+    """
+    count = ceil((rows.agg(F.sum(size)).first()[0] or 1) / part_bytes)
+    if count == 1:
+        return [rows]
+    rows = settle(rows)
+    while True:
+        number = F.pmod(F.xxhash64(*keys), F.lit(count))
+        sizes = dict(rows.groupBy(number).agg(F.sum(size) - F.max(size)).collect())
+        if max(sizes.values()) <= part_bytes:
+            return [rows.where(number == part) for part in sorted(sizes)]
+        count += ceil(count / 8)
