@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.llm.decontamination import find_contamination
+from flockroll.llm.lexical_search import rank_documents
 from flockroll.llm.line_dedup import remove_repeated_lines
 from flockroll.llm.packing import Limits, pack_examples
+from flockroll.llm.periodic_runs import collapse_runs
+from flockroll.llm.quality import train_quality_model
 from flockroll.llm.secret_scan import KNOWN_FORMS, RANDOM, describe_spans, find_secrets
 from flockroll.llm.simhash import near_duplicate_groups
 from flockroll.llm.substring_dedup import remove_repeated_passages
@@ -25,6 +28,7 @@ from flockroll.sources.scratch import new_folder
 from flockroll.vocabulary import REPORT_DATE
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 # The columns of a packed piece that training needs beyond its place.
 TOKENS = ("loss_tokens", "ids")
@@ -128,3 +132,30 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     known = describe_spans(F.filter("spans", lambda span: span["kind"] != RANDOM))
     everything = describe_spans(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(known, 256).alias("base_sha256"), everything.alias("spans"))
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 score (k1 = 0.8, b = 0.9)."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=10, k1_tenths=8, b_percent=90)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score all documents with a model that has not seen the labels of a held-out fifth.
+
+    Of the metadata it knows only the recorded length, so that it cannot learn to favour a language or a source.
+    """
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = train_quality_model(docs, labels.where(~is_held_out), metadata=["n_chars"]).score(docs)
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether its label was held out from training."""
+    return judge_quality(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of at least 24 words and three periods, and its text with each said only once."""
+    return collapse_runs(read_corpus_table(spark, data_dir, "documents"), min_words=24, min_repeats=3)

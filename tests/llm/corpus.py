@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
-    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "labels": {"doc_id": "int64", "toxic": "int32", "quality": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32())},
@@ -20,6 +20,7 @@ ODD_TEXTS += ["Ünï\u00a0cödé İ ſ K 😀 漢字 \x00 \x85\u2028 end"]
 
 # Names that the operators use for columns of their own.
 STRAY_COLUMNS = "count digest fingerprint lines line_no prompt repeated rest row score spans toxic vector a.b".split()
+STRAY_COLUMNS += "features metadata n_terms quality rank runs shard terms".split()
 
 
 def table(name: str, rows: list[tuple]) -> pa.Table:

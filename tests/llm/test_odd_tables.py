@@ -23,6 +23,9 @@ REPORTS = [
     queries.suffix_array_dedup,
     queries.exact_top_k,
     queries.secret_scan,
+    queries.lexical_search,
+    queries.quality_scores,
+    queries.collapsed_runs,
 ]
 
 
@@ -32,7 +35,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     texts = list(enumerate([prose(Random(1), 60)] * 2 + ODD_TEXTS))
     clean = {
         "documents": texts,
-        "labels": [(0, 1), (3, 0), (5, 0)],
+        "labels": [(0, 1, 1), (3, 0, 1), (5, 0, 0)],
         "benchmark": texts[:1],
         "pages": [(doc_id, None, text) for doc_id, text in texts],
         "embeddings": [(vec_id, [vec_id / 8, 1.0]) for vec_id in range(8)],
