@@ -43,3 +43,13 @@ def haversine_m(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, l
     east = F.sin(F.radians(column(lon_b) - column(lon_a)) / 2)
     half_chord_squared = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half_chord_squared, F.lit(1.0))))
+
+
+def arc_m(chord: ColumnOrName) -> Column:
+    """The great-circle distance between two points that a straight line of this length joins."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(column(chord) / (2 * EARTH_RADIUS_M), F.lit(1.0)))
+
+
+def millimetres(metres: ColumnOrName) -> Column:
+    """A distance rounded to whole millimetres, so that noise in its last digits does not decide a ranking."""
+    return F.floor(column(metres) * 1000 + 0.5)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flockroll.functions.values import ColumnOrName
+from flockroll.functions.values import ColumnOrName, column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -30,3 +30,22 @@ def json_flags(text: ColumnOrName, *fields: str) -> Column:
 def json_list(text: ColumnOrName, element: str = "string") -> Column:
     """A JSON array as a typed list, ready for ``explode`` or, with struct elements, ``inline``."""
     return F.from_json(text, f"array<{element}>", STRICT_JSON)
+
+
+def json_value(text: ColumnOrName) -> Column:
+    """JSON of any shape as a VARIANT; null unless ``text`` is exactly one value, which is tested as in ``json_object``."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.body", "variant"))
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """JSON's name for the type of a VARIANT: object, array, string, number, boolean or null."""
+    value, scalar = column(value), F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), "null")
+        .when(value.try_cast("map<string, variant>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .when(scalar.isin("STRING", "BOOLEAN"), F.lower(scalar))
+        .otherwise("number")
+    )

@@ -34,13 +34,14 @@ def contains_text(text: ColumnOrName, needle: str) -> Column:
     return F.contains(F.lower(text), F.lit(needle.lower()))
 
 
-def _literal(value: str | int) -> str:
+def sql_literal(value: str | int) -> str:
+    """A constant as SQL text."""
     return str(value) if isinstance(value, int) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def sql_list(values: Iterable[str | int]) -> str:
     """Constants as a SQL list in parentheses, to follow ``IN``, ``array`` or ``map``."""
-    return f"({', '.join(map(_literal, values))})"
+    return f"({', '.join(map(sql_literal, values))})"
 
 
 def translate(value: ColumnOrName, table: Mapping[str, str | int]) -> Column:

@@ -30,7 +30,8 @@ from flockroll.vocabulary import (
 DEFAULT_PRIORITY = "Medium"
 DEFAULT_SENSITIVITY = "ward_council"
 
-# What the payload of a new visit, and of a new task or calling, may hold.
+# What the payload of a new Friend, of a new visit, and of a new task or calling, may hold.
+FRIEND_FIELDS = ("full_name", "preferred_name", "gender", *CONTACT_FIELDS)
 _PEOPLE = ("member_id", "assigned_to")
 _FOLLOW_UP = ("follow_up_required", "follow_up_description", *_PEOPLE)
 VISIT_FIELDS = ("visit_title", "visit_type", "visit_date", "summary", "attendee_ids", "sensitivity", *_FOLLOW_UP)
@@ -62,7 +63,7 @@ def _only_if(judged: DataFrame, condition: str, **values: str) -> DataFrame:
 
 def judge_new_friends(requests: DataFrame, users: DataFrame, households: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Let the office roles add Friends. One who joins a household shares its address; others are geocoded."""
-    parsed = _with_payload(requests, "full_name", "preferred_name", "gender", *CONTACT_FIELDS)
+    parsed = _with_payload(requests, *FRIEND_FIELDS)
     judged = require(
         with_target(with_actor(parsed, users), households),
         "added",

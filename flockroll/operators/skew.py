@@ -8,7 +8,7 @@ is safe, and otherwise one that spreads a group over many tasks. Both give the s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName
@@ -105,6 +105,27 @@ def with_previous(
     return join_null_safe(numbered, shifted, [*keys, "_number"], "left").drop("_number")
 
 
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], hot: bool | None = None
+) -> DataFrame:
+    """Fill each null in the ``values`` columns with the last value that its group had before it.
+
+    A group that is too large is sorted into ranges, and each range starts from what the earlier ones ended with.
+    """
+
+    def last_known(name: str, group: Sequence[str], by: Sequence[str], end: int = Window.currentRow) -> Column:
+        return F.last(name, True).over(Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, end))
+
+    if not (has_hot_group(rows, keys) if hot is None else hot):
+        return rows.withColumns({name: last_known(name, keys, order) for name in values})
+    ranged, part = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())), [*keys, "_range"]
+    ends = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in values)
+    starts = F.struct(*(last_known(name, keys, ["_range"], -1).alias(name) for name in values)).alias("_start")
+    started = join_null_safe(ranged, ranged.groupBy(*part).agg(*ends).select(*part, starts), part)
+    filled = {name: F.coalesce(last_known(name, part, order), F.col("_start")[name]) for name in values}
+    return started.withColumns(filled).drop("_range", "_start")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: bool = False) -> DataFrame:
     """Inner join on keys that both sides may repeat, with large products shared among tasks.
 

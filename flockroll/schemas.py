@@ -165,6 +165,9 @@ FORM_TABLES: dict[str, Columns] = {
 _REQUEST_SUMMARY = """source, request_id bigint, unit_id bigint, requested_at timestamp, actor_id, request_type,
     target_table, target_id, field_name, new_value, payload"""
 
+# The export rows that have passed the gate. They are only ever added to, and their files stay where they are.
+GATED_TABLES: dict[str, Columns] = dict.fromkeys(("released_exports", "late_exports"), INPUT_TABLES["roster_exports"])
+
 # What the jobs remember between runs, so that they do no work twice. These start out empty.
 LOG_TABLES: dict[str, Columns] = {
     "pull_log": _columns(
@@ -178,6 +181,16 @@ LOG_TABLES: dict[str, Columns] = {
     "presence_state": _columns("unit_id bigint, full_name, last_seen_at timestamp, is_missing boolean"),
     "presence_checks": _columns("unit_id bigint, pull_ts timestamp, rows_read bigint"),
     "presence_events": _columns("unit_id bigint, full_name, pull_ts timestamp, event, last_seen_at timestamp"),
+    "pull_files": _columns("unit_id bigint, pull_ts timestamp, file"),
+    "held_files": _columns("unit_id bigint, pull_ts timestamp, file, last_at timestamp"),
+    "deliveries": _columns(
+        """unit_id bigint, pull_ts timestamp, delivery_no int, opened_at timestamp, closed_at timestamp,
+        row_count bigint, outcome"""
+    ),
+    **GATED_TABLES,
+    "silence_events": _columns("unit_id bigint, event_at timestamp, event, last_heard_at timestamp"),
+    "silence_clock": _columns("heard_at timestamp"),
+    "unpinned_households": _columns("id, unit_id bigint, address, city, state, zip, updated_at timestamp"),
     "visit_totals": _columns("id, visit_count bigint, last_visit_date date"),
     "current_contacts": _columns(
         """unit_id bigint, member_id, field_name, request_id bigint, requested_at timestamp, current_value,

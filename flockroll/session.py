@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs run best under."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results depend on none of these, so a session built elsewhere works too.
@@ -12,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Each wave of a backfill repeats the generated code of the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams keep state without a watermark, so it must be free to outgrow the heap.
+    # Most streams keep their state for good, so it must be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,3 +37,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def task_count(spark: SparkSession) -> int:
     """How many tasks should share work that costs far more than the size of its input suggests."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield

@@ -1,6 +1,7 @@
 """Dealing files to tasks and opening them there, for the formats and copies that Spark has no reader or writer for."""
 
-from urllib.parse import quote
+import re
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ def any_case(*extensions: str) -> str:
     return f"*.{{{','.join(spelt)}}}"
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str | list[str], pattern: str) -> DataFrame:
     """The files under a folder whose name fits a glob: the ``path`` to open, and the ``file`` as scans name it."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     return listing.selectExpr("path", "_metadata.file_path AS file")
@@ -28,6 +29,15 @@ def among_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return rows if files is None else skew_join(rows, files, ["file"], "left_semi")
 
 
+def paths_to_scan(files: DataFrame) -> list[str]:
+    """Each different ``file`` as the path that makes a reader open just that one.
+
+    Spark plans every scan from a list of its files, and this list is shorter than that of the whole folder.
+    """
+    names = files.select("file").distinct().toArrow()["file"].to_pylist()
+    return sorted(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in names)
+
+
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a full Hadoop address such as ``hdfs://host/data``."""
     scheme, _, rest = uri.partition(":")

@@ -10,7 +10,8 @@ or none, and a job that stops halfway has changed nothing::
         00000001-<attempt>/visits/bucket_of_64=17/part-....parquet
 
 A large table is kept in buckets of units, a folder each. A change to some units rewrites their
-buckets, and the manifest goes on listing the folders of all others.
+buckets, and the manifest goes on listing the folders of all others. A table may instead be given a
+``Layout`` for joins, which the manifest records and all later versions keep.
 
 One job at a time may publish to a folder.
 """
@@ -29,9 +30,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flockroll.operators.sizes import source_bytes
-from flockroll.schemas import FORM_TABLES, INPUT_TABLES, LOG_TABLES, NOTE_TABLES, STORED_TABLES, TABLES, Columns, ddl
+from flockroll.schemas import (
+    FORM_TABLES,
+    GATED_TABLES,
+    INPUT_TABLES,
+    LOG_TABLES,
+    NOTE_TABLES,
+    STORED_TABLES,
+    TABLES,
+    Columns,
+    ddl,
+)
+from flockroll.session import task_count
 from flockroll.sources.folders import Folder
+from flockroll.sources.layout import Layout
 from flockroll.sources.scratch import new_folder, side_by_side
+from flockroll.sources.task_files import paths_to_scan
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +86,10 @@ def _plain_folder(spark: SparkSession, data_dir: str) -> dict:
 
 
 def _open(spark: SparkSession, name: str, entry: dict) -> DataFrame:
-    schema = ddl(TABLES[name]) if name in TABLES else StructType.fromJson(entry["schema"])
+    schema = ddl(TABLES[name]) if name in TABLES and "selected_from" not in entry else StructType.fromJson(entry["schema"])
+    # Rows that were appended lie outside the buckets until the table is next rewritten.
+    if "layout" in entry and len(entry["paths"]) == 1:
+        return Layout(*entry["layout"]).read(spark, schema if name in TABLES else schema.toDDL(), *entry["paths"])
     return spark.read.schema(schema).format(entry["format"]).load(entry["paths"])
 
 
@@ -110,12 +127,18 @@ def in_buckets(rows: DataFrame, key: str = "unit_id") -> Part:
     return Part(rows, key, buckets=min(1 << (source_bytes(rows) // bucket_bytes).bit_length(), MAX_BUCKETS))
 
 
+def layout_for(rows: DataFrame, keys: Sequence[str], buckets: int | None = None) -> Layout:
+    """A layout that suits the size of ``rows``. With fewer buckets than a shuffle has tasks, Spark may ignore it."""
+    return Layout(keys, buckets or max(in_buckets(rows).buckets, task_count(rows.sparkSession)))
+
+
 class Warehouse:
     """The tables of ``data_dir`` as the versions published in ``output_dir`` have left them.
 
     ``data_dir`` holds one ``<table>.parquet`` file or folder per table, or is the output folder of
     earlier jobs. Exports, requests and the gazetteer always come from it. Without ``output_dir``,
-    versions go to a new folder under ``spark.checkpoint.dir``.
+    versions go to a new folder under ``spark.checkpoint.dir``. If ``data_dir`` is the output folder of
+    the pull gate, its exports are those that the gate has released.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -132,6 +155,9 @@ class Warehouse:
         inputs = INPUT_TABLES | FORM_TABLES
         self._tables = {name: entry for name, entry in current["tables"].items() if name not in inputs}
         self._tables |= {name: entry for name, entry in source["tables"].items() if name in inputs}
+        self.is_behind_gate = "held_files" in source["tables"]
+        if self.is_behind_gate:
+            self._tables["roster_exports"] = source["tables"].get("released_exports", {"format": "parquet", "paths": []})
 
     @property
     def root(self) -> str:
@@ -151,6 +177,11 @@ class Warehouse:
         """The version that last wrote to a table; 0 if none has."""
         return self._tables.get(name, {}).get("version", 0)
 
+    def layout(self, name: str) -> Layout | None:
+        """The layout for joins that a table is kept in, if it has one."""
+        entry = self._tables.get(name, {})
+        return Layout(*entry["layout"]) if "layout" in entry else None
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows, read with its fixed schema."""
         if self.has(name):
@@ -159,6 +190,16 @@ class Warehouse:
             return empty_table(self.spark, TABLES[name])
         raise KeyError(f"No table {name!r} has been published; there are {sorted(self._tables)}")
 
+    def read_files(self, name: str, files: DataFrame) -> DataFrame:
+        """The rows in some ``files`` of a table, each with its ``file``. No other file is opened."""
+        paths, (root, *others) = paths_to_scan(files), self.paths(name) or [""]
+        if not paths:
+            return empty_table(self.spark, TABLES[name] | {"file": "string"})
+        # Columns may be spelt out in the names of the table's subfolders.
+        options = {"basePath": root} if not others and paths[0].startswith(f"{root}/") else {}
+        rows = self.spark.read.load(paths, "parquet", ddl(TABLES[name]), **options)
+        return rows.selectExpr(*TABLES[name], "_metadata.file_path AS file")
+
     def part(self, name: str, touched: DataFrame, key: str = "unit_id") -> Part:
         """The folders of a table that may hold a ``key`` that ``touched`` has. Use one key per table.
 
@@ -208,12 +249,13 @@ class Warehouse:
     def with_inputs(self, selections: Tables, folder: str) -> str:
         """Make ``folder`` a data folder like this one, but with only the given rows of some input tables.
 
-        Versions that jobs publish from it go on naming the whole tables, so it may be removed afterwards.
+        The rows keep any further columns. Versions that jobs publish from the folder go on naming the whole
+        tables, so it may be removed afterwards.
         """
         draft = Warehouse(self.spark, self._data_dir, folder).draft()
         draft.write(selections)
-        for name in selections:
-            draft.tables[name]["selected_from"] = self._tables.get(name)
+        for name, rows in selections.items():
+            draft.tables[name] |= {"selected_from": self._tables.get(name), "schema": rows.schema.jsonValue()}
         draft.commit()
         return folder
 
@@ -239,6 +281,20 @@ class Draft:
         Columns beyond a table's fixed schema, such as the request behind a row, are returned here
         for the job's own report. Later readers of the table do not see them.
         """
+        if layout := self._warehouse.layout(name):
+            return self.lay_out(name, layout.arrange(rows), layout)
+        return self._write_folder(name, rows, file_format, partition_by)
+
+    def lay_out(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Write a table's whole next content, which is arranged for a layout, in that layout, and return it as read back."""
+        spark, path = self._warehouse.spark, self.reserve(name, "parquet")
+        layout.write(rows, path)
+        self.tables[name] |= {"layout": layout, "schema": rows.schema.toNullable().jsonValue()}
+        return _open(spark, name, self.tables[name])
+
+    def _write_folder(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         path = self.reserve(name, file_format)
         options = JSON_OPTIONS if file_format == "json" else {}
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)
@@ -248,7 +304,7 @@ class Draft:
 
     def rewrite(self, name: str, part: Part) -> DataFrame:
         """Write the next content of a part of a table, and return that part as read back."""
-        if part.buckets <= 1:
+        if part.buckets <= 1 or self._warehouse.layout(name):
             return self.replace(name, part.rows)
         spark, bucket = self._warehouse.spark, f"bucket_of_{part.buckets}"
         path, rows = self.reserve(name, "parquet"), part.rows.withColumn(bucket, _bucket_of(part.key, part.buckets))
@@ -266,11 +322,13 @@ class Draft:
         """
         earlier = self._warehouse.paths(name)
         loose = [path for path in earlier if not _bucket_in(path)]
-        if len(loose) >= MAX_FOLDERS_PER_TABLE:
+        if len(loose) >= MAX_FOLDERS_PER_TABLE and name not in GATED_TABLES:
             earlier = [*filter(_bucket_in, earlier), f"{self._folder}/{name}-earlier"]
             _open(self._warehouse.spark, name, {"format": "parquet", "paths": loose}).write.parquet(earlier[-1])
-        added = self.replace(name, rows)
+        added = self._write_folder(name, rows)
         self.tables[name]["paths"] = earlier + self.tables[name]["paths"]
+        if layout := self._warehouse.layout(name):
+            self.tables[name]["layout"] = layout
         return added
 
     def write(self, replace: Changes | None = None, append: Tables | None = None) -> Tables:

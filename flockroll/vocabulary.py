@@ -8,6 +8,9 @@ REPORT_DATE = date(2026, 7, 1)
 # How long before a pull a sighting may lie and still count as "seen in that pull".
 PRESENCE_GRACE = timedelta(hours=1)
 
+# Exports come about weekly. A unit that has sent none for longer than this has fallen silent.
+SILENCE_HOURS = 240
+
 # A pull that has fewer than this many people per hundred expected was probably cut short.
 COMPLETE_PERCENT = 80
 
@@ -76,6 +79,9 @@ CALLING_FLOW = (
 )
 ASSIGNMENT_STATUSES = (*CALLING_FLOW, "On Hold", "Declined", "Withdrawn")
 
+# The statuses of those who serve in a calling or once did.
+SERVING_STATUSES = ("Set Apart", "Active", "Pending Release", "Released")
+
 # The column that records the day on which a status was entered.
 STEP_DATES = {
     "Approved": "approved_date",
@@ -144,6 +150,13 @@ TASK_STATUSES = ("Not Started", "In Progress", "Completed", "Abandoned")
 OPEN_TASK_STATUSES = ("Not Started", "In Progress")
 GENDERS = ("M", "F")
 
+# Who may be proposed as a minister, for which kind of ministering, and for how many households how far away.
+MINISTER_STATUSES = ("active", "active_ready_to_serve", "active_serving")
+MINISTER_AGE = 18
+MINISTERING_BY_GENDER = {"M": "brothers", "F": "sisters"}
+MAX_MINISTERING_LOAD = 5
+MAX_MINISTERING_M = 25_000.0
+
 ADDRESS_FIELDS = ("address", "city", "state", "zip")
 CONTACT_FIELDS = ("individual_phone", "individual_email", *ADDRESS_FIELDS)
 
