@@ -48,14 +48,6 @@ def latest_pulls(exports: DataFrame) -> DataFrame:
     return latest if is_small(exports) else stage(latest)
 
 
-def not_before(exports: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Let the scan of a large archive skip what ends before the oldest of the pulls. A null time skips nothing."""
-    if is_small(exports):
-        return exports
-    oldest = F.min(F.coalesce("pull_ts", F.expr("TIMESTAMP '0001-01-01 00:00:00Z'")))
-    return exports.where(F.col("pull_ts") >= pulls.agg(oldest).scalar())
-
-
 def _periods_of(pulls: DataFrame) -> Column:
     """A test of ``pull_ts`` against a few periods that hold all the pulls, without the longest gaps."""
     micros = F.unix_micros("pull_ts")

@@ -12,7 +12,7 @@ from flockroll.functions.values import ordered_list
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import CELL_HEADERS
 from flockroll.sources.scratch import stage
-from flockroll.sources.task_files import among_files, any_case
+from flockroll.sources.task_files import any_case, paths_to_scan
 
 BLOCK = ["file", "block"]
 
@@ -36,15 +36,15 @@ def _read_lines(spark: SparkSession, folder: str, files: DataFrame | None) -> Da
     """
     so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (F.expr(f"count_if(parity = {parity} AND NOT is_blank)").over(so_far) for parity in (0, 1))
+    paths = folder if files is None else paths_to_scan(files)
     return (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_case("csv"))
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_case("csv"))
         .selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",
             "value AS line",
         )
-        .transform(among_files, files)
         .selectExpr("*", r"line IN ('', '\r') AS is_blank", _occurrences('"', "line") + " AS quotes")
         .withColumn("parity", (F.sum("quotes").over(so_far) % 2).cast("int"))
         .withColumn("ends", F.array(*ends))
@@ -113,7 +113,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
 
 
 def read_csv_exports(spark: SparkSession, folder: str, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read a folder's exports, or some of its ``files``. Returns the rows, and a summary of each file.
+    """Read a folder's exports, or open only some of its ``files``. Returns the rows, and a summary of each file.
 
     The summary has the ``file``, its ``row_count`` and whether it ``has_name_column``.
     A row has its ``file``, its place ``seq`` in it from 1, and one column per export cell. Columns

@@ -18,8 +18,8 @@ from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of, in_units, outside_units, replace_units
 from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.pulls import unseen_pulls
-from flockroll.streaming.runner import follow, read_stream
+from flockroll.streaming.pulls import Archive, export_news
+from flockroll.streaming.runner import follow
 from flockroll.vocabulary import PRESENCE_GRACE
 
 
@@ -64,11 +64,13 @@ def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     News at or before a unit's last check may change all that followed, so such a unit starts over from its
     first pull. Only then are events replaced instead of appended.
     """
-    exports, checked = warehouse.read_all("roster_exports", "presence_checks")
+    archive, checked = Archive(warehouse), warehouse.read("presence_checks")
     is_late = F.col("pull_ts") <= F.col("last_logged")
-    unseen = unseen_pulls(exports, batch, checked)
+    unseen = archive.unseen_pulls(batch, checked)
     unseen, counts = stage_and_measure(unseen, pulls=F.count("*"), late=F.count_if(is_late))
     if not counts["pulls"]:
+        if archive.to_record:
+            warehouse.publish(append=archive.to_record)
         return
     state, late = warehouse.part("presence_state", unseen), unseen.where(is_late)
     all_checks = in_units(checked, unseen).select(*PULL).union(unseen.select(*PULL))
@@ -77,7 +79,7 @@ def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:
         all_checks = all_checks.distinct()
         known, pulls = outside_units(known, late), in_units(all_checks, late).union(unseen.select(*PULL))
 
-    listings = rows_of(exports, pulls).where(HAS_NAME).select(*PULL, "full_name").distinct()
+    listings = rows_of(archive.files_of(pulls), pulls).where(HAS_NAME).select(*PULL, "full_name").distinct()
     followed = stage(follow_people(known, listings, all_checks))
     next_state = followed.where("next_seen IS NULL").selectExpr(*PERSON, "last_seen_at", "went_missing AS is_missing")
     replace = {"presence_state": state.changed(replace_units, unseen, next_state)}
@@ -85,7 +87,7 @@ def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     if counts["late"]:
         events = warehouse.part("presence_events", unseen)
         replace["presence_events"] = events.changed(replace_units, late, append.pop("presence_events"))
-    warehouse.publish(replace, append)
+    warehouse.publish(replace, append | archive.to_record)
 
 
 def stream_presence(
@@ -100,6 +102,6 @@ def stream_presence(
     The events are those of all pulls in time order, however their rows are spread over files and batches.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    arrivals = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
+    arrivals = export_news(warehouse, data_dir, files_per_batch)
     follow(arrivals, warehouse, "presence", partial(check_batch, warehouse), poll_seconds=poll_seconds)
     return warehouse.read("presence_events")

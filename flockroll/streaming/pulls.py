@@ -1,36 +1,62 @@
 """Making whole pulls of a batch of export files.
 
 A pull may span many files, and files reach a stream in any order. So a batch only tells which units have
-news. Their pulls are then read from the table itself, with all the rows that it has by now.
+news. Their pulls are then read from the table itself, with all the rows that it has by now. ``pull_files``
+records where each pull lies, so that a batch opens no other files, however long the archive is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.operators.exports import PULL, not_before
+from flockroll.operators.exports import PULL
 from flockroll.operators.skew import skew_join
+from flockroll.operators.tables import in_units, union_all
+from flockroll.sources.scratch import stage, stage_and_measure
+from flockroll.sources.task_files import among_files, list_files
+from flockroll.sources.warehouse import Tables, Warehouse
+from flockroll.streaming.runner import read_stream
 
 
-def unseen_pulls(exports: DataFrame, batch: DataFrame, log: DataFrame) -> DataFrame:
-    """The pulls of a batch's units that have more rows than ``log`` (``rows_read`` per pull) knows of.
-
-    Returns each with its ``rows_read`` now, the time when it ``arrived_at``, and ``last_logged``: the time of
-    its unit's newest pull in the log.
-    """
-    logged = log.groupBy(*PULL).agg(F.max("rows_read").alias("rows_logged"))
-    units = (
-        batch.groupBy("unit_id")
-        .agg(F.min("pull_ts").alias("oldest_named"))
-        .join(log.groupBy("unit_id").agg(F.max("pull_ts").alias("last_logged")), "unit_id", "left")
-        .withColumn("since", F.expr("IF(last_logged IS NULL, NULL, least(oldest_named, last_logged))"))
-    )
-    return (
-        not_before(exports, units.selectExpr("since AS pull_ts"))
-        .transform(skew_join, units, ["unit_id"])
-        .where("since IS NULL OR pull_ts >= since")
-        .groupBy(*PULL, "last_logged")
-        .agg(F.count_distinct("row_no").alias("rows_read"), F.max("received_at").alias("arrived_at"))
-        .join(logged, PULL, "left")
-        .where("rows_read > coalesce(rows_logged, 0)")
-        .drop("rows_logged")
-    )
+def export_news(warehouse: Warehouse, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the pull of each arriving row or, from the output folder of the gate, of its new versions."""
+    if warehouse.is_behind_gate:
+        return warehouse.spark.readStream.text(f"{data_dir}/_versions/*.json", wholetext=True)
+    return read_stream(warehouse.spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
+
+
+class Archive:
+    """The export files as they are now, and the pulls in each. Only files that are not on record yet are looked into."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, recorded = warehouse, warehouse.read("pull_files")
+        present = list_files(warehouse.spark, warehouse.paths("roster_exports"), "*").select("file")
+        unknown = warehouse.read_files("roster_exports", present.join(recorded, "file", "left_anti"))
+        self._found, counts = stage_and_measure(unknown.select(*PULL, "file").distinct(), entries=F.count("*"))
+        self._entries = among_files(recorded, present).unionByName(self._found)
+        # What the batch's version should append, so that later batches need not look again.
+        self.to_record: Tables = {"pull_files": self._found} if counts["entries"] else {}
+
+    def files_of(self, pulls: DataFrame) -> DataFrame:
+        """The export rows in the files that hold any of the pulls."""
+        return self._warehouse.read_files("roster_exports", self._entries.join(pulls, PULL, "left_semi")).drop("file")
+
+    def unseen_pulls(self, batch: DataFrame, log: DataFrame) -> DataFrame:
+        """The pulls of a batch's units that have more rows than ``log`` (``rows_read`` per pull) knows of.
+
+        Returns each with its ``rows_read`` now, the time when it ``arrived_at``, and ``last_logged``: the time of
+        its unit's newest pull in the log. A version of the gate may concern any unit, but never adds to a pull.
+        """
+        suspects = self._entries.join(log, PULL, "left_anti").select(*PULL)
+        if not self._warehouse.is_behind_gate:
+            named = batch.distinct()
+            suspects = in_units(union_all([suspects, self._found.select(*PULL), named]), named)
+        suspects = stage(suspects.distinct())
+        return (
+            skew_join(self.files_of(suspects), suspects, PULL, "left_semi")
+            .groupBy(*PULL)
+            .agg(F.count_distinct("row_no").alias("rows_read"), F.max("received_at").alias("arrived_at"))
+            .join(log.groupBy(*PULL).agg(F.max("rows_read").alias("rows_logged")), PULL, "left")
+            .where("rows_read > coalesce(rows_logged, 0)")
+            .join(log.groupBy("unit_id").agg(F.max("pull_ts").alias("last_logged")), "unit_id", "left")
+            .drop("rows_logged")
+        )

@@ -10,19 +10,19 @@ from flockroll.operators.tables import as_rows_of
 from flockroll.plans.roster.importer import import_pulls, imported_members, sound_pulls, with_last_applied
 from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.pulls import unseen_pulls
-from flockroll.streaming.runner import follow, read_stream
+from flockroll.streaming.pulls import Archive, export_news
+from flockroll.streaming.runner import follow
 
 
-def judge_arrivals(warehouse: Warehouse, exports: DataFrame, batch: DataFrame, only_sound: bool) -> DataFrame:
+def judge_arrivals(warehouse: Warehouse, archive: Archive, batch: DataFrame, only_sound: bool) -> DataFrame:
     """The unseen pulls of a batch's units, each with its ``outcome``.
 
     One is ``skipped`` if a newer one arrived before it, and with ``only_sound`` is ``held`` if it fails screening.
     """
-    pulls = unseen_pulls(exports, batch, warehouse.read("pull_log")).withColumn("is_sound", F.lit(True))
+    pulls = archive.unseen_pulls(batch, warehouse.read("pull_log")).withColumn("is_sound", F.lit(True))
     if only_sound:
         pulls = stage(pulls)
-        sound = sound_pulls(warehouse, exports, pulls).withColumn("is_sound", F.lit(True))
+        sound = sound_pulls(warehouse, archive.files_of(pulls), pulls).withColumn("is_sound", F.lit(True))
         pulls = pulls.drop("is_sound").join(sound, PULL, "left")
     in_turn = Window.partitionBy("unit_id").orderBy("arrived_at", "pull_ts")
     newest = F.greatest(F.max(F.when(F.col("is_sound"), F.col("pull_ts"))).over(in_turn), "last_applied")
@@ -32,12 +32,13 @@ def judge_arrivals(warehouse: Warehouse, exports: DataFrame, batch: DataFrame, o
 
 def sync_batch(warehouse: Warehouse, batch: DataFrame, only_sound: bool = False, **import_options: bool) -> None:
     """Import the whole pulls that a batch tells of, and log those that are not imported."""
-    exports, is_applied = warehouse.read("roster_exports"), F.col("outcome") == "applied"
-    judged = judge_arrivals(warehouse, exports, batch, only_sound)
+    archive, is_applied = Archive(warehouse), F.col("outcome") == "applied"
+    judged = judge_arrivals(warehouse, archive, batch, only_sound)
     pulls, counts = stage_and_measure(judged, passed_over=F.count_if(~is_applied))
-    import_pulls(warehouse, exports, pulls.where(is_applied), **import_options)
-    if counts["passed_over"]:
-        warehouse.publish(append={"pull_log": as_rows_of("pull_log", pulls.where(~is_applied))})
+    import_pulls(warehouse, archive.files_of(pulls.where(is_applied)), pulls.where(is_applied), **import_options)
+    passed_over = {"pull_log": as_rows_of("pull_log", pulls.where(~is_applied))} if counts["passed_over"] else {}
+    if entries := passed_over | archive.to_record:
+        warehouse.publish(append=entries)
 
 
 def stream_roster_sync(
@@ -54,10 +55,11 @@ def stream_roster_sync(
 
     A pull is read with all its rows, whichever files hold them, and ``pull_log`` records it as applied,
     skipped or held. If more of its rows turn up later, it is judged and logged again: imported once more,
-    now whole, or skipped if it has been overtaken meanwhile. The rest is as in ``roster_import``.
+    now whole, or skipped if it has been overtaken meanwhile. That does not undo what the first rows did. So if
+    pulls come in pieces, give the output folder of ``gate_pulls`` as ``data_dir``. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    exports = read_stream(spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
+    arrivals = export_news(warehouse, data_dir, files_per_batch)
     sync = partial(sync_batch, warehouse, only_sound=only_sound, guard_splits=guard_splits, require_seen=require_seen)
-    follow(exports, warehouse, "roster_sync", sync, poll_seconds=poll_seconds)
+    follow(arrivals, warehouse, "roster_sync", sync, poll_seconds=poll_seconds)
     return imported_members(warehouse)

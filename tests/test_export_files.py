@@ -11,6 +11,7 @@ import pytest
 from flockroll.plans.roster.exports import ingest_csv_exports, ingest_workbooks
 from flockroll.plans.roster.imports import import_export_files, import_workbook_tabs
 from flockroll.sources.csv_exports import read_csv_exports
+from flockroll.sources.export_files import list_export_files
 from flockroll.sources.warehouse import Warehouse
 from flockroll.sources.workbooks import read_workbooks
 from tests.builders import NOON, keyed, published, rows_of
@@ -198,3 +199,18 @@ def test_every_dated_tab_of_a_workbook_is_imported_in_time_order(spark, tables,
         (7, "Test, Pat", NOON, "Unknown"),
         (8, "Old, Al", NOON, "Unknown"),
     ]
+
+
+def test_only_the_wanted_csv_files_are_opened(spark, tmp_path):
+    folder = tmp_path / "clerks" / "drop [1] 50% {a,b}"
+    folder.mkdir(parents=True)
+    for name in ("1_100.csv", "1_200.csv"):
+        (folder / name).write_text(f"Full Name\n{name}\n")
+    # A deliberately wrong checksum, made up for the test, with which reading the old file fails.
+    (folder / ".1_100.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + b"nope")
+    root = str(folder.parent)
+    listed = list_export_files(spark, root)
+    rows, _ = read_csv_exports(spark, root, listed.where("unix_micros(pull_ts) = 200"))
+    assert [row.full_name for row in rows.collect()] == ["1_200.csv"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Checksum"):
+        read_csv_exports(spark, root)

@@ -2,9 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 from time import monotonic, sleep
 
+import pytest
+
 from flockroll.plans.sql import load_sql
 from flockroll.sources.warehouse import Warehouse
 from flockroll.streaming.contact_values import stream_contact_edits
@@ -149,3 +152,17 @@ def test_a_running_stream_builds_on_what_other_jobs_publish_between_its_batches(
             for query in spark.streams.active:
                 query.stop()
     assert keyed(recency, "household_id", "visit_count") == {"old": 1, "new": 1}
+
+
+@pytest.mark.parametrize("job, log", [(stream_presence, "presence_checks"), (stream_roster_sync, "pull_log")])
+def test_a_batch_opens_only_the_files_of_its_own_pulls(spark, tables, output_dir, job, log):
+    person = {"full_name": "Test, Pat"}
+    data_dir = tables(roster_exports=[row for unit in range(1, 40) for row in pull(NOON, person, unit_id=unit)])
+    job(spark, data_dir, output_dir)
+    for path in Path(data_dir, "roster_exports.parquet").iterdir():
+        # Deliberately corrupted for the test: reading any row of the archive would now fail.
+        path.write_bytes(b"no longer Parquet")
+    deliver(data_dir, "roster_exports", pull(NOON - 99 * WEEK, person, unit_id=99) + pull(NOON + WEEK, person, person))
+    job(spark, data_dir, output_dir)
+    newly_read = {row["unit_id"]: row["rows_read"] for row in published(spark, output_dir, log) if row["pull_ts"] != NOON}
+    assert newly_read == {99: 1, 1: 2}
