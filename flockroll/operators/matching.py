@@ -55,26 +55,37 @@ def _with_preferred_key(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "coalesce('=' || preferred_name, '') AS preferred_key")
 
 
-def match_exact(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
-    """Pass 1: add ``exact_id`` and ``stored_fingerprint``. Of namesakes the greatest ``precedence`` wins."""
+def exact_index(snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
+    """Pass 1: the ``exact_id`` and ``stored_fingerprint`` of each name. Of namesakes the greatest ``precedence`` wins."""
     best = first_per_key(snapshot, ["match_full_name", "unit_id"], [F.desc(name) for name in precedence])
-    keyed = best.selectExpr(
+    return best.selectExpr(
         "unit_id", "match_full_name AS full_name", "id AS exact_id", "fingerprint AS stored_fingerprint"
     )
-    return skew_join(records, keyed, NAME_KEY, "left")
 
 
-def match_fallback(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
-    """Pass 2: add ``fallback_id``. Two missing preferred names count as equal."""
+def fallback_index(snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
+    """Pass 2: the ``fallback_id`` of each household and preferred name. Two missing preferred names count as equal."""
     housed = _with_preferred_key(snapshot.where("household_name IS NOT NULL"))
     best = first_per_key(housed, FALLBACK_KEY, [F.desc(name) for name in precedence])
-    keyed = best.selectExpr(*FALLBACK_KEY, "id AS fallback_id")
-    return skew_join(_with_preferred_key(records), keyed, FALLBACK_KEY, "left")
+    return best.selectExpr(*FALLBACK_KEY, "id AS fallback_id")
+
+
+# The table that each pass may be stored as, with its keys.
+MATCH_INDEXES = {"exact_index": (NAME_KEY, exact_index), "fallback_index": (FALLBACK_KEY, fallback_index)}
 
 
 def match_records(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
     """Add ``member_id``, ``match_pass`` and ``action`` (unchanged, changed, renamed or new) to each record."""
-    both = match_fallback(match_exact(records, snapshot, precedence), snapshot, precedence)
+    return match_in_indexes(records, exact_index(snapshot, precedence), fallback_index(snapshot, precedence))
+
+
+def match_in_indexes(records: DataFrame, exact: DataFrame, fallback: DataFrame, hot: bool = True) -> DataFrame:
+    """As ``match_records``, given both passes' indexes. Unless a key may be ``hot``, stored ones are not shuffled."""
+
+    def look_in(index: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return skew_join(rows, index, keys, "left") if hot else rows.join(index, keys, "left")
+
+    both = look_in(fallback, _with_preferred_key(look_in(exact, records, NAME_KEY)), FALLBACK_KEY)
     return both.selectExpr(
         *records.columns,
         "coalesce(exact_id, fallback_id) AS member_id",

@@ -32,6 +32,7 @@ from flockroll.operators.sizes import largest_group
 from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
 from flockroll.operators.tables import as_rows_of, look_up
 from flockroll.schemas import TABLES
+from flockroll.sources.layout import Layout
 from flockroll.sources.scratch import Series, side_by_side, stage
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
 
@@ -192,9 +193,13 @@ def write_records(members: DataFrame, people: DataFrame, records: DataFrame, hou
     return as_rows_of("members", written.withColumns({name: F.expr(value) for name, value in values.items()}))
 
 
-def rewrite_members(members: DataFrame, merged: Merged, records: DataFrame) -> DataFrame:
-    """The whole members table after a merge. No row is deleted and no stored status changes."""
-    return mark_present(members, merged.people).union(write_records(members, merged.people, records, merged.households))
+def rewrite_members(members: DataFrame, merged: Merged, records: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """The whole members table after a merge. No row is deleted and no stored status changes.
+
+    If the table has a ``layout``, the written records are brought to its buckets and all other rows stay there.
+    """
+    written = write_records(members, merged.people, records, merged.households)
+    return mark_present(members, merged.people).union(layout.arrange(written) if layout else written)
 
 
 def close_contact_changes(

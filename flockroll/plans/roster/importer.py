@@ -102,8 +102,10 @@ class _MergedBacklog:
         return self.warehouse.part(table, self.backlog.pulls).changed(replace_units, self.backlog.pulls, rows)
 
     def _write_members(self, draft: Draft) -> None:
-        rewritten = self.stored["members"].changed(rewrite_members, self.merged, self.backlog.records)
-        members, newest = draft.rewrite("members", rewritten), self._pull_per_unit(F.max)
+        layout = self.warehouse.layout("members")
+        rewritten = self.stored["members"].changed(rewrite_members, self.merged, self.backlog.records, layout)
+        members = draft.lay_out("members", rewritten.rows, layout) if layout else draft.rewrite("members", rewritten)
+        newest = self._pull_per_unit(F.max)
         reports = {
             "import_missing_members": list_missing_members(members, newest),
             "import_null_birth_dates": count_nulls(members, newest, ["birth_date"]),

@@ -13,8 +13,10 @@ from flockroll.operators.exports import (
 )
 from flockroll.operators.households import decide_renames, describe_renames, measure_overlap, residents
 from flockroll.operators.matching import (
+    MATCH_INDEXES,
     list_new_arrivals,
     mark_ambiguous,
+    match_in_indexes,
     match_records,
     overwritten_values,
     snapshot_members,
@@ -23,6 +25,7 @@ from flockroll.operators.matching import (
 )
 from flockroll.operators.merging import has_common_names, list_missing_members
 from flockroll.operators.screening import screen_pulls
+from flockroll.operators.sizes import has_hot_group
 from flockroll.operators.tables import require_none, union_all
 from flockroll.sources.scratch import side_by_side, stage
 from flockroll.sources.warehouse import Tables, Warehouse, read_tables
@@ -48,14 +51,32 @@ def member_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     return snapshot
 
 
-def roster_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each record of every pull as unchanged, changed, renamed or new against the stored members."""
-    exports, members, households = read_tables(spark, data_dir, *ROSTER_TABLES)
-    diff = match_records(normalize_roster(exports), snapshot_members(members, households))
+def has_current_indexes(warehouse: Warehouse) -> bool:
+    """Whether match indexes were stored after members and households last changed."""
+    return min(map(warehouse.written_in, MATCH_INDEXES)) > max(map(warehouse.written_in, ("members", "households")))
+
+
+def match_stored(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """Match records to the warehouse's members, through its stored indexes if they are current."""
+    if not has_current_indexes(warehouse):
+        return match_records(records, snapshot_members(*warehouse.read_all("members", "households")))
+    keys = (["full_name", "unit_id"], ["household_name", "preferred_name", "unit_id"])
+    hot = any(has_hot_group(records, key) for key in keys)
+    return match_in_indexes(records, *warehouse.read_all(*MATCH_INDEXES), hot)
+
+
+def diff_all_pulls(warehouse: Warehouse) -> DataFrame:
+    """The label of each record of every pull, and whether another record claims the same member."""
+    diff = match_stored(warehouse, normalize_roster(warehouse.read("roster_exports")))
     labels = diff.select("unit_id", "pull_ts", "row_no", "full_name", "member_id", "match_pass", "action")
     return mark_ambiguous(stage(labels))
 
 
+def roster_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each record of every pull as unchanged, changed, renamed or new against the stored members."""
+    return diff_all_pulls(Warehouse(spark, data_dir))
+
+
 def _check_saved_counts(saved: Tables) -> None:
     rows = union_all(saved[kind].selectExpr("unit_id", f"'{kind}' AS kind", "1L AS surplus") for kind in SAVED_COUNTS)
     promised = ", ".join(f"'{kind}', -{count}" for kind, count in SAVED_COUNTS.items())
