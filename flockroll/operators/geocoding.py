@@ -1,22 +1,37 @@
 """Finding coordinates for addresses by a join with a gazetteer of address points."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.geo import haversine_m, is_drawable
 from flockroll.operators.matching import roster_members
+from flockroll.operators.set_similarity import most_similar
 from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import update_rows
+from flockroll.operators.tables import union_all, update_rows
+from flockroll.sources.scratch import stage
 from flockroll.vocabulary import ADDRESS_FIELDS
 
+# The share of their words that two addresses must have in common to be taken for the same.
+MIN_SIMILARITY = 0.7
+
+POINT = ["entry_id", "latitude", "longitude"]
+
+
+def _cleaned(part: str) -> str:
+    return rf"nullif(trim(regexp_replace(replace(replace(lower({part}), '.'), ','), r'[ \t\r\n]+', ' ')), '')"
+
 
 def address_key() -> Column:
     """The address without case, periods, commas and odd spacing; null unless all four parts remain."""
-    parts = (
-        rf"nullif(trim(regexp_replace(replace(replace(lower({name}), '.'), ','), r'[ \t\r\n]+', ' ')), '')"
-        for name in ADDRESS_FIELDS
-    )
-    return F.expr(" || ',' || ".join(parts))
+    return F.expr(" || ',' || ".join(map(_cleaned, ADDRESS_FIELDS)))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """The rows that have a street line, with the sorted different ``words`` of their whole cleaned address."""
+    words = f"sort_array(array_distinct(split(concat_ws(' ', {', '.join(map(_cleaned, ADDRESS_FIELDS))}), ' ')))"
+    return rows.where(f"{_cleaned('address')} IS NOT NULL").withColumn("words", F.expr(words))
 
 
 def locate(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -34,15 +49,50 @@ def locate(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return skew_join(keyed, points, ["address_key"], "left").drop("address_key")
 
 
-def locate_missing(households: DataFrame, members: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Look up every household and Friend that lacks a coordinate."""
+def match_addresses(rows: DataFrame, gazetteer: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The rows that have a street line, with the gazetteer entries whose words are most similar to their address's.
 
-    def unlocated(entity: str, rows: DataFrame) -> DataFrame:
-        lacking = rows.where("latitude IS NULL OR longitude IS NULL")
-        return lacking.selectExpr(f"'{entity}' AS entity", "id", "unit_id", *ADDRESS_FIELDS)
+    Adds the best ``similarity`` from ``min_similarity`` up, the ``best_count`` of entries that reach it and the lowest
+    ``entry_id`` of these. The ``outcome`` is none without any, ambiguous if their points differ, and otherwise matched.
+    Only a matched row gets a ``latitude`` and ``longitude``.
+    """
+    wanted, point = stage(_with_words(rows)), "struct(latitude, longitude)"
+    entries = _with_words(gazetteer.where("latitude IS NOT NULL AND longitude IS NOT NULL"))
+    entries = entries.selectExpr("words", "1L AS entries", "entry_id", f"{point} AS lowest", f"{point} AS highest")
+    totals = {"entries": F.sum, "entry_id": F.min, "lowest": F.min, "highest": F.max}
+    best = most_similar(wanted, entries, Fraction(min_similarity).limit_denominator(1000), totals)
+    return skew_join(wanted, best, ["words"], "left").selectExpr(
+        *rows.columns,
+        "CASE WHEN entries IS NULL THEN 'none' WHEN lowest = highest THEN 'matched' ELSE 'ambiguous' END AS outcome",
+        "similarity",
+        "coalesce(entries, 0) AS best_count",
+        "entry_id",
+        *(f"IF(lowest = highest, lowest.{name}, NULL) AS {name}" for name in ("latitude", "longitude")),
+    )
+
+
+def relocate(rows: DataFrame, gazetteer: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Add the entry and point of each row, which has an ``id``, and how it was ``located``: exact, similar or none."""
+    tried = stage(locate(rows, gazetteer))
+    missed = tried.where("entry_id IS NULL").drop(*POINT)
+    matched = match_addresses(missed, gazetteer, min_similarity).where("outcome = 'matched'").select("id", *POINT)
+    tolerated = missed.join(matched, "id", "left").selectExpr("*", "IF(entry_id IS NULL, 'none', 'similar') AS located")
+    return tried.where("entry_id IS NOT NULL").withColumn("located", F.lit("exact")).unionByName(tolerated)
 
-    wanted = unlocated("household", households).union(unlocated("friend", roster_members(members, friends=True)))
-    return locate(wanted, gazetteer).drop(*ADDRESS_FIELDS)
+
+def addresses_of(households: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``entity``, id, unit and address of every household and Friend, and whether it ``is_unlocated``."""
+    lacking = "latitude IS NULL OR longitude IS NULL AS is_unlocated"
+    return union_all(
+        rows.selectExpr(f"'{entity}' AS entity", "id", "unit_id", *ADDRESS_FIELDS, lacking)
+        for entity, rows in (("household", households), ("friend", roster_members(members, friends=True)))
+    )
+
+
+def locate_missing(households: DataFrame, members: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Look up every household and Friend that lacks a coordinate."""
+    wanted = addresses_of(households, members).where("is_unlocated")
+    return locate(wanted, gazetteer).drop("is_unlocated", *ADDRESS_FIELDS)
 
 
 def find_stale_pins(households: DataFrame, gazetteer: DataFrame, metres: float) -> DataFrame:
