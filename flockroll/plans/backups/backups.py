@@ -1,18 +1,20 @@
 """Jobs that keep copies of the data, and bring them back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockroll.operators.tables import require_none, union_all
-from flockroll.schemas import KEPT_TABLES, STORED_TABLES
+from flockroll.operators.digests import PROBLEMS, differing_ranges, find_differences, range_digests, row_digests
+from flockroll.operators.tables import require_none, union_all, upsert
+from flockroll.schemas import KEPT_TABLES, NOTE_TABLES, STORED_TABLES
 from flockroll.sources.folders import Folder
 from flockroll.sources.json_dumps import read_json_dump, write_json_dump
 from flockroll.sources.mirror import copy_files, file_manifest, mirror_plan
-from flockroll.sources.scratch import new_folder, side_by_side
+from flockroll.sources.revisions import History
+from flockroll.sources.scratch import new_folder, scratch_space, side_by_side
 from flockroll.sources.warehouse import Draft, Tables, Warehouse
 from flockroll.vocabulary import REPORT_DATE
 
@@ -25,11 +27,14 @@ def _with_total(counts: DataFrame) -> DataFrame:
     return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna("Total", ["table_name"])
 
 
+def _table_names(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("table_name"))
+
+
 def _count_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ``row_count`` of each table, empty ones included, and in total."""
-    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
     rows = union_all(table.selectExpr(f"'{name}' AS table_name", "1 AS row_count") for name, table in tables.items())
-    return _with_total(rows.union(every_table))
+    return _with_total(rows.union(_table_names(spark, tables).select("*", F.lit(0))))
 
 
 def _check_counts(copied: DataFrame, expected: DataFrame) -> None:
@@ -50,17 +55,62 @@ def database_backup(
 ) -> DataFrame:
     """Copy all stored tables to the snapshot ``<output_dir>/<as_of>``, and return its verified row counts.
 
-    A snapshot can be given to any job as its data folder. It appears only once the counts read back
-    agree with the sources, and backing up a date again replaces that date's snapshot alone. Notes
-    and logs are copied and verified too, so that work resumed from it is not done twice. The counts that are
-    returned are those of the app's main tables; ``row_counts`` in the snapshot has all.
+    A snapshot can be given to any job as its data folder. It appears only once its content, as read back, has
+    the same ``range_digests`` as the sources, and backing up a date again replaces that date's snapshot alone.
+    Notes and logs are copied and verified too, so that work resumed from it is not done twice. The counts that
+    are returned are those of the app's main tables; ``row_counts`` in the snapshot has all.
     """
     sources = _kept_tables(Warehouse(spark, data_dir))
-    folder = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}"
+    folder, dated = f"{output_dir or new_folder(spark)}/{as_of.isoformat()}", F.lit(as_of).alias("snapshot_date")
     draft = Warehouse(spark, folder, folder).draft()
-    copied = _count_rows(spark, draft.write(sources)).select(F.lit(as_of).alias("snapshot_date"), "*")
-    main = _publish_counts(draft, copied, sources).where(F.col("table_name").isin(*STORED_TABLES))
-    return _with_total(main).select(F.lit(as_of).alias("snapshot_date"), "*")
+    copies = draft.write(sources | {"range_digests": range_digests(row_digests(sources))})
+    digests = copies.pop("range_digests")
+    counts = digests.select("table_name", "row_count").union(_table_names(spark, sources).select("*", F.lit(0)))
+    counts, _ = side_by_side(
+        spark,
+        lambda: draft.replace("row_counts", _with_total(counts).select(dated, "*"), "json"),
+        lambda: require_none(differing_ranges(digests, range_digests(row_digests(copies))), "The copy differs"),
+    )
+    draft.commit()
+    return _with_total(counts.where(F.col("table_name").isin(*STORED_TABLES))).select(dated, "*")
+
+
+def _snapshot(spark: SparkSession, folder: str) -> Warehouse:
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"There is no snapshot at {folder}")
+    return Warehouse(spark, folder)
+
+
+def verify_backup(spark: SparkSession, data_dir: str, snapshot_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare a snapshot with the stored tables and notes by content, and return every row in which they differ.
+
+    The rows are published as ``backup_problems``, and each table's verdict and counts per problem as
+    ``backup_status``. Neither the tables nor the snapshot are changed.
+    """
+    source, snapshot = Warehouse(spark, data_dir), _snapshot(spark, snapshot_dir)
+    names, reports = [*STORED_TABLES, *NOTE_TABLES], output_dir or new_folder(spark)
+    draft = Warehouse(spark, reports, reports).draft()
+    with scratch_space(spark):
+        differences = find_differences(source.read_by_name(*names), snapshot.read_by_name(*names))
+        problems = draft.replace("backup_problems", differences)
+    counts = (F.count_if(F.col("problem") == problem).alias(problem) for problem in PROBLEMS)
+    tables = problems.unionByName(_table_names(spark, names), allowMissingColumns=True).groupBy("table_name")
+    draft.replace("backup_status", tables.agg(F.expr("IF(count(problem) = 0, 'intact', 'damaged') AS status"), *counts))
+    draft.commit()
+    return problems
+
+
+def audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check an old snapshot against the digests stored with it, and return whether each table is still intact.
+
+    This needs no source, which has long moved on. It counts a table's ``damaged_ranges``, but cannot name rows.
+    """
+    snapshot = _snapshot(spark, data_dir)
+    tables = _kept_tables(snapshot)
+    ranges = differing_ranges(snapshot.read("range_digests"), range_digests(row_digests(tables)))
+    counts = ranges.unionByName(_table_names(spark, tables), allowMissingColumns=True).groupBy("table_name")
+    counts = counts.agg(F.count("key_range").alias("damaged_ranges"))
+    return counts.selectExpr("table_name", "IF(damaged_ranges = 0, 'intact', 'damaged') AS status", "damaged_ranges")
 
 
 def dump_tables(spark: SparkSession, data_dir: str, dump_dir: str | None = None) -> DataFrame:
@@ -116,3 +166,27 @@ def mirror_folder(spark: SparkSession, data_dir: str, mirror_dir: str, output_di
     totals = log.groupBy("action").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
     reports = output_dir or new_folder(spark)
     return Warehouse(spark, reports, reports).publish({"mirror_log": log, "mirror_totals": totals})["mirror_log"]
+
+
+def mirror_with_revisions(spark: SparkSession, data_dir: str, mirror_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Mirror the files of ``data_dir``, keeping every earlier state of each as a revision. Returns all revisions.
+
+    A file whose bytes differ from its current revision gets the next number, dated ``as_of``. The revisions lie in
+    ``<mirror_dir>.revisions``, from where ``History.check_out`` brings any of them back, and from where a damaged
+    file of the mirror is repaired. What each run did, failures included, is published there as ``mirror_log``.
+    """
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"There is no folder to mirror at {data_dir}")
+    history = History(spark, mirror_dir)
+    with scratch_space(spark):
+        source, mirror = side_by_side(spark, *(partial(file_manifest, spark, root) for root in (data_dir, mirror_dir)))
+        # What was mirrored before there was a history becomes the first revision.
+        unknown = mirror.join(source, "path", "left_semi").join(history.revisions(), "path", "left_anti")
+        if not unknown.isEmpty():
+            adopted = history.record(unknown, mirror_dir, as_of)
+            require_none(adopted.where("action = 'failed'"), "A file of the mirror cannot be saved before it is replaced")
+        recorded = history.record(source, data_dir, as_of)
+        placed = history.check_out(history.current(), mirror_dir, mirror)
+        history.tables.publish({"mirror_log": upsert(placed, recorded.where("action = 'failed'"), ["path"])})
+    is_current = F.col("revision_no") == F.max("revision_no").over(Window.partitionBy("path"))
+    return history.revisions().withColumn("is_current", is_current)

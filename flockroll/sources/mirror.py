@@ -59,30 +59,36 @@ def _list(ignored_files: Collection[str], ignored_folders: Collection[str], fold
             yield {"path": entry.path, "size_bytes": entry.size, "is_folder": is_folder}
 
 
-def _checksum(file: dict, tree: fs.FileSystem):
+def _md5(tree: fs.FileSystem, path: str) -> str:
     digest = hashlib.md5(usedforsecurity=False)
+    with tree.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            digest.update(chunk)
+    return digest.hexdigest()
+
+
+def _checksum(file: dict, tree: fs.FileSystem):
     try:
-        with tree.open_input_stream(file["path"], compression=None) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                digest.update(chunk)
+        yield file | {"md5": _md5(tree, file["path"])}
     except OSError as error:
         yield file | {"error": str(error)}
-    else:
-        yield file | {"md5": digest.hexdigest()}
 
 
 def _copy(file: dict, source: fs.FileSystem, mirror: fs.FileSystem):
-    """Copy under a temporary name first, so that a stop never leaves half a file under the real one."""
-    folder = posixpath.dirname(file["path"])
+    """Copy under a temporary name and read it back first, so that the real name never holds other bytes than planned."""
+    origin, target = file.get("copy_from", file["path"]), file.get("copy_to", file["path"])
+    folder = posixpath.dirname(target)
     unfinished = posixpath.join(folder, f".{uuid4().hex}.partial")
     try:
         mirror.base_fs.create_dir(posixpath.join(mirror.base_path, folder))
         with (
-            source.open_input_stream(file["path"], compression=None) as reader,
+            source.open_input_stream(origin, compression=None) as reader,
             mirror.open_output_stream(unfinished, compression=None) as writer,
         ):
             copyfileobj(reader, writer, CHUNK_BYTES)
-        mirror.move(unfinished, file["path"])
+        if _md5(mirror, unfinished) != file["md5"]:
+            raise OSError(f"The copy of {origin} does not have the expected checksum")
+        mirror.move(unfinished, target)
     except OSError as error:
         with suppress(OSError):
             mirror.delete_file(unfinished)
@@ -135,7 +141,10 @@ def mirror_plan(source: DataFrame, mirror: DataFrame) -> DataFrame:
 
 
 def copy_files(plan: DataFrame, source_root: str, mirror_root: str) -> DataFrame:
-    """Carry out a plan and return it, with the action ``failed`` and an ``error`` where a copy did not work."""
+    """Carry out a plan and return it, with the action ``failed`` and an ``error`` where a copy did not work.
+
+    A file keeps its ``path``, unless the plan has a column ``copy_from`` or ``copy_to`` for that side.
+    """
     spark = plan.sparkSession
     differs = F.col("action").isin("created", "updated")
     plan, totals = stage_and_measure(

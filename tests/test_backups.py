@@ -1,19 +1,30 @@
 """Snapshots, JSON dumps and the folder mirror."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from hashlib import md5
 from pathlib import Path
 
 import pytest
 
-from flockroll.plans.backups.backups import database_backup, dump_tables, mirror_folder, restore_dumps
+from flockroll.operators.digests import PROBLEMS, suspect_rows
+from flockroll.plans.backups.backups import (
+    audit_snapshot,
+    database_backup,
+    dump_tables,
+    mirror_folder,
+    mirror_with_revisions,
+    restore_dumps,
+    verify_backup,
+)
 from flockroll.schemas import STORED_TABLES, TABLES
 from flockroll.sources.json_dumps import read_json_dump, write_json_dump
 from flockroll.sources.mirror import mirror_plan
-from flockroll.sources.warehouse import Warehouse, read_table
-from tests.builders import keyed, load_rows, published
-from tests.comparing import assert_same_rows
+from flockroll.sources.revisions import History
+from flockroll.sources.warehouse import Draft, Warehouse, read_table
+from tests.builders import NOON, keyed, load_rows, published, write_tables
+from tests.comparing import assert_same_rows, expect
 
 
 def test_snapshots_are_exact_dated_and_complete_or_absent(spark, messy_dir, tables, output_dir, stop_at_version):
@@ -119,3 +130,80 @@ def test_a_missing_source_folder_is_an_error(spark, tmp_path):
 def test_a_copy_without_a_checksum_is_updated(spark):
     source, mirror = spark.sql("SELECT 'a' AS path, 'x' AS md5"), spark.sql("SELECT 'a' AS path, NULL AS md5")
     assert keyed(mirror_plan(source, mirror), "path", "action") == {"a": "updated"}
+
+
+def test_every_kind_of_damage_is_named_and_nothing_else(spark, tmp_path, output_dir):
+    visits = [{"id": f"v{n}", "summary": "text", "attendee_ids": ["a", None], "created_at": NOON} for n in range(40)]
+    damage = {
+        "v3": {"visit_title": "text", "summary": None},
+        "v4": {"attendee_ids": [None, "a"]},
+        "v5": {"attendee_ids": ["a"]},
+        "v6": {"created_at": NOON + timedelta(microseconds=1)},
+        "v7": {"visit_type": ""},
+    }
+    copies = [row | damage.get(row["id"], {}) for row in visits[:0:-1]] + [visits[1], {"id": "stranger"}, {"id": None}]
+    homes = [{"id": "h", "latitude": float("nan")}]
+    source = write_tables(tmp_path / "source", visits=visits, households=homes, bishop_notes=[{"id": "note"}])
+    snapshot = write_tables(tmp_path / "snapshot", visits=copies, households=homes)
+    expect(
+        verify_backup(spark, source, snapshot, output_dir),
+        "id problem changed_columns",
+        *[("v0", "missing", []), ("v1", "repeated", []), ("stranger", "extra", []), (None, "extra", [])],
+        *[("note", "missing", []), *((key, "changed", sorted(values)) for key, values in damage.items())],
+    )
+    status = keyed(read_table(spark, output_dir, "backup_status"), "table_name")
+    assert {name for name, row in status.items() if row["status"] != "intact"} == {"visits", "bishop_notes"}
+    assert [status["visits"][problem] for problem in PROBLEMS] == [1, 2, 1, 5] and len(status) == 11
+
+
+def test_only_the_rows_of_the_leaf_with_a_changed_cell_are_joined(spark, monkeypatch):
+    monkeypatch.setattr("flockroll.operators.digests.ROWS_PER_LEAF", 2)
+    source = spark.range(100_000).selectExpr("string(id) AS id", "id % 7 AS value")
+    copy = source.selectExpr("id", "IF(id = '4711', 7, value) AS value").repartition(3)
+    assert [row.id for row in suspect_rows({"numbers": source}, {"numbers": copy}).collect()] == ["4711"] * 2
+    assert suspect_rows({"numbers": source}, {"numbers": source.repartition(5)}).isEmpty()
+
+
+def test_a_faulty_copy_is_never_published_and_later_rot_is_found(spark, tables, output_dir, monkeypatch):
+    data_dir, snapshot = tables(visits=[{"id": "v", "summary": "right"}]), f"{output_dir}/2026-07-01"
+    replace = Draft.replace
+
+    def garbling(draft: Draft, name: str, rows, *options):
+        return replace(draft, name, rows.replace("right", "wrong"), *options)
+
+    with monkeypatch.context() as patch, pytest.raises(ValueError, match="The copy differs.*visits"):
+        patch.setattr(Draft, "replace", garbling)
+        database_backup(spark, data_dir, output_dir)
+    assert Warehouse(spark, snapshot).version == 0
+
+    database_backup(spark, data_dir, output_dir)
+    Warehouse(spark, snapshot, snapshot).publish({"visits": read_table(spark, snapshot, "visits").replace("right", "rot")})
+    expect(audit_snapshot(spark, snapshot).where("status = 'damaged'"), "table_name damaged_ranges", ("visits", 1))
+
+
+def test_replaced_files_stay_readable_whatever_stops_a_run(spark, tmp_path, stop_at_version):
+    source, mirror, days = tmp_path / "source", tmp_path / "mirror", [date(2026, 6, day) for day in (1, 2, 3)]
+    for folder, text in ((source, "first"), (mirror, "from before")):
+        (folder / "unit").mkdir(parents=True)
+        (folder / "unit" / "roster.txt").write_text(text)
+    (source / "empty.txt").write_text("")
+    run = partial(mirror_with_revisions, spark, str(source), str(mirror))
+    run(days[0])
+    written = (mirror / "empty.txt").stat().st_mtime_ns
+
+    (source / "unit" / "roster.txt").write_text("second")
+    for after_commit in (False, True):
+        with stop_at_version(History(spark, str(mirror)).tables.version + 1, after_commit):
+            run(days[1])
+    (source / "unit" / "roster.txt").write_text("first")
+    states = [(days[0], b"from before"), (days[0], b"first"), (days[1], b"second"), (days[2], b"first")]
+    expect(
+        run(days[2]).where("path = 'unit/roster.txt'"),
+        "revision_no run_date md5 is_current",
+        *((number, day, md5(text).hexdigest(), number == 4) for number, (day, text) in enumerate(states, 1)),
+    )
+    assert (mirror / "unit" / "roster.txt").read_text() == "first" and (mirror / "empty.txt").stat().st_mtime_ns == written
+
+    history = History(spark, str(mirror))
+    history.check_out(history.current(days[1]), str(tmp_path / "restored"))
+    assert (tmp_path / "restored" / "unit" / "roster.txt").read_text() == "second"
