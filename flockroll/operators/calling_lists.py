@@ -1,16 +1,19 @@
-"""Reports on callings: the queue of those in progress, their timelines, and who holds which."""
+"""Reports on callings: the queue of those in progress, their timelines, and who holds or held which."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.callings import interviewer_display, interviewer_selection
+from flockroll.functions.dates import utc_day
 from flockroll.functions.values import or_empty, ordered_list, position_in
+from flockroll.operators.intervals import as_changes, periods_of_equal_depth, united
 from flockroll.operators.sizes import max_group_rows
 from flockroll.operators.skew import number_within_unit, skew_join, spread_join
 from flockroll.operators.tables import look_up
-from flockroll.vocabulary import QUEUE_STATUSES, STEP_DATES
+from flockroll.vocabulary import QUEUE_STATUSES, SERVING_STATUSES, STEP_DATES
 
 # Statuses in which the queue shows the interview.
 INTERVIEW_STATUSES = ("Approved", "Extended", "Accepted", "Sustained")
@@ -130,3 +133,35 @@ def list_holders(callings: DataFrame, assignments: DataFrame, members: DataFrame
         .fillna(0, ["holder_count"])
         .selectExpr("*", "max_holders - least(holder_count, max_holders) AS vacancies")
     )
+
+
+def _services(assignments: DataFrame, as_of: date) -> DataFrame:
+    """Who served in which calling from ``start`` until before ``end``. A release without any date covers no day."""
+    start = F.coalesce("set_apart_date", "sustained_date")
+    end = F.when(F.col("status") == "Released", F.coalesce("released_date", utc_day("released_at"), start))
+    served = assignments.where(F.col("status").isin(*SERVING_STATUSES) & F.isnotnull("member_id") & (start <= as_of))
+    return served.select("unit_id", "calling_id", "member_id", start.alias("start"), end.alias("end"))
+
+
+def list_occupancy(callings: DataFrame, assignments: DataFrame, as_of: date) -> DataFrame:
+    """Each unit's active callings as periods with one number of holders, from its first service through ``as_of``.
+
+    A member whose services in one calling overlap is one holder.
+    """
+    post, holder = ["calling_id", "unit_id"], ["member_id", "calling_id", "unit_id"]
+    catalog = callings.where("is_active").selectExpr("id AS calling_id", "calling_name", "max_holders")
+    services = _services(assignments, as_of)
+    beginnings = services.groupBy("unit_id").agg(F.min("start").alias("day"), F.lit(0).alias("change"))
+    changes = united(as_changes(services, holder), holder).drop("member_id")
+    changes = changes.unionByName(_catalog_per_unit(beginnings, catalog.select("calling_id")))
+    return skew_join(periods_of_equal_depth(changes, post, as_of), catalog, ["calling_id"]).selectExpr(
+        "unit_id",
+        "calling_id",
+        "from_date",
+        "to_date",
+        "datediff(to_date, from_date) + 1 AS days",
+        "calling_name",
+        "max_holders",
+        "depth AS holder_count",
+        "CASE WHEN depth = 0 THEN 'vacant' WHEN depth > max_holders THEN 'overfull' ELSE 'filled' END AS state",
+    )

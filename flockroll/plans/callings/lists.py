@@ -1,9 +1,12 @@
 """Jobs that report on callings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from flockroll.operators.calling_lists import list_holders, list_queue, list_timeline
+from flockroll.operators.calling_lists import list_holders, list_occupancy, list_queue, list_timeline
 from flockroll.sources.warehouse import read_tables
+from flockroll.vocabulary import REPORT_DATE
 
 
 def calling_queue(spark: SparkSession, data_dir: str, show_archived: bool = False) -> DataFrame:
@@ -20,3 +23,8 @@ def calling_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def calling_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's callings with their current holders and vacancies."""
     return list_holders(*read_tables(spark, data_dir, "callings", "calling_assignments", "members"))
+
+
+def calling_occupancy(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The history of each unit's callings as periods in which they were vacant, filled or overfull."""
+    return list_occupancy(*read_tables(spark, data_dir, "callings", "calling_assignments"), as_of)

@@ -246,3 +246,27 @@ def test_write_policy_audit_and_read_policy_counts(spark, tables):
         *((user, table, 1) for user in ("bishop", "clerk") for table in ("ministering_assignments", "profiles")),
         ("bishop", "bishop_notes", 1),
     )
+
+
+def test_occupancy_counts_each_holder_once_and_leaves_no_gap(spark, tables):
+    day = {number: date(2026, 6, number) for number in range(1, 31)}
+    assignments = listed(
+        "id calling_id member_id status set_apart_date released_date",
+        ("1", "other", "ann", "Released", day[1]),
+        ("2", "clerk", "ann", "Released", day[3], day[10]),
+        ("3", "clerk", "ann", "Released", day[5], day[12]),
+        ("4", "clerk", "ben", "Released", day[12], day[20]),
+        ("5", "clerk", "cy", "Active", day[18], day[19]),
+        ("6", "clerk", "di", "Sustained", day[2]),
+        ("7", "clerk", "ed", "Released", day[9], day[4]),
+    )
+    callings = listed("id is_active max_holders", ("clerk", True, 1), ("organist", True), ("other", False))
+    expect(
+        lists.calling_occupancy(spark, tables(callings=callings, calling_assignments=assignments), as_of=day[30]),
+        "calling_id from_date to_date days holder_count state",
+        ("clerk", day[1], day[2], 2, 0, "vacant"),
+        ("clerk", day[3], day[17], 15, 1, "filled"),
+        ("clerk", day[18], day[19], 2, 2, "overfull"),
+        ("clerk", day[20], day[30], 11, 1, "filled"),
+        ("organist", day[1], day[30], 30, 0, "vacant"),
+    )
