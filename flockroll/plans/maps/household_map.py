@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockroll.functions.geo import is_drawable
 from flockroll.operators.clustering import STREET_ZOOM, cluster_tree, radius_clusters
 from flockroll.operators.geocoding import fill_coordinates, find_stale_pins, locate_missing
+from flockroll.operators.neighbours import nearest_neighbours
 from flockroll.operators.pins import (
     all_pins,
     frame_pins,
@@ -102,3 +103,17 @@ def nearby_pins(spark: SparkSession, data_dir: str, metres: float = WALKING_DIST
         "origin.unit_id = point.unit_id AS same_unit",
         "point.status",
     )
+
+
+def nearest_pins(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other pins of every pin on the map, however far away and whatever their unit."""
+    pins = _read_pins(spark, data_dir).select("pin_id", "unit_id", "status", "latitude", "longitude")
+    return nearest_neighbours(pins, k).selectExpr(
+        "pin.pin_id",
+        "seq",
+        "pin.unit_id",
+        "neighbour.pin_id AS neighbour_id",
+        "distance_m",
+        "pin.unit_id = neighbour.unit_id AS same_unit",
+        "neighbour.status",
+    )

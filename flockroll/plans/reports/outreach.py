@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flockroll.operators.ministering import propose_ministers
 from flockroll.operators.outreach import (
     estimate_visit_gaps,
     list_households_due,
@@ -11,8 +12,8 @@ from flockroll.operators.outreach import (
     newest_visits,
     report_visits,
 )
-from flockroll.sources.warehouse import read_table, read_tables
-from flockroll.vocabulary import REPORT_DATE
+from flockroll.sources.warehouse import Warehouse, read_table, read_tables
+from flockroll.vocabulary import MAX_MINISTERING_LOAD, MAX_MINISTERING_M, REPORT_DATE
 
 VISITS_REPORT_DAYS = 365
 
@@ -40,6 +41,25 @@ def ministering_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_coverage(*read_tables(spark, data_dir, "households", "ministering_assignments", "members"))
 
 
+def ministering_proposals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_load: int = MAX_MINISTERING_LOAD,
+    metres: float = MAX_MINISTERING_M,
+    as_of: date = REPORT_DATE,
+) -> DataFrame:
+    """Propose a nearby minister with room for each household that nobody available looks after.
+
+    The closest pairs choose first, and nobody gets more than ``max_load`` households, those they have included.
+    The proposals are published as ``ministering_proposals`` for review. The stored links stay as they are.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    tables = warehouse.read_all("households", "members", "ministering_assignments")
+    proposals = propose_ministers(*tables, max_load, metres, as_of)
+    return warehouse.publish({"ministering_proposals": proposals})["ministering_proposals"]
+
+
 def outreach_worklist(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each unit's households that are due a visit, with their ministers and open tasks counted."""
     tables = read_tables(spark, data_dir, "households", "members", "visits", "ministering_assignments", "tasks")
