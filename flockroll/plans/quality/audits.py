@@ -1,12 +1,15 @@
-"""Jobs that look for flaws in the stored tables."""
+"""Jobs that look for flaws in the stored tables and the request logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.operators.constraints import dangling_keys, failed_checks
 from flockroll.operators.duplicates import find_duplicate_candidates
 from flockroll.operators.exports import latest_records
+from flockroll.operators.payload_shapes import audit_payloads
 from flockroll.operators.quality import count_people, preview_name_sync, unsafe_match_keys
 from flockroll.operators.statuses import count_statuses
+from flockroll.operators.tables import union_all
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG
 from flockroll.schemas import STORED_TABLES
 from flockroll.sources.warehouse import Warehouse, read_table, read_tables
 
@@ -41,3 +44,10 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def display_name_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the name rule makes of each member's two names, on insert and on update."""
     return preview_name_sync(read_table(spark, data_dir, "members"))
+
+
+def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types in the JSON payloads of both request logs, with stray keys and broken payloads marked."""
+    logs = Warehouse(spark, data_dir).read_by_name(APP_LOG, FORM_LOG)
+    columns = "request_id", "request_type", "payload"
+    return audit_payloads(union_all(rows.selectExpr(f"'{name}' AS source", *columns) for name, rows in logs.items()))
