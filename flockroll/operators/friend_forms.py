@@ -8,10 +8,11 @@ from flockroll.functions.dates import strict_iso_date
 from flockroll.functions.payloads import json_flags, json_object
 from flockroll.functions.people import synced_names
 from flockroll.functions.values import sql_list
+from flockroll.operators.edits import apply_contact_edits
 from flockroll.operators.geocoding import locate
 from flockroll.operators.matching import roster_members, with_household_name
 from flockroll.operators.requests import REQUEST_ORDER, actor_is, latest, require, with_actor, with_target
-from flockroll.operators.skew import with_previous
+from flockroll.operators.skew import skew_join, with_previous
 from flockroll.operators.tables import look_up, update_rows
 from flockroll.schemas import MARITAL_FLAGS, ROSTER_FIELDS
 from flockroll.vocabulary import ADDRESS_FIELDS, GENDERS, OFFICE_ROLES
@@ -116,17 +117,39 @@ def _edited_value(name: str, form: str) -> Column:
     return F.expr(f"IF(map_contains_key({form}, '{name}'), CAST({form}.{name} AS {FORM_FIELDS[name]}), {name})")
 
 
-def apply_friend_edits(members: DataFrame, judged: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Members with each Friend's last value per field, their names by the name rule, and a new address located."""
-    accepted, friends = judged.where("outcome = 'applied'"), roster_members(members, friends=True)
-    forms = (
-        accepted.selectExpr("target_id AS id", *REQUEST_ORDER, "inline_outer(edits)")
+def _last_writes(accepted: DataFrame, contact_edits: DataFrame | None) -> DataFrame:
+    """Per Friend the last value of each field as ``form``, and as ``located`` those at their last form with an address."""
+    turn = f"struct({', '.join(REQUEST_ORDER)}, {{}} AS is_form) AS turn"
+    writes = accepted.selectExpr("target_id AS id", turn.format("true"), "inline_outer(edits)").drop("is_flag")
+    if contact_edits is not None:
+        writes = writes.union(contact_edits.selectExpr("target_id", turn.format("false"), "field_name", "new_value"))
+    moves = writes.where(f"turn.is_form AND field IN {sql_list(ADDRESS_FIELDS)}")
+    values = (
+        F.expr(f"map_from_entries(collect_list(IF({name} IS NULL, NULL, struct(field, {name}.value)))) AS {name}")
+        for name in ("form", "located")
+    )
+    return (
+        skew_join(writes, moves.groupBy("id").agg(F.max("turn").alias("last_move")), ["id"], "left")
         .groupBy("id", "field")
-        .agg(latest("value")["value"].alias("value"))
+        .agg(
+            F.expr("max(struct(turn, value)) FILTER (WHERE field IS NOT NULL) AS form"),
+            F.expr("max(struct(turn, value)) FILTER (WHERE field IS NOT NULL AND turn <= last_move) AS located"),
+        )
         .groupBy("id")
-        .agg(F.expr("map_from_entries(collect_list(struct(field, value)) FILTER (WHERE field IS NOT NULL)) AS form"))
+        .agg(F.expr("count(located) > 0 AS has_moved"), *values)
     )
-    current = {name: _edited_value(name, "form") for name in ADDRESS_FIELDS}
+
+
+def apply_friend_edits(
+    members: DataFrame, judged: DataFrame, gazetteer: DataFrame, contact_edits: DataFrame | None = None
+) -> DataFrame:
+    """Members with each Friend's last value per field, their names by the name rule, and a new address located.
+
+    The accepted ``contact_edits`` of these Friends take their place in time among the forms.
+    """
+    accepted, friends = judged.where("outcome = 'applied'"), roster_members(members, friends=True)
+    forms = _last_writes(accepted, contact_edits)
+    current = {name: _edited_value(name, "located") for name in ADDRESS_FIELDS}
     edited = (
         friends.select("id", "full_name", "original_full_name", "preferred_name", *ADDRESS_FIELDS)
         .join(forms, "id")
@@ -134,14 +157,21 @@ def apply_friend_edits(members: DataFrame, judged: DataFrame, gazetteer: DataFra
         .withColumns(current | {"last_preferred": _edited_value("preferred_name", "form")})
     )
     kept = ["full_name", "original_full_name", "latitude", "longitude"]
-    changes = locate(_with_names(edited), gazetteer).select("id", "form", "edited_at", *kept)
-    has_moved = f"arrays_overlap(map_keys(change.form), array{sql_list(ADDRESS_FIELDS)})"
+    changes = locate(_with_names(edited), gazetteer).select("id", "form", "edited_at", "has_moved", *kept)
     values = {name: _edited_value(name, "change.form") for name in ROSTER_FIELDS}
-    values |= {name: F.expr(f"IF({has_moved}, change.{name}, {name})") for name in ("latitude", "longitude")}
+    values |= {name: F.expr(f"IF(change.has_moved, change.{name}, {name})") for name in ("latitude", "longitude")}
     values |= {name: F.col(f"change.{name}") for name in ("full_name", "original_full_name")}
     return update_rows(members, changes, values | {"updated_at": F.col("change.edited_at")})
 
 
+def apply_member_edits(members: DataFrame, judged: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Members after contact edits and Friend forms together, as if all had been applied one by one."""
+    forms = judged.where("outcome = 'applied' AND request_type = 'edit_friend'")
+    contacts = judged.where("outcome = 'applied' AND request_type = 'edit_contact'")
+    without_forms = skew_join(contacts, forms.select("target_id").distinct(), ["target_id"], "left_anti")
+    return apply_contact_edits(apply_friend_edits(members, forms, gazetteer, contacts), without_forms)
+
+
 def describe_friends(members: DataFrame, households: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each Friend's names, place and fingerprint, and how many of the ``accepted`` requests were theirs."""
     shown = ["full_name", "original_full_name", "preferred_name", "birth_date", "address", "latitude", "longitude"]

@@ -47,6 +47,25 @@ PRIVILEGED_REQUESTS = {
     "merge_member": f"actor_role IN {sql_list(OFFICE_ROLES)}",
 }
 
+# The verb that each type of request is carried out with, and the tables that it may write to.
+REQUEST_WRITES = {
+    "add_friend": ("insert", ["members"]),
+    "promote_friend": ("insert", ["households"]),
+    "add_record": ("insert", ["visits", "tasks", "callings"]),
+    "record_visit": ("insert", ["visits"]),
+    "assign_task": ("insert", ["tasks"]),
+    "add_note": ("insert", list(NOTE_TABLES)),
+    "edit_contact": ("update", ["members"]),
+    "edit_friend": ("update", ["members"]),
+    "edit_field": ("update", list(ROW_POLICIES)),
+    "remove_row": ("delete", list(ROW_POLICIES)),
+    "open_replacement": ("insert", ["calling_assignments"]),
+    **dict.fromkeys(
+        ("move_calling", "revert_calling", "propose_candidate", "set_apart", "archive_calling", "set_interviewer"),
+        ("update", ["calling_assignments"]),
+    ),
+}
+
 LOWEST_RANK = max(ROLE_RANKS.values())
 
 
@@ -67,6 +86,15 @@ def request_allowed() -> Column:
     return F.coalesce(F.expr(f"CASE request_type {audiences} END"), write_allowed())
 
 
+def label_fits() -> Column:
+    """Whether the table and verb by which a request is judged are those that carrying it out would write with."""
+    writes = " ".join(
+        f"WHEN '{kind}' THEN verb = '{verb}' AND target_table IN {sql_list(tables)}"
+        for kind, (verb, tables) in REQUEST_WRITES.items()
+    )
+    return F.expr(f"CASE request_type {writes} ELSE request_type IN {sql_list(PRIVILEGED_REQUESTS)} END")
+
+
 def audit_writes(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct request with its actor's role and whether it is ``allowed``."""
     distinct = requests.select("request_id", "unit_id", "actor_id", "target_table", "verb", "target_id").distinct()

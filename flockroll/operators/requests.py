@@ -30,7 +30,12 @@ def requests_of(requests: DataFrame, request_type: str, *target_tables: str) ->
 
 
 def with_actor(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``signed_in``, ``actor_role`` and ``actor_name``. A user of another unit is nobody here."""
+    """Add ``signed_in``, ``actor_role`` and ``actor_name``. A user of another unit is nobody here.
+
+    Requests that bring these along, as of the time when they were made, keep them.
+    """
+    if "signed_in" in requests.columns:
+        return requests
     found = look_up(
         requests, users, "actor_id", same_unit=True, signed_in=F.lit(True), actor_role="role", actor_name="full_name"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.payloads import json_object
 from flockroll.functions.values import sql_list
-from flockroll.operators.requests import actor_is, first_wins, latest, require, with_actor, with_target
+from flockroll.operators.requests import REQUEST_ORDER, actor_is, first_wins, latest, require, with_actor, with_target
 from flockroll.operators.sizes import is_small
 from flockroll.operators.skew import number_within_unit, spread_join
 from flockroll.operators.tables import look_up
@@ -78,6 +78,14 @@ def judge_deletions(requests: DataFrame, users: DataFrame, assignments: DataFram
     return counted.selectExpr("*", "IF(outcome = 'deleted', coalesce(releases, 0), 0) AS releases_cleared")
 
 
+def unless_deleted(judged: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Reject the applied requests whose target one of the judged ``deletions`` had removed by then."""
+    time = F.struct(*REQUEST_ORDER)
+    deleted = deletions.where("outcome = 'deleted'").select(F.col("target_id").alias("id"), time.alias("time"))
+    outcome = F.when((F.col("outcome") == "applied") & (time > F.col("deleted_at")), "no_target").otherwise(F.col("outcome"))
+    return look_up(judged, deleted, "target_id", deleted_at="time").withColumn("outcome", outcome).drop("deleted_at")
+
+
 def clear_releases(assignments: DataFrame, deleted: DataFrame) -> DataFrame:
     """Assignments without the mark that ``deleted`` users left on them as ``released_by``."""
     marked = look_up(assignments, deleted, "released_by", gone=F.lit(True))

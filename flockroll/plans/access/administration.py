@@ -8,7 +8,7 @@ from flockroll.operators import policies, users
 from flockroll.operators.tables import referring_to, union_all
 from flockroll.plans.request_batch import RequestBatch, new_requests
 from flockroll.sources.scratch import side_by_side
-from flockroll.sources.warehouse import Warehouse, read_table, read_tables
+from flockroll.sources.warehouse import Changes, Warehouse, read_table, read_tables
 
 
 def admin_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,18 +30,36 @@ def role_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return users.apply_role_changes(stored, batch.judged).select("id", "unit_id", "role", "full_name", "action")
 
 
+def _cleared_releases(warehouse: Warehouse, deleted: DataFrame) -> Changes:
+    marked = referring_to(warehouse.read("calling_assignments"), deleted, "released_by")
+    return {"calling_assignments": warehouse.part("calling_assignments", marked).changed(users.clear_releases, deleted)}
+
+
 def user_deletion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the users that bishops asked to, and their mark on releases. Returns each request's outcome."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     stored, assignments = warehouse.read_all("app_users", "calling_assignments")
     batch = RequestBatch(warehouse, users.judge_deletions(new_requests(warehouse, "delete_user"), stored, assignments))
     deleted = batch.accepted.selectExpr("target_id AS id")
-    marked = warehouse.part("calling_assignments", referring_to(assignments, deleted, "released_by"))
-    cleared = {"calling_assignments": marked.changed(users.clear_releases, deleted)}
+    cleared = _cleared_releases(warehouse, deleted)
     batch.publish(batch.update("app_users", lambda rows, _: rows.join(deleted, "id", "left_anti")) | cleared)
     return batch.judged.select("request_id", "target_id", "outcome", "releases_cleared")
 
 
+def change_users(warehouse: Warehouse) -> None:
+    """Publish the outstanding role changes and deletions as one version, so that no stop falls between them."""
+    stored, assignments = warehouse.read_all("app_users", "calling_assignments")
+    deletions = users.judge_deletions(new_requests(warehouse, "delete_user"), stored, assignments)
+    roles = users.unless_deleted(users.judge_role_changes(new_requests(warehouse, "set_role"), stored), deletions)
+    batch = RequestBatch(warehouse, roles.unionByName(deletions, allowMissingColumns=True))
+    deleted = batch.judged.where("outcome = 'deleted'").selectExpr("target_id AS id")
+
+    def changed(rows: DataFrame, judged: DataFrame) -> DataFrame:
+        return users.apply_role_changes(rows, judged).join(deleted, "id", "left_anti")
+
+    batch.publish(batch.update("app_users", changed) | _cleared_releases(warehouse, deleted))
+
+
 def write_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the row policies allow each write request."""
     return policies.audit_writes(*read_tables(spark, data_dir, "app_requests", "app_users"))

@@ -1,75 +1,114 @@
 """The one job that a nightly run needs to work off all of the app's requests."""
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockroll.operators.actors import with_actor_at_the_time
 from flockroll.operators.calling_replay import CHANGE_TYPES
-from flockroll.operators.policies import request_allowed
-from flockroll.operators.requests import with_actor
+from flockroll.operators.policies import label_fits, request_allowed
+from flockroll.operators.requests import actor_is, require
+from flockroll.operators.skew import skew_join
 from flockroll.operators.tables import as_rows_of
 from flockroll.plans.access import administration
 from flockroll.plans.callings import workflow
 from flockroll.plans.edits import inserts, updates
 from flockroll.plans.quality import repairs
 from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, unhandled
-from flockroll.sources.scratch import scratch_folder, scratch_space, stage_and_measure
+from flockroll.sources.scratch import scratch_folder, scratch_space, stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
+from flockroll.vocabulary import OFFICE_ROLES
+
+MEMBER_EDITS = ("edit_contact", "edit_friend")
+
+
+class Step(NamedTuple):
+    """A job, the types of request that it handles, and the ``turn`` of those that it takes."""
+
+    job: Callable[[SparkSession, str, str], object]
+    types: tuple[str, ...]
+    turn: int = 0
+
+
+def _member_edits(turn: int) -> Step:
+    return Step(lambda *folders: updates.edit_members(Warehouse(*folders), f"turn = {turn}"), MEMBER_EDITS, turn)
+
+
+# Rows are added before they are edited, and edited before they are removed. A promotion reads a Friend's name and
+# address and a merge their names, so a member's edits come in three turns around these. Roles and logins change last.
+STEPS = (
+    Step(inserts.add_friends, ("add_friend",)),
+    _member_edits(0),
+    Step(inserts.promote_friends, ("promote_friend",)),
+    _member_edits(1),
+    Step(inserts.log_visits, ("add_record",)),
+    Step(inserts.add_tasks_and_callings, ("add_record",)),
+    Step(inserts.visit_task_intake, ("record_visit", "assign_task")),
+    Step(inserts.confidential_notes, ("add_note",)),
+    Step(partial(updates.field_edits, move_pins=True), ("edit_field",)),
+    Step(workflow.calling_requests, (*CHANGE_TYPES, "open_replacement", "remove_row")),
+    Step(repairs.merge_duplicate_members, ("merge_member",)),
+    _member_edits(2),
+    Step(updates.row_removals, ("remove_row",)),
+    Step(lambda *folders: administration.change_users(Warehouse(*folders)), ("set_role", "delete_user")),
+)
+REQUEST_TYPES = frozenset().union(*(step.types for step in STEPS))
+
+
+def _with_turns(checked: DataFrame) -> DataFrame:
+    """Give a member's edit ``turn`` 1 if it came after their promotion, and 2 if also after their merges."""
+    member, time = ["target_id", "unit_id"], F.struct("requested_at", "request_id", "source")
+    admitted = checked.where(f"outcome IS NULL AND source = '{APP_LOG}'")
+    promotions = admitted.where((F.col("request_type") == "promote_friend") & actor_is(*OFFICE_ROLES))
+    merges = admitted.where("request_type = 'merge_member'").withColumn("target_id", F.expr("explode(array(target_id, new_value))"))
+    timed = skew_join(checked, promotions.groupBy(*member).agg(F.min(time).alias("promoted")), member, "left")
+    timed = skew_join(timed, merges.groupBy(*member).agg(F.max(time).alias("merged")), member, "left")
+    turn = F.when(~F.col("request_type").isin(*MEMBER_EDITS) | (time < F.col("promoted")), 0)
+    turn = turn.when(time > F.col("merged"), 2).when(time > F.col("promoted"), 1).otherwise(0)
+    return timed.select(*checked.columns, turn.alias("turn"))
+
+
+def _admit(warehouse: Warehouse) -> tuple[str, set[tuple[str, int]]]:
+    """Log as refused the waiting requests that their actors may not make, or that are not what they claim to be.
 
-# The jobs in running order, with the types of request that each handles. Rows are added before they are
-# edited, and edited before they are merged or removed. Roles and logins change last.
-JOBS = {
-    inserts.add_friends: ("add_friend",),
-    inserts.promote_friends: ("promote_friend",),
-    inserts.log_visits: ("add_record",),
-    inserts.add_tasks_and_callings: ("add_record",),
-    inserts.visit_task_intake: ("record_visit", "assign_task"),
-    inserts.confidential_notes: ("add_note",),
-    updates.contact_edits: ("edit_contact",),
-    updates.friend_edits: ("edit_friend",),
-    updates.field_edits: ("edit_field",),
-    workflow.calling_requests: (*CHANGE_TYPES, "open_replacement", "remove_row"),
-    repairs.merge_duplicate_members: ("merge_member",),
-    updates.row_removals: ("remove_row",),
-    administration.role_upserts: ("set_role",),
-    administration.user_deletion: ("delete_user",),
-}
-REQUEST_TYPES = frozenset().union(*JOBS.values())
-
-
-def _admit(warehouse: Warehouse) -> tuple[str, set[str]]:
-    """Log as denied the waiting requests that their actors may not make.
-
-    Returns a data folder that holds just the others, and their types. A request that arrives from now on
-    is not in it, and so cannot slip past this check.
+    Returns a data folder that holds just the others with their actors, and their types and turns. A request that
+    arrives from now on is not in it, and so cannot slip past this check.
     """
-    waiting = unhandled(warehouse, APP_LOG, FORM_LOG).where(F.col("request_type").isin(*REQUEST_TYPES))
+    waiting = stage(unhandled(warehouse, APP_LOG, FORM_LOG).where(F.col("request_type").isin(*REQUEST_TYPES)))
+    acting = with_actor_at_the_time(waiting, waiting.where(F.col("source") == APP_LOG), warehouse.read("app_users"))
     checked, found = stage_and_measure(
-        with_actor(waiting, warehouse.read("app_users")).withColumn("allowed", request_allowed()),
-        denied=F.count_if(~F.col("allowed")),
-        types=F.collect_set(F.when(F.col("allowed"), F.col("request_type"))),
+        _with_turns(stage(require(acting, denied=request_allowed(), mislabelled=label_fits()))),
+        refused=F.count("outcome"),
+        kinds=F.expr("collect_set(IF(outcome IS NULL, request_type || ' ' || turn, NULL))"),
     )
-    if found["denied"]:
-        denied = checked.where("NOT allowed").withColumn("outcome", F.lit("denied"))
-        RequestBatch(warehouse, as_rows_of("request_log", denied).distinct()).publish()
-    admitted = {log: checked.where(f"allowed AND source = '{log}'") for log in (APP_LOG, FORM_LOG)}
-    return warehouse.with_inputs(admitted, scratch_folder(warehouse.spark)), set(found["types"])
+    if found["refused"]:
+        RequestBatch(warehouse, as_rows_of("request_log", checked.where("outcome IS NOT NULL")).distinct()).publish()
+    admitted = checked.where("outcome IS NULL").drop("outcome")
+    logs = {log: admitted.where(F.col("source") == log) for log in (APP_LOG, FORM_LOG)}
+    kinds = {(kind, int(turn)) for kind, turn in map(str.split, found["kinds"])}
+    return warehouse.with_inputs(logs, scratch_folder(warehouse.spark)), kinds
 
 
 def apply_all_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the outstanding requests of both logs, and return how many of each type met which outcome.
 
-    A request that the row policies forbid is ``denied``, by the roles from before the run. The exceptions
-    are ``PRIVILEGED_REQUESTS``: bishops set roles and delete users, and the office roles merge members.
+    A request that the row policies forbid is ``denied``, by the role that its actor had when making it. The
+    exceptions are ``PRIVILEGED_REQUESTS``: bishops set roles and delete users, and the office roles merge members.
+    One whose table and verb are not those that its type writes is ``mislabelled``, so none can choose its policy.
 
-    All requests on calling assignments are applied in one time order. The other types take turns, each in
-    its own time order. Every job publishes a version, and a run that was stopped goes on with what is left.
+    A member's edits keep their time order, also around the member's promotion and merge, and so do all requests
+    on calling assignments. The other types take turns. A household's pin follows its edited address. Every step
+    publishes a version, and a run that was stopped goes on with what is left.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with scratch_space(spark):
-        admitted, waiting_types = _admit(warehouse)
-        for job in (job for job, types in JOBS.items() if waiting_types.intersection(types)):
+        admitted, waiting = _admit(warehouse)
+        for step in (step for step in STEPS if any((kind, step.turn) in waiting for kind in step.types)):
             with scratch_space(spark):
-                job(spark, admitted, warehouse.root)
+                step.job(spark, admitted, warehouse.root)
     warehouse.refresh()
     left = unhandled(warehouse, APP_LOG, FORM_LOG).select("source", "request_id", "request_type").distinct()
     requests = warehouse.read("request_log").unionByName(left, allowMissingColumns=True)

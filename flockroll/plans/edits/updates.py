@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from flockroll.operators import edits, friend_forms
 from flockroll.operators.policies import DELETABLE_TABLES
 from flockroll.operators.requests import requests_of
+from flockroll.plans.maps.addresses import move_edited_households
 from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, new_requests, unhandled
-from flockroll.sources.warehouse import Warehouse
+from flockroll.sources.warehouse import Changes, Warehouse
 
 
-def _publish_per_target(batch: RequestBatch, change: Callable[[DataFrame, DataFrame, str], DataFrame]) -> None:
+def _changes_per_target(batch: RequestBatch, change: Callable[[DataFrame, DataFrame, str], DataFrame]) -> Changes:
     """Change the tables that accepted requests are aimed at, and no others."""
     changes = {}
     for target in batch.targets:
         changes |= batch.update(edits.stored_table(target), partial(change, target=target))
-    batch.publish(changes)
+    return changes
 
 
 def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,12 +43,18 @@ def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def field_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply single-field edits to the five editable tables. Returns each request's outcome."""
+def field_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, move_pins: bool = False) -> DataFrame:
+    """Apply single-field edits to the five editable tables. Returns each request's outcome.
+
+    With ``move_pins``, a household's pin follows its edited address as in ``household_address_edits``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     tables = warehouse.read_by_name(*map(edits.stored_table, edits.EDITABLE_FIELDS))
     batch = RequestBatch(warehouse, edits.judge_field_edits(new_requests(warehouse, "edit_field"), tables))
-    _publish_per_target(batch, edits.apply_field_edits)
+    changes = _changes_per_target(batch, edits.apply_field_edits)
+    if move_pins and "households" in batch.targets:
+        changes |= move_edited_households(warehouse, batch)[0]
+    batch.publish(changes)
     return batch.judged.select(
         "request_id", "target_table", "target_id", "field_name", "outcome", "old_value", "written_value"
     )
@@ -66,6 +73,26 @@ def friend_edits(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return friend_forms.describe_friends(*warehouse.read_all("members", "households"), batch.accepted)
 
 
+def edit_members(warehouse: Warehouse, chosen: str = "true") -> RequestBatch:
+    """Publish as one version the outstanding contact edits and Friend forms that meet the condition ``chosen``."""
+    users, members, gazetteer = warehouse.read_all("app_users", "members", "gazetteer")
+    contacts = edits.judge_contact_edits(new_requests(warehouse, "edit_contact").where(chosen), members)
+    forms = new_requests(warehouse, "edit_friend", source=FORM_LOG).where(chosen)
+    forms = friend_forms.judge_friend_edits(forms, users, members)
+    batch = RequestBatch(warehouse, contacts.unionByName(forms, allowMissingColumns=True))
+    batch.publish(
+        replace=batch.update("members", partial(friend_forms.apply_member_edits, gazetteer=gazetteer)),
+        append={"member_contact_changes": edits.log_contact_edits(batch.judged.where("request_type = 'edit_contact'"))},
+    )
+    return batch
+
+
+def member_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply contact edits and Friend forms in one time order, so that the newer write wins. Returns each outcome."""
+    judged = edit_members(Warehouse(spark, data_dir, output_dir)).judged
+    return judged.select("source", "request_id", "request_type", "target_id", "outcome")
+
+
 def row_removals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the rows that users asked to remove in either log, where the row policies let them.
 
@@ -75,5 +102,5 @@ def row_removals(spark: SparkSession, data_dir: str, output_dir: str | None = No
     tables, users = warehouse.read_by_name(*DELETABLE_TABLES), warehouse.read("app_users")
     requests = requests_of(unhandled(warehouse, APP_LOG, FORM_LOG), "remove_row")
     batch = RequestBatch(warehouse, edits.judge_removals(requests, users, tables))
-    _publish_per_target(batch, edits.apply_removals)
+    batch.publish(_changes_per_target(batch, edits.apply_removals))
     return batch.judged.select("source", "request_id", "target_table", "target_id", "outcome")

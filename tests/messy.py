@@ -264,7 +264,8 @@ class _Generator:
         rows = []
         for request_id in self.random.sample(range(2000), 2000):
             unit, request_type = self.pick(*UNITS), self.pick(*types)
-            usual_verb = {"add": "insert", "remove": "delete"}.get(request_type.split("_")[0], "update")
+            verbs = {"add": "insert", "open": "insert", "promote": "insert", "remove": "delete"}
+            usual_verb = verbs.get(request_type.split("_")[0], "update")
             row = {"request_id": request_id, "unit_id": unit, "request_type": request_type}
             row |= {"requested_at": self.moment(), "received_at": self.moment()}
             row |= {"actor_id": self.pick(self.link("app_users", unit), self.link("app_users", unit, role="bishop"))}

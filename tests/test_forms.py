@@ -45,25 +45,32 @@ def place(row: dict) -> tuple:
     return tuple(" ".join(re.sub("[.,]", "", (row[name] or "").lower()).split()) for name in ADDRESS_FIELDS)
 
 
-def plain_friend_edits(data_dir: str) -> list[dict]:
-    users, members = by_id(data_dir, "app_users"), by_id(data_dir, "members")
-    points = {
+def address_points(data_dir: str) -> dict:
+    return {
         place(row): {"latitude": row["latitude"], "longitude": row["longitude"]}
         for row in sorted(load_rows(data_dir, "gazetteer"), key=lambda row: -row["entry_id"])
         if all(place(row)) and None not in (row["latitude"], row["longitude"])
     }
+
+
+def apply_form(row: dict, form: dict, points: dict) -> None:
+    row |= {name: value for name, value in form.items() if name in ROSTER_FIELDS}
+    row |= dict.fromkeys(["full_name", "original_full_name"], form["full_name"]) if "full_name" in form else {}
+    row |= {"birth_date": date.fromisoformat(form["birth_date"])} if form.get("birth_date") else {}
+    if row["preferred_name"] and row["preferred_name"] != row["full_name"]:
+        row["original_full_name"] = row["full_name"]
+    row["full_name"] = row["preferred_name"] or row["original_full_name"] or row["full_name"]
+    if form.keys() & ADDRESS_FIELDS:
+        row |= points.get(place(row), {"latitude": None, "longitude": None})
+
+
+def plain_friend_edits(data_dir: str) -> list[dict]:
+    users, members, points = by_id(data_dir, "app_users"), by_id(data_dir, "members"), address_points(data_dir)
     for request, form in forms_in_order(data_dir, "edit_friend"):
         role = users.get((request["unit_id"], request["actor_id"]), {}).get("role")
         row = members.get((request["unit_id"], request["target_id"]), {})
         if role in OFFICE_ROLES and row.get("is_non_member") and all(is_legal(*item) for item in form.items()):
-            row |= {name: value for name, value in form.items() if name in ROSTER_FIELDS}
-            row |= dict.fromkeys(["full_name", "original_full_name"], form["full_name"]) if "full_name" in form else {}
-            row |= {"birth_date": date.fromisoformat(form["birth_date"])} if form.get("birth_date") else {}
-            if row["preferred_name"] and row["preferred_name"] != row["full_name"]:
-                row["original_full_name"] = row["full_name"]
-            row["full_name"] = row["preferred_name"] or row["original_full_name"] or row["full_name"]
-            if form.keys() & ADDRESS_FIELDS:
-                row |= points.get(place(row), {"latitude": None, "longitude": None})
+            apply_form(row, form, points)
             row |= {"updated_at": request["requested_at"], "applied": row.get("applied", 0) + 1}
     return [{"applied": 0} | row for row in members.values()]
 
