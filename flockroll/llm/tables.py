@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from math import ceil
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flockroll.llm.arrays import batches_of
 from flockroll.operators.sizes import is_spread, largest_group
 from flockroll.operators.skew import first_per_key
+from flockroll.session import with_settings
 from flockroll.sources.scratch import stage
 
 Batches = Iterator[pa.RecordBatch]
@@ -94,11 +95,7 @@ def per_text(function: Callable[[pa.Array], np.ndarray], kind: str, block_bytes:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, and free the shuffle files that it took to make them."""
-    settings = rows.sparkSession.conf
-    with ExitStack() as restore:
-        for name, value in STEP_SETTINGS.items():
-            restore.callback(settings.set, name, settings.get(name))
-            settings.set(name, value)
+    with with_settings(rows.sparkSession, STEP_SETTINGS):
         return stage(rows)
 
 

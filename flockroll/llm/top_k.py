@@ -1,37 +1,48 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
-Queries and candidates are cut into blocks, and a task scores one block of each at a time. Scores are never
-stored, sorted or shuffled. Each query has a range of scores that is known to hold its k-th best. A pass
-over all blocks counts the scores in the bins of that range, and the bin in which the count from the top
-reaches k is the next range. When it is a single score, a last pass keeps what reaches it.
+The candidates stay where they are, and the queries are sent to them in parts of measured size. Scores are never
+stored, sorted or shuffled. Each query has a range of scores that is known to hold its k-th best. A pass over
+all candidates counts the scores in the bins of that range, and the bin in which the count from the top reaches k
+is the next range. When it is a single score, a last pass keeps what reaches it.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
+from math import ceil, sumprod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import begins_run
-from flockroll.llm.tables import Batches, one_row_per_id, settle
+from flockroll.llm.tables import Batches, lent, measured_parts, on_all_cores, one_row_per_id, settle
 from flockroll.operators.skew import top_per_key
-from flockroll.session import task_count
+from flockroll.operators.tables import union_all
 
 # Stands for the score of a query against itself.
 NO_SCORE = np.iinfo(np.int64).min
-MAX_SCORE = 2**61
-QUERIES_PER_STEP = 128
+MAX_SCORE = np.iinfo(np.int64).max
+# Lengths of vectors are overstated by this factor, so that rounding cannot make a bound too small.
+MARGIN = 1 + 1e-9
+SCORES_PER_STEP = 1 << 19
+PART_BYTES = 64 << 20
+
+
+class Vectors(NamedTuple):
+    """Vectors as the rows of a matrix, in the order of their ids. Shorter ones are filled up with zeros."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    norms: np.ndarray
 
 
 class Step(NamedTuple):
-    """The scores of some queries against a block of candidates, and each query's lowest score of interest."""
+    """The scores of some ``queries``, given by their rows in the part, against a block of candidates."""
 
-    query_ids: np.ndarray
-    lows: np.ndarray
+    queries: np.ndarray
     vec_ids: np.ndarray
     scores: np.ndarray
 
@@ -41,114 +52,117 @@ def quantize(embedding: Column, scale: int) -> Column:
     return F.transform(embedding, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, float]:
-    """The rows that take part, how many they are, and the greatest length of their vectors."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, each with the ``norm`` of its vector."""
     vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    vectors = settle(one_row_per_id(vectors, "vec_id", "vector").withColumn("norm", norm)).where("norm IS NOT NULL")
-    rows, longest = vectors.agg(F.count("*"), F.max("norm")).first()
-    return vectors.drop("norm"), rows, longest or 0.0
-
-
-def _in_blocks(rows: DataFrame, blocks: int, name: str) -> DataFrame:
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(f"{name}_block")
-    return rows.groupBy(number).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
-
-
-def _matrix(vectors: pa.ListArray, width: int, kind: type) -> np.ndarray:
-    """The vectors as rows, shorter ones filled up with zeros."""
-    matrix = np.zeros((len(vectors), width), kind)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _score(bound: int, batches: Batches) -> Iterator[Step]:
-    # Doubles multiply much faster, and exactly as long as no sum exceeds their 53 bits.
-    kind = np.float64 if bound < 2**53 else np.int64
-    for batch in batches:
-        for tile in zip(batch["queries"], batch["candidates"]):
-            (query_ids, queries, lows), (vec_ids, candidates) = (side.values.flatten() for side in tile)
-            query_ids, lows, vec_ids = query_ids.to_numpy(), lows.to_numpy(), vec_ids.to_numpy()
-            width = max(side.value_lengths().to_numpy().max() for side in (queries, candidates))
-            by_id = np.argsort(vec_ids)
-            queries, candidates = _matrix(queries, width, kind), _matrix(candidates, width, kind)[by_id]
-            for first in range(0, len(queries), QUERIES_PER_STEP):
-                some = slice(first, first + QUERIES_PER_STEP)
-                scores = (queries[some] @ candidates.T).astype(np.int64)
-                scores[query_ids[some, None] == vec_ids[by_id]] = NO_SCORE
-                yield Step(query_ids[some], lows[some], vec_ids[by_id], scores)
-
-
-def _histograms(k: int, bins: int, bin_width: int, bound: int, batches: Batches) -> Batches:
+    norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))") * MARGIN
+    rows = on_all_cores(one_row_per_id(vectors, "vec_id", "vector"), "vec_id")
+    return settle(rows.withColumn("norm", norm)).where("norm IS NOT NULL")
+
+
+def _vectors(rows: pa.Table) -> Vectors:
+    ids, lists, norms = (column.combine_chunks() for column in rows.sort_by("vec_id").columns)
+    sizes = lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(ids), sizes.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    return Vectors(ids.to_numpy(), matrix, norms.to_numpy())
+
+
+def _products(queries: Vectors, candidates: Vectors) -> np.ndarray:
+    width = min(queries.matrix.shape[1], candidates.matrix.shape[1])
+    ours, theirs = queries.matrix[:, :width], candidates.matrix[:, :width]
+    is_own = queries.ids[:, None] == candidates.ids
+    if queries.norms.max() * candidates.norms.max() < 2**53:
+        # Doubles multiply much faster, and exactly as long as no sum exceeds their 53 bits.
+        scores = (ours.astype(np.float64) @ theirs.astype(np.float64).T).astype(np.int64)
+    else:
+        # Integers may wrap around on the way, and are still right if the sum fits.
+        scores = ours @ theirs.T
+        for row, column in zip(*np.nonzero((np.outer(queries.norms, candidates.norms) >= MAX_SCORE) & ~is_own)):
+            if abs(sumprod(ours[row].tolist(), theirs[column].tolist())) > MAX_SCORE:
+                raise OverflowError(f"the score of {queries.ids[row]} and {candidates.ids[column]} exceeds 64 bits")
+    scores[is_own] = NO_SCORE
+    return scores
+
+
+def _score(queries: Vectors, bins: int, batches: Batches) -> Iterator[Step]:
+    for candidates in (_vectors(pa.table(batch)) for batch in batches if len(batch)):
+        per_step = ceil(SCORES_PER_STEP / max(len(candidates.ids), bins))
+        for first in range(0, len(queries.ids), per_step):
+            rows = np.arange(first, min(first + per_step, len(queries.ids)))
+            yield Step(rows, candidates.ids, _products(Vectors(*(column[rows] for column in queries)), candidates))
+
+
+def _histograms(queries: Broadcast, lows: Broadcast, k: int, bins: int, bin_width: int, batches: Batches) -> Batches:
     """Each query's counts per bin. One more bin counts the scores above the range.
 
     Bins below a block's own k-th score are left out, since the k-th of all blocks cannot lie lower.
     """
-    for step in _score(bound, batches):
-        rows, columns = np.nonzero(step.scores >= step.lows[:, None])
-        places = np.minimum((step.scores[rows, columns] - step.lows[rows]) // bin_width, bins)
-        counts = np.bincount(rows * (bins + 1) + places, minlength=len(step.lows) * (bins + 1)).reshape(-1, bins + 1)
+    for step in _score(queries.value, bins, batches):
+        own_lows = lows.value[step.queries]
+        rows, columns = np.nonzero(step.scores >= own_lows[:, None])
+        above = (step.scores[rows, columns] - own_lows[rows]).view(np.uint64)
+        places = np.minimum(above // np.uint64(bin_width), bins).astype(np.int64)
+        counts = np.bincount(rows * (bins + 1) + places, minlength=len(own_lows) * (bins + 1)).reshape(-1, bins + 1)
         higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         rows, places = np.nonzero((counts > 0) & (higher < k))
-        yield pa.record_batch({"vec_id": step.query_ids[rows], "bin": places, "scores": counts[rows, places]})
+        yield pa.record_batch({"query": step.queries[rows], "bin": places, "scores": counts[rows, places]})
 
 
 def _kth_bins(histograms: DataFrame, k: int) -> DataFrame:
     """Each query's ``bin`` with its k-th best score, or with its worst if it has fewer."""
-    counts = histograms.groupBy("vec_id", "bin").agg(F.sum("scores").alias("scores"))
-    higher = F.sum("scores").over(Window.partitionBy("vec_id").orderBy(F.desc("bin"))) - F.col("scores")
+    counts = histograms.groupBy("query", "bin").agg(F.sum("scores").alias("scores"))
+    higher = F.sum("scores").over(Window.partitionBy("query").orderBy(F.desc("bin"))) - F.col("scores")
     reached = counts.withColumn("higher", higher).where(F.col("higher") < k)
-    return reached.groupBy("vec_id").agg(F.min("bin").alias("bin"))
+    return reached.groupBy("query").agg(F.min("bin").alias("bin"))
 
 
-def _survivors(k: int, bound: int, batches: Batches) -> Batches:
+def _survivors(queries: Broadcast, lows: Broadcast, k: int, batches: Batches) -> Batches:
     """The scores above each query's k-th, and of those equal to it a block's k with the smallest ids."""
-    for step in _score(bound, batches):
-        above = np.nonzero(step.scores > step.lows[:, None])
-        rows, columns = np.nonzero(step.scores == step.lows[:, None])
+    for step in _score(queries.value, 1, batches):
+        query_ids, kth = queries.value.ids[step.queries], lows.value[step.queries, None]
+        above, (rows, columns) = np.nonzero(step.scores > kth), np.nonzero(step.scores == kth)
         places = np.arange(len(rows))
         early = places - np.maximum.accumulate(places * begins_run(rows)) < k
         rows, columns = np.append(above[0], rows[early]), np.append(above[1], columns[early])
-        found = {"query_id": step.query_ids[rows], "vec_id": step.vec_ids[columns], "score": step.scores[rows, columns]}
+        found = {"query_id": query_ids[rows], "vec_id": step.vec_ids[columns], "score": step.scores[rows, columns]}
         yield pa.record_batch(found)
 
 
+def _select(part: Vectors, candidates: DataFrame, longest: float, k: int, bins: int) -> DataFrame:
+    """The scores that reach the k-th best of each query in a part. One number per query is collected in a pass."""
+    spark, bound = candidates.sparkSession, min(ceil(part.norms.max(initial=0) * longest), MAX_SCORE)
+    lows, width = np.full(len(part.ids), -bound, np.int64), 2 * bound + 1
+    with lent(spark, part) as queries:
+        while width > 1:
+            width = -(-width // bins)
+            with lent(spark, lows) as ranges:
+                count = partial(_histograms, queries, ranges, k, bins, width)
+                chosen = settle(_kth_bins(candidates.mapInArrow(count, "query bigint, bin bigint, scores bigint"), k))
+            rows, places = (column.to_numpy() for column in chosen.toArrow().columns)
+            lows[rows] += (places.astype(np.uint64) * np.uint64(width)).view(np.int64)
+        with lent(spark, lows) as kth:
+            keep = partial(_survivors, queries, kth, k)
+            return settle(candidates.mapInArrow(keep, "query_id bigint, vec_id bigint, score bigint"))
+
+
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, bins: int = 2048, block_rows: int = 2048
+    queries: DataFrame, candidates: DataFrame, k: int = 10, bins: int = 2048, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Each query's ``k`` candidates with the greatest inner product; all of them if there are fewer.
 
     Both tables have ``vec_id`` and an integer ``vector`` (see ``quantize``). A query is not its own
     candidate, and ties go to the smaller ``vec_id``. Vectors that are null or hold a null take no part, and
-    a shorter vector counts as filled up with zeros. Vectors so long that scores could overflow are refused.
+    a shorter vector counts as filled up with zeros. The job fails only if a query's score with another vector
+    does not fit in 64 bits. One part of at most ``part_bytes`` of queries is broadcast at a time.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and bins at least 2")
-    (queries, n_queries, query_norm), (candidates, n_candidates, candidate_norm) = _usable(queries), _usable(candidates)
-    bound = ceil(query_norm * candidate_norm * (1 + 1e-9))
-    if bound > MAX_SCORE:
-        raise OverflowError("the scores of these vectors may not fit in 64 bits; quantize them with a smaller scale")
-    query_blocks, candidate_blocks = (max(1, ceil(rows / block_rows)) for rows in (n_queries, n_candidates))
-    candidates = settle(_in_blocks(candidates, candidate_blocks, "candidates"))
-    tasks = min(query_blocks * candidate_blocks, task_count(queries.sparkSession))
-    keys = ["queries_block", "candidates_block"]
-
-    def for_each(side: DataFrame, key: str, blocks: int) -> DataFrame:
-        return side.withColumn(key, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).repartition(tasks, *keys)
-
-    def tiles(ranged: DataFrame) -> DataFrame:
-        offered = for_each(_in_blocks(ranged, query_blocks, "queries"), "candidates_block", candidate_blocks)
-        return offered.join(for_each(candidates, "queries_block", query_blocks).hint("merge"), keys)
-
-    ranged, width = queries.withColumn("low", F.lit(-bound).cast("bigint")), 2 * bound + 1
-    while width > 1:
-        width = -(-width // bins)
-        count = partial(_histograms, k, bins, width, bound)
-        chosen = _kth_bins(tiles(ranged).mapInArrow(count, "vec_id bigint, bin bigint, scores bigint"), k)
-        ranged = settle(ranged.join(chosen, "vec_id").selectExpr("vec_id", "vector", f"low + bin * {width}L AS low"))
-
-    found = tiles(ranged).mapInArrow(partial(_survivors, k, bound), "query_id bigint, vec_id bigint, score bigint")
+    queries, candidates = _usable(queries), _usable(candidates)
+    longest, widest = candidates.agg(F.max("norm")).first()[0], queries.agg(F.max(F.size("vector"))).first()[0]
+    parts = measured_parts(queries, ["vec_id"], F.lit(8 * (widest or 0) + 24), part_bytes)
+    found = union_all([_select(_vectors(part.toArrow()), candidates, longest or 0, k, bins) for part in parts])
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ from math import floor, inf, isfinite, nan
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
 from flockroll.llm import queries
 from flockroll.llm.top_k import top_inner_products
@@ -26,6 +27,7 @@ def plain_top(vectors: dict[int, list[int]], every: int, k: int) -> list[dict]:
 def test_report_with_unusable_and_uneven_vectors(spark, small_dir, tmp_path):
     embeddings = load(small_dir, "embeddings", "vec_id", "embedding")
     embeddings |= {100: None, 200: [1.0, None], 1: [nan], 2: [inf, 1.0], 3: [-inf], -100: [], 5: [9.0, -0.0001]}
+    embeddings[0] = [2.0**22, 0.0]
     usable = {
         vec_id: [floor(1024 * x) for x in vector]
         for vec_id, vector in embeddings.items()
@@ -41,11 +43,14 @@ def test_ties_few_candidates_and_scores_beyond_doubles(spark, count, size, bins)
     random = Random(count)
     vectors = {vec_id: [random.randint(-size, size) for _ in range(3)] for vec_id in range(count)}
     table = spark.createDataFrame(vectors.items(), VECTORS)
-    found = top_inner_products(table.where("vec_id % 3 = 0"), table, k=7, bins=bins, block_rows=32)
+    found = top_inner_products(table.where("vec_id % 3 = 0"), table, k=7, bins=bins, part_bytes=3000)
     assert_same_rows(rows_of(found), plain_top(vectors, 3, 7))
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_only_a_score_that_really_overflows_is_refused(spark):
+    vectors = {0: [2**40, 2**40], 1: [2**40, -(2**40)], 2: [2**22, 2**22 - 1], 3: [-(2**22), 1 - 2**22]}
+    table = spark.createDataFrame(vectors.items(), VECTORS)
+    assert_same_rows(rows_of(top_inner_products(table, table, k=2, bins=2**17)), plain_top(vectors, 1, 2))
     table = spark.createDataFrame([(1, [2**40]), (2, [2**40])], VECTORS)
-    with pytest.raises(OverflowError):
+    with pytest.raises(PythonException, match="OverflowError"):
         top_inner_products(table, table)
