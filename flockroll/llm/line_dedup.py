@@ -4,7 +4,8 @@ Two lines are within ``k`` edits exactly if deletions turn both into the same *v
 only one line has is deleted there, and a substituted character is deleted in both, leaving a mark. So
 lines with equal variants match if their plain deletions and the shared marks add up to at most ``k``.
 A variant therefore needs to remember only its earliest line for each number of deletions, and the join
-stays linear however many lines share a variant.
+stays linear however many lines share a variant. Every match is verified, and where one fails because two
+variants have the same hash, the next line is tried. So no result rests on a hash.
 """
 
 from collections.abc import Iterator
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from flockroll.llm.arrays import distinct
 from flockroll.llm.tables import Batches, on_all_cores, one_row_per_id, settle
 from flockroll.operators.skew import skew_join
+from flockroll.operators.tables import union_all
 from flockroll.session import task_count
 
-# Variants are hashed as polynomials in this base, modulo 2**64. The mark is no code point.
-BASE = 0x9E3779B97F4A7C15
-INVERSE_BASE = pow(BASE, -1, 2**64)
+# Variants are hashed as polynomials modulo each of two primes, with a base for each. The mark is no code point.
+PRIMES = np.array([[4_294_967_291], [4_294_967_279]], np.uint64)
+BASES = np.array([[2_654_435_761], [2_246_822_519]], np.uint64)
 MARK = 0x200000
 
 VARIANTS = "doc_id bigint, line_no int, variant bigint, deletions int, spare int"
@@ -39,26 +41,39 @@ def within_edits(left: str, right: str, edits: int) -> bool:
     return any(within_edits(*rest, edits - 1) for rest in rests)
 
 
-def _edited(codes: np.ndarray, spare: int, deletions: int = 0, start: int = 0) -> Iterator[tuple[np.ndarray, int, int]]:
+def _longer_powers(powers: np.ndarray, size: int) -> np.ndarray:
+    """Extend the bases' powers, from the first on, to at least ``size``."""
+    while powers.shape[1] < size:
+        powers = np.hstack([powers, powers * powers[:, -1:] % PRIMES])
+    return powers
+
+
+def _as_hashes(sums: np.ndarray) -> np.ndarray:
+    high, low = sums % PRIMES
+    return high << 32 | low
+
+
+def _edited(
+    codes: np.ndarray, powers: np.ndarray, spare: int, deletions: int = 0, start: int = 0
+) -> Iterator[tuple[np.ndarray, int, int]]:
     """The variants with one or more edits from ``start`` on: their hashes, plain deletions and unused edits."""
-    powers = np.cumprod(np.full(len(codes), BASE, np.uint64))
-    terms = codes * powers
-    through = np.cumsum(terms)
-    before, after = (through - terms)[start:], (through[-1:] - through)[start:]
-    yield distinct(before + after * np.uint64(INVERSE_BASE)), deletions + 1, spare - 1
-    yield before + MARK * powers[start:] + after, deletions, spare - 1
+    in_place, moved_up = powers[:, 1 : len(codes) + 1], powers[:, : len(codes)]
+    terms = codes * in_place % PRIMES
+    through, moved = np.cumsum(terms, axis=1), np.cumsum(codes * moved_up % PRIMES, axis=1)
+    yield distinct(_as_hashes(through - terms + moved[:, -1:] - moved)[start:]), deletions + 1, spare - 1
+    yield _as_hashes(through[:, -1:] - terms + MARK * in_place)[start:], deletions, spare - 1
     for place in range(start, len(codes)) if spare > 1 else ():
         marked = codes.copy()
         marked[place] = MARK
-        yield from _edited(np.delete(codes, place), spare - 1, deletions + 1, place)
-        yield from _edited(marked, spare - 1, deletions, place + 1)
+        yield from _edited(np.delete(codes, place), powers, spare - 1, deletions + 1, place)
+        yield from _edited(marked, powers, spare - 1, deletions, place + 1)
 
 
-def _neighbourhood(line: str, max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
+def _neighbourhood(line: str, powers: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, int, int]]:
     """All variants of a line, itself included."""
     codes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-    yield (codes * np.cumprod(np.full(len(codes), BASE, np.uint64))).sum(keepdims=True), 0, max_edits
-    yield from _edited(codes, max_edits)
+    yield _as_hashes((codes * powers[:, 1 : len(codes) + 1] % PRIMES).sum(axis=1, keepdims=True)), 0, max_edits
+    yield from _edited(codes, powers, max_edits)
 
 
 def _variant_rows(waiting: list[tuple]) -> pa.RecordBatch:
@@ -76,10 +91,11 @@ def _variant_rows(waiting: list[tuple]) -> pa.RecordBatch:
 
 
 def _emit_variants(max_edits: int, batches: Batches) -> Batches:
-    waiting, size = [], 0
+    waiting, size, powers = [], 0, BASES
     for batch in batches:
         for row in batch.to_pylist():
-            for hashes, deletions, spare in _neighbourhood(row["line"], max_edits):
+            powers = _longer_powers(powers, len(row["line"]) + 1)
+            for hashes, deletions, spare in _neighbourhood(row["line"], powers, max_edits):
                 waiting.append((row["doc_id"], row["line_no"], hashes, deletions, spare))
                 size += len(hashes)
                 if size >= VARIANTS_PER_BATCH:
@@ -130,25 +146,40 @@ def _lines_with_a_chance(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return settle(found.selectExpr("doc_id", f"inline({pairs})"))
 
 
-def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` of those of some different lines that are near an earlier one."""
-    dealt = lines.repartition(task_count(lines.sparkSession), "doc_id", "line_no")
-    variants = dealt.mapInArrow(partial(_emit_variants, max_edits), VARIANTS)
-    shared = settle(variants.groupBy("variant").count().where("count > 1").select("variant"))
-    variants = settle(skew_join(variants, shared, ["variant"], "left_semi"))
-
-    earliest = F.array(*(F.min(F.when(F.col("deletions") <= most, _place())) for most in range(max_edits + 1)))
-    matched = skew_join(variants, variants.groupBy("variant").agg(earliest.alias("earliest")), ["variant"])
-    pairs = matched.select(_place().alias("place"), F.expr("earliest[spare] AS earlier")).where("earlier < place")
-    pairs = skew_join(pairs.distinct(), lines.select(_place().alias("place"), "line"), ["place"])
-    pairs = skew_join(pairs, lines.select(_place().alias("earlier"), F.col("line").alias("other")), ["earlier"])
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each different pair of a ``place`` and an ``earlier`` one, and whether the line there ``is_near``."""
 
     @F.arrow_udf("boolean")
     def is_near(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         verdicts = [within_edits(*pair, max_edits) for pair in zip(ours.to_pylist(), theirs.to_pylist())]
         return pa.array(verdicts, pa.bool_())
 
-    return pairs.where(is_near("line", "other")).select("place.*")
+    pairs = pairs.select("place", "earlier").distinct()
+    pairs = skew_join(pairs, lines.select(_place().alias("place"), "line"), ["place"])
+    pairs = skew_join(pairs, lines.select(_place().alias("earlier"), F.col("line").alias("other")), ["earlier"])
+    return settle(pairs.select("place", "earlier", is_near("line", "other").alias("is_near")))
+
+
+def _near_repeats(lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:
+    """The ``doc_id`` and ``line_no`` of those of some different lines that are near an earlier one, try by try."""
+    dealt = lines.repartition(task_count(lines.sparkSession), "doc_id", "line_no")
+    variants = dealt.mapInArrow(partial(_emit_variants, max_edits), VARIANTS)
+    shared = settle(variants.groupBy("variant").count().where("count > 1").select("variant"))
+    variants = settle(skew_join(variants, shared, ["variant"], "left_semi")).withColumn("place", _place())
+
+    # A line is a candidate for the lines that have at least as many edits to spare as it has deletions.
+    keys, seekers = ["variant", "spare"], variants.select("variant", "spare", "place")
+    candidates = variants.selectExpr("variant", f"explode(sequence(deletions, {max_edits})) AS spare", "place")
+    while True:
+        earliest = candidates.groupBy(*keys).agg(F.min("place").alias("earlier"))
+        seekers = skew_join(seekers, earliest, keys).where("earlier < place")
+        candidates = skew_join(candidates, earliest, keys).where("earlier < place")
+        verdicts = _verified(seekers, lines, max_edits)
+        yield verdicts.where("is_near").select("place.*")
+        if verdicts.where("NOT is_near").isEmpty():
+            return
+        seekers = settle(seekers.join(verdicts.where("is_near"), "place", "left_anti").drop("earlier"))
+        candidates = settle(skew_join(candidates, seekers.select(*keys).distinct(), keys, "left_semi").drop("earlier"))
 
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -164,16 +195,16 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     copies = skew_join(lines.drop("segments"), firsts.where("copies > 1").select("digest", "first"), ["digest"])
     repeats = copies.where(_place() > F.col("first")).select("doc_id", "line_no")
     if max_edits:
-        repeats = repeats.union(_near_repeats(_lines_with_a_chance(docs, firsts), max_edits))
+        repeats = union_all([repeats, *_near_repeats(_lines_with_a_chance(docs, firsts), max_edits)])
     return _per_document(repeats, "repeated")
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of an earlier line of the input.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the text. An earlier line
-    counts even if it is removed itself. Lines under ``min_chars`` characters only match equal lines, as one
-    edit changes too much of them. Blank lines always stay, and so do null and empty texts. A line of n
+    counts even if it is removed itself. If ``min_chars`` is raised, shorter lines only match equal lines; by
+    default all are treated alike. Blank lines always stay, and so do null and empty texts. A line of n
     characters has about (2n)**max_edits variants, so keep the bound at 1 unless lines are short.
 
     Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, the numbers from 0 of the

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from flockroll.llm import line_dedup, queries
 from flockroll.llm.line_dedup import remove_repeated_lines, within_edits
 from tests.builders import keyed
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, load, prose, write_corpus
 
 
 def distance(left: str, right: str) -> int:
@@ -72,3 +73,27 @@ def test_order_chains_swaps_and_a_very_long_line(spark):
     rows = keyed(remove_repeated_lines(documents(spark, texts)), "doc_id")
     assert {doc_id: row["removed_lines"] for doc_id, row in rows.items()} == {2: [2], 5: [1, 2], 9: [0, 2]}
     assert (rows[9]["text"], rows[9]["n_lines"], rows[5]["text"]) == ("\nhead and tail", 4, long)
+
+
+def test_the_report_on_sample_data_short_lines_and_lines_that_fool_simple_hashes(spark, small_dir, tmp_path):
+    words = ("".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba"))
+    thue_morse, complement = ("p" * 1100 + word for word in words)
+    texts = {-2: "Read more\nRead more.\nRead more!\na\nb", -1: f"{thue_morse}\n{complement}\n{complement}x"}
+    texts |= load(small_dir, "documents", "doc_id", "text")
+    earlier, expected = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        kept = []
+        for line in text.split("\n"):
+            others = (other for size in range(len(line) - 1, len(line) + 2) for other in earlier.get(size, ()))
+            kept += [line] * (not line.strip() or not any(within_edits(line, other, 1) for other in others))
+            earlier.setdefault(len(line), set()).update([line] if line.strip() else [])
+        expected[doc_id] = "\n".join(kept)
+    assert (expected[-2], expected[-1]) == ("Read more\na", f"{thue_morse}\n{complement}")
+    cleaned = queries.line_dedup(spark, write_corpus(tmp_path, documents=texts.items()))
+    assert keyed(cleaned, "doc_id", "text") == expected
+
+
+def test_the_next_candidate_is_tried_when_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_as_hashes", lambda sums: sums[0] * 0)
+    text = "the same start: one\nthe same start: two\nthe same start: too"
+    assert keyed(remove_repeated_lines(documents(spark, {1: text})), "doc_id", "removed_lines") == {1: [2]}
