@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flockroll.llm.arrays import begins_run, distinct, offsets_of, owners
+from flockroll.llm.arrays import begins_run, distinct, offsets_of, owners, sigmoid
+from flockroll.llm.labelled import labelled_sample
 from flockroll.llm.sequences import SPACE, WHITE_SPACE, word_rule
 from flockroll.llm.tables import map_blocks, on_all_cores, one_row_per_id, per_text, settle, texts_of
 
@@ -24,7 +25,7 @@ CHARS_PER_STEP = 1 << 16
 # So that a very long text takes only as much memory as its different n-grams.
 STEPS_BETWEEN_MERGES = 100
 # The leading bits of a hash by which most n-grams are seen not to be features.
-FILTER_BITS = 19
+FILTER_BITS = 21
 
 
 def _ngrams(texts: pa.Array, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,7 +81,7 @@ class ToxicityModel:
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
         rows, numbers = self.features.in_texts(texts)
-        return _sigmoid(self.bias + np.bincount(rows, (self.weights * self.features.ratios)[numbers], len(texts)))
+        return sigmoid(self.bias + np.bincount(rows, (self.weights * self.features.ratios)[numbers], len(texts)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id`` and its ``score`` from 0 to 1: how likely the whole text is to be toxic.
@@ -94,10 +95,6 @@ class ToxicityModel:
         return on_all_cores(one_row_per_id(docs)).where(per_text(self._scores, "double") < threshold)
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 def _count_ngrams(sizes: range, block: pa.RecordBatch) -> dict:
     """How many of a block's toxic texts, and of all its texts, have each n-gram."""
     pairs = [np.zeros(0, np.int64)]
@@ -127,13 +124,13 @@ def log_count_ratios(toxic: np.ndarray, texts: np.ndarray, all_toxic: int, all_t
     return np.log((toxic + 1) / (all_toxic + 1)) - np.log((texts - toxic + 1) / (all_texts - all_toxic + 1))
 
 
-def _choose_features(examples: DataFrame, sizes: range, most: int, min_evidence: float) -> Features:
+def _choose_features(examples: DataFrame, sizes: range, min_evidence: float) -> Features:
     totals = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     counts = map_blocks(examples, partial(_count_ngrams, sizes), "ngram bigint, toxic bigint, texts bigint")
     counts = counts.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     counts = counts.withColumn("evidence", _evidence(F.col("toxic"), F.col("texts"), *totals))
-    best = counts.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "ngram").limit(most)
-    hashes, toxic, texts = (column.to_numpy() for column in settle(best).toArrow().sort_by("ngram").columns[:3])
+    telling = settle(counts.where(F.col("evidence") >= min_evidence).drop("evidence"))
+    hashes, toxic, texts = (column.to_numpy() for column in telling.toArrow().sort_by("ngram").columns)
     return Features(sizes, hashes.astype(np.uint32), log_count_ratios(toxic, texts, *totals))
 
 
@@ -160,7 +157,7 @@ def fit_logistic(
 
     weights = np.zeros(size)
     for _ in range(50):
-        scores = _sigmoid(margins(weights))
+        scores = sigmoid(margins(weights))
         residual = per_feature(importance * (labels - scores)) - penalties * weights
         if np.abs(residual).max() < 1e-3:
             break
@@ -179,38 +176,26 @@ def fit_logistic(
     return weights[:-1], float(weights[-1])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` labelled texts, chosen by a hash of their ids."""
-    texts = texts_of(docs)
-    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).where("toxic IN (0, 1)")
-    labels = settle(labels.join(texts.select("doc_id"), "doc_id", "left_semi"))
-    # The exact cut is made by one task, so it is offered only about twice as many as it keeps.
-    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    chosen = settle(labels.where(lot * labels.count() <= 2 * most + 100).orderBy(lot, "doc_id").limit(most))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return settle(texts.join(F.broadcast(chosen), "doc_id").repartition(cores, "doc_id"))
-
-
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 4096,
     ngram_sizes: range = range(3, 11),
     min_evidence: float = 8.0,
     penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    The model is fitted on at most ``max_examples`` of them. Spark counts their n-grams, and keeps at most
-    ``max_features`` whose relation to the label has a G statistic of ``min_evidence`` or more. Only the
-    examples' feature numbers are collected to fit the weights, so these two parameters bound the memory.
+    The model is fitted on at most ``max_examples`` of them. Spark counts their n-grams, and keeps every one
+    whose relation to the label has a G statistic of ``min_evidence`` or more. Only the examples' feature numbers
+    are collected to fit the weights, so the memory does not grow with the corpus.
 
     Null labels and labels of unknown documents are ignored, and of a document's several labels 1 wins.
     Without labels every text scores one half; with labels of one kind every text leans to that kind.
     """
-    examples = _sample(docs, labels, max_examples)
-    features = _choose_features(examples, ngram_sizes, max_features, min_evidence)
+    sample = labelled_sample(texts_of(docs), labels, "toxic", max_examples)
+    examples = settle(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id"))
+    features = _choose_features(examples, ngram_sizes, min_evidence)
 
     def describe(block: pa.RecordBatch) -> dict:
         rows, numbers = features.in_texts(block["text"])

@@ -1,5 +1,6 @@
 """The classifier on labels that it has not seen. The insults in these tests are made-up words."""
 
+import re
 from math import log
 from random import Random
 from zlib import crc32
@@ -67,3 +68,22 @@ def test_the_fit_ends_where_the_gradient_vanishes():
     weights, bias = fit_logistic(*np.nonzero(present), ratios, labels, penalty=2.0)
     errors = labels - 1 / (1 + np.exp(-(present * ratios) @ weights - bias))
     assert (present * ratios).T @ errors == pytest.approx(2.0 * weights, abs=1e-3)
+
+
+def test_scores_equal_a_plain_model_on_every_spelt_out_ngram(spark):
+    random = Random(1)
+    texts = {doc_id: " ".join("".join(random.choices("abcdÉf$.", k=9)) for _ in range(20)) for doc_id in range(40)}
+    labels = np.arange(30) % 3 // 2
+    words = ([f" {word} " for word in re.split("[ .]+", text.lower()) if word] for text in texts.values())
+    ngrams = [
+        {word[at : at + n] for word in own for n in range(3, 11) for at in range(len(word) - n + 1)} for own in words
+    ]
+    present = np.array([[ngram in own for own in ngrams] for ngram in sorted(set().union(*ngrams[:30]))]).T
+    ratios = np.log((present[:30][labels == 1].sum(0) + 1) / 11) - np.log((present[:30][labels == 0].sum(0) + 1) / 21)
+    weights, bias = fit_logistic(*np.nonzero(present[:30]), ratios, labels, penalty=3.0)
+
+    docs = documents(spark, texts)
+    model = train_toxicity_model(docs, frame(spark, "labels", enumerate(labels.tolist())), min_evidence=-1)
+    assert len(model.weights) == len(weights) > 4096
+    expected = 1 / (1 + np.exp(-present.astype(float) @ (ratios * weights) - bias))
+    assert keyed(model.score(docs), "doc_id", "score") == pytest.approx(dict(enumerate(expected)), abs=1e-3)
