@@ -3,11 +3,13 @@
 The corpus is never shuffled. Each task sorts the suffixes of its own shards and binary-searches them
 for every suffix of every benchmark item, which gives that suffix's longest verbatim match in the shard.
 Where the match is as long as a window, the neighbouring suffixes are all the window's occurrences.
+
+The benchmark is split into words and numbered once. If it is so large that searching would cost more than
+sorting, a shard first rules out the windows of which it lacks some few consecutive words.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
-from math import ceil
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import begins_run, common_prefixes, distinct, offsets_of, owners, ranges
-from flockroll.llm.sequences import SPANS, Words, word_rule
-from flockroll.llm.tables import as_bytes, map_blocks, on_all_cores, one_row_per_id, per_text, texts_of
-
-SHARD_BYTES = 4 << 20
-PART_BYTES = 4 << 20
-
-# Words are runs of letters, digits and anything beyond ASCII.
-WORDS = word_rule(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)
+from flockroll.llm.sequences import ALPHANUMERIC_WORDS, SPANS, Words
+from flockroll.llm.tables import (
+    as_bytes,
+    lent,
+    map_blocks,
+    measured_parts,
+    on_all_cores,
+    one_row_per_id,
+    per_text,
+    settle,
+    share,
+    texts_of,
+    without_documents,
+)
+from flockroll.operators.tables import union_all
+
+# A task needs about twenty times a shard's bytes of memory, and five times those of a part of the benchmark.
+SHARD_BYTES = 8 << 20
+PART_BYTES = 32 << 20
+SEARCHES_PER_STEP = 1 << 16
+# One search costs about as much as sorting this many suffixes.
+SUFFIXES_PER_SEARCH = 16
+# A shard's runs of this many words are noted in a table by so many bits of their hash.
+GRAM_WORDS, GRAM_BITS = 4, 23
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -42,30 +60,41 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """The slot in the table for the few words from each position on."""
+    hashes = np.zeros(len(symbols), np.uint32)
+    for ahead in range(GRAM_WORDS):
+        hashes = ((hashes ^ (hashes >> 15)) + np.roll(symbols, -ahead).view(np.uint32)) * np.uint32(0x9E3779B1)
+    return hashes >> (32 - GRAM_BITS)
+
+
+class Items:
+    """A part of the benchmark, with its words numbered by its own ``vocabulary``, and where its ``windows`` start."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        self.ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
+        words = Words(texts, ALPHANUMERIC_WORDS)
+        encoded, sizes = words.strings().dictionary_encode(), np.minimum(words.lengths(), window_words)
+        self.vocabulary, self.symbols, self.bounds = encoded.dictionary, encoded.indices.to_numpy(), words.bounds
+        self.grams, counts = _grams(self.symbols), (words.lengths() - sizes + 1) * (sizes > 0)
+        self.windows = ranges(self.bounds[:-1], counts).astype(np.int32)
+        self.window_lengths = np.repeat(sizes, counts).astype(np.int32)
+
+
 class Shard:
-    """The suffix array of a block of documents, and the longest match in it of every suffix of some items.
+    """The suffix array of a block of documents, ready to be searched for the suffixes of some items.
 
     Words are numbered by the items' vocabulary. Every other word, and the end of every document, gets
     a number of its own, at which all matches stop. ``symbols`` holds the documents and then the items.
     """
 
-    def __init__(self, texts: pa.Array, items: pa.Array):
-        self.words, self.items = Words(texts, WORDS), Words(items, WORDS)
-        tests = self.items.strings().dictionary_encode()
-        known = pc.index_in(self.words.strings(), tests.dictionary).fill_null(-1).to_numpy()
+    def __init__(self, texts: pa.Array, items: Items):
+        self.words, self.items = Words(texts, ALPHANUMERIC_WORDS), items
+        known = pc.index_in(self.words.strings(), items.vocabulary).fill_null(-1).to_numpy()
         training = np.insert(known, self.words.bounds[1:], -1)
         training = np.where(training < 0, np.arange(-len(training), 0, dtype=np.int32), training)
         self._text_starts = self.words.bounds + np.arange(len(self.words.bounds))
-        self._tests = len(training) + np.arange(len(tests))
-        self.symbols = np.concatenate([training, tests.indices.to_numpy()])
-        self.order = suffix_array(training)
-
-        self.item_of = np.repeat(np.arange(len(items)), self.items.lengths())
-        remaining = self.items.bounds[self.item_of + 1] - np.arange(len(tests))
-        ranks = self._rank(self._tests, remaining)
-        below, above = (self.order.take(ranks + side, mode="clip") for side in (-1, 0))
-        low, high = (common_prefixes(self.symbols, self._tests, side, remaining) for side in (below, above))
-        self.longest, self.longest_at = np.maximum(low, high), np.where(low > high, below, above)
+        self.symbols, self.order = np.concatenate([training, items.symbols]), suffix_array(training)
 
     def _rank(self, tests: np.ndarray, lengths: np.ndarray, after_equal: bool = False) -> np.ndarray:
         """Binary search for all the given runs of item words at once: how many suffixes sort before each."""
@@ -84,17 +113,42 @@ class Shard:
         texts = owners(self._text_starts, suffixes)
         return texts, suffixes - texts
 
-    def occurring_windows(self, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """The item of each window that occurs, and as three columns its range in ``order`` and its length."""
-        lengths = np.minimum(self.items.lengths(), window_words)[self.item_of]
-        found = np.flatnonzero(self.longest >= lengths)
-        low, high = (self._rank(self._tests[found], lengths[found], after_equal) for after_equal in (False, True))
-        return self.item_of[found], np.column_stack([low, high, lengths[found]])
-
-
-def _hits(window_words: int, block: pa.RecordBatch, items: pa.RecordBatch, shard: Shard) -> dict:
-    """Per document the spans of words under any window of these items, and the items concerned."""
-    window_items, windows = shard.occurring_windows(window_words)
+    def longest(self, starts: np.ndarray) -> np.ndarray:
+        """The length of the longest match in the shard of each item suffix that starts at these positions."""
+        longest = np.zeros(len(starts), np.int32)
+        for first in range(0, len(starts), SEARCHES_PER_STEP):
+            some = starts[first : first + SEARCHES_PER_STEP]
+            tests, remaining = len(self.order) + some, self.items.bounds[owners(self.items.bounds, some) + 1] - some
+            ranks = self._rank(tests, remaining)
+            neighbours = (self.order.take(ranks + side, mode="clip") for side in (-1, 0))
+            matches = (common_prefixes(self.symbols, tests, suffixes, remaining) for suffixes in neighbours)
+            longest[first : first + len(some)] = np.maximum(*matches)
+        return longest
+
+    def occurrences(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For runs of item words, as three columns: the range of their occurrences in ``order``, and their length."""
+        low, high = (self._rank(len(self.order) + starts, lengths, after_equal) for after_equal in (False, True))
+        return np.column_stack([low, high, lengths])
+
+    def _may_occur(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        is_missing = np.ones(1 << GRAM_BITS, bool)
+        is_missing[_grams(self.symbols[: len(self.order)])] = False
+        missed = offsets_of(is_missing.take(self.items.grams))
+        return missed.take(starts) == missed.take(starts + np.maximum(lengths - GRAM_WORDS + 1, 0))
+
+    def occurring_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The item of each window that occurs, and its ``occurrences``."""
+        starts, lengths = self.items.windows, self.items.window_lengths
+        if len(starts) * SUFFIXES_PER_SEARCH > len(self.order):
+            possible = self._may_occur(starts, lengths)
+            starts, lengths = starts[possible], lengths[possible]
+        found = self.longest(starts) >= lengths
+        return owners(self.items.bounds, starts[found]), self.occurrences(starts[found], lengths[found])
+
+
+def _hits(block: pa.RecordBatch, shard: Shard) -> dict:
+    """Per document the spans of words under any window of the shard's items, and the items concerned."""
+    window_items, windows = shard.occurring_windows()
     # A window that many items share is looked up once.
     windows, codes, sharers = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
     window_items, firsts = window_items[np.argsort(codes.ravel())], offsets_of(sharers)
@@ -105,13 +159,13 @@ def _hits(window_words: int, block: pa.RecordBatch, items: pa.RecordBatch, shard
     pairs = distinct(texts << 32 | occurring)
     edges = np.searchsorted(pairs >> 32, np.arange(len(block) + 1))
     counts, found = np.zeros(len(block), np.int64), [np.zeros(0, np.int64)]
-    has_id = items["item_id"].is_valid().to_numpy(zero_copy_only=False)
+    has_id = shard.items.ids.is_valid().to_numpy(zero_copy_only=False)
     for text in np.flatnonzero(np.diff(edges)):
         own = pairs[edges[text] : edges[text + 1]] & (2**32 - 1)
         own_items = distinct(window_items[ranges(firsts[own], sharers[own])])
         found.append(own_items[has_id[own_items]])
         counts[text] = len(found[-1])
-    item_ids = items["item_id"].take(np.concatenate(found))
+    item_ids = shard.items.ids.take(np.concatenate(found))
     return {
         "doc_id": block["doc_id"],
         "n_words": shard.words.lengths(),
@@ -120,38 +174,46 @@ def _hits(window_words: int, block: pa.RecordBatch, items: pa.RecordBatch, shard
     }
 
 
-def _longest_per_item(block: pa.RecordBatch, items: pa.RecordBatch, shard: Shard) -> dict:
-    best = np.lexsort((-shard.longest, shard.item_of))
-    best = best[begins_run(shard.item_of[best]) & (shard.longest[best] > 0)]
-    texts, starts = shard.locate(shard.longest_at[best])
+def _longest_per_item(block: pa.RecordBatch, shard: Shard) -> dict:
+    bounds = shard.items.bounds
+    longest, item_of = shard.longest(np.arange(bounds[-1])), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    best = np.lexsort((-longest, item_of))
+    best = best[begins_run(item_of[best]) & (longest[best] > 0)]
+    # A match that many items share is looked up once.
+    matches, codes = np.unique(shard.occurrences(best, longest[best]), axis=0, return_inverse=True)
+    low, high, _ = matches.T
+    texts, starts = shard.locate(shard.order[ranges(low, high - low)])
+    order = np.lexsort((starts, block["doc_id"].to_numpy()[texts], np.repeat(np.arange(len(low)), high - low)))
+    firsts = order[offsets_of(high - low)[codes.ravel()]]
     return {
-        "item_id": items["item_id"].take(shard.item_of[best]),
-        "n_words": shard.longest[best],
-        "item_offset": best - shard.items.bounds[shard.item_of[best]],
-        "doc_id": block["doc_id"].take(texts),
-        "doc_offset": starts - shard.words.bounds[texts],
+        "item_id": shard.items.ids.take(item_of[best]),
+        "n_words": longest[best].astype(np.int64),
+        "item_offset": best - bounds[item_of[best]],
+        "doc_id": block["doc_id"].take(texts[firsts]),
+        "doc_offset": starts[firsts] - shard.words.bounds[texts[firsts]],
     }
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast]:
-    """The benchmark, measured and then broadcast in as many parts as keep each to about ``part_bytes``."""
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     items = benchmark.select("item_id", as_bytes("text")).distinct()
-    parts = ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / part_bytes)
-    for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
-        columns = [column.combine_chunks() for column in part.columns]
-        yield benchmark.sparkSession.sparkContext.broadcast(pa.record_batch(columns, part.column_names))
+    return measured_parts(items, items.columns, F.length("text") + 16, part_bytes)
 
 
-def _search_shards(docs: DataFrame, benchmark: DataFrame, report: Callable, schema: str, part_bytes: int) -> DataFrame:
-    """Search every shard for every part of the benchmark, and have ``report`` say what was found."""
+def _search(report: Callable, items: Broadcast, block: pa.RecordBatch) -> dict:
+    return report(block, Shard(block["text"], items.value))
 
-    def search(part: Broadcast, block: pa.RecordBatch) -> dict:
-        return report(block, part.value, Shard(block["text"], part.value["text"]))
 
+def _search_shards(
+    docs: DataFrame, parts: list[DataFrame], window_words: int, report: Callable, schema: str
+) -> DataFrame:
+    """Search every shard for every part of the benchmark, and have ``report`` say what was found."""
     texts = on_all_cores(texts_of(docs))
-    results = (map_blocks(texts, partial(search, part), schema, SHARD_BYTES) for part in _parts(benchmark, part_bytes))
-    return reduce(lambda left, right: left.union(right), results)
+
+    def search(part: DataFrame) -> DataFrame:
+        with lent(docs.sparkSession, Items(part.toArrow(), window_words)) as items:
+            return settle(map_blocks(texts, partial(_search, report, items), schema, SHARD_BYTES))
+
+    return union_all(map(search, parts))
 
 
 def find_contamination(
@@ -161,14 +223,14 @@ def find_contamination(
 
     ASCII case and punctuation are ignored. A shorter item counts if it occurs whole, and an item without
     words never does. Rows with one ``item_id`` are texts of one item; an item without an id hits words but
-    is not listed. The corpus is read once for every ``part_bytes`` of benchmark text.
+    is not listed. One part of at most ``part_bytes`` of benchmark text is broadcast at a time, and each takes a scan.
 
     Returns per document ``doc_id``, ``n_words``, ``n_hit`` (the words inside any match), the ``spans`` of
     the matches as word offsets with exclusive ends, and the sorted ``item_ids``.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id bigint, n_words bigint, spans {SPANS}, item_ids array<{id_type}>"
-    found = _search_shards(docs, benchmark, partial(_hits, window_words), schema, part_bytes)
+    found = _search_shards(docs, _parts(benchmark, part_bytes), window_words, _hits, schema)
     united = (F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in found.columns[2:])
     # Spans that different parts of the benchmark found may overlap.
     n_hit = """aggregate(spans, named_struct('words', 0L, 'reach', 0L), (so_far, span) -> named_struct(
@@ -178,20 +240,21 @@ def find_contamination(
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """For each item that shares a word with the corpus, its longest verbatim match and one place of it.
+    """For each item that shares a word with the corpus, its longest verbatim match and where that is.
 
+    Of equally long matches, the first in the item counts, then the smallest ``doc_id``, then the first in that.
     Returns ``item_id``, ``n_words``, and the word offsets ``item_offset`` and ``doc_offset`` in ``doc_id``.
     """
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, n_words bigint, item_offset bigint, doc_id bigint, doc_offset bigint"
-    found = _search_shards(docs, benchmark, _longest_per_item, schema, part_bytes)
+    found = _search_shards(docs, _parts(benchmark, part_bytes), 1, _longest_per_item, schema)
     best = F.min_by(F.struct(*found.columns[1:]), F.struct(-F.col("n_words"), "item_offset", "doc_id", "doc_offset"))
     return found.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
 
 
-def _has_window(window_words: int, part: Broadcast, texts: pa.Array) -> np.ndarray:
-    shard = Shard(texts, part.value["text"])
-    low, high, _ = np.unique(shard.occurring_windows(window_words)[1], axis=0).T
+def _has_window(items: Broadcast, texts: pa.Array) -> np.ndarray:
+    shard = Shard(texts, items.value)
+    low, high, _ = np.unique(shard.occurring_windows()[1], axis=0).T
     return np.bincount(shard.locate(shard.order[ranges(low, high - low)])[0], minlength=len(texts)) > 0
 
 
@@ -199,7 +262,8 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The documents, with all their columns, in which ``find_contamination`` would hit no word."""
-    docs = one_row_per_id(docs)
-    for part in _parts(benchmark, part_bytes):
-        docs = docs.where(~per_text(partial(_has_window, window_words, part), "boolean", SHARD_BYTES))
-    return docs
+    part, *others = _parts(benchmark, part_bytes)
+    if others:
+        return without_documents(docs, find_contamination(docs, benchmark, window_words, part_bytes).where("n_hit > 0"))
+    items = share(docs.sparkSession, Items(part.toArrow(), window_words))
+    return one_row_per_id(docs).where(~per_text(partial(_has_window, items), "boolean", SHARD_BYTES))

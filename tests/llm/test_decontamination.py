@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from os.path import commonprefix
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from flockroll.llm import queries
 from flockroll.llm.decontamination import find_contamination, longest_matches, remove_contaminated, suffix_array
 from tests.builders import keyed
-from tests.llm.corpus import documents, frame, load, prose, repetitive_texts
+from tests.llm.corpus import documents, frame, load, prose, repetitive_texts, write_corpus
 
 
 def words_of(text: str | None) -> tuple[bytes, ...]:
@@ -82,3 +83,20 @@ def test_report_on_sample_data(spark, small_dir):
         row |= {"n_items": len(names), "items_sha256": digest, "contaminated": row["n_hit"] > 0}
     assert any(row["contaminated"] for row in expected.values())
     assert keyed(queries.benchmark_contamination(spark, small_dir), "doc_id") == expected
+
+
+def test_of_equally_long_matches_the_first_is_reported(spark, tmp_path):
+    random = Random(2)
+    texts = {doc_id: prose(random, 40, vocabulary=3) for doc_id in random.sample(range(1000), 30)}
+    items = [(item_id, prose(random, 8, vocabulary=4)) for item_id in range(20)]
+    expected = {
+        item_id: min(
+            (-len(commonprefix([words_of(item)[start:], words[at:]])), start, doc_id, at)
+            for doc_id, words in zip(texts, map(words_of, texts.values()))
+            for start in range(8)
+            for at in range(40)
+        )
+        for item_id, item in items
+    }
+    found = queries.benchmark_longest_matches(spark, write_corpus(tmp_path, documents=texts.items(), benchmark=items))
+    assert {item_id: (-n_words, *place) for item_id, n_words, *place in found.collect()} == expected
