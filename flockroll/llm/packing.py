@@ -5,29 +5,36 @@ by taking again and again, of the waiting examples that still fit, the one whose
 dot product with the room that is left, both measured in shares of the limits. That favours large
 examples, and those that use most of what the sequence has most of.
 
-Each task packs the examples that it reads, from a pool of bounded size. Nothing is shuffled.
+Each task packs the examples that it reads, from a pool of bounded size. Nothing is shuffled but the turns of
+conversations, which have to be brought together first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockroll.llm.arrays import offsets_of
+from flockroll.llm.arrays import lists_of, offsets_of
 from flockroll.llm.tables import Batches, as_bytes, blocks, one_row_per_id, share
 from flockroll.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
+from flockroll.operators.sizes import has_hot_group
+from flockroll.operators.skew import number_rows
+from flockroll.session import task_count
 
 PIECE_NUMBERS = ("doc_id", "start", "doc_tokens", "loss_tokens", "sequence_id", "offset", "length", "ids_crc32")
+PIECES = "".join(f"{name} bigint, " for name in PIECE_NUMBERS) + "ids array<int>"
 TOKENIZED_BYTES = 8 << 20
 PIECES_PER_BATCH = 1024
+# A longer conversation is packed in sections, so that no task has to hold all of it.
+TURNS_PER_SECTION = 1024
 
 
 @dataclass(frozen=True)
@@ -44,22 +51,29 @@ class Limits:
 
 
 class Piece(NamedTuple):
-    """The ``ids`` of an example from ``start`` on. The last ``loss_tokens`` of them bear loss."""
+    """The ``ids`` of an example from ``start`` on. ``loss_tokens`` bear loss: those in ``mask``, or else the last."""
 
     doc_id: int
     start: int
     doc_tokens: int
     loss_tokens: int
     ids: np.ndarray
+    mask: np.ndarray | None = None
+    section: int = 0
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple["Piece", "Piece"]:
         """The longest beginning within both amounts, and the rest."""
-        free_of_loss = len(self.ids) - self.loss_tokens
-        size = min(len(self.ids), tokens, free_of_loss + loss_tokens)
-        loss = max(0, size - free_of_loss)
-        rest = self._replace(start=self.start + size, loss_tokens=self.loss_tokens - loss, ids=self.ids[size:])
+        if self.mask is None:
+            free_of_loss = len(self.ids) - self.loss_tokens
+            size = min(len(self.ids), tokens, free_of_loss + loss_tokens)
+            loss, masks = max(0, size - free_of_loss), (None, None)
+        else:
+            size = int(np.searchsorted(np.cumsum(self.mask[:tokens]), loss_tokens, side="right"))
+            loss, masks = int(self.mask[:size].sum()), np.split(self.mask, [size])
         # A copy, so that a piece which waits long does not keep its whole block in memory.
-        return self._replace(loss_tokens=loss, ids=self.ids[:size].copy()), rest
+        beginning = self._replace(loss_tokens=loss, ids=self.ids[:size].copy(), mask=masks[0])
+        rest = {"start": self.start + size, "loss_tokens": self.loss_tokens - loss, "ids": self.ids[size:]}
+        return beginning, self._replace(**rest, mask=masks[1])
 
 
 class Pool:
@@ -108,6 +122,21 @@ def _examples(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[Piece
             yield Piece(doc_id, 0, len(own), text_size + 1, own)
 
 
+def _conversations(batches: Batches, encoder: Encoder, end_id: int) -> Iterator[Piece]:
+    """The consecutive turns of each section as one piece."""
+
+    def turns() -> Iterator[Piece]:
+        for batch in batches:
+            details = zip(batch["section"].to_pylist(), batch["bears_loss"].to_pylist())
+            for turn, (section, bears_loss) in zip(_examples([batch], encoder, end_id), details):
+                mask = (np.arange(len(turn.ids)) >= len(turn.ids) - turn.loss_tokens) & bears_loss
+                yield turn._replace(mask=mask, section=section)
+
+    for (conv_id, section), own in groupby(turns(), lambda turn: (turn.doc_id, turn.section)):
+        ids, mask = map(np.concatenate, zip(*((turn.ids, turn.mask) for turn in own)))
+        yield Piece(conv_id, 0, len(ids), int(mask.sum()), ids, mask, section)
+
+
 def _within_limits(examples: Iterator[Piece], limits: Limits) -> Iterator[Piece]:
     for rest in examples:
         while len(rest.ids):
@@ -115,13 +144,33 @@ def _within_limits(examples: Iterator[Piece], limits: Limits) -> Iterator[Piece]
             yield piece
 
 
-def _placements(pool: Pool, max_gap: int | None) -> Iterator[tuple]:
+def _placements(pool: Pool, max_gap: int | None) -> Iterator[tuple[Piece, tuple[int, ...]]]:
+    """Each piece with its ``PIECE_NUMBERS``."""
     first_id = TaskContext.get().partitionId() << 32
     for sequence_id, sequence in enumerate(iter(partial(pool.fill_sequence, max_gap), []), first_id):
         offset = 0
-        for *numbers, ids in sequence:
-            yield *numbers, sequence_id, offset, len(ids), crc32(ids.astype("<u4")), ids
-            offset += len(ids)
+        for piece in sequence:
+            yield piece, (*piece[:4], sequence_id, offset, len(piece.ids), crc32(piece.ids.astype("<u4")))
+            offset += len(piece.ids)
+
+
+def _pack(
+    examples: Callable[..., Iterator[Piece]], limits: Limits, max_gap: int | None, pool_size: int, batches: Batches
+) -> Batches:
+    pool = Pool(_within_limits(examples(batches), limits), pool_size, limits)
+    for placed in batched(_placements(pool, max_gap), PIECES_PER_BATCH):
+        pieces, numbers = zip(*placed)
+        columns = dict(zip(PIECE_NUMBERS, np.array(numbers, np.int64).T))
+        offsets = offsets_of(columns["length"])
+        columns["ids"] = lists_of(np.concatenate([piece.ids for piece in pieces]), offsets)
+        if pieces[0].mask is not None:
+            columns["loss_mask"] = lists_of(np.concatenate([piece.mask for piece in pieces]), offsets)
+            columns["section"] = np.int64([piece.section for piece in pieces])
+        yield pa.record_batch(columns)
+
+
+def _shared_encoder(spark: SparkSession, tokenizer_file: str, word_by_word: bool) -> Broadcast:
+    return share(spark, (WordEncoder if word_by_word else Encoder)(read_vocabulary(tokenizer_file)))
 
 
 def pack_examples(
@@ -150,28 +199,56 @@ def pack_examples(
     prompt = F.col(prompt_column) if prompt_column else F.lit("")
     rows = one_row_per_id(examples.select("doc_id", "text", prompt.alias("prompt")))
     rows = rows.select(F.col("doc_id").cast("bigint"), as_bytes("prompt"), as_bytes("text"))
-    kind = WordEncoder if word_by_word else Encoder
-    encoder = share(examples.sparkSession, kind(read_vocabulary(tokenizer_file)))
+    encoder = _shared_encoder(examples.sparkSession, tokenizer_file, word_by_word)
+    pack = partial(_pack, lambda batches: _examples(batches, encoder.value, end_id), limits, max_gap, pool_size)
+    # In a fixed order, a task that is run again after a loss makes the same sequences.
+    return rows.sortWithinPartitions("doc_id").mapInArrow(pack, PIECES)
 
-    def pack(batches: Batches) -> Batches:
-        pool = Pool(_within_limits(_examples(batches, encoder.value, end_id), limits), pool_size, limits)
-        for placed in batched(_placements(pool, max_gap), PIECES_PER_BATCH):
-            *numbers, ids = zip(*placed)
-            lists = pa.ListArray.from_arrays(offsets_of(list(map(len, ids))).astype(np.int32), np.concatenate(ids))
-            yield pa.record_batch(dict(zip(PIECE_NUMBERS, np.int64(numbers))) | {"ids": lists})
 
-    # In a fixed order, a task that is run again after a loss makes the same sequences.
-    schema = "".join(f"{name} bigint, " for name in PIECE_NUMBERS) + "ids array<int>"
-    return rows.sortWithinPartitions("doc_id").mapInArrow(pack, schema)
+def pack_conversations(
+    turns: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    limits: Limits,
+    loss_role: str = "assistant",
+    pool_size: int = 1024,
+    word_by_word: bool = False,
+) -> DataFrame:
+    """Pack the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``), with loss on one role only.
+
+    A turn is the tokens of its role and a colon, those of its text, and ``end_id``. The last two bear loss if the
+    role is ``loss_role``. Turns are ordered by number with null last, then by role and text, in which null counts
+    as empty. Repeated rows count once. A conversation is cut only if it exceeds a limit by itself.
+
+    Returns the pieces as ``pack_examples`` does, by ``conv_id`` and ``section`` of ``TURNS_PER_SECTION`` turns, and
+    each with its ``loss_mask``.
+    """
+    spark, known = turns.sparkSession, turns.where("conv_id IS NOT NULL")
+    rows = known.select(F.col("conv_id").cast("bigint").alias("doc_id"), "turn", as_bytes("role"), as_bytes("text"))
+    order, hot = [F.asc_nulls_last("turn"), "role", "text"], has_hot_group(known.select("conv_id"), ["conv_id"])
+    rows = number_rows(rows.distinct(), ["doc_id"], order, hot=hot, dtype="bigint").withColumns(
+        {
+            "section": F.expr(f"(seq - 1) div {TURNS_PER_SECTION}"),
+            "prompt": F.concat("role", F.lit(b":")),
+            "bears_loss": F.col("role") == F.lit(loss_role.encode()),
+        }
+    )
+    encoder = _shared_encoder(spark, tokenizer_file, word_by_word)
+    pack = partial(_pack, lambda batches: _conversations(batches, encoder.value, end_id), limits, None, pool_size)
+    together = rows.repartition(task_count(spark), "doc_id", "section").sortWithinPartitions("doc_id", "seq")
+    pieces = together.mapInArrow(pack, f"{PIECES}, loss_mask array<boolean>, section bigint")
+    return pieces.selectExpr("doc_id AS conv_id", "section", "* EXCEPT (doc_id, section)")
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
     """A row per ``sequence_id`` with ``input_ids``, ``segment_ids`` from 1 and ``loss_mask``, padded to ``length``."""
-    ordered = F.sort_array(F.collect_list(F.struct("offset", "ids", "loss_tokens"))).alias("pieces")
+    loss = "loss_mask" if "loss_mask" in pieces.columns else "loss_tokens"
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "ids", loss))).alias("pieces")
+    last_ones = "transform(piece.ids, (id, place) -> place >= size(piece.ids) - piece.loss_tokens)"
     parts = {
         "input_ids": ("piece.ids", pad_id),
         "segment_ids": ("array_repeat(n + 1, size(piece.ids))", 0),
-        "loss_mask": ("transform(piece.ids, (id, place) -> place >= size(piece.ids) - piece.loss_tokens)", "false"),
+        "loss_mask": ("piece.loss_mask" if loss == "loss_mask" else last_ones, "false"),
     }
     columns = (
         f"concat(flatten(transform(pieces, (piece, n) -> {part})), array_repeat({padding}, gap)) AS {name}"

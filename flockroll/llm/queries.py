@@ -9,10 +9,10 @@ from datetime import UTC, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockroll.llm.decontamination import find_contamination
+from flockroll.llm.decontamination import find_contamination, longest_matches
 from flockroll.llm.lexical_search import rank_documents
 from flockroll.llm.line_dedup import remove_repeated_lines
-from flockroll.llm.packing import Limits, pack_examples
+from flockroll.llm.packing import Limits, pack_conversations, pack_examples
 from flockroll.llm.periodic_runs import collapse_runs
 from flockroll.llm.quality import train_quality_model
 from flockroll.llm.secret_scan import KNOWN_FORMS, RANDOM, describe_spans, find_secrets
@@ -60,8 +60,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack documents for pre-training, where all tokens bear loss and a document may be cut to fill a sequence."""
-    limits = Limits(tokens=2048, segments=256, loss_tokens=2048)
+    """Pack documents for pre-training, where only tokens are limited and a document may be cut to fill a sequence."""
+    limits = Limits(tokens=2048, segments=2048, loss_tokens=2048)
     pieces = pack_examples(docs, "word_bpe_49k.json", end_id=1, limits=limits, max_gap=16, word_by_word=True)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *TOKENS)
 
@@ -71,6 +71,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents")).drop(*TOKENS)
 
 
+def instruction_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each conversation lies in sequences of 2048 tokens, with at most 8 segments and 1792 assistant tokens."""
+    limits = Limits(tokens=2048, segments=8, loss_tokens=1792)
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return pack_conversations(turns, "word_bpe_49k.json", 1, limits, word_by_word=True).drop("ids", "loss_mask")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group under links of up to three bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
@@ -111,6 +118,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_longest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of each benchmark item's words that the documents hold verbatim, and where it first occurs."""
+    return longest_matches(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once every 50 bytes that an earlier document has are removed."""
     cleaned = remove_seen_bytes(read_corpus_table(spark, data_dir, "documents"), min_bytes=50)

@@ -1,8 +1,9 @@
 """Packed pieces must add up to exactly the tokenizer's ids, within all limits."""
 
 import struct
-from itertools import groupby
-from operator import itemgetter
+from collections import Counter
+from itertools import chain, groupby
+from operator import itemgetter, le, sub
 from random import Random
 from zlib import crc32
 
@@ -12,7 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from flockroll.llm import queries
-from flockroll.llm.packing import Limits, Piece, Pool, assemble_sequences, pack_examples
+from flockroll.llm.packing import Limits, Piece, Pool, assemble_sequences, pack_conversations, pack_examples
+from flockroll.llm.tables import settle
 from flockroll.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, load, prose
@@ -87,3 +89,54 @@ def test_instruction_examples_respect_all_three_limits(spark, max_gap):
         assert sequence["input_ids"] == ids_of(own) + [7] * (128 - len(ids_of(own))) and len(ids_of(own)) <= 128
         assert max(sequence["segment_ids"]) == len(own) <= 4
         assert sum(sequence["loss_mask"]) == sum(piece["loss_tokens"] for piece in own) <= 48
+
+
+def test_very_short_documents_fill_their_sequences(spark):
+    pieces = queries.pack_documents(documents(spark, dict.fromkeys(range(3000), "a b")).coalesce(1))
+    lengths = sorted(row[1] for row in pieces.groupBy("sequence_id").sum("length").collect())
+    assert lengths[1] >= 2048 - 16
+
+
+def test_placements_equal_the_heuristic_spelt_out():
+    random, capacity = Random(3), (128, 4, 64)
+    waiting = {doc_id: (size := random.randint(1, 90), 1, random.randint(0, min(size, 64))) for doc_id in range(150)}
+    pieces = [Piece(doc_id, 0, size, loss, np.zeros(size)) for doc_id, (size, _, loss) in waiting.items()]
+    pool = Pool(iter(pieces), len(pieces), Limits(*capacity))
+    while waiting:
+        expected, room = [], capacity
+        while fitting := [key for key, demand in waiting.items() if all(map(le, demand, room))]:
+            products = {key: sum(d * r / c**2 for d, r, c in zip(waiting[key], room, capacity)) for key in fitting}
+            expected.append(max(products, key=products.get))
+            room = tuple(map(sub, room, waiting.pop(expected[-1])))
+        assert [piece.doc_id for piece in pool.fill_sequence(None)] == expected
+
+
+def test_conversations_bear_loss_on_assistant_turns_and_each_limit_binds(spark, hot_groups, monkeypatch):
+    # Made-up chat turns, with repeated rows, nulls and one conversation of several sections.
+    monkeypatch.setattr("flockroll.llm.packing.TURNS_PER_SECTION", 16)
+    random, tokenizer = Random(4), Tokenizer.from_str(read_vocabulary(BYTE_BPE))
+    turns = [
+        (conv_id, turn, random.choice(["user", "assistant"]), prose(random, random.choice([1, 2, 3, 30])))
+        for conv_id in range(120)
+        for turn in range(40 if conv_id == 7 else random.randint(1, 3))
+    ]
+    turns += [(200, 0, None, None), (200, 0, "assistant", "twice"), (200, None, "assistant", None)]
+    expected, seen = {}, Counter()
+    for conv_id, _, role, text in turns:
+        header, said = tokenizer.encode(f"{role or ''}:").ids, tokenizer.encode(text or "").ids + [50256]
+        tokens = [(token, False) for token in header] + [(token, role == "assistant") for token in said]
+        expected.setdefault((conv_id, seen[conv_id] // 16), []).extend(tokens)
+        seen[conv_id] += 1
+
+    rows = random.sample(turns, len(turns)) + turns[:9] + [(None, 0, "user", "nobody")]
+    table = spark.createDataFrame(rows, ["conv_id", "turn", "role", "text"]).selectExpr("*", "1 AS seq")
+    packed = settle(pack_conversations(table, BYTE_BPE, 50256, Limits(tokens=128, segments=4, loss_tokens=48)))
+    pieces = [piece | {"example": (piece["conv_id"], piece["section"])} for piece in rows_of(packed)]
+    by_example, by_sequence = joined(pieces, "example", "start"), joined(pieces, "sequence_id", "offset")
+    masks = {key: chain(*(piece["loss_mask"] for piece in own)) for key, own in by_example.items()}
+    assert {key: list(zip(ids_of(own), masks[key])) for key, own in by_example.items()} == expected
+    demands = ([(piece["length"], 1, piece["loss_tokens"]) for piece in own] for own in by_sequence.values())
+    loads = np.array([np.sum(own, axis=0) for own in demands])
+    assert loads.max(axis=0).tolist() == [128, 4, 48]
+    assert sorted(sum(row["loss_mask"]) for row in rows_of(assemble_sequences(packed, 128))) == sorted(loads[:, 2])
+    assert rows_of(pack_conversations(table.limit(0), BYTE_BPE, 50256, Limits())) == []
