@@ -27,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ from flockroll.llm.arrays import (
     strings_of,
 )
 from flockroll.llm.sequences import SPANS, Sequence
-from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, settle
+from flockroll.llm.tables import Batches, blocks, map_blocks, on_all_cores, settle, share
 from flockroll.session import task_count
 
 GROUP_BYTES = 20 << 20
@@ -56,6 +57,8 @@ SLICE_WINDOWS = 1 << 16
 COPIES_SENT = 4
 # Prefixes are counted by hash. Two that share a counter are at worst lengthened without need.
 COUNTERS_PER_GROUP = 256
+# Crowded counters are noted in a bitmap of at most so many 64-bit words. Sharing a bit is as harmless.
+MAX_BITMAP_WORDS = 1 << 20
 # A prefix is lengthened when it would take more than this share of a group.
 CROWDED_SHARE = 1 / 4
 # A load reports a counter that has this many times its average.
@@ -98,8 +101,8 @@ class Partitioning:
     groups: int = 1
     # A divisor of ``groups``. A group's route is the remainder of its number.
     routes: int = 1
-    # The crowded counters of each level that has been counted.
-    crowded: tuple[np.ndarray, ...] = ()
+    # The bitmap of the crowded counters of each level that has been counted.
+    crowded: tuple[Broadcast, ...] = ()
 
 
 def _over_runs(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -141,8 +144,8 @@ def _runs(symbols: np.ndarray, windows: np.ndarray, plan: Partitioning) -> Itera
         keys = np.column_stack([_prefix_keys(symbols, anchors[firsts], length) for length in level.prefixes])
         counters = keys % plan.counters + plan.counters * np.arange(len(level.prefixes))
         free = np.ones(keys.shape, bool)
-        if crowded is not None and len(crowded) and level != plan.levels[-1]:
-            free = crowded.take(np.searchsorted(crowded, counters), mode="clip") != counters
+        if crowded is not None and level != plan.levels[-1]:
+            free = (crowded.value[(counters >> 6) % len(crowded.value)] >> (counters & 63)) & 1 == 0
         placed, keys = free.any(axis=1), keys[np.arange(len(keys)), free.argmax(axis=1)]
         to_count = counters if crowded is None else counters[placed, :0]
         yield windows[firsts[placed]], sizes[placed], anchors[firsts[placed]], keys[placed], to_count
@@ -240,12 +243,12 @@ def _loads(batches: Batches, plan: Partitioning) -> Batches:
     return map(_thin, _gather(stretches, plan.group_bytes))
 
 
-def _count_prefixes(texts: DataFrame, plan: Partitioning, crowded_bytes: float) -> tuple[int, np.ndarray]:
-    """The bytes of all stretches, and the crowded counters of the plan's next level.
+def _count_prefixes(texts: DataFrame, plan: Partitioning, crowded_bytes: float) -> tuple[int, np.ndarray, bool]:
+    """The bytes of all stretches, the next level's bitmap, and whether even one of its longest prefixes is crowded.
 
     A load reports only the counters that are well above its average. What goes unreported adds up to a few
-    average counters, which is a small part of a group. A crowded counter holds a fixed share of a group,
-    so at most a few numbers per group are collected.
+    average counters, which is a small part of a group. Spark puts the bitmap together, so that no more than
+    ``MAX_BITMAP_WORDS`` rows are collected, whatever the corpus.
     """
     everything = -1
 
@@ -260,8 +263,16 @@ def _count_prefixes(texts: DataFrame, plan: Partitioning, crowded_bytes: float)
 
     counts = texts.mapInArrow(count, "counter bigint, bytes_sum bigint").groupBy("counter")
     wanted = (F.col("counter") == everything) | (F.col("bytes") > crowded_bytes)
-    sizes = dict(settle(counts.agg(F.sum("bytes_sum").alias("bytes")).where(wanted)).collect())
-    return sizes.pop(everything, 0), np.array(sorted(sizes), np.int64)
+    counts = settle(counts.agg(F.sum("bytes_sum").alias("bytes")).where(wanted))
+    total, last = counts.agg(F.sum(F.when(F.col("counter") == everything, F.col("bytes"))), F.max("counter")).first()
+
+    counters = plan.counters * len(plan.levels[len(plan.crowded)].prefixes)
+    bitmap = np.zeros(min(ceil(counters / 64), MAX_BITMAP_WORDS), np.int64)
+    word = F.expr(f"shiftright(counter, 6) % {len(bitmap)} AS word")
+    words = counts.where(F.col("counter") != everything).groupBy(word)
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(counter & 63))) AS bits")).toArrow()
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return total or 0, bitmap, last is not None and last >= counters - plan.counters
 
 
 def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
@@ -271,10 +282,9 @@ def fit_partitioning(texts: DataFrame, plan: Partitioning) -> Partitioning:
     # With more tasks than full groups, the groups get smaller so that all tasks have an equal share.
     room = min(plan.group_bytes, max(MIN_GROUP_BYTES, USUAL_OVERLAP * corpus_bytes / tasks))
     plan = replace(plan, counters=COUNTERS_PER_GROUP * ceil(corpus_bytes / room))
-    for level in plan.levels:
-        total, crowded = _count_prefixes(texts, plan, room * CROWDED_SHARE)
-        plan = replace(plan, crowded=(*plan.crowded, crowded))
-        longest_is_crowded = (crowded // plan.counters == len(level.prefixes) - 1).any()
+    for _ in plan.levels:
+        total, bitmap, longest_is_crowded = _count_prefixes(texts, plan, room * CROWDED_SHARE)
+        plan = replace(plan, crowded=(*plan.crowded, share(texts.sparkSession, bitmap)))
         if not longest_is_crowded:
             break
     return _with_routes(plan, max(ceil(total / plan.group_bytes), tasks), tasks)
