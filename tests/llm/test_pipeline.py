@@ -1,5 +1,6 @@
 """Each stage must remove what was planted for it and nothing else. The insult is a made-up word."""
 
+from functools import partial
 from random import Random
 
 import pytest
@@ -54,3 +55,24 @@ def test_the_whole_pipeline_packs_what_is_left_although_executors_are_lost(spark
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_a_stopped_run_repeats_no_finished_stage_and_no_run_leaves_scratch_tables(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop(doc_id: int, spark, docs, data_dir: str):
+        calls.append(doc_id)
+        return settle(docs).where(f"doc_id != {doc_id} OR ({calls == [0, 1]} AND raise_error('stopped') IS NULL)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop_{n}", partial(drop, n)) for n in range(3)])
+    monkeypatch.setattr("flockroll.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    data_dir, output_dir = write_corpus(tmp_path, documents=enumerate("abcd")), str(tmp_path / "output")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    assert keyed(corpus_pipeline.run(spark, data_dir, output_dir), "doc_id", "text") == {3: "d"}
+    assert calls == [0, 1, 1, 2] and not list(tmp_path.glob("shared/flockroll/*"))
+    assert corpus_pipeline.run(spark, data_dir).count() == len(list(tmp_path.glob("shared/flockroll/*"))) == 1
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:])
+    with pytest.raises(ValueError, match="new output folder"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
