@@ -44,7 +44,7 @@ TERM_COUNTS = "doc_id bigint, n_terms bigint, terms array<int>, counts array<int
 
 
 class InvertedIndex:
-    """The different ``terms`` of some items and, from ``offsets[term]`` on in ``postings``, the items that have each."""
+    """The different ``terms`` of some items and, from ``offsets[term]`` on in ``postings``, the items with each."""
 
     def __init__(self, items: pa.Table):
         self.item_ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
@@ -59,7 +59,7 @@ class InvertedIndex:
         words = Words(block["text"], ALPHANUMERIC_WORDS)
         numbers = pc.index_in(words.strings(), self.terms).fill_null(-1).to_numpy()
         offsets, terms, counts = count_per_row(words.rows()[numbers >= 0], numbers[numbers >= 0], len(block))
-        lists = {"terms": lists_of(terms.astype(np.int32), offsets), "counts": lists_of(counts.astype(np.int32), offsets)}
+        lists = {"terms": lists_of(np.int32(terms), offsets), "counts": lists_of(np.int32(counts), offsets)}
         return {"doc_id": block["doc_id"], "n_terms": words.lengths()} | lists
 
     def add_up(self, offsets: np.ndarray, terms: np.ndarray, gains: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -55,7 +55,8 @@ def fibonacci_word(size: int) -> list[str]:
 def test_extensions_between_all_pairs_of_places(texts):
     pairs = [(row, *pair) for row, text in enumerate(texts) for pair in product(range(len(text) + 1), repeat=2)]
     grammar, queries = Grammar(*as_block(texts)), np.array(pairs).T
-    assert grammar.extensions(*queries).tolist() == [len(commonprefix([texts[t][i:], texts[t][j:]])) for t, i, j in pairs]
+    after = [len(commonprefix([texts[t][i:], texts[t][j:]])) for t, i, j in pairs]
+    assert grammar.extensions(*queries).tolist() == after
     before = [len(commonprefix([texts[t][:i][::-1], texts[t][:j][::-1]])) for t, i, j in pairs]
     assert grammar.extensions(*queries, backward=True).tolist() == before
 

@@ -16,6 +16,7 @@ from tests.builders import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, frame, load, prose
 
 ROWS = SparseRows(np.array([0, 1, 4, 9]), np.array([0, 0, 2, 5, 1, 2, 3, 4, 5]), np.linspace(-1, 2, 9))
+LABELS = "doc_id bigint, quality int"
 BRIEFLY = Training(rounds=1)
 
 
@@ -67,7 +68,8 @@ def test_the_features_of_one_text_do_not_depend_on_its_neighbours():
 
 def test_held_out_accuracy_on_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    rows, labels = keyed(queries.quality_scores(spark, data_dir), "doc_id"), load(data_dir, "labels", "doc_id", "quality")
+    rows = keyed(queries.quality_scores(spark, data_dir), "doc_id")
+    labels = load(data_dir, "labels", "doc_id", "quality")
     for doc_id, row in rows.items():
         assert (row["held_out"], row["predicted"]) == (is_held_out(doc_id), int(row["score"] >= 0.3))
     outcomes = [(rows[doc_id]["predicted"], quality) for doc_id, quality in labels.items() if is_held_out(doc_id)]
@@ -84,7 +86,7 @@ def test_held_out_labels_language_and_source_have_no_effect_and_whole_texts_are_
     flipped = {doc_id: good ^ is_held_out(doc_id) for doc_id, good in labels.items()}
     telling = frame(spark, "documents", [(key, text, str(labels.get(key)), str(key)) for key, text in texts.items()])
     scores, again = (
-        keyed(queries.judge_quality(docs, spark.createDataFrame(known.items(), ["doc_id", "quality"])), "doc_id", "score")
+        keyed(queries.judge_quality(docs, spark.createDataFrame(known.items(), LABELS)), "doc_id", "score")
         for docs, known in ((documents(spark, texts), labels), (telling, flipped))
     )
     assert scores == again and scores.keys() == texts.keys() and all(0 <= score <= 1 for score in scores.values())

@@ -5,10 +5,12 @@ from hashlib import sha256
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from flockroll.llm import queries
-from flockroll.llm.secret_scan import Scanner
+from flockroll.llm.secret_scan import HARMLESS, Scanner
 from flockroll.llm.tokenizing import read_vocabulary
 from tests.builders import keyed
 from tests.llm.corpus import ODD_TEXTS, load, write_corpus
@@ -81,3 +83,19 @@ def test_letters_of_one_case_are_judged_by_their_tokens(scanner):
 )
 def test_digests_identifiers_and_words_are_left_alone(scanner, harmless):
     assert not scanner.is_random(harmless)
+
+
+def test_random_spans_equal_counting_tokens_with_another_library(scanner, small_dir):
+    random, tokenizer = Random(5), Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
+    parts = [*ascii_letters, *digits, *"+/_-", " é ", "==", "the", "tion", "config", "Value"]
+    texts = ["".join(random.choices(parts, [1] * 66 + [random.choice([1, 4])] * 6, k=150)) for _ in range(200)]
+    texts += load(small_dir, "documents", "doc_id", "text").values()
+    runs = [list(re.finditer("([A-Za-z0-9+/_-]{20,})={0,2}", text)) for text in texts]
+
+    def is_random(run: str) -> bool:
+        return len(run) <= 1.9 * len(tokenizer.encode(run)) and not HARMLESS.fullmatch(run)
+
+    expected = [[run.span() for run in own if is_random(run[1])] for own in runs]
+    found = scanner.scan(pa.array([text.encode() for text in texts])).to_pylist()
+    assert [[(span["start"], span["end"]) for span in own if span["kind"] == "random"] for own in found] == expected
+    assert 100 < sum(map(len, expected)) < sum(map(len, runs)) - 100
