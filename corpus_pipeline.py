@@ -13,7 +13,8 @@ from flockroll.llm.decontamination import remove_contaminated
 from flockroll.llm.line_dedup import remove_repeated_lines
 from flockroll.llm.queries import TOXIC_FROM, pack_documents, toxicity_model
 from flockroll.llm.simhash import near_duplicate_groups
-from flockroll.llm.tables import read_corpus_table, settle, without_documents
+from flockroll.llm.stages import run_stages
+from flockroll.llm.tables import read_corpus_table, without_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared folder and read from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each of which is written as Parquet and read from there.
+
+    With ``output_dir`` every stage's result is kept in it, and a run that was stopped goes on after the last
+    finished stage. Without it only the final result stays, in the shared folder.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)
