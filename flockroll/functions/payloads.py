@@ -33,7 +33,7 @@ def json_list(text: ColumnOrName, element: str = "string") -> Column:
 
 
 def json_value(text: ColumnOrName) -> Column:
-    """JSON of any shape as a VARIANT; null unless ``text`` is exactly one value, which is tested as in ``json_object``."""
+    """JSON of any shape as a VARIANT; null unless ``text`` is exactly one value, as ``json_object`` tests it."""
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
     return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.body", "variant"))

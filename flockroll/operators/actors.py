@@ -39,7 +39,7 @@ def _at_the_time(requests: DataFrame, changes: DataFrame, hot: bool) -> DataFram
 
 
 def with_actor_at_the_time(requests: DataFrame, changes: DataFrame, users: DataFrame) -> DataFrame:
-    """As ``with_actor``, but after those of the ``changes`` (``set_role``, ``delete_user``) that came first and count."""
+    """As ``with_actor``, but after the valid ``changes`` (``set_role``, ``delete_user``) that came earlier."""
 
     def with_stored(rows: DataFrame) -> DataFrame:
         return with_actor(rows, users).select(*rows.columns, F.struct(*ACTOR).alias("stored"))
@@ -49,7 +49,8 @@ def with_actor_at_the_time(requests: DataFrame, changes: DataFrame, users: DataF
         WHEN 'delete_user' THEN target_id != actor_id
     END"""
     changes = with_stored(with_target(changes, users).where(is_possible))
-    changes, found = stage_and_measure(changes.selectExpr("*", "stored.actor_role <=> 'bishop' AS counts"), moved=F.count("*"))
+    first_guess = changes.selectExpr("*", "stored.actor_role <=> 'bishop' AS counts")
+    changes, found = stage_and_measure(first_guess, moved=F.count("*"))
     hot = has_hot_group(requests.select("actor_id").union(changes.select("target_id")), ["actor_id"])
     while found["moved"]:
         judged = _at_the_time(changes.withColumn("counted", F.col("counts")), changes.where("counts"), hot)

@@ -80,7 +80,8 @@ class BoxTree:
         in_reach = F.col("near") <= F.col("reach") + SLACK_M
         worth_visiting = in_reach if may_help is None else in_reach & may_help
         enough = F.min(F.when(suffices, F.col("far"))).over(Window.partitionBy("origin_key"))
-        searches = origins.selectExpr(*self._scope, f"{key} AS origin_key", "struct(*) AS origin", "reach", "0L AS parent")
+        at_root = f"{key} AS origin_key", "struct(*) AS origin", "reach", "0L AS parent"
+        searches = origins.selectExpr(*self._scope, *at_root)
 
         def visit(cells: DataFrame) -> DataFrame:
             children = cells.withColumn("parent", F.shiftright("place", BITS_PER_LEVEL))

@@ -47,8 +47,9 @@ def range_digests(digests: DataFrame, bits: int = BITS_PER_LEVEL) -> DataFrame:
 
 def differing_ranges(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """The ranges whose digests differ between two copies, with the greater ``row_count``."""
-    is_equal = F.expr("count(*) = 2 AND min(row_count) = max(row_count) AND min(high) = max(high) AND min(low) = max(low)")
-    both = ours.unionByName(theirs).groupBy(*RANGE).agg(F.max("row_count").alias("row_count"), is_equal.alias("is_equal"))
+    digest = F.struct("row_count", "high", "low")
+    is_equal = ((F.count("*") == 2) & (F.min(digest) == F.max(digest))).alias("is_equal")
+    both = ours.unionByName(theirs).groupBy(*RANGE).agg(F.max("row_count").alias("row_count"), is_equal)
     return both.where("NOT is_equal").drop("is_equal")
 
 
@@ -69,7 +70,8 @@ def suspect_rows(sources: Tables, copies: Tables) -> DataFrame:
 def _changed_columns(source: DataFrame, copy: DataFrame, changed: DataFrame) -> DataFrame:
     sides = {"ours": source, "theirs": copy}
     ours, theirs = (
-        skew_join(rows, changed, ["id"], "left_semi").select("id", F.struct("*").alias(side)) for side, rows in sides.items()
+        skew_join(rows, changed, ["id"], "left_semi").select("id", F.struct("*").alias(side))
+        for side, rows in sides.items()
     )
     names = ", ".join(f"IF(ours.{name} <=> theirs.{name}, NULL, '{name}')" for name in sorted(source.columns))
     both = changed.join(ours, "id").join(theirs, "id")

@@ -118,7 +118,7 @@ def _edited_value(name: str, form: str) -> Column:
 
 
 def _last_writes(accepted: DataFrame, contact_edits: DataFrame | None) -> DataFrame:
-    """Per Friend the last value of each field as ``form``, and as ``located`` those at their last form with an address."""
+    """Per Friend each field's last value as ``form``, and as ``located`` at their last form with an address."""
     turn = f"struct({', '.join(REQUEST_ORDER)}, {{}} AS is_form) AS turn"
     writes = accepted.selectExpr("target_id AS id", turn.format("true"), "inline_outer(edits)").drop("is_flag")
     if contact_edits is not None:

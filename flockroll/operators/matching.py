@@ -56,7 +56,7 @@ def _with_preferred_key(rows: DataFrame) -> DataFrame:
 
 
 def exact_index(snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
-    """Pass 1: the ``exact_id`` and ``stored_fingerprint`` of each name. Of namesakes the greatest ``precedence`` wins."""
+    """Pass 1: each name's ``exact_id`` and ``stored_fingerprint``. Of namesakes the greatest ``precedence`` wins."""
     best = first_per_key(snapshot, ["match_full_name", "unit_id"], [F.desc(name) for name in precedence])
     return best.selectExpr(
         "unit_id", "match_full_name AS full_name", "id AS exact_id", "fingerprint AS stored_fingerprint"

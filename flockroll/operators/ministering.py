@@ -29,7 +29,9 @@ def find_needs(households: DataFrame, members: DataFrame, links: DataFrame) -> D
     )
 
 
-def find_ministers(households: DataFrame, members: DataFrame, links: DataFrame, max_load: int, as_of: date) -> DataFrame:
+def find_ministers(
+    households: DataFrame, members: DataFrame, links: DataFrame, max_load: int, as_of: date
+) -> DataFrame:
     """The active adults whose home in their unit is on the map, with the ``capacity`` that their links leave them."""
     served = links.where("household_id IS NOT NULL").selectExpr("minister_member_id AS id", "household_id").distinct()
     homes = households.where(is_drawable()).selectExpr("id AS household_id", "unit_id", "latitude", "longitude")

@@ -38,9 +38,10 @@ def nearest_neighbours(pins: DataFrame, k: int) -> DataFrame:
     met = BoxTree(spots, [], found["last"], pins=F.sum).search(origins, "place", suffices=F.col("pins") > k)
     candidates = met.selectExpr("origin.latitude", "origin.longitude", "explode(shown) AS other")
     order = [millimetres(haversine_m(*SPOT, "other.latitude", "other.longitude")), "other.pin_id"]
-    nearest = top_per_key(candidates, SPOT, order, k + 1).groupBy(*SPOT).agg(ordered_list("other", "seq").alias("others"))
+    ranked = top_per_key(candidates, SPOT, order, k + 1)
+    nearest = ranked.groupBy(*SPOT).agg(ordered_list("other", "seq").alias("others"))
 
-    others = f"posexplode(slice(filter(others, other -> other.pin_id != pin.pin_id), 1, {int(k)})) AS (index, neighbour)"
+    others = f"posexplode(slice(filter(others, other -> other.pin_id != pin.pin_id), 1, {k})) AS (index, neighbour)"
     distance = haversine_m("pin.latitude", "pin.longitude", "neighbour.latitude", "neighbour.longitude")
     listed = skew_join(placed, nearest, SPOT).selectExpr("pin", others)
     return listed.select("pin", (F.col("index") + 1).alias("seq"), "neighbour", distance.alias("distance_m"))

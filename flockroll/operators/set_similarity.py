@@ -80,7 +80,7 @@ def _compare_subsets(wanted: DataFrame, crowd: DataFrame, threshold: Fraction, t
     subset = F.expr("transform(places, place -> words[int(place)])")
     asked, offered = (side.join(choices, "size").withColumn("subset", subset) for side in (wanted, crowd))
     added_up = offered.groupBy("subset", F.col("size").alias("other_size")).agg(*totals)
-    return skew_join(asked.select("set_id", "size", "subset"), added_up, ["subset"]).withColumn("shared", F.size("subset"))
+    return skew_join(asked.selectExpr("set_id", "size", "subset", "size(subset) AS shared"), added_up, ["subset"])
 
 
 def most_similar(wanted: DataFrame, offered: DataFrame, threshold: Fraction, totals: Totals) -> DataFrame:

@@ -114,11 +114,13 @@ def carry_forward(
     """
 
     def last_known(name: str, group: Sequence[str], by: Sequence[str], end: int = Window.currentRow) -> Column:
-        return F.last(name, True).over(Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, end))
+        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, end)
+        return F.last(name, ignorenulls=True).over(so_far)
 
     if not (has_hot_group(rows, keys) if hot is None else hot):
         return rows.withColumns({name: last_known(name, keys, order) for name in values})
-    ranged, part = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())), [*keys, "_range"]
+    ranged = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*keys, "_range"]
     ends = (F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in values)
     starts = F.struct(*(last_known(name, keys, ["_range"], -1).alias(name) for name in values)).alias("_start")
     started = join_null_safe(ranged, ranged.groupBy(*part).agg(*ends).select(*part, starts), part)

@@ -25,6 +25,7 @@ from flockroll.functions.values import ColumnOrName, column
 from flockroll.operators.box_tree import AXES, SLACK_M, BoxTree, along_curve, with_position
 from flockroll.operators.sizes import max_group_rows
 from flockroll.operators.skew import first_per_key, number_rows, skew_join, top_per_key
+from flockroll.schemas import ddl
 from flockroll.session import task_count
 from flockroll.sources.scratch import side_by_side, stage, stage_and_measure
 
@@ -36,6 +37,8 @@ PAIRS_PER_STEP = 1 << 10
 # More than two ways of computing one distance differ by.
 ROUNDING_M = 1e-6
 
+COORDINATES = ("latitude", "longitude")
+PAIR = {"need_no": "bigint", "to_place": "bigint", "to_id": "string", "to_lat": "double", "to_lon": "double"}
 # The helper that a household holds; all null if it has none.
 HELD = ("place", "helper_id", "distance_m")
 
@@ -43,7 +46,7 @@ HELD = ("place", "helper_id", "distance_m")
 def _match_block(metres: float, needs: pa.Table, helpers: pa.Table) -> pa.Table:
     """Take the pairs of some households and helpers in their order."""
     needs, helpers = needs.sort_by("household_id"), helpers.sort_by("helper_id")
-    (lat_a, lon_a), (lat_b, lon_b) = ((side["latitude"].to_numpy(), side["longitude"].to_numpy()) for side in (needs, helpers))
+    lat_a, lon_a, lat_b, lon_b = (side[name].to_numpy() for side in (needs, helpers) for name in COORDINATES)
     north, east = np.sin(np.radians(lat_b - lat_a[:, None]) / 2), np.sin(np.radians(lon_b - lon_a[:, None]) / 2)
     half_chords = np.sqrt(north * north + np.outer(np.cos(np.radians(lat_a)), np.cos(np.radians(lat_b))) * east * east)
     distances = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(half_chords, 1))
@@ -60,15 +63,16 @@ def _match_block(metres: float, needs: pa.Table, helpers: pa.Table) -> pa.Table:
                 chosen[need], room[helper] = helper, room[helper] - 1
     served = np.flatnonzero(chosen >= 0)
     taken = helpers.select(["place", "helper_id", "latitude", "longitude"]).take(chosen[served])
-    return pa.table([needs["need_no"].take(served), *taken.columns], ["need_no", "to_place", "to_id", "to_lat", "to_lon"])
+    return pa.table([needs["need_no"].take(served), *taken.columns], list(PAIR))
 
 
-def _matched(needs: DataFrame, entrants: DataFrame, helpers: DataFrame, block: Sequence[str], metres: float) -> DataFrame:
-    """Match each block's ``entrants`` and helpers in a task, and add the outcome to the needs as the struct ``taken``."""
+def _matched(
+    needs: DataFrame, entrants: DataFrame, helpers: DataFrame, block: Sequence[str], metres: float
+) -> DataFrame:
+    """Match each block's ``entrants`` and helpers in a task, and add the outcome to the needs as ``taken``."""
     tasks = task_count(needs.sparkSession)
     ours, theirs = (side.repartition(tasks, *block).groupBy(*block) for side in (entrants, helpers))
-    schema = "need_no bigint, to_place bigint, to_id string, to_lat double, to_lon double"
-    pairs = ours.cogroup(theirs).applyInArrow(lambda left, right: _match_block(metres, left, right), schema)
+    pairs = ours.cogroup(theirs).applyInArrow(lambda left, right: _match_block(metres, left, right), ddl(PAIR))
     distance = F.when(F.isnotnull("to_id"), haversine_m("latitude", "longitude", "to_lat", "to_lon"))
     taken = F.struct(*(column(value).alias(name) for name, value in zip(HELD, ("to_place", "to_id", distance))))
     return needs.join(pairs, "need_no", "left").select(*needs.columns, taken.alias("taken"))
@@ -89,11 +93,14 @@ def _offers(needs: DataFrame, helpers: DataFrame, scope: Sequence[str]) -> DataF
     helpers = helpers.join(loads, [*scope, "place"], "left").withColumn("to_beat", to_beat)
     # Of those with room at one spot, everyone would choose the first, or the next if the first lives with them.
     spot = ["latitude", "longitude", *scope]
-    firsts = top_per_key(first_per_key(helpers.where(~is_full), ["home_id", *spot], ["helper_id"]), spot, ["helper_id"], 2)
+    one_per_home = first_per_key(helpers.where(~is_full), ["home_id", *spot], ["helper_id"])
+    firsts = top_per_key(one_per_home, spot, ["helper_id"], 2)
     return helpers.where(is_full).unionByName(firsts.drop("seq"))
 
 
-def _best_blocking_pairs(needs: DataFrame, offers: DataFrame, scope: Sequence[str], last: int, metres: float) -> DataFrame:
+def _best_blocking_pairs(
+    needs: DataFrame, offers: DataFrame, scope: Sequence[str], last: int, metres: float
+) -> DataFrame:
     """For each ``need_no`` that has a blocking pair, the ``wished_place`` and ``wished_m`` of its best."""
     tree = BoxTree(stage(offers), scope, last, to_beat=F.max, helper_id=F.min)
     held, reach = _rank(F.col("distance_m"), "helper_id"), F.coalesce("distance_m", F.lit(metres))
@@ -106,7 +113,8 @@ def _best_blocking_pairs(needs: DataFrame, offers: DataFrame, scope: Sequence[st
 
     # A box at no distance may hold nobody but the household's own members.
     is_surely_welcome = _rank(arc_m("far") + ROUNDING_M, "origin.household_id") < F.col("to_beat")
-    met = tree.search(origins, "need_no", is_surely_welcome & (F.col("near") > SLACK_M), blocks(arc_m("near") - ROUNDING_M))
+    suffices = is_surely_welcome & (F.col("near") > SLACK_M)
+    met = tree.search(origins, "need_no", suffices, may_help=blocks(arc_m("near") - ROUNDING_M))
     distance = haversine_m("origin.latitude", "origin.longitude", "latitude", "longitude")
     pairs = met.withColumn("wished_m", distance).where(blocks(F.col("wished_m")) & (F.col("wished_m") <= metres))
     pairs = pairs.where("home_id != origin.household_id")
@@ -119,7 +127,8 @@ def _rematch(wishes: DataFrame, helpers: DataFrame, scope: Sequence[str], capaci
     tile = f"div {HELPERS_PER_TILE}"
     stirred = f"explode(array_compact(array(place {tile}, wished_place {tile}))) AS tile"
     tiles = wishes.where("wished_place IS NOT NULL").selectExpr(*scope, stirred).distinct()
-    blocks = stage(number_rows(tiles, scope, ["tile"]).selectExpr(*scope, "tile", f"(seq - 1) div {TILES_PER_TASK} AS block"))
+    block = f"(seq - 1) div {TILES_PER_TASK} AS block"
+    blocks = stage(number_rows(tiles, scope, ["tile"]).selectExpr(*scope, "tile", block))
     keys = ["tile", *scope]
     wishes = skew_join(wishes.selectExpr("*", f"coalesce(wished_place, place) {tile} AS tile"), blocks, keys, "left")
     # A tile admits as many as it could serve. The others try again in the next round, if they still block.
@@ -130,7 +139,10 @@ def _rematch(wishes: DataFrame, helpers: DataFrame, scope: Sequence[str], capaci
     return matched.withColumns({name: F.expr(f"IF(block IS NULL, {name}, taken.{name})") for name in HELD})
 
 
-def _in_rounds(needs: DataFrame, helpers: DataFrame, scope: Sequence[str], metres: float, last: int, capacity: int):
+def _in_rounds(
+    needs: DataFrame, helpers: DataFrame, scope: Sequence[str], metres: float, last: int, capacity: int
+) -> DataFrame:
+    """Add what each need holds once none blocks. No helper's place exceeds ``last``, nor their room ``capacity``."""
     needs = needs.selectExpr("*", "bigint(NULL) AS place", "string(NULL) AS helper_id", "double(NULL) AS distance_m")
     states = set()
     while True:
@@ -156,13 +168,15 @@ def match_nearest(needs: DataFrame, helpers: DataFrame, scope: Sequence[str], me
     rank by whole millimetres, then by ``household_id``, then by ``helper_id``.
     """
     spark, columns = needs.sparkSession, [*needs.columns, "helper_id", "distance_m"]
+    extremes = {"last": F.max("place"), "capacity": F.max("capacity")}
     needs, (helpers, found) = side_by_side(
         spark,
         partial(stage, needs.withColumn("need_no", F.monotonically_increasing_id())),
-        lambda: stage_and_measure(along_curve(helpers, scope, "helper_id"), last=F.max("place"), capacity=F.max("capacity")),
+        partial(stage_and_measure, along_curve(helpers, scope, "helper_id"), **extremes),
     )
     ours, theirs = (side.groupBy(*scope).agg(F.count("*").alias(name)) for name, side in (("a", needs), ("b", helpers)))
-    large, groups = stage_and_measure(ours.join(theirs, scope).where(f"double(a) * b > {max_group_rows(spark)}"), large=F.count("*"))
+    too_many_pairs = ours.join(theirs, scope).where(f"double(a) * b > {max_group_rows(spark)}")
+    large, groups = stage_and_measure(too_many_pairs, large=F.count("*"))
 
     small_needs, small_helpers = (skew_join(side, large, scope, "left_anti") for side in (needs, helpers))
     matched = _matched(small_needs, small_needs, small_helpers, scope, metres).select("*", "taken.*").select(*columns)

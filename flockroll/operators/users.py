@@ -82,7 +82,8 @@ def unless_deleted(judged: DataFrame, deletions: DataFrame) -> DataFrame:
     """Reject the applied requests whose target one of the judged ``deletions`` had removed by then."""
     time = F.struct(*REQUEST_ORDER)
     deleted = deletions.where("outcome = 'deleted'").select(F.col("target_id").alias("id"), time.alias("time"))
-    outcome = F.when((F.col("outcome") == "applied") & (time > F.col("deleted_at")), "no_target").otherwise(F.col("outcome"))
+    is_too_late = (F.col("outcome") == "applied") & (time > F.col("deleted_at"))
+    outcome = F.when(is_too_late, "no_target").otherwise(F.col("outcome"))
     return look_up(judged, deleted, "target_id", deleted_at="time").withColumn("outcome", outcome).drop("deleted_at")
 
 

@@ -184,7 +184,7 @@ def mirror_with_revisions(spark: SparkSession, data_dir: str, mirror_dir: str, a
         unknown = mirror.join(source, "path", "left_semi").join(history.revisions(), "path", "left_anti")
         if not unknown.isEmpty():
             adopted = history.record(unknown, mirror_dir, as_of)
-            require_none(adopted.where("action = 'failed'"), "A file of the mirror cannot be saved before it is replaced")
+            require_none(adopted.where("action = 'failed'"), "A mirrored file cannot be saved before it is replaced")
         recorded = history.record(source, data_dir, as_of)
         placed = history.check_out(history.current(), mirror_dir, mirror)
         history.tables.publish({"mirror_log": upsert(placed, recorded.where("action = 'failed'"), ["path"])})

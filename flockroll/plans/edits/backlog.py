@@ -63,7 +63,8 @@ def _with_turns(checked: DataFrame) -> DataFrame:
     member, time = ["target_id", "unit_id"], F.struct("requested_at", "request_id", "source")
     admitted = checked.where(f"outcome IS NULL AND source = '{APP_LOG}'")
     promotions = admitted.where((F.col("request_type") == "promote_friend") & actor_is(*OFFICE_ROLES))
-    merges = admitted.where("request_type = 'merge_member'").withColumn("target_id", F.expr("explode(array(target_id, new_value))"))
+    both_members = F.explode(F.array("target_id", "new_value"))
+    merges = admitted.where("request_type = 'merge_member'").withColumn("target_id", both_members)
     timed = skew_join(checked, promotions.groupBy(*member).agg(F.min(time).alias("promoted")), member, "left")
     timed = skew_join(timed, merges.groupBy(*member).agg(F.max(time).alias("merged")), member, "left")
     turn = F.when(~F.col("request_type").isin(*MEMBER_EDITS) | (time < F.col("promoted")), 0)

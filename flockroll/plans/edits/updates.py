@@ -43,7 +43,9 @@ def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def field_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None, move_pins: bool = False) -> DataFrame:
+def field_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, move_pins: bool = False
+) -> DataFrame:
     """Apply single-field edits to the five editable tables. Returns each request's outcome.
 
     With ``move_pins``, a household's pin follows its edited address as in ``household_address_edits``.

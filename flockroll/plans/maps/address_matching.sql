@@ -4,7 +4,8 @@ WITH addresses AS (
         entity, id, unit_id,
         list_transform(
             [address, city, state, zip],
-            lambda part: coalesce(trim(regexp_replace(translate(lower(part), '.,', ''), '[ \t\r\n]+', ' ', 'g'), ' '), '')
+            lambda part:
+                coalesce(trim(regexp_replace(translate(lower(part), '.,', ''), '[ \t\r\n]+', ' ', 'g'), ' '), '')
         ) AS parts,
         list_distinct(regexp_extract_all(array_to_string(parts, ' '), '[^ ]+')) AS words
     FROM (

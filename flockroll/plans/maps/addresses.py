@@ -50,7 +50,7 @@ def move_edited_households(
 
     Returns the changes to publish, ``unpinned_households`` among them, and how each of those was ``located``.
     """
-    addressed = batch.accepted.where((F.col("target_table") == "households") & F.col("field_name").isin(*ADDRESS_FIELDS))
+    addressed = batch.accepted.where("target_table = 'households'").where(F.col("field_name").isin(*ADDRESS_FIELDS))
     times = addressed.groupBy(F.col("target_id").alias("id")).agg(F.max("requested_at").alias("updated_at"))
     edited = warehouse.part("households", batch.accepted).changed(edits.apply_field_edits, batch.judged, "households")
     addresses = edited.rows.select("id", "unit_id", *ADDRESS_FIELDS).join(times, "id")

@@ -47,7 +47,7 @@ def display_name_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and value types in the JSON payloads of both request logs, with stray keys and broken payloads marked."""
+    """The keys and value types in the JSON payloads of both request logs, with stray keys and broken payloads."""
     logs = Warehouse(spark, data_dir).read_by_name(APP_LOG, FORM_LOG)
     columns = "request_id", "request_type", "payload"
     return audit_payloads(union_all(rows.selectExpr(f"'{name}' AS source", *columns) for name, rows in logs.items()))

@@ -75,7 +75,7 @@ def _checksum(file: dict, tree: fs.FileSystem):
 
 
 def _copy(file: dict, source: fs.FileSystem, mirror: fs.FileSystem):
-    """Copy under a temporary name and read it back first, so that the real name never holds other bytes than planned."""
+    """Copy under a temporary name and read it back first, so that the real name only ever holds the right bytes."""
     origin, target = file.get("copy_from", file["path"]), file.get("copy_to", file["path"])
     folder = posixpath.dirname(target)
     unfinished = posixpath.join(folder, f".{uuid4().hex}.partial")

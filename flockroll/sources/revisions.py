@@ -38,7 +38,7 @@ class History:
         return first_per_key(self.revisions().where(F.col("run_date") <= as_of), ["path"], [F.desc("revision_no")])
 
     def record(self, manifest: DataFrame, folder: str, run_date: date) -> DataFrame:
-        """Make a revision of each listed file of ``folder`` that differs from its current one. Returns what was done."""
+        """Make a revision of each listed file of ``folder`` that differs from its current one. Returns the actions."""
         current = self.current()
         plan = mirror_plan(manifest, current).join(current.select("path", "revision_no"), "path", "left")
         numbered = plan.withColumn("revision_no", F.expr("coalesce(revision_no, 0) + 1"))

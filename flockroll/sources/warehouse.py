@@ -86,10 +86,11 @@ def _plain_folder(spark: SparkSession, data_dir: str) -> dict:
 
 
 def _open(spark: SparkSession, name: str, entry: dict) -> DataFrame:
-    schema = ddl(TABLES[name]) if name in TABLES and "selected_from" not in entry else StructType.fromJson(entry["schema"])
+    is_fixed = name in TABLES and "selected_from" not in entry
+    schema = ddl(TABLES[name]) if is_fixed else StructType.fromJson(entry["schema"])
     # Rows that were appended lie outside the buckets until the table is next rewritten.
     if "layout" in entry and len(entry["paths"]) == 1:
-        return Layout(*entry["layout"]).read(spark, schema if name in TABLES else schema.toDDL(), *entry["paths"])
+        return Layout(*entry["layout"]).read(spark, schema if is_fixed else schema.toDDL(), *entry["paths"])
     return spark.read.schema(schema).format(entry["format"]).load(entry["paths"])
 
 
@@ -157,7 +158,8 @@ class Warehouse:
         self._tables |= {name: entry for name, entry in source["tables"].items() if name in inputs}
         self.is_behind_gate = "held_files" in source["tables"]
         if self.is_behind_gate:
-            self._tables["roster_exports"] = source["tables"].get("released_exports", {"format": "parquet", "paths": []})
+            none_yet = {"format": "parquet", "paths": []}
+            self._tables["roster_exports"] = source["tables"].get("released_exports", none_yet)
 
     @property
     def root(self) -> str:
@@ -286,7 +288,7 @@ class Draft:
         return self._write_folder(name, rows, file_format, partition_by)
 
     def lay_out(self, name: str, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Write a table's whole next content, which is arranged for a layout, in that layout, and return it as read back."""
+        """Write a table's whole next content in the layout that it is arranged for, and return it as read back."""
         spark, path = self._warehouse.spark, self.reserve(name, "parquet")
         layout.write(rows, path)
         self.tables[name] |= {"layout": layout, "schema": rows.schema.toNullable().jsonValue()}

@@ -28,7 +28,7 @@ def _delivery(quiet_minutes: int) -> Column:
 
 
 def _news(rows: DataFrame, quiet_minutes: int, disorder_minutes: int) -> DataFrame:
-    """A stream of each row's pull, ``file`` and arrival and, without a file, of each closing delivery's last arrival."""
+    """A stream of each row's pull, ``file`` and arrival and, without a file, of each closing delivery's last."""
     arrivals = rows.selectExpr(*PULL, "_metadata.file_path AS file", "received_at")
     # A row that comes at the very moment of closing still belongs to the delivery.
     watched = arrivals.withWatermark("received_at", f"{disorder_minutes} minutes 1 millisecond")
@@ -58,11 +58,12 @@ def _let_through(warehouse: Warehouse, held: DataFrame, due: DataFrame, quiet_mi
         warehouse.publish({"held_files": held})
         return
     rows = stage(_new_rows(warehouse, held.join(pulls, PULL, "left_semi"), pulls, counts["known"] > 0))
+    in_turn = "PARTITION BY unit_id, pull_ts ORDER BY opened_at"
     deliveries = stage(
         rows.groupBy(*PULL, "earlier", _delivery(quiet_minutes))
         .agg(F.count("*").alias("row_count"))
-        .selectExpr(*PULL, "earlier", "row_count", "session_window.start AS opened_at", "session_window.end AS closed_at")
-        .selectExpr("*", "earlier + row_number() OVER (PARTITION BY unit_id, pull_ts ORDER BY opened_at) AS delivery_no")
+        .selectExpr("*", "session_window.start AS opened_at", "session_window.end AS closed_at")
+        .withColumn("delivery_no", F.expr(f"earlier + row_number() OVER ({in_turn})"))
         .selectExpr("*", "IF(delivery_no = 1, 'released', 'late') AS outcome")
     )
     rows = skew_join(rows, deliveries.where("outcome = 'released'").select(*PULL, "closed_at"), PULL, "left")

@@ -25,7 +25,7 @@ def export_news(warehouse: Warehouse, data_dir: str, files_per_batch: int | None
 
 
 class Archive:
-    """The export files as they are now, and the pulls in each. Only files that are not on record yet are looked into."""
+    """The export files as they are now, and the pulls in each. Only files that are not on record are looked into."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse, recorded = warehouse, warehouse.read("pull_files")

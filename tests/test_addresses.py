@@ -13,7 +13,7 @@ from tests.builders import listed, requests, rows_of
 from tests.comparing import assert_same_rows, expect
 
 TOWN = {"city": "Sampleton", "state": "ZZ", "zip": "01234"}
-ENTRIES = [(1, "1 Elm Ave", 1.0, 1.0), (2, "2 Elm Ave", 2.0, 2.0), (3, "5 Oak St", 5.0, 5.0), (4, "5 OAK St.", 5.0, 5.0)]
+ENTRIES = [(1, "1 Elm Ave", 1, 1), (2, "2 Elm Ave", 2, 2), (3, "5 Oak St", 5, 5), (4, "5 OAK St.", 5, 5)]
 GAZETTEER = [TOWN | row for row in listed("entry_id address latitude longitude", *ENTRIES, (5, "7 Ash Rd", 7.0))]
 
 
@@ -21,10 +21,12 @@ GAZETTEER = [TOWN | row for row in listed("entry_id address latitude longitude",
 def test_prefixes_and_subsets_find_what_all_pairs_do(spark, hot_groups, monkeypatch, threshold, crowd):
     monkeypatch.setattr("flockroll.operators.set_similarity.CROWD", crowd)
     random = Random(1)
-    offered = [{str(int(random.expovariate(0.08))) for _ in range(random.choice([1, 3, 7, 8, 10, 14, 40]))} for _ in range(150)]
+    sizes = random.choices([1, 3, 7, 8, 10, 14, 40], k=150)
+    offered = [{str(int(random.expovariate(0.08))) for _ in range(size)} for size in sizes]
 
     def altered(words: set) -> set:
-        return {word for word in words if random.random() < 0.9} | {str(random.randrange(90)) for _ in range(random.randint(0, 2))}
+        added = {str(random.randrange(90)) for _ in range(random.randint(0, 2))}
+        return {word for word in words if random.random() < 0.9} | added
 
     offered += [altered(sorted(words)) for words in random.choices(offered, k=150)]
     wanted = {tuple(sorted(altered(sorted(words)))) for words in random.choices(offered, k=300)}
@@ -32,7 +34,8 @@ def test_prefixes_and_subsets_find_what_all_pairs_do(spark, hot_groups, monkeypa
     for words in filter(None, wanted):
         scores = [Fraction(len(other & set(words)), len(other | set(words))) for other in offered]
         if (best := max(scores)) >= threshold:
-            expected.append(dict(words=list(words), similarity=float(best), rows=scores.count(best), first=scores.index(best)))
+            totals = {"rows": scores.count(best), "first": scores.index(best)}
+            expected.append({"words": list(words), "similarity": float(best)} | totals)
     offers = [(sorted(words), 1, number) for number, words in enumerate(offered)] + [(None, 1, -1)]
     found = most_similar(
         spark.createDataFrame([(words,) for words in [*wanted, *wanted, None]], "words array<string>"),
@@ -52,8 +55,9 @@ def test_a_very_long_street_is_counted_without_pairing_its_houses(spark):
 
 def test_matched_points_fill_only_gaps_and_ambiguous_ones_go_to_review(spark, tables, output_dir):
     homes = [("typo", "1 Elmm Ave"), ("pinned", "5 Oak", 9.0, 9.0), ("between", "3 Elm Ave"), ("exact", "2 elm ave")]
+    homes += [("far", "7 Ash Rd"), ("blank", ". ")]
     data_dir = tables(
-        households=[TOWN | row for row in listed("id address latitude longitude", *homes, ("far", "7 Ash Rd"), ("blank", ". "))],
+        households=[TOWN | row for row in listed("id address latitude longitude", *homes)],
         members=[TOWN | {"id": "friend", "is_non_member": True, "address": "Elm Ave 2", "zip": None, "latitude": 8.0}],
         gazetteer=GAZETTEER,
     )
@@ -66,14 +70,16 @@ def test_matched_points_fill_only_gaps_and_ambiguous_ones_go_to_review(spark, ta
         ("far", "none", None, 0, None, None),
         ("friend", "matched", 5 / 6, 1, 2, 2.0),
     )
-    expect(read_table(spark, output_dir, "households").dropna(subset="latitude"), "id latitude", ("typo", 1.0), ("pinned", 9.0))
+    pinned = read_table(spark, output_dir, "households").dropna(subset="latitude")
+    expect(pinned, "id latitude", ("typo", 1.0), ("pinned", 9.0))
     expect(read_table(spark, output_dir, "members"), "latitude longitude", (2.0, 2.0))
     expect(read_table(spark, output_dir, "ambiguous_addresses"), "id address", ("between", "3 Elm Ave"))
 
 
 def test_a_pin_follows_its_address_or_is_removed(spark, tables, output_dir):
-    wishes = [("moved", "5 Oak St"), ("moved", "2 Elm Ave"), ("typo", "5 Oke St"), ("lost", "3 Elm Ave"), ("blank", None)]
-    edits = requests("edit_field", "households", *({"field_name": "address"} | row for row in listed("target_id new_value", *wishes)))
+    wishes = [("moved", "5 Oak St"), ("moved", "2 Elm Ave"), ("typo", "5 Oke St"), ("lost", "3 Elm Ave"), ("blank",)]
+    details = ({"field_name": "address"} | row for row in listed("target_id new_value", *wishes))
+    edits = requests("edit_field", "households", *details)
     foreign = edits[0] | {"request_id": 9, "unit_id": 2, "target_id": "still"}
     home = TOWN | {"address": "1 Elm Ave", "latitude": 1.5, "longitude": 1.5}
     households = [home | {"id": name} for name in ("moved", "typo", "lost", "blank", "still")]

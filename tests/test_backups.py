@@ -177,7 +177,8 @@ def test_a_faulty_copy_is_never_published_and_later_rot_is_found(spark, tables,
     assert Warehouse(spark, snapshot).version == 0
 
     database_backup(spark, data_dir, output_dir)
-    Warehouse(spark, snapshot, snapshot).publish({"visits": read_table(spark, snapshot, "visits").replace("right", "rot")})
+    rotten = read_table(spark, snapshot, "visits").replace("right", "rot")
+    Warehouse(spark, snapshot, snapshot).publish({"visits": rotten})
     expect(audit_snapshot(spark, snapshot).where("status = 'damaged'"), "table_name damaged_ranges", ("visits", 1))
 
 
@@ -202,7 +203,8 @@ def test_replaced_files_stay_readable_whatever_stops_a_run(spark, tmp_path, stop
         "revision_no run_date md5 is_current",
         *((number, day, md5(text).hexdigest(), number == 4) for number, (day, text) in enumerate(states, 1)),
     )
-    assert (mirror / "unit" / "roster.txt").read_text() == "first" and (mirror / "empty.txt").stat().st_mtime_ns == written
+    assert (mirror / "unit" / "roster.txt").read_text() == "first"
+    assert (mirror / "empty.txt").stat().st_mtime_ns == written
 
     history = History(spark, str(mirror))
     history.check_out(history.current(days[1]), str(tmp_path / "restored"))

@@ -30,7 +30,7 @@ def plain_gate(exports: list[dict]) -> tuple[list[dict], dict[str, list[dict]]]:
 
 
 def arriving(unit_id: int, row_no: int, after: timedelta) -> dict:
-    return {"unit_id": unit_id, "pull_ts": NOON, "row_no": row_no, "received_at": NOON + after, "full_name": str(row_no)}
+    return pull(NOON, {"full_name": str(row_no), "row_no": row_no}, unit_id=unit_id, received_at=NOON + after)[0]
 
 
 def test_deliveries_and_rows_do_not_depend_on_batches_and_stops(spark, tables, output_dir, stop_at_version):
@@ -54,7 +54,8 @@ def test_deliveries_and_rows_do_not_depend_on_batches_and_stops(spark, tables, o
 
 
 def test_rows_behind_the_watermark_are_not_lost_and_copies_count_once(spark, tables, output_dir):
-    data_dir = tables(roster_exports=[arriving(1, 1, MINUTE), arriving(9, 1, 100 * MINUTE), arriving(3, 1, 90 * MINUTE)])
+    first = [arriving(1, 1, MINUTE), arriving(9, 1, 100 * MINUTE), arriving(3, 1, 90 * MINUTE)]
+    data_dir = tables(roster_exports=first)
     expect(gate_pulls(spark, data_dir, output_dir), "unit_id outcome", (1, "released"))
     behind = [arriving(1, 1, MINUTE), arriving(1, 2, 2 * MINUTE), arriving(2, 1, MINUTE)]
     deliver(data_dir, "roster_exports", [*behind, arriving(3, 2, 100 * MINUTE), arriving(9, 2, 200 * MINUTE)])
@@ -82,5 +83,6 @@ def test_half_a_pull_waits_across_a_stop_and_renames_no_household(spark, tables,
     expect(gate_pulls(spark, data_dir, gated), "unit_id row_count closed_at", (1, 4, NOON + 18 * MINUTE))
     stream_roster_sync(spark, gated, output_dir)
     households = keyed(read_table(spark, output_dir, "households"), "household_name")
-    assert (households.keys(), households["Old"]["id"], households["Old"]["activity_status"]) == ({"Old", "New"}, "h", None)
+    assert households.keys() == {"Old", "New"}
+    assert (households["Old"]["id"], households["Old"]["activity_status"]) == ("h", None)
     expect(read_table(spark, output_dir, "pull_log"), "unit_id outcome rows_read", (1, "applied", 4))

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from math import asin, cos, floor, radians, sin, sqrt
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -47,22 +48,26 @@ def metres_between(ours: dict, theirs: dict) -> float:
     (y1, x1), (y2, x2) = places = [(row["latitude"], row["longitude"]) for row in (ours, theirs)]
     if not all(y and x and abs(y) <= 90 and abs(x) <= 180 for y, x in places):
         return float("inf")
-    half_chord = sqrt(sin(radians(y2 - y1) / 2) ** 2 + cos(radians(y1)) * cos(radians(y2)) * sin(radians(x2 - x1) / 2) ** 2)
+    north, east = sin(radians(y2 - y1) / 2), sin(radians(x2 - x1) / 2)
+    half_chord = sqrt(north**2 + cos(radians(y1)) * cos(radians(y2)) * east**2)
     return 2 * 6_371_000 * asin(min(half_chord, 1))
 
 
 def plain_proposals(data_dir: str) -> list[dict]:
     homes, people = ({row["id"]: row for row in load_rows(data_dir, name)} for name in ("households", "members"))
-    links = {(row["minister_member_id"], row["household_id"], row["assignment_type"]) for row in load_rows(data_dir, "ministering_assignments")}
+    link_of = itemgetter("minister_member_id", "household_id", "assignment_type")
+    links = set(map(link_of, load_rows(data_dir, "ministering_assignments")))
     around = {key for key, row in people.items() if row["lcr_status"] not in (None, *TERMINAL_STATUSES)}
     inhabited = {people[key]["household_id"] for key in around if not people[key]["is_non_member"]} & homes.keys()
-    needs = {(key, kind) for key in inhabited for kind in ("brothers", "sisters") if homes[key]["activity_status"] not in NO_OUTREACH_STATUSES}
+    welcoming = {key for key in inhabited if homes[key]["activity_status"] not in NO_OUTREACH_STATUSES}
+    needs = {(key, kind) for key in welcoming for kind in ("brothers", "sisters")}
     needs -= {(home, kind) for minister, home, kind in links if minister in around}
     loads, pairs = Counter(minister for minister, home in {link[:2] for link in links} if home is not None), []
     for key, row in people.items():
         own, kind = homes.get(row["household_id"]), {"M": "brothers", "F": "sisters"}.get(row["gender"])
-        is_active = row["lcr_status"] in ("active", "active_ready_to_serve", "active_serving") and not row["is_non_member"]
-        if is_active and own and own["unit_id"] == row["unit_id"] and (row["birth_date"] or date.max) <= date(2008, 7, 1):
+        is_active = row["lcr_status"] in ("active", "active_ready_to_serve", "active_serving")
+        is_adult = (row["birth_date"] or date.max) <= date(2008, 7, 1)
+        if is_active and is_adult and not row["is_non_member"] and own and own["unit_id"] == row["unit_id"]:
             for home in (home for home, wanted in needs if wanted == kind and home != own["id"]):
                 if homes[home]["unit_id"] == row["unit_id"] and (metres := metres_between(own, homes[home])) <= 25_000:
                     pairs.append((floor(metres * 1000 + 0.5), home, key, kind, metres))
@@ -85,9 +90,9 @@ def test_a_unit_too_large_for_one_task_is_matched_in_rounds(spark, tables, setti
     settings({MAX_GROUP_ROWS_SETTING: "1000"})
     random = Random(2)
     places = town(random, 260, -16, 180, 0.03) + [(-16.0, 179.99)] * 70 + town(random, 20, -16.2, 180, 0.01)
-    homes = homes_at(random, [*places, (30.0, 30.0)])
+    homes, genders = homes_at(random, [*places, (30.0, 30.0)]), [*"MMMF", *[None] * 10]
     members = [
-        ADULT | {"id": f"{random.getrandbits(40):x}", "household_id": home["id"], "gender": random.choice("MMMF??????????")}
+        ADULT | {"id": f"{random.getrandbits(40):x}", "household_id": home["id"], "gender": random.choice(genders)}
         for home in homes + homes[250:290]
     ]
     data_dir = tables(households=homes, members=members)

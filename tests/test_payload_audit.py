@@ -13,18 +13,20 @@ from tests.messy import BROKEN_JSON
 
 PAYLOADS = [
     *BROKEN_JSON,
-    *("true", " 1.5e3\n", "-0", "1e999", "1" * 50, '"{}"', "{}", "[[],{}]", " ", "NaN", "01", "+1", "1.", "nul", '"\t"'),
-    *("1,2", '1,"a":2', "1] x", "1} x", '{"a":1}}', "[1]]", '{"a":1}{"a":2}', '{"a":1,}', "[1,]", "/**/1", "﻿{}"),
+    *("true", " 1.5e3\n", "-0", "1e999", "1" * 50, '"{}"', "{}", "[[],{}]"),
+    *(" ", "NaN", "01", "+1", "1.", "nul", '"\t"'),
+    *("1,2", '1,"a":2', "1] x", "1} x", '{"a":1}}', "[1]]", '{"a":1}{"a":2}', '{"a":1,}', "[1,]"),
+    *("/**/1", "\ufeff{}"),
     '{"full_name": "A", "full_name": [1, {"x": null}], "Full_Name": 2}',
     '{"zip": {"zip": [[{"a": [{"b": [[null, true, {"c": 1}]]}]}]]}, "people": [{"age": 1}, {"age": 2}, {"age": "3"}]}',
     r'{"a.b": {"[": 1, "]": 2, "\\": 3, "$": 4}, "": {"": 5}, "city": 6, "é😀": 7, "a": {"b": 8}}',
     '[{"full_name": 1, "other": 2}]',
 ]
-TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
+TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
 def walk(value, expected: tuple, path: str = "$", stray: bool = False) -> Iterator[tuple]:
-    yield path, TYPES[type(value)], stray
+    yield path, TYPES.get(type(value), "number"), stray
     for element in value if isinstance(value, list) else ():
         yield from walk(element, expected, f"{path}[]", stray)
     for key, child in value.items() if isinstance(value, dict) else ():

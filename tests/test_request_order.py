@@ -37,7 +37,8 @@ def random_requests(random: Random, count: int) -> list[dict]:
         row = {"request_id": number, "requested_at": NOON + timedelta(minutes=random.randrange(count // 2))}
         row |= dict(zip(("request_type", "target_table", "verb"), (kind, *LABELS[kind]))) | {"received_at": NOON}
         row |= {"actor_id": f"u{random.randrange(10)}", "target_id": f"m{random.randrange(24)}"}
-        on_user = {"target_id": f"u{random.randrange(10)}", "new_value": random.choice(["bishop", "bishop", "ward_council"])}
+        role = random.choice(["bishop", "bishop", "ward_council"])
+        on_user = {"target_id": f"u{random.randrange(10)}", "new_value": role}
         details = {
             "edit_contact": {"field_name": field, "new_value": value},
             "edit_friend": {"payload": json.dumps(dict(random.sample(sorted(values.items()), 2)))},
@@ -88,7 +89,8 @@ def test_members_and_users_equal_a_replay_of_both_logs(spark, tables, output_dir
     assert len(expected["households"]) > 2 and len(expected["app_users"]) < 8
     names = {row["id"]: row["household_name"] for row in published(spark, output_dir, "households")}
     for table, rows in expected.items():
-        actual = [row | {"household_id": names.get(row.get("household_id"))} for row in published(spark, output_dir, table)]
+        stored = published(spark, output_dir, table)
+        actual = [row | {"household_id": names.get(row.get("household_id"))} for row in stored]
         assert_same_rows(actual, rows)
 
 
@@ -117,12 +119,14 @@ def test_labels_deleted_users_merged_members_and_mistyped_addresses(spark, table
     after = Warehouse(spark, output_dir)
     outcomes = "mislabelled mislabelled applied applied no_target deleted denied no_target".split()
     expect(after.read("request_log"), "request_id outcome", *enumerate(outcomes, 1))
-    expect(after.read("calling_assignments").select("status").union(after.read("tasks").select("status")), "status", ["Active"], ["Not Started"])
+    expect(after.read("calling_assignments"), "status", ["Active"])
+    expect(after.read("tasks"), "status", ["Not Started"])
     expect(after.read("households"), "address latitude", ("1 Elmm Ave", 2.0))
 
 
 @pytest.mark.parametrize("hot", [False, True])
 def test_values_are_carried_forward_across_the_ranges_of_a_large_group(spark, hot):
-    rows = spark.range(300).selectExpr("id", "nullif(id div 250, 0) AS key", "IF(id IN (20, 21, 270), id, NULL) AS value")
+    sparse = "IF(id IN (20, 21, 270), id, NULL) AS value"
+    rows = spark.range(300).selectExpr("id", "nullif(id div 250, 0) AS key", sparse)
     expected = {n: 270 if n >= 270 else min(n, 21) if 20 <= n < 250 else None for n in range(300)}
     assert keyed(carry_forward(rows, ["key"], ["id"], ["value"], hot), "id", "value") == expected

@@ -164,5 +164,6 @@ def test_a_batch_opens_only_the_files_of_its_own_pulls(spark, tables, output_dir
         path.write_bytes(b"no longer Parquet")
     deliver(data_dir, "roster_exports", pull(NOON - 99 * WEEK, person, unit_id=99) + pull(NOON + WEEK, person, person))
     job(spark, data_dir, output_dir)
-    newly_read = {row["unit_id"]: row["rows_read"] for row in published(spark, output_dir, log) if row["pull_ts"] != NOON}
+    entries = published(spark, output_dir, log)
+    newly_read = {row["unit_id"]: row["rows_read"] for row in entries if row["pull_ts"] != NOON}
     assert newly_read == {99: 1, 1: 2}
