@@ -8,13 +8,14 @@ n-grams thus need only small weights, which lets a regularized model learn from
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockroll.llm.arrays import begins_run, distinct, offsets_of, owners, sigmoid
+from flockroll.llm.arrays import begins_run, distinct, lists_of, offsets_of, owners, sigmoid
 from flockroll.llm.labelled import labelled_sample
 from flockroll.llm.sequences import SPACE, WHITE_SPACE, word_rule
 from flockroll.llm.tables import map_blocks, on_all_cores, one_row_per_id, per_text, settle, texts_of
@@ -26,6 +27,8 @@ CHARS_PER_STEP = 1 << 16
 STEPS_BETWEEN_MERGES = 100
 # The leading bits of a hash by which most n-grams are seen not to be features.
 FILTER_BITS = 21
+# One task fits the weights on examples that have about this many features in all.
+PAIRS_PER_SHARD = 1 << 21
 
 
 def _ngrams(texts: pa.Array, sizes: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -176,6 +179,34 @@ def fit_logistic(
     return weights[:-1], float(weights[-1])
 
 
+def _describe(features: Features, block: pa.RecordBatch) -> dict:
+    rows, numbers = features.in_texts(block["text"])
+    lists = lists_of(numbers.astype(np.int32), offsets_of(np.bincount(rows, minlength=len(block))))
+    return {"doc_id": block["doc_id"], "toxic": block["toxic"], "numbers": lists}
+
+
+def _fit_in_shards(examples: DataFrame, features: Features, penalty: float) -> tuple[np.ndarray, float]:
+    """Deal the examples of each label evenly into shards of bounded size, fit each in a task, and take the mean."""
+    schema = "doc_id bigint, toxic int, numbers array<int>"
+    described = settle(map_blocks(examples, partial(_describe, features), schema))
+    shards = ceil((described.agg(F.sum(F.size("numbers"))).first()[0] or 1) / PAIRS_PER_SHARD)
+    in_turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
+    dealt = described.join(F.broadcast(described.select("doc_id", (in_turn % shards).alias("shard"))), "doc_id")
+
+    def fit(shard: pa.Table) -> pa.Table:
+        toxic, lists = (column.combine_chunks() for column in shard.sort_by("doc_id").select(["toxic", "numbers"]))
+        rows, numbers = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        weights = np.append(*fit_logistic(rows, numbers, features.ratios, toxic.to_numpy(), penalty / shards))
+        return pa.table({"number": np.arange(len(weights)), "weight": weights / shards})
+
+    fitted = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(fit, "number bigint, weight double")
+    # Decimals add up alike in any order.
+    total = F.sum(F.col("weight").cast("decimal(28, 15)")).cast("double").alias("weight")
+    found, weights = settle(fitted.groupBy("number").agg(total)).toArrow(), np.zeros(len(features.ratios) + 1)
+    weights[found["number"].to_numpy()] = found["weight"].to_numpy()
+    return weights[:-1], float(weights[-1])
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -187,8 +218,8 @@ def train_toxicity_model(
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     The model is fitted on at most ``max_examples`` of them. Spark counts their n-grams, and keeps every one
-    whose relation to the label has a G statistic of ``min_evidence`` or more. Only the examples' feature numbers
-    are collected to fit the weights, so the memory does not grow with the corpus.
+    whose relation to the label has a G statistic of ``min_evidence`` or more. The weights are fitted in tasks, so
+    only the model itself is collected.
 
     Null labels and labels of unknown documents are ignored, and of a document's several labels 1 wins.
     Without labels every text scores one half; with labels of one kind every text leans to that kind.
@@ -196,14 +227,4 @@ def train_toxicity_model(
     sample = labelled_sample(texts_of(docs), labels, "toxic", max_examples)
     examples = settle(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id"))
     features = _choose_features(examples, ngram_sizes, min_evidence)
-
-    def describe(block: pa.RecordBatch) -> dict:
-        rows, numbers = features.in_texts(block["text"])
-        offsets = offsets_of(np.bincount(rows, minlength=len(block)))
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32))
-        return {"doc_id": block["doc_id"], "toxic": block["toxic"], "numbers": lists}
-
-    described = map_blocks(examples, describe, "doc_id bigint, toxic int, numbers array<int>").toArrow()
-    _, toxic, lists = (column.combine_chunks() for column in described.sort_by("doc_id").columns)
-    rows, numbers = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return ToxicityModel(features, *fit_logistic(rows, numbers, features.ratios, toxic.to_numpy(), penalty))
+    return ToxicityModel(features, *_fit_in_shards(examples, features, penalty))

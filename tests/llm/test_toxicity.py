@@ -87,3 +87,10 @@ def test_scores_equal_a_plain_model_on_every_spelt_out_ngram(spark):
     assert len(model.weights) == len(weights) > 4096
     expected = 1 / (1 + np.exp(-present.astype(float) @ (ratios * weights) - bias))
     assert keyed(model.score(docs), "doc_id", "score") == pytest.approx(dict(enumerate(expected)), abs=1e-3)
+
+
+def test_weights_fitted_in_several_shards_tell_the_labels_apart(spark, monkeypatch):
+    monkeypatch.setattr("flockroll.llm.toxicity.PAIRS_PER_SHARD", 400)
+    texts, labels = labelled_texts(300)
+    judged = queries.judge_toxicity(documents(spark, texts), frame(spark, "labels", labels.items()))
+    assert keyed(judged, "doc_id", "predicted") == labels
