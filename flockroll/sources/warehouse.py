@@ -153,10 +153,10 @@ class Warehouse:
         source = _newest_manifest(self.spark, self._data_dir) or _plain_folder(self.spark, self._data_dir)
         current = _newest_manifest(self.spark, self._output_dir) or source
         self.version = current["version"]
-        inputs = INPUT_TABLES | FORM_TABLES
+        self.is_behind_gate = "held_files" in source["tables"]
+        inputs = INPUT_TABLES | FORM_TABLES | (GATED_TABLES if self.is_behind_gate else {})
         self._tables = {name: entry for name, entry in current["tables"].items() if name not in inputs}
         self._tables |= {name: entry for name, entry in source["tables"].items() if name in inputs}
-        self.is_behind_gate = "held_files" in source["tables"]
         if self.is_behind_gate:
             none_yet = {"format": "parquet", "paths": []}
             self._tables["roster_exports"] = source["tables"].get("released_exports", none_yet)

@@ -76,6 +76,12 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def few_state_stores(settings: Callable[[dict[str, str]], None]) -> None:
+    """Keep a stream's state in two partitions, as each costs every batch a commit."""
+    settings({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def hot_groups(settings: Callable[[dict[str, str]], None]) -> None:
     """Treat a handful of rows as too many for one task, and nothing as small enough to broadcast."""

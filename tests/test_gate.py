@@ -4,12 +4,16 @@ from datetime import timedelta
 from itertools import batched
 from random import Random
 
+import pytest
+
 from flockroll.sources.warehouse import read_table
 from flockroll.streaming.gate import gate_pulls
 from flockroll.streaming.roster_sync import stream_roster_sync
 from tests.builders import NOON, WEEK, deliver, keyed, listed, published, pull, rows_of
 from tests.comparing import assert_same_rows, expect
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 MINUTE, MOMENT, QUIET = timedelta(minutes=1), timedelta(microseconds=1), timedelta(minutes=10)
 
 
@@ -86,3 +90,4 @@ def test_half_a_pull_waits_across_a_stop_and_renames_no_household(spark, tables,
     assert households.keys() == {"Old", "New"}
     assert (households["Old"]["id"], households["Old"]["activity_status"]) == ("h", None)
     expect(read_table(spark, output_dir, "pull_log"), "unit_id outcome rows_read", (1, "applied", 4))
+    assert read_table(spark, output_dir, "roster_exports").count() == 4

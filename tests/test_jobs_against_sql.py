@@ -36,6 +36,7 @@ def test_on_sample_data(spark, sample_dir, name):
         "task_inbox",
         "viewer_queue_rows",
         "calling_holders",
+        "calling_occupancy",
         "contact_edits",
         "calling_workflow",
         "household_overlap",

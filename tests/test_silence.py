@@ -4,12 +4,16 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import batched
 from random import Random
 
+import pytest
+
 from flockroll.plans.sql import load_sql
 from flockroll.sources.warehouse import Warehouse
 from flockroll.streaming.silence import stream_unit_silence
 from tests.builders import NOON, deliver, published, pull
 from tests.comparing import assert_matches_sql, expect
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 DAY, MOMENT, PATIENCE = timedelta(days=1), timedelta(microseconds=1), timedelta(hours=240)
 TODAY = datetime(2026, 7, 1, tzinfo=UTC)
 EVENT = "unit_id event event_at last_heard_at"
