@@ -80,7 +80,8 @@ class BoxTree:
         in_reach = F.col("near") <= F.col("reach") + SLACK_M
         worth_visiting = in_reach if may_help is None else in_reach & may_help
         enough = F.min(F.when(suffices, F.col("far"))).over(Window.partitionBy("origin_key"))
-        at_root = f"{key} AS origin_key", "struct(*) AS origin", "reach", "0L AS parent"
+        # With a plain constant for a key, Spark would turn the first join into a nested loop.
+        at_root = f"{key} AS origin_key", "struct(*) AS origin", "reach", "explode(array(0L)) AS parent"
         searches = origins.selectExpr(*self._scope, *at_root)
 
         def visit(cells: DataFrame) -> DataFrame:
