@@ -1,8 +1,10 @@
 """Jobs that build on each other's versions. All people and notes here are made up."""
 
 from collections import Counter
+from operator import itemgetter
 
 from flockroll.operators.policies import PRIVILEGED_REQUESTS
+from flockroll.operators.requests import REQUEST_ORDER
 from flockroll.plans.access.administration import write_policy_audit
 from flockroll.plans.backups.backups import database_backup, dump_tables, restore_dumps
 from flockroll.plans.edits.backlog import REQUEST_TYPES, apply_all_requests
@@ -23,9 +25,15 @@ def test_every_request_is_handled_once_although_the_run_stops(spark, messy_dir,
     outcomes = {(row["source"], row["request_id"]): row["outcome"] for row in entries}
     assert len(outcomes) == len(entries)
     assert set(outcomes) == {request for request, row in wishes.items() if row["request_type"] in REQUEST_TYPES}
-    for request_id, allowed in keyed(write_policy_audit(spark, messy_dir), "request_id", "allowed").items():
-        if not allowed and wishes[APP_LOG, request_id]["request_type"] in REQUEST_TYPES - PRIVILEGED_REQUESTS.keys():
-            assert outcomes[APP_LOG, request_id] == "denied"
+    # The audit judges by the stored roles, which hold until a user is given another or is deleted.
+    allowed, changed = keyed(write_policy_audit(spark, messy_dir), "request_id", "allowed"), {}
+    for row in sorted((row for row in entries if row["source"] == APP_LOG), key=itemgetter(*REQUEST_ORDER)):
+        if changed.get(row["actor_id"]) == "delete_user":
+            assert row["outcome"] == "denied"
+        elif row["actor_id"] not in changed and row["request_type"] not in PRIVILEGED_REQUESTS:
+            assert allowed[row["request_id"]] or row["outcome"] == "denied"
+        if (row["request_type"], row["outcome"]) in (("set_role", "applied"), ("delete_user", "deleted")):
+            changed[row["target_id"]] = row["request_type"]
     counts = Counter((row["request_type"], outcomes.get(request, "unhandled")) for request, row in wishes.items())
     assert {(row["request_type"], row["outcome"]): row["requests"] for row in summary} == counts
 
