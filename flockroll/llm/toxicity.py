@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import begins_run, distinct, lists_of, offsets_of, owners, sigmoid
@@ -186,23 +186,22 @@ def _describe(features: Features, block: pa.RecordBatch) -> dict:
 
 
 def _fit_in_shards(examples: DataFrame, features: Features, penalty: float) -> tuple[np.ndarray, float]:
-    """Deal the examples of each label evenly into shards of bounded size, fit each in a task, and take the mean."""
+    """Deal the examples by lot into shards of bounded size, fit each in a task, and take the mean."""
     schema = "doc_id bigint, toxic int, numbers array<int>"
     described = settle(map_blocks(examples, partial(_describe, features), schema))
     shards = ceil((described.agg(F.sum(F.size("numbers"))).first()[0] or 1) / PAIRS_PER_SHARD)
-    in_turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
-    dealt = described.join(F.broadcast(described.select("doc_id", (in_turn % shards).alias("shard"))), "doc_id")
+    dealt = described.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
 
     def fit(shard: pa.Table) -> pa.Table:
         toxic, lists = (column.combine_chunks() for column in shard.sort_by("doc_id").select(["toxic", "numbers"]))
         rows, numbers = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
         weights = np.append(*fit_logistic(rows, numbers, features.ratios, toxic.to_numpy(), penalty / shards))
-        return pa.table({"number": np.arange(len(weights)), "weight": weights / shards})
+        return pa.table({"number": np.arange(len(weights)), "weight": weights})
 
     fitted = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(fit, "number bigint, weight double")
     # Decimals add up alike in any order.
-    total = F.sum(F.col("weight").cast("decimal(28, 15)")).cast("double").alias("weight")
-    found, weights = settle(fitted.groupBy("number").agg(total)).toArrow(), np.zeros(len(features.ratios) + 1)
+    mean = F.avg(F.col("weight").cast("decimal(28, 15)")).cast("double").alias("weight")
+    found, weights = settle(fitted.groupBy("number").agg(mean)).toArrow(), np.zeros(len(features.ratios) + 1)
     weights[found["number"].to_numpy()] = found["weight"].to_numpy()
     return weights[:-1], float(weights[-1])
 
