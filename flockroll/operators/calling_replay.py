@@ -6,14 +6,14 @@ no way leads from there back to being set apart. So releases are worked out afte
 they change in it is to make the predecessor's later moves illegal.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.callings import parse_interviewer
 from flockroll.functions.values import sql_list
 from flockroll.operators.calling_changes import ARCHIVABLE_STATUSES, MOVES, POST, RELEASE, REVERTS, apply_steps
 from flockroll.operators.requests import REQUEST_ORDER, actor_is, latest, require, with_actor, with_target
-from flockroll.operators.skew import skew_join
+from flockroll.operators.skew import carry_forward, skew_join
 from flockroll.operators.state_machine import replay, transitions_to
 from flockroll.operators.tables import look_up
 from flockroll.sources.scratch import stage
@@ -101,12 +101,11 @@ def _with_release(tenures: DataFrame, judged: DataFrame) -> DataFrame:
     asked = judged.where("outcome = 'applied' AND request_type = 'set_apart' AND new_value = 'release'")
     asked = asked.selectExpr(*POST, f"{_TURN} AS since", f"struct({_TURN} AS turn, actor_id) AS release")
     concerned = skew_join(tenures, asked.select(*POST), POST, "left_semi")
-    from_the_end = Window.partitionBy(*POST).orderBy(F.desc_nulls_last("since"))
-    releases = (
-        concerned.unionByName(asked, allowMissingColumns=True)
-        .withColumn("release", F.min("release").over(from_the_end))
-        .where("id IS NOT NULL AND (until IS NULL OR release.turn < until)")
-    )
+    # Going back in time, the last release seen before a tenure's beginning is the first one after it.
+    backwards = F.expr("struct(since IS NULL, ~unix_micros(since.requested_at), ~since.request_id)")
+    both = concerned.unionByName(asked, allowMissingColumns=True).withColumn("backwards", backwards)
+    followed = carry_forward(both, POST, ["backwards", "id"], ["release"])
+    releases = followed.where("id IS NOT NULL AND (until IS NULL OR release.turn < until)")
     return tenures.join(releases.select("id", "release"), "id", "left")
 
 
