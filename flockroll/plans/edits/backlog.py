@@ -37,12 +37,17 @@ def _member_edits(turn: int) -> Step:
     return Step(lambda *folders: updates.edit_members(Warehouse(*folders), f"turn = {turn}"), MEMBER_EDITS, turn)
 
 
+def _promotions(turn: int) -> Step:
+    return Step(lambda *folders: inserts.promote(Warehouse(*folders), f"turn = {turn}"), ("promote_friend",), turn)
+
+
 # Rows are added before they are edited, and edited before they are removed. A promotion reads a Friend's name and
-# address and a merge their names, so a member's edits come in three turns around these. Roles and logins change last.
+# address and a merge their names, and either may come first. So promotions come in two turns around the merges, and
+# a member's edits in four around all these. Roles and logins change last.
 STEPS = (
     Step(inserts.add_friends, ("add_friend",)),
     _member_edits(0),
-    Step(inserts.promote_friends, ("promote_friend",)),
+    _promotions(0),
     _member_edits(1),
     Step(inserts.log_visits, ("add_record",)),
     Step(inserts.add_tasks_and_callings, ("add_record",)),
@@ -52,6 +57,8 @@ STEPS = (
     Step(workflow.calling_requests, (*CHANGE_TYPES, "open_replacement", "remove_row")),
     Step(repairs.merge_duplicate_members, ("merge_member",)),
     _member_edits(2),
+    _promotions(2),
+    _member_edits(3),
     Step(updates.row_removals, ("remove_row",)),
     Step(lambda *folders: administration.change_users(Warehouse(*folders)), ("set_role", "delete_user")),
 )
@@ -59,7 +66,10 @@ REQUEST_TYPES = frozenset().union(*(step.types for step in STEPS))
 
 
 def _with_turns(checked: DataFrame) -> DataFrame:
-    """Give a member's edit ``turn`` 1 if it came after their promotion, and 2 if also after their merges."""
+    """Give a member's edits and promotions ``turn`` 2 if they came after the member's merges, and else 0.
+
+    An edit gets the next turn if it came after a promotion of the member in that turn.
+    """
     member, time = ["target_id", "unit_id"], F.struct("requested_at", "request_id", "source")
     admitted = checked.where(f"outcome IS NULL AND source = '{APP_LOG}'")
     promotions = admitted.where((F.col("request_type") == "promote_friend") & actor_is(*OFFICE_ROLES))
@@ -67,8 +77,10 @@ def _with_turns(checked: DataFrame) -> DataFrame:
     merges = admitted.where("request_type = 'merge_member'").withColumn("target_id", both_members)
     timed = skew_join(checked, promotions.groupBy(*member).agg(F.min(time).alias("promoted")), member, "left")
     timed = skew_join(timed, merges.groupBy(*member).agg(F.max(time).alias("merged")), member, "left")
-    turn = F.when(~F.col("request_type").isin(*MEMBER_EDITS) | (time < F.col("promoted")), 0)
-    turn = turn.when(time > F.col("merged"), 2).when(time > F.col("promoted"), 1).otherwise(0)
+    own, of_promotion = (F.when(made > F.col("merged"), 2).otherwise(0) for made in (time, F.col("promoted")))
+    of_edit = F.when((time > F.col("promoted")) & (own == of_promotion), own + 1).otherwise(own)
+    kind = F.col("request_type")
+    turn = F.when(kind.isin(*MEMBER_EDITS), of_edit).when(kind == "promote_friend", own).otherwise(0)
     return timed.select(*checked.columns, turn.alias("turn"))
 
 
@@ -100,9 +112,10 @@ def apply_all_requests(spark: SparkSession, data_dir: str, output_dir: str | Non
     exceptions are ``PRIVILEGED_REQUESTS``: bishops set roles and delete users, and the office roles merge members.
     One whose table and verb are not those that its type writes is ``mislabelled``, so none can choose its policy.
 
-    A member's edits keep their time order, also around the member's promotion and merge, and so do all requests
-    on calling assignments. The other types take turns. A household's pin follows its edited address. Every step
-    publishes a version, and a run that was stopped goes on with what is left.
+    A member's edits, promotion and merge keep their time order, and so do all requests on calling assignments. The
+    other types take turns. An edit that is delivered nights later leaves alone the fields that newer edits have
+    written meanwhile. A household's pin follows its edited address. Every step publishes a version, and a run that
+    was stopped goes on with what is left.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     with scratch_space(spark):

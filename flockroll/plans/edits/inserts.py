@@ -22,18 +22,22 @@ def add_friends(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return batch.judged.select("request_id", "outcome", *friend)
 
 
-def promote_friends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give Friends without a household one of their own. Returns each request's outcome."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+def promote(warehouse: Warehouse, chosen: str = "true") -> RequestBatch:
+    """Publish as one version the outstanding promotions that meet the condition ``chosen``."""
     users, members, households = warehouse.read_all("app_users", "members", "households")
-    requests = new_requests(warehouse, "promote_friend")
+    requests = new_requests(warehouse, "promote_friend").where(chosen)
     batch = RequestBatch(warehouse, additions.judge_promotions(requests, users, members, households))
     batch.publish(
         replace={"members": additions.attach_promoted_friends(members, batch.judged)},
         append={"households": additions.new_friend_households(batch.judged)},
     )
-    household = ("household_name", *ADDRESS_FIELDS, "activity_status")
-    return batch.judged.select("request_id", "target_id", "outcome", *household)
+    return batch
+
+
+def promote_friends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give Friends without a household one of their own. Returns each request's outcome."""
+    judged = promote(Warehouse(spark, data_dir, output_dir)).judged
+    return judged.select("request_id", "target_id", "outcome", "household_name", *ADDRESS_FIELDS, "activity_status")
 
 
 def log_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -124,6 +124,28 @@ def test_labels_deleted_users_merged_members_and_mistyped_addresses(spark, table
     expect(after.read("households"), "address latitude", ("1 Elmm Ave", 2.0))
 
 
+def test_a_promotion_after_a_merge_finds_only_the_friend_who_was_kept(spark, tables, output_dir):
+    steps = listed(
+        "request_type target_table verb target_id new_value field_name",
+        ("merge_member", "members", "delete", "twin", "pat"),
+        ("promote_friend", "households", "insert", "twin", "Nobody's"),
+        ("edit_contact", "members", "update", "pat", "Before", "city"),
+        ("promote_friend", "households", "insert", "pat", "Pat's"),
+        ("edit_contact", "members", "update", "pat", "After", "city"),
+    )
+    data_dir = tables(
+        app_users=[{"id": "clerk", "role": "ward_clerk"}],
+        members=[HOME | {"id": name, "full_name": "Test, Pat", "is_non_member": True} for name in ("pat", "twin")],
+        app_requests=requests("", "", *(step | {"actor_id": "clerk"} for step in steps)),
+    )
+    apply_all_requests(spark, data_dir, output_dir)
+    after = Warehouse(spark, output_dir)
+    outcomes = "applied not_eligible applied created applied".split()
+    expect(after.read("request_log"), "request_id outcome", *enumerate(outcomes, 1))
+    expect(after.read("households"), "household_name city", ("Pat's", "Before"))
+    expect(after.read("members"), "id city", ("pat", "After"))
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_values_are_carried_forward_across_the_ranges_of_a_large_group(spark, hot):
     sparse = "IF(id IN (20, 21, 270), id, NULL) AS value"
