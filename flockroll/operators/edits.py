@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.people import contact_value, is_friend
 from flockroll.functions.values import blank_to_null, sql_list, stable_id
+from flockroll.operators.late_writes import is_current
 from flockroll.operators.policies import DELETABLE_TABLES, write_allowed
 from flockroll.operators.requests import REQUEST_ORDER, first_wins, last_wins, latest, require, with_actor, with_target
 from flockroll.operators.sizes import has_hot_group
@@ -41,10 +42,15 @@ def stored_table(target_table: str) -> str:
 def judge_contact_edits(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Accept edits of a member's contact fields, and give each the ``old_value`` that it replaces."""
     targeted = with_target(requests, members, contacts=F.array(*CONTACT_FIELDS), of_friend=is_friend())
-    checked = require(targeted, "applied", no_target="has_target", bad_field=F.col("field_name").isin(*CONTACT_FIELDS))
-    prepared = checked.withColumns(
-        {"stored_value": contact_value("contacts"), "written": F.coalesce("new_value", F.lit(""))}
-    ).drop("contacts")
+    checked = require(
+        targeted,
+        "applied",
+        no_target="has_target",
+        bad_field=F.col("field_name").isin(*CONTACT_FIELDS),
+        superseded=is_current(requests),
+    )
+    written = F.expr("IF(outcome = 'applied', coalesce(new_value, ''), NULL)")
+    prepared = checked.withColumns({"stored_value": contact_value("contacts"), "written": written}).drop("contacts")
     field = ["unit_id", "target_id", "field_name"]
     chained = with_previous(prepared, field, REQUEST_ORDER, "written", "earlier", hot=has_hot_group(requests, field))
     old_value = blank_to_null(F.coalesce("earlier", "stored_value"))
@@ -118,6 +124,7 @@ def judge_field_edits(requests: DataFrame, tables: dict[str, DataFrame]) -> Data
         bad_field=_value_is_allowed().isNotNull(),
         no_target=F.col("of_friend").isNotNull(),
         bad_value=_value_is_allowed() & F.expr("NOT (of_friend AND field_name = 'lcr_status')"),
+        superseded=is_current(requests),
     )
     narrowed = checked.withColumn("stored", F.try_element_at("stored", "field_name"))
     return (

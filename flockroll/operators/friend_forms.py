@@ -10,6 +10,7 @@ from flockroll.functions.people import synced_names
 from flockroll.functions.values import sql_list
 from flockroll.operators.edits import apply_contact_edits
 from flockroll.operators.geocoding import locate
+from flockroll.operators.late_writes import is_current
 from flockroll.operators.matching import roster_members, with_household_name
 from flockroll.operators.requests import REQUEST_ORDER, actor_is, latest, require, with_actor, with_target
 from flockroll.operators.skew import skew_join, with_previous
@@ -36,6 +37,7 @@ def judge_friend_edits(requests: DataFrame, users: DataFrame, members: DataFrame
     """Let the office roles edit a Friend of their unit. One illegal value refuses the whole form.
 
     Adds the form's ``edits``: each ``field`` that it names, with its ``value`` as text and empty as null.
+    Overtaken fields are left out, and a form with none left is ``superseded`` unless it is the Friend's newest.
     """
     entries = ", ".join(
         f"named_struct('field', '{name}', 'value', nullif(parsed.{name}, ''), "
@@ -49,14 +51,18 @@ def judge_friend_edits(requests: DataFrame, users: DataFrame, members: DataFrame
     }
     named = f"IF(size(keys) > 0, filter(array({entries}), entry -> array_contains(keys, entry.field)), array())"
     parsed = requests.withColumns(readings).selectExpr(*requests.columns, f"IF(parsed IS NULL, NULL, {named}) AS edits")
-    return require(
+    current = F.filter("edits", lambda edit: is_current(requests, edit["field"]))
+    is_newest = is_current(requests, F.lit("updated_at"))
+    judged = require(
         with_target(with_actor(parsed, users), roster_members(members, friends=True)),
         "applied",
         denied=actor_is(*OFFICE_ROLES),
         no_target="has_target",
         bad_payload=F.col("edits").isNotNull(),
         bad_value=F.forall("edits", _is_valid),
+        superseded=is_newest | (F.size(current) > 0),
     )
+    return judged.withColumns({"edits": current, "edited_at": F.when(is_newest, F.col("requested_at"))})
 
 
 def _name_history(accepted: DataFrame, friends: DataFrame) -> DataFrame:
@@ -66,8 +72,8 @@ def _name_history(accepted: DataFrame, friends: DataFrame) -> DataFrame:
     when a form gives a full name, or swaps one preferred name for another. So no task has to go through
     a Friend's forms one by one.
     """
-    forms = accepted.selectExpr("target_id AS id", *REQUEST_ORDER, "map_from_arrays(edits.field, edits.value) AS form")
-    forms = forms.selectExpr(
+    form = "map_from_arrays(edits.field, edits.value) AS form"
+    forms = accepted.selectExpr("target_id AS id", *REQUEST_ORDER, "edited_at", form).selectExpr(
         "* EXCEPT (form)",
         "try_element_at(form, 'full_name') AS given",
         "IF(map_contains_key(form, 'preferred_name'), coalesce(form.preferred_name, ''), NULL) AS preferred",
@@ -85,7 +91,7 @@ def _name_history(accepted: DataFrame, friends: DataFrame) -> DataFrame:
             latest("put_aside", where="put_aside IS NOT NULL").alias("aside"),
             F.expr(f"min_by(shown, struct({order})) FILTER (WHERE shown IS NOT NULL) AS first_shown"),
             F.expr("array_compact(array(min(shown), max(shown))) AS shown_names"),
-            F.max("requested_at").alias("edited_at"),
+            F.max("edited_at").alias("edited_at"),
         )
     )
 
@@ -161,7 +167,7 @@ def apply_friend_edits(
     values = {name: _edited_value(name, "change.form") for name in ROSTER_FIELDS}
     values |= {name: F.expr(f"IF(change.has_moved, change.{name}, {name})") for name in ("latitude", "longitude")}
     values |= {name: F.col(f"change.{name}") for name in ("full_name", "original_full_name")}
-    return update_rows(members, changes, values | {"updated_at": F.col("change.edited_at")})
+    return update_rows(members, changes, values | {"updated_at": F.coalesce("change.edited_at", "updated_at")})
 
 
 def apply_member_edits(members: DataFrame, judged: DataFrame, gazetteer: DataFrame) -> DataFrame:

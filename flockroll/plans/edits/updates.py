@@ -1,15 +1,20 @@
-"""Jobs that apply the app's requests to change or remove stored rows."""
+"""Jobs that apply the app's requests to change or remove stored rows.
+
+An edit that arrives after a newer one of its field was applied in an earlier run is ``superseded``.
+"""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockroll.operators import edits, friend_forms
 from flockroll.operators.policies import DELETABLE_TABLES
 from flockroll.operators.requests import requests_of
 from flockroll.plans.maps.addresses import move_edited_households
-from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, new_requests, unhandled
+from flockroll.plans.request_batch import APP_LOG, FORM_LOG, RequestBatch, new_edits, unhandled
+from flockroll.sources.scratch import scratch_space, stage_and_measure
 from flockroll.sources.warehouse import Changes, Warehouse
 
 
@@ -25,7 +30,7 @@ def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Apply contact edits to members. Returns the changes logged for the clerk to type in upstream."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     members = warehouse.read("members")
-    batch = RequestBatch(warehouse, edits.judge_contact_edits(new_requests(warehouse, "edit_contact"), members))
+    batch = RequestBatch(warehouse, edits.judge_contact_edits(new_edits(warehouse, "edit_contact"), members))
     written = batch.publish(
         replace=batch.update("members", edits.apply_contact_edits),
         append={"member_contact_changes": edits.log_contact_edits(batch.judged)},
@@ -43,6 +48,16 @@ def contact_edits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def _edit_fields(warehouse: Warehouse, requests: DataFrame, move_pins: bool) -> RequestBatch:
+    tables = warehouse.read_by_name(*map(edits.stored_table, edits.EDITABLE_FIELDS))
+    batch = RequestBatch(warehouse, edits.judge_field_edits(requests, tables))
+    changes = _changes_per_target(batch, edits.apply_field_edits)
+    if move_pins and "households" in batch.targets:
+        changes |= move_edited_households(warehouse, batch)[0]
+    batch.publish(changes)
+    return batch
+
+
 def field_edits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, move_pins: bool = False
 ) -> DataFrame:
@@ -51,17 +66,32 @@ def field_edits(
     With ``move_pins``, a household's pin follows its edited address as in ``household_address_edits``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    tables = warehouse.read_by_name(*map(edits.stored_table, edits.EDITABLE_FIELDS))
-    batch = RequestBatch(warehouse, edits.judge_field_edits(new_requests(warehouse, "edit_field"), tables))
-    changes = _changes_per_target(batch, edits.apply_field_edits)
-    if move_pins and "households" in batch.targets:
-        changes |= move_edited_households(warehouse, batch)[0]
-    batch.publish(changes)
-    return batch.judged.select(
+    return _edit_fields(warehouse, new_edits(warehouse, "edit_field"), move_pins).judged.select(
         "request_id", "target_table", "target_id", "field_name", "outcome", "old_value", "written_value"
     )
 
 
+def field_edit_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, move_pins: bool = False
+) -> DataFrame:
+    """Catch up on single-field edits with a version per week of delivery. Returns the outcome of each handled so far.
+
+    Weeks begin on Monday in UTC, and an edit that was delivered twice belongs to the first. Each version is what a
+    run at the end of that week would have published, and the last holds the same values as one of ``field_edits``.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    waiting = unhandled(warehouse, APP_LOG).where("request_type = 'edit_field'")
+    # The epoch fell on a Thursday.
+    week = F.expr("floor((unix_seconds(min(received_at)) / 86400 + 3) / 7) AS week")
+    with scratch_space(spark):
+        deliveries, found = stage_and_measure(waiting.groupBy("request_id").agg(week), weeks=F.collect_set("week"))
+        for number in sorted(found["weeks"]):
+            due = deliveries.where(F.col("week") == number)
+            _edit_fields(warehouse, new_edits(warehouse, "edit_field").join(due, "request_id", "left_semi"), move_pins)
+    handled = warehouse.read("request_log").where("request_type = 'edit_field'")
+    return handled.select("request_id", "target_table", "target_id", "field_name", "outcome")
+
+
 def friend_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the full-form edits of Friends. Returns every Friend, with the number of edits ``applied`` in this run.
 
@@ -69,7 +99,7 @@ def friend_edits(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     users, members, gazetteer = warehouse.read_all("app_users", "members", "gazetteer")
-    requests = new_requests(warehouse, "edit_friend", source=FORM_LOG)
+    requests = new_edits(warehouse, "edit_friend", source=FORM_LOG)
     batch = RequestBatch(warehouse, friend_forms.judge_friend_edits(requests, users, members))
     batch.publish(batch.update("members", partial(friend_forms.apply_friend_edits, gazetteer=gazetteer)))
     return friend_forms.describe_friends(*warehouse.read_all("members", "households"), batch.accepted)
@@ -78,8 +108,8 @@ def friend_edits(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def edit_members(warehouse: Warehouse, chosen: str = "true") -> RequestBatch:
     """Publish as one version the outstanding contact edits and Friend forms that meet the condition ``chosen``."""
     users, members, gazetteer = warehouse.read_all("app_users", "members", "gazetteer")
-    contacts = edits.judge_contact_edits(new_requests(warehouse, "edit_contact").where(chosen), members)
-    forms = new_requests(warehouse, "edit_friend", source=FORM_LOG).where(chosen)
+    contacts = edits.judge_contact_edits(new_edits(warehouse, "edit_contact").where(chosen), members)
+    forms = new_edits(warehouse, "edit_friend", source=FORM_LOG).where(chosen)
     forms = friend_forms.judge_friend_edits(forms, users, members)
     batch = RequestBatch(warehouse, contacts.unionByName(forms, allowMissingColumns=True))
     batch.publish(

@@ -12,9 +12,10 @@ from flockroll.operators.geocoding import (
     match_addresses,
     relocate,
 )
+from flockroll.operators.late_writes import is_current
 from flockroll.operators.requests import last_wins, require, with_target
 from flockroll.operators.tables import update_rows
-from flockroll.plans.request_batch import RequestBatch, new_requests
+from flockroll.plans.request_batch import RequestBatch, new_edits
 from flockroll.sources.scratch import stage
 from flockroll.sources.warehouse import Changes, Warehouse
 from flockroll.vocabulary import ADDRESS_FIELDS
@@ -50,10 +51,14 @@ def move_edited_households(
 
     Returns the changes to publish, ``unpinned_households`` among them, and how each of those was ``located``.
     """
-    addressed = batch.accepted.where("target_table = 'households'").where(F.col("field_name").isin(*ADDRESS_FIELDS))
-    times = addressed.groupBy(F.col("target_id").alias("id")).agg(F.max("requested_at").alias("updated_at"))
+    applied = batch.judged.where("outcome = 'applied' AND target_table = 'households'")
+    addressed = applied.where(F.col("field_name").isin(*ADDRESS_FIELDS))
+    is_newest = F.forall(F.lit(list(ADDRESS_FIELDS)), lambda field: is_current(addressed, field))
+    edited_at = F.max(F.when(is_newest, F.col("requested_at"))).alias("edited_at")
+    times = addressed.groupBy(F.col("target_id").alias("id")).agg(edited_at)
     edited = warehouse.part("households", batch.accepted).changed(edits.apply_field_edits, batch.judged, "households")
-    addresses = edited.rows.select("id", "unit_id", *ADDRESS_FIELDS).join(times, "id")
+    updated_at = F.coalesce("edited_at", "updated_at").alias("updated_at")
+    addresses = edited.rows.join(times, "id").select("id", "unit_id", *ADDRESS_FIELDS, updated_at)
     moved = stage(relocate(addresses, warehouse.read("gazetteer"), min_similarity))
     waiting = warehouse.read("unpinned_households").join(moved, "id", "left_anti")
     changes = {
@@ -72,8 +77,9 @@ def household_address_edits(
     old address, and the household is listed in ``unpinned_households`` until a later edit is found.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    requests = new_requests(warehouse, "edit_field", "households").where(F.col("field_name").isin(*ADDRESS_FIELDS))
-    checked = require(with_target(requests, warehouse.read("households")), no_target="has_target")
+    requests = new_edits(warehouse, "edit_field", "households").where(F.col("field_name").isin(*ADDRESS_FIELDS))
+    targeted = with_target(requests, warehouse.read("households"))
+    checked = require(targeted, no_target="has_target", superseded=is_current(requests))
     batch = RequestBatch(warehouse, last_wins(checked, ["target_id", "field_name"]))
     changes, moved = move_edited_households(warehouse, batch, min_similarity)
     batch.publish(changes)

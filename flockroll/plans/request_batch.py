@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flockroll.operators.late_writes import with_overtaken
 from flockroll.operators.requests import ACCEPTED_OUTCOMES, rejections, requests_of
 from flockroll.operators.tables import as_rows_of
 from flockroll.sources.warehouse import Changes, Tables, Warehouse
@@ -30,6 +31,14 @@ def new_requests(warehouse: Warehouse, request_type: str, *target_tables: str, s
     return requests_of(unhandled(warehouse, source), request_type, *target_tables)
 
 
+def new_edits(warehouse: Warehouse, request_type: str, *target_tables: str, source: str = APP_LOG) -> DataFrame:
+    """As ``new_requests``, each with the fields of its row that newer edits have written in earlier runs."""
+    edits = new_requests(warehouse, request_type, *target_tables, source=source)
+    if not warehouse.has("request_log"):
+        return edits
+    return with_overtaken(edits, warehouse.read("request_log").fillna(APP_LOG, ["source"]))
+
+
 class RequestBatch:
     """Judged requests on their way into the next version.
 
