@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockroll.operators.sizes import count_files
+from flockroll.operators.tables import union_all
 from flockroll.schemas import Columns, ddl
 from flockroll.session import task_count
+from flockroll.sources.dump_slices import find_arrays, read_slices
+from flockroll.sources.task_files import paths_to_scan
 from flockroll.sources.warehouse import JSON_OPTIONS
 
 ENVELOPE_KEY = "snapshot"
 
-# A JSON array cannot be split, so its size bounds the memory that writing and reading it take.
+# One task writes a file, so its size bounds the memory that this takes.
 ROWS_PER_FILE = 50_000
+# A larger file is read in slices of about this size.
+SLICE_BYTES = 16 << 20
 
 
 def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -40,27 +45,47 @@ def write_json_dump(rows: DataFrame, path: str, wrapped: bool = False, rows_per_
     documents.select("text").write.option("maxRecordsPerFile", 1).text(path)
 
 
-def read_json_dump(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+def _rows_of_files(spark: SparkSession, paths: list[str], columns: Columns) -> DataFrame:
+    either_form = f"{ddl(columns)}, {ENVELOPE_KEY} array<struct<{ddl(columns)}>>"
+    reader = spark.read.options(recursiveFileLookup=True, multiLine=True, mode="FAILFAST", timeZone="UTC")
+    return reader.load(paths, "json", either_form).selectExpr(
+        f"explode(coalesce({ENVELOPE_KEY}, array(struct({', '.join(columns)})))) AS row", "_metadata.file_path AS file"
+    )
+
+
+def _rows_of_slices(slices: DataFrame, columns: Columns) -> DataFrame:
+    schema = f"{ENVELOPE_KEY} array<struct<{ddl(columns)}>>, unreadable string"
+    parsed = F.from_json("text", schema, {"columnNameOfCorruptRecord": "unreadable", "timeZone": "UTC"})
+    checked = f"IF(unreadable IS NULL, {ENVELOPE_KEY}, raise_error('Broken JSON or a wrong type in ' || path))"
+    # Behind a generator, a slice is parsed once for both of its fields.
+    return slices.select("path", F.inline(F.array(parsed))).selectExpr(f"explode({checked}) AS row", "path AS file")
+
+
+def read_json_dump(spark: SparkSession, path: str, columns: Columns, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The typed rows of a dump file, or of all dump files under a folder.
 
+    Many tasks share a UTF-8 file of over ``slice_bytes``, whether or not it has line breaks.
     A missing or empty file raises at once. Broken JSON, a value of the wrong type and a row without
     an ``id`` fail the first action on the result, naming the file.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
     try:
-        listing = reader.load(path, "binaryFile")
+        listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     except AnalysisException as error:
         raise FileNotFoundError(f"There is no dump at {path}") from error
     file_count = count_files(listing)
     if not file_count:
         raise FileNotFoundError(f"There is no dump file in {path}")
-    if listing.where("length > 0").count() < file_count:
+    filled, longest = listing.selectExpr("count_if(length > 0)", "max(length)").first()
+    if filled < file_count:
         raise ValueError(f"The dump at {path} has a file of zero bytes")
 
-    either_form = f"{ddl(columns)}, {ENVELOPE_KEY} array<struct<{ddl(columns)}>>"
-    documents = reader.load(path, "json", either_form, multiLine=True, mode="FAILFAST", timeZone="UTC")
-    rows = documents.selectExpr(
-        f"explode(coalesce({ENVELOPE_KEY}, array(struct({', '.join(columns)})))) AS row", "_metadata.file_path AS file"
-    )
+    parts, whole_files = [], [path]
+    if longest > slice_bytes:
+        files = listing.selectExpr("path", "length", "_metadata.file_path AS file")
+        arrays = find_arrays(files.where(F.col("length") > slice_bytes), ENVELOPE_KEY)
+        parts.append(_rows_of_slices(read_slices(arrays, ENVELOPE_KEY, slice_bytes), columns))
+        whole_files = paths_to_scan(files.join(arrays, "path", "left_anti"))
+    if whole_files:
+        parts.append(_rows_of_files(spark, whole_files, columns))
     checked_id = "coalesce(row.id, raise_error('A row has no id in the dump file ' || file)) AS id"
-    return rows.selectExpr(*(checked_id if name == "id" else f"row.{name}" for name in columns))
+    return union_all(parts).selectExpr(*(checked_id if name == "id" else f"row.{name}" for name in columns))
