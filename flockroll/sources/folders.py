@@ -48,6 +48,10 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was written by another job")
 
+    def remove(self) -> None:
+        """Remove what is at the path. This is only for files and folders that the same run has made."""
+        self._files.delete(self._path, True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a fresh name, and remove it with its content when the block ends."""

@@ -44,6 +44,7 @@ from flockroll.schemas import (
 from flockroll.session import task_count
 from flockroll.sources.folders import Folder
 from flockroll.sources.layout import Layout
+from flockroll.sources.retention import OwnVersions
 from flockroll.sources.scratch import new_folder, side_by_side
 from flockroll.sources.task_files import paths_to_scan
 
@@ -146,6 +147,7 @@ class Warehouse:
         self.spark = spark
         self._data_dir = Folder(spark, data_dir).uri()
         self._output_dir = output_dir
+        self._own_versions = OwnVersions(spark)
         self.refresh()
 
     def refresh(self) -> None:
@@ -238,6 +240,7 @@ class Warehouse:
         listed = {name: entry for name, entry in (tables | lasting).items() if entry}
         manifest = json.dumps({"version": number, "tables": listed}, indent=1)
         Folder(self.spark, f"{self.root}/_versions").create_text(f"{number:08d}.json", manifest)
+        self._own_versions.note(f"{number:08d}.json", draft.folder, draft.tables)
         self.version, self._tables = number, tables
         logger.info("Published version %d in %s: %s", number, self.root, ", ".join(sorted(draft.tables)))
 
@@ -248,6 +251,12 @@ class Warehouse:
         self.commit(draft)
         return written
 
+    def expire(self, keep: int) -> None:
+        """Of the versions that this very object has published, remove all but the newest ``keep``, one or more."""
+        if keep < 1:
+            raise ValueError("At least one version must be kept")
+        self._own_versions.expire(f"{self.root}/_versions", keep)
+
     def with_inputs(self, selections: Tables, folder: str) -> str:
         """Make ``folder`` a data folder like this one, but with only the given rows of some input tables.
 
@@ -267,13 +276,13 @@ class Draft:
 
     def __init__(self, warehouse: Warehouse, folder: str):
         self.tables: dict[str, dict] = {}
-        self._folder = folder
+        self.folder = folder
         self._warehouse = warehouse
 
     def reserve(self, name: str, file_format: str) -> str:
         """List an entry in this version and return the new folder that is to hold it."""
-        self.tables[name] = {"format": file_format, "paths": [f"{self._folder}/{name}"]}
-        return f"{self._folder}/{name}"
+        self.tables[name] = {"format": file_format, "paths": [f"{self.folder}/{name}"]}
+        return f"{self.folder}/{name}"
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -325,7 +334,7 @@ class Draft:
         earlier = self._warehouse.paths(name)
         loose = [path for path in earlier if not _bucket_in(path)]
         if len(loose) >= MAX_FOLDERS_PER_TABLE and name not in GATED_TABLES:
-            earlier = [*filter(_bucket_in, earlier), f"{self._folder}/{name}-earlier"]
+            earlier = [*filter(_bucket_in, earlier), f"{self.folder}/{name}-earlier"]
             _open(self._warehouse.spark, name, {"format": "parquet", "paths": loose}).write.parquet(earlier[-1])
         added = self._write_folder(name, rows)
         self.tables[name]["paths"] = earlier + self.tables[name]["paths"]

@@ -45,6 +45,7 @@ def stream_contact_edits(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Take in new contact edits, upserting ``current_contacts`` after each batch. Returns that table.
 
@@ -59,5 +60,5 @@ def stream_contact_edits(
         warehouse.publish({"current_contacts": merged})
 
     edits = last_edits(read_stream(spark, "app_requests", data_dir, files_per_batch))
-    follow(edits, warehouse, "contact_edits", publish, "update", poll_seconds)
+    follow(edits, warehouse, "contact_edits", publish, "update", poll_seconds, keep_versions)
     return warehouse.read("current_contacts").drop("unit_id")

@@ -96,6 +96,7 @@ def stream_presence(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Check each arriving pull for people who went missing or came back. Returns all events so far.
 
@@ -103,5 +104,5 @@ def stream_presence(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     arrivals = export_news(warehouse, data_dir, files_per_batch)
-    follow(arrivals, warehouse, "presence", partial(check_batch, warehouse), poll_seconds=poll_seconds)
+    follow(arrivals, warehouse, "presence", partial(check_batch, warehouse), "append", poll_seconds, keep_versions)
     return warehouse.read("presence_events")

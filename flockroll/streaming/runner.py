@@ -31,10 +31,12 @@ def follow(
     handle: Callable[[DataFrame], None],
     mode: str = "append",
     poll_seconds: int | None = None,
+    keep_versions: int | None = None,
 ) -> None:
     """Call ``handle`` with each batch, resuming where the stream called ``name`` left off.
 
     Returns once all that has arrived is handled or, with ``poll_seconds``, when the stream is stopped.
+    With ``keep_versions``, each batch ends by removing the older of the versions that this run has published.
     """
     # A batch belongs to the stream's private session. The union hands it to the caller's, which plans adaptively.
     anchor = empty_table(warehouse.spark, dict(stream.dtypes))
@@ -44,6 +46,8 @@ def follow(
         warehouse.refresh()
         with scratch_space(warehouse.spark):
             handle(anchor.union(batch))
+        if keep_versions is not None:
+            warehouse.expire(keep_versions)
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     query = (

@@ -31,6 +31,7 @@ def stream_visit_recency(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
     as_of: date = REPORT_DATE,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Take in newly logged visits, publishing ``visit_recency`` after each batch. Returns it as of now.
 
@@ -55,5 +56,5 @@ def stream_visit_recency(
         households_shown = warehouse.paths("households")
 
     running_totals = last_visits(read_stream(spark, "visits", data_dir, files_per_batch))
-    follow(running_totals, warehouse, "visit_recency", publish, "update", poll_seconds)
+    follow(running_totals, warehouse, "visit_recency", publish, "update", poll_seconds, keep_versions)
     return household_recency(*warehouse.read_all("households", "visit_totals"), as_of)
