@@ -6,7 +6,7 @@ and a watermark closes them. The rows wait in the files that they came in. Only
 kept, so the state of a huge pull is as small as that of any other.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +90,29 @@ def _take_in(warehouse: Warehouse, quiet_minutes: int, batch: DataFrame) -> None
     _let_through(warehouse, held, closed.union(overdue), quiet_minutes)
 
 
+def keep_gate(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    poll_seconds: int | None,
+    quiet_minutes: int,
+    disorder_minutes: int,
+    drain: bool,
+    after_batch: Callable[[], None] = lambda: None,
+) -> None:
+    """Pass a stream of export rows through the gate, and call ``after_batch`` whenever pulls may have been released."""
+
+    def handle(batch: DataFrame) -> None:
+        _take_in(warehouse, quiet_minutes, batch)
+        after_batch()
+
+    with with_settings(warehouse.spark, MERGE_BEFORE_SHUFFLE):
+        follow(_news(rows, quiet_minutes, disorder_minutes), warehouse, "gate", handle, poll_seconds=poll_seconds)
+    if drain:
+        with scratch_space(warehouse.spark):
+            _let_through(warehouse, warehouse.read("held_files"), warehouse.read("held_files"), quiet_minutes)
+            after_batch()
+
+
 def gate_pulls(
     spark: SparkSession,
     data_dir: str,
@@ -111,10 +134,6 @@ def gate_pulls(
     that is delivered again counts where it first came. Files must stay in place while ``held_files`` names them.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    news = _news(read_stream(spark, "roster_exports", data_dir, files_per_batch), quiet_minutes, disorder_minutes)
-    with with_settings(spark, MERGE_BEFORE_SHUFFLE):
-        follow(news, warehouse, "gate", partial(_take_in, warehouse, quiet_minutes), poll_seconds=poll_seconds)
-    if drain:
-        with scratch_space(spark):
-            _let_through(warehouse, warehouse.read("held_files"), warehouse.read("held_files"), quiet_minutes)
+    rows = read_stream(spark, "roster_exports", data_dir, files_per_batch)
+    keep_gate(warehouse, rows, poll_seconds, quiet_minutes, disorder_minutes, drain)
     return warehouse.read("deliveries")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flockroll.operators.exports import PULL
 from flockroll.operators.tables import as_rows_of
 from flockroll.plans.roster.importer import import_pulls, imported_members, sound_pulls, with_last_applied
-from flockroll.sources.scratch import stage, stage_and_measure
+from flockroll.sources.scratch import new_folder, stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
+from flockroll.streaming.gate import keep_gate
 from flockroll.streaming.pulls import Archive, export_news
-from flockroll.streaming.runner import follow
+from flockroll.streaming.runner import follow, read_stream
 
 
 def judge_arrivals(warehouse: Warehouse, archive: Archive, batch: DataFrame, only_sound: bool) -> DataFrame:
@@ -50,16 +51,59 @@ def stream_roster_sync(
     guard_splits: bool = False,
     require_seen: bool = False,
     only_sound: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Import each arriving pull once, unless a newer one got there first. Returns one line per member.
 
     A pull is read with all its rows, whichever files hold them, and ``pull_log`` records it as applied,
     skipped or held. If more of its rows turn up later, it is judged and logged again: imported once more,
     now whole, or skipped if it has been overtaken meanwhile. That does not undo what the first rows did. So if
-    pulls come in pieces, give the output folder of ``gate_pulls`` as ``data_dir``. The rest is as in ``roster_import``.
+    pulls come in pieces, use ``gated_roster_sync``. The rest is as in ``roster_import``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     arrivals = export_news(warehouse, data_dir, files_per_batch)
     sync = partial(sync_batch, warehouse, only_sound=only_sound, guard_splits=guard_splits, require_seen=require_seen)
-    follow(arrivals, warehouse, "roster_sync", sync, poll_seconds=poll_seconds)
+    follow(arrivals, warehouse, "roster_sync", sync, poll_seconds=poll_seconds, keep_versions=keep_versions)
+    return imported_members(warehouse)
+
+
+def gated_roster_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+    quiet_minutes: int = 10,
+    disorder_minutes: int = 0,
+    drain: bool = False,
+    guard_splits: bool = False,
+    require_seen: bool = False,
+    only_sound: bool = False,
+    keep_versions: int | None = None,
+) -> DataFrame:
+    """Import each arriving pull once it has gone quiet, so never half of it. Returns one line per member.
+
+    This is ``gate_pulls`` and ``stream_roster_sync`` in one stream: every batch ends by importing what it has
+    released. The gate's tables, ``deliveries`` and ``late_exports`` among them, lie in ``<output_dir>/gate``. The last
+    pull to arrive waits for a later row, or for a run with ``drain``.
+    """
+    root = output_dir or new_folder(spark)
+    gate = Warehouse(spark, data_dir, f"{root}/gate")
+    if not gate.has("held_files"):
+        gate.publish({"held_files": gate.read("held_files")})
+    warehouse, imported = Warehouse(spark, gate.root, root), 0
+    sync = partial(sync_batch, warehouse, only_sound=only_sound, guard_splits=guard_splits, require_seen=require_seen)
+
+    def import_released() -> None:
+        nonlocal imported
+        if imported == gate.written_in("released_exports"):
+            return
+        warehouse.refresh()
+        sync(gate.read("deliveries").select(*PULL))
+        imported = gate.written_in("released_exports")
+        if keep_versions is not None:
+            warehouse.expire(keep_versions)
+
+    rows = read_stream(spark, "roster_exports", data_dir, files_per_batch)
+    keep_gate(gate, rows, poll_seconds, quiet_minutes, disorder_minutes, drain, import_released)
     return imported_members(warehouse)

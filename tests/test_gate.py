@@ -8,7 +8,7 @@ import pytest
 
 from flockroll.sources.warehouse import read_table
 from flockroll.streaming.gate import gate_pulls
-from flockroll.streaming.roster_sync import stream_roster_sync
+from flockroll.streaming.roster_sync import gated_roster_sync, stream_roster_sync
 from tests.builders import NOON, WEEK, deliver, keyed, listed, published, pull, rows_of
 from tests.comparing import assert_same_rows, expect
 
@@ -91,3 +91,28 @@ def test_half_a_pull_waits_across_a_stop_and_renames_no_household(spark, tables,
     assert (households["Old"]["id"], households["Old"]["activity_status"]) == ("h", None)
     expect(read_table(spark, output_dir, "pull_log"), "unit_id outcome rows_read", (1, "applied", 4))
     assert read_table(spark, output_dir, "roster_exports").count() == 4
+
+
+def test_one_stream_imports_a_released_pull_although_it_stops_in_between(spark, tables, output_dir, monkeypatch):
+    first, *rest = pull(NOON, *listed("full_name household_name", ("A", "New"), ("X", "New"), ("Y", "New")))
+    data_dir = tables(
+        members=[{"id": "a", "full_name": "A", "household_id": "h"}],
+        households=[{"id": "h", "household_name": "Old"}],
+        roster_exports=[first],
+    )
+    assert keyed(gated_roster_sync(spark, data_dir, output_dir), "full_name", "household_name") == {"A": "Old"}
+
+    def stop(*_, **__) -> None:
+        raise RuntimeError("stopped by the test")
+
+    second_half = [row | {"received_at": NOON + 8 * MINUTE} for row in rest]
+    deliver(data_dir, "roster_exports", [*second_half, arriving(1, 9, 30 * MINUTE)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr("flockroll.streaming.roster_sync.sync_batch", stop)
+        gated_roster_sync(spark, data_dir, output_dir)
+
+    members = gated_roster_sync(spark, data_dir, output_dir, drain=True, keep_versions=1)
+    assert keyed(members, "full_name", "household_name") == dict.fromkeys("AXY", "New")
+    assert keyed(read_table(spark, output_dir, "households"), "id", "household_name")["h"] == "Old"
+    expect(read_table(spark, output_dir, "pull_log"), "outcome rows_read", ("applied", 3))
+    expect(read_table(spark, f"{output_dir}/gate", "late_exports"), "row_no", [9])
