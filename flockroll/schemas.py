@@ -167,6 +167,8 @@ _REQUEST_SUMMARY = """source, request_id bigint, unit_id bigint, requested_at ti
 
 # The export rows that have passed the gate. They are only ever added to, and their files stay where they are.
 GATED_TABLES: dict[str, Columns] = dict.fromkeys(("released_exports", "late_exports"), INPUT_TABLES["roster_exports"])
+# The gate's own books. It replaces or gathers their files as it goes, and may remove the old ones.
+GATE_BOOKS = ("held_files", "deliveries")
 
 # What the jobs remember between runs, so that they do no work twice. These start out empty.
 LOG_TABLES: dict[str, Columns] = {

@@ -7,6 +7,8 @@ kept, so the state of a huge pull is as small as that of any other.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,21 @@ from flockroll.operators.tables import as_rows_of, union_all
 from flockroll.session import with_settings
 from flockroll.sources.scratch import scratch_space, stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import follow, read_stream
+from flockroll.streaming.runner import follow, polls, read_stream
 
 # Each task merges the sessions of its own rows before they are shuffled.
 MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
+class Closing(NamedTuple):
+    """When a delivery counts as over. ``gate_pulls`` describes each setting."""
+
+    quiet_minutes: int
+    disorder_minutes: int
+    drain: bool
+    by_clock: bool
+
+
 def _delivery(quiet_minutes: int) -> Column:
     return F.session_window("received_at", f"{quiet_minutes} minutes")
 
@@ -90,27 +101,49 @@ def _take_in(warehouse: Warehouse, quiet_minutes: int, batch: DataFrame) -> None
     _let_through(warehouse, held, closed.union(overdue), quiet_minutes)
 
 
+def _close_held(warehouse: Warehouse, quiet_minutes: int, is_over: Column) -> None:
+    """Let through the held pulls whose ``last_at`` says that they are over, without waiting for the watermark."""
+    held = warehouse.read("held_files")
+    due = held.groupBy(*PULL).agg(F.max("last_at").alias("last_at")).where(is_over)
+    # An idle gate publishes only the one version by which readers know it for a gate.
+    if not (warehouse.has("held_files") and due.isEmpty()):
+        _let_through(warehouse, held, due, quiet_minutes)
+
+
 def keep_gate(
     warehouse: Warehouse,
     rows: DataFrame,
+    closing: Closing,
     poll_seconds: int | None,
-    quiet_minutes: int,
-    disorder_minutes: int,
-    drain: bool,
+    keep_versions: int | None,
     after_batch: Callable[[], None] = lambda: None,
 ) -> None:
     """Pass a stream of export rows through the gate, and call ``after_batch`` whenever pulls may have been released."""
+    news = _news(rows, closing.quiet_minutes, closing.disorder_minutes)
 
     def handle(batch: DataFrame) -> None:
-        _take_in(warehouse, quiet_minutes, batch)
+        _take_in(warehouse, closing.quiet_minutes, batch)
         after_batch()
 
-    with with_settings(warehouse.spark, MERGE_BEFORE_SHUFFLE):
-        follow(_news(rows, quiet_minutes, disorder_minutes), warehouse, "gate", handle, poll_seconds=poll_seconds)
-    if drain:
+    def watch(poll_seconds: int | None = None) -> None:
+        with with_settings(warehouse.spark, MERGE_BEFORE_SHUFFLE):
+            follow(news, warehouse, "gate", handle, poll_seconds=poll_seconds, keep_versions=keep_versions)
+
+    def close(is_over: Column) -> None:
         with scratch_space(warehouse.spark):
-            _let_through(warehouse, warehouse.read("held_files"), warehouse.read("held_files"), quiet_minutes)
+            _close_held(warehouse, closing.quiet_minutes, is_over)
             after_batch()
+        if keep_versions is not None:
+            warehouse.expire(keep_versions)
+
+    if closing.by_clock:
+        for now in polls(poll_seconds):
+            watch()
+            close(F.col("last_at") < now - timedelta(minutes=closing.quiet_minutes + closing.disorder_minutes))
+    else:
+        watch(poll_seconds)
+    if closing.drain:
+        close(F.lit(True))
 
 
 def gate_pulls(
@@ -122,11 +155,14 @@ def gate_pulls(
     quiet_minutes: int = 10,
     disorder_minutes: int = 0,
     drain: bool = False,
+    by_clock: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Hold arriving export rows until their pull goes quiet, and release each pull once. Returns all deliveries.
 
     A delivery is a run of one pull's rows that each came at most ``quiet_minutes`` after the one before. It closes
     when any later row shows that this time has passed, plus ``disorder_minutes`` for files that overtake each other.
+    With ``by_clock`` the time of day shows that too, so the last pull to arrive does not wait for the next one.
     ``drain`` says that nothing more is on its way, and closes all that are still open when the run ends.
 
     A pull's first delivery is ``released``. Give ``output_dir`` as the data folder to any import, batch or stream,
@@ -135,5 +171,5 @@ def gate_pulls(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     rows = read_stream(spark, "roster_exports", data_dir, files_per_batch)
-    keep_gate(warehouse, rows, poll_seconds, quiet_minutes, disorder_minutes, drain)
+    keep_gate(warehouse, rows, Closing(quiet_minutes, disorder_minutes, drain, by_clock), poll_seconds, keep_versions)
     return warehouse.read("deliveries")

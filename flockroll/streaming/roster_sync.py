@@ -10,7 +10,7 @@ from flockroll.operators.tables import as_rows_of
 from flockroll.plans.roster.importer import import_pulls, imported_members, sound_pulls, with_last_applied
 from flockroll.sources.scratch import new_folder, stage, stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.gate import keep_gate
+from flockroll.streaming.gate import Closing, keep_gate
 from flockroll.streaming.pulls import Archive, export_news
 from flockroll.streaming.runner import follow, read_stream
 
@@ -76,6 +76,7 @@ def gated_roster_sync(
     quiet_minutes: int = 10,
     disorder_minutes: int = 0,
     drain: bool = False,
+    by_clock: bool = False,
     guard_splits: bool = False,
     require_seen: bool = False,
     only_sound: bool = False,
@@ -85,7 +86,7 @@ def gated_roster_sync(
 
     This is ``gate_pulls`` and ``stream_roster_sync`` in one stream: every batch ends by importing what it has
     released. The gate's tables, ``deliveries`` and ``late_exports`` among them, lie in ``<output_dir>/gate``. The last
-    pull to arrive waits for a later row, or for a run with ``drain``.
+    pull to arrive waits for a later row, unless the run goes ``by_clock`` or has ``drain``.
     """
     root = output_dir or new_folder(spark)
     gate = Warehouse(spark, data_dir, f"{root}/gate")
@@ -105,5 +106,6 @@ def gated_roster_sync(
             warehouse.expire(keep_versions)
 
     rows = read_stream(spark, "roster_exports", data_dir, files_per_batch)
-    keep_gate(gate, rows, poll_seconds, quiet_minutes, disorder_minutes, drain, import_released)
+    closing = Closing(quiet_minutes, disorder_minutes, drain, by_clock)
+    keep_gate(gate, rows, closing, poll_seconds, keep_versions, import_released)
     return imported_members(warehouse)

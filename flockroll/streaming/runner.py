@@ -1,7 +1,9 @@
 """Reading a table as a stream, and running a stream batch by batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,17 @@ def read_stream(spark: SparkSession, table: str, data_dir: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
+def polls(poll_seconds: int | None) -> Iterator[datetime]:
+    """The time at which each look for new files begins: one look or, with ``poll_seconds``, one after every pause.
+
+    A caller that first takes in all waiting files may then move its time on to this, and overtakes none of them.
+    """
+    yield datetime.now(UTC)
+    while poll_seconds:
+        sleep(poll_seconds)
+        yield datetime.now(UTC)
+
+
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -23,7 +23,7 @@ from flockroll.schemas import TABLES, ddl
 from flockroll.sources.folders import Folder
 from flockroll.sources.scratch import stage_and_measure
 from flockroll.sources.warehouse import Warehouse
-from flockroll.streaming.runner import follow, read_stream
+from flockroll.streaming.runner import follow, polls, read_stream
 from flockroll.vocabulary import REPORT_DATE, SILENCE_HOURS
 
 Span = tuple[int, int]
@@ -126,10 +126,15 @@ def stream_unit_silence(
     poll_seconds: int | None = None,
     hours: int = SILENCE_HOURS,
     as_of: date = REPORT_DATE,
+    by_clock: bool = False,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Raise an event when a unit has sent no export for more than ``hours``, and when it resumes. Returns all so far.
 
     Time is the newest ``received_at``, and runs on to the start of ``as_of`` in UTC once the waiting files are read.
+    With ``by_clock`` it runs on to the last full hour instead, at every poll, so that events are raised even when all
+    units fall silent together.
+
     Events are appended to ``silence_events``. No row is too late to count: if one turns up that was received during
     a reported silence, the events that it disproves are withdrawn.
     """
@@ -138,11 +143,20 @@ def stream_unit_silence(
     ticks = Folder(spark, f"{warehouse.root}/_streams/silence_ticks")
     _tick(ticks, 0)
     changes = _event_changes(exports, spark.readStream.text(ticks.uri()), patience)
-    watch = partial(follow, changes, warehouse, "silence", partial(_record, warehouse))
-    if files_per_batch:
-        # The tick must not overtake the files that wait for later batches.
-        watch()
-    ticked = _tick(ticks, (as_of - date(1970, 1, 1)).days * MICROS_PER_DAY)
-    watch(poll_seconds=poll_seconds)
+    watch = partial(follow, changes, warehouse, "silence", partial(_record, warehouse), keep_versions=keep_versions)
+
+    def run_on_to(micros: int, poll_seconds: int | None = None) -> int:
+        if files_per_batch:
+            # The tick must not overtake the files that wait for later batches.
+            watch()
+        reached = _tick(ticks, micros)
+        watch(poll_seconds=poll_seconds)
+        return reached
+
+    if by_clock:
+        for time in polls(poll_seconds):
+            ticked = run_on_to(int(time.replace(minute=0, second=0).timestamp()) * 10**6)
+    else:
+        ticked = run_on_to((as_of - date(1970, 1, 1)).days * MICROS_PER_DAY, poll_seconds)
     now = F.greatest(F.timestamp_micros(F.lit(ticked)), warehouse.read("silence_clock").agg(F.max("heard_at")).scalar())
     return warehouse.read("silence_events").where((F.col("event") == "resumed") | (F.col("event_at") < now))

@@ -6,11 +6,12 @@ from random import Random
 
 import pytest
 
-from flockroll.sources.warehouse import read_table
+from flockroll.sources.warehouse import Warehouse, read_table
 from flockroll.streaming.gate import gate_pulls
 from flockroll.streaming.roster_sync import gated_roster_sync, stream_roster_sync
 from tests.builders import NOON, WEEK, deliver, keyed, listed, published, pull, rows_of
 from tests.comparing import assert_same_rows, expect
+from tests.test_retention import versions_and_unlisted_files
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -116,3 +117,35 @@ def test_one_stream_imports_a_released_pull_although_it_stops_in_between(spark,
     assert keyed(read_table(spark, output_dir, "households"), "id", "household_name")["h"] == "Old"
     expect(read_table(spark, output_dir, "pull_log"), "outcome rows_read", ("applied", 3))
     expect(read_table(spark, f"{output_dir}/gate", "late_exports"), "row_no", [9])
+
+
+def test_the_clock_releases_the_last_pull_but_overtakes_no_waiting_file(spark, tables, output_dir, monkeypatch):
+    exports = [arriving(1, 1, 0 * MINUTE), arriving(1, 2, 8 * MINUTE), arriving(2, 1, 8 * MINUTE + MOMENT)]
+    data_dir = tables(roster_exports=exports[:1])
+    deliver(data_dir, "roster_exports", exports[1:])
+
+    def polls(_):
+        yield NOON + 20 * MINUTE + MOMENT
+        gate = Warehouse(spark, output_dir)
+        expect(gate.read("deliveries"), "unit_id row_count", (1, 2))
+        yield NOON + 20 * MINUTE + MOMENT
+        assert Warehouse(spark, output_dir).version == gate.version
+        exports.append(arriving(1, 3, 40 * MINUTE))
+        deliver(data_dir, "roster_exports", exports[-1:])
+        yield NOON + 60 * MINUTE
+
+    monkeypatch.setattr("flockroll.streaming.gate.polls", polls)
+    found = gate_pulls(spark, data_dir, output_dir, files_per_batch=1, disorder_minutes=2, by_clock=True)
+    deliveries, passed = plain_gate(exports)
+    assert_same_rows(rows_of(found), deliveries)
+    assert_same_rows(published(spark, output_dir, "roster_exports"), passed["released"])
+    assert_same_rows(published(spark, output_dir, "late_exports"), passed["late"])
+
+
+def test_a_gate_that_removes_its_old_versions_leaves_those_of_the_import_whole(spark, tables, output_dir):
+    data_dir = tables(roster_exports=[arriving(1, 1, MINUTE), arriving(2, 1, 30 * MINUTE)])
+    members = gated_roster_sync(spark, data_dir, output_dir, by_clock=True, keep_versions=1)
+    expect(members, "unit_id full_name", (1, "1"), (2, "1"))
+    versions, unlisted = versions_and_unlisted_files(f"{output_dir}/gate")
+    assert len(versions) == 1 and not unlisted
+    assert len(versions_and_unlisted_files(output_dir)[0]) == 1

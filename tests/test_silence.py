@@ -11,6 +11,7 @@ from flockroll.sources.warehouse import Warehouse
 from flockroll.streaming.silence import stream_unit_silence
 from tests.builders import NOON, deliver, published, pull
 from tests.comparing import assert_matches_sql, expect
+from tests.test_retention import versions_and_unlisted_files
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -56,3 +57,17 @@ def test_the_newest_row_sets_the_time_to_the_microsecond(spark, tables):
     newest = TODAY + 20 * DAY + 500 * MOMENT
     data_dir = tables(roster_exports=heard((1, newest), (2, newest - PATIENCE), (3, newest - PATIENCE - MOMENT)))
     expect(stream_unit_silence(spark, data_dir), "unit_id event_at", (3, newest - MOMENT))
+
+
+def test_the_clock_raises_events_while_no_unit_sends_anything(spark, tables, output_dir, monkeypatch):
+    data_dir, half_hour = tables(roster_exports=heard((1, NOON), (2, NOON + DAY))), timedelta(minutes=30)
+
+    def polls(_):
+        yield NOON + PATIENCE + half_hour
+        assert published(spark, output_dir, "silence_events") == []
+        yield NOON + PATIENCE + DAY + half_hour
+
+    monkeypatch.setattr("flockroll.streaming.silence.polls", polls)
+    events = stream_unit_silence(spark, data_dir, output_dir, by_clock=True, keep_versions=1)
+    expect(events, EVENT, (1, "silent", NOON + PATIENCE, NOON))
+    assert versions_and_unlisted_files(output_dir) == ([2], set())
