@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import batches_of, begins_run, codes_of, owners, ranges
 from flockroll.llm.recompression import Grammar
-from flockroll.llm.sequences import Words
-from flockroll.llm.tables import map_blocks, on_all_cores, texts_of
+from flockroll.llm.sequences import WHITE_SPACE, Sequence, Words
+from flockroll.llm.tables import map_blocks, on_all_cores, one_row_per_id, per_text, texts_of
 
 RUN_FIELDS = ("start", "length", "period")
 CANDIDATES_PER_STEP = 1 << 19
@@ -93,6 +93,30 @@ def collapse_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) ->
     return collapsed.withColumn("text", F.col("text").cast("string"))
 
 
+def _cut(min_words: int, min_repeats: int, texts: pa.Array) -> np.ndarray:
+    words, given = Words(texts), Sequence(texts)
+    starts, ends, periods = find_runs(codes_of(words.strings()), words.bounds, min_words, min_repeats)
+    in_word = ~np.isin(given.data, list(WHITE_SPACE))
+    is_break = np.append(~in_word, True)
+    is_break[given.bounds] = True
+    word_ends = np.flatnonzero(in_word & is_break[1:]) + 1
+    # A text's first word always stays, so every cut begins where a word of the same text ends.
+    cuts = (word_ends[edges - 1] for edges in words.merge(starts + periods, ends))
+    return given.without(*cuts).to_numpy(zero_copy_only=False)
+
+
+def remove_runs(docs: DataFrame, min_words: int = 24, min_repeats: int = 3) -> DataFrame:
+    """The documents, with all their columns, and a ``text`` without the words that ``collapse_runs`` drops.
+
+    Each such word goes with the white space before it. All other characters stay, line breaks included, so a
+    text without runs is unchanged and a null text stays null.
+    """
+    if min_repeats < 2:
+        raise ValueError("a run must hold its period at least twice")
+    cut = per_text(partial(_cut, min_words, min_repeats), "binary").cast("string")
+    return one_row_per_id(docs).withColumn("text", F.when(F.isnotnull("text"), cut))
+
+
 def most_repeated(runs: Column) -> Column:
     """The first of the runs with the greatest length over period, compared without rounding; null if there is none."""
 

@@ -11,7 +11,7 @@ from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -19,7 +19,7 @@ from flockroll.llm.arrays import bytes_of, count_per_row, lists_of, offsets_of,
 from flockroll.llm.factorization import Machine, SparseRows, Training, fit_machine
 from flockroll.llm.labelled import labelled_sample
 from flockroll.llm.sequences import SPACE, WHITE_SPACE, Words, word_rule
-from flockroll.llm.tables import as_bytes, map_blocks, on_all_cores, one_row_per_id, share
+from flockroll.llm.tables import as_bytes, blocks, map_blocks, on_all_cores, one_row_per_id, share
 
 WORDS = word_rule(WHITE_SPACE, lower_case=True)
 LINES = word_rule(b"\n\r")
@@ -108,9 +108,12 @@ def _metadata_feature(field: StructField) -> Column:
     return F.pmod(F.xxhash64(F.lit(field.name), value), F.lit(METADATA_FEATURES))
 
 
+def _metadata_features(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    return F.array(*(_metadata_feature(docs.schema[name]) for name in metadata)).cast("array<int>")
+
+
 def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    features = F.array(*(_metadata_feature(docs.schema[name]) for name in metadata)).cast("array<int>")
-    rows = one_row_per_id(docs.select("doc_id", "text", features.alias("metadata")))
+    rows = one_row_per_id(docs.select("doc_id", "text", _metadata_features(docs, metadata).alias("metadata")))
     return rows.select(F.col("doc_id").cast("bigint"), as_bytes("text"), "metadata")
 
 
@@ -134,6 +137,32 @@ class QualityModel:
 
         return map_blocks(on_all_cores(_inputs(docs, self.metadata)), score_block, "doc_id bigint, score double")
 
+    def remove_poor(self, docs: DataFrame, good_from: float) -> DataFrame:
+        """The documents, with all their columns, whose ``score`` is at least ``good_from``. No text is shuffled."""
+        machine = share(docs.sparkSession, self.machine)
+
+        @F.arrow_udf("double")
+        def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+            parts = blocks([pa.record_batch({"text": texts, "metadata": metadata})])
+            return pa.array(np.concatenate([machine.value.scores(describe(block)) for block in parts]))
+
+        return one_row_per_id(docs).where(score(as_bytes("text"), _metadata_features(docs, self.metadata)) >= good_from)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later crawls are judged alike without training again."""
+        names = pa.array([self.metadata], pa.list_(pa.string()))
+        row = pa.table({"metadata": names, "parameters": [self.machine.parameters.tolist()]})
+        spark.createDataFrame(row).write.parquet(path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model that ``save`` wrote. One that was fitted to another number of features is refused."""
+    saved = spark.read.parquet(path).first()
+    parameters = np.array(saved["parameters"])
+    if parameters.shape[1] != FEATURES:
+        raise ValueError(f"The model in {path} has {parameters.shape[1]} features instead of {FEATURES}")
+    return QualityModel(Machine(parameters), tuple(saved["metadata"]))
+
 
 def _examples(block: pa.RecordBatch) -> dict:
     offsets, features, values = describe(block)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flockroll.llm.arrays import offsets_of
-from flockroll.llm.periodic_runs import collapse_runs, find_runs, most_repeated
+from flockroll.llm.periodic_runs import collapse_runs, find_runs, most_repeated, remove_runs
 from flockroll.llm.recompression import Grammar
 from tests.builders import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -102,6 +102,22 @@ def test_a_very_long_text_and_its_most_repeated_run(spark):
     assert [rows[doc_id]["best"] for doc_id in texts] == [rows[1]["runs"][1], rows[2]["runs"][0], None]
 
 
-def test_a_single_period_is_no_run(spark):
+def test_removing_runs_leaves_all_other_characters_and_columns(spark):
+    texts = [*ODD_TEXTS, " Tïtle\n\n" + "gö on\t" * 12 + "\nend\n", "x " * 23 + "x", "x"]
+    texts.append("\n".join(fibonacci_word(500)))
+    docs = documents(spark, dict(enumerate(texts))).withColumn("runs", F.lit("own"))
+    expected = keyed(docs, "doc_id")
+    for row in (row for row in expected.values() if row["text"]):
+        runs = plain_runs(words_of(row["text"]), 24, 3)
+        dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+        spaced = re.findall(r"\s*\S+|\s+", row["text"], re.ASCII)
+        row["text"] = "".join(word for place, word in enumerate(spaced) if place not in dropped)
+    assert expected[len(ODD_TEXTS)]["text"] == " Tïtle\n\ngö on\t\nend\n"
+    assert keyed(remove_runs(docs.union(docs)), "doc_id") == expected
+    assert remove_runs(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("operator", [collapse_runs, remove_runs])
+def test_a_single_period_is_no_run(spark, operator):
     with pytest.raises(ValueError, match="twice"):
-        collapse_runs(documents(spark, {}), min_repeats=1)
+        operator(documents(spark, {}), min_repeats=1)

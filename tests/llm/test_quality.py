@@ -11,7 +11,16 @@ import pytest
 
 from flockroll.llm import queries
 from flockroll.llm.factorization import Machine, SparseRows, Training, fit_machine
-from flockroll.llm.quality import FIRST_KNOT, FIRST_METADATA, FIRST_WORD, KNOTS, describe, train_quality_model
+from flockroll.llm.quality import (
+    FIRST_KNOT,
+    FIRST_METADATA,
+    FIRST_WORD,
+    KNOTS,
+    QualityModel,
+    describe,
+    load_quality_model,
+    train_quality_model,
+)
 from tests.builders import keyed
 from tests.llm.corpus import ODD_TEXTS, documents, frame, load, prose
 
@@ -106,3 +115,23 @@ def test_without_both_kinds_of_label(spark, label, low, high):
     docs = documents(spark, {1: "some words", 2: None})
     model = train_quality_model(docs, frame(spark, "labels", [(1, 0, label), (2, 0, label)]), training=BRIEFLY)
     assert all(low <= score <= high for score in keyed(model.score(docs), "doc_id", "score").values())
+
+
+@pytest.mark.parametrize("metadata", [[], ["n_chars"]])
+def test_a_saved_model_keeps_the_documents_that_score_well(spark, output_dir, metadata):
+    random = Random(2)
+    texts = [prose(random, 30).replace(" ", " " if n % 2 else " | ") for n in range(40)] + ODD_TEXTS
+    docs = documents(spark, dict(enumerate(texts))).selectExpr("*", "'own' AS score", "'own' AS metadata")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)], LABELS)
+    model = train_quality_model(docs, labels, metadata, training=BRIEFLY)
+    model.save(spark, output_dir)
+    loaded, scores = load_quality_model(spark, output_dir), keyed(model.score(docs), "doc_id", "score")
+    assert (loaded.machine.parameters == model.machine.parameters).all() and loaded.metadata == model.metadata
+    good = {doc_id: row for doc_id, row in keyed(docs, "doc_id").items() if scores[doc_id] >= 0.3}
+    assert keyed(loaded.remove_poor(docs, 0.3), "doc_id") == good and 20 <= len(good) <= 20 + len(ODD_TEXTS)
+
+
+def test_a_model_of_other_features_is_refused(spark, output_dir):
+    QualityModel(Machine(np.zeros((2, 5))), ()).save(spark, output_dir)
+    with pytest.raises(ValueError, match="5 features"):
+        load_quality_model(spark, output_dir)
