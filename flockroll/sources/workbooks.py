@@ -4,11 +4,14 @@ Spark has no reader for the format, and a zipped sheet can only be unpacked from
 task per workbook unpacks the wanted sheet and cuts its XML into pieces of whole rows, which is
 quick. Spark then spreads the pieces, so that a large sheet's cells are decoded by many tasks. They
 come back as text, and parsing that is left to the same expressions as for every other export.
+
+Cells name most texts by their number in a list that the workbook's sheets share. The unpacking task
+looks them up only if that list has been measured to be small. Otherwise Spark joins them to the pieces.
 """
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import IO
 from xml.etree.ElementTree import Element, fromstring
@@ -17,13 +20,23 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from flockroll.operators.skew import skew_join
 from flockroll.session import task_count
+from flockroll.sources.scratch import stage, stage_and_measure
 from flockroll.sources.sheet_cells import decode_pieces
 from flockroll.sources.task_files import among_files, any_case, list_files, open_location
 
 PIECE_BYTES = 256 << 10
+# One task holds a workbook's shared texts only if their XML is no longer than this.
+MAX_HELD_BYTES = 64 << 20
+
+SHARED_TEXTS = "xl/sharedStrings.xml"
+SIZE_SCHEMA = pa.schema({"file": pa.string(), "text_bytes": pa.int64()})
+# Consecutive shared texts, and the number of the first.
+TEXTS_SCHEMA = pa.schema({"file": pa.string(), "first": pa.int64(), "texts": pa.list_(pa.binary())})
 
 # A piece of a sheet, with all that is needed to decode it.
 PIECE_SCHEMA = pa.schema(
@@ -74,12 +87,23 @@ def _text(item: Element) -> bytes:
     return escape("".join(run.text or "" for run in runs), {"\r": "&#13;"}).encode()
 
 
-def _shared_texts(archive: ZipFile) -> list[bytes]:
-    if "xl/sharedStrings.xml" not in archive.namelist():
-        return []
-    with archive.open("xl/sharedStrings.xml") as stream:
-        parts = map(fromstring, _cut(stream, ["sst", "si"], PIECE_BYTES))
-        return [_text(item) for part in parts for item in part.findall("{*}si")]
+def _size(archive: ZipFile) -> Iterator[dict]:
+    yield {"text_bytes": sum(entry.file_size for entry in archive.infolist() if entry.filename == SHARED_TEXTS)}
+
+
+def _shared_texts(piece_bytes: int, archive: ZipFile) -> Iterator[dict]:
+    if SHARED_TEXTS not in archive.namelist():
+        return
+    with archive.open(SHARED_TEXTS) as stream:
+        first = 0
+        for part in _cut(stream, ["sst", "si"], piece_bytes):
+            texts = [_text(item) for item in fromstring(part).findall("{*}si")]
+            yield {"first": first, "texts": texts}
+            first += len(texts)
+
+
+def _written_in(texts: list[bytes] | dict[int, bytes], xml: bytes) -> bytes:
+    return _SHARED_TEXT.sub(lambda found: found[1] + texts[int(found[2])], xml)
 
 
 def _date_styles(archive: ZipFile) -> list[str]:
@@ -106,22 +130,23 @@ def _sheet_parts(archive: ZipFile, book: Element, choice: SheetChoice) -> Iterat
         yield name, posixpath.normpath(posixpath.join("/xl", targets[link_id])).lstrip("/")
 
 
-def _sheet_pieces(stream: IO[bytes], texts: list[bytes], common: dict, piece_bytes: int) -> Iterator[dict]:
-    """The pieces of one sheet, with their shared texts written into them and their line ends as XML defines them."""
+def _sheet_pieces(stream: IO[bytes], texts: list[bytes] | None, common: dict, piece_bytes: int) -> Iterator[dict]:
+    """The pieces of one sheet, with any given shared texts written in and their line ends as XML defines them."""
     number = 0
     for xml in _cut(stream, ["worksheet", "sheetData", "row"], piece_bytes):
         if not xml.rstrip().endswith(b"worksheet>"):
             raise SyntaxError("the sheet is cut short")
         numbers = [number := int(given or number + 1) for given in _ROW_NUMBER.findall(xml)]
         xml = xml.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
-        xml = _SHARED_TEXT.sub(lambda found: found[1] + texts[int(found[2])], xml)
+        xml = xml if texts is None else _written_in(texts, xml)
         if "header" not in common:
             common["header_row"], common["header"] = numbers[0], _ROW_NUMBER.split(xml, 2)[2]
         yield common | {"row_numbers": numbers, "xml": xml}
 
 
-def _pieces(archive: ZipFile, choice: SheetChoice, piece_bytes: int) -> Iterator[dict]:
-    book, texts = fromstring(archive.read("xl/workbook.xml")), _shared_texts(archive)
+def _pieces(choice: SheetChoice, piece_bytes: int, archive: ZipFile, hold_texts: bool) -> Iterator[dict]:
+    book = fromstring(archive.read("xl/workbook.xml"))
+    texts = [text for some in _shared_texts(piece_bytes, archive) for text in some["texts"]] if hold_texts else None
     from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr"))
     common = {"date_styles": _date_styles(archive), "from_1904": from_1904}
     for name, path in _sheet_parts(archive, book, choice):
@@ -129,17 +154,41 @@ def _pieces(archive: ZipFile, choice: SheetChoice, piece_bytes: int) -> Iterator
             yield from _sheet_pieces(stream, texts, common | {"sheet": name}, piece_bytes)
 
 
-def _unpack(sheet: SheetChoice, piece_bytes: int, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for uri in (uri for listing in listings for uri in listing["path"].to_pylist()):
+def _unpack(
+    sheet: SheetChoice, read: Callable, schema: pa.Schema, listings: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for listing in listings for uri in listing["file"].to_pylist()):
         files, path = open_location(uri)
         try:
             with files.open_input_file(path) as stream, ZipFile(stream) as archive:
-                for piece in _pieces(archive, sheet, piece_bytes):
-                    yield pa.RecordBatch.from_pylist([piece | {"file": uri}], PIECE_SCHEMA)
+                for row in read(archive):
+                    yield pa.RecordBatch.from_pylist([row | {"file": uri}], schema)
         except (BadZipFile, LookupError, SyntaxError) as error:
             raise ValueError(f"Cannot read sheet {sheet or '(active)'} of {uri}: {error!r}") from error
 
 
+def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        texts = dict(piece["texts"] or ())
+        try:
+            filled = {name: _written_in(texts, piece[name].encode()) for name in ("xml", "header")}
+        except KeyError as number:
+            raise ValueError(f"Cannot read {piece['file']}: it has no shared text {number}") from number
+        yield pa.RecordBatch.from_pylist([piece | filled], PIECE_SCHEMA)
+
+
+def _with_joined_texts(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Bring each piece just the shared texts that it names, and write them into it."""
+    pieces = stage(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    numbers = F.regexp_extract_all(F.concat("header", "xml"), F.lit(_SHARED_TEXT.pattern.decode()), 2)
+    named = pieces.select("piece", "file", F.explode(F.array_distinct(numbers.cast("array<bigint>"))).alias("number"))
+    texts = texts.repartition(task_count(texts.sparkSession), "file", "first")
+    texts = texts.selectExpr("*", "posexplode(texts)").selectExpr("file", "first + pos AS number", "col AS text")
+    own = F.map_from_entries(F.collect_list(F.struct("number", "text"))).alias("texts")
+    found = skew_join(named, texts, ["number", "file"]).groupBy("piece").agg(own)
+    return pieces.join(found, "piece", "left").mapInArrow(_fill, from_arrow_schema(PIECE_SCHEMA))
+
+
 def read_workbooks(
     spark: SparkSession,
     folder: str,
@@ -152,11 +201,20 @@ def read_workbooks(
     A row has its ``file``, ``sheet`` and ``sheet_row``, whether its sheet ``has_name_column``, and one text
     column per export cell, found by trimmed header.
     """
-    return (
-        among_files(list_files(spark, folder, any_case("xlsx")), files)
-        .select("path")
-        .repartition(task_count(spark), "path")
-        .mapInArrow(partial(_unpack, sheet, piece_bytes), from_arrow_schema(PIECE_SCHEMA))
-        .repartition(task_count(spark), "file", "sheet", "row_numbers")
-        .transform(decode_pieces)
-    )
+
+    def unpacked(books: DataFrame, read: Callable, schema: pa.Schema) -> DataFrame:
+        dealt = books.repartition(task_count(spark), "file")
+        return dealt.mapInArrow(partial(_unpack, sheet, read, schema), from_arrow_schema(schema))
+
+    def spread_pieces(books: DataFrame, hold_texts: bool) -> DataFrame:
+        pieces = unpacked(books, partial(_pieces, sheet, piece_bytes, hold_texts=hold_texts), PIECE_SCHEMA)
+        return pieces.repartition(task_count(spark), "file", "sheet", "row_numbers")
+
+    books = among_files(list_files(spark, folder, any_case("xlsx")), files).selectExpr("path AS file")
+    is_large = F.col("text_bytes") > MAX_HELD_BYTES
+    books, found = stage_and_measure(unpacked(books, _size, SIZE_SCHEMA), large=F.count_if(is_large))
+    pieces = spread_pieces(books.where(~is_large), hold_texts=True)
+    if found["large"]:
+        texts = unpacked(books.where(is_large), partial(_shared_texts, piece_bytes), TEXTS_SCHEMA)
+        pieces = pieces.union(_with_joined_texts(spread_pieces(books.where(is_large), hold_texts=False), texts))
+    return decode_pieces(pieces)

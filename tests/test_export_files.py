@@ -76,7 +76,9 @@ def test_a_csv_file_that_was_cut_short_is_not_published(spark, tmp_path, output_
     assert Warehouse(spark, output_dir).version == 0
 
 
-def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old", "New"), active: str = "") -> None:
+def write_workbook(
+    path: Path, settings: str = "", tabs: tuple[str, str] = ("Old", "New"), active: str = "", texts: str = ""
+) -> None:
     def inline(text: str, address: str = "") -> str:
         return f'<c {address} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -93,7 +95,8 @@ def write_workbook(path: Path, settings: str = "", tabs: tuple[str, str] = ("Old
             <bookViews><workbookView activeTab="1"/></bookViews>
             <sheets><sheet name="{tabs[0]}" r:id="b"/><sheet name="{tabs[1]}" r:id="a"/></sheets></workbook>""",
         "_rels/workbook.xml.rels": '<R><L Id="a" Target="/xl/new.xml"/><L Id="b" Target="old.xml"/></R>',
-        "sharedStrings.xml": f"<sst {MAIN}><si><r><t>Test, </t></r><r><t>Pat</t></r><rPh><t>hint</t></rPh></si></sst>",
+        "sharedStrings.xml": f"""<sst {MAIN}><si><r><t>Test, </t></r><r><t>Pat</t></r><rPh><t>hint</t></rPh></si>
+            {texts}</sst>""",
         "styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="d mmm yyyy"/>
             <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>
             <xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
@@ -168,6 +171,30 @@ def test_a_sheet_is_decoded_in_pieces_by_several_tasks(spark, tmp_path):
     assert in_pieces.rdd.getNumPartitions() > 1
 
 
+@pytest.mark.parametrize("piece_bytes", [16, 1 << 20])
+def test_shared_texts_too_large_for_a_task_are_joined_to_the_pieces(spark, tmp_path, monkeypatch, piece_bytes):
+    write_workbook(tmp_path / "7.xlsx")
+    names = {number: f"Tëst, {number} & Co" for number in range(2, 30)}
+    texts = "".join(f"<si><t>{text.replace('&', '&amp;')}</t></si>" for text in ["Full Name", *names.values()])
+    named = [*reversed(names), 2, 29]
+    sheet = prefixed_sheet([f"t='s'><x:v> {number} </x:v>" for number in named])
+    write_workbook(tmp_path / "8.xlsx", active=sheet.replace('"str"><x:v>Full Name', '"s"><x:v>1'), texts=texts)
+    monkeypatch.setattr("flockroll.sources.workbooks.MAX_HELD_BYTES", len(texts))
+    rows = read_workbooks(spark, str(tmp_path), piece_bytes=piece_bytes).where("full_name IS NOT NULL")
+    found = sorted((row["file"][-6], row["sheet_row"], row["full_name"]) for row in rows_of(rows))
+    joined = [("8", row, names[number]) for row, number in enumerate(named, 2)]
+    assert found == [("7", 2, "Test, Pat"), ("7", 7, "Test, Lee"), *joined]
+
+
+@pytest.mark.parametrize("max_held_bytes", [0, 1 << 20])
+def test_a_missing_shared_text_fails_the_job(spark, tmp_path, monkeypatch, max_held_bytes):
+    # The damage is made up for the test.
+    write_workbook(tmp_path / "7.xlsx", active=prefixed_sheet([" t='s'><x:v>999</x:v>"]))
+    monkeypatch.setattr("flockroll.sources.workbooks.MAX_HELD_BYTES", max_held_bytes)
+    with pytest.raises(Exception, match="Cannot read .*7.xlsx"):
+        rows_of(read_workbooks(spark, str(tmp_path)))
+
+
 def test_a_sheet_can_be_chosen_by_name(spark, tmp_path):
     write_workbook(tmp_path / "7.xlsx")
     assert keyed(ingest_workbooks(spark, str(tmp_path), sheet="Old"), "sheet_row", "full_name") == {2: "Old, Al"}

@@ -96,7 +96,7 @@ def test_a_unit_that_stopped_sending_does_not_widen_the_scan(spark, tables, hot_
 
 
 def test_task_functions_load_on_an_executor_without_the_package(tmp_path):
-    shipped = [workbooks._unpack, mirror._copy, clustering._sweep_unit, clustering._sweep_tile]
+    shipped = [workbooks._unpack, workbooks._fill, mirror._copy, clustering._sweep_unit, clustering._sweep_tile]
     shipped += [silence._thin, silence._watch_unit]
     program = "import pickle, sys; sys.modules['flockroll'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
