@@ -239,11 +239,11 @@ class Warehouse:
         tables = self._tables | {name: entry | {"version": number} for name, entry in draft.tables.items()}
         lasting = {name: entry["selected_from"] for name, entry in self._tables.items() if "selected_from" in entry}
         listed = {name: entry for name, entry in (tables | lasting).items() if entry}
-        for name in listed.keys() & GATE_BOOKS:
+        if self.is_behind_gate and self._data_dir != self.root:
             # Only the gate's own versions may point to files that it will remove.
-            root = self.root
-            own = [path for path in listed[name]["paths"] if path.rsplit("/", 2)[0] == root]
-            listed[name] = listed[name] | {"paths": own}
+            for name in listed.keys() & GATE_BOOKS:
+                others = [path for path in listed[name]["paths"] if path.rsplit("/", 2)[0] != self._data_dir]
+                listed[name] = listed[name] | {"paths": others}
         manifest = json.dumps({"version": number, "tables": listed}, indent=1)
         Folder(self.spark, f"{self.root}/_versions").create_text(f"{number:08d}.json", manifest)
         self._own_versions.note(f"{number:08d}.json", draft.folder, draft.tables)
