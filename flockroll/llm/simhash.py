@@ -106,7 +106,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, segments: int =
     def is_near(entry: Column) -> Column:
         return F.bit_count(entry["fingerprint"].bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
-    fetched = skew_join(probes, _hash_tables(points, segments), ["bucket"]).where(F.exists("entries", is_near))
+    # Spark sizes the probes as if there were one per fingerprint, and would broadcast dozens of times what it expects.
+    fetched = skew_join(probes.hint("merge"), _hash_tables(points, segments), ["bucket"])
+    fetched = fetched.where(F.exists("entries", is_near))
     matches = fetched.select("node", F.filter("entries", is_near)["node"].alias("near"))
     linked = points.join(connect(matches.mapInArrow(_spanning_links, LINKS)), "node", "left")
     components = linked.selectExpr("fingerprint", "coalesce(parent, node) AS component_id")

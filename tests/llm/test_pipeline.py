@@ -1,12 +1,15 @@
 """Each stage must remove what was planted for it and nothing else. The insult is a made-up word."""
 
+import re
 from functools import partial
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from flockroll.llm.components import connect
 from flockroll.llm.tables import settle
 from tests.builders import keyed, rows_of
 from tests.llm.corpus import STRAY_COLUMNS, frame, prose, write_corpus
@@ -76,3 +79,12 @@ def test_a_stopped_run_repeats_no_finished_stage_and_no_run_leaves_scratch_table
     monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:])
     with pytest.raises(ValueError, match="new output folder"):
         corpus_pipeline.run(spark, data_dir, output_dir)
+
+
+def test_near_duplicates_are_found_without_broadcasting_probes_or_hash_tables(spark, planted, monkeypatch):
+    data_dir, texts = planted
+    monkeypatch.setattr("flockroll.llm.simhash.connect", connecting := Mock(wraps=connect))
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, "documents", texts.items()), data_dir)
+    plan = connecting.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) .*\bInner\b", plan) == ["SortMergeJoin"]
+    assert set(texts) - set(keyed(kept, "doc_id")) == {100, 103, 106}
