@@ -110,9 +110,10 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, segments: int =
     fetched = skew_join(probes.hint("merge"), _hash_tables(points, segments), ["bucket"])
     fetched = fetched.where(F.exists("entries", is_near))
     matches = fetched.select("node", F.filter("entries", is_near)["node"].alias("near"))
-    linked = points.join(connect(matches.mapInArrow(_spanning_links, LINKS)), "node", "left")
+    # Rows of two numbers look small as files too, but take many times the room in a broadcast.
+    linked = points.join(connect(matches.mapInArrow(_spanning_links, LINKS)).hint("merge"), "node", "left")
     components = linked.selectExpr("fingerprint", "coalesce(parent, node) AS component_id")
-    return skew_join(prints, components, ["fingerprint"])
+    return skew_join(prints, components.hint("merge"), ["fingerprint"])
 
 
 def near_duplicate_groups(

@@ -62,3 +62,9 @@ def test_a_long_path_in_random_order_becomes_one_star(spark, hot_groups):
     nodes = Random(1).sample(range(300), 300)
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], LINKS)
     assert keyed(connect(links), "node", "parent") == dict.fromkeys(range(1, 300), 0)
+
+
+def test_groups_reach_the_documents_without_a_broadcast(spark, tmp_path):
+    groups = queries.simhash_groups(spark, write_corpus(tmp_path, documents=[(1, "a b c"), (2, "A b c"), (3, "x y z")]))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {1: 1, 2: 1, 3: 3}
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
