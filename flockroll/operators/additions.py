@@ -14,7 +14,7 @@ from flockroll.operators.matching import roster_members
 from flockroll.operators.policies import LOWEST_RANK, write_allowed
 from flockroll.operators.requests import actor_is, first_wins, require, with_actor, with_target
 from flockroll.operators.skew import skew_join
-from flockroll.operators.tables import as_rows_of, look_up, update_rows
+from flockroll.operators.tables import as_rows_of, look_up, narrowed_to, update_rows
 from flockroll.schemas import NOTE_TABLES
 from flockroll.sources.scratch import stage
 from flockroll.vocabulary import (
@@ -122,7 +122,8 @@ def attach_promoted_friends(members: DataFrame, judged: DataFrame) -> DataFrame:
 
 def _with_people(requests: DataFrame, users: DataFrame, members: DataFrame) -> DataFrame:
     """Look up a form's ``member_id`` and ``assigned_to`` in its unit. ``people_known`` is false if one becomes null."""
-    found = look_up(requests, members, "member_id", same_unit=True, known_member="id", member_name="full_name")
+    named = narrowed_to(members, requests, "member_id")
+    found = look_up(requests, named, "member_id", same_unit=True, known_member="id", member_name="full_name")
     found = look_up(found, users, "assigned_to", same_unit=True, known_user="id", assigned_to_name="full_name")
     values = {
         "people_known": F.expr("member_id <=> known_member AND assigned_to <=> known_user"),

@@ -10,7 +10,7 @@ from flockroll.operators.policies import DELETABLE_TABLES, write_allowed
 from flockroll.operators.requests import REQUEST_ORDER, first_wins, last_wins, latest, require, with_actor, with_target
 from flockroll.operators.sizes import has_hot_group
 from flockroll.operators.skew import with_previous
-from flockroll.operators.tables import as_rows_of, union_all, update_rows
+from flockroll.operators.tables import as_rows_of, narrowed_to, union_all, update_rows
 from flockroll.schemas import TABLES
 from flockroll.vocabulary import (
     ADDRESS_FIELDS,
@@ -101,7 +101,7 @@ def _editable_rows(target: str, rows: DataFrame) -> DataFrame:
     values = ", ".join(f"'{name}', string({name})" for name in EDITABLE_FIELDS[target])
     existing = rows.where("role IS NOT NULL") if target == "profiles" else rows
     return existing.withColumn("of_friend", is_friend() if target == "members" else F.lit(False)).selectExpr(
-        f"'{target}' AS target_table", "unit_id", "id AS target_id", "of_friend", f"map({values}) AS stored"
+        f"'{target}' AS target_table", "unit_id", "id", "of_friend", f"map({values}) AS stored"
     )
 
 
@@ -118,7 +118,8 @@ def _value_is_allowed() -> Column:
 
 def judge_field_edits(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Accept the last edit per row and field whose value is allowed. Adds ``old_value`` and ``written_value``."""
-    targets = union_all(_editable_rows(target, tables[stored_table(target)]) for target in EDITABLE_FIELDS)
+    editable = union_all(_editable_rows(target, tables[stored_table(target)]) for target in EDITABLE_FIELDS)
+    targets = narrowed_to(editable, requests, "target_id").withColumnRenamed("id", "target_id")
     checked = require(
         requests.join(targets, ["target_id", "target_table", "unit_id"], "left"),
         bad_field=_value_is_allowed().isNotNull(),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName, is_true
 from flockroll.operators.sizes import for_rereading
-from flockroll.operators.tables import look_up
+from flockroll.operators.tables import look_up, narrowed_to
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
@@ -44,7 +44,8 @@ def with_actor(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_target(requests: DataFrame, table: DataFrame, **wanted: ColumnOrName) -> DataFrame:
     """Add ``has_target`` and the ``wanted`` values of the row that a request names in its own unit."""
-    found = look_up(requests, table, "target_id", same_unit=True, has_target=F.lit(True), **wanted)
+    targets = narrowed_to(table, requests, "target_id")
+    found = look_up(requests, targets, "target_id", same_unit=True, has_target=F.lit(True), **wanted)
     return found.fillna(False, ["has_target"])
 
 

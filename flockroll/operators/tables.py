@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions.values import ColumnOrName, column, or_empty
-from flockroll.operators.sizes import has_hot_group
+from flockroll.operators.sizes import has_hot_group, is_small
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import TABLES
+from flockroll.sources.scratch import stage
+
+# A sieve has at most this many words of 64 bits, however many ids it holds, so it can always be broadcast.
+SIEVE_WORDS = 1 << 19
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,6 +53,26 @@ def listable(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     return skew_join(linked, parents.selectExpr(f"id AS {key}"), [key], "left_semi")
 
 
+def _sieve(table: DataFrame, naming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of the table: its rows whose ``id`` may be among ``naming[key]``, and those whose is not."""
+
+    def place(name: str) -> tuple[Column, Column]:
+        code = f"xxhash64(string({name}))"
+        return F.expr(f"pmod(shiftright({code}, 6), {SIEVE_WORDS})"), F.expr(f"shiftleft(1L, int({code} & 63))")
+
+    word, bit = place(key)
+    words = naming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place("id")
+    marked = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*words.columns), marked.where(~is_set).drop(*words.columns)
+
+
+def narrowed_to(table: DataFrame, naming: DataFrame, key: str) -> DataFrame:
+    """A stand-in for ``table`` in a join of its ``id`` with ``naming[key]``, without most rows that none names."""
+    return table if is_small(table) else _sieve(table, naming, key)[0]
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, *, same_unit: bool = False, **wanted: ColumnOrName
 ) -> DataFrame:
@@ -76,13 +100,21 @@ def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Colum
 
     By default every other column of ``changes`` overwrites its namesake, nulls included. Otherwise
     ``values`` gives the new values, which may use the stored columns and the struct ``change``.
+    Unless the table is small, the rows that cannot have a change go past the join, and so are not shuffled.
     """
     carried = [name for name in changes.columns if name != "id"]
     values = values or {name: F.col(f"change.{name}") for name in carried}
-    joined = table.join(changes.select("id", F.struct(*carried).alias("change")), "id", "left")
-    changed = F.col("change").isNotNull()
+    packed, changed = changes.select("id", F.struct(*carried).alias("change")), F.col("change").isNotNull()
     updated = {name: F.when(changed, value).otherwise(F.col(name)) for name, value in values.items()}
-    return joined.withColumns(updated).drop("change")
+
+    def update(rows: DataFrame, packed: DataFrame) -> DataFrame:
+        return rows.join(packed, "id", "left").withColumns(updated).drop("change")
+
+    if is_small(table):
+        return update(table, packed)
+    packed = stage(packed)
+    suspects, others = _sieve(table, packed, "id")
+    return update(suspects, packed).unionByName(others)
 
 
 def as_rows_of(table: str, rows: DataFrame, *extra: str) -> DataFrame:

@@ -75,8 +75,8 @@ def _with_turns(checked: DataFrame) -> DataFrame:
     promotions = admitted.where((F.col("request_type") == "promote_friend") & actor_is(*OFFICE_ROLES))
     both_members = F.explode(F.array("target_id", "new_value"))
     merges = admitted.where("request_type = 'merge_member'").withColumn("target_id", both_members)
-    timed = skew_join(checked, promotions.groupBy(*member).agg(F.min(time).alias("promoted")), member, "left")
-    timed = skew_join(timed, merges.groupBy(*member).agg(F.max(time).alias("merged")), member, "left")
+    timed = skew_join(checked, stage(promotions.groupBy(*member).agg(F.min(time).alias("promoted"))), member, "left")
+    timed = skew_join(timed, stage(merges.groupBy(*member).agg(F.max(time).alias("merged"))), member, "left")
     own, of_promotion = (F.when(made > F.col("merged"), 2).otherwise(0) for made in (time, F.col("promoted")))
     of_edit = F.when((time > F.col("promoted")) & (own == of_promotion), own + 1).otherwise(own)
     kind = F.col("request_type")

@@ -56,6 +56,8 @@ Tables = dict[str, DataFrame]
 MAX_FOLDERS_PER_TABLE = 100
 MAX_FOLDERS_PER_BUCKET = 8
 MAX_BUCKETS = 1 << 14
+# Up to this many buckets, every task writes its own file for each instead of sending its rows to other tasks.
+MAX_FILES_PER_TASK = 16
 BUCKET_BYTES_SETTING = "spark.flockroll.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 << 20
 
@@ -325,8 +327,10 @@ class Draft:
             return self.replace(name, part.rows)
         spark, bucket = self._warehouse.spark, f"bucket_of_{part.buckets}"
         path, rows = self.reserve(name, "parquet"), part.rows.withColumn(bucket, _bucket_of(part.key, part.buckets))
-        # Rebalancing gives a bucket few files, and yet shares one that holds a huge unit among tasks.
-        rows.hint("rebalance", bucket).write.parquet(path, partitionBy=bucket)
+        if part.buckets > MAX_FILES_PER_TASK:
+            # Rebalancing gives a bucket few files, and yet shares one that holds a huge unit among tasks.
+            rows = rows.hint("rebalance", bucket)
+        rows.write.parquet(path, partitionBy=bucket)
         written = [f"{path}/{folder}" for folder in sorted(Folder(spark, path).names()) if _bucket_in(folder)]
         self.tables[name] |= {"paths": [*part.others, *written], "schema": part.rows.schema.jsonValue()}
         return spark.read.load(written, "parquet", part.rows.schema)
