@@ -4,6 +4,7 @@ A *pull* is one export of one unit: all rows with the same ``unit_id`` and ``pul
 is a distinct row of a pull that has a name, with its cells parsed.
 """
 
+from collections.abc import Callable
 from heapq import nlargest
 from itertools import pairwise
 
@@ -109,15 +110,21 @@ def parse_cells(rows: DataFrame, *carried: str, digest: bool = False) -> DataFra
     )
 
 
-def first_records(exports: DataFrame, keys: list[str], *carried: str, digest: bool = False) -> DataFrame:
-    """The record with the lowest ``row_no`` for each value of ``keys``.
+def first_records(
+    exports: DataFrame,
+    keys: list[str],
+    *carried: str,
+    digest: bool = False,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The record with the lowest ``row_no`` for each value of ``keys``. ``deal`` may shuffle by some of the keys.
 
     A large archive is parsed before the shuffle, which then moves only the columns that the caller
     needs. A small one is parsed after it, since its few row groups would leave most cores idle.
     """
     if is_spread(exports):
-        return first_per_key(parse_cells(exports, *ROW, *carried, digest=digest), keys, ["row_no"])
-    return parse_cells(first_per_key(exports, keys, ["row_no"]), *ROW, *carried, digest=digest)
+        return first_per_key(deal(parse_cells(exports, *ROW, *carried, digest=digest)), keys, ["row_no"])
+    return parse_cells(first_per_key(deal(exports), keys, ["row_no"]), *ROW, *carried, digest=digest)
 
 
 def normalize_roster(exports: DataFrame, *carried: str, digest: bool = False) -> DataFrame:

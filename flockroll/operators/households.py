@@ -169,6 +169,7 @@ def decide_renames(
     threshold: float = RENAME_SHARE,
     guard_splits: bool = False,
     common_names: bool = False,
+    hot: bool = True,
 ) -> DataFrame:
     """Pair each ``new_name`` with the ``old_name`` and ``twin_id`` of the household that it replaces, one to one.
 
@@ -176,12 +177,13 @@ def decide_renames(
     claim. One person leaving a family overlaps it fully, which also counts as a rename unless
     ``guard_splits`` rules out households whose old name is still listed. ``common_names`` chooses
     a longer plan, with the same result, that does not pair up the many holders of common names.
+    ``hot`` is as in ``skew_join``.
     """
     on_file = households.selectExpr("unit_id", "household_name AS incoming_name")
     sizes = _incoming_sizes(records).join(on_file, INCOMING, "left_anti")
-    unknown = skew_join(records, sizes.withColumnRenamed("incoming_name", "household_name"), HOME)
+    unknown = skew_join(records, sizes.withColumnRenamed("incoming_name", "household_name"), HOME, hot=hot)
     if guard_splits:
-        people = skew_join(people, records.select(*HOME).distinct(), HOME, "left_anti")
+        people = skew_join(people, records.select(*HOME).distinct(), HOME, "left_anti", hot)
     if common_names:
         overlaps = _leading_overlaps(_incoming_names(unknown), _stored_names(people, "twin_id"), sizes, threshold)
     else:

@@ -74,9 +74,11 @@ def fallback_index(snapshot: DataFrame, precedence: Sequence[str] = ("id",)) ->
 MATCH_INDEXES = {"exact_index": (NAME_KEY, exact_index), "fallback_index": (FALLBACK_KEY, fallback_index)}
 
 
-def match_records(records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
+def match_records(
+    records: DataFrame, snapshot: DataFrame, precedence: Sequence[str] = ("id",), hot: bool = True
+) -> DataFrame:
     """Add ``member_id``, ``match_pass`` and ``action`` (unchanged, changed, renamed or new) to each record."""
-    return match_in_indexes(records, exact_index(snapshot, precedence), fallback_index(snapshot, precedence))
+    return match_in_indexes(records, exact_index(snapshot, precedence), fallback_index(snapshot, precedence), hot)
 
 
 def match_in_indexes(records: DataFrame, exact: DataFrame, fallback: DataFrame, hot: bool = True) -> DataFrame:
@@ -111,9 +113,9 @@ def decision_order() -> list[Column]:
     return [F.expr("CASE action WHEN 'changed' THEN 1 WHEN 'renamed' THEN 2 ELSE 3 END"), F.col("row_no")]
 
 
-def deciding_records(diff: DataFrame) -> DataFrame:
+def deciding_records(diff: DataFrame, *also_by: str) -> DataFrame:
     """The one record per matched member that an import of one pull per unit acts on."""
-    return first_per_key(diff.where("member_id IS NOT NULL"), ["member_id"], decision_order())
+    return first_per_key(diff.where("member_id IS NOT NULL"), ["member_id", *also_by], decision_order())
 
 
 def summarize_diff(diff: DataFrame, exports: DataFrame, pulls: DataFrame) -> DataFrame:

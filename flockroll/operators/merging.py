@@ -10,7 +10,7 @@ once, at the end, however many waves there were.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
@@ -30,10 +30,10 @@ from flockroll.operators.households import (
 from flockroll.operators.matching import deciding_records, decision_order, match_records, roster_members
 from flockroll.operators.sizes import largest_group
 from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
-from flockroll.operators.tables import as_rows_of, look_up
+from flockroll.operators.tables import as_rows_of, look_up, union_all
 from flockroll.schemas import TABLES
 from flockroll.sources.layout import Layout
-from flockroll.sources.scratch import Series, side_by_side, stage
+from flockroll.sources.scratch import Series, side_by_side
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
 
 # Among namesakes the member inserted last wins, then the greatest id, so generated ids decide nothing.
@@ -81,26 +81,40 @@ def has_common_names(members: DataFrame) -> bool:
     return largest_group(names, names.columns) > MAX_PAIRED_NAMESAKES
 
 
-def brings_common_names(exports: DataFrame) -> bool:
-    """Whether importing one of the pulls of these export rows could make a name that common."""
-    return largest_group(exports.where(HAS_NAME), ["full_name", *PULL]) > MAX_PAIRED_NAMESAKES
+def measure_units(members: DataFrame, households: DataFrame, exports: DataFrame, is_followed: Column) -> DataFrame:
+    """Per unit its ``size``, the most rows that it has in a table or a pull, and whether it has ``common_names``.
 
+    Those are too common among its members to pair all who bear them, or may be after a pull that ``is_followed``.
+    """
+
+    def sizes(rows: DataFrame, group: list[str], name: Column) -> DataFrame:
+        names = rows.groupBy(*group, name.alias("full_name")).count()
+        totals = F.expr("sum(count) AS size"), F.expr(f"max(IF({HAS_NAME}, count, 0)) AS namesakes")
+        return names.groupBy(*group).agg(*totals).select("unit_id", "size", "namesakes")
+
+    parts = (
+        sizes(members, ["unit_id"], match_key()),
+        sizes(exports, PULL, F.when(is_followed, F.col("full_name"))),
+        households.groupBy("unit_id").count().selectExpr("unit_id", "count AS size", "0L AS namesakes"),
+    )
+    common_names = (F.max("namesakes") > MAX_PAIRED_NAMESAKES).alias("common_names")
+    return union_all(parts).groupBy("unit_id").agg(F.max("size").alias("size"), common_names)
 
-def _match(records: DataFrame, people: DataFrame) -> DataFrame:
+
+def _match(records: DataFrame, people: DataFrame, hot: bool) -> DataFrame:
     """The diff against the index, in which a new record already has the id that its member will get."""
     keys = records.selectExpr(*ROW, "upcoming", "full_name", "preferred_name", "household_name", "digest", _COMPARABLE)
-    diff = match_records(keys, people.selectExpr("*", _COMPARABLE), PRECEDENCE).drop("fingerprint")
+    diff = match_records(keys, people.selectExpr("*", _COMPARABLE), PRECEDENCE, hot).drop("fingerprint")
     fresh_id = stable_id("member", "unit_id", F.unix_micros("pull_ts"), "row_no")
     return diff.withColumn("member_id", F.coalesce("member_id", fresh_id))
 
 
-def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame) -> DataFrame:
+def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame, hot: bool) -> DataFrame:
     """The index after a diff: everyone matched is seen, and changed, renamed and new people follow their record."""
-    decided = deciding_records(diff).selectExpr("member_id AS id", "struct(*) AS record")
+    decided = deciding_records(diff, "unit_id").selectExpr("member_id AS id", "unit_id", "struct(*) AS record")
     new_names = renames.selectExpr("unit_id", "old_name AS household_name", "twin_id", "new_name")
-    current = skew_join(people, new_names, [*HOME, "twin_id"], "left")
+    current = skew_join(people, new_names, [*HOME, "twin_id"], "left", hot)
     from_record = {
-        "unit_id": "unit_id",
         "match_full_name": "full_name",
         "preferred_name": "preferred_name",
         "digest": "digest",
@@ -108,8 +122,9 @@ def _advance_people(people: DataFrame, diff: DataFrame, renames: DataFrame) -> D
         "source_row": "row_no",
     }
     overwrites, inserts = "record.action != 'unchanged'", "record.action = 'new'"
-    return current.join(decided, "id", "full").selectExpr(
+    return current.join(decided, ["id", "unit_id"], "full").selectExpr(
         "id",
+        "unit_id",
         *(f"IF({overwrites}, record.{source}, {name}) AS {name}" for name, source in from_record.items()),
         f"IF({overwrites}, record.household_name, coalesce(new_name, household_name)) AS household_name",
         f"IF({overwrites} OR new_name IS NOT NULL, '', twin_id) AS twin_id",
@@ -132,21 +147,24 @@ class Waves:
     """Merges wave after wave into some ``people`` and ``households``, which both come ``with_schedule``.
 
     A unit takes part until it has no upcoming pull. Its rows then stay where that wave has put them.
+
+    Every step stays within a unit. So if the people, households and records all lie in one ``layout`` by unit, and
+    the session has the settings ``JOIN_IN_PLACE``, no wave shuffles anything.
     """
 
-    def __init__(self, people: DataFrame, households: DataFrame, **rename_options: bool):
+    def __init__(self, people: DataFrame, households: DataFrame, layout: Layout | None = None, **rename_options: bool):
         self._spark, self._rename_options = people.sparkSession, rename_options
         self._people, self._households = people, with_twin_ids(households)
-        self._flags_due = False
-        self._diffs, self._indexes, self._merges = (Series(self._spark) for _ in range(3))
+        self._flags_due, self._hot = False, layout is None
+        self._renames, self._diffs, self._indexes, self._merges = (Series(self._spark, layout) for _ in range(4))
 
-    def merge(self, records: DataFrame) -> None:
-        """Merge one pull per unit. People are matched against the household names from before its renames."""
-        people, households = self._people, self._households
+    def merge(self, records: DataFrame) -> DataFrame:
+        """Merge one pull per unit, and return its diff. Matching uses the household names from before its renames."""
+        people, households, hot = self._people, self._households, self._hot
         renames, diff = side_by_side(
             self._spark,
-            lambda: stage(decide_renames(records, people, households, **self._rename_options)),
-            lambda: self._diffs.stage(_match(records, people)),
+            lambda: self._renames.stage(decide_renames(records, people, households, hot=hot, **self._rename_options)),
+            lambda: self._diffs.stage(_match(records, people, hot)),
         )
 
         def merge_households() -> DataFrame:
@@ -156,10 +174,11 @@ class Waves:
             return self._merges.stage(upsert_households(moved_on, records, renames, "upcoming"))
 
         merged, advanced = side_by_side(
-            self._spark, merge_households, lambda: self._indexes.stage(_advance_people(people, diff, renames))
+            self._spark, merge_households, lambda: self._indexes.stage(_advance_people(people, diff, renames, hot))
         )
         self._people, self._households = (rows.where("size(upcoming) > 0") for rows in (advanced, merged))
         self._flags_due = True
+        return diff
 
     def result(self) -> Merged:
         """Every unit as its last wave left it."""

@@ -41,14 +41,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join_on(left, right, keys, how, "{left} <=> {right}")
 
 
-def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: bool = True
+) -> DataFrame:
     """Equi-join for ``rows`` of which a large share may have one key.
 
     Spark splits such a key over many tasks only if both sides come straight from a shuffle and no
     later step counts on the join's partitioning. A grouped side or a following window silently
     rules that out. Joining on an expression that equals the key keeps the partitioning private.
+    Where no key can be ``hot`` the join is a plain one, which can use the way that both sides lie.
     """
-    return _join_on(rows, lookup, keys, how, "greatest({left}, {left}) = greatest({right}, {right})")
+    comparison = "greatest({left}, {left}) = greatest({right}, {right})" if hot else "{left} = {right}"
+    return _join_on(rows, lookup, keys, how, comparison)
 
 
 def number_rows(

@@ -1,32 +1,39 @@
-"""Importing pulls into a warehouse, version by version."""
+"""Importing pulls into a warehouse, version by version.
+
+Units are independent, so the rows of each are brought into one bucket once, and stay there through all waves.
+A *crowded* unit, which is too large for one task or has very common names, is shuffled by finer keys at every step.
+"""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockroll.operators.exports import PULL, ROW_KEY, normalize_roster, rows_of
+from flockroll.operators.exports import PULL, ROW, ROW_KEY, first_records, normalize_roster, rows_of
 from flockroll.operators.matching import summarize_diff
 from flockroll.operators.merging import (
     Merged,
     Waves,
-    brings_common_names,
     close_contact_changes,
     describe_members,
-    has_common_names,
     index_members,
     list_missing_members,
+    measure_units,
     rewrite_members,
     with_schedule,
 )
 from flockroll.operators.quality import count_nulls
 from flockroll.operators.screening import screen_pulls
-from flockroll.operators.tables import as_rows_of, replace_units
-from flockroll.sources.scratch import scratch_space, side_by_side, stage, stage_and_measure
+from flockroll.operators.sizes import max_group_rows
+from flockroll.operators.tables import as_rows_of, replace_units, union_all
+from flockroll.session import with_settings
+from flockroll.sources.layout import JOIN_IN_PLACE, Layout
+from flockroll.sources.scratch import Series, scratch_folder, scratch_space, side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Draft, Part, Warehouse, in_buckets
 
 logger = logging.getLogger(__name__)
@@ -36,6 +43,10 @@ WAVES_PER_VERSION = 8
 
 IMPORTED_TABLES = ("members", "households", "member_contact_changes")
 
+# A bucket of units is not worth its files for fewer rows than this. Spark allows no more buckets than that.
+MIN_BUCKET_ROWS = 2_000
+MAX_UNIT_BUCKETS = 100_000
+
 
 def with_last_applied(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
     """Add ``last_applied``: the time of the newest pull that has been imported for each pull's unit."""
@@ -60,16 +71,15 @@ def imported_members(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Backlog:
-    """The ``pulls`` to import, each with its ``wave``, and their ``records`` as parsed from ``exports``."""
+    """The ``pulls`` to import, each with its ``wave``, and their ``records`` as parsed from ``exports``.
+
+    Every record that overwrites or inserts a member is also among the ``writing`` ones, which may be far fewer.
+    """
 
     exports: DataFrame
     pulls: DataFrame
     records: DataFrame
-
-    def part(self, *waves: int) -> "_Backlog":
-        """What belongs to the given waves."""
-        is_wanted = F.col("wave").isin(*waves)
-        return _Backlog(self.exports, self.pulls.where(is_wanted), self.records.where(is_wanted))
+    writing: DataFrame
 
 
 @dataclass(frozen=True)
@@ -103,7 +113,7 @@ class _MergedBacklog:
 
     def _write_members(self, draft: Draft) -> None:
         layout = self.warehouse.layout("members")
-        rewritten = self.stored["members"].changed(rewrite_members, self.merged, self.backlog.records, layout)
+        rewritten = self.stored["members"].changed(rewrite_members, self.merged, self.backlog.writing, layout)
         members = draft.lay_out("members", rewritten.rows, layout) if layout else draft.rewrite("members", rewritten)
         newest = self._pull_per_unit(F.max)
         reports = {
@@ -118,7 +128,8 @@ class _MergedBacklog:
 
     def _write_changes(self, draft: Draft) -> None:
         changes, members = self.stored["member_contact_changes"], self.stored["members"].rows
-        matched = self.merged.diff.select(*ROW_KEY, "member_id", "action").join(self.backlog.records, ROW_KEY)
+        records = self.backlog.records if self.require_seen else self.backlog.writing
+        matched = self.merged.diff.select(*ROW_KEY, "member_id", "action").join(records, ROW_KEY)
         closed = changes.changed(close_contact_changes, members, matched, self._pull_per_unit(F.min), self.require_seen)
         draft.rewrite("member_contact_changes", closed.changed(lambda rows: rows.drop("closed_now")))
 
@@ -131,26 +142,85 @@ class _MergedBacklog:
         draft.write(append={name: as_rows_of(name, entries) for name, entries in logs.items()})
 
 
-def _stage_index(warehouse: Warehouse, pulls: DataFrame) -> DataFrame:
+class _Cohort:
+    """Units that go through the waves together: in a ``layout`` by unit or, if they are crowded, without one."""
+
+    def __init__(self, exports: DataFrame, pulls: DataFrame, last_wave: int, layout: Layout | None, common_names: bool):
+        self.last_wave = last_wave
+        self._exports, self._pulls, self._layout, self._common_names = exports, pulls, layout, common_names
+        self._spark, self._folder = exports.sparkSession, scratch_folder(exports.sparkSession)
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        """The records of all waves, which are parsed and staged on first use, in a folder per wave."""
+        rows = rows_of(self._exports, self._pulls, "wave", "upcoming")
+        if self._layout is None:
+            parsed = normalize_roster(rows, "wave", "upcoming", digest=True)
+            parsed.write.parquet(self._folder, partitionBy="wave")
+        else:
+            # One shuffle gives each bucket of each wave its task, and so brings a row's copies together too.
+            buckets = self._layout.buckets
+            rows = rows.selectExpr("*", f"(wave - 1) * {buckets} + pmod(hash(unit_id), {buckets}) AS slot")
+
+            def deal(rows: DataFrame) -> DataFrame:
+                return rows.repartitionById(self.last_wave * buckets, "slot")
+
+            parsed = first_records(rows, [*ROW, "slot"], "wave", "upcoming", "slot", digest=True, deal=deal)
+            parsed = parsed.drop("slot")
+            self._layout.write_scratch(parsed, self._folder, "wave")
+        return self._spark.read.schema(parsed.schema).parquet(self._folder)
+
+    def _records_of(self, wave: int) -> DataFrame:
+        records = self._records.where(F.col("wave") == wave).drop("wave")
+        if self._layout is None:
+            return records
+        return self._layout.read(self._spark, records.schema.toDDL(), f"{self._folder}/wave={wave}")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return Series(self._spark, self._layout).stage(self._layout.arrange(rows) if self._layout else rows)
+
+    def merge(
+        self, stored: Mapping[str, Part], arrivals: DataFrame, numbers: Sequence[int], guard_splits: bool
+    ) -> tuple[Merged, DataFrame, DataFrame]:
+        """The units after some waves, all records of those, and records among which are all that write a member."""
+        first_pulls = self._pulls.where(F.col("wave") == numbers[0])
+        members, homes = (stored[name].rows for name in ("members", "households"))
+        records, people, households = side_by_side(
+            self._spark,
+            lambda: self._records.where(F.col("wave").isin(*numbers)).drop("wave"),
+            lambda: self._laid_out(index_members(with_schedule(members, first_pulls), homes, arrivals)),
+            lambda: self._laid_out(with_schedule(homes, first_pulls)),
+        )
+        waves = Waves(people, households, self._layout, guard_splits=guard_splits, common_names=self._common_names)
+        with with_settings(self._spark, JOIN_IN_PLACE if self._layout else {}):
+            writing = []
+            for wave in (self._records_of(number) for number in numbers if number <= self.last_wave):
+                diff = waves.merge(wave)
+                writing.append(wave.join(diff.where("action != 'unchanged'"), ROW, "left_semi"))
+            # Only in a layout can they be picked out without a shuffle.
+            return waves.result(), records, stage(union_all(writing)) if self._layout else records
+
+
+def _cohorts(warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, last_wave: int) -> list[_Cohort]:
+    """The units of the pulls, divided into the ordinary and the crowded ones. No cohort is empty."""
     members, households = (warehouse.part(name, pulls).rows for name in ("members", "households"))
-    return stage(index_members(with_schedule(members, pulls), households, warehouse.read("arrival_log")))
-
-
-def _prepare(
-    warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, last_wave: int
-) -> tuple[_Backlog, DataFrame, bool]:
-    """The parsed backlog, the index of the people whom its first wave meets, and whether a name is very common."""
-    members, has_several_waves = warehouse.part("members", pulls).rows, last_wave > 1
-    rows = rows_of(exports, pulls, "wave", "upcoming")
-    parsed = normalize_roster(rows, "wave", "upcoming", digest=True)
-    records, people, *common_names = side_by_side(
-        warehouse.spark,
-        lambda: stage(parsed, partition_by="wave" if has_several_waves else None),
-        lambda: _stage_index(warehouse, pulls.where("wave = 1")),
-        lambda: has_common_names(members),
-        lambda: has_several_waves and brings_common_names(rows.where(F.col("wave") < last_wave)),
-    )
-    return _Backlog(exports, pulls, records), people, any(common_names)
+    units = measure_units(members, households, rows_of(exports, pulls, "wave"), F.col("wave") < last_wave)
+    most_rows, cores = max_group_rows(warehouse.spark), warehouse.spark.sparkContext.defaultParallelism
+    is_crowded = f"(size > {most_rows} OR common_names) IS TRUE AS is_crowded"
+    measured = stage(pulls.join(units, "unit_id", "left").selectExpr("*", is_crowded))
+
+    def cohort(crowded: bool, waves: int, rows: int, common_names: bool) -> _Cohort:
+        buckets = max(ceil(rows / most_rows), min(ceil(rows / MIN_BUCKET_ROWS), cores), 1)
+        layout = None if crowded else Layout(["unit_id"], min(buckets, MAX_UNIT_BUCKETS))
+        own = measured.where(F.col("is_crowded") == crowded).select(*pulls.columns)
+        return _Cohort(exports, own, waves, layout, common_names)
+
+    totals = ("max(wave)", "coalesce(sum(IF(wave = 1, size, 0)), 0)", "any(common_names) IS TRUE")
+    return [cohort(*found) for found in sorted(measured.groupBy("is_crowded").agg(*map(F.expr, totals)).collect())]
+
+
+def _together(parts: Sequence[Merged]) -> Merged:
+    return Merged(*map(union_all, zip(*((part.diff, part.people, part.households) for part in parts))))
 
 
 def _plan_waves(pulls: DataFrame, waves_per_version: int) -> DataFrame:
@@ -180,15 +250,14 @@ def import_pulls(
         logger.info("Importing %(pulls)d pulls in %(waves)d waves", found)
         if not found["pulls"]:
             return
-        backlog, first_people, common_names = _prepare(warehouse, exports, pulls, found["waves"])
+        cohorts = _cohorts(warehouse, exports, pulls, found["waves"])
         for numbers in batched(range(1, found["waves"] + 1), waves_per_version):
             with scratch_space(warehouse.spark):
-                first_pulls = backlog.part(numbers[0]).pulls
-                people = first_people if numbers[0] == 1 else _stage_index(warehouse, first_pulls)
+                first_pulls, arrivals = pulls.where(F.col("wave") == numbers[0]), warehouse.read("arrival_log")
                 stored = {name: warehouse.part(name, first_pulls) for name in IMPORTED_TABLES}
-                households = with_schedule(stored["households"].rows, first_pulls)
-                waves = Waves(people, households, guard_splits=guard_splits, common_names=common_names)
-                for number in numbers:
-                    waves.merge(backlog.part(number).records)
-                done = backlog.part(*numbers)
-                _MergedBacklog(warehouse, stored, done, waves.result(), len(numbers) == 1, require_seen).publish()
+                busy = (cohort for cohort in cohorts if cohort.last_wave >= numbers[0])
+                results = [cohort.merge(stored, arrivals, numbers, guard_splits) for cohort in busy]
+                merged, records, writing = zip(*results)
+                own_pulls = pulls.where(F.col("wave").isin(*numbers))
+                done = _Backlog(exports, own_pulls, union_all(records), union_all(writing))
+                _MergedBacklog(warehouse, stored, done, _together(merged), len(numbers) == 1, require_seen).publish()

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.functions.values import sql_literal
 
+# With these settings, tables of one layout are joined where they lie, on any keys that include the layout's.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
@@ -40,6 +43,12 @@ class Layout(NamedTuple):
         with _catalog_name(rows.sparkSession) as name:
             rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(name, "parquet", path=path)
 
+    def write_scratch(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+        """As ``write``, packed tightly. With ``partition_by``, each value has a subfolder that ``read`` can open."""
+        with _catalog_name(rows.sparkSession) as name:
+            writer = rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path, compression="zstd")
+
     def read(self, spark: SparkSession, columns: str, path: str) -> DataFrame:
         """Open a folder that ``write`` made, in this or any other session."""
         keys = ", ".join(self.keys)

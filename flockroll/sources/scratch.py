@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flockroll.sources.folders import Folder
+from flockroll.sources.layout import Layout
 
 _open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
@@ -66,14 +67,17 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 class Series:
     """Tables of one schema that are staged one after the other, and can be read back in a single scan."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark, self._paths, self._schema = spark, [], None
+    def __init__(self, spark: SparkSession, layout: Layout | None = None):
+        self._spark, self._layout, self._paths, self._schema = spark, layout, [], None
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Add a table, and return it as read back."""
+        """Add a table, and return it as read back. If there is a layout, the rows must be arranged for it."""
         path, self._schema = scratch_folder(self._spark), rows.schema
-        rows.write.parquet(path)
         self._paths.append(path)
+        if self._layout:
+            self._layout.write_scratch(rows, path)
+            return self._layout.read(self._spark, rows.schema.toNullable().toDDL(), path)
+        rows.write.parquet(path)
         return self._spark.read.schema(self._schema).parquet(path)
 
     def all(self) -> DataFrame:
