@@ -2,8 +2,9 @@
 
 Spark has no reader for the format, and a zipped sheet can only be unpacked from its start. So one
 task per workbook unpacks the wanted sheet and cuts its XML into pieces of whole rows, which is
-quick. Spark then spreads the pieces, so that a large sheet's cells are decoded by many tasks. They
-come back as text, and parsing that is left to the same expressions as for every other export.
+quick. Spark then spreads the pieces of a long workbook, so that its cells are decoded by many tasks;
+a short one is decoded where it was unpacked. Cells come back as text, and parsing that is left to
+the same expressions as for every other export.
 
 Cells name most texts by their number in a list that the workbook's sheets share. The unpacking task
 looks them up only if that list has been measured to be small. Otherwise Spark joins them to the pieces.
@@ -30,11 +31,13 @@ from flockroll.sources.sheet_cells import decode_pieces
 from flockroll.sources.task_files import among_files, any_case, list_files, open_location
 
 PIECE_BYTES = 256 << 10
+# The pieces of a workbook are spread over tasks only if its chosen sheets make more than this many.
+MAX_KEPT_PIECES = 32
 # One task holds a workbook's shared texts only if their XML is no longer than this.
 MAX_HELD_BYTES = 64 << 20
 
 SHARED_TEXTS = "xl/sharedStrings.xml"
-SIZE_SCHEMA = pa.schema({"file": pa.string(), "text_bytes": pa.int64()})
+SIZE_SCHEMA = pa.schema({"file": pa.string(), "text_bytes": pa.int64(), "sheet_bytes": pa.int64()})
 # Consecutive shared texts, and the number of the first.
 TEXTS_SCHEMA = pa.schema({"file": pa.string(), "first": pa.int64(), "texts": pa.list_(pa.binary())})
 
@@ -87,8 +90,12 @@ def _text(item: Element) -> bytes:
     return escape("".join(run.text or "" for run in runs), {"\r": "&#13;"}).encode()
 
 
-def _size(archive: ZipFile) -> Iterator[dict]:
-    yield {"text_bytes": sum(entry.file_size for entry in archive.infolist() if entry.filename == SHARED_TEXTS)}
+def _size(choice: SheetChoice, archive: ZipFile) -> Iterator[dict]:
+    sheets = _sheet_parts(archive, fromstring(archive.read("xl/workbook.xml")), choice)
+    yield {
+        "text_bytes": sum(entry.file_size for entry in archive.infolist() if entry.filename == SHARED_TEXTS),
+        "sheet_bytes": sum(archive.getinfo(path).file_size for _, path in sheets),
+    }
 
 
 def _shared_texts(piece_bytes: int, archive: ZipFile) -> Iterator[dict]:
@@ -206,14 +213,20 @@ def read_workbooks(
         dealt = books.repartition(task_count(spark), "file")
         return dealt.mapInArrow(partial(_unpack, sheet, read, schema), from_arrow_schema(schema))
 
+    def pieces_of(books: DataFrame, hold_texts: bool = True) -> DataFrame:
+        return unpacked(books, partial(_pieces, sheet, piece_bytes, hold_texts=hold_texts), PIECE_SCHEMA)
+
     def spread_pieces(books: DataFrame, hold_texts: bool) -> DataFrame:
-        pieces = unpacked(books, partial(_pieces, sheet, piece_bytes, hold_texts=hold_texts), PIECE_SCHEMA)
-        return pieces.repartition(task_count(spark), "file", "sheet", "row_numbers")
+        return pieces_of(books, hold_texts).repartition(task_count(spark), "file", "sheet", "row_numbers")
 
     books = among_files(list_files(spark, folder, any_case("xlsx")), files).selectExpr("path AS file")
     is_large = F.col("text_bytes") > MAX_HELD_BYTES
-    books, found = stage_and_measure(unpacked(books, _size, SIZE_SCHEMA), large=F.count_if(is_large))
-    pieces = spread_pieces(books.where(~is_large), hold_texts=True)
+    is_long = ~is_large & (F.col("sheet_bytes") > MAX_KEPT_PIECES * piece_bytes)
+    sizes = unpacked(books, partial(_size, sheet), SIZE_SCHEMA)
+    books, found = stage_and_measure(sizes, large=F.count_if(is_large), long=F.count_if(is_long))
+    pieces = pieces_of(books.where(~is_large & ~is_long))
+    if found["long"]:
+        pieces = pieces.union(spread_pieces(books.where(is_long), hold_texts=True))
     if found["large"]:
         texts = unpacked(books.where(is_large), partial(_shared_texts, piece_bytes), TEXTS_SCHEMA)
         pieces = pieces.union(_with_joined_texts(spread_pieces(books.where(is_large), hold_texts=False), texts))
