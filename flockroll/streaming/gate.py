@@ -47,10 +47,12 @@ def _news(rows: DataFrame, quiet_minutes: int, disorder_minutes: int) -> DataFra
     return arrivals.toDF(*PULL, "file", "last_at").union(closing.selectExpr(*PULL, "string(NULL)", "last_at"))
 
 
-def _new_rows(warehouse: Warehouse, files: DataFrame, pulls: DataFrame, any_known: bool) -> DataFrame:
-    """The rows that came ``until`` each pull's time, each as it first arrived, except those of earlier deliveries."""
-    arrived = skew_join(warehouse.read_files("roster_exports", files), pulls, PULL).where("received_at <= until")
-    rows = first_per_key(arrived, ROW_KEY, ["received_at"])
+def _first_copies(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ROW_KEY, ["received_at"])
+
+
+def _not_passed(warehouse: Warehouse, rows: DataFrame, pulls: DataFrame, any_known: bool) -> DataFrame:
+    """The rows that were in none of the pulls' earlier deliveries."""
     if not any_known:
         return rows
     passed = union_all(warehouse.read_all("released_exports", "late_exports"))
@@ -68,20 +70,29 @@ def _let_through(warehouse: Warehouse, held: DataFrame, due: DataFrame, quiet_mi
     if not counts["due"]:
         warehouse.publish({"held_files": held})
         return
-    rows = stage(_new_rows(warehouse, held.join(pulls, PULL, "left_semi"), pulls, counts["known"] > 0))
+    files, any_known = held.join(pulls, PULL, "left_semi"), counts["known"] > 0
+    arrived = skew_join(warehouse.read_files("roster_exports", files), pulls, PULL).where("received_at <= until")
+    # Keys and times alone tell the deliveries. Cells are shuffled only in the pulls that have copies or late rows.
+    keys = arrived.groupBy(*ROW, "earlier").agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+    rows = _not_passed(warehouse, keys, pulls, any_known)
     in_turn = "PARTITION BY unit_id, pull_ts ORDER BY opened_at"
     deliveries = stage(
         rows.groupBy(*PULL, "earlier", _delivery(quiet_minutes))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.count("*").alias("row_count"), F.expr("max(copies) > 1 AS has_copies"))
         .selectExpr("*", "session_window.start AS opened_at", "session_window.end AS closed_at")
         .withColumn("delivery_no", F.expr(f"earlier + row_number() OVER ({in_turn})"))
         .selectExpr("*", "IF(delivery_no = 1, 'released', 'late') AS outcome")
     )
-    rows = skew_join(rows, deliveries.where("outcome = 'released'").select(*PULL, "closed_at"), PULL, "left")
+    closings = deliveries.where("outcome = 'released'").select(*PULL, "closed_at", "has_copies")
+    in_time = skew_join(arrived, closings.where("NOT has_copies"), PULL).unionByName(
+        _first_copies(skew_join(arrived, closings.where("has_copies"), PULL))
+    )
+    of_late_pulls = skew_join(arrived, deliveries.where("outcome = 'late'").select(*PULL), PULL, "left_semi")
+    stragglers = _not_passed(warehouse, _first_copies(of_late_pulls), pulls, any_known)
     added = {
         "deliveries": deliveries,
-        "released_exports": rows.where("received_at < closed_at").repartitionByRange(*ROW).sortWithinPartitions(*ROW),
-        "late_exports": rows.where("(received_at < closed_at) IS NOT TRUE"),
+        "released_exports": in_time.where("received_at < closed_at"),
+        "late_exports": skew_join(stragglers, closings, PULL, "left").where("(received_at < closed_at) IS NOT TRUE"),
     }
     waiting = held.join(pulls, PULL, "left").where("(last_at <= until) IS NOT TRUE").select(*held.columns)
     warehouse.publish({"held_files": waiting}, {name: as_rows_of(name, rows) for name, rows in added.items()})
