@@ -24,6 +24,17 @@ def export_news(warehouse: Warehouse, data_dir: str, files_per_batch: int | None
     return read_stream(warehouse.spark, "roster_exports", data_dir, files_per_batch).select(*PULL)
 
 
+def count_arrivals(exports: DataFrame) -> DataFrame:
+    """Per pull its distinct ``rows_read``, and the time when the last ``arrived_at``.
+
+    A row number travels as one bit of a 64-bit word, not as a row of its own.
+    """
+    bits = F.expr("bit_or(shiftleft(1L, int(row_no & 63))) AS bits")
+    words = exports.groupBy(*PULL, F.shiftright("row_no", 6)).agg(bits, F.max("received_at").alias("received_at"))
+    rows_read = F.expr("coalesce(sum(bit_count(bits)), 0) AS rows_read")
+    return words.groupBy(*PULL).agg(rows_read, F.max("received_at").alias("arrived_at"))
+
+
 class Archive:
     """The export files as they are now, and the pulls in each. Only files that are not on record are looked into."""
 
@@ -52,9 +63,7 @@ class Archive:
             suspects = in_units(union_all([suspects, self._found.select(*PULL), named]), named)
         suspects = stage(suspects.distinct())
         return (
-            skew_join(self.files_of(suspects), suspects, PULL, "left_semi")
-            .groupBy(*PULL)
-            .agg(F.count_distinct("row_no").alias("rows_read"), F.max("received_at").alias("arrived_at"))
+            count_arrivals(skew_join(self.files_of(suspects), suspects, PULL, "left_semi"))
             .join(log.groupBy(*PULL).agg(F.max("rows_read").alias("rows_logged")), PULL, "left")
             .where("rows_read > coalesce(rows_logged, 0)")
             .join(log.groupBy("unit_id").agg(F.max("pull_ts").alias("last_logged")), "unit_id", "left")
