@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from flockroll.functions.values import ordered_list
 from flockroll.operators.skew import skew_join
 from flockroll.schemas import CELL_HEADERS
+from flockroll.session import with_settings
 from flockroll.sources.scratch import stage
 from flockroll.sources.task_files import any_case, paths_to_scan
 
 BLOCK = ["file", "block"]
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A record as RFC 4180 has it: a cell is either quoted as a whole or holds no quote.
 _STRICT_CELL = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
@@ -37,9 +39,11 @@ def _read_lines(spark: SparkSession, folder: str, files: DataFrame | None) -> Da
     so_far = Window.partitionBy(*BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = (F.expr(f"count_if(parity = {parity} AND NOT is_blank)").over(so_far) for parity in (0, 1))
     paths = folder if files is None else paths_to_scan(files)
+    # By default Spark starts a task for every path, just to learn the size of its file.
+    with with_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_case("csv"))
     return (
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_case("csv"))
-        .selectExpr(
+        text.selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS place",

@@ -21,7 +21,8 @@ def any_case(*extensions: str) -> str:
 def list_files(spark: SparkSession, folder: str | list[str], pattern: str) -> DataFrame:
     """The files under a folder whose name fits a glob: the ``path`` to open, and the ``file`` as scans name it."""
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return listing.selectExpr("path", "_metadata.file_path AS file")
+    # No file is opened, so Spark's task for every few dozen of them would be all overhead.
+    return listing.selectExpr("path", "_metadata.file_path AS file").coalesce(spark.sparkContext.defaultParallelism)
 
 
 def among_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
