@@ -5,7 +5,8 @@ import pytest
 from flockroll.operators.merging import Waves
 from flockroll.operators.sizes import MAX_GROUP_ROWS_SETTING
 from flockroll.plans.roster.imports import roster_backfill
-from tests.builders import NOON, WEEK, pull, rows_of
+from flockroll.plans.roster.weekly import weekly_sync_cycle
+from tests.builders import NOON, WEEK, published, pull, rows_of
 from tests.comparing import assert_same_rows
 from tests.costs import shuffle_files
 
@@ -41,3 +42,9 @@ def test_only_a_crowded_unit_is_shuffled_and_it_ends_the_same(spark, data_dir, s
     settings({MAX_GROUP_ROWS_SETTING: "3"})
     assert_same_rows(rows_of(roster_backfill(spark, data_dir, guard_splits=True, waves_per_version=2)), in_buckets)
     assert [size > 0 for size in bytes_per_wave[4:]] == [False, False, True, True, False, False]
+
+
+def test_the_weekly_cycle_merges_its_pulls_without_a_shuffle(spark, data_dir, output_dir, bytes_per_wave):
+    weekly_sync_cycle(spark, data_dir, output_dir)
+    assert bytes_per_wave == [0]
+    assert len(published(spark, output_dir, "weekly_new_arrivals")) == 12
