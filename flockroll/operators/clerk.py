@@ -11,7 +11,7 @@ from flockroll.functions.values import or_empty, ordered_list, translate
 from flockroll.operators.calling_lists import with_calling_and_member
 from flockroll.operators.matching import roster_members
 from flockroll.operators.skew import number_rows, number_within_unit, skew_join
-from flockroll.operators.tables import look_up, union_all
+from flockroll.operators.tables import look_up, narrowed_to, union_all
 from flockroll.vocabulary import MOVEOUT_FLAG, NEW_MEMBER_STATUS
 
 # The worklist on which an assignment waits, by its status.
@@ -40,6 +40,7 @@ def list_flagged_households(households: DataFrame, members: DataFrame) -> DataFr
     people = (
         members.where(is_expected())
         .selectExpr("household_id AS id", "full_name", "lcr_last_seen_at")
+        .transform(narrowed_to, flagged, "id")
         .transform(skew_join, flagged, ["id"], "left_semi")
         .groupBy("id")
         .agg(
@@ -76,10 +77,10 @@ def triage_missing(members: DataFrame, households: DataFrame) -> DataFrame:
 
 def list_pending_changes(changes: DataFrame, members: DataFrame) -> DataFrame:
     """Contact edits not yet typed in upstream, oldest first. Friends have no upstream record to edit."""
-    pending = (
-        changes.where("NOT synced_to_lcr")
-        .join(roster_members(members).selectExpr("id AS member_id", "full_name"), "member_id")
-        .select("id", "unit_id", "member_id", "full_name", "field_name", "old_value", "new_value", "changed_at")
+    unsynced = changes.where("NOT synced_to_lcr")
+    names = narrowed_to(roster_members(members), unsynced, "member_id").selectExpr("id AS member_id", "full_name")
+    pending = unsynced.join(names, "member_id").select(
+        "id", "unit_id", "member_id", "full_name", "field_name", "old_value", "new_value", "changed_at"
     )
     return number_within_unit(pending, [F.asc_nulls_last("changed_at"), "id"], changes)
 
@@ -96,7 +97,8 @@ def list_calling_work(assignments: DataFrame, callings: DataFrame, members: Data
     )
     head = ["id", "unit_id", "section"]
     details = ["status", "member_name", "calling_name", "organization", "step_date", "released_at"]
-    lines = with_calling_and_member(waiting, callings, members).withColumn("step_date", step_date)
+    named = narrowed_to(members, waiting, "member_id")
+    lines = with_calling_and_member(waiting, callings, named).withColumn("step_date", step_date)
     order = [F.asc_nulls_last("step_date"), "id"]
     numbered = number_within_unit(lines.select(*head, *details), order, assignments, also_by=["section"])
     return numbered.select(*head, "seq", *details)

@@ -13,7 +13,7 @@ from flockroll.operators.matching import roster_members
 from flockroll.operators.requests import last_wins, require, with_target
 from flockroll.operators.sizes import max_group_rows
 from flockroll.operators.skew import first_per_key, skew_join, spread_join
-from flockroll.operators.tables import look_up, union_all, update_rows
+from flockroll.operators.tables import change_named, look_up, narrowed_to, union_all, update_rows, without_ids
 from flockroll.session import task_count
 from flockroll.sources.scratch import stage, stage_and_measure
 
@@ -116,7 +116,8 @@ def find_duplicate_candidates(members: DataFrame) -> DataFrame:
 
 def judge_merges(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Judge merge requests, and give each applied one the ``survivor_id`` at the end of its chain."""
-    known = look_up(with_target(requests, members), members, "new_value", same_unit=True, kept_id="id")
+    named = narrowed_to(members, requests, "new_value")
+    known = look_up(with_target(requests, members), named, "new_value", same_unit=True, kept_id="id")
     checked = require(known, no_target="has_target", bad_value=F.col("kept_id") != F.col("target_id"))
     linked = stage(last_wins(checked, ["target_id"], passed=None))
     links = linked.where("outcome IS NULL").selectExpr("target_id AS id", "kept_id AS next_id")
@@ -140,28 +141,37 @@ def absorb_members(members: DataFrame, absorbed: DataFrame) -> DataFrame:
     That key is also displayed, unless the survivor has a preferred name.
     """
     family = with_survivors(absorbed)
-    sightings = members.select("id", "lcr_last_seen_at", match_key().alias("original_full_name")).join(family, "id")
+    keys = members.select("id", "lcr_last_seen_at", match_key().alias("original_full_name"))
+    sightings = narrowed_to(keys, family, "id").join(family, "id")
     freshest = first_per_key(sightings, ["survivor_id"], [F.desc_nulls_last("lcr_last_seen_at"), F.desc("id")])
     refreshed = freshest.selectExpr("survivor_id AS id", "original_full_name", "lcr_last_seen_at")
     values = {name: F.col(f"change.{name}") for name in ("original_full_name", "lcr_last_seen_at")}
     display = F.expr("coalesce(nullif(preferred_name, ''), nullif(change.original_full_name, ''), full_name)")
-    return update_rows(members.join(absorbed, "id", "left_anti"), refreshed, values | {"full_name": display})
+
+    def absorb(rows: DataFrame) -> DataFrame:
+        return update_rows(rows.join(absorbed, "id", "left_anti"), refreshed, values | {"full_name": display})
+
+    return change_named(members, family, absorb)
 
 
 def repoint(rows: DataFrame, absorbed: DataFrame, *links: str) -> DataFrame:
     """Replace absorbed members by their survivors in the ``links`` columns."""
-    result = rows
-    for link in links:
-        moved = look_up(result, absorbed, link, survivor_id="survivor_id")
-        result = moved.withColumn(link, F.coalesce("survivor_id", link)).drop("survivor_id")
-    return result.select(*rows.columns)
+
+    def move(result: DataFrame) -> DataFrame:
+        for link in links:
+            moved = look_up(result, absorbed, link, survivor_id="survivor_id")
+            result = moved.withColumn(link, F.coalesce("survivor_id", link)).drop("survivor_id")
+        return result.select(*rows.columns)
+
+    return change_named(rows, absorbed, move, links)
 
 
 def repoint_attendees(visits: DataFrame, absorbed: DataFrame) -> DataFrame:
     """Replace absorbed members in attendee lists, which keep their order. A survivor is listed once."""
     seats = visits.select("id", F.posexplode("attendee_ids").alias("seat", "attendee_id"))
     moves = (
-        seats.join(absorbed.withColumnRenamed("id", "attendee_id"), "attendee_id")
+        narrowed_to(seats, absorbed, "id", "attendee_id")
+        .join(absorbed.withColumnRenamed("id", "attendee_id"), "attendee_id")
         .groupBy("id")
         .agg(F.map_from_entries(ordered_list(F.struct("seat", "survivor_id"))).alias("by_seat"))
     )
@@ -174,11 +184,12 @@ def repoint_attendees(visits: DataFrame, absorbed: DataFrame) -> DataFrame:
 def repoint_ministers(links: DataFrame, absorbed: DataFrame) -> DataFrame:
     """Hand the ministering links of absorbed members to their survivors, except those that they already have."""
     family = with_survivors(absorbed)
-    related = skew_join(links, family.withColumnRenamed("id", "minister_member_id"), ["minister_member_id"])
+    named = narrowed_to(links, family, "id", "minister_member_id")
+    related = skew_join(named, family.withColumnRenamed("id", "minister_member_id"), ["minister_member_id"])
     related = related.withColumn("is_moved", F.expr("minister_member_id != survivor_id"))
     kept = first_per_key(related, ["survivor_id", "household_id", "assignment_type"], ["is_moved", "id"])
     repeats = related.where("is_moved").join(kept.select("id"), "id", "left_anti")
-    return repoint(links.join(repeats.select("id"), "id", "left_anti"), absorbed, "minister_member_id")
+    return repoint(without_ids(links, repeats), absorbed, "minister_member_id")
 
 
 def repoint_history(rows: DataFrame, table: str, absorbed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockroll.functions import cells
-from flockroll.functions.people import contact_value, is_expected, is_non_terminal, match_key, seen_by
+from flockroll.functions.people import contact_value, is_expected, is_friend, is_non_terminal, match_key, seen_by
 from flockroll.functions.values import position_in, same_text, sql_list, stable_id
 from flockroll.operators.exports import HAS_NAME, PULL, ROW, ROW_KEY
 from flockroll.operators.households import (
@@ -28,12 +28,12 @@ from flockroll.operators.households import (
     with_twin_ids,
 )
 from flockroll.operators.matching import deciding_records, decision_order, match_records, roster_members
-from flockroll.operators.sizes import largest_group
+from flockroll.operators.sizes import is_small, largest_group
 from flockroll.operators.skew import first_per_key, number_within_unit, skew_join
-from flockroll.operators.tables import as_rows_of, look_up, union_all
+from flockroll.operators.tables import as_rows_of, look_up, narrowed_to, sieve, union_all
 from flockroll.schemas import TABLES
 from flockroll.sources.layout import Layout
-from flockroll.sources.scratch import Series, side_by_side
+from flockroll.sources.scratch import Series, side_by_side, stage
 from flockroll.vocabulary import CONTACT_FIELDS, IMPORT_ACTOR, MEMBER_STATUSES, NEW_MEMBER_STATUS
 
 # Among namesakes the member inserted last wins, then the greatest id, so generated ids decide nothing.
@@ -56,8 +56,13 @@ class Merged:
     households: DataFrame
 
 
-def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The ``people`` index of non-Friends ``with_schedule``. ``arrivals`` tells whom earlier imports inserted."""
+def index_members(
+    members: DataFrame, households: DataFrame, arrivals: DataFrame, layout: Layout | None = None
+) -> DataFrame:
+    """The ``people`` index of non-Friends ``with_schedule``. ``arrivals`` tells whom earlier imports inserted.
+
+    If the households lie in a ``layout`` by unit, the people are brought to its buckets and meet them there.
+    """
     people = roster_members(members).select(
         "id",
         "unit_id",
@@ -71,8 +76,11 @@ def index_members(members: DataFrame, households: DataFrame, arrivals: DataFrame
         F.expr("CAST(NULL AS timestamp) AS source_ts"),
         F.expr("CAST(NULL AS bigint) AS source_row"),
     )
-    housed = with_home(people, households).drop("household_id")
-    return look_up(housed, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
+    traced = look_up(people, arrivals, "id", origin_ts="pull_ts", origin_row="row_no")
+    if layout is None:
+        return with_home(traced, households).drop("household_id")
+    homes = with_twin_ids(households).selectExpr("id AS household_id", *HOME, "twin_id")
+    return layout.arrange(traced).join(homes, ["household_id", "unit_id"], "left").drop("household_id")
 
 
 def has_common_names(members: DataFrame) -> bool:
@@ -180,10 +188,11 @@ class Waves:
         self._flags_due = True
         return diff
 
-    def result(self) -> Merged:
-        """Every unit as its last wave left it."""
-        people, households = (rows.all().where("get(upcoming, 0) IS NULL") for rows in (self._indexes, self._merges))
-        return Merged(self._diffs.all(), people, flag_moveouts(households, household_presence(people)))
+    def result(self, keep_layout: bool = False) -> Merged:
+        """Every unit as its last wave left it. With ``keep_layout``, the rows of a single wave stay in its buckets."""
+        diff, *states = (rows.all(keep_layout) for rows in (self._diffs, self._indexes, self._merges))
+        people, households = (rows.where("get(upcoming, 0) IS NULL") for rows in states)
+        return Merged(diff, people, flag_moveouts(households, household_presence(people)))
 
 
 def mark_present(members: DataFrame, people: DataFrame) -> DataFrame:
@@ -193,6 +202,26 @@ def mark_present(members: DataFrame, people: DataFrame) -> DataFrame:
     return kept.selectExpr(*TABLES["members"])
 
 
+def mark_present_by_unit(members: DataFrame, people: DataFrame) -> DataFrame:
+    """As ``mark_present``, for ``people`` that index all non-Friends of their units.
+
+    Most of them stood unchanged in their unit's last pull. They take its time from the unit, so their wide rows are
+    not shuffled. Only those who may have been overwritten or missed, or may share their id, are joined by id.
+    """
+    code = "xxhash64(id)"
+    unusual = people.where("source_row IS NOT NULL OR lcr_last_seen_at IS DISTINCT FROM checked_at")
+    shared = members.selectExpr(f"{code} AS code").groupBy("code").count().where("count > 1")
+    codes, last_pulls = side_by_side(
+        members.sparkSession,
+        lambda: stage(unusual.selectExpr(f"{code} AS code").union(shared.select("code"))),
+        lambda: stage(people.groupBy("unit_id").agg(F.max("checked_at").alias("checked_at"))),
+    )
+    (suspects, others), (indexed, _) = (sieve(rows, codes, "code", [code]) for rows in (members, people))
+    seen_at = F.coalesce(F.when(~is_friend(), F.col("checked_at")), "lcr_last_seen_at")
+    marked = skew_join(others, last_pulls, ["unit_id"], "left").withColumn("lcr_last_seen_at", seen_at)
+    return mark_present(suspects, indexed).union(marked.selectExpr(*TABLES["members"]))
+
+
 def write_records(members: DataFrame, people: DataFrame, records: DataFrame, households: DataFrame) -> DataFrame:
     """The updated and inserted members: upstream's columns from the record, the app's from the stored row."""
     pointers = people.where("source_row IS NOT NULL").selectExpr(
@@ -217,8 +246,12 @@ def rewrite_members(members: DataFrame, merged: Merged, records: DataFrame, layo
 
     If the table has a ``layout``, the written records are brought to its buckets and all other rows stay there.
     """
-    written = write_records(members, merged.people, records, merged.households)
-    return mark_present(members, merged.people).union(layout.arrange(written) if layout else written)
+    people, households = merged.people, merged.households
+    if layout or is_small(members):
+        written = write_records(members, people, records, households)
+        return mark_present(members, people).union(layout.arrange(written) if layout else written)
+    overwritten = narrowed_to(members, people.where("source_row IS NOT NULL"), "id")
+    return mark_present_by_unit(members, people).union(write_records(overwritten, people, records, households))
 
 
 def close_contact_changes(
@@ -230,15 +263,15 @@ def close_contact_changes(
     member, the stored value holds. So a member whom upstream does not list keeps what the app wrote,
     which closes the change too, unless ``require_seen``. Adds ``closed_now``.
     """
+    pending = changes.where(f"NOT synced_to_lcr AND field_name IN {sql_list(CONTACT_FIELDS)}")
     telling = matched.where("action != 'new'" if require_seen else "action IN ('changed', 'renamed')")
-    packed = telling.selectExpr(*ROW, "member_id", "action", _CONTACTS)
+    packed = narrowed_to(telling, pending, "member_id", "member_id").selectExpr(*ROW, "member_id", "action", _CONTACTS)
     values = first_per_key(packed, ["member_id", "pull_ts"], decision_order())
     if not require_seen:
-        stored = members.selectExpr("unit_id", "id AS member_id", _CONTACTS)
+        stored = narrowed_to(members, pending, "member_id").selectExpr("unit_id", "id AS member_id", _CONTACTS)
         values = values.unionByName(stored, allowMissingColumns=True)
     candidates = (
-        changes.where(f"NOT synced_to_lcr AND field_name IN {sql_list(CONTACT_FIELDS)}")
-        .transform(skew_join, first_pulls.selectExpr("unit_id", "pull_ts AS first_pull_ts"), ["unit_id"])
+        skew_join(pending, first_pulls.selectExpr("unit_id", "pull_ts AS first_pull_ts"), ["unit_id"])
         .transform(skew_join, values, ["member_id", "unit_id"])
         .withColumn("reflected", same_text(contact_value("contacts"), "new_value"))
         .selectExpr("id", "coalesce(pull_ts, first_pull_ts) AS pull_ts", "action", "row_no", "reflected")

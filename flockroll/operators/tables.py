@@ -1,6 +1,6 @@
 """Lookups, keyed updates and inserts on immutable tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,8 +53,8 @@ def listable(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     return skew_join(linked, parents.selectExpr(f"id AS {key}"), [key], "left_semi")
 
 
-def _sieve(table: DataFrame, naming: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle of the table: its rows whose ``id`` may be among ``naming[key]``, and those whose is not."""
+def sieve(table: DataFrame, naming: DataFrame, key: str, links: Sequence[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of the table: its rows where one of ``links`` may be among ``naming[key]``, and all others."""
 
     def place(name: str) -> tuple[Column, Column]:
         code = f"xxhash64(string({name}))"
@@ -62,15 +62,30 @@ def _sieve(table: DataFrame, naming: DataFrame, key: str) -> tuple[DataFrame, Da
 
     word, bit = place(key)
     words = naming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = place("id")
-    marked = table.join(F.broadcast(words), word == F.col("_word"), "left")
-    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    return marked.where(is_set).drop(*words.columns), marked.where(~is_set).drop(*words.columns)
+    marked = table.withColumn("_named", F.lit(False))
+    for word, bit in map(place, links):
+        is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+        marked = marked.join(F.broadcast(words), word == F.col("_word"), "left")
+        marked = marked.withColumn("_named", F.col("_named") | is_set).drop(*words.columns)
+    return marked.where("_named").drop("_named"), marked.where("NOT _named").drop("_named")
 
 
-def narrowed_to(table: DataFrame, naming: DataFrame, key: str) -> DataFrame:
-    """A stand-in for ``table`` in a join of its ``id`` with ``naming[key]``, without most rows that none names."""
-    return table if is_small(table) else _sieve(table, naming, key)[0]
+def narrowed_to(table: DataFrame, naming: DataFrame, key: str, link: str = "id") -> DataFrame:
+    """A stand-in for ``table`` in a join of its ``link`` with ``naming[key]``, without most rows that none names."""
+    return table if is_small(table) else sieve(table, naming, key, [link])[0]
+
+
+def change_named(
+    table: DataFrame, naming: DataFrame, change: Callable[[DataFrame], DataFrame], links: Sequence[str] = ("id",)
+) -> DataFrame:
+    """``change(table)``, for a change that concerns only rows with an ``id`` of ``naming`` in one of their ``links``.
+
+    Unless the table is small, most other rows go past the change, and so are not shuffled.
+    """
+    if is_small(table):
+        return change(table)
+    suspects, others = sieve(table, naming, "id", links)
+    return change(suspects).unionByName(others)
 
 
 def look_up(
@@ -92,7 +107,7 @@ def referring_to(rows: DataFrame, targets: DataFrame, *links: str) -> DataFrame:
     """A ``unit_id`` for each reference of a row to an ``id`` of ``targets``. A link column may be a list."""
     lists = (F.col(link) if kind.startswith("array") else F.array(link) for link, kind in rows.select(*links).dtypes)
     references = rows.select("unit_id", F.explode(F.concat(*map(or_empty, lists))).alias("id"))
-    return skew_join(references, targets, ["id"], "left_semi")
+    return skew_join(narrowed_to(references, targets, "id"), targets, ["id"], "left_semi")
 
 
 def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
@@ -113,10 +128,16 @@ def update_rows(table: DataFrame, changes: DataFrame, values: Mapping[str, Colum
     if is_small(table):
         return update(table, packed)
     packed = stage(packed)
-    suspects, others = _sieve(table, packed, "id")
+    suspects, others = sieve(table, packed, "id")
     return update(suspects, packed).unionByName(others)
 
 
+def without_ids(table: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``id`` does not occur in ``gone``."""
+    ids = gone.select("id") if is_small(table) else stage(gone.select("id"))
+    return change_named(table, ids, lambda rows: rows.join(ids, "id", "left_anti"))
+
+
 def as_rows_of(table: str, rows: DataFrame, *extra: str) -> DataFrame:
     """Give rows a table's columns, order and types, followed by ``extra``. Columns that they lack are null."""
     given = set(rows.columns)

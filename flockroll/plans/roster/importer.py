@@ -32,7 +32,7 @@ from flockroll.operators.screening import screen_pulls
 from flockroll.operators.sizes import max_group_rows
 from flockroll.operators.tables import as_rows_of, replace_units, union_all
 from flockroll.session import with_settings
-from flockroll.sources.layout import JOIN_IN_PLACE, Layout
+from flockroll.sources.layout import JOIN_IN_PLACE, KEEP_BUCKETS, Layout
 from flockroll.sources.scratch import Series, scratch_folder, scratch_space, side_by_side, stage, stage_and_measure
 from flockroll.sources.warehouse import Draft, Part, Warehouse, in_buckets
 
@@ -97,7 +97,8 @@ class _MergedBacklog:
         """Publish the three tables as one version, together with the logs and the reports for the clerk."""
         draft = self.warehouse.draft()
         writes = (self._write_members, self._write_households, self._write_changes, self._write_logs)
-        side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
+        with with_settings(self.warehouse.spark, KEEP_BUCKETS):
+            side_by_side(self.warehouse.spark, *(partial(write, draft) for write in writes))
         draft.commit()
 
     def _pull_per_unit(self, pick: Callable[[str], Column]) -> DataFrame:
@@ -180,17 +181,24 @@ class _Cohort:
         return Series(self._spark, self._layout).stage(self._layout.arrange(rows) if self._layout else rows)
 
     def merge(
-        self, stored: Mapping[str, Part], arrivals: DataFrame, numbers: Sequence[int], guard_splits: bool
+        self, stored: Mapping[str, Part], arrivals: DataFrame, numbers: Sequence[int], guard_splits: bool, by_unit: bool
     ) -> tuple[Merged, DataFrame, DataFrame]:
-        """The units after some waves, all records of those, and records among which are all that write a member."""
+        """The units after some waves, all records of those, and records among which are all that write a member.
+
+        ``by_unit`` keeps the buckets of units for publishing, which does not suit members that are laid out by id.
+        """
         first_pulls = self._pulls.where(F.col("wave") == numbers[0])
         members, homes = (stored[name].rows for name in ("members", "households"))
-        records, people, households = side_by_side(
-            self._spark,
-            lambda: self._records.where(F.col("wave").isin(*numbers)).drop("wave"),
-            lambda: self._laid_out(index_members(with_schedule(members, first_pulls), homes, arrivals)),
-            lambda: self._laid_out(with_schedule(homes, first_pulls)),
-        )
+
+        def index() -> tuple[DataFrame, DataFrame]:
+            households = self._laid_out(with_schedule(homes, first_pulls))
+            people = index_members(with_schedule(members, first_pulls), households, arrivals, self._layout)
+            return self._laid_out(people), households
+
+        with with_settings(self._spark, KEEP_BUCKETS if self._layout else {}):
+            records, (people, households) = side_by_side(
+                self._spark, lambda: self._records.where(F.col("wave").isin(*numbers)).drop("wave"), index
+            )
         waves = Waves(people, households, self._layout, guard_splits=guard_splits, common_names=self._common_names)
         with with_settings(self._spark, JOIN_IN_PLACE if self._layout else {}):
             writing = []
@@ -198,7 +206,7 @@ class _Cohort:
                 diff = waves.merge(wave)
                 writing.append(wave.join(diff.where("action != 'unchanged'"), ROW, "left_semi"))
             # Only in a layout can they be picked out without a shuffle.
-            return waves.result(), records, stage(union_all(writing)) if self._layout else records
+            return waves.result(by_unit), records, stage(union_all(writing)) if self._layout else records
 
 
 def _cohorts(warehouse: Warehouse, exports: DataFrame, pulls: DataFrame, last_wave: int) -> list[_Cohort]:
@@ -251,12 +259,13 @@ def import_pulls(
         if not found["pulls"]:
             return
         cohorts = _cohorts(warehouse, exports, pulls, found["waves"])
+        by_unit = warehouse.layout("members") is None
         for numbers in batched(range(1, found["waves"] + 1), waves_per_version):
             with scratch_space(warehouse.spark):
                 first_pulls, arrivals = pulls.where(F.col("wave") == numbers[0]), warehouse.read("arrival_log")
                 stored = {name: warehouse.part(name, first_pulls) for name in IMPORTED_TABLES}
                 busy = (cohort for cohort in cohorts if cohort.last_wave >= numbers[0])
-                results = [cohort.merge(stored, arrivals, numbers, guard_splits) for cohort in busy]
+                results = [cohort.merge(stored, arrivals, numbers, guard_splits, by_unit) for cohort in busy]
                 merged, records, writing = zip(*results)
                 own_pulls = pulls.where(F.col("wave").isin(*numbers))
                 done = _Backlog(exports, own_pulls, union_all(records), union_all(writing))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockroll.functions.values import sql_literal
 
-# With these settings, tables of one layout are joined where they lie, on any keys that include the layout's.
-JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With this setting, tables of one layout need no shuffle for a join on any keys that include the layout's.
+KEEP_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# With these, neither is broadcast either: they are joined where they lie.
+JOIN_IN_PLACE = KEEP_BUCKETS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager

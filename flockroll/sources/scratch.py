@@ -80,8 +80,10 @@ class Series:
         rows.write.parquet(path)
         return self._spark.read.schema(self._schema).parquet(path)
 
-    def all(self) -> DataFrame:
-        """The rows of all tables so far."""
+    def all(self, keep_layout: bool = False) -> DataFrame:
+        """The rows of all tables so far. With ``keep_layout``, a single table is read in its buckets."""
+        if keep_layout and self._layout and len(self._paths) == 1:
+            return self._layout.read(self._spark, self._schema.toNullable().toDDL(), *self._paths)
         return self._spark.read.schema(self._schema).parquet(*self._paths)
 
 
